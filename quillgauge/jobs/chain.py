@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import cache, partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from quillgauge.jobs.cleaning import store_dataset
@@ -14,7 +14,7 @@ from quillgauge.operators.deliveries import header_names
 from quillgauge.operators.matching import match_summary
 from quillgauge.sources.delivery import Delivery
 from quillgauge.sources.quoted_csv import read_columns, read_csv
-from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS, header_name
+from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS
 from quillgauge.sources.storage import Location, fingerprint, save
 from quillgauge.sources.text_files import read_label_lists
 
@@ -38,9 +38,8 @@ def run_chain(
     def clean(dataset: str) -> None:
         store_dataset(delivery().accepted(), dataset, headers()[dataset], f"{output}/clean/{dataset}")
 
-    def cleaned(dataset: str):
-        columns = {column: header_name(column) for column in REQUIRED_COLUMNS[dataset]}
-        return read_columns(spark, f"{output}/clean/{dataset}", columns)
+    def cleaned(dataset: str) -> DataFrame:
+        return read_columns(spark, f"{output}/clean/{dataset}", REQUIRED_COLUMNS[dataset])
 
     lists = f"{output}/lists"
     stages = {

@@ -1,5 +1,6 @@
 """Storing cleaned datasets as quoted CSV, and setting faulty records aside."""
 
+from collections.abc import Iterable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,7 @@ from quillgauge.operators import deliveries
 from quillgauge.operators.cleaning import RULES, clean
 from quillgauge.sources.delivery import Delivery, is_kept
 from quillgauge.sources.quoted_csv import write_csv
+from quillgauge.sources.schemas import DATASETS
 from quillgauge.sources.storage import save
 
 
@@ -18,12 +20,10 @@ def store_cleaned(rows: DataFrame, dataset: str, output: str) -> DataFrame:
     return write_csv(clean(rows, RULES[dataset]), f"{output}/{dataset}")
 
 
-def clean_files(delivery: Delivery, output: str) -> Outcome:
-    """Clean raw files into `<output>/reviews`, `books` and `profiles`; report kept and skipped records."""
-    counts = {
-        dataset: store_dataset(delivery, dataset, headers, f"{output}/{dataset}")
-        for dataset, headers in deliveries.header_names(delivery).items()
-    }
+def clean_files(delivery: Delivery, output: str, datasets: Iterable[str] = DATASETS) -> Outcome:
+    """Clean raw files into one folder `<output>/<dataset>` each, and report the kept and skipped records."""
+    headers = deliveries.header_names(delivery)
+    counts = {name: store_dataset(delivery, name, headers[name], f"{output}/{name}") for name in datasets}
     return finished("clean files", deliveries.clean_records(delivery), **counts)
 
 

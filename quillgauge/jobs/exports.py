@@ -22,9 +22,9 @@ def export_review_text(reviews: DataFrame, output: str, limit: int | None = None
 
 
 def export_name_list(names: DataFrame, output: str) -> Outcome:
-    """Write one column of distinct names to `<output>/names` in order, and return each with its `place`."""
+    """Write one column of distinct names to `<output>/<column>_list` in order, and return each with its `place`."""
     (column,) = names.columns
-    path = f"{output}/names"
+    path = f"{output}/{column}_list"
     listed = numbered(names, column)
     write_name_list(listed, column, path)
     first_ten = numbered_lines(listed.where(F.col("place") <= 10), column)

@@ -31,8 +31,13 @@ def title_authors(books: DataFrame) -> DataFrame:
     return credits_of(books).select("title", "author").distinct()
 
 
+def credited_names(books: DataFrame, rule: str = "literal") -> DataFrame:
+    """Just the `author` of every credit."""
+    return books.select(F.explode(list_names("authors", rule)).alias("author"))
+
+
 def distinct_authors(books: DataFrame, rule: str = "literal") -> DataFrame:
-    return books.select(F.explode(list_names("authors", rule)).alias("author")).distinct()
+    return credited_names(books, rule).distinct()
 
 
 def title_categories(books: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from quillgauge.functions.basics import sum_or_zero, uniform, utc_year
 from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
 from quillgauge.functions.scores import sentiment_score
 from quillgauge.functions.tokens import token_count, tokenize
-from quillgauge.operators.catalogue import credits_of, title_authors
+from quillgauge.operators.catalogue import credited_names, title_authors
 from quillgauge.operators.matching import named_profiles
 from quillgauge.operators.ranking import top_per_group
 from quillgauge.operators.relational import skew_join, union_all
@@ -81,7 +81,7 @@ def author_readers(books: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def name_overlap_sizes(books: DataFrame, profiles: DataFrame) -> DataFrame:
     """Sizes of the sets of authors and profile names, their union and intersection, without shuffling a name."""
-    names = union_all([credits_of(books).select("author"), named_profiles(profiles).select("author_name")])
+    names = union_all([credited_names(books), named_profiles(profiles).select("author_name")])
 
     def sketches(comparison: str, author: Column, profile: Column) -> Column:
         return F.struct(

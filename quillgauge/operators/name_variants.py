@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.names import gap_hashes, loose_key
-from quillgauge.operators.catalogue import credits_of, distinct_authors
+from quillgauge.operators.catalogue import credited_names, distinct_authors
 from quillgauge.operators.matching import named_profiles, profile_names
 from quillgauge.operators.relational import skew_join, union_all
 from quillgauge.sources.storage import materialize
@@ -14,7 +14,7 @@ MATCH_LEVELS = ("exact", "case", "loose")
 
 def name_spellings(books: DataFrame, profiles: DataFrame) -> DataFrame:
     """The lower-cased names that are spelled in several ways, with all `spellings` and the usual one."""
-    credited = credits_of(books).select(F.col("author").alias("spelling"), F.lit(True).alias("is_credit"))
+    credited = credited_names(books).select(F.col("author").alias("spelling"), F.lit(True).alias("is_credit"))
     profiled = named_profiles(profiles).select(F.col("author_name").alias("spelling"), F.lit(False).alias("is_credit"))
     spellings = (
         union_all([credited, profiled])

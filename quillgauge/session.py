@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs checkpoint every step; this frees the steps that are no longer needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python line behind every expression takes several calls into the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

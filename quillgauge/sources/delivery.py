@@ -10,11 +10,13 @@ import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.functions import csv_text
 from quillgauge.functions.basics import once
+from quillgauge.operators.relational import MissingColumnsError
 from quillgauge.sources import large_csv
 from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS, header_name
 from quillgauge.sources.storage import Location, checkpoint
@@ -62,18 +64,22 @@ class Delivery:
         size = F.col("_metadata.file_size")
         whole = spark.read.options(**options).format("binaryFile").load(path)
         small = cls.from_table(file_table(whole.where(size <= whole_file_bytes), root, dataset))
+        small = cls(small.files.unionByName(_empty_files(whole, root, dataset)), small.records)
         if whole.where(size > whole_file_bytes).select("path").isEmpty():
             return small
         lines = spark.read.options(**options).text(path, lineSep="\n").where(size > whole_file_bytes)
         files, records = large_csv.read_lines(
             lines.select(
-                *describe_files(root, dataset, fingerprint=size),
+                *describe_files("_metadata.file_path", root, dataset, fingerprint=size),
                 F.col("_metadata.file_block_start").alias("split"),
                 F.monotonically_increasing_id().alias("position"),
                 F.col("value").alias("line"),
             )
         )
-        return cls(small.files.unionByName(files), small.records.unionByName(_parsed(records)))
+        return small.union(cls(files, _parsed(records)))
+
+    def union(self, other: Delivery) -> Delivery:
+        return Delivery(self.files.unionByName(other.files), self.records.unionByName(other.records))
 
     def where(self, condition: Column) -> Delivery:
         """The files that meet a condition on the columns which both tables have."""
@@ -101,6 +107,17 @@ class Delivery:
         """The other files, with the header names that each is `missing`."""
         return self.files.select(*_FILE_COLUMNS, missing_columns().alias("missing")).where(F.size("missing") > 0)
 
+    def require(self, column: str | int, source: str) -> None:
+        """Stop with a clear error unless some file has this header name, or this position from 0."""
+        has_it = F.size("header") > column if isinstance(column, int) else F.array_contains("header", column)
+        if self.files.where(has_it).isEmpty():
+            example = self.files.where(F.size("header") > 0).select("header").first()
+            raise MissingColumnsError(source, [column], example.header if example else [])
+
+    def data_records(self) -> DataFrame:
+        """All records but repeated headers, whatever their number of fields."""
+        return self.records.where(F.col("fields") != F.col("header"))
+
     def kept_records(self) -> DataFrame:
         return self.records.where(is_kept())
 
@@ -115,17 +132,19 @@ class Delivery:
         return self.kept_records().select("file_id", "record_no", "dataset", *cells)
 
 
-def describe_files(root: Location, dataset: str | None, fingerprint: Column) -> list[Column]:
-    """`file_id`, `dataset` and `file_name` for the rows of a file source that reads `root`.
+def describe_files(uri: str, root: Location, dataset: str | None, fingerprint: Column) -> list[Column]:
+    """`file_id`, `dataset` and `file_name` from the column with the `uri` of a file below `root`.
 
     The name is the path below `root`. The id hashes the name and the fingerprint, so a file keeps it when it
-    is delivered again. Unless given, the dataset is the first of reviews, books and profiles in the name.
+    is delivered again. Unless given, the dataset is the first of reviews, books and profiles in that name, or
+    else in the name of `root` itself.
     """
     folder = root.uri().rstrip("/") if root.is_folder() else root.uri().rpartition("/")[0]
     depth = len(re.findall("/+", folder)) + 1
-    escaped = F.regexp_replace("_metadata.file_path", rf"\A(?:[^/]*+/++){{{depth}}}", "")
+    escaped = F.regexp_replace(uri, rf"\A(?:[^/]*+/++){{{depth}}}", "")
     name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    guess = F.coalesce(F.regexp_substr(name, F.lit("|".join(DATASETS))), F.lit("other"))
+    with_folder = F.concat_ws(" ", name, F.lit(folder.rpartition("/")[2]))
+    guess = F.coalesce(F.regexp_substr(with_folder, F.lit("|".join(DATASETS))), F.lit("other"))
     return [
         F.xxhash64(name, fingerprint).alias("file_id"),
         (F.lit(dataset) if dataset else guess).alias("dataset"),
@@ -136,7 +155,8 @@ def describe_files(root: Location, dataset: str | None, fingerprint: Column) ->
 def file_table(binary_files: DataFrame, root: Location, dataset: str | None = None) -> DataFrame:
     """Give a batch or stream of Spark's `binaryFile` source the columns of the `csv_files` table."""
     content = F.col("content")
-    return binary_files.select(*describe_files(root, dataset, fingerprint=content), content.alias("file_bytes"))
+    described = describe_files("_metadata.file_path", root, dataset, fingerprint=content)
+    return binary_files.select(*described, content.alias("file_bytes"))
 
 
 def position_of(name: Column | str) -> Column:
@@ -177,6 +197,16 @@ def is_kept() -> Column:
     return (F.size("fields") <= F.size("header")) & (F.col("fields") != F.col("header"))
 
 
+def _empty_files(binary_files: DataFrame, root: Location, dataset: str | None) -> DataFrame:
+    """The files without a single byte, which Spark lists but never scans."""
+    uris = pa.table({"uri": pa.array(binary_files.inputFiles(), pa.string())})
+    listed, scanned = (
+        files.select(*describe_files("uri", root, dataset, fingerprint=F.lit(b"")))
+        for files in (root.spark.createDataFrame(uris), binary_files.select("_metadata.file_path").toDF("uri"))
+    )
+    return listed.subtract(scanned).withColumns({"header": F.array(), "encoding": F.lit(csv_text.UTF_8)})
+
+
 def _parsed(records: DataFrame) -> DataFrame:
     body = records.where(F.col("record_no") > 0).withColumns(
         {"record_no": F.col("record_no").cast("bigint"), "record": csv_text.without_line_end("record")}

@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from quillgauge.operators.ranking import number_blocks
 from quillgauge.operators.relational import drop_header_rows, select_fields
-from quillgauge.sources.schemas import header_name
+from quillgauge.sources.schemas import CLEANED_TYPES, header_name
 
-# Standard CSV doubles a quote. Spark's default, a backslash, would corrupt texts that hold backslashes.
 _DIALECT = {
     "header": True,
+    # Standard CSV doubles a quote. Spark's defaults would corrupt texts that hold backslashes or NUL characters.
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": False,
@@ -32,29 +33,30 @@ def read_csv(
 ) -> DataFrame:
     """Read UTF-8 files that share one header. Without a schema, every header name is a string column.
 
+    A file with another header is an error rather than being read into the wrong columns.
     `multiline` allows line breaks inside quotes, but gives each file to a single task. `Delivery` reads such
     files in parallel, and also copes with mixed headers and encodings.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline).csv(path, schema=schema)
+    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path, schema=schema)
 
 
 def read_columns(
     spark: SparkSession, path: str, columns: Iterable[str] | Mapping[str, str | int], ordered: bool = False
 ) -> DataFrame:
-    """Read the columns that a job needs, as strings, and stop with a clear error if one is missing.
+    """Read the columns that a job needs under their declared schema; stop with a clear error if one is missing.
 
     A column is found under its own name or that of delivered headers, such as `review/text`; a mapping
     gives another name or a position instead. Header lines are ignored wherever they occur, and short
     records have nulls. With `ordered` there is also a `row_id`: the files' own, or else the record's number.
     """
-    rows = read_csv(spark, path)
+    rows = drop_header_rows(read_csv(spark, path))
     wanted = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-    sources = {name: source if source in rows.columns else header_name(source) for name, source in wanted.items()}
-    if not ordered:
-        return select_fields(drop_header_rows(rows), sources, path)
-    rows = drop_header_rows(rows) if "row_id" in rows.columns else _in_file_order(drop_header_rows(rows))
-    picked = select_fields(rows, {"row_id": "row_id", **sources}, path)
-    return picked.withColumn("row_id", F.col("row_id").cast("bigint"))
+    sources = {name: header_name(given) if header_name(given) in rows.columns else given for name, given in wanted.items()}
+    if ordered:
+        sources = {"row_id": "row_id", **sources}
+        rows = rows if "row_id" in rows.columns else _in_file_order(rows)
+    picked = select_fields(rows, sources, path)
+    return picked.select(*(F.col(name).try_cast(CLEANED_TYPES.get(name, "string")) for name in sources))
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:

@@ -18,6 +18,15 @@ SCHEMAS = {
     "lexicon": "word string, polarity string",
 }
 
+# The columns of cleaned CSV that jobs read as numbers. All others are strings; no type is ever inferred.
+CLEANED_TYPES = {
+    "row_id": "bigint",
+    "review_score": "double",
+    "author_id": "bigint",
+    "average_rating": "double",
+    "rating_count": "bigint",
+}
+
 # The columns that delivered CSV files head differently.
 HEADER_NAMES = {
     "title": "Title",
@@ -36,4 +45,5 @@ DATASETS = tuple(REQUIRED_COLUMNS)
 
 
 def header_name(column: str) -> str:
+    """What delivered files call a column."""
     return HEADER_NAMES.get(column, column)
