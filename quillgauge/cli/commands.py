@@ -45,6 +45,7 @@ OPTION_HELP = {
     "authors_column": "header name of the author lists, or their position from 0",
     "name_column": "header name of the profile names, or their position from 0",
     "raw": "the reviews are raw CSV, in which texts may span lines",
+    "keep_order": "keep the records in order, which --max-reviews, --max-books and --latest-only go by; costs a sort",
     "no_header": "the files have no header",
     "token_rule": "what counts as a word",
     "list_rule": "how author lists are read",
@@ -70,9 +71,12 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def clean_files(spark: SparkSession, files: str, output: str, dataset: Dataset | None = None) -> Outcome:
+def clean_files(
+    spark: SparkSession, files: str, output: str, dataset: Dataset | None = None, keep_order: bool = False
+) -> Outcome:
     """Turn raw CSV files into one clean, fully quoted CSV per dataset."""
-    return cleaning.clean_files(Delivery.from_folder(spark, files, dataset), output, [dataset] if dataset else DATASETS)
+    delivery = Delivery.from_folder(spark, files, dataset)
+    return cleaning.clean_files(delivery, output, [dataset] if dataset else DATASETS, keep_order)
 
 
 @command

@@ -1,6 +1,7 @@
 """Small building blocks that the other expressions share."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +15,18 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """A column name in the form that Spark takes literally. CSV headers may hold dots and backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
-    """The column with exactly this name, which may hold dots or backticks as CSV headers do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def literal_array(values: Iterable, element_type: str = "string") -> Column:
+    """A constant array. `lit` would call into the JVM once per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:

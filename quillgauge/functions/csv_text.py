@@ -7,10 +7,12 @@ Commas divide fields and LF or CRLF ends a record. A field that starts with a do
 line breaks and doubled quotes. A quote anywhere else is an ordinary character, and so is a backslash.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quillgauge.functions.basics import ColumnOrName, as_column, matches
+from quillgauge.functions.basics import ColumnOrName, as_column, let, matches
 
 UTF_8, LATIN_1 = "utf-8", "latin-1"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -36,7 +38,8 @@ def decode(raw: ColumnOrName, encoding: ColumnOrName) -> Column:
     return F.when(as_column(encoding) == UTF_8, raw.cast("string")).otherwise(F.decode(raw, "ISO-8859-1"))
 
 
-def decode_file(raw: ColumnOrName, encoding: ColumnOrName) -> Column:
+@cache
+def decode_file(raw: str, encoding: str) -> Column:
     """`decode`, without a leading byte-order mark."""
     text = decode(raw, encoding)
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
@@ -47,9 +50,11 @@ def records(text: ColumnOrName) -> Column:
     return matches(text, _RECORD, 1)
 
 
-def first_record(text: ColumnOrName) -> Column:
-    """The first record, found without looking at the others; empty if the file has none."""
-    return F.regexp_extract(text, _RECORD, 1)
+@cache
+def header(text: str) -> Column:
+    """The fields of a file's first record, found without looking at the others; none if it has no record."""
+    first = F.regexp_extract(text, _RECORD, 1)
+    return let(first, lambda record: F.when(record != "", fields(without_line_end(record))).otherwise(F.array()))
 
 
 def without_line_end(record: ColumnOrName) -> Column:

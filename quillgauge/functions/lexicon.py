@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgauge.functions.basics import ColumnOrName, matches
+from quillgauge.functions.basics import ColumnOrName, literal_array, matches
 
 # The default sentiment words.
 POSITIVE_WORDS = """
@@ -64,7 +64,7 @@ class Lexicon:
         return hashlib.sha256(repr((sorted(self.positive), sorted(self.negative))).encode()).hexdigest()[:16]
 
     def to_array(self) -> Column:
-        return F.lit(list(self.words)).cast("array<string>")
+        return literal_array(self.words)
 
     def hits(self, text: ColumnOrName) -> Column:
         """The text's hits in order and in the text's own case; empty for null text."""

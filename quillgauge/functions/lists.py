@@ -8,8 +8,12 @@ made with cruder tools.
 | `literal` | `O'Vex` and `Ana Qel`         |
 | `toggle`  | one name, `OVex, Ana Qel`     |
 | `split`   | one name, `"O'Vex", 'Ana Qel` |
+
+The two main expressions take hundreds of calls into the JVM to build, so they are cached by column name.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +40,8 @@ def is_list(cell: ColumnOrName) -> Column:
     return as_column(cell).contains("[") & as_column(cell).contains("]")
 
 
-def list_names(cell: ColumnOrName, rule: str = "literal") -> Column:
+@cache
+def list_names(cell: str, rule: str = "literal") -> Column:
     """The non-empty names of a raw or cleaned cell, in order and with repeats; never null."""
     if rule == "literal":
         names = F.transform(let(squeeze(cell), _items), lambda item: squeeze(item))
@@ -49,7 +54,8 @@ def list_names(cell: ColumnOrName, rule: str = "literal") -> Column:
     return F.coalesce(F.array_remove(names, ""), F.array())
 
 
-def repair_list(cell: ColumnOrName) -> Column:
+@cache
+def repair_list(cell: str) -> Column:
     """Tidy a cell and rewrite its list in well-formed quoting: `[A, B]` becomes `['A', 'B']`."""
 
     def rewrite(tidied: Column) -> Column:

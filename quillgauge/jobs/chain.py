@@ -50,9 +50,10 @@ def run_chain(
         "summarize": lambda: publish_summary(match_summary(read_label_lists(spark, lists), cleaned("profiles")), output),
     }
     ran = run_stages(Location(spark, output) / "progress", fingerprint(spark, source) + lexicon.digest(), stages)
-    n_left_out = spark.read.parquet(f"{output}/left_out").count()
+    left_out = spark.read.parquet(f"{output}/left_out")
+    examples = dict(left_out.select("file_name", "missing").orderBy("file_name").take(10))
     summary = read_csv(spark, f"{output}/summary", SUMMARY_SCHEMA)
-    return finished("run chain", summary, stages_run=ran, n_files_left_out=n_left_out)
+    return finished("run chain", summary, stages_run=ran, n_files_left_out=left_out.count(), left_out_for=examples)
 
 
 def run_stages(progress: Location, inputs: str, stages: dict[str, Callable[[], object]]) -> list[str]:

@@ -26,9 +26,9 @@ def export_name_list(names: DataFrame, output: str) -> Outcome:
     (column,) = names.columns
     path = f"{output}/{column}_list"
     listed = numbered(names, column)
-    write_name_list(listed, column, path)
+    counts = count_while(listed, lambda rows: write_name_list(rows, column, path), n_names=F.count("*"))
     first_ten = numbered_lines(listed.where(F.col("place") <= 10), column)
-    return finished("export names", listed, path=path, n_names=listed.count(), first=first_ten)
+    return finished("export names", listed, path=path, **counts, first=first_ten)
 
 
 def compare_name_lists(spark: SparkSession, book_list: str, profile_list: str, n_shown: int = 100) -> Outcome:

@@ -1,6 +1,6 @@
 """Stored tables that take in new data without reading the old again. A rerun adds nothing twice."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.operators.authors import author_scores, label_changes, relabel, with_label
 from quillgauge.operators.catalogue import credit_counts, latest_per_title
 from quillgauge.operators.deliveries import usable_records
+from quillgauge.operators.estimates import merge_word_sketches, vocabulary_growth, yearly_word_sketches
 from quillgauge.operators.ranking import in_ranges
 from quillgauge.operators.relational import skew_join, union_all
 from quillgauge.operators.sentiment import title_counts, with_score
@@ -23,24 +24,43 @@ LATEST_BOOKS = Table("books", "title string, row_id bigint, authors string, cate
 TITLE_COUNTS = Table("titles", "title string, n_reviews bigint, pos bigint, neg bigint, n_delivered bigint", add_up("title"))
 CREDITS = Table("credits", "title string, author string, n_credits bigint", add_up("title", "author"))
 AUTHORS = Table("authors", "author string, score double, n_books bigint, label string", upsert("author"))
+YEAR_SKETCHES = Table("years", "review_year int, n_tokens bigint, sketch binary", merge_word_sketches)
 MERGED_FILES = Table("files", "file_id bigint, file_name string")
 
 _INITIAL_LOAD = "initial"
 
 
+def merge_word_batches(spark: SparkSession, batches: Mapping[str, DataFrame], output: str, rule: str = "unicode") -> Outcome:
+    """Count each named batch of reviews, unless it has been before, into a stored table; report the top ten words."""
+    words = _merge(Store(spark, output, WORD_COUNTS), WORD_COUNTS, batches, lambda rows: word_counts(rows, rule))
+    top_ten = {row.word: row.n for row in sorted(most_frequent(words).collect())}
+    return finished("merge word counts", words, top=top_ten)
+
+
 def merge_word_counts(reviews: DataFrame, output: str, n_batches: int = 3, rule: str = "unicode") -> Outcome:
-    """Count the words batch by batch into a stored table, and report the ten most frequent."""
-    store = Store(reviews.sparkSession, output, WORD_COUNTS)
-    _apply_new_rows(store, reviews, n_batches, lambda batch, rows: batch.add(WORD_COUNTS, word_counts(rows, rule)))
-    words = store.read(WORD_COUNTS)
-    return finished("merge word counts", words, top={row.word: row.n for row in sorted(most_frequent(words).collect())})
+    """`merge_word_batches` for a growing table: its batches are the rows beyond the last `row_id` merged so far."""
+    spark, row_id = reviews.sparkSession, F.col("row_id")
+    if merged := Store(spark, output).applied():
+        reviews = reviews.where(row_id > int(merged[-1]))
+    batches = {str(last_id): rows for last_id, rows in in_ranges(reviews, row_id, n_batches).items()}
+    return merge_word_batches(spark, batches, output, rule)
+
+
+def upsert_book_batches(spark: SparkSession, batches: Mapping[str, DataFrame], output: str) -> DataFrame:
+    """Apply named batches of catalogue rows, in any order, to a stored table of each title's last usable row."""
+    return _merge(Store(spark, output, LATEST_BOOKS), LATEST_BOOKS, batches, latest_per_title)
 
 
 def upsert_books(books: DataFrame, output: str, n_batches: int = 3) -> DataFrame:
-    """Apply catalogue rows batch by batch to a stored table in which each title's last usable row wins."""
-    store = Store(books.sparkSession, output, LATEST_BOOKS)
-    _apply_new_rows(store, books, n_batches, lambda batch, rows: batch.add(LATEST_BOOKS, latest_per_title(rows)))
-    return store.read(LATEST_BOOKS)
+    """`upsert_book_batches` for ranges of `row_id`. A rerun with the same ids resumes; other rows are applied anew."""
+    ids = books.agg(F.bit_xor(F.xxhash64("row_id"))).first()[0]
+    batches = {f"{ids}.{last_id}": rows for last_id, rows in in_ranges(books, F.col("row_id"), n_batches).items()}
+    return upsert_book_batches(books.sparkSession, batches, output)
+
+
+def track_vocabulary(spark: SparkSession, batches: Mapping[str, DataFrame], output: str) -> DataFrame:
+    """Merge named batches of reviews into one stored word sketch per year, and estimate the vocabulary's growth."""
+    return vocabulary_growth(_merge(Store(spark, output, YEAR_SKETCHES), YEAR_SKETCHES, batches, yearly_word_sketches))
 
 
 def merge_delivered_reviews(
@@ -95,13 +115,12 @@ def _add_reviews(batch: Batch, files: Delivery, lexicon: Lexicon) -> DataFrame:
     return batch.add(TITLE_COUNTS, counts.withColumn("n_delivered", F.col("n_reviews")))
 
 
-def _apply_new_rows(store: Store, rows: DataFrame, n_batches: int, write: Callable[[Batch, DataFrame], object]) -> None:
-    """Apply, in ascending ranges, the rows beyond the last `row_id` applied. That id is the name of a batch."""
-    row_id = F.col("row_id")
-    if applied := store.applied():
-        rows = rows.where(row_id > int(applied[-1]))
-    for last_id, part in in_ranges(rows, row_id, n_batches).items():
-        store.apply(str(last_id), write, part)
+def _merge(
+    store: Store, table: Table, batches: Mapping[str, DataFrame], summarize: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    for name, rows in batches.items():
+        store.apply(name, Batch.add, table, summarize(rows))
+    return store.read(table)
 
 
 def _apply_new_files(store: Store, delivery: Delivery, write: Callable[[Batch, Delivery], object]) -> None:

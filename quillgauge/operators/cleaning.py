@@ -5,12 +5,12 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgauge.functions.basics import named
+from quillgauge.functions.basics import quoted
 from quillgauge.functions.lists import repair_list
 from quillgauge.functions.text import empty_to_null, single_quotes, squeeze, tidy, to_number, without_html
 from quillgauge.operators.relational import string_columns
 
-Rule = Callable[[Column], Column]
+Rule = Callable[[str], Column]
 
 # The columns of each dataset that need more than tidying.
 RULES: dict[str, dict[str, Rule]] = {
@@ -67,4 +67,4 @@ def with_match_key(rows: DataFrame, column: str, ignore_case: bool = True) -> Da
 
 
 def _apply(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    return rows.select(*(rules[name](named(name)).alias(name) if name in rules else named(name) for name in rows.columns))
+    return rows.withColumns({name: rule(quoted(name)) for name, rule in rules.items() if name in rows.columns})

@@ -15,7 +15,7 @@ from quillgauge.operators.catalogue import distinct_authors
 from quillgauge.operators.graphs import connected_components
 from quillgauge.operators.linear import solve
 from quillgauge.operators.relational import skew_join, union_all
-from quillgauge.sources.storage import checkpoint, materialize
+from quillgauge.sources.storage import checkpoint, materialize, save, scratch_folder
 
 DAMPING = 0.85
 # Spread scores within this distance of 0 are neutral.
@@ -45,9 +45,11 @@ class CoauthorGraph:
     links: DataFrame
 
     @classmethod
-    def of(cls, books: DataFrame) -> CoauthorGraph:
+    def of(cls, books: DataFrame, wanted: DataFrame | None = None) -> CoauthorGraph:
+        """The whole graph, or just the part that the sums of the `wanted` authors need."""
         members = materialize(team_members(books))
-        homes = materialize(members.groupBy("author").agg(F.max(F.struct("size", "team"))["team"].alias("home")))
+        homes = members.groupBy("author").agg(F.max(F.struct("size", "team"))["team"].alias("home"))
+        homes = materialize(homes if wanted is None else homes.join(wanted, "author", "left_semi"))
         members = members.drop("size")
         visits = skew_join(members, homes, "author").where(F.col("team") != F.col("home"))
         # Worked out once for all authors who share a home and visit the same team.
@@ -56,13 +58,6 @@ class CoauthorGraph:
         links = skew_join(visits, strangers, ["home", "team"]).select("author", "coauthor").distinct()
         return cls(members, homes, materialize(links))
 
-    def toward(self, authors: DataFrame) -> CoauthorGraph:
-        """The part of the graph that is needed for the sums of these authors."""
-        homes = materialize(self.homes.join(authors, "author", "left_semi"))
-        members = skew_join(self.members, homes.select(F.col("home").alias("team")).distinct(), "team", "left_semi")
-        links = skew_join(self.links, authors.select("author"), "author", "left_semi")
-        return CoauthorGraph(materialize(members), homes, materialize(links))
-
     def terms(self, values: DataFrame) -> DataFrame:
         """Rows that add up, per `author`, to the sums of the co-authors' other columns in `values`."""
         columns = [name for name in values.columns if name != "author"]
@@ -124,24 +119,22 @@ def coauthor_rank(books: DataFrame, tolerance: float = 5e-4) -> DataFrame:
 def spread_scores(books: DataFrame, labelled: DataFrame) -> DataFrame:
     """Give each unreviewed author the mean score of their co-authors who are one step nearer to a reviewed one.
 
-    The scores spread breadth-first, one pass per hop and without a limit. `hops` and `score` are null for
-    authors whom no chain reaches.
+    The scores spread breadth-first, one pass per hop and without a limit. A layer's neighbours lie in the
+    layer before, the layer itself or the next, so each pass looks at two layers and writes one. `hops` and
+    `score` are null for authors whom no chain reaches.
     """
     authors = materialize(labelled.select("author", "score", "n_books"))
     unreviewed = authors.where(F.col("n_books") == 0).select("author")
-    graph = CoauthorGraph.of(books).toward(unreviewed)
-    state = unreviewed.withColumns({"hops": F.lit(None).cast("int"), "score": F.lit(None).cast("double")})
-    frontier = authors.where(F.col("n_books") > 0)
+    graph = CoauthorGraph.of(books, wanted=unreviewed)
+    layers = scratch_folder(books.sparkSession, "layers")
+    previous = layer = authors.where(F.col("n_books") > 0).select("author", "score")
     for hops in count(1):
-        offers = graph.sums(frontier.select("author", exact("score").alias("total"), F.lit(1).alias("n")))
-        reached = F.col("hops").isNull() & (F.col("n") > 0)
-        state = materialize(
-            state.join(offers, "author", "left").select(
-                "author",
-                F.when(reached, hops).otherwise(F.col("hops")).alias("hops"),
-                F.when(reached, mean_score("total", "n")).otherwise(F.col("score")).alias("score"),
-            )
-        )
-        frontier = state.where(F.col("hops") == hops)
-        if frontier.isEmpty():
-            return state.withColumn("label", label_of("score", NEUTRAL_MARGIN))
+        offers = graph.sums(layer.select("author", exact("score").alias("total"), F.lit(1).alias("n")))
+        reached = offers.where(F.col("n") > 0).join(previous.union(layer), "author", "left_anti")
+        scored = reached.select("author", mean_score("total", "n").alias("score"))
+        previous, layer = layer, save(scored, f"{layers}/hops={hops}")
+        if layer.isEmpty():
+            break
+    spread = books.sparkSession.read.schema("author string, score double, hops int").parquet(layers)
+    labels = label_of("score", NEUTRAL_MARGIN).alias("label")
+    return unreviewed.join(spread, "author", "left").select("author", "hops", "score", labels)

@@ -18,7 +18,7 @@ MAX_COLUMNS = 2_000
 
 def clean_records(delivery: Delivery, columns: tuple[str, ...] = CORE_COLUMNS) -> DataFrame:
     """The kept records of all files: `file_id`, `record_no`, `dataset` and the given columns, cleaned."""
-    return clean(delivery.table(columns), ChainMap({"dataset": lambda name: name}, *RULES.values()))
+    return clean(delivery.table(columns), ChainMap({"dataset": F.col}, *RULES.values()))
 
 
 def usable_records(delivery: Delivery, dataset: str) -> DataFrame:

@@ -49,6 +49,12 @@ def yearly_word_sketches(reviews: DataFrame) -> DataFrame:
     )
 
 
+def merge_word_sketches(sketches: DataFrame) -> DataFrame:
+    """Merge the yearly sketches of separate batches of reviews."""
+    by_year = sketches.groupBy("review_year")
+    return by_year.agg(F.sum("n_tokens").alias("n_tokens"), F.hll_union_agg("sketch").alias("sketch"))
+
+
 def vocabulary_growth(sketches: DataFrame) -> DataFrame:
     """From one sketch per year, the distinct words of each year and of all years up to it."""
     so_far = F.hll_union_agg("sketch").over(Window.orderBy("review_year"))

@@ -1,15 +1,18 @@
 """Top lists, row numbers and ordered limits that never pass a whole table through one task."""
 
 from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillgauge.functions.basics import ColumnOrName
+from quillgauge.functions.basics import ColumnOrName, literal_array
 from quillgauge.sources.storage import checkpoint
 
 # Each pass of the search for the n-th id divides the remaining range into at most 2 ** 12 buckets.
 _HISTOGRAM_BITS = 12
+# The lower 33 bits of Spark's increasing ids count the rows of a partition.
+_IDS_PER_PARTITION = 2**33
 
 
 def top(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
@@ -33,38 +36,29 @@ def preview(names: DataFrame, column: str, k: int = 10) -> DataFrame:
 
 
 def numbered(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
-    """All rows with their `place` from 1 in the given order.
-
-    The rows are sorted into ranges, and each range is shifted by the sizes of those before it. Range
-    boundaries come from a random sample, so the checkpoint is what makes both uses see the same ranges.
-    """
-    ranged = checkpoint(
-        rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    )
-    return number_blocks(ranged, ["_range"], "_id", "place")
+    """All rows, sorted, with their `place` from 1. Each sorted range is numbered by its own task."""
+    position = F.monotonically_increasing_id() % _IDS_PER_PARTITION + 1
+    ranged = _with_offsets(rows.orderBy(*order).withColumn("_position", position), weight=F.lit(1))
+    return ranged.select((F.col("_offset") + F.col("_position")).alias("place"), *rows.columns)
 
 
-def number_blocks(rows: DataFrame, block: list[str], counter: str, number: str) -> DataFrame:
-    """Replace `block` and `counter`, which counts up by one within each block, by a running `number` from 1.
+def mean_ranks(rows: DataFrame, column: str) -> DataFrame:
+    """Each distinct value of a non-null column with `<column>_rank`, the mean rank of the rows that have it."""
+    copies = F.col("count")
+    ranged = _with_offsets(rows.groupBy(column).count().repartitionByRange(column), weight=copies)
+    last_rank = F.col("_offset") + F.sum(copies).over(Window.partitionBy("_offset").orderBy(column))
+    return ranged.select(column, (last_rank - (copies - 1) / 2).alias(f"{column}_rank"))
 
-    A block must be the work of one task, so that the broadcast has at most one row per task and input file.
-    """
-    blocks = rows.groupBy(*block).agg(F.count("*").alias("size"), F.min(counter).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(*block)) - F.col("size")
-    shifts = blocks.select(*block, (rows_before - F.col("first") + 1).alias("_shift"))
-    shifted = rows.join(F.broadcast(shifts), block).select((F.col(counter) + F.col("_shift")).alias(number), "*")
-    return shifted.drop(*block, counter, "_shift")
 
+def _with_offsets(ranged: DataFrame, weight: Column) -> DataFrame:
+    """Add `_offset`, the total weight of all earlier partitions. Only one number per partition is collected.
 
-def mean_ranks(rows: DataFrame, column: str) -> DataFrame:
-    """Each distinct value of a non-null column with `<column>_rank`, the mean rank of the rows that have it."""
-    copies = rows.groupBy(column).agg(F.count("*").alias("n"))
-    ranged = checkpoint(copies.repartitionByRange(column).withColumn("range", F.spark_partition_id()))
-    sizes = ranged.groupBy("range").agg(F.sum("n").alias("size"))
-    shifts = sizes.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("shift"))
-    last_rank = F.col("shift") + F.sum("n").over(Window.partitionBy("range").orderBy(column))
-    rank = last_rank - (F.col("n") - 1) / 2
-    return ranged.join(F.broadcast(shifts), "range").select(column, rank.alias(f"{column}_rank"))
+    Range boundaries come from a random sample; the checkpoint makes the totals and the rows see the same ones.
+    """
+    fixed = checkpoint(ranged.withColumn("_range", F.spark_partition_id()))
+    totals = dict(fixed.groupBy("_range").agg(F.sum(weight)).collect())
+    offsets = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    return fixed.withColumn("_offset", F.get(literal_array(offsets, "bigint"), "_range"))
 
 
 def first_n(rows: DataFrame, n: int | None, order: str = "row_id") -> DataFrame:

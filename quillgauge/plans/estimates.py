@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quillgauge.jobs.incremental import track_vocabulary
 from quillgauge.operators import estimates
-from quillgauge.sources.storage import save, scratch_folder
+from quillgauge.sources.storage import scratch_folder
 from quillgauge.sources.tables import Tables
 
 
@@ -14,8 +15,7 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_vocabulary_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct words of each year and up to each year, from one stored sketch per year."""
-    sketches = estimates.yearly_word_sketches(Tables(spark, folder).reviews)
-    return estimates.vocabulary_growth(save(sketches, f"{scratch_folder(spark, 'vocabulary')}/years"))
+    return track_vocabulary(spark, {"all": Tables(spark, folder).reviews}, scratch_folder(spark, "vocabulary"))
 
 
 def approx_author_readers(spark: SparkSession, folder: str) -> DataFrame:

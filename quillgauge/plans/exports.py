@@ -104,7 +104,7 @@ NAME_LIST_SCAN_SQL = sql.statement(_entries_sql("profile_names", "author_name"))
 def name_list_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of a comma-separated list of the catalogue's authors, after writing it."""
     path = f"{scratch_folder(spark, 'authors')}/names"
-    text_files.write_name_list(distinct_authors(Tables(spark, folder).books), "author", path)
+    text_files.write_name_list(distinct_authors(Tables(spark, folder).books).orderBy("author"), "author", path)
     return text_files.read_name_list(spark, path)
 
 

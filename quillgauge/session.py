@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Iterative jobs checkpoint every step; this frees the steps that are no longer needed.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streaming state has a row per title, which needn't fit the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording the Python line behind every expression takes several calls into the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,8 +22,10 @@ from quillgauge.sources import large_csv
 from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS, header_name
 from quillgauge.sources.storage import Location, checkpoint
 
-# Files up to this size are parsed by one task, without a shuffle. Larger ones are split over many.
+# A file up to this size is read in one piece; a larger one is read by many tasks, as `large_csv` describes.
 WHOLE_FILE_BYTES = 64 * 2**20
+# The records of a file up to this size stay with the task that read it.
+_ONE_TASK_BYTES = 4 * 2**20
 
 _MAX_BROADCAST_IDS = 2_000_000
 _FILE_COLUMNS = ("file_id", "dataset", "file_name")
@@ -41,18 +44,15 @@ class Delivery:
 
     @classmethod
     def from_table(cls, csv_files: DataFrame) -> Delivery:
-        """Read a table with one whole file per row in `file_bytes`."""
-        decoded = csv_files.withColumn("encoding", csv_text.encoding_name(csv_text.is_utf8("file_bytes"))).select(
-            *_FILE_COLUMNS, "encoding", csv_text.decode_file("file_bytes", "encoding").alias("text")
-        )
-        names = csv_text.fields(csv_text.without_line_end("first"))
-        headed = decoded.withColumn("first", csv_text.first_record("text")).withColumn(
-            "header", once(F.when(F.col("first") != "", names).otherwise(F.array()))
-        )
-        records = headed.select(
-            *_FILE_COLUMNS, "header", F.posexplode(csv_text.records("text")).alias("record_no", "record")
-        )
-        return cls(headed.select(*_FILE_COLUMNS, "header", "encoding"), _parsed(records))
+        """Read a table with one whole file per row in `file_bytes`.
+
+        One task cuts a file into records, which is quick. The records of a big file are then dealt out, so that
+        parsing and cleaning them is shared; those of small files are never shuffled.
+        """
+        is_big = F.octet_length("file_bytes") > _ONE_TASK_BYTES
+        small, big = (_records(csv_files.where(size_class)) for size_class in (~is_big, is_big))
+        records = small.unionByName(big.repartition("file_id", "record_no"))
+        return cls(_decoded(csv_files).drop("text"), _parsed(records))
 
     @classmethod
     def from_folder(
@@ -178,6 +178,7 @@ def required_columns() -> Column:
     return F.coalesce(*choices, F.array())
 
 
+@cache
 def missing_columns() -> Column:
     return F.array_except(required_columns(), "header")
 
@@ -207,6 +208,18 @@ def _empty_files(binary_files: DataFrame, root: Location, dataset: str | None) -
     return listed.subtract(scanned).withColumns({"header": F.array(), "encoding": F.lit(csv_text.UTF_8)})
 
 
+def _decoded(csv_files: DataFrame) -> DataFrame:
+    """Each file with its `encoding`, its `text` and its `header`, which is empty if it has no record."""
+    encoded = csv_files.withColumn("encoding", csv_text.encoding_name(csv_text.is_utf8("file_bytes")))
+    decoded = encoded.select(*_FILE_COLUMNS, "encoding", csv_text.decode_file("file_bytes", "encoding").alias("text"))
+    return decoded.withColumn("header", once(csv_text.header("text")))
+
+
+def _records(csv_files: DataFrame) -> DataFrame:
+    numbered = F.posexplode(csv_text.records("text")).alias("record_no", "record")
+    return _decoded(csv_files).select(*_FILE_COLUMNS, "header", numbered)
+
+
 def _parsed(records: DataFrame) -> DataFrame:
     body = records.where(F.col("record_no") > 0).withColumns(
         {"record_no": F.col("record_no").cast("bigint"), "record": csv_text.without_line_end("record")}

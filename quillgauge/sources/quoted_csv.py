@@ -2,11 +2,10 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quillgauge.operators.ranking import number_blocks
 from quillgauge.operators.relational import drop_header_rows, select_fields
 from quillgauge.sources.schemas import CLEANED_TYPES, header_name
 
@@ -60,12 +59,13 @@ def read_columns(
 
 
 def _in_file_order(rows: DataFrame) -> DataFrame:
-    """Append `row_id`, which numbers the rows of a file source from 1, file by file in name order."""
-    located = rows.select(
-        "*",
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    numbered = number_blocks(located, ["_file", "_split"], "_id", "_number")
-    return numbered.withColumn("row_id", F.col("_number")).drop("_number")
+    """Append `row_id`, which numbers the rows of a file source from 1, file by file in name order.
+
+    The window and the broadcast have one short row per file split, fewer than Spark keeps to plan the scan.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    located = rows.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_id"))
+    splits = located.groupBy("_split").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
+    shift = F.sum("size").over(Window.orderBy("_split")) - F.col("last_id")
+    shifted = located.join(F.broadcast(splits.select("_split", shift.alias("_shift"))), "_split")
+    return shifted.withColumn("row_id", F.col("_id") + F.col("_shift")).drop("_split", "_id", "_shift")

@@ -41,11 +41,11 @@ def read_label_lists(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_name_list(names: DataFrame, column: str, path: str) -> None:
-    """Write the names in code point order, each followed by a comma and a space.
+    """Write the names in the order of the rows, each followed by a comma and a space.
 
-    The part files, taken in the order of their names, make up the whole list.
+    The part files, taken in the order of their file names, make up the whole list.
     """
-    names.select(column).orderBy(column).write.mode("overwrite").text(path, lineSep=NAME_SEPARATOR)
+    names.select(column).write.mode("overwrite").text(path, lineSep=NAME_SEPARATOR)
 
 
 def read_name_list(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ import io
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from quillgauge.jobs.cleaning import clean_files, quarantine_bad_records
 from quillgauge.operators import deliveries
@@ -52,6 +53,17 @@ def test_a_huge_field_is_read_whole(spark, tmp_path):
     assert tuples(delivery.table(["review_text"]).select("review_text")) == [(value,)]
 
 
+def test_the_records_of_a_big_file_are_dealt_out_and_can_be_written_in_order(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    titles = [f"{n} {'x' * 5000}" for n in range(1000)]
+    content = "\n".join(["Title", *titles]).encode()
+    delivery = Delivery.from_folder(spark, samples.write_files(tmp_path / "raw", {"books.csv": content}))
+    assert delivery.records.select(F.spark_partition_id()).distinct().count() > 1
+    assert clean_files(delivery, str(tmp_path), ["books"], keep_order=True).report == {"books": {"kept": 1000, "skipped": 0}}
+    written = [record[0] for record in csv.reader(written_text(tmp_path / "books").splitlines())]
+    assert [title for title in written if title != "Title"] == titles
+
+
 def test_an_unclosed_quote_spares_the_records_before_it(spark, tmp_path):
     folder = samples.write_files(tmp_path, {"reviews.csv": b'Title,review/text\nAlpha,good\nBeta,"cut sho'})
     assert ("Alpha", "good") in tuples(Delivery.from_folder(spark, folder).table(["title", "review_text"]).select("title", "review_text"))

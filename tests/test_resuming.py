@@ -61,6 +61,21 @@ def test_book_upserts_resume(spark, tmp_path, stop_at_marker):
     assert_same_rows(incremental.upsert_books(books, str(tmp_path)), [("Alpha", 3, "[C]", None), ("Beta", 2, "['B']", None)])
 
 
+def test_book_batches_may_come_in_any_order_and_twice(spark, tmp_path):
+    schema = "row_id bigint, title string, authors string, categories string"
+    late, early = [(9, "Alpha", "['Late']", None)], [(1, "Alpha", "['Early']", "['X']"), (2, "Beta", "['B']", None)]
+    for rows in (late, early, early):
+        latest = incremental.upsert_books(frame(spark, schema, rows), str(tmp_path), n_batches=1)
+    assert_same_rows(latest, [("Alpha", 9, "['Late']", None), ("Beta", 2, "['B']", None)])
+
+
+def test_yearly_sketches_merge_across_runs(spark, tmp_path):
+    for name, text in [("monday", "a b c"), ("tuesday", "c d"), ("monday", "a b c")]:
+        reviews = spark.range(1).selectExpr(f"'{text}' AS review_text", "timestamp '2020-06-01' AS review_time")
+        growth = incremental.track_vocabulary(spark, {name: reviews}, str(tmp_path))
+    assert_same_rows(growth, [(2020, 5, 4, 4)])
+
+
 def test_a_file_that_is_offered_again_is_merged_once(spark, reviews, tmp_path, stop_at_marker):
     def merge(folder: str, files: dict[str, bytes], old=reviews):
         delivery = Delivery.from_folder(spark, samples.write_files(tmp_path / folder, files))
@@ -100,7 +115,8 @@ def test_the_chain_resumes_at_the_stage_that_was_cut_short(spark, tmp_path, stop
 
     outcome = chain.run_chain(spark, source, output)
     resumed = ["clean-books", "clean-profiles", "classify", "match", "summarize"]
-    assert outcome.report == {"stages_run": resumed, "n_files_left_out": 1}
+    left_out = {"n_files_left_out": 1, "left_out_for": {"reviews_misnamed.csv": ["Title"]}}
+    assert outcome.report == {"stages_run": resumed, **left_out}
     expected = [("good", 1, 1, 100.0, 2), ("bad", 1, 0, 0.0, 2), ("neutral", 0, 0, 0.0, 2), ("all", 2, 1, 50.0, 2)]
     assert_same_rows(outcome.table, expected)
     assert chain.run_chain(spark, source, output).report["stages_run"] == []

@@ -52,7 +52,7 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
-@pytest.mark.parametrize("name", ["review_sentiment", "book_authors", "keyword_filter", "csv_scan_multiline"])
+@pytest.mark.parametrize("name", ["review_sentiment", "book_authors", "keyword_filter", "csv_file_check"])
 def test_row_by_row_queries_need_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
