@@ -25,6 +25,9 @@ NEGATIVE_WORDS = """
 # A lexicon travels to every task as part of the plan, so its size is checked.
 MAX_WORDS = 20_000
 
+# Their lower cases are "k", and "i" followed by a combining dot.
+_KELVIN, _DOTTED_I = "\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"
+
 
 @dataclass(frozen=True)
 class Lexicon:
@@ -68,30 +71,31 @@ class Lexicon:
 
     def hits(self, text: ColumnOrName) -> Column:
         """The text's hits in order and in the text's own case; empty for null text."""
-        return _whole_tokens(text, f"({_any_of(self.words)})")
+        return self._find(text, f"({_any_of(self.words)})")
 
     def signed_hits(self, text: ColumnOrName) -> Column:
         """One entry per hit: the word if it is positive, the empty string if it is negative.
 
         Both polarities can be counted from this array after a single pass over the text.
         """
-        either = f"(?:({_any_of(self.positive)})|{_any_of(self.negative)})"
-        return _whole_tokens(text, _starts_like(_possible_tokens(self.words)) + either)
-
+        return self._find(text, f"(?:({_any_of(self.positive)})|{_any_of(self.negative)})")
 
-DEFAULT_LEXICON = Lexicon(tuple(POSITIVE_WORDS), tuple(NEGATIVE_WORDS))
+    def _find(self, text: ColumnOrName, words: str) -> Column:
+        """Group 1 of the pattern `words` for each token that it matches in full.
 
+        This is where most jobs spend their time, so neither the other tokens nor a lower-case copy of the text
+        are built. The pattern ignores ASCII case instead, and provides for the only two other characters
+        whose lower case has an ASCII letter in it.
+        """
+        tokens = _possible_tokens(self.words)
+        padded = F.concat_ws("", F.lit(" "), text)
+        if any(token.endswith("i") for token in tokens):
+            padded = F.replace(padded, F.lit(_DOTTED_I), F.lit(_DOTTED_I.lower()))
+        pattern = rf"(?i)\W{_starts_like(tokens)}(?<!{_KELVIN}){words}(?![\w{_KELVIN}{_DOTTED_I}])"
+        return matches(padded, pattern.replace("k", f"[k{_KELVIN}]"), 1)
 
-def _whole_tokens(text: ColumnOrName, pattern: str) -> Column:
-    """Group 1 of `pattern` for each token that it matches in full, without building the other tokens.
 
-    Ignoring ASCII case saves lower-casing the text. Only two other characters have a lower case with an
-    ASCII letter in it, and these are replaced first.
-    """
-    padded = F.concat_ws("", F.lit(" "), text)
-    for capital in "\N{KELVIN SIGN}\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}":
-        padded = F.replace(padded, F.lit(capital), F.lit(capital.lower()))
-    return matches(padded, rf"(?i)\W{pattern}(?!\w)", 1)
+DEFAULT_LEXICON = Lexicon(tuple(POSITIVE_WORDS), tuple(NEGATIVE_WORDS))
 
 
 def _possible_tokens(words: Iterable[str]) -> list[str]:

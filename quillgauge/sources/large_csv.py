@@ -14,36 +14,42 @@ from quillgauge.operators.relational import skew_join
 from quillgauge.sources.storage import materialize
 
 _STARTS = ("outside", "inside")
+_FILE_COLUMNS = ("file_id", "dataset", "file_name", "encoding")
 
 
 def read_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Assemble lines into a table of files and a table of unparsed records, the header being record 0.
 
     `lines` has `file_id`, `dataset`, `file_name`, the byte offset of the `split`, a `position` that rises
-    within the split, and the undecoded `line`.
+    within the split, and the undecoded `line`. The text is shuffled and stored once; after that, only records
+    that span lines are shuffled.
     """
-    traced = _trace_splits(lines)
-    records = materialize(_join_lines(traced.join(_settle_splits(traced), ["file_id", "split"])))
-    files = records.where(F.col("record_no") == 0).select(
-        "file_id",
-        "dataset",
-        "file_name",
-        csv_text.fields(csv_text.without_line_end("record")).alias("header"),
-        "encoding",
-    )
-    return files, skew_join(records.drop("encoding"), files.select("file_id", "header"), "file_id")
+    traced = materialize(_trace_splits(lines))
+    settled = traced.join(materialize(_settle_splits(traced)), ["file_id", "split"])
+    numbered = settled.withColumn("record_no", F.col("records_before") + _settled("ended"))
+    # Parquet's statistics skip most of the stored lines on the second condition.
+    first_lines = numbered.where((F.col("record_no") == 0) & ((F.col("ended_outside") == 0) | (F.col("ended_inside") == 0)))
+    header = csv_text.fields(csv_text.without_line_end("record")).alias("header")
+    files = materialize(_join_lines(first_lines).select(*_FILE_COLUMNS, header))
+    return files, skew_join(_join_lines(numbered).drop("encoding"), files.select("file_id", "header"), "file_id")
 
 
 def _trace_splits(lines: DataFrame) -> DataFrame:
-    """Add to each line, for both starts of its split, whether a field is open after it and a record ends."""
-    alone = lines.withColumns(
-        {f"open_{start}": csv_text.ends_inside_quotes("line", start == "inside") for start in _STARTS}
-    )
-    chained = _chain(alone, Window.partitionBy("file_id", "split").orderBy("position"))
-    filled = ~F.col("line").isin("", "\r")
-    return chained.withColumns(
-        {f"ends_{start}": (filled & ~F.col(f"open_{start}")).cast("bigint") for start in _STARTS}
-    )
+    """Follow every split under both starts.
+
+    Each line gets, per start, whether a field `was_open` before it and is `open` after it, whether it `ends` a
+    record, and how many records of the split have `ended` before it.
+    """
+    in_order = Window.partitionBy("file_id", "split").orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own_states = {f"open_{start}": csv_text.ends_inside_quotes("line", start == "inside") for start in _STARTS}
+    columns = {"is_utf8": csv_text.is_utf8("line")}
+    for start in _STARTS:
+        ends = (~F.col("line").isin("", "\r") & ~F.col(f"open_{start}")).cast("int")
+        columns[f"was_open_{start}"] = F.lag(f"open_{start}", 1, start == "inside").over(in_order)
+        columns[f"ends_{start}"] = ends
+        columns[f"ended_{start}"] = F.sum(ends).over(so_far) - ends
+    return _chain(lines.withColumns(own_states), in_order).withColumns(columns)
 
 
 def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -65,7 +71,7 @@ def _settle_splits(traced: DataFrame) -> DataFrame:
     splits = traced.groupBy("file_id", "split").agg(
         *(F.max_by(f"open_{start}", "position").alias(f"open_{start}") for start in _STARTS),
         *(F.sum(f"ends_{start}").alias(f"ends_{start}") for start in _STARTS),
-        F.bool_and(csv_text.is_utf8("line")).alias("is_utf8"),
+        F.bool_and("is_utf8").alias("is_utf8"),
     )
     file = Window.partitionBy("file_id")
     in_order = file.orderBy("split")
@@ -80,17 +86,13 @@ def _settle_splits(traced: DataFrame) -> DataFrame:
 
 
 def _join_lines(lines: DataFrame) -> DataFrame:
-    """Number the records, glue the lines of each together, and decode it."""
-    ends = _settled("ends")
-    in_order = Window.partitionBy("file_id", "split").orderBy("position")
-    numbered = lines.withColumn("record_no", F.col("records_before") + F.sum(ends).over(in_order) - ends)
+    """Glue the lines of each record together and decode it. Empty lines between records drop out."""
+    keys = [*_FILE_COLUMNS, "record_no"]
+    is_part = _settled("was_open") | _settled("open")
     parts = F.sort_array(F.collect_list(F.struct("split", "position", "line")))
-    raw = F.array_join(parts["line"], "\n").cast("binary")
-    return (
-        numbered.where(_settled("open") | (ends == 1))
-        .groupBy("file_id", "dataset", "file_name", "encoding", "record_no")
-        .agg(csv_text.decode(raw, "encoding").alias("record"))
-    )
+    glued = lines.where(is_part).groupBy(*keys).agg(F.array_join(parts["line"], "\n").alias("line"))
+    records = lines.where(~is_part & (_settled("ends") == 1)).select(*keys, "line").union(glued)
+    return records.select(*keys, csv_text.decode(F.col("line").cast("binary"), "encoding").alias("record"))
 
 
 def _settled(name: str) -> Column:
