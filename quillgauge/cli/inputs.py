@@ -32,7 +32,9 @@ def read_dataset(
     return read_table(spark, path, {name: name for name in (*REQUIRED_COLUMNS[dataset], *more)}, limit, ordered)
 
 
-def read_raw_column(spark: SparkSession, path: str, name: str, source: str | int, limit: int | None = None) -> DataFrame:
+def read_raw_column(
+    spark: SparkSession, path: str, name: str, source: str | int, limit: int | None = None
+) -> DataFrame:
     """One column of raw CSV files, by header name or position, from every record but repeated headers."""
     delivery = Delivery.from_folder(spark, path)
     source = header_name(source)

@@ -10,6 +10,9 @@ LABELS = ("good", "bad", "neutral")
 # Means are cut to this many decimals, so that scores which cancel out give exactly 0 and the label neutral.
 SCORE_DECIMALS = 12
 
+# The z value beyond which a difference is significant at the 5% level, two-sided.
+CRITICAL_Z = 1.96
+
 
 def sentiment_score(pos: ColumnOrName = "pos", neg: ColumnOrName = "neg") -> Column:
     """(pos - neg) / (pos + neg), from -1 to 1; 0 without hits."""

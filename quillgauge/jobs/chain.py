@@ -31,6 +31,7 @@ def run_chain(
     Files that lack a required column are left out and listed in `<output>/left_out`. Each stage reads only
     what earlier stages stored.
     """
+    lists = f"{output}/lists"
     # Opened on first use, so that a run which resumes after cleaning doesn't touch the raw files.
     delivery = cache(lambda: read_delivery(spark, source))
     headers = cache(lambda: header_names(delivery().accepted()))
@@ -41,13 +42,15 @@ def run_chain(
     def cleaned(dataset: str) -> DataFrame:
         return read_columns(spark, f"{output}/clean/{dataset}", REQUIRED_COLUMNS[dataset])
 
-    lists = f"{output}/lists"
+    def summarize() -> None:
+        publish_summary(match_summary(read_label_lists(spark, lists), cleaned("profiles")), output)
+
     stages = {
         "check": lambda: save(delivery().refused_files(), f"{output}/left_out"),
         **{f"clean-{dataset}": partial(clean, dataset) for dataset in DATASETS},
         "classify": lambda: publish_labels(classify_authors(cleaned("books"), cleaned("reviews"), lexicon), output),
         "match": lambda: publish_matches(lists, cleaned("profiles"), output),
-        "summarize": lambda: publish_summary(match_summary(read_label_lists(spark, lists), cleaned("profiles")), output),
+        "summarize": summarize,
     }
     ran = run_stages(Location(spark, output) / "progress", fingerprint(spark, source) + lexicon.digest(), stages)
     left_out = spark.read.parquet(f"{output}/left_out")

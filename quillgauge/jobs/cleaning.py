@@ -20,7 +20,9 @@ def store_cleaned(rows: DataFrame, dataset: str, output: str) -> DataFrame:
     return write_csv(clean(rows, RULES[dataset]), f"{output}/{dataset}")
 
 
-def clean_files(delivery: Delivery, output: str, datasets: Iterable[str] = DATASETS, keep_order: bool = False) -> Outcome:
+def clean_files(
+    delivery: Delivery, output: str, datasets: Iterable[str] = DATASETS, keep_order: bool = False
+) -> Outcome:
     """Clean raw files into one folder `<output>/<dataset>` each, and report the kept and skipped records.
 
     `keep_order` sorts the records by file name and number, for later jobs that take the first or the last rows.

@@ -15,13 +15,17 @@ from quillgauge.operators.estimates import merge_word_sketches, vocabulary_growt
 from quillgauge.operators.ranking import in_ranges
 from quillgauge.operators.relational import skew_join, union_all
 from quillgauge.operators.sentiment import title_counts, with_score
-from quillgauge.operators.words import most_frequent, word_counts
+from quillgauge.operators.words import merge_counts, most_frequent, word_counts
 from quillgauge.sources.delivery import Delivery
 from quillgauge.sources.store import Batch, Store, Table, add_up, upsert
 
-WORD_COUNTS = Table("words", "word string, n bigint", add_up("word"))
-LATEST_BOOKS = Table("books", "title string, row_id bigint, authors string, categories string", upsert("title", "row_id"))
-TITLE_COUNTS = Table("titles", "title string, n_reviews bigint, pos bigint, neg bigint, n_delivered bigint", add_up("title"))
+WORD_COUNTS = Table("words", "word string, n bigint", merge_counts)
+LATEST_BOOKS = Table(
+    "books", "title string, row_id bigint, authors string, categories string", upsert("title", version="row_id")
+)
+TITLE_COUNTS = Table(
+    "titles", "title string, n_reviews bigint, pos bigint, neg bigint, n_delivered bigint", add_up("title")
+)
 CREDITS = Table("credits", "title string, author string, n_credits bigint", add_up("title", "author"))
 AUTHORS = Table("authors", "author string, score double, n_books bigint, label string", upsert("author"))
 YEAR_SKETCHES = Table("years", "review_year int, n_tokens bigint, sketch binary", merge_word_sketches)
@@ -30,7 +34,9 @@ MERGED_FILES = Table("files", "file_id bigint, file_name string")
 _INITIAL_LOAD = "initial"
 
 
-def merge_word_batches(spark: SparkSession, batches: Mapping[str, DataFrame], output: str, rule: str = "unicode") -> Outcome:
+def merge_word_batches(
+    spark: SparkSession, batches: Mapping[str, DataFrame], output: str, rule: str = "unicode"
+) -> Outcome:
     """Count each named batch of reviews, unless it has been before, into a stored table; report the top ten words."""
     words = _merge(Store(spark, output, WORD_COUNTS), WORD_COUNTS, batches, lambda rows: word_counts(rows, rule))
     top_ten = {row.word: row.n for row in sorted(most_frequent(words).collect())}

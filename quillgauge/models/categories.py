@@ -12,7 +12,7 @@ from quillgauge.functions.basics import uniform
 from quillgauge.functions.lists import list_names
 from quillgauge.functions.text import has_text, tidy
 from quillgauge.functions.tokens import tokenize
-from quillgauge.operators.relational import skew_join, union_all
+from quillgauge.operators.relational import skew_join
 from quillgauge.sources.storage import materialize
 
 # A word speaks for a category only if that has this share of the books with the word.
@@ -61,7 +61,7 @@ def fit_categories(examples: DataFrame) -> DataFrame:
     telling = skew_join(shares.where(share >= _MIN_SHARE), priors, "category").where(share > F.col("prior"))
     weights = telling.select("word", "category", (share * F.ln(share / F.col("prior"))).alias("weight"))
     commonest = priors.orderBy(F.desc("prior"), "category").limit(1)
-    return union_all([weights, commonest.select(F.lit(_ANY_BOOK).alias("word"), "category", F.lit(0.0).alias("weight"))])
+    return weights.union(commonest.select(F.lit(_ANY_BOOK), "category", F.lit(0.0)))
 
 
 def predict_categories(examples: DataFrame, model: DataFrame) -> DataFrame:
@@ -79,4 +79,5 @@ def predict_categories(examples: DataFrame, model: DataFrame) -> DataFrame:
 def category_quality(predictions: DataFrame) -> dict[str, float | None]:
     """The number of held-out books, and the share of them that got their own category."""
     is_right = F.col("predicted_category").eqNullSafe(F.col("category")).cast("double")
-    return predictions.where("held_out").agg(F.count("*").alias("n_held_out"), F.avg(is_right).alias("accuracy")).first().asDict()
+    quality = predictions.where("held_out").agg(F.count("*").alias("n_held_out"), F.avg(is_right).alias("accuracy"))
+    return quality.first().asDict()

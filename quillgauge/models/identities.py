@@ -22,7 +22,7 @@ from quillgauge.functions.tokens import tokenize
 from quillgauge.operators.graphs import connected_components
 from quillgauge.operators.matching import named_profiles
 from quillgauge.operators.name_variants import one_edit_apart
-from quillgauge.operators.relational import skew_join, union_all
+from quillgauge.operators.relational import skew_join
 from quillgauge.sources.storage import materialize
 
 MIN_WRITING_AGE = 10
@@ -31,21 +31,19 @@ MIN_LENGTH_FOR_TYPOS = 8
 
 
 def link_identities(books: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per profile id and per name in a catalogue row: its `source`, `record_id` and `name`, the `person_id`
-    that it resolves to, and the `basis` of that: profile, exact, spelling, typo, biography or unlinked."""
-    people = materialize(_people(profiles))
-    credits = materialize(_credits(books))
-    credits = skew_join(credits, _typos(credits, people), "key", "left").withColumn("wanted", F.coalesce("meant", "key"))
-    bearers = people.groupBy(F.col("key").alias("wanted")).agg(
-        F.count("*").alias("n_namesakes"), F.min("author_id").alias("first_id")
-    )
-    credits = materialize(skew_join(credits, bearers, "wanted", "left"))
+    """One row per profile id and per name in a catalogue row, with the `person_id` that it resolves to.
 
+    `source`, `record_id` and `name` say which record it is. `basis` says why it is that person: profile, exact,
+    spelling, typo, biography or unlinked.
+    """
+    people = materialize(_people(profiles))
+    credits = materialize(_with_candidates(materialize(_credits(books)), people))
     fitted = _fit_to_namesakes(credits.where(F.col("n_namesakes") > 1), books, people)
     chosen = credits.join(fitted, ["row_id", "name"], "left").withColumn(
         "author_id", F.when(F.col("n_namesakes") == 1, F.col("first_id")).otherwise(F.col("author_id"))
     )
     checked = skew_join(chosen, people.select("author_id", "author_name", "born_year"), "author_id", "left")
+
     too_young = F.coalesce(F.col("year") < F.col("born_year") + MIN_WRITING_AGE, F.lit(False))
     linked = F.col("author_id").isNotNull() & ~too_young
     basis = (
@@ -57,13 +55,18 @@ def link_identities(books: DataFrame, profiles: DataFrame) -> DataFrame:
     )
     profile_person = F.concat(F.lit("profile:"), F.col("author_id").cast("string"))
     person = F.when(linked, profile_person).otherwise(F.concat(F.lit("name:"), "key"))
-    columns = ("source", "record_id", "name", "person_id", "basis")
-    return union_all(
-        [
-            checked.select(F.lit("books"), "row_id", "name", person, basis).toDF(*columns),
-            people.select(F.lit("profiles"), "author_id", "author_name", profile_person, F.lit("profile")).toDF(*columns),
-        ]
+    from_books = checked.select(F.lit("books"), "row_id", "name", person, basis)
+    from_profiles = people.select(F.lit("profiles"), "author_id", "author_name", profile_person, F.lit("profile"))
+    return from_books.union(from_profiles).toDF("source", "record_id", "name", "person_id", "basis")
+
+
+def _with_candidates(credits: DataFrame, people: DataFrame) -> DataFrame:
+    """Add the name key that is `wanted` after correcting typos, its `n_namesakes`, and the `first_id` of these."""
+    corrected = skew_join(credits, _typos(credits, people), "key", "left")
+    bearers = people.groupBy(F.col("key").alias("wanted")).agg(
+        F.count("*").alias("n_namesakes"), F.min("author_id").alias("first_id")
     )
+    return skew_join(corrected.withColumn("wanted", F.coalesce("meant", "key")), bearers, "wanted", "left")
 
 
 def _people(profiles: DataFrame) -> DataFrame:

@@ -40,7 +40,8 @@ def word_vectors(reviews: DataFrame, min_count: int) -> DataFrame:
     contexts = counts.groupBy("context").agg(F.pow(F.sum("n"), _CONTEXT_SMOOTHING).alias("mass"))
     frequent = skew_join(counts, words.where(F.col("n_word") >= min_count * 2 * len(_DISTANCES)), "word")
     expected = F.col("n_word") * F.col("mass") / contexts.agg(F.sum("mass")).scalar()
-    vectors = skew_join(frequent, contexts, "context").select("word", "context", F.ln(F.col("n") / expected).alias("value"))
+    information = F.ln(F.col("n") / expected)
+    vectors = skew_join(frequent, contexts, "context").select("word", "context", information.alias("value"))
     return materialize(vectors.where(F.col("value") > 0))
 
 
@@ -54,7 +55,8 @@ def lexicon_neighbours(
     """
     vectors = word_vectors(reviews, min_count)
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
-    units = skew_join(vectors, lengths, "word").select("word", "context", (F.col("value") / F.col("length")).alias("value"))
+    scaled = F.col("value") / F.col("length")
+    units = skew_join(vectors, lengths, "word").select("word", "context", scaled.alias("value"))
     known = units.join(F.broadcast(lexicon.to_table(reviews.sparkSession)), "word")
     others = units.where(~F.col("word").isin(*lexicon.words)).toDF("neighbour", "context", "other_value")
     # Each entry meets at most one entry per lexicon word.

@@ -47,8 +47,9 @@ def adjusted_title_shares(
 
     is_title = F.col("node").startswith("t")
     smallest = F.greatest(F.min(F.when(is_title, F.abs(mean + F.col("solution")))), F.lit(_SMALLEST_SHARE))
+    diagonal, target = F.col("n") + penalty, F.col("shares") - mean * F.col("n")
     effects = solve(
-        nodes.select("node", (F.col("n") + penalty).alias("diagonal"), (F.col("shares") - mean * F.col("n")).alias("target")),
+        nodes.select("node", diagonal.alias("diagonal"), target.alias("target")),
         off_diagonal,
         is_close=F.max(F.abs("residual")) / penalty <= tolerance * smallest,
     )

@@ -6,7 +6,7 @@ A *credit* is one name in one catalogue row's author list.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgauge.functions.lists import is_list, list_names
+from quillgauge.functions.lists import LIST_RULES, is_list, list_names
 from quillgauge.functions.text import has_text, squeeze, tidy
 
 
@@ -60,12 +60,13 @@ def can_replace() -> Column:
 def latest_per_title(books: DataFrame, columns: tuple[str, ...] = ("authors", "categories")) -> DataFrame:
     """For each title, the `row_id` and tidied cells of its last row among those that `can_replace`."""
     cells = F.struct("row_id", *(tidy(name).alias(name) for name in columns))
-    latest = books.where(can_replace()).groupBy(squeeze("title").alias("title")).agg(F.max_by(cells, "row_id").alias("row"))
+    by_title = books.where(can_replace()).groupBy(squeeze("title").alias("title"))
+    latest = by_title.agg(F.max_by(cells, "row_id").alias("row"))
     return latest.select("title", "row.*")
 
 
 def list_rule_differences(books: DataFrame) -> DataFrame:
     """The rows on whose authors the three list rules disagree, with the names that each rule reads."""
-    literal, toggle, split = (F.col(f"{rule}_names") for rule in ("literal", "toggle", "split"))
-    readings = F.struct(*(list_names("authors", rule).alias(f"{rule}_names") for rule in ("literal", "toggle", "split")))
+    literal, toggle, split = (F.col(f"{rule}_names") for rule in LIST_RULES)
+    readings = F.struct(*(list_names("authors", rule).alias(f"{rule}_names") for rule in LIST_RULES))
     return books.select("row_id", F.inline(F.array(readings))).where((literal != toggle) | (literal != split))

@@ -134,7 +134,8 @@ def sentiment_quantiles(
     hits = F.col("total")
     of_titles = summarize(title_scores(reviews, lexicon), title_hits=hits, title_score=F.when(hits > 0, F.col("score")))
     by_percent = F.explode(F.map_from_arrays(F.lit(list(percents)), "estimates")).alias("percent", "estimate")
-    return union_all([of_reviews, of_titles]).select("measure", "n", by_percent).select("measure", "percent", "n", "estimate")
+    quantiles = union_all([of_reviews, of_titles]).select("measure", "n", by_percent)
+    return quantiles.select("measure", "percent", "n", "estimate")
 
 
 def sampled_title_scores(
@@ -152,8 +153,10 @@ def sampled_title_scores(
     plenty = 2 * size + 200
     largest = counts.where(F.col("n_reviews") > plenty).orderBy(F.desc("n_reviews")).limit(_MAX_CUTOFFS)
     cutoffs = largest.select(F.unhex(F.md5("title")).alias("key"), (plenty / F.col("n_reviews")).alias("cutoff"))
-    likely = candidates.join(F.broadcast(cutoffs), "key", "left").where(F.col("draw") <= F.coalesce("cutoff", F.lit(1.0)))
-    sample = top_per_group(with_hits(likely, lexicon).select("title", "draw", "row_id", "pos", "neg"), ["title"], size, "draw", "row_id")
+    is_likely = F.col("cutoff").isNull() | (F.col("draw") <= F.col("cutoff"))
+    likely = candidates.join(F.broadcast(cutoffs), "key", "left").where(is_likely)
+    scored = with_hits(likely, lexicon).select("title", "draw", "row_id", "pos", "neg")
+    sample = top_per_group(scored, ["title"], size, "draw", "row_id")
     scores = sample.groupBy("title").agg(
         F.count("*").alias("n_sampled"), sentiment_score(F.sum("pos"), F.sum("neg")).alias("score_estimate")
     )

@@ -1,6 +1,6 @@
 """Does the lexicon measure what it should? Its words against stars, contexts and the labels they decide."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import once
@@ -55,7 +55,7 @@ def word_contexts(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, k: int
 def substring_vs_token_counts(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Per lexicon word, the reviews that hold it anywhere and as a token, and the commonest word around it."""
 
-    def words_within(text: str):
+    def words_within(text: str) -> Column:
         return F.explode(F.filter(lexicon.to_array(), lambda word: F.col(text).contains(word))).alias("word")
 
     lowered = reviews.select(once(F.lower("review_text")).alias("text"))
@@ -79,24 +79,18 @@ def word_leverage(books: DataFrame, reviews: DataFrame, lexicon: Lexicon = DEFAU
     """For each lexicon word, how many authors would get another label without it, and which.
 
     Instead of classifying once per word, this works out how far each word moves each title that has it, and
-    adds those moves to the authors' totals. A null word stands for the whole lexicon, and both windows hold
-    at most one row per lexicon word besides.
+    adds those moves to the authors' totals. An author's window holds at most one row per word, and one more.
     """
-    with_whole = F.array_append(lexicon.hits("review_text"), F.lit(None).cast("string"))
-    hits = titled_reviews(reviews).select("title", F.explode(with_whole).alias("hit"))
-    word, is_whole = F.col("word"), F.col("word").isNull()
-    counts = hits.groupBy("title", F.lower("hit").alias("word")).count()
-    pos, neg = (F.when(word.isin(*words), F.col("count")).otherwise(0) for words in (lexicon.positive, lexicon.negative))
-    all_pos, all_neg = (F.sum(own).over(Window.partitionBy("title")) for own in (pos, neg))
-    score, score_without = exact(sentiment_score(all_pos, all_neg)), exact(sentiment_score(all_pos - pos, all_neg - neg))
-    amounts = counts.select("title", "word", F.when(is_whole, score).otherwise(score_without - score).alias("amount"))
-
     sums = (
-        skew_join(credit_counts(books), amounts, "title")
+        skew_join(credit_counts(books), _title_moves(reviews, lexicon), "title")
         .groupBy("author", "word")
         .agg(F.sum(exact("amount", "n_credits")).alias("amount"), F.sum("n_credits").alias("n_books"))
     )
-    total, n_books = (F.max(F.when(is_whole, F.col(name))).over(Window.partitionBy("author")) for name in ("amount", "n_books"))
+
+    def with_all_words(column: str) -> Column:
+        return F.max(F.when(F.col("word").isNull(), F.col(column))).over(Window.partitionBy("author"))
+
+    total, n_books = with_all_words("amount"), with_all_words("n_books")
     relabelled = sums.select(
         "word",
         label_of(mean_score(total, n_books)).alias("usual_label"),
@@ -108,3 +102,16 @@ def word_leverage(books: DataFrame, reviews: DataFrame, lexicon: Lexicon = DEFAU
         .agg(F.count("*").alias("n_changed"), *label_counts(prefix="n_to_"))
     )
     return lexicon.to_table(reviews.sparkSession).join(changes, "word", "left").fillna(0)
+
+
+def _title_moves(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The `amount` by which each title's score moves without each `word`; under a null word, the score itself."""
+    with_null = F.array_append(lexicon.hits("review_text"), F.lit(None).cast("string"))
+    hits = titled_reviews(reviews).select("title", F.explode(with_null).alias("hit"))
+    counts = hits.groupBy("title", F.lower("hit").alias("word")).count()
+    pos = F.when(F.col("word").isin(*lexicon.positive), F.col("count")).otherwise(0)
+    neg = F.when(F.col("word").isin(*lexicon.negative), F.col("count")).otherwise(0)
+    all_pos, all_neg = (F.sum(own).over(Window.partitionBy("title")) for own in (pos, neg))
+    score = exact(sentiment_score(all_pos, all_neg))
+    move = exact(sentiment_score(all_pos - pos, all_neg - neg)) - score
+    return counts.select("title", "word", F.when(F.col("word").isNull(), score).otherwise(move).alias("amount"))

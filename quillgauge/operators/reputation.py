@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.lists import LIST_RULES
-from quillgauge.functions.scores import LABELS, exact, label_counts, mean_score
+from quillgauge.functions.scores import CRITICAL_Z, LABELS, exact, label_counts, mean_score
 from quillgauge.operators.authors import author_scores, with_label
 from quillgauge.operators.catalogue import author_categories, credits_of
 from quillgauge.operators.matching import (
@@ -19,9 +19,6 @@ from quillgauge.operators.ranking import mean_ranks
 from quillgauge.operators.relational import skew_join, stack
 from quillgauge.sources.storage import checkpoint
 
-# The z value beyond which a difference is significant at the 5% level, two-sided.
-CRITICAL_Z = 1.96
-
 
 def profile_ratings(profiles: DataFrame) -> DataFrame:
     """One `rating` per profile name, as `author`: that of its most-rated profile among those rated 1 to 5."""

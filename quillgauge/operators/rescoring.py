@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import sum_or_zero, utc_year
 from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
-from quillgauge.functions.scores import exact, label_of, mean_score, sentiment_score
-from quillgauge.functions.text import squeeze
+from quillgauge.functions.scores import CRITICAL_Z, exact, label_of, mean_score, sentiment_score
+from quillgauge.functions.text import squeeze, strip
 from quillgauge.functions.tokens import NEGATORS
 from quillgauge.operators.authors import with_label
 from quillgauge.operators.catalogue import credit_counts, title_categories
@@ -14,6 +14,8 @@ from quillgauge.operators.lexicon_checks import tokens_in_context
 from quillgauge.operators.relational import skew_join
 from quillgauge.operators.sentiment import MIN_HITS, best_and_worst, titled_reviews, with_hits, with_support
 
+_VOTES = r"\A([0-9]{1,15})/([0-9]{1,15})\z"
+
 
 def pooled_author_labels(books: DataFrame, titles: DataFrame) -> DataFrame:
     """Label each author on the pooled hits of their distinct titles, beside the usual `label`."""
@@ -31,6 +33,27 @@ def pooled_author_labels(books: DataFrame, titles: DataFrame) -> DataFrame:
     return relabelled.withColumn("changed", F.col("pooled_label") != F.col("label"))
 
 
+def label_confidence(books: DataFrame, titles: DataFrame) -> DataFrame:
+    """Each reviewed author's score with its 95% `margin` of error, and whether the label `is_certain` within it.
+
+    A title's share of positive hits is taken to follow a beta distribution with one imaginary hit of each kind.
+    """
+    pos, neg = F.col("pos") + 1.0, F.col("neg") + 1.0
+    variance = 4 * pos * neg / ((pos + neg) ** 2 * (pos + neg + 1))
+    n_books = F.sum("n_credits")
+    margin = CRITICAL_Z * F.sqrt(F.sum(variance * F.col("n_credits") ** 2)) / n_books
+    authors = (
+        skew_join(credit_counts(books), titles, "title")
+        .groupBy("author")
+        .agg(
+            mean_score(F.sum(exact("score", "n_credits")), n_books).alias("score"),
+            F.sum("total").alias("n_hits"),
+            margin.alias("margin"),
+        )
+    )
+    return with_label(authors).withColumn("is_certain", F.abs("score") > F.col("margin"))
+
+
 def label_history(books: DataFrame, reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Each author's score and label at the end of every year in which one of their titles was reviewed.
 
@@ -46,9 +69,8 @@ def label_history(books: DataFrame, reviews: DataFrame, lexicon: Lexicon = DEFAU
         "score", exact(sentiment_score(F.sum("pos").over(title_years), F.sum("neg").over(title_years)))
     )
     before = F.lag("score").over(title_years)
-    moves = scored.select(
-        "title", "review_year", (F.col("score") - F.coalesce(before, F.lit(0))).alias("move"), before.isNull().alias("is_new")
-    )
+    move = F.col("score") - F.coalesce(before, F.lit(0))
+    moves = scored.select("title", "review_year", move.alias("move"), before.isNull().alias("is_new"))
     author_moves = (
         skew_join(credit_counts(books), moves, "title")
         .groupBy("author", "review_year")
@@ -74,7 +96,8 @@ def negation_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> D
     """Score titles with each hit that directly follows a negator counted for the opposite polarity."""
     word = F.col("word")
     # A review's first row is kept even if it is no hit, so that titles without hits stay.
-    rows = tokens_in_context(titled_reviews(reviews), "title").where(word.isin(*lexicon.words) | F.col("before").isNull())
+    is_needed = word.isin(*lexicon.words) | F.col("before").isNull()
+    rows = tokens_in_context(titled_reviews(reviews), "title").where(is_needed)
     positive, negative = word.isin(*lexicon.positive), word.isin(*lexicon.negative)
     negated = F.col("before").isin(*NEGATORS)
     counts = rows.groupBy("title").agg(
@@ -94,6 +117,25 @@ def negation_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> D
     )
 
 
+def helpful_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+    """Each title's `score` beside its `helpful_score`, in which a review weighs by the votes of other readers.
+
+    A review that h of n found helpful weighs (h + 1) / (n + 2). Missing or impossible votes count as none.
+    """
+    helpful, votes = (F.regexp_extract(strip("helpfulness"), _VOTES, group).try_cast("double") for group in (1, 2))
+    is_voted = (votes > 0) & (helpful <= votes)
+    weighted = with_hits(titled_reviews(reviews), lexicon).withColumns(
+        {"is_voted": is_voted, "weight": F.when(is_voted, (helpful + 1) / (votes + 2)).otherwise(0.5)}
+    )
+    weight = F.col("weight")
+    return weighted.groupBy("title").agg(
+        F.count("*").alias("n_reviews"),
+        F.count_if("is_voted").alias("n_voted"),
+        sentiment_score(F.sum("pos"), F.sum("neg")).alias("score"),
+        sentiment_score(F.sum(weight * F.col("pos")), F.sum(weight * F.col("neg"))).alias("helpful_score"),
+    )
+
+
 def repeated_review_effect(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """For titles that list one reader's text more than once, the score with and without the repeats.
 

@@ -114,7 +114,8 @@ def lexicon_counts(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> Da
 def polarity_totals(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """One row: all positive and negative hits, the `dominant` kind, and its `ratio` to the other."""
     totals = with_hits(reviews, lexicon).agg(sum_or_zero("pos").alias("pos"), sum_or_zero("neg").alias("neg"))
-    return totals.withColumns({"dominant": _dominant(), "ratio": ratio(F.greatest("pos", "neg"), F.least("pos", "neg"))})
+    lead = ratio(F.greatest("pos", "neg"), F.least("pos", "neg"))
+    return totals.withColumns({"dominant": _dominant(), "ratio": lead})
 
 
 def _dominant() -> Column:

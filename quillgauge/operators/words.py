@@ -1,6 +1,6 @@
 """Words and keywords in `review_text`. Every review counts, repeated and untitled ones too."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,7 +49,7 @@ def top_words(reviews: DataFrame, k: int = 10, rule: str = "ascii") -> DataFrame
     return most_frequent(word_counts(reviews, rule), k)
 
 
-def merge_counts(counts: Iterable[DataFrame]) -> DataFrame:
+def merge_counts(*counts: DataFrame) -> DataFrame:
     """Add up the count tables of separate batches."""
     return union_all(counts).groupBy("word").agg(F.sum("n").alias("n"))
 
@@ -91,7 +91,8 @@ def top_words_of_first_rows(reviews: DataFrame, limits: Sequence[int], k: int =
     # Each text is counted under the smallest limit that reaches it, then credited to all greater ones.
     counts = word_counts(taken.withColumn("smallest", F.array_min(F.array(*within))), rule, by=["smallest"])
     credited = counts.withColumn("row_limit", F.explode(F.lit(list(last_ids)).cast("array<bigint>")))
-    totals = credited.where(F.col("row_limit") >= F.col("smallest")).groupBy("row_limit", "word").agg(F.sum("n").alias("n"))
+    reached = credited.where(F.col("row_limit") >= F.col("smallest"))
+    totals = reached.groupBy("row_limit", "word").agg(F.sum("n").alias("n"))
     n_rows = F.least("row_limit", reviews.agg(F.count("*")).scalar())
     return top_per_group(totals, ["row_limit"], k, F.desc("n"), "word").withColumn("n_rows", n_rows)
 

@@ -177,6 +177,24 @@ POOLED_AUTHOR_LABELS_SQL = sql.statement(
 )
 
 
+def author_label_confidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which labels rest on enough sentiment words to be trusted: each reviewed author's margin of error."""
+    tables = Tables(spark, folder)
+    return rescoring.label_confidence(tables.books, scored_titles(tables))
+
+
+AUTHOR_LABEL_CONFIDENCE_SQL = sql.statement(
+    """
+    SELECT author, score, n_hits, 1.96 * sqrt(variance) / n_books AS margin, label, abs(score) > margin AS is_certain
+    FROM labelled_authors JOIN spread USING (author)""",
+    spread=f"""
+        SELECT author, {sql.total("total")} AS n_hits,
+               sum(n ** 2 * 4 * (pos + 1) * (neg + 1) / ((total + 2) ** 2 * (total + 3))) AS variance
+        FROM (SELECT author, title, count(*) AS n FROM credits GROUP BY ALL) JOIN scored_titles USING (title)
+        GROUP BY author""",
+)
+
+
 def author_label_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each author's score and label year by year, as the reviews accumulate."""
     tables = Tables(spark, folder)
@@ -185,7 +203,8 @@ def author_label_history(spark: SparkSession, folder: str) -> DataFrame:
 
 AUTHOR_LABEL_HISTORY_SQL = sql.statement(
     f"""
-    SELECT *, {sql.label()} AS label, lag({sql.label()}) OVER (PARTITION BY author ORDER BY review_year) AS previous_label
+    SELECT *, {sql.label()} AS label,
+           lag({sql.label()}) OVER (PARTITION BY author ORDER BY review_year) AS previous_label
     FROM (SELECT author, review_year, {sql.mean("score")} AS score, count(*) AS n_books FROM as_of GROUP BY ALL)""",
     dated="""
         SELECT title, CAST(year(make_timestamp(epoch_us(review_time))) AS INT) AS written, pos, neg

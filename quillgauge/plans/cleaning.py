@@ -16,7 +16,8 @@ _TEXT_COLUMNS = {
 
 
 def _tidied_sql(table: str) -> str:
-    return f"SELECT * REPLACE ({', '.join(f'{sql.tidy(name)} AS {name}' for name in _TEXT_COLUMNS[table])}) FROM {table}"
+    tidied = ", ".join(f"{sql.tidy(name)} AS {name}" for name in _TEXT_COLUMNS[table])
+    return f"SELECT * REPLACE ({tidied}) FROM {table}"
 
 
 def clean_reviews(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +59,8 @@ NORMALIZE_WHITESPACE_SQL = _tidied_sql("reviews")
 
 def normalize_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Each review text with single quotes in place of double ones."""
-    return cleaning.normalize_quotes(Tables(spark, folder).read("reviews").select("row_id", "review_text"), "review_text")
+    texts = Tables(spark, folder).read("reviews").select("row_id", "review_text")
+    return cleaning.normalize_quotes(texts, "review_text")
 
 
 NORMALIZE_QUOTES_SQL = """SELECT row_id, replace(review_text, '"', '''') AS review_text FROM reviews"""
@@ -66,7 +68,8 @@ NORMALIZE_QUOTES_SQL = """SELECT row_id, replace(review_text, '"', '''') AS revi
 
 def coerce_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Each review's score as a number, or null if it isn't one."""
-    return cleaning.coerce_numeric(Tables(spark, folder).read("reviews").select("row_id", "review_score"), "review_score")
+    scores = Tables(spark, folder).read("reviews").select("row_id", "review_score")
+    return cleaning.coerce_numeric(scores, "review_score")
 
 
 COERCE_NUMERIC_SQL = f"SELECT row_id, {sql.number('review_score')} AS review_score FROM reviews"
@@ -94,7 +97,8 @@ def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.with_match_key(Tables(spark, folder).profiles.select("author_id", "author_name"), "author_name")
 
 
-NORMALIZE_NAMES_SQL = f"SELECT author_id, author_name, lower({sql.tidy('author_name')}) AS match_key FROM author_profiles"
+NORMALIZE_NAMES_SQL = f"""
+    SELECT author_id, author_name, lower({sql.tidy("author_name")}) AS match_key FROM author_profiles"""
 
 
 def select_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,13 +132,15 @@ FIRST_N_ROWS_SQL = "SELECT row_id, title, review_text FROM reviews ORDER BY row_
 def input_audit(spark: SparkSession, folder: str) -> DataFrame:
     """For each text column of the three inputs, how much is missing and how much cleaning will change."""
     tables = Tables(spark, folder)
-    return audits.audit_text_columns({"reviews": tables.reviews, "books": tables.books, "author_profiles": tables.profiles})
+    inputs = {"reviews": tables.reviews, "books": tables.books, "author_profiles": tables.profiles}
+    return audits.audit_text_columns(inputs)
 
 
 INPUT_AUDIT_SQL = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS n_rows, count(*) - count({name}) AS n_null,
-           count({name}) - count({sql.tidy(name)}) AS n_blank, {sql.count_if(f"{sql.tidy(name)} <> {name}")} AS n_untidy,
+           count({name}) - count({sql.tidy(name)}) AS n_blank,
+           {sql.count_if(f"{sql.tidy(name)} <> {name}")} AS n_untidy,
            {sql.count_if(f"contains({name}, chr(10)) OR contains({name}, chr(13))")} AS n_multiline,
            coalesce(max(length({name})), 0) AS max_length
     FROM {table}"""
@@ -153,7 +159,8 @@ TITLE_JOIN_COVERAGE_SQL = sql.statement(
     """
     SELECT *, CASE WHEN n_book_rows = 0 THEN 'no_book' WHEN n_reviews = 0 THEN 'no_reviews'
                    WHEN n_credits = 0 THEN 'no_authors' ELSE 'linked' END AS status,
-           (SELECT min(b.title) FROM book_names b WHERE lower(b.title) = lower(c.title) AND n_book_rows = 0) AS case_twin
+           (SELECT min(b.title) FROM book_names b
+            WHERE lower(b.title) = lower(c.title) AND n_book_rows = 0) AS case_twin
     FROM counted c""",
     counted=f"""
         SELECT title, (SELECT count(*) FROM titled_reviews r WHERE r.title = t.title) AS n_reviews,

@@ -138,4 +138,5 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CSV_SCAN_SQL = f"""
-    SELECT row_id, {sql.tidy("title")} AS title, replace({sql.tidy("review_text")}, '"', '''') AS review_text FROM reviews"""
+    SELECT row_id, {sql.tidy("title")} AS title, replace({sql.tidy("review_text")}, '"', '''') AS review_text
+    FROM reviews"""

@@ -92,7 +92,8 @@ LEXICON_WORD_LEVERAGE_SQL = sql.statement(
         SELECT title, word, polarity
         FROM titled_reviews JOIN review_tokens USING (row_id) JOIN lexicon USING (word)""",
     rescored=f"""
-        SELECT t.word, t.title, {sql.score(sql.count_if("polarity = 'positive'"), sql.count_if("polarity = 'negative'"))} AS score
+        SELECT t.word, t.title,
+               {sql.score(sql.count_if("polarity = 'positive'"), sql.count_if("polarity = 'negative'"))} AS score
         FROM (SELECT title, unnest((SELECT list(word) FROM lexicon)) AS word FROM scored_titles) t
         LEFT JOIN hits ON hits.title = t.title AND hits.word <> t.word GROUP BY t.word, t.title""",
     relabelled=f"""

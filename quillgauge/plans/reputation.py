@@ -27,7 +27,9 @@ def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     return matching.author_reputation(tables.books, tables.reviews, tables.profiles, tables.lexicon)
 
 
-MATCH_SUMMARY_SQL = sql.statement(f"SELECT *, (SELECT count(*) FROM profile_names) AS n_profiles FROM ({sql.match_report()})")
+MATCH_SUMMARY_SQL = sql.statement(
+    f"SELECT *, (SELECT count(*) FROM profile_names) AS n_profiles FROM ({sql.match_report()})"
+)
 
 
 def author_reputation(spark: SparkSession, folder: str) -> DataFrame:
@@ -116,6 +118,8 @@ def reputation_by_list_rule(spark: SparkSession, folder: str) -> DataFrame:
 
 
 REPUTATION_BY_LIST_RULE_SQL = sql.statement(
-    " UNION ALL ".join(f"SELECT '{rule}' AS list_rule, * FROM ({sql.match_report(f'by_{rule}')})" for rule in LIST_RULES),
+    " UNION ALL ".join(
+        f"SELECT '{rule}' AS list_rule, * FROM ({sql.match_report(f'by_{rule}')})" for rule in LIST_RULES
+    ),
     **{f"by_{rule}": sql.labelled(f"({sql.credits(rule)})") for rule in LIST_RULES},
 )

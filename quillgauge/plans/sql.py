@@ -115,7 +115,8 @@ def _items(cell: str) -> str:
              THEN list_transform(regexp_extract_all({cell}, '{_QUOTED}'), lambda item:
                   coalesce(array_to_string(list_transform({pieces}, lambda piece: {unescaped}), ''), ''))
              WHEN contains({cell}, '[') AND contains({cell}, ']')
-             THEN list_transform(string_split(trim({cell}, '[]'), ','), lambda item: trim(trim(item, ' '), '''"')) END"""
+             THEN list_transform(string_split(trim({cell}, '[]'), ','), lambda item: trim(trim(item, ' '), '''"'))
+        END"""
 
 
 def _repaired(cell: str) -> str:
@@ -165,7 +166,8 @@ _STEPS = {
             SELECT row_id, {tidy("title")} AS title, {tidy("authors")} AS authors, {tidy("categories")} AS categories
             FROM books)""",
     "repaired_books": f"""
-        SELECT * REPLACE ({_repaired("authors")} AS authors, {_repaired("categories")} AS categories) FROM book_items""",
+        SELECT * REPLACE ({_repaired("authors")} AS authors, {_repaired("categories")} AS categories)
+        FROM book_items""",
     "book_names": f"""
         SELECT row_id, title, {_names("authors_items", tidy("piece"))} AS literal_names,
                {_toggle_names("authors")} AS toggle_names, {split_names("authors")} AS split_names,

@@ -1,5 +1,7 @@
 """What each streaming job has stored once a whole table has been read as a stream."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,8 @@ STREAM_TITLE_SCORES_SQL = sql.statement("SELECT * FROM scored_titles")
 def stream_author_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Author labels and profile matches that are kept current as reviews arrive."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "authors")
-    return totals.author_label_job(_review_feed(tables), tables.books, tables.profiles, output, tables.lexicon).catch_up()
+    job = totals.author_label_job(_review_feed(tables), tables.books, tables.profiles, output, tables.lexicon)
+    return job.catch_up()
 
 
 STREAM_AUTHOR_LABELS_SQL = sql.statement("SELECT * FROM flagged_authors")
@@ -43,8 +46,8 @@ STREAM_AUTHOR_LABELS_SQL = sql.statement("SELECT * FROM flagged_authors")
 
 def stream_monthly_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per month of writing, which late reviews correct."""
-    tables = Tables(spark, folder)
-    return totals.monthly_sentiment_job(_review_feed(tables), scratch_folder(spark, "months"), tables.lexicon).catch_up()
+    tables, output = Tables(spark, folder), scratch_folder(spark, "months")
+    return totals.monthly_sentiment_job(_review_feed(tables), output, tables.lexicon).catch_up()
 
 
 STREAM_MONTHLY_SENTIMENT_SQL = sql.statement(f"""
@@ -70,7 +73,8 @@ def stream_support_reached(spark: SparkSession, folder: str) -> DataFrame:
     """Each title's announcement at the review that gave it 50 hits, with the reviews replayed in order of arrival."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "support")
     history = tables.reviews.select("row_id", "title", "review_text", "loaded_at")
-    return replay(history, F.unix_micros("loaded_at"), lambda feed: alerts.support_reached_job(feed, output, tables.lexicon))
+    job_for = partial(alerts.support_reached_job, output=output, lexicon=tables.lexicon)
+    return replay(history, F.unix_micros("loaded_at"), job_for)
 
 
 STREAM_SUPPORT_REACHED_SQL = sql.statement(f"""
@@ -85,4 +89,5 @@ STREAM_SUPPORT_REACHED_SQL = sql.statement(f"""
 def stream_review_files(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned and scored records of the review files, with the files replayed in order of their ids."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "ingest")
-    return replay(tables.read("csv_files"), F.col("file_id"), lambda feed: ingest.review_file_job(feed, output, tables.lexicon))
+    job_for = partial(ingest.review_file_job, output=output, lexicon=tables.lexicon)
+    return replay(tables.read("csv_files"), F.col("file_id"), job_for)

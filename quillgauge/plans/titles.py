@@ -92,7 +92,9 @@ def title_rankings(spark: SparkSession, folder: str) -> DataFrame:
     return sentiment.title_rankings(title_scores(spark, folder))
 
 
-TITLE_RANKINGS_SQL = sql.statement(f"SELECT * EXCLUDE (n_reviews), {_REPORT_COLUMNS} FROM ({_both_sides_sql(_SUPPORTED)})")
+TITLE_RANKINGS_SQL = sql.statement(
+    f"SELECT * EXCLUDE (n_reviews), {_REPORT_COLUMNS} FROM ({_both_sides_sql(_SUPPORTED)})"
+)
 
 
 def top_titles_by_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,7 +133,8 @@ NEGATION_TITLE_SCORES_SQL = sql.statement(
     SELECT c.*, {sql.score("c.pos", "c.neg")} AS score, t.score AS plain_score
     FROM counted c JOIN scored_titles t ON t.title = c.title""",
     marked="""
-        SELECT row_id, polarity = 'positive' AS positive, coalesce(previous IN ('not', 'no', 'never', 't'), false) AS negated
+        SELECT row_id, polarity = 'positive' AS positive,
+               coalesce(previous IN ('not', 'no', 'never', 't'), false) AS negated
         FROM (SELECT *, lag(word) OVER (PARTITION BY row_id ORDER BY position) AS previous FROM review_tokens)
         JOIN lexicon USING (word)""",
     counted=f"""
@@ -141,6 +144,25 @@ NEGATION_TITLE_SCORES_SQL = sql.statement(
 )
 
 
+def helpful_title_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Title scores in which the reviews that other readers found helpful weigh more, beside the plain ones."""
+    tables = Tables(spark, folder)
+    return rescoring.helpful_scores(tables.reviews, tables.lexicon)
+
+
+HELPFUL_TITLE_SCORES_SQL = sql.statement(
+    f"""
+    SELECT title, count(*) AS n_reviews, count(weight) AS n_voted, {sql.score("sum(pos)", "sum(neg)")} AS score,
+           {sql.score("sum(pos * coalesce(weight, 0.5))", "sum(neg * coalesce(weight, 0.5))")} AS helpful_score
+    FROM titled_reviews JOIN review_hits USING (row_id) LEFT JOIN voted USING (row_id) GROUP BY title""",
+    voted=f"""
+        SELECT row_id, (votes[1] + 1) / (votes[2] + 2) AS weight FROM (
+            SELECT row_id, TRY_CAST(string_split({sql.tidy("helpfulness")}, '/') AS BIGINT[]) AS votes FROM reviews
+            WHERE regexp_full_match({sql.tidy("helpfulness")}, '[0-9]{{1,15}}/[0-9]{{1,15}}'))
+        WHERE votes[2] >= greatest(votes[1], 1)""",
+)
+
+
 def repeated_review_effect(spark: SparkSession, folder: str) -> DataFrame:
     """How far reviews that are listed more than once move their title's score."""
     tables = Tables(spark, folder)

@@ -60,10 +60,12 @@ def word_counts_by_token_rule(spark: SparkSession, folder: str) -> DataFrame:
     return words.counts_by_token_rule(Tables(spark, folder).reviews)
 
 
-WORD_COUNTS_BY_TOKEN_RULE_SQL = f"""
-    SELECT word, {", ".join(f"{sql.total(rule)} AS n_{rule}" for rule in TOKEN_RULES)}
-    FROM ({" UNION ALL BY NAME ".join(f"SELECT word, n AS {rule} FROM ({sql.word_counts(rule)})" for rule in TOKEN_RULES)})
-    GROUP BY word"""
+WORD_COUNTS_BY_TOKEN_RULE_SQL = sql.statement(
+    f"SELECT word, {', '.join(f'{sql.total(rule)} AS n_{rule}' for rule in TOKEN_RULES)} FROM stacked GROUP BY word",
+    stacked=" UNION ALL BY NAME ".join(
+        f"SELECT word, n AS {rule} FROM ({sql.word_counts(rule)})" for rule in TOKEN_RULES
+    ),
+)
 
 
 def tokens_ascii(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,8 +27,9 @@ def read_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     traced = materialize(_trace_splits(lines))
     settled = traced.join(materialize(_settle_splits(traced)), ["file_id", "split"])
     numbered = settled.withColumn("record_no", F.col("records_before") + _settled("ended"))
-    # Parquet's statistics skip most of the stored lines on the second condition.
-    first_lines = numbered.where((F.col("record_no") == 0) & ((F.col("ended_outside") == 0) | (F.col("ended_inside") == 0)))
+    # Implied by being record 0, but Parquet's statistics can skip most of the stored lines on it.
+    starts_split = (F.col("ended_outside") == 0) | (F.col("ended_inside") == 0)
+    first_lines = numbered.where(starts_split & (F.col("record_no") == 0))
     header = csv_text.fields(csv_text.without_line_end("record")).alias("header")
     files = materialize(_join_lines(first_lines).select(*_FILE_COLUMNS, header))
     return files, skew_join(_join_lines(numbered).drop("encoding"), files.select("file_id", "header"), "file_id")

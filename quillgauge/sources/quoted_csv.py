@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from quillgauge.operators.relational import drop_header_rows, select_fields
 from quillgauge.sources.schemas import CLEANED_TYPES, header_name
+from quillgauge.sources.storage import replacing
 
 _DIALECT = {
     "header": True,
@@ -23,7 +24,7 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of any earlier output, and return them as read back. Empty text becomes null."""
-    rows.write.mode("overwrite").options(**_DIALECT, quoteAll=True).csv(path)
+    replacing(rows, path).options(**_DIALECT, quoteAll=True).csv(path)
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
@@ -50,7 +51,8 @@ def read_columns(
     """
     rows = drop_header_rows(read_csv(spark, path))
     wanted = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-    sources = {name: header_name(given) if header_name(given) in rows.columns else given for name, given in wanted.items()}
+    as_headed = {name: header_name(given) for name, given in wanted.items() if header_name(given) in rows.columns}
+    sources = wanted | as_headed
     if ordered:
         sources = {"row_id": "row_id", **sources}
         rows = rows if "row_id" in rows.columns else _in_file_order(rows)

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# What Spark leaves in an output folder: part files, its own bookkeeping, their checksums, and the label lists.
+_OUTPUT_ENTRY = re.compile(r"\.?(part-\d|_)|label=")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -86,9 +90,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier output at `path`, and refuses a path that holds anything else."""
+    if foreign := [name for name in Location(rows.sparkSession, path).names() if not _OUTPUT_ENTRY.match(name)]:
+        raise ValueError(f"{path} holds {foreign[0]!r}, which isn't from an earlier run; choose another output folder")
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet in place of any earlier output, and return the stored copy."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from quillgauge.functions.scores import LABELS
 from quillgauge.functions.text import strip
 from quillgauge.operators.relational import drop_blank, stack
-from quillgauge.sources.storage import Location
+from quillgauge.sources.storage import Location, replacing
 
 NAME_SEPARATOR = ", "
 _SPACE_AND_CONTROLS = "".join(map(chr, range(0x21)))
 
 
 def write_lines(rows: DataFrame, column: str, path: str) -> None:
-    rows.select(column).write.mode("overwrite").text(path)
+    replacing(rows.select(column), path).text(path)
 
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
@@ -26,8 +26,7 @@ def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFram
 
 def write_label_lists(authors: DataFrame, path: str) -> None:
     """Write the folders `label=good`, `label=bad` and `label=neutral` with one author per line, even if empty."""
-    writer = authors.select("label", "author").write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("label").text(path)
+    replacing(authors.select("label", "author"), path).partitionBy("label").text(path)
     for label in LABELS:
         folder = Location(authors.sparkSession, path) / f"label={label}"
         if not folder.exists():
@@ -45,7 +44,7 @@ def write_name_list(names: DataFrame, column: str, path: str) -> None:
 
     The part files, taken in the order of their file names, make up the whole list.
     """
-    names.select(column).write.mode("overwrite").text(path, lineSep=NAME_SEPARATOR)
+    replacing(names.select(column), path).text(path, lineSep=NAME_SEPARATOR)
 
 
 def read_name_list(spark: SparkSession, path: str) -> DataFrame:

@@ -49,7 +49,9 @@ def into_store(
     return StreamJob(writer.foreachBatch(apply), lambda: store.read(tables[0]))
 
 
-def replay(history: DataFrame, order: Column, job_for: Callable[[DataFrame], StreamJob], n_batches: int = 3) -> DataFrame:
+def replay(
+    history: DataFrame, order: Column, job_for: Callable[[DataFrame], StreamJob], n_batches: int = 3
+) -> DataFrame:
     """Run a streaming job over a stored table as if its rows had arrived in ascending integer `order`.
 
     This shows what a job would have stored had it been running all along, which for a job that depends on

@@ -15,8 +15,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which the quick compiler alone is faster.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.default.parallelism": "4",
         "spark.sql.shuffle.partitions": "4",
         # Far from UTC, so that any result which depends on the session's time zone fails.

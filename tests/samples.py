@@ -21,7 +21,8 @@ _TYPES = {
 LEXICON = [{"word": word, "polarity": "positive"} for word in DEFAULT_LEXICON.positive]
 LEXICON += [{"word": word, "polarity": "negative"} for word in DEFAULT_LEXICON.negative]
 
-TITLES = ["Alpha", " Alpha\xa0", "ALPHA", "Beta", 'Gamma, "Vol." 1', "Delta\nRising", "É" * 57, "📚" * 58, "Orphan", "", " ", None]
+TITLES = ["Alpha", " Alpha\xa0", "ALPHA", "Beta", 'Gamma, "Vol." 1', "Delta\nRising", "É" * 57, "📚" * 58, "Orphan"]
+TITLES += ["", " ", None]
 TEXTS = [
     "Good, GOOD and great!",
     "...not bad",
@@ -39,7 +40,8 @@ TEXTS = [
     " \x85 ",
     None,
 ]
-SCORES = ["5.0", "4", " 4.0\xa0", "+4.", "4e0", "3.0", "2.0", "1.0", "4.5", ".5", "1e1", "-1", "five", "4d", "NaN", "", None]
+SCORES = ["5.0", "4", " 4.0\xa0", "+4.", "4e0", "3.0", "2.0", "1.0", "4.5", ".5", "1e1", "-1"]
+SCORES += ["five", "4d", "NaN", "", None]
 AUTHOR_CELLS = [
     "['Ann Lee', 'Bo Chan']",
     "['Ann Lee', 'Ann Lee', '']",
@@ -71,13 +73,19 @@ INSTANTS = [
     datetime(2023, 3, 1, tzinfo=UTC),
 ]
 CSV_FILES = [
-    ("reviews", b'Title,review/score,review/text\nAlpha,4.0,"bad,\n""very"" bad"\n\nBeta,five\nNew,1,good,\nNew,,worst'),
+    (
+        "reviews",
+        b'Title,review/score,review/text\nAlpha,4.0,"bad,\n""very"" bad"\n\nBeta,five\nNew,1,good,\nNew,,worst',
+    ),
     ("reviews", b'\xef\xbb\xbf"review/text","Title"\r\n\r\ngood \\,Beta\r\nreview/text,Title\r\n \r\n"",""\r\n'),
     ("reviews", b"Title,review/text\nCaf\xe9,tr\xe8s good\x85\nCaf\xe9,tr\xe8s good\x85\n"),
     ("reviews", b"title,review/text\nAlpha,awful\n"),
     ("reviews", b"Title,review/text"),
     ("reviews", b""),
-    ("books", b"Title,authors,authors\nNew,\"['Ann Lee', 'Kit New']\",x\nCaf\xc3\xa9,[Lu Mo]\n,['No Title']\nBeta,Bare\n"),
+    (
+        "books",
+        b"Title,authors,authors\nNew,\"['Ann Lee', 'Kit New']\",x\nCaf\xc3\xa9,[Lu Mo]\n,['No Title']\nBeta,Bare\n",
+    ),
     ("books", b"\n\nTitle,categories,ratings_count\nAlpha,[Travel],9223372036854775808\n"),
     ("profiles", b'author_id,name,about\n1,Kit  New,<b>hi</b><br>\n+2,Lu Mo,5" tall\n-3,,\n'),
     ("notes", b"a.b,`c`\n1,2.5\n"),
@@ -98,6 +106,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
             "price": pick([None, 9.99, 1e-7]),
             "user_id": pick(["u1", "u1", "u2", "u3", "u4", "", None]),
             "user_name": pick(['"', '""', "#x", "a\\", None]),
+            "helpfulness": pick(["3/5", " 0/9 ", "0/0", "7/2", "many", None]),
             "review_score": pick(SCORES),
             "review_time": pick([written] * 9 + [None]),
             "review_text": pick(TEXTS),

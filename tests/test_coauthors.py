@@ -47,7 +47,10 @@ def test_groups(result, tables):
 def test_centrality_is_within_a_thousandth_of_the_exact_solution(result, tables):
     graph, profiled = graph_of(tables), plain.profile_names(tables)
     names = list(graph)
-    shares = np.array([[(a in graph[b]) / (len(graph[b]) or 1) for b in names] for a in names]).reshape(len(names), len(names))
+    shares = np.zeros((len(names), len(names)))
+    for column, name in enumerate(names):
+        for coauthor in graph[name]:
+            shares[names.index(coauthor), column] = 1 / len(graph[name])
     exact = np.linalg.solve(np.eye(len(names)) - 0.85 * shares, np.full(len(names), 0.15))
     expected = [(name, len(graph[name]), float(value), name in profiled) for name, value in zip(names, exact)]
     assert_same_rows(result, expected, tolerance=1e-3)

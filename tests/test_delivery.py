@@ -25,7 +25,8 @@ def random_file(chance: random.Random) -> bytes:
         record = ["".join(chance.choices(pieces, k=chance.choice([0, 3, 8, 90]))) for _ in range(chance.randint(1, 4))]
         writer.writerow(chance.choice([record] * 9 + [header]))
         text.write(chance.choice([""] * 6 + [line_end, f'5" tall,b{line_end}']))
-    return text.getvalue().removesuffix(chance.choice(["", line_end])).encode(chance.choice(["utf-8", "utf-8-sig", "latin-1"]))
+    content = text.getvalue().removesuffix(chance.choice(["", line_end]))
+    return content.encode(chance.choice(["utf-8", "utf-8-sig", "latin-1"]))
 
 
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 1000, 0], ids=["whole files", "both ways", "split files"])
@@ -59,14 +60,16 @@ def test_the_records_of_a_big_file_are_dealt_out_and_can_be_written_in_order(spa
     content = "\n".join(["Title", *titles]).encode()
     delivery = Delivery.from_folder(spark, samples.write_files(tmp_path / "raw", {"books.csv": content}))
     assert delivery.records.select(F.spark_partition_id()).distinct().count() > 1
-    assert clean_files(delivery, str(tmp_path), ["books"], keep_order=True).report == {"books": {"kept": 1000, "skipped": 0}}
+    outcome = clean_files(delivery, str(tmp_path), ["books"], keep_order=True)
+    assert outcome.report == {"books": {"kept": 1000, "skipped": 0}}
     written = [record[0] for record in csv.reader(written_text(tmp_path / "books").splitlines())]
     assert [title for title in written if title != "Title"] == titles
 
 
 def test_an_unclosed_quote_spares_the_records_before_it(spark, tmp_path):
     folder = samples.write_files(tmp_path, {"reviews.csv": b'Title,review/text\nAlpha,good\nBeta,"cut sho'})
-    assert ("Alpha", "good") in tuples(Delivery.from_folder(spark, folder).table(["title", "review_text"]).select("title", "review_text"))
+    records = Delivery.from_folder(spark, folder).table(["title", "review_text"])
+    assert ("Alpha", "good") in tuples(records.select("title", "review_text"))
 
 
 def test_names_and_datasets_come_from_the_paths(spark, tmp_path):
@@ -121,7 +124,10 @@ def test_quarantine_holds_the_skipped_records_with_their_text(spark, delivery, t
     quarantine_bad_records(delivery, str(tmp_path))
     assert_same_rows(
         spark.read.parquet(str(tmp_path / "quarantine")).drop("file_id"),
-        [("reviews_0.csv", 3, "too_many_fields", "New,1,good,"), ("reviews_1.csv", 2, "repeated_header", "review/text,Title")],
+        [
+            ("reviews_0.csv", 3, "too_many_fields", "New,1,good,"),
+            ("reviews_1.csv", 2, "repeated_header", "review/text,Title"),
+        ],
     )
 
 

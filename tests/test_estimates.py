@@ -26,7 +26,8 @@ def assert_frequent(rows: list[tuple], counts: dict[str, int]) -> None:
 
 @pytest.mark.query("approx_frequent_words")
 def test_frequent_words(result, tables):
-    counts = Counter(token for review in plain.table(tables, "reviews") for token in plain.tokens(review["review_text"]))
+    reviews = plain.table(tables, "reviews")
+    counts = Counter(token for review in reviews for token in plain.tokens(review["review_text"]))
     assert_frequent(tuples(result), counts)
 
 
@@ -94,7 +95,8 @@ def test_quantiles(result, tables):
         "title_hits": sorted(pos + neg for _, pos, neg in titles),
         "title_score": sorted(float(plain.score(pos, neg)) for _, pos, neg in titles if pos + neg),
     }
-    expected = [(name, percent, len(values)) for name, values in measures.items() if values for percent in estimates.PERCENTS]
+    sizes = {name: len(values) for name, values in measures.items() if values}
+    expected = [(name, percent, n) for name, n in sizes.items() for percent in estimates.PERCENTS]
     assert_same_rows(result.select([0, 1, 2]), expected)
     for name, percent, n, estimate in tuples(result):
         positions = range(bisect_left(measures[name], estimate) + 1, bisect_right(measures[name], estimate) + 1)
@@ -111,7 +113,8 @@ def test_sampled_scores(result, tables):
 
 def test_samples_are_unbiased_and_depend_on_the_seed_but_not_on_row_order(spark):
     text = F.when(F.col("id") < 10_000, "good").otherwise("bad")
-    reviews = spark.range(20_000).select(F.col("id").alias("row_id"), F.expr("string(id % 10) AS title"), text.alias("review_text"))
+    reviews = spark.range(20_000).withColumns({"review_text": text, "title": F.expr("string(id % 10)")})
+    reviews = reviews.withColumnRenamed("id", "row_id")
     sample = sorted(tuples(estimates.sampled_title_scores(reviews)))
     assert {row[1:3] for row in sample} == {(2000, 200)}
     assert abs(sum(row[3] for row in sample) / 10) < 0.08

@@ -39,7 +39,8 @@ def test_bad_records(result, tables):
         for number, record in enumerate(file.records, 1):
             found, wanted = len(record), len(file.header)
             if found != wanted or record == file.header:
-                reason = "too_many_fields" if found > wanted else "too_few_fields" if found < wanted else "repeated_header"
+                misfit = "too_many_fields" if found > wanted else "too_few_fields"
+                reason = "repeated_header" if found == wanted else misfit
                 expected.append((file.file_id, number, reason, found, wanted, found < wanted))
     assert_same_rows(result, expected)
 
@@ -66,7 +67,9 @@ def test_column_types(result, tables):
     [
         pytest.param("reviews", ["Title", "review/text"], marks=pytest.mark.query("csv_scan_multiline")),
         pytest.param("profiles", ["name", "about"], marks=pytest.mark.query("csv_scan_encoding")),
-        pytest.param("books", ["Title", "authors", "categories", "ratings_count"], marks=pytest.mark.query("csv_scan_malformed")),
+        pytest.param(
+            "books", ["Title", "authors", "categories", "ratings_count"], marks=pytest.mark.query("csv_scan_malformed")
+        ),
     ],
 )
 def test_raw_scans(result, tables, dataset, headers):
@@ -82,7 +85,8 @@ def test_raw_scans(result, tables, dataset, headers):
 def test_header_rows_are_dropped(result, tables):
     headers = plain.REQUIRED["reviews"]
     usable = [file for file in plain.csv_files(tables, "reviews") if not file.missing]
-    rows = [[dict(zip(file.header, record)).get(name) for name in headers] for file in usable for record in file.records]
+    records = [dict(zip(file.header, record)) for file in usable for record in file.records]
+    rows = [list(map(record.get, headers)) for record in records]
     assert_same_rows(result, [row for row in rows if row != headers])
 
 
@@ -102,7 +106,8 @@ def test_merged_title_counts_equal_scoring_everything_at_once(result, tables):
         return "inserted" if title not in stored else "updated" if title in delivered else "unchanged"
 
     merged = plain.title_counts(old + new).items()
-    assert_same_rows(result, [(title, *counts, float(plain.score(*counts[1:])), change(title)) for title, counts in merged])
+    expected = [(title, n, pos, neg, float(plain.score(pos, neg)), change(title)) for title, (n, pos, neg) in merged]
+    assert_same_rows(result, expected)
 
 
 @pytest.mark.query("relabel_after_delivery")

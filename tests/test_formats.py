@@ -18,7 +18,7 @@ from tests.helpers import assert_same_rows, frame, tuples, written_text
 
 def test_any_text_on_one_line_survives_csv(spark, tmp_path):
     chance = random.Random(0)
-    pieces = ['"', "'", ",", "\\", " ", "#", "a", "null", "N/A", "é", "\x00", "﻿"]
+    pieces = ['"', "'", ",", "\\", " ", "#", "a", "null", "N/A", "é", "\x00", "\ufeff"]
     rows = [tuple("".join(chance.choices(pieces, k=chance.randrange(4))) or None for _ in "ab") for _ in range(2000)]
     assert_same_rows(write_csv(frame(spark, "a string, b string", rows).coalesce(1), str(tmp_path)), rows)
     assert list(csv.reader(written_text(tmp_path).splitlines())) == [["a", "b"], *([a or "", b or ""] for a, b in rows)]
@@ -36,7 +36,8 @@ def test_a_rule_whose_column_is_absent_is_skipped(spark, clean):
 
 
 def test_columns_are_found_by_name_or_position_and_header_lines_are_ignored(spark, tmp_path):
-    path = samples.write_files(tmp_path, {"all.csv": b'Title,review/text\nA,"say ""hi"", ok"\nTitle,review/text\nShort\n'})
+    content = b'Title,review/text\nA,"say ""hi"", ok"\nTitle,review/text\nShort\n'
+    path = samples.write_files(tmp_path, {"all.csv": content})
     expected = [("A", 'say "hi", ok'), ("Short", None)]
     assert tuples(read_columns(spark, path, ["title", "review_text"])) == expected
     assert tuples(read_columns(spark, path, {"title": "Title", "review_text": 1})) == expected
@@ -52,6 +53,14 @@ def test_records_are_numbered_in_file_order_across_splits(spark, tmp_path, confi
     assert_same_rows(read_columns(spark, path, ["author_name"], ordered=True), [(n, str(n)) for n in range(1, 601)])
 
 
+def test_an_output_never_replaces_files_that_spark_did_not_write(spark, tmp_path):
+    folder = samples.write_files(tmp_path, {"reviews.csv": b"Title\n"})
+    for path in (folder, f"{folder}/reviews.csv"):
+        with pytest.raises(ValueError, match="choose another output folder"):
+            write_csv(spark.range(1), path)
+    assert (tmp_path / "reviews.csv").read_bytes() == b"Title\n"
+
+
 def test_quoted_line_breaks_can_be_read(spark, tmp_path):
     path = samples.write_files(tmp_path, {"raw.csv": b'a,b\n"two\nlines",1\n'})
     assert tuples(read_csv(spark, path, "a string, b int", multiline=True)) == [("two\nlines", 1)]
@@ -82,7 +91,8 @@ def test_name_list_is_written_in_order_across_part_files(spark, tmp_path, config
 
 
 def test_export_limit_counts_only_texts_that_are_not_blank(spark, tmp_path):
-    reviews = frame(spark, "row_id bigint, review_text string", [(9, "last"), (1, " "), (2, 'a\n"b"'), (3, None), (5, "c")])
+    texts = {9: "last", 1: " ", 2: 'a\n"b"', 3: None, 5: "c"}
+    reviews = frame(spark, "row_id bigint, review_text string", texts.items())
     assert exports.export_review_text(reviews, str(tmp_path)).report["n_lines"] == 3
     outcome = exports.export_review_text(reviews, str(tmp_path), limit=2)
     assert outcome.report["n_lines"] == 2

@@ -97,12 +97,14 @@ def test_percentages_take_halves_up_and_empty_labels_stay(spark):
 
 
 def test_missing_columns_are_named(books, reviews):
-    with pytest.raises(MissingColumnsError, match="The book table has no column 'authors'; its columns are: row_id, title"):
+    message = "The book table has no column 'authors'; its columns are: row_id, title"
+    with pytest.raises(MissingColumnsError, match=message):
         authors.classify_authors(books.drop("authors"), reviews)
 
 
 def test_ranking_needs_fifty_hits_and_prints_short_titles(spark):
-    texts = {"x" * 57: "good " * 45 + "bad " * 35, "x" * 58: "good " * 35 + "bad " * 45, "even": "good bad " * 25, "few": "good " * 49}
+    hits = {"x" * 57: (45, 35), "x" * 58: (35, 45), "even": (25, 25), "few": (49, 0)}
+    texts = {title: "good " * pos + "bad " * neg for title, (pos, neg) in hits.items()}
     ranking = sentiment.title_rankings(sentiment.title_scores(frame(spark, REVIEWS, texts.items())))
     best = [("x" * 57, "+0.13"), ("even", "+0.00"), ("x" * 57 + "...", "-0.13")]
     assert tuples(ranking.orderBy("side", "place").select("short_title", "score_text")) == best + best[::-1]

@@ -28,7 +28,7 @@ def test_rules_read_names_as_documented(spark, index, rule):
 
 def python_lists() -> list[str]:
     chance = random.Random(0)
-    characters = [*"ab ,[]'\"\\", "é", "\xa0", "\t", "\n", "\x00", "\x7f", "\xad", "\u200b", "\ufeff", "📚", "\U000e0001"]
+    characters = "ab ,[]'\"\\é\xa0\t\n\x00\x7f\xad\u200b\ufeff📚\U000e0001"
     lists = [["".join(chance.choices(characters, k=chance.randrange(6))) for _ in range(n % 4)] for n in range(400)]
     return [chance.choice([repr, ascii])(items) for items in lists]
 

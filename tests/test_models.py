@@ -5,6 +5,7 @@ The reviews, books and biographies that the tests build are made up.
 
 import random
 from collections import Counter, defaultdict
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -57,11 +58,12 @@ def test_author_stars(result, tables, folders):
     by_title, ratings = defaultdict(list), defaultdict(list)
     for review in reviews_with_text(tables):
         by_title[plain.tidy(review["title"])].append(stars(review))
-    credits = {(plain.tidy(book["title"]), name) for book in plain.table(tables, "books") for name in plain.names(book["authors"])}
+    books = plain.table(tables, "books")
+    credits = {(plain.tidy(book["title"]), name) for book in books for name in plain.names(book["authors"])}
     for title, name in credits:
         ratings[name] += by_title[title] if title else []
     rated = {name: [rating for rating in given if rating] for name, given in ratings.items() if given}
-    expected = [(name, len(ratings[name]), len(own), sum(own) / len(own) if own else None) for name, own in rated.items()]
+    expected = [(name, len(ratings[name]), len(own), fmean(own) if own else None) for name, own in rated.items()]
     assert_same_rows(result.select([0, 1, 2, 3]), expected)
     assert all(1 <= row[4] <= 5 for row in tuples(result))
     if tables == folders["generated"]:
@@ -71,7 +73,8 @@ def test_author_stars(result, tables, folders):
 @pytest.mark.parametrize(("score", "predicted"), [("4", 4.0), ("five", None)])
 def test_author_stars_from_one_rating_or_none(spark, tmp_path, score, predicted):
     books = frame(spark, "title string, authors string", [("Alpha", "['Ann']")])
-    reviews = frame(spark, "row_id bigint, title string, review_score string, review_text string", [(1, "Alpha", score, "ok")])
+    schema = "row_id bigint, title string, review_score string, review_text string"
+    reviews = frame(spark, schema, [(1, "Alpha", score, "ok")])
     assert learning.learn_author_stars(books, reviews, str(tmp_path)).table.first().predicted_stars == predicted
 
 
@@ -117,7 +120,7 @@ def test_adjusted_shares_are_within_a_thousandth_of_the_exact_minimum(result, ta
         target[indexes] += share - mean
         shares[keys[0]].append(share)
     effects = np.linalg.solve(matrix, target)
-    expected = [(key[1], len(own), sum(own) / len(own), float(mean + effects[unknowns[key]])) for key, own in shares.items()]
+    expected = [(key[1], len(own), fmean(own), float(mean + effects[unknowns[key]])) for key, own in shares.items()]
     assert_same_rows(result.select([0, 1, 2]), [row[:3] for row in expected])
     assert_same_rows(result, expected, tolerance=1e-3)
 
@@ -138,7 +141,8 @@ def test_neighbours_are_synonyms_rather_than_opposites(spark):
         (score, f"my {chance.choice(['aunt', 'son'])} says the plot is {chance.choice(words)} from start to end")
         for score, words in list(adjectives.items()) * 100
     ]
-    proposed = neighbours.lexicon_neighbours(frame(spark, "review_score string, review_text string", rows), Lexicon(("good",), ("bad",)), k=1)
+    reviews = frame(spark, "review_score string, review_text string", rows)
+    proposed = neighbours.lexicon_neighbours(reviews, Lexicon(("good",), ("bad",)), k=1)
     assert_same_rows(proposed.select("word", "neighbour"), [("good", "splendid"), ("bad", "dreary")])
 
 
@@ -160,7 +164,8 @@ def test_planted_topics_are_found_with_their_sentiment(spark):
         for verdict, words in planted.items()
         for n in range(40)
     ]
-    found = topics.review_topics(frame(spark, "title string, review_text string", rows), n_topics=2, n_shown=4).collect()
+    reviews = frame(spark, "title string, review_text string", rows)
+    found = topics.review_topics(reviews, n_topics=2, n_shown=4).collect()
     assert {(frozenset(topic.words), topic.n_titles, topic.score) for topic in found} == {
         (frozenset(planted["good"]), 40, 1.0),
         (frozenset(planted["bad"]), 40, -1.0),
@@ -178,7 +183,8 @@ def test_recommended_titles_are_unread(result, tables, folders):
 
 def test_recommendations_find_held_out_favourites(spark):
     chance = random.Random(0)
-    shelves = {f"reader {n}": [f"genre {n % 5} book {book}" for book in chance.sample(range(12), 7)] for n in range(200)}
+    genres = [[f"genre {genre} book {book}" for book in range(12)] for genre in range(5)]
+    shelves = {f"reader {n}": chance.sample(genres[n % 5], 7) for n in range(200)}
     rows = [(reader, title, "5", "great") for reader, titles in shelves.items() for title in titles[1:]]
     rows += [(reader, "bestseller", "1", "awful") for reader in list(shelves)[::2]]
     reviews = frame(spark, "user_id string, title string, review_score string, review_text string", rows)
@@ -189,8 +195,9 @@ def test_recommendations_find_held_out_favourites(spark):
 
 @pytest.mark.query("link_author_identities")
 def test_every_credit_and_named_profile_gets_one_person(result, tables):
-    credits = {("books", book["row_id"], name) for book in plain.table(tables, "books") for name in plain.names(book["authors"])}
-    ids = {profile["author_id"] for profile in plain.table(tables, "author_profiles") if plain.tidy(profile["author_name"])}
+    books, profiles = plain.table(tables, "books"), plain.table(tables, "author_profiles")
+    credits = {("books", book["row_id"], name) for book in books for name in plain.names(book["authors"])}
+    ids = {profile["author_id"] for profile in profiles if plain.tidy(profile["author_name"])}
     rows = tuples(result)
     assert_same_rows([row[:3] for row in rows if row[0] == "books"], credits)
     assert sorted(row[1] for row in rows if row[0] == "profiles") == sorted(ids)
@@ -214,8 +221,11 @@ def test_spellings_are_joined_and_namesakes_told_apart(spark):
         (15, "Verses", None, "['Ann Lee', 'Bartholomew Quil']", None, None),
         (16, "Memoirs", None, "['Tom Young']", None, "1950"),
     ]
-    profiles = frame(spark, "author_id bigint, author_name string, about string, born string, rating_count bigint", people)
-    books = frame(spark, "row_id bigint, title string, description string, authors string, categories string, published_date string", works)
+    profiles = frame(
+        spark, "author_id bigint, author_name string, about string, born string, rating_count bigint", people
+    )
+    texts = "title string, description string, authors string, categories string, published_date string"
+    books = frame(spark, f"row_id bigint, {texts}", works)
     assert_same_rows(
         identities.link_identities(books, profiles).where("source = 'books'").drop("source"),
         [

@@ -23,7 +23,7 @@ def rows(spark):
 
 
 def test_numbers_have_no_gaps_and_follow_code_points(spark):
-    names = [f"{first}{n}" for first in ["a", "Z", "É", "￮", "📚"] for n in range(200)]
+    names = [f"{first}{n}" for first in ["a", "Z", "É", "\uffee", "📚"] for n in range(200)]
     assert_same_rows(ranking.numbered(frame(spark, "name string", names), "name"), enumerate(sorted(names), 1))
 
 

@@ -53,12 +53,13 @@ def test_word_counts_resume_and_take_in_only_new_rows(spark, tmp_path, stop_at_m
 
 
 def test_book_upserts_resume(spark, tmp_path, stop_at_marker):
-    rows = [(1, "Alpha", "['A']", "['X']"), (2, "Beta", "['B']", None), (3, " Alpha", "[C]", None), (4, "Beta", "[]", None)]
+    rows = [(1, "Alpha", "['A']", "['X']"), (2, "Beta", "['B']"), (3, " Alpha", "[C]"), (4, "Beta", "[]")]
     books = frame(spark, "row_id bigint, title string, authors string, categories string", rows)
     stop_at_marker(2)
     with pytest.raises(InterruptedError):
         incremental.upsert_books(books, str(tmp_path))
-    assert_same_rows(incremental.upsert_books(books, str(tmp_path)), [("Alpha", 3, "[C]", None), ("Beta", 2, "['B']", None)])
+    latest = incremental.upsert_books(books, str(tmp_path))
+    assert_same_rows(latest, [("Alpha", 3, "[C]", None), ("Beta", 2, "['B']", None)])
 
 
 def test_book_batches_may_come_in_any_order_and_twice(spark, tmp_path):
@@ -94,7 +95,8 @@ def test_a_file_that_is_offered_again_is_merged_once(spark, reviews, tmp_path, s
 
 def test_relabelling_twice_changes_nothing_more(spark, reviews, tmp_path):
     books = frame(spark, "title string, authors string", [("Alpha", "['Ann']"), ("Beta", "['Bo']")])
-    delivery, output = Delivery.from_folder(spark, samples.write_files(tmp_path / "raw", FILES)), str(tmp_path / "store")
+    delivery = Delivery.from_folder(spark, samples.write_files(tmp_path / "raw", FILES))
+    output = str(tmp_path / "store")
     for _ in range(2):
         assert_same_rows(
             incremental.relabel_after_delivery(books, reviews, delivery, output),

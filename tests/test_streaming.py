@@ -3,7 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from quillgauge.plans import reputation, streams
+from quillgauge.plans import all_queries, equivalent_sql, reputation
 from quillgauge.sources.store import Store
 from quillgauge.sources.tables import Tables
 from quillgauge.streaming import alerts, ingest, totals
@@ -12,15 +12,12 @@ from tests import plain, samples
 from tests.helpers import assert_same_rows, run_sql
 
 JOBS = {
-    "words": (lambda feed, data, output: totals.word_count_job(feed, output), streams.STREAM_WORD_COUNTS_SQL),
-    "titles": (lambda feed, data, output: totals.title_score_job(feed, output), streams.STREAM_TITLE_SCORES_SQL),
-    "months": (lambda feed, data, output: totals.monthly_sentiment_job(feed, output), streams.STREAM_MONTHLY_SENTIMENT_SQL),
-    "authors": (
-        lambda feed, data, output: totals.author_label_job(feed, data.books, data.profiles, output),
-        streams.STREAM_AUTHOR_LABELS_SQL,
-    ),
-    "alerts": (lambda feed, data, output: alerts.keyword_alert_job(feed, data.books, output), streams.STREAM_KEYWORD_ALERTS_SQL),
-    "support": (lambda feed, data, output: alerts.support_reached_job(feed, output), streams.STREAM_SUPPORT_REACHED_SQL),
+    "stream_word_counts": lambda feed, data, out: totals.word_count_job(feed, out),
+    "stream_title_scores": lambda feed, data, out: totals.title_score_job(feed, out),
+    "stream_monthly_sentiment": lambda feed, data, out: totals.monthly_sentiment_job(feed, out),
+    "stream_author_labels": lambda feed, data, out: totals.author_label_job(feed, data.books, data.profiles, out),
+    "stream_keyword_alerts": lambda feed, data, out: alerts.keyword_alert_job(feed, data.books, out),
+    "stream_support_reached": lambda feed, data, out: alerts.support_reached_job(feed, out),
 }
 
 
@@ -41,7 +38,7 @@ def stop_after_second_batch(monkeypatch):
 @pytest.mark.usefixtures("stop_after_second_batch")
 @pytest.mark.parametrize("name", JOBS)
 def test_batches_and_a_restart_do_not_change_the_result(spark, folders, tmp_path, name):
-    make_job, statement = JOBS[name]
+    make_job, statement = JOBS[name], equivalent_sql(all_queries()[name])
     folder, inbox, output = folders["awkward"], tmp_path / "inbox", str(tmp_path / "output")
     arrivals = sorted(plain.table(folder, "reviews"), key=lambda review: (review["loaded_at"], review["row_id"]))
 
@@ -53,7 +50,7 @@ def test_batches_and_a_restart_do_not_change_the_result(spark, folders, tmp_path
     with pytest.raises(StreamingQueryException):
         deliver_and_run(60, 200)
     assert_same_rows(deliver_and_run(200, None), run_sql(statement, folder))
-    if name == "authors":
+    if name == "stream_author_labels":
         assert_same_rows(totals.current_summary(spark, output), run_sql(reputation.MATCH_SUMMARY_SQL, folder))
 
 
@@ -70,10 +67,14 @@ def test_arriving_files_are_stored_or_quarantined_exactly_once(spark, tmp_path):
     job = ingest.review_file_job(feed, str(tmp_path / "output"))
     with pytest.raises(StreamingQueryException):
         job.catch_up()
-    assert_same_rows(job.catch_up().drop("file_id"), [(1, "Alpha", None, "good", 1, 0), (1, "Café", 2.0, "not bad", 0, 1)])
+    stored = job.catch_up().drop("file_id")
+    assert_same_rows(stored, [(1, "Alpha", None, "good", 1, 0), (1, "Café", 2.0, "not bad", 0, 1)])
     assert_same_rows(
         ingest.quarantined(spark, str(tmp_path / "output")).drop("file_id"),
-        [("reviews_1.csv", 2, "too_many_fields", "Beta,bad,surplus"), ("reviews_2.csv", None, "missing_columns: Title", None)],
+        [
+            ("reviews_1.csv", 2, "too_many_fields", "Beta,bad,surplus"),
+            ("reviews_2.csv", None, "missing_columns: Title", None),
+        ],
     )
 
 

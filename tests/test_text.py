@@ -81,7 +81,7 @@ def test_unknown_token_rule_is_refused():
     ids=["default", "empty", "short words", "words that are no tokens", "large"],
 )
 def test_hits_are_whole_tokens_of_the_lower_cased_text(spark, lexicon):
-    pieces = ["good", "BAD", "love", "d", "disli", "\N{KELVIN SIGN}", "e", "İ", "é", "👍", "_", "2", "w", "w1", "\n", *" " * 6]
+    pieces = ["good", "BAD", "love", "disli", "w1", *"de\N{KELVIN SIGN}İé👍_2w\n", *" " * 6]
     values = [None, "ébest good_bad", "disli\N{KELVIN SIGN}e \N{KELVIN SIGN}good goodİ İgood", *random_texts(pieces)]
     scored = tuples(with_hits(frame(spark, "review_text string", values), lexicon))
     assert scored == [(value, *plain.hits(value, lexicon)) for value in values]
