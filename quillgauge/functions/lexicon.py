@@ -31,40 +31,54 @@ _KELVIN, _DOTTED_I = "\N{KELVIN SIGN}", "\N{LATIN CAPITAL LETTER I WITH DOT ABOV
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Positive and negative words. A *hit* is a whole `ascii` token that equals one of them."""
+    """Positive and negative words. A *hit* is a whole `ascii` token that equals one of them.
+
+    `unscored` pairs further words with any other polarity, such as "neutral". Reports on the lexicon list and
+    count them, but they move no score.
+    """
 
     positive: tuple[str, ...]
     negative: tuple[str, ...]
+    unscored: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
-        if len(self.words) > MAX_WORDS:
+        if len(self.entries) > MAX_WORDS:
             raise ValueError(f"A lexicon may hold at most {MAX_WORDS} words")
         if len(set(self.words)) < len(self.words):
             raise ValueError("A lexicon may list each word only once")
 
     @property
-    def words(self) -> tuple[str, ...]:
-        return (*self.positive, *self.negative)
+    def entries(self) -> list[tuple[str, str]]:
+        """All pairs of word and polarity."""
+        scored = [(word, "positive") for word in self.positive] + [(word, "negative") for word in self.negative]
+        return [*scored, *self.unscored]
+
+    @property
+    def words(self) -> list[str]:
+        return [word for word, _ in self.entries]
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Lexicon:
-        """Load a table of `word` and `polarity`, which is positive or negative."""
-        by_polarity: dict[str, list[str]] = {"positive": [], "negative": []}
-        for word, polarity in table.select("word", "polarity").take(MAX_WORDS + 1):
-            if word is None or polarity not in by_polarity:
-                raise ValueError(f"Lexicon entry {word!r} has polarity {polarity!r}, not positive or negative")
-            by_polarity[polarity].append(word)
-        return cls(**{polarity: tuple(sorted(words)) for polarity, words in by_polarity.items()})
+        """Load a table of `word` and `polarity`."""
+        rows = table.select("word", "polarity").take(MAX_WORDS + 1)
+        if any(None in tuple(row) for row in rows):
+            raise ValueError("Every lexicon entry needs a word and a polarity")
+        entries = sorted(map(tuple, rows))
+        return cls(
+            positive=tuple(word for word, polarity in entries if polarity == "positive"),
+            negative=tuple(word for word, polarity in entries if polarity == "negative"),
+            unscored=tuple(entry for entry in entries if entry[1] not in ("positive", "negative")),
+        )
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row of `word` and `polarity` per entry."""
-        entries = spark.range(1, numPartitions=1).select(F.posexplode(self.to_array()).alias("position", "word"))
-        polarity = F.when(F.col("position") < len(self.positive), "positive").otherwise("negative")
-        return entries.select("word", polarity.alias("polarity"))
+        entries = ({"word": word, "polarity": polarity} for word, polarity in self.entries)
+        rows = literal_array(entries, "struct<word: string, polarity: string>")
+        return spark.range(1, numPartitions=1).select(F.inline(rows))
 
     def digest(self) -> str:
         """A short text that differs between lexicons."""
-        return hashlib.sha256(repr((sorted(self.positive), sorted(self.negative))).encode()).hexdigest()[:16]
+        return hashlib.sha256(repr(sorted(self.entries)).encode()).hexdigest()[:16]
 
     def to_array(self) -> Column:
         return literal_array(self.words)

@@ -28,6 +28,9 @@ _OCTAL_ESCAPE = r"\\[0-7]{1,3}"
 _ESCAPE = rf"{_HEX_ESCAPE}|{_OCTAL_ESCAPE}|\\[^xuU]"
 _QUOTED = rf"""(?:'(?:[^'\\]+|{_ESCAPE})*+'|"(?:[^"\\]+|{_ESCAPE})*+")"""
 _WELL_FORMED = rf"\A\[ ?(?:{_QUOTED} ?(?:, ?|(?=\])))*+\]\z"
+# Most cells are single-quoted, tidy ASCII names without escapes, and can be split as they stand.
+_PLAIN_WORD = r"[!-&(-\[\]-~]+"
+_PLAIN_LIST = rf"\A\['{_PLAIN_WORD}(?:(?: |', '){_PLAIN_WORD})*+'\]\z"
 _UNPRINTABLE = r"[\p{C}\p{Z}&&[^ ]]"
 
 # The characters that may follow a backslash, and what each pair stands for.
@@ -44,7 +47,9 @@ def is_list(cell: ColumnOrName) -> Column:
 def list_names(cell: str, rule: str = "literal") -> Column:
     """The non-empty names of a raw or cleaned cell, in order and with repeats; never null."""
     if rule == "literal":
-        names = F.transform(let(squeeze(cell), _items), lambda item: squeeze(item))
+        plain = F.split(F.substring(cell, 3, F.length(cell) - 4), "', '")
+        parsed = F.transform(let(squeeze(cell), _items), lambda item: squeeze(item))
+        names = F.when(F.col(cell).rlike(_PLAIN_LIST), plain).otherwise(parsed)
     elif rule == "toggle":
         names = _toggled_pieces(repair_list(cell))
     elif rule == "split":
@@ -62,7 +67,7 @@ def repair_list(cell: str) -> Column:
         items = F.array_join(F.transform(_items(tidied), _quote), ", ")
         return F.coalesce(F.concat(F.lit("["), items, F.lit("]")), tidied)
 
-    return let(tidy(cell), rewrite)
+    return F.when(F.col(cell).rlike(_PLAIN_LIST), F.col(cell)).otherwise(let(tidy(cell), rewrite))
 
 
 def split_pieces(cell: ColumnOrName) -> Column:

@@ -15,6 +15,8 @@ from quillgauge.functions.tokens import tokenize
 from quillgauge.operators.relational import skew_join
 from quillgauge.sources.storage import materialize
 
+HELD_OUT_SHARE = 0.2
+
 # A word speaks for a category only if that has this share of the books with the word.
 _MIN_SHARE = 0.1
 # Imaginary extra books per word, which keep a word that was seen twice from looking certain.
@@ -23,12 +25,11 @@ _SMOOTHING = 2
 _ANY_BOOK = ""
 
 
-def category_examples(books: DataFrame, held_out_share: float = 0.2) -> DataFrame:
+def category_examples(books: DataFrame) -> DataFrame:
     """The described books with their first `category`, their distinct `words`, and whether they are `held_out`.
 
-    Rows are held out title by title, so that no edition of a test book is learned from. A title with over a
-    hundredth of the rows is always learned from, since it alone would decide the size and the result of the
-    test; the chance of the others is raised to make up for it.
+    Rows are held out title by title in a random order, so that no edition of a test book is learned from. A
+    title that would make up a fifth of the test or more is always learned from, lest it decide the result alone.
     """
     described = materialize(
         books.where(has_text("description")).select(
@@ -38,13 +39,16 @@ def category_examples(books: DataFrame, held_out_share: float = 0.2) -> DataFram
             F.array_distinct(tokenize(F.concat_ws(" ", "title", "description"), "unicode")).alias("words"),
         )
     )
-    sizes = described.where(F.col("category").isNotNull()).groupBy("title_key").agg(F.count("*").alias("size"))
-    n_rows = described.agg(F.count("category")).first()[0]
-    # Fewer than a hundred titles can be this large.
-    large = dict(sizes.where(F.col("size") > max(n_rows / 100, 10)).collect())
-    chance = min(held_out_share * n_rows / max(n_rows - sum(large.values()), 1), 0.8)
-    drawn = (uniform("title_key") < chance) & ~F.col("title_key").isin(*large)
-    return described.withColumn("held_out", F.col("category").isNotNull() & drawn).drop("title_key")
+    categorized = described.where(F.col("category").isNotNull())
+    n_rows = categorized.count()
+    n_wanted = HELD_OUT_SHARE * n_rows
+    # There is room for at most 25 titles of this size.
+    large = dict(categorized.groupBy("title_key").count().where(F.col("count") > max(n_wanted / 5, 1)).collect())
+    is_eligible, draw = ~F.col("title_key").isin(*large), uniform("title_key")
+    share = min(n_wanted / max(n_rows - sum(large.values()), 1), 0.8)
+    cutoff = categorized.where(is_eligible).agg(F.percentile_approx(draw, share)).first()[0] or 0.0
+    held_out = F.col("category").isNotNull() & is_eligible & (draw < cutoff)
+    return described.withColumn("held_out", held_out).drop("title_key")
 
 
 def fit_categories(examples: DataFrame) -> DataFrame:

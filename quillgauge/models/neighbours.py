@@ -66,6 +66,6 @@ def lexicon_neighbours(
         .agg(F.round(F.sum(F.col("value") * F.col("other_value")), 9).alias("similarity"))
     )
     leanings = learn_word_weights(reviews, lexicon, min_count).select("word", "weight").toDF("neighbour", "star_weight")
-    agrees = (F.col("star_weight") > 0) == (F.col("polarity") == "positive")
-    proposed = similar.join(leanings, "neighbour", "left").where(F.coalesce(agrees, F.lit(True)))
+    contrary = F.when(F.col("star_weight") > 0, "negative").when(F.col("star_weight") < 0, "positive")
+    proposed = similar.join(leanings, "neighbour", "left").where(~contrary.eqNullSafe(F.col("polarity")))
     return top_per_group(proposed, ["word", "polarity"], k, F.desc("similarity"), "neighbour")

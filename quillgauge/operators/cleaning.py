@@ -36,8 +36,8 @@ def clean_profiles(profiles: DataFrame) -> DataFrame:
 
 
 def clean(rows: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
-    """Apply each rule to its column and tidy all other string columns, in one projection."""
-    return _apply(rows, dict.fromkeys(string_columns(rows), tidy) | dict(rules))
+    """Apply to each string column its rule, or else `tidy`, in one projection."""
+    return _apply(rows, {name: rules.get(name, tidy) for name in string_columns(rows)})
 
 
 def normalize_whitespace(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:

@@ -95,10 +95,10 @@ def rankings_per_category(books: DataFrame, titles: DataFrame, k: int = 10, min_
 def negation_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
     """Score titles with each hit that directly follows a negator counted for the opposite polarity."""
     word = F.col("word")
-    # A review's first row is kept even if it is no hit, so that titles without hits stay.
-    is_needed = word.isin(*lexicon.words) | F.col("before").isNull()
-    rows = tokens_in_context(titled_reviews(reviews), "title").where(is_needed)
     positive, negative = word.isin(*lexicon.positive), word.isin(*lexicon.negative)
+    is_hit = word.isin(*lexicon.positive, *lexicon.negative)
+    # A review's first row is kept even if it is no hit, so that titles without hits stay.
+    rows = tokens_in_context(titled_reviews(reviews), "title").where(is_hit | F.col("before").isNull())
     negated = F.col("before").isin(*NEGATORS)
     counts = rows.groupBy("title").agg(
         F.count_if(positive).alias("plain_pos"),

@@ -136,7 +136,7 @@ NEGATION_TITLE_SCORES_SQL = sql.statement(
         SELECT row_id, polarity = 'positive' AS positive,
                coalesce(previous IN ('not', 'no', 'never', 't'), false) AS negated
         FROM (SELECT *, lag(word) OVER (PARTITION BY row_id ORDER BY position) AS previous FROM review_tokens)
-        JOIN lexicon USING (word)""",
+        JOIN lexicon USING (word) WHERE polarity IN ('positive', 'negative')""",
     counted=f"""
         SELECT title, {sql.count_if("negated")} AS n_negated,
                {sql.count_if("positive <> negated")} AS pos, {sql.count_if("positive = negated")} AS neg

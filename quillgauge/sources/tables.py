@@ -35,7 +35,7 @@ class Tables:
 
     @cached_property
     def books(self) -> DataFrame:
-        return self.read("books")
+        return self._for_all_cores("books", "row_id")
 
     @cached_property
     def profiles(self) -> DataFrame:

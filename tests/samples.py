@@ -139,6 +139,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "books": [book(7 * n - 50, cell) for n, cell in enumerate(AUTHOR_CELLS * 2)]
         + [{"row_id": 1000 + n, "authors": cell} for n, cell in enumerate(unread)]
         + [{"row_id": 2000, "title": "Mute", "authors": "['Ed Poe', 'Mo Mute']"}],
+        "lexicon": [*LEXICON, {"word": "ever", "polarity": "neutral"}, {"word": "not bad", "polarity": "positive"}],
         "author_profiles": [profile(name) for name in PROFILE_NAMES * 2],
         "csv_files": [
             {"file_id": 10**12 - 3 * n, "dataset": dataset, "file_name": f"{dataset}_{n}.csv", "file_bytes": content}

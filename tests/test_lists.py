@@ -36,6 +36,7 @@ def python_lists() -> list[str]:
 CELLS = [
     *samples.AUTHOR_CELLS,
     *python_lists(),
+    *(repr(["a", name]) for name in ["b c", "b,", ", ", "[b]", '"b"', "b ", "b\\", "~!"]),
     *("['a',]", "[ 'a' , \"b\" ]", "[,]", "['a',,'b']", "[['a']]", "] a, b [", "x ['a']", "['a'] y", "[1, 2]"),
     *(r"['\101\7\a\v\q']", r"['\xZZ']", r"['\U00110000']", "['zero\u200bwidth']", "['O'Vex']", "[' a ', 'b  c']"),
 ]

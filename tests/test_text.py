@@ -86,11 +86,12 @@ def test_hits_are_whole_tokens_of_the_lower_cased_text(spark, lexicon):
     scored = tuples(with_hits(frame(spark, "review_text string", values), lexicon))
     assert scored == [(value, *plain.hits(value, lexicon)) for value in values]
     found = [[word.lower() for word in words] for words in evaluate(spark, lexicon.hits, values)]
-    assert found == [[token for token in plain.tokens(value) if token in lexicon.words] for value in values]
+    known = set(lexicon.words)
+    assert found == [[token for token in plain.tokens(value) if token in known] for value in values]
 
 
 def test_lexicon_survives_being_a_table(spark):
-    lexicon = Lexicon(("", "a b", "fine", "it's"), ("dull",))
+    lexicon = Lexicon(("", "a b", "fine", "it's"), ("dull",), (("okay", "neutral"),))
     assert Lexicon.from_table(lexicon.to_table(spark)) == lexicon
     assert Lexicon((), ()).to_table(spark).count() == 0
 
@@ -99,6 +100,6 @@ def test_faulty_lexicons_are_refused(spark):
     with pytest.raises(ValueError, match="only once"):
         Lexicon(("fine",), ("fine",))
     with pytest.raises(ValueError, match="polarity"):
-        Lexicon.from_table(frame(spark, "word string, polarity string", [("fine", "mixed")]))
+        Lexicon.from_table(frame(spark, "word string, polarity string", [("fine", None)]))
     with pytest.raises(ValueError, match="at most"):
         Lexicon.from_table(spark.range(10 * MAX_WORDS).selectExpr("string(id) AS word", "'positive' AS polarity"))
