@@ -209,9 +209,12 @@ AUTHOR_LABEL_HISTORY_SQL = sql.statement(
     dated="""
         SELECT title, CAST(year(make_timestamp(epoch_us(review_time))) AS INT) AS written, pos, neg
         FROM titled_reviews JOIN review_hits USING (row_id) WHERE review_time IS NOT NULL""",
-    as_of=f"""
-        SELECT author, review_year, {sql.score("sum(pos)", "sum(neg)")} AS score
-        FROM (SELECT DISTINCT author, written AS review_year FROM credits JOIN dated USING (title))
-        JOIN credits USING (author) JOIN dated USING (title)
-        WHERE written <= review_year GROUP BY author, review_year, row_id, author_no""",
+    title_years=f"""
+        SELECT title, review_year, {sql.score("sum(pos)", "sum(neg)")} AS score
+        FROM (SELECT *, unnest((SELECT list(DISTINCT written) FROM dated)) AS review_year FROM dated)
+        WHERE written <= review_year GROUP BY title, review_year""",
+    as_of="""
+        SELECT author, review_year, score FROM credits JOIN title_years USING (title)
+        SEMI JOIN (SELECT author, written AS review_year FROM credits JOIN dated USING (title))
+        USING (author, review_year)""",
 )
