@@ -40,7 +40,7 @@ def strip(text: ColumnOrName, characters: str = WHITE_SPACE) -> Column:
 
 def has_text(text: ColumnOrName) -> Column:
     """Whether the value holds anything but white space; null for null."""
-    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
+    return strip(text) != ""
 
 
 def contains_keyword(text: ColumnOrName, keyword: str) -> Column:

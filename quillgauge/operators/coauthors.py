@@ -18,6 +18,8 @@ from quillgauge.operators.relational import skew_join, union_all
 from quillgauge.sources.storage import checkpoint, materialize, save, scratch_folder
 
 DAMPING = 0.85
+# The pairs within a team of more names than this are never listed.
+LARGE_TEAM = 500
 # Spread scores within this distance of 0 are neutral.
 NEUTRAL_MARGIN = 1e-9
 
@@ -31,45 +33,52 @@ def team_members(books: DataFrame) -> DataFrame:
     return teams.select("team", "size", F.explode("names").alias("author")).distinct()
 
 
+def _home_teams(members: DataFrame) -> DataFrame:
+    """Each `author` with their largest `team` and with all their large ones."""
+    largest = members.groupBy("author").agg(F.max(F.struct("size", "team")).alias("top")).select("author", "top.*")
+    is_large = F.col("size") > LARGE_TEAM
+    return union_all([largest.where(~is_large), members.where(is_large)]).select("author", "team")
+
+
 @dataclass(frozen=True)
 class CoauthorGraph:
     """Sums over each author's distinct co-authors, without listing the pairs within a team.
 
-    An author's co-authors are the other members of their largest team, their *home*, and whoever else they
-    have worked with. The first part is one sum per team, less the author's own value. Only the second part is
-    kept as links, so an anthology of a million names adds a million rows rather than their square.
+    An author's co-authors are the other people of their *home*, and whoever else they have worked with. The
+    home is their largest team together with all their large ones. It takes one sum, less the author's own
+    value, which all authors with that home share; so an anthology of a million names adds a million rows rather
+    than their square. Only the rest is kept as links, at most `LARGE_TEAM` of them per credit.
     """
 
-    members: DataFrame
     homes: DataFrame
+    residents: DataFrame
     links: DataFrame
 
     @classmethod
     def of(cls, books: DataFrame, wanted: DataFrame | None = None) -> CoauthorGraph:
         """The whole graph, or just the part that the sums of the `wanted` authors need."""
         members = materialize(team_members(books))
-        homes = members.groupBy("author").agg(F.max(F.struct("size", "team"))["team"].alias("home"))
-        homes = materialize(homes if wanted is None else homes.join(wanted, "author", "left_semi"))
-        members = members.drop("size")
-        visits = skew_join(members, homes, "author").where(F.col("team") != F.col("home"))
-        # Worked out once for all authors who share a home and visit the same team.
-        met = skew_join(visits.select("home", "team").distinct(), members.toDF("team", "coauthor"), "team")
-        strangers = met.join(members.toDF("home", "coauthor"), ["home", "coauthor"], "left_anti")
-        links = skew_join(visits, strangers, ["home", "team"]).select("author", "coauthor").distinct()
-        return cls(members, homes, materialize(links))
+        chosen = _home_teams(members if wanted is None else skew_join(members, wanted, "author", "left_semi"))
+        # A 128-bit key for a set of teams that takes no collecting of the set.
+        key = F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in (0, 1)))
+        homes = materialize(chosen.groupBy("author").agg(key.alias("home")))
+        home_teams = skew_join(chosen, homes, "author").select("home", "team").distinct()
+        teammates = members.select("team", F.col("author").alias("coauthor"))
+        residents = materialize(skew_join(teammates, home_teams, "team").select("home", "coauthor").distinct())
+
+        visits = skew_join(members.join(chosen, ["author", "team"], "left_anti"), homes, "author")
+        links = skew_join(visits, teammates, "team").join(residents, ["home", "coauthor"], "left_anti")
+        return cls(homes, residents, materialize(links.select("author", "coauthor").distinct()))
 
     def terms(self, values: DataFrame) -> DataFrame:
         """Rows that add up, per `author`, to the sums of the co-authors' other columns in `values`."""
         columns = [name for name in values.columns if name != "author"]
-        team_sums = (
-            skew_join(self.members, values, "author")
-            .groupBy(F.col("team").alias("home"))
-            .agg(*(F.sum(name).alias(name) for name in columns))
-        )
-        from_home = skew_join(self.homes, team_sums, "home").drop("home")
-        own = values.select("author", *((-F.col(name)).alias(name) for name in columns))
-        from_others = skew_join(self.links, values.withColumnRenamed("author", "coauthor"), "coauthor").drop("coauthor")
-        return union_all([from_home, own, from_others])
+        theirs = values.withColumnRenamed("author", "coauthor")
+        by_home = skew_join(self.residents, theirs, "coauthor").groupBy("home")
+        from_home = skew_join(self.homes, by_home.agg(*(F.sum(name).alias(name) for name in columns)), "home")
+        from_links = skew_join(self.links, theirs, "coauthor")
+        own = values.withColumns({name: -F.col(name) for name in columns})
+        return union_all(part.select("author", *columns) for part in (from_home, from_links, own))
 
     def sums(self, values: DataFrame) -> DataFrame:
         columns = [name for name in values.columns if name != "author"]

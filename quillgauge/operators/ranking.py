@@ -23,7 +23,8 @@ def top(rows: DataFrame, k: int, *order: ColumnOrName) -> DataFrame:
 def top_per_group(rows: DataFrame, groups: Sequence[str], k: int, *order: ColumnOrName) -> DataFrame:
     """The first `k` rows of each group, with their `place` from 1.
 
-    Spark applies the limit before the shuffle too, so a hot group sends only `k` rows from each task.
+    Spark applies the limit before the shuffle too, so a hot group sends only `k` rows from each task. For `k`
+    above 1000, that takes a higher `spark.sql.optimizer.windowGroupLimitThreshold`.
     """
     place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
     others = [name for name in rows.columns if name not in groups]

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quillgauge.jobs import exports
-from quillgauge.jobs.cleaning import store_cleaned
 from quillgauge.jobs.outcome import Outcome
 from quillgauge.operators import words
 from quillgauge.operators.catalogue import credits_of, distinct_authors
@@ -28,12 +27,6 @@ def _export_profile_names(spark: SparkSession, folder: str) -> Outcome:
     return exports.export_name_list(profile_names(Tables(spark, folder).profiles), scratch_folder(spark, "profiles"))
 
 
-def _entries_sql(names: str, column: str) -> str:
-    entry = r"regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
-    pieces = f"SELECT unnest(string_split({column}, ',')) AS piece FROM {names}"
-    return f"SELECT DISTINCT {entry} AS entry FROM ({pieces}) WHERE entry <> ''"
-
-
 def review_text_export(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the exported review texts, one per review that has any."""
     return _export_texts(spark, folder).table
@@ -43,17 +36,10 @@ REVIEW_TEXT_EXPORT_SQL = f"""
     SELECT replace({sql.tidy("review_text")}, '"', '''') AS line FROM reviews WHERE line IS NOT NULL"""
 
 
-def text_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported text files read as reviews, ready for the word and keyword operators."""
-    return text_files.read_lines(spark, _export_texts(spark, folder).report["path"], "review_text")
-
-
-TEXT_SCAN_SQL = f"SELECT line AS review_text FROM ({REVIEW_TEXT_EXPORT_SQL})"
-
-
 def top_words_from_text(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most frequent words of the exported text files, accented and non-Latin words kept whole."""
-    return words.top_words(text_scan(spark, folder), rule="unicode")
+    lines = text_files.read_lines(spark, _export_texts(spark, folder).report["path"], "review_text")
+    return words.top_words(lines, rule="unicode")
 
 
 TOP_WORDS_FROM_TEXT_SQL = sql.top(sql.word_counts("unicode"), "n DESC, word")
@@ -88,19 +74,11 @@ COMPARE_NAME_LISTS_SQL = sql.statement(
     SELECT entry, (SELECT count(*) FROM book_list) AS n_book_entries,
            (SELECT count(*) FROM profile_list) AS n_profile_entries
     FROM book_list JOIN profile_list USING (entry)""",
-    book_list=_entries_sql(f"({sql.credits('toggle')})", "author"),
-    profile_list=_entries_sql("profile_names", "author_name"),
+    book_list=sql.list_entries(f"({sql.credits('toggle')})", "author"),
+    profile_list=sql.list_entries("profile_names", "author_name"),
 )
 
 
-def name_list_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The written list of profile names read as a set, in which a name with a comma has become two entries."""
-    return text_files.read_name_list(spark, _export_profile_names(spark, folder).report["path"])
-
-
-NAME_LIST_SCAN_SQL = sql.statement(_entries_sql("profile_names", "author_name"))
-
-
 def name_list_sink(spark: SparkSession, folder: str) -> DataFrame:
     """The entries of a comma-separated list of the catalogue's authors, after writing it."""
     path = f"{scratch_folder(spark, 'authors')}/names"
@@ -108,7 +86,7 @@ def name_list_sink(spark: SparkSession, folder: str) -> DataFrame:
     return text_files.read_name_list(spark, path)
 
 
-NAME_LIST_SINK_SQL = sql.statement(_entries_sql("credits", "author"))
+NAME_LIST_SINK_SQL = sql.statement(sql.list_entries("credits", "author"))
 
 
 def class_lists_sink(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,15 +106,3 @@ def csv_sink(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CSV_SINK_SQL = sql.statement("SELECT * FROM credits")
-
-
-def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Titles and texts as the command line's jobs get them: found by header name in the cleaned review CSV."""
-    output = scratch_folder(spark, "clean")
-    store_cleaned(Tables(spark, folder).reviews, "reviews", output)
-    return quoted_csv.read_columns(spark, f"{output}/reviews", ["title", "review_text"], ordered=True)
-
-
-CSV_SCAN_SQL = f"""
-    SELECT row_id, {sql.tidy("title")} AS title, replace({sql.tidy("review_text")}, '"', '''') AS review_text
-    FROM reviews"""

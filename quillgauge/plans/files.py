@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillgauge.jobs import chain, cleaning
 from quillgauge.operators import deliveries, relational
-from quillgauge.sources.delivery import cell
+from quillgauge.sources.delivery import cell, padded_fields
 from quillgauge.sources.schemas import REQUIRED_COLUMNS, header_name
 from quillgauge.sources.storage import scratch_folder
 from quillgauge.sources.tables import Tables
@@ -44,18 +44,18 @@ def csv_column_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_scan_multiline(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw titles and texts of the review files, with the line breaks that they hold."""
-    return Tables(spark, folder).delivery.of("reviews").table(["title", "review_text"])
+    """The raw fields of every record of every file, with the line breaks that they hold."""
+    return Tables(spark, folder).delivery.records.select("file_id", "record_no", "fields")
 
 
 def csv_scan_encoding(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw names and biographies of the profile files, whether a file came as UTF-8 or as Latin-1."""
-    return Tables(spark, folder).delivery.of("profiles").table(["author_name", "about"])
+    """The raw titles, texts and names of all files, whether a file came as UTF-8 or as Latin-1."""
+    return Tables(spark, folder).delivery.table(["title", "review_text", "authors", "author_name"])
 
 
 def csv_scan_malformed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw records of the book files, with overlong ones skipped and short ones padded with nulls."""
-    return Tables(spark, folder).delivery.of("books").table(["title", "authors", "categories", "ratings_count"])
+    """Every file's records at the width of its header: overlong ones skipped, short ones padded with nulls."""
+    return Tables(spark, folder).delivery.kept_records().select("file_id", "record_no", padded_fields().alias("fields"))
 
 
 def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,13 @@ def credits(rule: str = "literal") -> str:
         FROM book_names"""
 
 
+def list_entries(names: str, column: str) -> str:
+    """What reading a comma-separated list of these names gives."""
+    entry = r"regexp_replace(piece, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')"
+    pieces = f"SELECT unnest(string_split({column}, ',')) AS piece FROM {names}"
+    return f"SELECT DISTINCT {entry} AS entry FROM ({pieces}) WHERE entry <> ''"
+
+
 def _items(cell: str) -> str:
     unescaped = r"""
         CASE WHEN regexp_full_match(piece, '\\[xuU][0-9a-fA-F]+') THEN chr(CAST('0x' || piece[3:] AS INT))

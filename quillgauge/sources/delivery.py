@@ -47,9 +47,11 @@ class Delivery:
         """Read a table with one whole file per row in `file_bytes`.
 
         One task cuts a file into records, which is quick. The records of a big file are then dealt out, so that
-        parsing and cleaning them is shared; those of small files are never shuffled.
+        parsing and cleaning them is shared; those of small files are never shuffled. An optional `file_size` column
+        lets the scan tell the two kinds apart without reading the bytes twice.
         """
-        is_big = F.octet_length("file_bytes") > _ONE_TASK_BYTES
+        size = F.col("file_size") if "file_size" in csv_files.columns else F.octet_length("file_bytes")
+        is_big = size > _ONE_TASK_BYTES
         small, big = (_records(csv_files.where(size_class)) for size_class in (~is_big, is_big))
         records = small.unionByName(big.repartition("file_id", "record_no"))
         return cls(_decoded(csv_files).drop("text"), _parsed(records))
@@ -156,7 +158,7 @@ def file_table(binary_files: DataFrame, root: Location, dataset: str | None = No
     """Give a batch or stream of Spark's `binaryFile` source the columns of the `csv_files` table."""
     content = F.col("content")
     described = describe_files("_metadata.file_path", root, dataset, fingerprint=content)
-    return binary_files.select(*described, content.alias("file_bytes"))
+    return binary_files.select(*described, F.col("length").alias("file_size"), content.alias("file_bytes"))
 
 
 def position_of(name: Column | str) -> Column:
@@ -169,6 +171,11 @@ def cell(source: Column | str | int) -> Column:
     return F.get("fields", source if isinstance(source, int) else position_of(source))
 
 
+def padded_fields() -> Column:
+    """A record's values, one for each of the header's."""
+    return F.transform("header", lambda _, position: F.get("fields", position))
+
+
 def required_columns() -> Column:
     """The header names that a file's dataset requires; none for an unknown dataset."""
     choices = (

@@ -43,7 +43,13 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        return sorted(entry.getPath().getName() for entry in self._call("listStatus")) if self.exists() else []
+        if not self.exists():
+            return []
+        # Joined inside the JVM, since fetching entries one by one takes minutes for a large output folder.
+        java = self.spark._jvm
+        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._call("listStatus"))
+        listing = java.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
 
     def touch(self) -> None:
         """Create an empty file. That is atomic on every file system, so it can mark work as complete."""

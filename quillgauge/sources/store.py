@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +107,13 @@ class Store:
         write(batch, *arguments)
         snapshot = self._write_snapshot(batch) if number % self._snapshot_every == 0 else None
         marker = _Marker(batch.folder.name, snapshot.name if snapshot else "", name)
-        (self._root / "applied" / "=".join(marker)).touch()
+        (self._root / "applied" / "=".join(quote(part, safe="") for part in marker)).touch()
         if snapshot:
             self._retire_snapshots_before(snapshot)
         return True
 
     def _markers(self) -> list[_Marker]:
-        return [_Marker(*name.split("=", 2)) for name in (self._root / "applied").names()]
+        return [_Marker(*map(unquote, name.split("="))) for name in (self._root / "applied").names()]
 
     def _write_snapshot(self, batch: Batch) -> OwnFolder:
         folder = (self._root / "snapshots").new_folder(f"{batch.number:08d}")

@@ -69,7 +69,9 @@ def test_scores_spread_from_the_nearest_reviewed_coauthors(result, tables):
     assert_same_rows(result, expected + [(name, None, None, "neutral") for name in waiting])
 
 
-def test_overlapping_teams_count_each_coauthor_once(spark):
+@pytest.mark.parametrize("large_team", [5, 500])
+def test_overlapping_teams_count_each_coauthor_once(spark, monkeypatch, large_team):
+    monkeypatch.setattr("quillgauge.operators.coauthors.LARGE_TEAM", large_team)
     chance = random.Random(0)
     lists = [[str(n) for n in chance.choices(range(40), k=chance.choice([1, 2, 3, 15]))] for _ in range(30)] * 2
     graph = CoauthorGraph.of(frame(spark, "authors string", map(repr, lists)))
@@ -87,6 +89,14 @@ def test_editions_of_a_huge_anthology_are_not_expanded_into_pairs(spark):
     assert (degrees["Poet 0"], degrees["Poet 1"], degrees["Newcomer"]) == (3000, 3001, 2999)
 
 
+def test_huge_teams_that_share_half_their_members_are_not_expanded_into_pairs(spark):
+    names = [f"Poet {n}" for n in range(3000)]
+    graph = CoauthorGraph.of(frame(spark, "authors string", [repr(names[:2000]), repr(names[1000:])]))
+    assert (graph.links.count(), graph.residents.count()) == (0, 7000)
+    degrees = dict(tuples(graph.sums(graph.homes.selectExpr("author", "1 AS n"))))
+    assert (degrees["Poet 0"], degrees["Poet 1500"], degrees["Poet 2999"]) == (1999, 2999, 1999)
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     links = [(n, n + 1) for n in range(499)] + [(500, n) for n in range(500, 1500)]
     nodes = spark.range(1502).toDF("node")

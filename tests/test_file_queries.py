@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict
+from itertools import zip_longest
 
 import pytest
 
@@ -62,25 +63,32 @@ def test_column_types(result, tables):
     assert_same_rows(result, [(*key, *describe(cells)) for key, cells in columns.items()])
 
 
-@pytest.mark.parametrize(
-    ("dataset", "headers"),
-    [
-        pytest.param("reviews", ["Title", "review/text"], marks=pytest.mark.query("csv_scan_multiline")),
-        pytest.param("profiles", ["name", "about"], marks=pytest.mark.query("csv_scan_encoding")),
-        pytest.param(
-            "books", ["Title", "authors", "categories", "ratings_count"], marks=pytest.mark.query("csv_scan_malformed")
-        ),
-    ],
-)
-def test_raw_scans(result, tables, dataset, headers):
+@pytest.mark.query("csv_scan_multiline")
+def test_raw_fields(result, tables):
+    files = plain.csv_files(tables)
+    assert_same_rows(result, [(file.file_id, *record) for file in files for record in enumerate(file.records, 1)])
+
+
+@pytest.mark.query("csv_scan_encoding")
+def test_raw_columns(result, tables):
     expected = [
-        (file.file_id, number, dataset, *map(record.get, headers))
-        for file in plain.csv_files(tables, dataset)
+        (file.file_id, number, file.dataset, *map(record.get, ["Title", "review/text", "authors", "name"]))
+        for file in plain.csv_files(tables)
         for number, record in file.kept().items()
     ]
     assert_same_rows(result, expected)
 
 
+@pytest.mark.query("csv_scan_malformed")
+def test_padded_records(result, tables):
+    expected = [
+        (file.file_id, number, [value for _, value in zip_longest(file.header, file.records[number - 1])])
+        for file in plain.csv_files(tables)
+        for number in file.kept()
+    ]
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.query("drop_header_rows")
 def test_header_rows_are_dropped(result, tables):
     headers = plain.REQUIRED["reviews"]

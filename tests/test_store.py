@@ -26,8 +26,8 @@ def store(spark, tmp_path) -> Store:
 def test_batches_are_folded_and_each_applies_once(store):
     assert store.read(SUMS).count() == 0
     assert store.apply("first", add_to_all, [("a", 5), ("b", 1)])
-    assert store.apply("second=b", add_to_all, [("a", 2)])
-    assert not store.apply("second=b", add_to_all, [("a", 100)])
+    assert store.apply("day=1/2 10:00", add_to_all, [("a", 2)])
+    assert not store.apply("day=1/2 10:00", add_to_all, [("a", 100)])
     assert_same_rows(store.read(SUMS), [("a", 7), ("b", 1)])
     assert_same_rows(store.read(LATEST), [("a", 2), ("b", 1)])
     assert_same_rows(store.read(LOG), [("a", 5), ("b", 1), ("a", 2)])
