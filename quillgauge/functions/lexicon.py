@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,17 +86,17 @@ class Lexicon:
 
     def hits(self, text: ColumnOrName) -> Column:
         """The text's hits in order and in the text's own case; empty for null text."""
-        return self._find(text, f"({_any_of(self.words)})")
+        return self._find(text, spelled_out=self.words)
 
     def signed_hits(self, text: ColumnOrName) -> Column:
         """One entry per hit: the word if it is positive, the empty string if it is negative.
 
         Both polarities can be counted from this array after a single pass over the text.
         """
-        return self._find(text, f"(?:({_any_of(self.positive)})|{_any_of(self.negative)})")
+        return Lexicon(self.positive, self.negative)._find(text, spelled_out=self.positive)
 
-    def _find(self, text: ColumnOrName, words: str) -> Column:
-        """Group 1 of the pattern `words` for each token that it matches in full.
+    def _find(self, text: ColumnOrName, spelled_out: Iterable[str]) -> Column:
+        """An entry for each token that is a word of the lexicon: the token if it is `spelled_out`, else empty.
 
         This is where most jobs spend their time, so neither the other tokens nor a lower-case copy of the text
         are built. The pattern ignores ASCII case instead, and provides for the only two other characters
@@ -105,7 +106,10 @@ class Lexicon:
         padded = F.concat_ws("", F.lit(" "), text)
         if any(token.endswith("i") for token in tokens):
             padded = F.replace(padded, F.lit(_DOTTED_I), F.lit(_DOTTED_I.lower()))
-        pattern = rf"(?i)\W{_starts_like(tokens)}(?<!{_KELVIN}){words}(?![\w{_KELVIN}{_DOTTED_I}])"
+        # Two tests rather than one class: a class that includes \w slows Java's whole search by half.
+        end = rf"(?!\w)(?![{_KELVIN}{_DOTTED_I}])"
+        before_hit = rf"\W(?={_first_letters(tokens)})(?={_any_of(tokens)}{end})(?<!{_KELVIN})"
+        pattern = f"(?i){before_hit}({_any_of(_possible_tokens(spelled_out))}{end})?"
         return matches(padded, pattern.replace("k", f"[k{_KELVIN}]"), 1)
 
 
@@ -116,15 +120,22 @@ def _possible_tokens(words: Iterable[str]) -> list[str]:
     return sorted(word for word in words if re.fullmatch("[a-z0-9_]+", word))
 
 
-def _starts_like(words: list[str]) -> str:
-    """A look-ahead that refuses most other tokens by their first few letters."""
-    return "(?=" + "".join(f"[{''.join(sorted(set(letters)))}]" for letters in zip(*words)) + ")"
+def _first_letters(words: list[str]) -> str:
+    """A cheap test that most other tokens fail: a class for each letter, up to one beyond the shortest words."""
 
+    def classes(some_words: Iterable[str]) -> list[str]:
+        return [f"[{''.join(sorted(set(letters)))}]" for letters in zip(*some_words)]
 
-def _any_of(words: Iterable[str]) -> str:
-    """A pattern for the words, nested in guarded halves so that a token is tried against few of them."""
-    tokens = _possible_tokens(words)
-    if len(tokens) <= 4:
-        return f"(?:{'|'.join(tokens)})" if tokens else "(?!)"
-    middle = len(tokens) // 2
-    return f"{_starts_like(tokens)}(?:{_any_of(tokens[:middle])}|{_any_of(tokens[middle:])})"
+    shared = classes(words)
+    shortest = classes(word for word in words if len(word) == len(shared))
+    next_letter = classes(word[len(shared)] for word in words if len(word) > len(shared))
+    ends_here = f"(?<={''.join(shortest)})"
+    return f"{''.join(shared)}(?:{'|'.join([*next_letter, ends_here])})"
+
+
+def _any_of(words: list[str]) -> str:
+    """A pattern for sorted words that branches letter by letter, so that a token is tried against few of them."""
+    if len(words) <= 1:
+        return words[0] if words else "(?!)"
+    by_letter = groupby(words, key=lambda word: word[:1])
+    return "(?:" + "|".join(letter + _any_of([word[1:] for word in group]) for letter, group in by_letter) + ")"

@@ -11,8 +11,8 @@ WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 _SPACE = r"[\t\n\x0B\f\r\x1C\x1D\x1E\x1F\x85\p{Z}]"
 # A run of white space other than one plain space, which needs no rewriting.
 _UNTIDY_RUN = rf"{_SPACE}(?:{_SPACE}+|(?<! ))"
-_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
-_WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
+_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_WHOLE_NUMBER = r"[+-]?[0-9]++"
 
 # HTML in biographies: the line break tag, and any tag.
 _LINE_BREAK_TAG = r"<br */?>"
@@ -40,7 +40,8 @@ def strip(text: ColumnOrName, characters: str = WHITE_SPACE) -> Column:
 
 def has_text(text: ColumnOrName) -> Column:
     """Whether the value holds anything but white space; null for null."""
-    return strip(text) != ""
+    # Only the left end: to strip the right one, Spark walks the whole text.
+    return F.ltrim(text, F.lit(WHITE_SPACE)) != ""
 
 
 def contains_keyword(text: ColumnOrName, keyword: str) -> Column:
@@ -50,12 +51,12 @@ def contains_keyword(text: ColumnOrName, keyword: str) -> Column:
 
 def to_number(text: ColumnOrName) -> Column:
     """The value of a decimal number such as 4, .5 or 1e1. Unlike a cast, it refuses 4d, NaN and inf."""
-    return F.regexp_extract(strip(as_column(text).cast("string")), _NUMBER, 0).try_cast("double")
+    return _if_only(text, _NUMBER).try_cast("double")
 
 
 def to_whole_number(text: ColumnOrName) -> Column:
     """The value of a digit string with an optional sign, if it fits 64 bits."""
-    return F.regexp_extract(strip(text), _WHOLE_NUMBER, 0).try_cast("bigint")
+    return _if_only(text, _WHOLE_NUMBER).try_cast("bigint")
 
 
 def single_quotes(text: ColumnOrName) -> Column:
@@ -71,3 +72,8 @@ def shorten(text: ColumnOrName, width: int) -> Column:
     """The text for display: if it is longer than `width`, that many characters and three dots."""
     cut = F.concat(F.substring(text, 1, width), F.lit("..."))
     return F.when(F.length(text) > width, cut).otherwise(as_column(text))
+
+
+def _if_only(text: ColumnOrName, pattern: str) -> Column:
+    """The match of the pattern if the value holds nothing else but white space around it; otherwise empty."""
+    return F.regexp_extract(text, rf"\A{_SPACE}*+({pattern}){_SPACE}*+\z", 1)
