@@ -3,6 +3,7 @@
 import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,8 +68,16 @@ def skew_join(left: DataFrame, right: DataFrame, key: str | list[str], how: str
     of their own. A side that turns out to be small is still broadcast.
     """
     keys = [key] if isinstance(key, str) else key
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (left, right))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    hashed = unused_name(left, right)
+    left, right = (side.withColumn(hashed, F.xxhash64(*keys)) for side in (left, right))
+    return left.join(right, [*keys, hashed], how).drop(hashed)
+
+
+def unused_name(*tables: DataFrame) -> str:
+    """A name for a working column that none of the tables has, nor has as the start of a longer name."""
+    taken = [name.lower() for table in tables for name in table.columns]
+    names = (f"_work{number}" for number in count())
+    return next(name for name in names if not any(other.startswith(name) for other in taken))
 
 
 def _all_of(conditions: Iterable[Column]) -> Column:
