@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import named, once
 from quillgauge.llm.arrays import expand, lists, offsets_of, records, scramble, spread, sums_between
-from quillgauge.llm.frames import chunks, stored, unused_name, utf8, with_fields
+from quillgauge.llm.frames import chunks, stored, utf8, with_fields
 from quillgauge.llm.words import AT_PUNCTUATION, Words, window_hashes
+from quillgauge.operators.relational import unused_name
 
 WINDOW_WORDS = 10
 MAX_BROADCAST_BYTES = 16 * 2**20

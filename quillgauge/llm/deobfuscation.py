@@ -44,7 +44,7 @@ _SYMBOL_IN_WORD_COST = 12.0
 _SYMBOL_BY_WORD_COST = 8.0
 _PUNCTUATION_COST = 1.0
 _DROPPED_SEPARATOR_COST = 0.5
-_KEPT_SEPARATOR_COST = 5.0
+_KEPT_SEPARATOR_COST = 2.0
 _DOUBLED_COST = 5.0
 _STRETCHED_COST = 0.5
 
@@ -57,8 +57,8 @@ _ROLES = bytes(
     _LETTER * bool(_SYMBOLS[byte]) + _LOOK_ALIKE * (chr(byte) in LOOK_ALIKES) + _SEPARATOR * (chr(byte) in SEPARATORS)
     for byte in range(256)
 )
-# What a byte's neighbours add to it to make its situation: it is between letters or their look-alikes, it equals
-# the byte before, it does so in a run of three or more, or it begins a word.
+# What a byte's neighbours add to it to make its situation: it is between letters or their look-alikes, it repeats
+# the character before, it does so in a run of three or more, or it begins a word.
 _INSIDE, _DOUBLED, _STRETCHED, _LEADING = 256, 512, 1024, 2048
 # No UTF-8 text holds this byte, so it can stand for a deletion.
 _NOTHING = 0xFF
@@ -87,13 +87,13 @@ class CharacterModel:
     def restore(self, texts: list[bytes]) -> list[bytes]:
         """The likeliest plain form of each text, in lower case."""
         texts = list(map(_lower, texts))
-        buffer, origins = joined(texts)
+        buffer, origins = joined(texts, b"\n")
         data, roles = np.frombuffer(buffer, np.uint8), np.frombuffer(buffer.translate(_ROLES), np.uint8)
         starts, ends = _doubtful_pieces(Words(texts), data, roles)
         codes, examples = distinct(hash_ranges(data, starts, ends))
         lengths = ends - starts
         observed = spread(starts[examples], lengths[examples])
-        decoded = self._viterbi(_situations(data[observed], roles[observed], lengths[examples]), lengths[examples])
+        decoded = self._viterbi(_situations(data[observed], lengths[examples]), lengths[examples])
         restored = data.copy()
         restored[spread(starts, lengths)] = decoded[spread(offsets_of(lengths[examples])[codes], lengths)]
         plain = restored.tobytes()
@@ -187,15 +187,20 @@ def _spaced_out(words: Words, data: np.ndarray, roles: np.ndarray) -> np.ndarray
     return joins & (np.roll(joins, 1) | np.roll(joins, -1))
 
 
-def _situations(observed: np.ndarray, roles: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def _situations(observed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The situation of every byte of pieces that lie end to end."""
-    is_first = expand(lengths)[1] == 0
+    roles, (owners, places) = np.frombuffer(_ROLES, np.uint8)[observed], expand(lengths)
+
+    def beside(values: np.ndarray, distance: int) -> np.ndarray:
+        """The value so many bytes on, or zero beyond the piece."""
+        return np.roll(values, -distance) * ((places + distance >= 0) & (places + distance < lengths[owners]))
+
     could_be_letter = roles & (_LETTER | _LOOK_ALIKE) > 0
-    is_inside = np.roll(could_be_letter, 1) & ~is_first & np.roll(could_be_letter & ~is_first, -1)
-    is_doubled = (observed == np.roll(observed, 1)) & ~is_first
-    is_inside &= ~np.roll(is_doubled, -1) | np.roll(could_be_letter & ~is_first & ~is_doubled, -2)
-    is_stretched = is_doubled & (np.roll(is_doubled, 1) | np.roll(is_doubled, -1))
-    return observed + _INSIDE * is_inside + _DOUBLED * is_doubled + _STRETCHED * is_stretched + _LEADING * is_first
+    is_doubled = (observed == beside(observed, -1)) | (observed == beside(observed, -2)) & (beside(roles, -1) == _SEPARATOR)
+    is_stretched = is_doubled & np.any([beside(observed * is_doubled, n) == observed for n in (-2, -1, 1, 2)], axis=0)
+    goes_on = beside(could_be_letter, 1) & ((beside(observed, 1) != observed) | beside(could_be_letter & ~is_doubled, 2))
+    is_inside = beside(could_be_letter, -1) & goes_on
+    return observed + _INSIDE * is_inside + _DOUBLED * is_doubled + _STRETCHED * is_stretched + _LEADING * (places == 0)
 
 
 def readings_of(situation: int) -> list[tuple[int, float]]:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import ColumnOrName, as_column, named, once
 from quillgauge.llm.arrays import offsets_of, run_starts
+from quillgauge.operators.relational import unused_name
 from quillgauge.sources.storage import materialize
 
 # A kernel's working memory is some tens of times the text that it is given at once.
@@ -54,11 +55,6 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(*map(named, others), once(result).alias(unused)).select(*map(named, others), f"{unused}.*")
 
 
-def unused_name(rows: DataFrame) -> str:
-    """A name for a working column. It is longer than all the others, so it clashes with none."""
-    return "_" * max(map(len, rows.columns)) + "result"
-
-
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and let Spark free the shuffle files that led to them."""
     settings = rows.sparkSession.conf

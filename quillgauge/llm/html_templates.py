@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import named
-from quillgauge.llm.frames import chunks, stored, unused_name, utf8
+from quillgauge.llm.frames import chunks, stored, utf8
 from quillgauge.llm.html_tokens import CONTAINERS, START, TEXT, Element, Token, key_of, tokenize
-from quillgauge.operators.relational import skew_join
+from quillgauge.operators.relational import skew_join, unused_name
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _TALLY = ["token", "host", "is_markup", "n_pages", "n_occurrences", "prose", "vector"]
@@ -176,7 +176,7 @@ def _outside_furniture(tokens: list[Token]) -> list[Token]:
             if not furniture or (element.tag == "h1" and furniture.parent.tag in ("article", "main")):
                 blocks.append(token)
         elif token.kind == START and element.is_furniture and not furniture:
-            is_wrapper = element.tag in CONTAINERS | {"form"} and 2 * element.prose > tokens[0].element.prose
+            is_wrapper = element.tag in CONTAINERS and 2 * element.prose > tokens[0].element.prose
             furniture = None if is_wrapper and element in titled else element
     return blocks
 
@@ -210,11 +210,15 @@ def _main_element(tokens: list[Token], blocks: list[Token], template: dict[int,
     def weight(element: Element) -> float:
         return max(_usual_prose(element, template) * filled[element] / element.prose - fixed[element], 0)
 
+    def is_container(element: Element) -> bool:
+        is_paragraph = element.tag == "div" and element.is_anonymous and element.last == element.first + 2
+        return element.tag in CONTAINERS and not is_paragraph
+
     main = tokens[0].element
     while main.tag != "article" and children[main]:
         weights = {child: weight(child) for child in reversed(children[main])}
         total = sum(weights.values()) + loose[main]
-        containers = [child for child in weights if child.tag in CONTAINERS or child.tag == "form"]
+        containers = list(filter(is_container, weights))
         beside = total - sum(map(weights.get, containers))
         marked = [c for c in containers if c in declared and (c.tag in ("article", "main") or 4 * weights[c] > total)]
         best = max(marked or containers, key=weights.get, default=None)

@@ -23,7 +23,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
 # Elements that lay a page out, that hold its text, and that only end a block.
-CONTAINERS = frozenset("article center div main section table tbody td tr".split())
+CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _HOLDERS = frozenset("address blockquote caption dd details dl dt figcaption figure li ol p pre summary th ul".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BREAKS = frozenset("body br head hr html".split())
@@ -56,6 +56,8 @@ class Element:
     parent: "Element | None"
     first: int
     is_furniture: bool = False
+    is_anonymous: bool = False
+    n_anonymous_children: int = 0
     last: int = 0
     prose: int = 0
 
@@ -111,11 +113,7 @@ class _Reader:
             self._end_block()
             while self.element.tag == "p" or self.element.tag in _HEADINGS or self.element.tag in _ENDED_BY.get(tag, ()):
                 self._close()
-            # Later names and digits tend to say which page this is, not what the element is for.
-            path = key_of(" ".join([tag, *words[:2]]), self.element.path)
-            self.element = Element(tag, path, self.element, len(self.tokens), is_furniture or tag in _FURNITURE_BLOCKS)
-            self.tokens.append(Token(START, path, self.element))
-            self.open_tags[tag] += 1
+            self._open(tag, words, is_furniture or tag in _FURNITURE_BLOCKS)
         elif tag in _BREAKS:
             self._end_block()
         elif (is_furniture or tag in _FURNITURE_INLINE) and tag not in _VOID and not attributes.endswith("/"):
@@ -149,6 +147,15 @@ class _Reader:
             self.in_link = False
         self.pieces, self.linked, self.muted_by = [], 0, None
 
+    def _open(self, tag: str, words: list[str], is_furniture: bool) -> None:
+        """An element's label is its first names, as later ones tend to vary by page. Bare boxes go by their order."""
+        parent, is_anonymous = self.element, tag in ("div", "td") and not words
+        parent.n_anonymous_children += is_anonymous
+        path = key_of(f"{tag} {parent.n_anonymous_children if is_anonymous else words[:2]}", parent.path)
+        self.element = Element(tag, path, parent, len(self.tokens), is_furniture, is_anonymous)
+        self.tokens.append(Token(START, path, self.element))
+        self.open_tags[tag] += 1
+
     def _close(self) -> str:
         closed, self.element = self.element, self.element.parent
         closed.last = len(self.tokens)
