@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import named, once
-from quillgauge.llm.arrays import expand, lists, offsets_of, records, scramble, spread, sums_between
+from quillgauge.llm.arrays import lists, offsets_of, records, scramble, spread, sums_between
 from quillgauge.llm.frames import chunks, stored, utf8, with_fields
 from quillgauge.llm.words import AT_PUNCTUATION, Words, window_hashes
 from quillgauge.operators.relational import unused_name
 
 WINDOW_WORDS = 10
-MAX_BROADCAST_BYTES = 16 * 2**20
+# The benchmark text whose windows are broadcast at a time. Their index is about twenty times as large.
+PART_BYTES = 8 * 2**20
 
 _SPANS = "array<struct<start: long, end: long>>"
 _FINDINGS = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
@@ -28,7 +29,7 @@ _FILTER_SLOTS_PER_WINDOW = 16
 
 
 def find_contamination(
-    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Every document with what its `text` shares with the benchmark's `item_id`s and `text`s.
 
@@ -36,39 +37,46 @@ def find_contamination(
     window, as sorted strings; and `spans`, the runs of hit words as code point ranges from 0. These replace any
     columns of the same names.
 
-    A benchmark of more than `max_broadcast_bytes` of text is divided, and takes one scan per part.
+    A benchmark of more than `part_bytes` of text is divided, and takes one scan per part.
 
     A null text has no words. An item without an id hits words but isn't listed. Repeated items count once, and
     repeated documents each get their row. An empty benchmark hits nothing. Texts of any length are scanned whole.
     """
-    scanned, column = _scan(documents, benchmark, width, max_broadcast_bytes)
+    scanned, column = _scan(documents, benchmark, width, part_bytes)
     return with_fields(scanned, F.col(column)).drop(column)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """The documents in which `find_contamination` finds nothing, with all their columns unchanged."""
-    scanned, column = _scan(documents, benchmark, width, max_broadcast_bytes)
+    scanned, column = _scan(documents, benchmark, width, part_bytes)
     return scanned.where(F.col(column).n_hit == 0).drop(column)
 
 
 def cut_contaminated_spans(
-    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    documents: DataFrame, benchmark: DataFrame, width: int = WINDOW_WORDS, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """All documents, with the `spans` of `find_contamination` cut from their `text`. A null text stays null."""
-    scanned, column = _scan(documents, benchmark, width, max_broadcast_bytes)
-    spans = F.col(column).spans
-    starts, ends = F.array_prepend(spans.end, 0), F.array_append(spans.start, F.length("text").cast("long"))
-    kept = F.array_join(F.zip_with(starts, ends, lambda start, end: F.col("text").substr(start + 1, end - start)), "")
-    return scanned.withColumn("text", F.when(F.size(spans) > 0, kept).otherwise(F.col("text"))).drop(column)
 
+    def outside(text: str, spans: list[dict]) -> str:
+        bounds = [0, *(bound for span in spans for bound in span.values()), len(text)]
+        return "".join(text[start:end] for start, end in zip(bounds[::2], bounds[1::2]))
 
-def _scan(documents: DataFrame, benchmark: DataFrame, width: int, max_bytes: int) -> tuple[DataFrame, str]:
+    @F.arrow_udf("string")
+    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = zip(texts.to_pylist(), spans.to_pylist())
+        return pa.array([text and outside(text, own) for text, own in rows], pa.string())
+
+    scanned, column = _scan(documents, benchmark, width, part_bytes)
+    return scanned.withColumn("text", cut("text", F.col(column).spans)).drop(column)
+
+
+def _scan(documents: DataFrame, benchmark: DataFrame, width: int, part_bytes: int) -> tuple[DataFrame, str]:
     """The documents with their findings in one more column, and that column's name."""
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     item_bytes = F.octet_length("text").cast("long") + F.coalesce(F.octet_length("item_id"), F.lit(0))
-    n_parts = (items.agg(F.sum(item_bytes)).first()[0] or 0) // max_bytes + 1
+    n_parts = (items.agg(F.sum(item_bytes)).first()[0] or 0) // part_bytes + 1
     column = unused_name(documents)
     nothing = F.struct(F.array().cast("array<string>").alias("item_ids"), F.array().cast(_SPANS).alias("word_spans"))
     scanned = documents.withColumn(column, nothing)
@@ -165,7 +173,8 @@ def _findings(texts: list[bytes], item_ids: pa.ListArray, word_spans: pa.ListArr
     ids = [set(earlier) for earlier in item_ids.to_pylist()]
     owners, windows = _distinct_pairs(words.text_of(firsts), windows)
     n_items = index.item_offsets[windows + 1] - index.item_offsets[windows]
-    owners, items = _distinct_pairs(np.repeat(owners, n_items), index.items[spread(index.item_offsets[windows], n_items)])
+    items = index.items[spread(index.item_offsets[windows], n_items)]
+    owners, items = _distinct_pairs(np.repeat(owners, n_items), items)
     for owner, item_id in zip(owners.tolist(), index.item_ids.take(items).to_pylist()):
         ids[owner].add(item_id)
 

@@ -196,10 +196,11 @@ def _situations(observed: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.roll(values, -distance) * ((places + distance >= 0) & (places + distance < lengths[owners]))
 
     could_be_letter = roles & (_LETTER | _LOOK_ALIKE) > 0
-    is_doubled = (observed == beside(observed, -1)) | (observed == beside(observed, -2)) & (beside(roles, -1) == _SEPARATOR)
+    before = np.where(beside(roles, -1) == _SEPARATOR, beside(observed, -2), beside(observed, -1))
+    is_doubled = could_be_letter & (observed == before)
     is_stretched = is_doubled & np.any([beside(observed * is_doubled, n) == observed for n in (-2, -1, 1, 2)], axis=0)
-    goes_on = beside(could_be_letter, 1) & ((beside(observed, 1) != observed) | beside(could_be_letter & ~is_doubled, 2))
-    is_inside = beside(could_be_letter, -1) & goes_on
+    goes_on = (beside(observed, 1) != observed) | beside(could_be_letter & ~is_doubled, 2)
+    is_inside = beside(could_be_letter, -1) & beside(could_be_letter, 1) & goes_on
     return observed + _INSIDE * is_inside + _DOUBLED * is_doubled + _STRETCHED * is_stretched + _LEADING * (places == 0)
 
 

@@ -22,10 +22,10 @@ _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
-# Elements that lay a page out, that hold its text, and that only end a block.
+# Elements that lay a page out, hold text or blocks, hold text alone, only end a block, or are empty.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-_HOLDERS = frozenset("address blockquote caption dd details dl dt figcaption figure li ol p pre summary th ul".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_HOLDERS = frozenset("address blockquote caption dd details dl dt figcaption figure li ol pre summary th ul".split())
+_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 _BREAKS = frozenset("body br head hr html".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 # The elements, and the words in class names, ids and roles, by which pages declare what isn't their article.
@@ -36,7 +36,7 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
-_BLOCKS = CONTAINERS | _HOLDERS | _HEADINGS | _FURNITURE_BLOCKS
+_BLOCKS = CONTAINERS | _HOLDERS | _PARAGRAPHS | _FURNITURE_BLOCKS
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -111,7 +111,7 @@ class _Reader:
         is_furniture = not _FURNITURE_WORDS.isdisjoint(words) or bool(attributes and _HIDDEN.search(attributes))
         if tag in _BLOCKS:
             self._end_block()
-            while self.element.tag == "p" or self.element.tag in _HEADINGS or self.element.tag in _ENDED_BY.get(tag, ()):
+            while self.element.tag in _PARAGRAPHS or self.element.tag in _ENDED_BY.get(tag, ()):
                 self._close()
             self._open(tag, words, is_furniture or tag in _FURNITURE_BLOCKS)
         elif tag in _BREAKS:

@@ -153,7 +153,8 @@ class _Signatures:
         parts = ((hashes >> 33).view(np.int64) * np.repeat(self.n_groups * scheme.parts, sizes)) >> 31
         part_sums = np.zeros(first_parts[-1], np.uint64)
         np.add.at(part_sums, parts + np.repeat(first_parts[:-1], sizes), hashes)
-        projections = np.column_stack([sum(part_sums[p :: scheme.parts] for p in subset) for subset in scheme.subsets()])
+        by_part = part_sums.reshape(-1, scheme.parts).T
+        projections = np.column_stack([sum(by_part[part] for part in subset) for subset in scheme.subsets()])
         self.is_filled = projections != 0
 
         entries, groups = expand(self.n_groups)

@@ -20,6 +20,7 @@ from quillgauge.llm.arrays import lists, records, run_starts, scramble
 from quillgauge.llm.frames import per_text, stored, utf8, with_fields
 from quillgauge.llm.verification import Similarity
 from quillgauge.llm.words import SHINGLE_WORDS, ShingleSets, shingle_sets
+from quillgauge.operators.relational import skew_join
 
 # So many shingles are permuted at a time, which keeps the products in the processor's cache.
 _SLAB = 512
@@ -92,10 +93,15 @@ def near_duplicate_classes(
     def band_keys(texts: list[bytes]) -> pa.Array:
         sets = shingle_sets(texts, similarity.width)
         placed = minhash.signatures(sets).astype(np.int64) + (np.arange(minhash.n_hashes) << 32)
-        keys = scramble(placed).reshape(-1, band_size).sum(axis=1).view(np.int64)
-        return records(n_shingles=sets.sizes, digest=sets.digests(), keys=lists(keys, bands * np.arange(len(texts) + 1)))
-
-    texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
-    keyed = with_fields(texts, per_text(band_keys, "n_shingles long, digest binary, keys array<long>"))
-    keyed = keyed.withColumn("text", F.when(F.col("n_shingles") > 0, F.col("text")))
-    return verification.classes(stored(keyed), similarity)
+        band_hashes = scramble(placed).reshape(-1, band_size).sum(axis=1).view(np.int64)
+        keys = lists(band_hashes, bands * np.arange(len(texts) + 1))
+        return records(n_shingles=sets.sizes, digest=sets.digests(), keys=keys)
+
+    texts = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), utf8().alias("text"))
+    banded = with_fields(texts, per_text(band_keys, "n_shingles long, digest binary, keys array<long>"))
+    keyed = stored(banded.drop("text"))
+    row = ["doc_id", "text_hash"]
+    claims = keyed.where("n_shingles > 0").select(*row, F.explode("keys").alias("key"))
+    candidates = skew_join(claims, claims.groupBy("key").count().where("count > 1"), "key").select(*row).distinct()
+    needed = texts.join(stored(candidates), row).dropDuplicates(row)
+    return verification.classes(stored(keyed.join(needed, row, "left")), similarity)

@@ -250,7 +250,7 @@ def _cut(texts: list[bytes], firsts: pa.ListArray, counts: pa.ListArray) -> pa.L
     words, n_pieces = Words(texts), firsts.value_lengths().to_numpy()
     owners = np.repeat(np.arange(len(texts)), n_pieces)
     first, count = firsts.flatten().to_numpy(), counts.flatten().to_numpy()
-    word_starts = np.append(words.starts, len(words.data))
-    starts, ends = (word_starts[words.offsets[owners] + word] - words.origins[owners] for word in (first, first + count))
+    word_starts, at = np.append(words.starts, len(words.data)), words.offsets[owners] + first
+    starts, ends = word_starts[[at, at + count]] - words.origins[owners]
     bounds = zip(owners.tolist(), np.where(first > 0, starts, 0).tolist(), ends.tolist())
     return lists(strings(texts[owner][start:end] for owner, start, end in bounds), offsets_of(n_pieces))

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillgauge.operators.relational import union_all
+
 TURNS_PER_ROW = 1024
 
 _SIDES = ("chosen", "rejected")
@@ -44,7 +46,8 @@ class ChatTemplate:
             return F.struct((end + len(self.after_turn)).alias("length"), spans.alias("spans"))
 
         no_spans = F.array().cast("array<struct<start: long, end: long>>")
-        return F.aggregate(turns, F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans")), advance).spans
+        at_start = F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans"))
+        return F.aggregate(turns, at_start, advance).spans
 
     def defuse(self, text: Column) -> Column:
         """Break the markers inside a text with a zero-width space, so that no text can forge a turn."""
@@ -72,10 +75,10 @@ def format_preferences(
     ordered by role and text. Equal conversations are all prompt; if one is missing, the other is all completion.
     No rows give no rows, and other columns aren't read.
     """
-    rows = _turns(chosen, "chosen", template, turns_per_row).union(_turns(rejected, "rejected", template, turns_per_row))
+    rows = union_all(_turns(own, side, template, turns_per_row) for side, own in zip(_SIDES, (chosen, rejected)))
     turn = F.struct("turn", "role", "text")
     # The forks go along as extra rows. That takes no join, and so the texts are shuffled once.
-    parts = rows.unionByName(_forks(rows), allowMissingColumns=True).groupBy(*_PART)
+    parts = union_all([rows, _forks(rows)]).groupBy(*_PART)
     gathered = parts.agg(F.max("fork").alias("fork"), *(_sorted_set(side, turn).alias(side) for side in _SIDES))
 
     def is_shared(own: Column) -> Column:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillgauge.functions.basics import uniform
 from quillgauge.llm.frames import stored, utf8
 
 Parameters = list[np.ndarray]
@@ -20,8 +21,10 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, max_exa
     """
     value = F.col(label).cast("double")
     known = labels.where(value.isin(0, 1)).groupBy("doc_id").agg(F.avg(value).alias("label"))
-    present = known.join(documents.select("doc_id").distinct(), "doc_id")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = stored(known.join(documents.select("doc_id").distinct(), "doc_id"))
+    # Only the likely winners of the draw are put in order, however many labels there are.
+    likely = present.where(uniform("doc_id") * present.count() <= 2 * max_examples)
+    chosen = likely.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = documents.select("doc_id", utf8().alias("text")).join(F.broadcast(chosen), "doc_id")
     return stored(examples.groupBy("doc_id", "label").agg(F.max("text").alias("text")))
 

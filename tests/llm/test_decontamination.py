@@ -33,8 +33,8 @@ def plain_findings(text: str | None, items: list[tuple]) -> tuple:
     return len(words), len(hit), sorted(map(str, found - {None})), spans
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [10**6, 700], ids=["one broadcast", "several"])
-def test_findings_are_those_of_a_plain_search(spark, max_broadcast_bytes):
+@pytest.mark.parametrize("part_bytes", [10**6, 700], ids=["one broadcast", "several"])
+def test_findings_are_those_of_a_plain_search(spark, part_bytes):
     chance = random.Random(0)
     passages = [made_up.words(chance, n, "bb") for n in (3, 9, 10, 11, 25, 40, 40)]
     items = [(n * 5, " ".join(passage)) for n, passage in enumerate(passages)]
@@ -46,7 +46,7 @@ def test_findings_are_those_of_a_plain_search(spark, max_broadcast_bytes):
         chance.shuffle(parts)
         texts.append("".join(word + chance.choice([" ", ", ", "\n", "_"]) for part in parts for word in part).title())
     documents = made_up.with_clutter(made_up.documents(spark, texts), "n_hit", "Spans", "word_spans")
-    found = decontamination.find_contamination(documents, frame(spark, ITEMS, items), 10, max_broadcast_bytes)
+    found = decontamination.find_contamination(documents, frame(spark, ITEMS, items), 10, part_bytes)
     assert found.columns[:5] == ["doc_id", "text", "a.b", "_work0", "word_spans"] and len(found.columns) == 9
     assert_same_rows(
         found.select("doc_id", "n_words", "n_hit", "item_ids", "spans"),
@@ -63,7 +63,8 @@ def test_a_matching_hash_alone_is_no_hit(monkeypatch):
 
 def test_spans_or_whole_documents_are_removed(spark):
     padding = "clean words " * 250_000
-    texts = ["Café: the Secret answer! Then more. The secret, answer", None, "the secret", f"{padding}the secret answer"]
+    quoting = "Café: the Secret answer! Then more. The secret, answer"
+    texts = [quoting, None, "the secret", f"{padding}the secret answer"]
     documents = made_up.with_clutter(made_up.documents(spark, texts), "n_hit", "spans")
     benchmark = frame(spark, ITEMS, [(1, "the secret answer")])
     kept = decontamination.drop_contaminated(documents, benchmark)
@@ -76,7 +77,8 @@ def test_spans_or_whole_documents_are_removed(spark):
 def test_empty_tables(spark):
     found = decontamination.find_contamination(made_up.documents(spark, ["a b"]), frame(spark, ITEMS, []))
     assert tuples(found) == [(0, "a b", 2, 0, [], [])]
-    assert tuples(decontamination.find_contamination(made_up.documents(spark, []), frame(spark, ITEMS, [(1, "a")]))) == []
+    found = decontamination.find_contamination(made_up.documents(spark, []), frame(spark, ITEMS, [(1, "a")]))
+    assert tuples(found) == []
 
 
 def test_the_query_equals_its_sql(spark, folders):

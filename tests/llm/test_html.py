@@ -35,10 +35,11 @@ def site(chance: random.Random, layout: str, n_pages: int) -> list[tuple[str, st
         blocks += ["A line that many articles share."] * (chance.random() < 0.5)
         comment = "<div class=k><div class=n>{}</div><p>{}</p><div class=y><a href=#>Reply</a></div></div>"
         comments = (comment.format(made_up.word(chance), made_up.prose(chance, 12)) for _ in range(chance.randrange(4)))
+        entries = made_up.words(chance, chance.randint(3, 9))
         html = layout.format(
             title=title,
             body="".join(f"<p>{escape(block)}" + chance.choice(["</p>", ""]) for block in blocks),
-            menu="".join(f"<li><a href='/{word}'>{word}</a></li>" for word in made_up.words(chance, chance.randint(3, 9))),
+            menu="".join(f"<li><a href='/{word}'>{word}</a></li>" for word in entries),
             advert=made_up.prose(chance, 15),
             comments="".join(comments),
         )
@@ -63,7 +64,7 @@ def test_articles_come_back_exactly(spark):
         ('<script>var t="</p>";</script><style>p{}</style><!-- <p>x --><P title="a>b">y</P></div>', "y"),
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ("<form><div class=has-sidebar><h1>T</h1><p>All <button>Go</button>of it</p></div></form>", "T\nAll of it"),
-        ("<article><p>a <a href=x>link</a><ul><li>b<li>c</ul><table><tr><td>d<td>e</table></article>", "a link\nb\nc\nd\ne"),
+        ("<article><p>a <a href=x>link</a><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a link\nb\nc\nd\ne"),
         ("<div><section><p>one two three four</section><section><p>five</section></div>", "one two three four\nfive"),
         ("<p>kept<p hidden>not<p>too<!-- never closed <p>lost", "kept\ntoo"),
         ("<div>" * 30_000 + "deep", "deep"),
@@ -77,7 +78,13 @@ def test_a_page_without_a_template(html, text):
 
 @pytest.mark.parametrize(
     ("page", "valid"),
-    [("a x y x y b c", "abc xy"), ("a x y y x b c", "abc"), ("a x b y c", "abc"), ("x a b c y", "abc xy"), ("x a y b c", "abc")],
+    [
+        ("a x y x y b c", "abc xy"),
+        ("x a b c y", "abc xy"),
+        ("a x y y x b c", "abc"),
+        ("a x b y c", "abc"),
+        ("x a y b c", "abc"),
+    ],
 )
 def test_classes_must_be_ordered_and_nested(page, valid):
     tokens = tokenize(page.replace(" ", "<br>"), host=0)
@@ -89,9 +96,11 @@ def test_nulls_copies_and_a_very_long_page(spark):
     copy = "<nav>Home</nav><article><h1>Title</h1><p>The only article.</p></article>"
     rows = [(1, None, None), (2, "", ""), (None, "not a url", "<p>x"), (4, None, "<p>" + "word<p>" * 100_000)]
     rows += [(5, "http://copies.example/", copy)] * 5
-    found = extract_main_text(made_up.with_clutter(frame(spark, SCHEMA, rows), "text", "host", "template", "_work1_host"))
+    pages = made_up.with_clutter(frame(spark, SCHEMA, rows), "text", "host", "template", "_work1_host")
+    found = extract_main_text(pages)
     assert found.columns == ["page_id", "url", "html", "a.b", "_work0", "host", "template", "_work1_host", "text"]
-    expected = [(1, ""), (2, ""), (None, "x"), (4, "\n".join(["word"] * 100_000)), *[(5, "Title\nThe only article.")] * 5]
+    expected = [(1, ""), (2, ""), (None, "x"), (4, "\n".join(["word"] * 100_000))]
+    expected += [(5, "Title\nThe only article.")] * 5
     assert_same_rows(found.select("page_id", "text"), expected)
 
 

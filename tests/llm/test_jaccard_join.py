@@ -35,7 +35,8 @@ def test_every_similar_pair_keeps_a_shared_signature(percent, scheme):
 def test_sets_exactly_at_the_threshold_meet_across_every_band_edge():
     long = [f"w{n}" for n in range(2000)]
     for smaller in range(3, 800, 3):
-        left, right = kept_keys([" ".join(long[: n + 4]) for n in (smaller, smaller // 3 * 4)], Similarity(), PartEnum())
+        texts = [" ".join(long[: n_shingles + 4]) for n_shingles in (smaller, smaller // 3 * 4)]
+        left, right = kept_keys(texts, Similarity(), PartEnum())
         assert left & right
 
 

@@ -15,8 +15,8 @@ SCHEMAS = {
 
 def write_tables(spark, folder, **tables: list[tuple]) -> str:
     for name, schema in SCHEMAS.items():
-        rows = made_up.with_clutter(frame(spark, schema, tables.get(name, [])), "score", "n_hit", "component_id", "size")
-        rows.write.parquet(f"{folder}/{name}.parquet")
+        rows = frame(spark, schema, tables.get(name, []))
+        made_up.with_clutter(rows, "score", "n_hit", "component_id", "size").write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
@@ -46,7 +46,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
         assert {row[0] for row in tuples(before)} - {row[0] for row in tuples(docs)} == set(planted[name])
     assert_same_rows(docs, original.where("doc_id < 100").distinct())
-    assert_same_rows(mix(spark, docs, folder).groupBy("source").sum("n_words"), [("a", 1500), ("b", 3000), (None, 4500)])
+    taken = mix(spark, docs, folder).groupBy("source").sum("n_words")
+    assert_same_rows(taken, [("a", 1500), ("b", 3000), (None, 4500)])
 
 
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):

@@ -21,7 +21,8 @@ class PlainTree:
                 for depth in range(min(max_depth, at) + 1):
                     self.after[symbols[at - depth : at]][symbols[at]] += 1
         self.root = self.after[()]
-        frequent = [c for c, seen in self.after.items() if seen.total() >= max(min_count, min_share * self.root.total())]
+        least = max(min_count, min_share * self.root.total())
+        frequent = [context for context, seen in self.after.items() if seen.total() >= least]
         chosen = [context for context in frequent if context and self.divergence(context) >= min_divergence]
         self.nodes = {context[skip:] for context in chosen for skip in range(len(context))}
 
