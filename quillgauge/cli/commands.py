@@ -7,17 +7,17 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from quillgauge import plans
-from quillgauge.cli.inputs import read_dataset, read_lexicon, read_raw_column, read_table
-from quillgauge.jobs import chain, cleaning, exports, incremental, labelling, learning
-from quillgauge.jobs.outcome import Outcome
+from quillgauge.cli.inputs import read_arrivals, read_dataset, read_lexicon, read_raw_column, read_table
+from quillgauge.jobs import chain, cleaning, exports, incremental, labelling, learning, reports
+from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.operators import authors, catalogue, deliveries, matching, sentiment, words
 from quillgauge.sources.delivery import Delivery
 from quillgauge.sources.schemas import DATASETS
 from quillgauge.sources.storage import save
 from quillgauge.sources.tables import Tables
-from quillgauge.sources.text_files import read_label_lists, read_lines
+from quillgauge.sources.text_files import read_lines
 from quillgauge.streaming import alerts, ingest, totals
-from quillgauge.streaming.feeds import csv_feed, table_feed
+from quillgauge.streaming.feeds import FILES_PER_BATCH, table_feed
 from quillgauge.streaming.runner import StreamJob
 
 Dataset = Literal["reviews", "books", "profiles"]
@@ -33,8 +33,10 @@ OPTION_HELP = {
     "reviews": "reviews as cleaned CSV, or as Parquet if the path ends in .parquet",
     "books": "books as cleaned CSV, or as Parquet if the path ends in .parquet",
     "profiles": "author profiles as cleaned CSV, or as Parquet if the path ends in .parquet",
-    "raw_books": "books as raw CSV",
-    "raw_profiles": "author profiles as raw CSV",
+    "raw_reviews": "reviews as a raw CSV file, or a folder of them, under any names",
+    "raw_books": "books as a raw CSV file, or a folder of them, under any names",
+    "raw_profiles": "author profiles as a raw CSV file, or a folder of them, under any names",
+    "per_file": "report each file on its own, with the records that cleaning keeps",
     "texts": "text file, or folder of them, with one review per line",
     "lists": "folder with the three label lists that classify writes",
     "book_list": "comma-separated list of book authors",
@@ -104,10 +106,18 @@ def column_types(spark: SparkSession, files: str, dataset: Dataset | None = None
 
 
 @command
-def count_records(spark: SparkSession, folders: list[str], no_header: bool = False) -> DataFrame:
-    """Count the records, not the lines, of CSV files per dataset."""
-    delivery = reduce(Delivery.union, (Delivery.from_folder(spark, folder) for folder in folders))
-    return deliveries.record_counts(delivery, has_header=not no_header).orderBy("dataset")
+def count_records(
+    spark: SparkSession,
+    folders: list[str],
+    dataset: Dataset | None = None,
+    per_file: bool = False,
+    no_header: bool = False,
+) -> Outcome:
+    """Count the records, not the lines, of CSV files per dataset or per file."""
+    delivery = reduce(Delivery.union, (Delivery.from_folder(spark, path, dataset) for path in dict.fromkeys(folders)))
+    count = deliveries.file_record_counts if per_file else deliveries.record_counts
+    counts = count(delivery, has_header=not no_header).orderBy("file_name" if per_file else "dataset")
+    return finished("count records", counts, **cleaning.report_left_out(delivery.unread))
 
 
 @command
@@ -138,9 +148,7 @@ def classify(
 @command
 def match(spark: SparkSession, lists: str, profiles: str, output: str) -> DataFrame:
     """Write, for each label list, the authors who have a profile, and the match summary."""
-    names = read_dataset(spark, profiles, "profiles")
-    labelling.publish_matches(lists, names, output)
-    return labelling.publish_summary(matching.match_summary(read_label_lists(spark, lists), names), output)
+    return labelling.publish_matches(lists, read_dataset(spark, profiles, "profiles"), output)
 
 
 @command
@@ -165,9 +173,48 @@ def reputation(
 
 
 @command
-def run_all(spark: SparkSession, files: str, output: str, lexicon: str | None = None) -> Outcome:
-    """Clean, classify, match and report from a folder of raw files. A stopped run resumes where it was."""
-    return chain.run_chain(spark, files, output, read_lexicon(spark, lexicon))
+def run_all(
+    spark: SparkSession,
+    output: str,
+    raw_reviews: str | None = None,
+    raw_books: str | None = None,
+    raw_profiles: str | None = None,
+    files: str | None = None,
+    lexicon: str | None = None,
+) -> Outcome:
+    """Clean, classify, match and report from three raw inputs or one folder. A stopped run resumes where it was."""
+    named = {dataset: path for dataset, path in zip(DATASETS, (raw_reviews, raw_books, raw_profiles)) if path}
+    if len(named) != (0 if files else len(DATASETS)):
+        raise ValueError("Give either --raw-reviews, --raw-books and --raw-profiles, or --files")
+    return chain.run_chain(spark, files or named, output, read_lexicon(spark, lexicon))
+
+
+@command
+def lexicon_counts(spark: SparkSession, reviews: str, lexicon: str | None = None) -> DataFrame:
+    """Show how often each sentiment word occurs."""
+    texts = read_table(spark, reviews, {"review_text": "review_text"})
+    return sentiment.lexicon_counts(texts, read_lexicon(spark, lexicon)).orderBy("polarity", "place")
+
+
+@command
+def polarity_totals(spark: SparkSession, reviews: str, lexicon: str | None = None) -> DataFrame:
+    """Show all positive and negative hits, and which kind dominates."""
+    texts = read_table(spark, reviews, {"review_text": "review_text"})
+    return sentiment.polarity_totals(texts, read_lexicon(spark, lexicon))
+
+
+@command
+def top_titles(spark: SparkSession, reviews: str, top: int = 10, lexicon: str | None = None) -> DataFrame:
+    """Show the titles with the most sentiment words."""
+    titles = sentiment.title_scores(read_dataset(spark, reviews, "reviews"), read_lexicon(spark, lexicon))
+    return sentiment.top_titles_by_hits(titles, top)
+
+
+@command
+def sentiment_report(spark: SparkSession, raw_reviews: str, output: str, lexicon: str | None = None) -> Outcome:
+    """Write the sentiment word counts, polarity totals and top titles from one pass over raw or cleaned CSV."""
+    delivery = Delivery.from_folder(spark, raw_reviews, "reviews")
+    return reports.publish_sentiment_report(delivery, output, read_lexicon(spark, lexicon))
 
 
 @command
@@ -252,14 +299,13 @@ def common_authors(
 @command
 def merge_word_counts(spark: SparkSession, reviews: str, output: str, batches: int = 3) -> Outcome:
     """Add the words of the reviews that are new since the last run to a stored count table."""
-    texts = read_table(spark, reviews, {"review_text": "review_text"}, ordered=True)
-    return incremental.merge_word_counts(texts, output, batches)
+    return incremental.merge_word_counts(read_arrivals(spark, reviews, "review_text"), output, batches)
 
 
 @command
 def upsert_books(spark: SparkSession, books: str, output: str, batches: int = 3) -> DataFrame:
     """Apply the catalogue rows that are new since the last run to a stored table with one row per title."""
-    return incremental.upsert_books(read_dataset(spark, books, "books", "categories", ordered=True), output, batches)
+    return incremental.upsert_books(read_arrivals(spark, books, "title", "authors", "categories"), output, batches)
 
 
 @command
@@ -288,7 +334,7 @@ def stream_files(
     spark: SparkSession, files: str, output: str, lexicon: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Clean and score raw review files as they arrive in a folder."""
-    return _run(ingest.review_file_job(csv_feed(spark, files), output, read_lexicon(spark, lexicon)), every)
+    return _run(ingest.review_folder_job(spark, files, output, read_lexicon(spark, lexicon)), every)
 
 
 @command
@@ -303,7 +349,8 @@ def stream(
 ) -> DataFrame:
     """Keep a result current as Parquet files arrive in the review table."""
     data = Tables(spark, tables)
-    feed = table_feed(spark, data.path("reviews"), "reviews")
+    # Announcements depend on the order of the reviews, so a backlog must be put in order as one batch.
+    feed = table_feed(spark, data.path("reviews"), "reviews", None if name == "support" else FILES_PER_BATCH)
     jobs = {
         "words": lambda: totals.word_count_job(feed, output),
         "titles": lambda: totals.title_score_job(feed, output, data.lexicon),

@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon, Lexicon
 from quillgauge.operators.ranking import first_n, numbered
 from quillgauge.operators.relational import select_fields
 from quillgauge.sources.delivery import Delivery, cell
-from quillgauge.sources.quoted_csv import read_columns
+from quillgauge.sources.quoted_csv import read_columns, read_identified
 from quillgauge.sources.schemas import REQUIRED_COLUMNS, header_name
 
 
@@ -18,7 +18,7 @@ def read_table(
 ) -> DataFrame:
     """Columns of a Parquet table, if the path ends in `.parquet`, or else of cleaned CSV; all rows or the first few."""
     ordered = ordered or limit is not None
-    if path.rstrip("/").endswith(".parquet"):
+    if _is_parquet(path):
         rows = select_fields(spark.read.parquet(path), {"row_id": "row_id", **columns} if ordered else columns, path)
     else:
         rows = read_columns(spark, path, columns, ordered)
@@ -32,6 +32,13 @@ def read_dataset(
     return read_table(spark, path, {name: name for name in (*REQUIRED_COLUMNS[dataset], *more)}, limit, ordered)
 
 
+def read_arrivals(spark: SparkSession, path: str, *columns: str) -> DataFrame:
+    """Columns of Parquet or cleaned CSV, with what lets a stored table recognise each row when it is offered again."""
+    if _is_parquet(path):
+        return read_table(spark, path, {name: name for name in columns}, ordered=True)
+    return read_identified(spark, path, columns)
+
+
 def read_raw_column(
     spark: SparkSession, path: str, name: str, source: str | int, limit: int | None = None
 ) -> DataFrame:
@@ -45,7 +52,11 @@ def read_raw_column(
     return values.select(name)
 
 
-def read_lexicon(spark: SparkSession, path: str | None) -> Lexicon:
+def read_lexicon(spark: SparkSession, path: str | None) -> AnyLexicon:
     if path is None:
         return DEFAULT_LEXICON
     return Lexicon.from_table(read_table(spark, path, {"word": "word", "polarity": "polarity"}))
+
+
+def _is_parquet(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")

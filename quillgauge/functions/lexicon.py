@@ -1,4 +1,8 @@
-"""The sentiment lexicon, and the expressions that find its words in a text."""
+"""The sentiment lexicon, and how its words are found in texts.
+
+A `Lexicon` is compiled into the plan, and searches a text where it lies. A `LexiconTable` stays a table of any
+size, to which the tokens are joined. Operators take either, and give the same results.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,9 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgauge.functions.basics import ColumnOrName, literal_array, matches
+from quillgauge.functions.basics import ColumnOrName, literal_array, matches, once
+from quillgauge.functions.tokens import tokenize
+from quillgauge.operators.relational import skew_join
 
 # The default sentiment words.
 POSITIVE_WORDS = """
@@ -23,7 +29,7 @@ NEGATIVE_WORDS = """
     mediocre failure failed useless boring waste dislike hate dreadful lousy
 """.split()
 
-# A lexicon travels to every task as part of the plan, so its size is checked.
+# A compiled lexicon travels to every task, so a table of more words than this stays a table.
 MAX_WORDS = 20_000
 
 # Their lower cases are "k", and "i" followed by a combining dot.
@@ -43,8 +49,6 @@ class Lexicon:
     unscored: tuple[tuple[str, str], ...] = ()
 
     def __post_init__(self) -> None:
-        if len(self.entries) > MAX_WORDS:
-            raise ValueError(f"A lexicon may hold at most {MAX_WORDS} words")
         if len(set(self.words)) < len(self.words):
             raise ValueError("A lexicon may list each word only once")
 
@@ -59,9 +63,11 @@ class Lexicon:
         return [word for word, _ in self.entries]
 
     @classmethod
-    def from_table(cls, table: DataFrame) -> Lexicon:
-        """Load a table of `word` and `polarity`."""
+    def from_table(cls, table: DataFrame) -> AnyLexicon:
+        """Load a table of `word` and `polarity`, or leave it a `LexiconTable` if it is too large to compile."""
         rows = table.select("word", "polarity").take(MAX_WORDS + 1)
+        if len(rows) > MAX_WORDS:
+            return LexiconTable(table)
         if any(None in tuple(row) for row in rows):
             raise ValueError("Every lexicon entry needs a word and a polarity")
         entries = sorted(map(tuple, rows))
@@ -81,8 +87,31 @@ class Lexicon:
         """A short text that differs between lexicons."""
         return hashlib.sha256(repr(sorted(self.entries)).encode()).hexdigest()[:16]
 
-    def to_array(self) -> Column:
-        return literal_array(self.words)
+    def with_polarity(self, rows: DataFrame) -> DataFrame:
+        """Add the `polarity` of each row's `word`; null if the lexicon lacks it."""
+        polarity = F.lit(None).cast("string")
+        for name, entries in groupby(sorted(self.entries, key=lambda entry: entry[1]), key=lambda entry: entry[1]):
+            polarity = F.when(F.col("word").isin(*(word for word, _ in entries)), name).otherwise(polarity)
+        return rows.withColumn("polarity", polarity)
+
+    def with_hits(self, rows: DataFrame, text: str) -> DataFrame:
+        """Add each text's positive and negative hits as `pos` and `neg`."""
+        scanned = rows.withColumn("_hits", once(self.signed_hits(text)))
+        pos = F.size(F.array_remove("_hits", "")).cast("bigint")
+        return scanned.withColumns({"pos": pos, "neg": F.size("_hits") - pos}).drop("_hits")
+
+    def summands(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each row as one or more whose `n_texts`, `pos` and `neg` add up to its own. This works on streams too."""
+        return self.with_hits(rows, text).withColumn("n_texts", F.lit(1))
+
+    def hit_rows(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each row once per hit, with the `word` and its `polarity`, and once more with nulls."""
+        hits = rows.withColumn("word", F.explode(_and_null(self.hits(text))))
+        return self.with_polarity(hits.withColumn("word", F.lower("word")))
+
+    def words_within(self, rows: DataFrame, text: str) -> DataFrame:
+        """Each row once per `word` that is a substring of its text."""
+        return rows.withColumn("word", F.explode(F.filter(literal_array(self.words), lambda w: F.contains(text, w))))
 
     def hits(self, text: ColumnOrName) -> Column:
         """The text's hits in order and in the text's own case; empty for null text."""
@@ -113,9 +142,55 @@ class Lexicon:
         return matches(padded, pattern.replace("k", f"[k{_KELVIN}]"), 1)
 
 
+class LexiconTable:
+    """A table of `word` and `polarity`, with the operations on rows that a `Lexicon` has."""
+
+    def __init__(self, table: DataFrame):
+        self._table = table.select("word", "polarity")
+        n_rows, n_words, n_polarities = table.agg(F.count("*"), F.count_distinct("word"), F.count("polarity")).first()
+        if not n_rows == n_words == n_polarities:
+            raise ValueError("A lexicon may list each word only once, and every entry needs a word and a polarity")
+
+    def to_table(self, spark: SparkSession) -> DataFrame:
+        return self._table
+
+    def digest(self) -> str:
+        return f"{(self._table.agg(F.bit_xor(F.xxhash64('word', 'polarity'))).first()[0] or 0) % 2**64:016x}"
+
+    def with_polarity(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, self._table, "word", "left")
+
+    def with_hits(self, rows: DataFrame, text: str) -> DataFrame:
+        digested = rows.withColumn("_digest", F.unhex(F.sha2(F.concat_ws("", text), 256)))
+        per_copy = (F.expr(f"sum({name}) div sum(n_texts)").alias(name) for name in ("pos", "neg"))
+        counts = self.summands(digested.select("_digest", text), text).groupBy("_digest").agg(*per_copy)
+        return skew_join(digested, counts, "_digest").drop("_digest")
+
+    def summands(self, rows: DataFrame, text: str) -> DataFrame:
+        kinds = {"n_texts": None, "pos": "positive", "neg": "negative"}
+        ones = {name: F.col("polarity").eqNullSafe(polarity).cast("bigint") for name, polarity in kinds.items()}
+        return self.hit_rows(rows, text).withColumns(ones).drop("word", "polarity")
+
+    def hit_rows(self, rows: DataFrame, text: str) -> DataFrame:
+        tokens = rows.withColumn("word", F.explode(_and_null(tokenize(F.concat_ws("", text)))))
+        return self.with_polarity(tokens).where(F.col("word").isNull() | F.col("polarity").isNotNull())
+
+    def words_within(self, rows: DataFrame, text: str) -> DataFrame:
+        lengths = [length for (length,) in self._table.select(F.length("word")).distinct().collect()]
+        substrings = (matches(text, f"(?s)(?=(.{{{length}}}))", 1) for length in lengths or [0])
+        candidates = rows.withColumn("word", F.explode(F.array_distinct(F.concat(*substrings))))
+        return skew_join(candidates, self._table, "word", "left_semi")
+
+
+AnyLexicon = Lexicon | LexiconTable
+
 DEFAULT_LEXICON = Lexicon(tuple(POSITIVE_WORDS), tuple(NEGATIVE_WORDS))
 
 
+def _and_null(words: Column) -> Column:
+    return F.array_append(words, F.lit(None).cast("string"))
+
+
 def _possible_tokens(words: Iterable[str]) -> list[str]:
     return sorted(word for word in words if re.fullmatch("[a-z0-9_]+", word))
 

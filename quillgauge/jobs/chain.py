@@ -1,62 +1,74 @@
 """The whole chain from raw files to the match summary, in stored stages from which a stopped run resumes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
-from quillgauge.jobs.cleaning import store_dataset
-from quillgauge.jobs.labelling import SUMMARY_SCHEMA, publish_labels, publish_matches, publish_summary
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
+from quillgauge.jobs.cleaning import report_left_out, store_dataset
+from quillgauge.jobs.labelling import SUMMARY_SCHEMA, publish_labels, publish_matches
 from quillgauge.jobs.outcome import Outcome, finished, log
 from quillgauge.operators.authors import classify_authors
-from quillgauge.operators.deliveries import header_names
-from quillgauge.operators.matching import match_summary
+from quillgauge.operators.deliveries import header_names, record_outcomes
 from quillgauge.sources.delivery import Delivery
-from quillgauge.sources.quoted_csv import read_columns, read_csv
+from quillgauge.sources.quoted_csv import read_columns, read_csv, write_csv
 from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS
 from quillgauge.sources.storage import Location, fingerprint, save
-from quillgauge.sources.text_files import read_label_lists
 
 
 def run_chain(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    lexicon: Lexicon = DEFAULT_LEXICON,
-    read_delivery: Callable[[SparkSession, str], Delivery] = Delivery.from_folder,
+    spark: SparkSession, source: str | Mapping[str, str], output: str, lexicon: AnyLexicon = DEFAULT_LEXICON
 ) -> Outcome:
-    """Clean the files in `source`, label the authors, match them and summarize, all below `output`.
+    """`run_delivery` for a file or folder per dataset, or for one folder whose files are named after their datasets.
 
-    Files that lack a required column are left out and listed in `<output>/left_out`. Each stage reads only
-    what earlier stages stored.
+    It stops if a dataset has no usable file, since the report would look right and be wrong.
+    """
+
+    def read() -> Delivery:
+        raw = Delivery.from_folder(spark, source) if isinstance(source, str) else Delivery.from_datasets(spark, source)
+        delivery = raw.stored()
+        found = {row.dataset for row in delivery.of(*DATASETS).accepted().files.select("dataset").distinct().collect()}
+        if lacking := [dataset for dataset in DATASETS if dataset not in found]:
+            left_out = report_left_out(delivery.left_out())
+            raise ValueError(f"There is no usable file of {' or '.join(lacking)}. {left_out or ''}")
+        return delivery
+
+    paths = [source] if isinstance(source, str) else [source[dataset] for dataset in sorted(source)]
+    return run_delivery(spark, read, "".join(fingerprint(spark, path) for path in paths), output, lexicon)
+
+
+def run_delivery(
+    spark: SparkSession, read: Callable[[], Delivery], inputs: str, output: str, lexicon: AnyLexicon
+) -> Outcome:
+    """Clean a delivery, label the authors, match them and summarize, all below `output`.
+
+    `inputs` is the delivery's fingerprint. `<output>/left_out` lists the files that couldn't be used, and
+    `<output>/outcomes` accounts for every record. Labelling and matching read only what earlier stages stored.
     """
-    lists = f"{output}/lists"
     # Opened on first use, so that a run which resumes after cleaning doesn't touch the raw files.
-    delivery = cache(lambda: read_delivery(spark, source))
+    delivery = cache(read)
     headers = cache(lambda: header_names(delivery().accepted()))
 
+    def check() -> None:
+        save(delivery().left_out(), f"{output}/left_out")
+        write_csv(record_outcomes(delivery()), f"{output}/outcomes")
+
     def clean(dataset: str) -> None:
         store_dataset(delivery().accepted(), dataset, headers()[dataset], f"{output}/clean/{dataset}")
 
     def cleaned(dataset: str) -> DataFrame:
         return read_columns(spark, f"{output}/clean/{dataset}", REQUIRED_COLUMNS[dataset])
 
-    def summarize() -> None:
-        publish_summary(match_summary(read_label_lists(spark, lists), cleaned("profiles")), output)
-
     stages = {
-        "check": lambda: save(delivery().refused_files(), f"{output}/left_out"),
+        "check": check,
         **{f"clean-{dataset}": partial(clean, dataset) for dataset in DATASETS},
         "classify": lambda: publish_labels(classify_authors(cleaned("books"), cleaned("reviews"), lexicon), output),
-        "match": lambda: publish_matches(lists, cleaned("profiles"), output),
-        "summarize": summarize,
+        "match": lambda: publish_matches(f"{output}/lists", cleaned("profiles"), output),
     }
-    ran = run_stages(Location(spark, output) / "progress", fingerprint(spark, source) + lexicon.digest(), stages)
-    left_out = spark.read.parquet(f"{output}/left_out")
-    examples = dict(left_out.select("file_name", "missing").orderBy("file_name").take(10))
+    ran = run_stages(Location(spark, output) / "progress", inputs + lexicon.digest(), stages)
     summary = read_csv(spark, f"{output}/summary", SUMMARY_SCHEMA)
-    return finished("run chain", summary, stages_run=ran, n_files_left_out=left_out.count(), left_out_for=examples)
+    return finished("run chain", summary, stages_run=ran, **report_left_out(spark.read.parquet(f"{output}/left_out")))
 
 
 def run_stages(progress: Location, inputs: str, stages: dict[str, Callable[[], object]]) -> list[str]:

@@ -25,20 +25,31 @@ def clean_files(
 ) -> Outcome:
     """Clean raw files into one folder `<output>/<dataset>` each, and report the kept and skipped records.
 
+    The files are read and parsed once. Those that fit no dataset are listed in `<output>/left_out` and reported.
     `keep_order` sorts the records by file name and number, for later jobs that take the first or the last rows.
     """
+    delivery = delivery.stored()
     headers = deliveries.header_names(delivery)
+    reason = deliveries.why_not_cleaned(headers)
+    left_out = report_left_out(save(delivery.left_out(reason), f"{output}/left_out"))
+    fitting = delivery.where(reason.isNull())
     if keep_order:
-        delivery = replace(delivery, records=delivery.records.orderBy("file_name", "record_no"))
-    counts = {name: store_dataset(delivery, name, headers[name], f"{output}/{name}") for name in datasets}
-    return finished("clean files", deliveries.clean_records(delivery), **counts)
+        fitting = replace(fitting, rows=fitting.rows.orderBy("file_name", "record_no"))
+    counts = {name: store_dataset(fitting, name, headers[name], f"{output}/{name}") for name in datasets}
+    return finished("clean files", deliveries.clean_records(delivery), **counts, **left_out)
+
+
+def report_left_out(left_out: DataFrame) -> dict:
+    """How many files were left out, and why for the first ten; nothing if there are none."""
+    examples = dict(left_out.select("file_name", "reason").orderBy("file_name").take(10))
+    return {"n_files_left_out": left_out.count(), "left_out_for": examples} if examples else {}
 
 
 def store_dataset(delivery: Delivery, dataset: str, headers: list[str], path: str) -> dict[str, int]:
     """Write one dataset's cleaned records under the given header names; return how many were kept and skipped."""
 
     def write(records: DataFrame) -> None:
-        write_csv(deliveries.clean_dataset(replace(delivery, records=records), dataset, headers), path)
+        write_csv(deliveries.clean_dataset(replace(delivery, rows=records), dataset, headers), path)
 
     return count_while(delivery.of(dataset).records, write, kept=F.count_if(is_kept()), skipped=F.count_if(~is_kept()))
 

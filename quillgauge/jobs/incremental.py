@@ -1,22 +1,24 @@
 """Stored tables that take in new data without reading the old again. A rerun adds nothing twice."""
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.scores import sentiment_score
 from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.operators.authors import author_scores, label_changes, relabel, with_label
 from quillgauge.operators.catalogue import credit_counts, latest_per_title
 from quillgauge.operators.deliveries import usable_records
 from quillgauge.operators.estimates import merge_word_sketches, vocabulary_growth, yearly_word_sketches
-from quillgauge.operators.ranking import in_ranges
+from quillgauge.operators.ranking import in_ranges, running_totals
 from quillgauge.operators.relational import skew_join, union_all
 from quillgauge.operators.sentiment import title_counts, with_score
 from quillgauge.operators.words import merge_counts, most_frequent, word_counts
 from quillgauge.sources.delivery import Delivery
+from quillgauge.sources.storage import materialize
 from quillgauge.sources.store import Batch, Store, Table, add_up, upsert
 
 WORD_COUNTS = Table("words", "word string, n bigint", merge_counts)
@@ -29,48 +31,40 @@ TITLE_COUNTS = Table(
 CREDITS = Table("credits", "title string, author string, n_credits bigint", add_up("title", "author"))
 AUTHORS = Table("authors", "author string, score double, n_books bigint, label string", upsert("author"))
 YEAR_SKETCHES = Table("years", "review_year int, n_tokens bigint, sketch binary", merge_word_sketches)
-MERGED_FILES = Table("files", "file_id bigint, file_name string")
+MERGED_FILES = Table("files", "identity bigint, file_name string")
+MERGED_ROWS = Table("rows", "row_key struct<high: bigint, low: bigint>")
 
 _INITIAL_LOAD = "initial"
 
 
-def merge_word_batches(
-    spark: SparkSession, batches: Mapping[str, DataFrame], output: str, rule: str = "unicode"
-) -> Outcome:
-    """Count each named batch of reviews, unless it has been before, into a stored table; report the top ten words."""
-    words = _merge(Store(spark, output, WORD_COUNTS), WORD_COUNTS, batches, lambda rows: word_counts(rows, rule))
-    top_ten = {row.word: row.n for row in sorted(most_frequent(words).collect())}
-    return finished("merge word counts", words, top=top_ten)
-
-
 def merge_word_counts(reviews: DataFrame, output: str, n_batches: int = 3, rule: str = "unicode") -> Outcome:
-    """`merge_word_batches` for a growing table: its batches are the rows beyond the last `row_id` merged so far."""
-    spark, row_id = reviews.sparkSession, F.col("row_id")
-    if merged := Store(spark, output).applied():
-        reviews = reviews.where(row_id > int(merged[-1]))
-    batches = {str(last_id): rows for last_id, rows in in_ranges(reviews, row_id, n_batches).items()}
-    return merge_word_batches(spark, batches, output, rule)
+    """Count, batch by batch, the reviews that aren't yet merged into a stored table; report the top ten words.
 
-
-def upsert_book_batches(spark: SparkSession, batches: Mapping[str, DataFrame], output: str) -> DataFrame:
-    """Apply named batches of catalogue rows, in any order, to a stored table of each title's last usable row."""
-    return _merge(Store(spark, output, LATEST_BOOKS), LATEST_BOOKS, batches, latest_per_title)
+    See `_merge_new_rows` for when a row is the same as an earlier one.
+    """
+    words = _merge_new_rows(reviews, ["review_text"], output, WORD_COUNTS, n_batches, partial(word_counts, rule=rule))
+    top_ten = {row.word: row.n for row in sorted(most_frequent(words).collect())}
+    return finished("merge word counts", words, top=top_ten)
 
 
 def upsert_books(books: DataFrame, output: str, n_batches: int = 3) -> DataFrame:
-    """`upsert_book_batches` for ranges of `row_id`. A rerun with the same ids resumes; other rows are applied anew."""
-    ids = books.agg(F.bit_xor(F.xxhash64("row_id"))).first()[0]
-    batches = {f"{ids}.{last_id}": rows for last_id, rows in in_ranges(books, F.col("row_id"), n_batches).items()}
-    return upsert_book_batches(books.sparkSession, batches, output)
+    """Apply, batch by batch, the new catalogue rows to a stored table of each title's usable row of greatest `row_id`.
+
+    See `_merge_new_rows` for when a row is new, and for the ids of rows that come without.
+    """
+    return _merge_new_rows(books, ["title", "authors", "categories"], output, LATEST_BOOKS, n_batches, latest_per_title)
 
 
 def track_vocabulary(spark: SparkSession, batches: Mapping[str, DataFrame], output: str) -> DataFrame:
     """Merge named batches of reviews into one stored word sketch per year, and estimate the vocabulary's growth."""
-    return vocabulary_growth(_merge(Store(spark, output, YEAR_SKETCHES), YEAR_SKETCHES, batches, yearly_word_sketches))
+    store = Store(spark, output, YEAR_SKETCHES)
+    for name, reviews in batches.items():
+        store.apply(name, Batch.add, YEAR_SKETCHES, yearly_word_sketches(reviews))
+    return vocabulary_growth(store.read(YEAR_SKETCHES))
 
 
 def merge_delivered_reviews(
-    reviews: DataFrame, delivery: Delivery, output: str, lexicon: Lexicon = DEFAULT_LEXICON
+    reviews: DataFrame, delivery: Delivery, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON
 ) -> DataFrame:
     """Merge delivered review files into stored title counts, and say of each title what deliveries did to it.
 
@@ -90,7 +84,7 @@ def author_store(spark: SparkSession, path: str) -> Store:
 
 
 def relabel_after_delivery(
-    books: DataFrame, reviews: DataFrame, delivery: Delivery, output: str, lexicon: Lexicon = DEFAULT_LEXICON
+    books: DataFrame, reviews: DataFrame, delivery: Delivery, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON
 ) -> DataFrame:
     """Update stored author labels with delivered reviews and books; return whom the last delivery added or relabelled.
 
@@ -116,26 +110,60 @@ def relabel_after_delivery(
     return label_changes(old, store.read(AUTHORS))
 
 
-def _add_reviews(batch: Batch, files: Delivery, lexicon: Lexicon) -> DataFrame:
+def _add_reviews(batch: Batch, files: Delivery, lexicon: AnyLexicon) -> DataFrame:
     counts = title_counts(usable_records(files, "reviews"), lexicon)
     return batch.add(TITLE_COUNTS, counts.withColumn("n_delivered", F.col("n_reviews")))
 
 
-def _merge(
-    store: Store, table: Table, batches: Mapping[str, DataFrame], summarize: Callable[[DataFrame], DataFrame]
+def _merge_new_rows(
+    rows: DataFrame,
+    content: list[str],
+    output: str,
+    table: Table,
+    n_batches: int,
+    summarize: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    for name, rows in batches.items():
-        store.apply(name, Batch.add, table, summarize(rows))
+    """Add the summaries of the rows that aren't recorded as merged, and record them in the same batches.
+
+    A row is known by its `content` and `row_id`. Rows without an id need a `file_name`, that file's `identity` and a
+    `record_no` instead. They are numbered on from the rows merged so far, so a later delivery has greater ids.
+    """
+    store = Store(rows.sparkSession, output, table, MERGED_ROWS)
+
+    def add(batch: Batch, part: DataFrame) -> None:
+        batch.add(table, summarize(part))
+        batch.add(MERGED_ROWS, part.select("row_key"))
+
+    origin = ["row_id"] if "row_id" in rows.columns else ["file_name", "identity", "record_no"]
+    halves = (F.xxhash64(F.lit(half), *origin, *content).alias(half) for half in ("high", "low"))
+    keyed, merged = rows.select(*origin, *content, F.struct(*halves).alias("row_key")), store.read(MERGED_ROWS)
+    # Once stored, the keys seen before have a known size. If they are few, no text is shuffled.
+    new = keyed.join(materialize(keyed.select("row_key").join(merged, "row_key", "left_semi")), "row_key", "left_anti")
+    if "row_id" not in origin:
+        new = _numbered_on(new, merged.count())
+    for part in in_ranges(new, F.col("row_id"), n_batches).values():
+        store.apply(f"rows-{len(store.applied())}", add, part)
     return store.read(table)
 
 
+def _numbered_on(rows: DataFrame, last_id: int) -> DataFrame:
+    """Add a `row_id` after `last_id`, file by file. Of each file, the rows must be all from some record on."""
+    filed = rows.withColumn("file", F.struct("file_name", "identity"))
+    files = filed.groupBy("file").agg(F.count("*").alias("n"), F.max("record_no").alias("last"))
+    shift = last_id + F.col("total") - F.col("last")
+    shifts = materialize(running_totals(files, "file", "n").select("file", shift.alias("shift")))
+    return filed.join(shifts, "file").withColumn("row_id", F.col("record_no") + F.col("shift"))
+
+
 def _apply_new_files(store: Store, delivery: Delivery, write: Callable[[Batch, Delivery], object]) -> None:
-    """Apply the files that aren't recorded as merged, and record them in the same batch."""
+    """Apply one file for each identity that isn't recorded as merged, and record those in the same batch."""
 
     def write_and_record(batch: Batch) -> None:
-        batch.add(MERGED_FILES, new.files.select("file_id", "file_name"))
-        write(batch, new)
+        batch.add(MERGED_FILES, new.select("identity", "file_name"))
+        write(batch, delivery.without(offered.join(new, "file_id", "left_anti")))
 
-    new = delivery.without(store.read(MERGED_FILES))
-    if not new.files.isEmpty():
+    offered = materialize(delivery.files.select("file_id", "file_name").join(delivery.identify(), "file_id"))
+    firsts = offered.groupBy("identity").agg(F.min(F.struct("file_name", "file_id")).alias("file"))
+    new = materialize(firsts.join(store.read(MERGED_FILES), "identity", "left_anti").select("identity", "file.*"))
+    if not new.isEmpty():
         store.apply(f"delivery-{len(store.applied())}", write_and_record)

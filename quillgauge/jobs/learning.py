@@ -3,13 +3,13 @@
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.models import categories, stars
 from quillgauge.sources.storage import save
 
 
-def learn_lexicon(reviews: DataFrame, output: str, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def learn_lexicon(reviews: DataFrame, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """Learn word weights from the stars into `<output>/word_weights`."""
     return save(stars.learn_word_weights(reviews, lexicon), f"{output}/word_weights")
 

@@ -29,7 +29,7 @@ def category_examples(books: DataFrame) -> DataFrame:
     """The described books with their first `category`, their distinct `words`, and whether they are `held_out`.
 
     Rows are held out title by title in a random order, so that no edition of a test book is learned from. A
-    title that would make up a fifth of the test or more is always learned from, lest it decide the result alone.
+    title that would make up a fifth of the test or more is held out only if the smaller ones don't suffice.
     """
     described = materialize(
         books.where(has_text("description")).select(
@@ -44,13 +44,24 @@ def category_examples(books: DataFrame) -> DataFrame:
     n_wanted = HELD_OUT_SHARE * n_rows
     # There is room for at most 25 titles of this size.
     large = dict(categorized.groupBy("title_key").count().where(F.col("count") > max(n_wanted / 5, 1)).collect())
-    is_eligible, draw = ~F.col("title_key").isin(*large), uniform("title_key")
-    share = min(n_wanted / max(n_rows - sum(large.values()), 1), 0.8)
-    cutoff = categorized.where(is_eligible).agg(F.percentile_approx(draw, share)).first()[0] or 0.0
-    held_out = F.col("category").isNotNull() & is_eligible & (draw < cutoff)
+    n_small = n_rows - sum(large.values())
+    chosen = _fewest_rows_to_reach(large, n_wanted, n_small)
+    is_small, draw = ~F.col("title_key").isin(*large), uniform("title_key")
+    share = (n_wanted - sum(map(large.get, chosen))) / max(n_small, 1)
+    cutoff = categorized.where(is_small).agg(F.percentile_approx(draw, share)).first()[0] if 0 < share < 1 else share
+    is_drawn = F.when(is_small, draw < (cutoff or 0.0)).otherwise(F.col("title_key").isin(*chosen))
+    held_out = F.col("category").isNotNull() & is_drawn
     return described.withColumn("held_out", held_out).drop("title_key")
 
 
+def _fewest_rows_to_reach(sizes: dict[int, int], wanted: float, spare: int) -> tuple[int, ...]:
+    """The titles whose rows, with up to `spare` others, come nearest to the `wanted` number."""
+    subsets = {0: ()}
+    for title, size in sorted(sizes.items()):
+        subsets = {n + size: (*titles, title) for n, titles in subsets.items() if n < wanted} | subsets
+    return subsets[min(subsets, key=lambda n: (max(n - wanted, wanted - spare - n, 0), n))]
+
+
 def fit_categories(examples: DataFrame) -> DataFrame:
     """The `weight` of each `word` for each `category` that it makes likelier: p * ln(p / the category's share)."""
     training = examples.where(F.col("category").isNotNull() & ~F.col("held_out"))

@@ -4,7 +4,7 @@
    profile also takes the key of a profile name one typing error away, if each is the other's only choice.
 2. Every profile id is a person. Credits go to the profile with their name key if there is just one.
 3. Where namesakes share a key, its credits are split into bodies of work, held together by a title, a
-   category or a leading co-author. Each goes to the namesake whose biography it fits best.
+   category or any co-author. Each goes to the namesake whose biography it fits best.
 4. No book goes to someone who was a small child when it appeared. Credits that find no profile make up one
    person per name key.
 
@@ -19,6 +19,7 @@ from quillgauge.functions.lists import list_names
 from quillgauge.functions.names import loose_key
 from quillgauge.functions.text import tidy
 from quillgauge.functions.tokens import tokenize
+from quillgauge.operators.coauthors import cohorts, team_key, team_members
 from quillgauge.operators.graphs import connected_components
 from quillgauge.operators.matching import named_profiles
 from quillgauge.operators.name_variants import one_edit_apart
@@ -83,17 +84,31 @@ def _people(profiles: DataFrame) -> DataFrame:
 
 
 def _credits(books: DataFrame) -> DataFrame:
-    """One row per catalogue row and distinct name, with the `clues` that can tie it to other rows."""
+    """One row per catalogue row and distinct name, with the `team` and the `clues` that can tie it to others."""
     listed = books.select(
         "row_id",
         _year("published_date").alias("year"),
-        F.array_append(list_names("categories"), tidy("title")).alias("clues"),
+        F.array_compact(F.array_append(list_names("categories"), tidy("title"))).alias("clues"),
         once(F.array_distinct(list_names("authors"))).alias("names"),
     )
-    credits = listed.withColumn("leads", F.slice("names", 1, 2)).withColumn("name", F.explode("names"))
-    coauthor = F.slice(F.array_remove("leads", F.col("name")), 1, 1)
-    clues = F.array_compact(F.concat("clues", coauthor))
-    return credits.select("row_id", "name", _name_key("name").alias("key"), "year", clues.alias("clues"))
+    team = F.when(F.size("names") > 1, team_key("names"))
+    credits = listed.withColumn("team", team).withColumn("name", F.explode("names"))
+    return credits.select("row_id", "name", _name_key("name").alias("key"), "year", "team", "clues")
+
+
+def _coauthor_links(credits: DataFrame, books: DataFrame) -> DataFrame:
+    """Links from each credit to its team, and from there to the co-authors who are in other teams too.
+
+    Co-authors who are in exactly the same teams are one node, so a long list of names gives few links.
+    """
+    members = materialize(team_members(books))
+    recurring = skew_join(members, cohorts(members).where("n_teams > 1"), "author").groupBy("team", "cohort")
+    others = recurring.agg(F.count("*").alias("n_authors"), F.min("author").alias("author"))
+    in_teams = credits.where(F.col("team").isNotNull())
+    met = skew_join(in_teams.select("team", "name", "wanted").distinct(), others, "team")
+    team = F.concat_ws("\n", F.lit("team"), "wanted", F.hex("team"))
+    coauthor = F.concat_ws("\n", F.lit("with"), "wanted", "cohort")
+    return in_teams.select("node", team).union(met.where("n_authors > 1 OR author != name").select(team, coauthor))
 
 
 def _typos(credits: DataFrame, people: DataFrame) -> DataFrame:
@@ -112,7 +127,8 @@ def _fit_to_namesakes(credits: DataFrame, books: DataFrame, people: DataFrame) -
     clue_links = nodes.select("node", "wanted", F.explode("clues").alias("clue")).select(
         F.col("node").alias("a"), F.concat_ws("\n", F.lit("clue"), "wanted", "clue").alias("b")
     )
-    works = materialize(connected_components(nodes.select("row_id", "name", "wanted", "node"), clue_links))
+    links = clue_links.union(_coauthor_links(nodes, books))
+    works = materialize(connected_components(nodes.select("row_id", "name", "wanted", "node"), links))
     blurbs = books.select("row_id", F.concat_ws(" ", "title", "description", "categories").alias("blurb"))
     work_terms = works.join(blurbs, "row_id").select("component", "wanted", F.explode(_terms("blurb")).alias("term"))
     best = (

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import once
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.tokens import tokenize
 from quillgauge.models.stars import learn_word_weights
 from quillgauge.operators.ranking import top_per_group
@@ -46,7 +46,7 @@ def word_vectors(reviews: DataFrame, min_count: int) -> DataFrame:
 
 
 def lexicon_neighbours(
-    reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, k: int = 10, min_count: int = 20
+    reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON, k: int = 10, min_count: int = 20
 ) -> DataFrame:
     """For each lexicon word, the `k` words outside the lexicon of greatest cosine `similarity`.
 
@@ -57,8 +57,9 @@ def lexicon_neighbours(
     lengths = vectors.groupBy("word").agg(F.sqrt(F.sum(F.col("value") ** 2)).alias("length"))
     scaled = F.col("value") / F.col("length")
     units = skew_join(vectors, lengths, "word").select("word", "context", scaled.alias("value"))
-    known = units.join(F.broadcast(lexicon.to_table(reviews.sparkSession)), "word")
-    others = units.where(~F.col("word").isin(*lexicon.words)).toDF("neighbour", "context", "other_value")
+    known = units.join(lexicon.to_table(reviews.sparkSession), "word")
+    unknown = units.join(lexicon.to_table(reviews.sparkSession), "word", "left_anti")
+    others = unknown.toDF("neighbour", "context", "other_value")
     # Each entry meets at most one entry per lexicon word.
     similar = (
         skew_join(others, known, "context")

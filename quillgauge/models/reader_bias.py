@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.operators.linear import solve
 from quillgauge.operators.relational import skew_join
 from quillgauge.operators.sentiment import titled_reviews, with_hits
@@ -14,7 +14,7 @@ _SMALLEST_SHARE = 1e-6
 
 
 def adjusted_title_shares(
-    reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, penalty: float = 10.0, tolerance: float = 5e-4
+    reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON, penalty: float = 10.0, tolerance: float = 5e-4
 ) -> DataFrame:
     """Each title's `mean_share` of positive hits per review, and its `adjusted_share`.
 

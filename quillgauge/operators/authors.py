@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import sum_or_zero
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.scores import exact, label_counts, label_of, mean_score
 from quillgauge.operators.catalogue import credits_of, distinct_authors, latest_per_title
 from quillgauge.operators.relational import require_columns, skew_join, union_all
@@ -43,7 +43,7 @@ def with_label(scores: DataFrame, column: str = "score") -> DataFrame:
 def classify_authors(
     books: DataFrame,
     reviews: DataFrame,
-    lexicon: Lexicon = DEFAULT_LEXICON,
+    lexicon: AnyLexicon = DEFAULT_LEXICON,
     list_rule: str = "literal",
     skip_hitless: bool = False,
     latest_only: bool = False,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import once
@@ -18,38 +18,52 @@ from quillgauge.operators.relational import skew_join, union_all
 from quillgauge.sources.storage import checkpoint, materialize, save, scratch_folder
 
 DAMPING = 0.85
-# The pairs within a team of more names than this are never listed.
+# The pairs within a team of more cohorts than this are never listed.
 LARGE_TEAM = 500
 # Spread scores within this distance of 0 are neutral.
 NEUTRAL_MARGIN = 1e-9
 
 
+def team_key(names: str) -> Column:
+    """A key for a set of distinct names. Tidied names hold no line break, so different sets give different texts."""
+    return F.unhex(F.sha2(F.array_join(F.sort_array(names), "\n"), 256))
+
+
 def team_members(books: DataFrame) -> DataFrame:
-    """One row per `author` of each `team`, a distinct set of two or more names, with the team's `size`."""
-    lists = books.select(once(F.sort_array(F.array_distinct(list_names("authors")))).alias("names"))
-    # Tidied names hold no line break, so different sets give different texts.
-    team = F.unhex(F.sha2(F.array_join("names", "\n"), 256))
-    teams = lists.where(F.size("names") > 1).select(team.alias("team"), F.size("names").alias("size"), "names")
-    return teams.select("team", "size", F.explode("names").alias("author")).distinct()
+    """One row per `author` of each `team`, a distinct set of two or more names."""
+    lists = books.select(once(F.array_distinct(list_names("authors"))).alias("names"))
+    teams = lists.where(F.size("names") > 1).select(team_key("names").alias("team"), "names")
+    return teams.select("team", F.explode("names").alias("author")).distinct()
+
+
+def cohorts(members: DataFrame) -> DataFrame:
+    """Each `author` with their `n_teams` and their `cohort`, which all authors in exactly the same teams share."""
+    return members.groupBy("author").agg(_key_of_teams().alias("cohort"), F.count("*").alias("n_teams"))
+
+
+def _key_of_teams() -> Column:
+    """A 128-bit key for a set of teams that takes no collecting of the set."""
+    return F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in (0, 1)))
 
 
 def _home_teams(members: DataFrame) -> DataFrame:
-    """Each `author` with their largest `team` and with all their large ones."""
-    largest = members.groupBy("author").agg(F.max(F.struct("size", "team")).alias("top")).select("author", "top.*")
+    """Each `cohort` with its largest `team` and with all its large ones."""
+    largest = members.groupBy("cohort").agg(F.max(F.struct("size", "team")).alias("top")).select("cohort", "top.*")
     is_large = F.col("size") > LARGE_TEAM
-    return union_all([largest.where(~is_large), members.where(is_large)]).select("author", "team")
+    return union_all([largest.where(~is_large), members.where(is_large)]).select("cohort", "team")
 
 
 @dataclass(frozen=True)
 class CoauthorGraph:
-    """Sums over each author's distinct co-authors, without listing the pairs within a team.
+    """Sums over each author's distinct co-authors, without listing pairs of authors.
 
-    An author's co-authors are the other people of their *home*, and whoever else they have worked with. The
-    home is their largest team together with all their large ones. It takes one sum, less the author's own
-    value, which all authors with that home share; so an anthology of a million names adds a million rows rather
-    than their square. Only the rest is kept as links, at most `LARGE_TEAM` of them per credit.
+    The authors of a cohort have the same co-authors but for themselves, so they are one node, and an anthology of a
+    million names that share no other book is a single row. A cohort's neighbours are those of its *home*, and whoever
+    else it has worked with. The home is its largest team together with all its large ones, and takes one sum for all
+    cohorts with that home. Only the rest is kept as links, at most `LARGE_TEAM` of them per cohort and team.
     """
 
+    authors: DataFrame
     homes: DataFrame
     residents: DataFrame
     links: DataFrame
@@ -57,32 +71,38 @@ class CoauthorGraph:
     @classmethod
     def of(cls, books: DataFrame, wanted: DataFrame | None = None) -> CoauthorGraph:
         """The whole graph, or just the part that the sums of the `wanted` authors need."""
-        members = materialize(team_members(books))
-        chosen = _home_teams(members if wanted is None else skew_join(members, wanted, "author", "left_semi"))
-        # A 128-bit key for a set of teams that takes no collecting of the set.
-        key = F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in (0, 1)))
-        homes = materialize(chosen.groupBy("author").agg(key.alias("home")))
-        home_teams = skew_join(chosen, homes, "author").select("home", "team").distinct()
-        teammates = members.select("team", F.col("author").alias("coauthor"))
-        residents = materialize(skew_join(teammates, home_teams, "team").select("home", "coauthor").distinct())
-
-        visits = skew_join(members.join(chosen, ["author", "team"], "left_anti"), homes, "author")
-        links = skew_join(visits, teammates, "team").join(residents, ["home", "coauthor"], "left_anti")
-        return cls(homes, residents, materialize(links.select("author", "coauthor").distinct()))
+        credited = materialize(team_members(books))
+        authors = materialize(cohorts(credited).drop("n_teams"))
+        members = skew_join(credited, authors, "author").select("team", "cohort").distinct()
+        members = materialize(skew_join(members, members.groupBy("team").agg(F.count("*").alias("size")), "team"))
+        needed = authors if wanted is None else authors.join(wanted, "author")
+        chosen = _home_teams(skew_join(members, needed.select("cohort").distinct(), "cohort"))
+        homes = materialize(chosen.groupBy("cohort").agg(_key_of_teams().alias("home")))
+        home_teams = skew_join(chosen, homes, "cohort").select("home", "team").distinct()
+        teammates = members.select("team", F.col("cohort").alias("neighbour"))
+        residents = materialize(skew_join(teammates, home_teams, "team").select("home", "neighbour").distinct())
+
+        visits = skew_join(members.join(chosen, ["cohort", "team"], "left_anti"), homes, "cohort")
+        links = skew_join(visits, teammates, "team").join(residents, ["home", "neighbour"], "left_anti")
+        return cls(authors, homes, residents, materialize(links.select("cohort", "neighbour").distinct()))
 
     def terms(self, values: DataFrame) -> DataFrame:
-        """Rows that add up, per `author`, to the sums of the co-authors' other columns in `values`."""
-        columns = [name for name in values.columns if name != "author"]
-        theirs = values.withColumnRenamed("author", "coauthor")
-        by_home = skew_join(self.residents, theirs, "coauthor").groupBy("home")
-        from_home = skew_join(self.homes, by_home.agg(*(F.sum(name).alias(name) for name in columns)), "home")
-        from_links = skew_join(self.links, theirs, "coauthor")
-        own = values.withColumns({name: -F.col(name) for name in columns})
-        return union_all(part.select("author", *columns) for part in (from_home, from_links, own))
+        """Rows that add up, per `cohort`, to the sums of the other columns over itself and its neighbours."""
+        theirs = values.withColumnRenamed("cohort", "neighbour")
+        by_home = _added_up(skew_join(self.residents, theirs, "neighbour").drop("neighbour"), "home")
+        parts = (skew_join(self.homes, by_home, "home"), skew_join(self.links, theirs, "neighbour"))
+        return union_all(part.select(*values.columns) for part in parts)
 
     def sums(self, values: DataFrame) -> DataFrame:
-        columns = [name for name in values.columns if name != "author"]
-        return self.terms(values).groupBy("author").agg(*(F.sum(name).alias(name) for name in columns))
+        """Per `author`, the sums of their co-authors' other columns."""
+        by_cohort = _added_up(values.join(self.authors, "author").drop("author"), "cohort")
+        around = skew_join(self.authors, _added_up(self.terms(by_cohort), "cohort"), "cohort").drop("cohort")
+        own = values.withColumns({name: -F.col(name) for name in values.columns if name != "author"})
+        return _added_up(around.unionByName(own), "author")
+
+
+def _added_up(rows: DataFrame, key: str) -> DataFrame:
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in rows.columns if name != key))
 
 
 def coauthor_groups(books: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -102,25 +122,29 @@ def coauthor_groups(books: DataFrame, labelled: DataFrame) -> DataFrame:
 def coauthor_rank(books: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Each author's `n_coauthors` and PageRank `centrality`, within a relative `tolerance` of the exact value.
 
-    In terms of centrality per co-author the PageRank equations are symmetric, so conjugate gradients solve
-    them in far fewer passes than power iteration. The inverse matrix has no negative entry; a residual below
-    `tolerance` times the right-hand side therefore bounds every author's relative error.
+    In terms of each cohort's total centrality per co-author the PageRank equations are symmetric, so conjugate
+    gradients solve them in far fewer passes than power iteration. The inverse matrix has no negative entry; a
+    residual below `tolerance` times the right-hand side therefore bounds every author's relative error.
     """
     base = round(1 - DAMPING, 12)
     graph = CoauthorGraph.of(books)
-    degrees = materialize(graph.sums(graph.homes.select("author", F.lit(1).alias("n_coauthors"))))
+    sizes = graph.authors.groupBy("cohort").agg(F.count("*").alias("size"))
+    degrees = graph.terms(sizes).groupBy("cohort").agg((F.sum("size") - 1).alias("n_coauthors"))
+    nodes = materialize(sizes.join(degrees, "cohort"))
+    size, n_coauthors = F.col("size"), F.col("n_coauthors")
 
     def off_diagonal(vector: DataFrame) -> DataFrame:
-        terms = graph.terms(vector.withColumnRenamed("node", "author"))
-        return terms.select(F.col("author").alias("node"), (F.col("value") * -DAMPING).alias("value"))
+        terms = graph.terms(vector.toDF("cohort", "value")).select("cohort", F.col("value") * -DAMPING)
+        return vector.withColumn("value", F.col("value") * DAMPING).union(terms)
 
+    diagonal = (n_coauthors - DAMPING * (size - 1)) / size
     shares = solve(
-        degrees.toDF("node", "diagonal").withColumn("target", F.lit(base)),
+        nodes.select("cohort", diagonal, F.lit(base)).toDF("node", "diagonal", "target"),
         off_diagonal,
         is_close=F.max(F.abs("residual")) <= tolerance * base,
     )
-    ranked = degrees.join(shares.withColumnRenamed("node", "author"), "author").select(
-        "author", "n_coauthors", (F.col("solution") * F.col("n_coauthors")).alias("centrality")
+    ranked = skew_join(graph.authors, nodes.join(shares.toDF("cohort", "solution"), "cohort"), "cohort").select(
+        "author", n_coauthors, (F.col("solution") / size * n_coauthors).alias("centrality")
     )
     return distinct_authors(books).join(ranked, "author", "left").fillna({"n_coauthors": 0, "centrality": base})
 
@@ -139,7 +163,8 @@ def spread_scores(books: DataFrame, labelled: DataFrame) -> DataFrame:
     previous = layer = authors.where(F.col("n_books") > 0).select("author", "score")
     for hops in count(1):
         offers = graph.sums(layer.select("author", exact("score").alias("total"), F.lit(1).alias("n")))
-        reached = offers.where(F.col("n") > 0).join(previous.union(layer), "author", "left_anti")
+        offered = offers.where(F.col("n") > 0).join(unreviewed, "author", "left_semi")
+        reached = offered.join(previous.union(layer), "author", "left_anti")
         scored = reached.select("author", mean_score("total", "n").alias("score"))
         previous, layer = layer, save(scored, f"{layers}/hops={hops}")
         if layer.isEmpty():

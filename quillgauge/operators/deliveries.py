@@ -2,17 +2,30 @@
 
 from collections import ChainMap
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quillgauge.functions.basics import literal_array
+from quillgauge.functions.lists import list_names
 from quillgauge.functions.text import has_text, to_number, to_whole_number
 from quillgauge.operators.cleaning import RULES, clean
-from quillgauge.operators.relational import union_all
-from quillgauge.sources.delivery import Delivery, cell, fault, is_kept, missing_columns, position_of, required_columns
-from quillgauge.sources.schemas import HEADER_NAMES, REQUIRED_COLUMNS, header_name
+from quillgauge.operators.relational import skew_join
+from quillgauge.sources.delivery import (
+    Delivery,
+    cell,
+    fault,
+    is_kept,
+    is_record,
+    missing_columns,
+    position_of,
+    required_columns,
+)
+from quillgauge.sources.schemas import DATASETS, HEADER_NAMES, REQUIRED_COLUMNS, header_name
+from quillgauge.sources.storage import materialize
 
 # The columns of the three datasets that cleaning rules or analyses refer to.
 CORE_COLUMNS = ("title", "review_score", "review_text", "authors", "categories", "author_name", "about")
+# The cleaned datasets have room for so many columns together. A file with further ones is set aside.
 MAX_COLUMNS = 2_000
 
 
@@ -27,11 +40,17 @@ def usable_records(delivery: Delivery, dataset: str) -> DataFrame:
 
 
 def header_names(delivery: Delivery) -> dict[str, list[str]]:
-    """For each known dataset, all names in its files' headers in their usual order, and the required ones."""
-    positions = delivery.of(*REQUIRED_COLUMNS).files.select("dataset", F.posexplode("header").alias("position", "name"))
-    found = positions.groupBy("dataset", "name").agg(F.avg("position").alias("position")).take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The headers hold more than {MAX_COLUMNS} different names; do some files lack a header?")
+    """For each known dataset, the names in its files' headers in their usual order, and the required ones.
+
+    If there isn't room for all, the names of usable files and then the commonest ones come first.
+    """
+    headed = delivery.of(*DATASETS).files.where(_has_header())
+    is_usable = (F.size(missing_columns()) == 0).alias("is_usable")
+    positions = headed.select("dataset", is_usable, F.posexplode("header").alias("position", "name"))
+    counted = positions.groupBy("dataset", "name").agg(
+        F.avg("position").alias("position"), F.count_if("is_usable").alias("n_usable"), F.count("*").alias("n")
+    )
+    found = counted.orderBy(F.desc("n_usable"), F.desc("n"), "position", "dataset", "name").take(MAX_COLUMNS)
     names: dict[str, list[str]] = {dataset: [] for dataset in REQUIRED_COLUMNS}
     for row in sorted(found, key=lambda row: (row.position, row.name)):
         names[row.dataset].append(row.name)
@@ -41,6 +60,16 @@ def header_names(delivery: Delivery) -> dict[str, list[str]]:
     }
 
 
+def why_not_cleaned(headers: dict[str, list[str]]) -> Column:
+    """Why a file's records have no place in the cleaned datasets with these `header_names`; null if they have."""
+    own_headers = F.coalesce(*(F.when(F.col("dataset") == name, literal_array(own)) for name, own in headers.items()))
+    return (
+        F.when(~F.col("dataset").isin(*headers), "unassigned")
+        .when((F.size("header") > 0) & ~_has_header(), "no_header")
+        .when(F.size(F.array_except("header", own_headers)) > 0, "too_many_columns")
+    )
+
+
 def clean_dataset(delivery: Delivery, dataset: str, headers: list[str]) -> DataFrame:
     """The kept records of one dataset, cleaned, with one column for each of the header names."""
     columns = _distinct_in_any_case(headers)
@@ -77,21 +106,69 @@ def bad_records(delivery: Delivery) -> DataFrame:
 
 def record_counts(delivery: Delivery, has_header: bool = True) -> DataFrame:
     """Files and records per dataset. A record that spans lines counts once, and faulty records count too."""
-    first_record = F.lit(0) if has_header else (F.size("header") > 0).cast("int")
-    files = delivery.files.select("dataset", F.lit(1).alias("files"), first_record.alias("records"))
-    records = delivery.records.select("dataset", F.lit(1).alias("records"))
-    counted = union_all([files, records]).groupBy("dataset")
-    return counted.agg(F.sum("files").alias("n_files"), F.sum("records").alias("n_records"))
+    return delivery.rows.groupBy("dataset").agg(
+        F.count_if(~is_record()).alias("n_files"), F.count_if(_is_counted(has_header)).alias("n_records")
+    )
+
+
+def file_record_counts(delivery: Delivery, has_header: bool = True) -> DataFrame:
+    """Each file's records as delivered, and how many of them cleaning keeps: all, if there is no header to go by."""
+    is_counted = _is_counted(has_header)
+    return delivery.rows.groupBy("file_id", "file_name").agg(
+        F.count_if(is_counted).alias("n_records"), F.count_if(is_kept() if has_header else is_counted).alias("n_kept")
+    )
+
+
+def record_outcomes(delivery: Delivery) -> DataFrame:
+    """How many records of each dataset, in how many files, reach the main report as `used`, or drop out and why.
+
+    Records are counted per file, title and name before anything is joined, so no text is shuffled.
+    """
+    dataset, title = F.col("dataset"), F.col("title")
+    unusable = (
+        F.when(~dataset.isin(*DATASETS), "unassigned_file")
+        .when(F.size(missing_columns()) > 0, "refused_file")
+        .when(~is_kept(), fault())
+    )
+    cells = (cell(header_name(name)).alias(name) for name in ("title", "review_text", "authors", "author_name"))
+    records = delivery.records.select("file_id", "dataset", unusable.alias("unusable"), *cells)
+    cleaned = clean(records, ChainMap({"dataset": F.col}, *RULES.values()))
+    described = [F.col("review_text").isNotNull().alias("has_text"), list_names("authors").alias("names")]
+    kinds = materialize(cleaned.groupBy("file_id", "dataset", "unusable", "title", "author_name", *described).count())
+
+    is_review, is_book, has_author = dataset == "reviews", dataset == "books", F.size("names") > 0
+    usable = kinds.where(F.col("unusable").isNull())
+    titles = usable.groupBy("title").agg(
+        F.bool_or(is_book).alias("is_listed"),
+        F.bool_or(is_book & has_author).alias("is_credited"),
+        F.bool_or(is_review & F.col("has_text")).alias("is_reviewed"),
+    )
+    authors = usable.where(is_book).select(F.explode("names").alias("author_name"), F.lit(True).alias("is_author"))
+    linked = skew_join(skew_join(kinds, titles, "title", "left"), authors.distinct(), "author_name", "left")
+    of_review = (
+        F.when(title.isNull(), "no_title")
+        .when(~F.col("has_text"), "no_text")
+        .when(~F.col("is_listed"), "no_book")
+        .when(~F.col("is_credited"), "no_author")
+    )
+    of_book = (
+        F.when(~has_author, "no_author").when(title.isNull(), "no_title").when(~F.col("is_reviewed"), "unreviewed")
+    )
+    of_profile = F.when(F.col("author_name").isNull(), "no_name").when(F.col("is_author").isNull(), "unmatched")
+    unlinked = F.when(is_review, of_review).when(is_book, of_book).otherwise(of_profile)
+    return linked.groupBy("dataset", F.coalesce("unusable", unlinked, F.lit("used")).alias("outcome")).agg(
+        F.sum("count").alias("n_records"), F.count_distinct("file_id").alias("n_files")
+    )
 
 
 def column_types(delivery: Delivery) -> DataFrame:
     """Infer bigint, double or string for each dataset and header name, from every kept record."""
     names = F.explode(F.array_distinct("header")).alias("column_name")
-    cells = delivery.kept_records().select("dataset", "header", "fields", names)
-    cells = cells.select("dataset", "column_name", F.coalesce(cell(F.col("column_name")), F.lit("")).alias("value"))
     # Headers take part as rows without a value, so that the columns of files without records are listed.
+    cells = delivery.rows.where(~is_record() | is_kept()).select("dataset", "record_no", "header", "fields", names)
+    value = F.when(is_record(), F.coalesce(cell(F.col("column_name")), F.lit("")))
     counts = (
-        union_all([cells, delivery.files.select("dataset", names)])
+        cells.withColumn("value", value)
         .groupBy("dataset", "column_name")
         .agg(
             F.count_if(has_text("value")).alias("n_values"),
@@ -109,6 +186,15 @@ def column_types(delivery: Delivery) -> DataFrame:
     return counts.withColumn("inferred_type", inferred).drop("n_whole")
 
 
+def _is_counted(has_header: bool) -> Column:
+    return is_record() if has_header else F.size("header") > 0
+
+
+def _has_header() -> Column:
+    """Whether a file's first record names any of the core columns."""
+    return F.arrays_overlap("header", literal_array(map(header_name, CORE_COLUMNS)))
+
+
 def _distinct_in_any_case(headers: list[str]) -> dict[str, str]:
     """Column names that Spark can tell apart: beside `Title`, a stray `title` becomes `title_2`."""
     known = {*HEADER_NAMES.values(), *(header_name(column) for rules in RULES.values() for column in rules)}

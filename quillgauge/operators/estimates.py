@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import sum_or_zero, uniform, utc_year
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.scores import sentiment_score
 from quillgauge.functions.tokens import token_count, tokenize
 from quillgauge.operators.catalogue import credited_names, title_authors
@@ -114,7 +114,7 @@ def name_overlap_sizes(books: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def sentiment_quantiles(
-    reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, percents: Sequence[int] = PERCENTS
+    reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON, percents: Sequence[int] = PERCENTS
 ) -> DataFrame:
     """Percentiles of the tokens per review, the hits per title, and the scores of titles with hits."""
 
@@ -139,7 +139,7 @@ def sentiment_quantiles(
 
 
 def sampled_title_scores(
-    reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, size: int = 200, seed: int = 0
+    reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON, size: int = 200, seed: int = 0
 ) -> DataFrame:
     """Score each title on a uniform sample of `size` reviews: those with the smallest seeded hash of `row_id`.
 

@@ -4,18 +4,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import once
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.scores import exact, label_counts, label_of, mean_score, sentiment_score
 from quillgauge.functions.text import to_number
 from quillgauge.functions.tokens import tokenize
 from quillgauge.operators.catalogue import credit_counts
 from quillgauge.operators.ranking import top_per_group
 from quillgauge.operators.relational import skew_join
-from quillgauge.operators.sentiment import titled_reviews, with_hits
+from quillgauge.operators.sentiment import signed_counts, titled_reviews, with_hits
 from quillgauge.operators.words import word_counts
 
 
-def sentiment_by_stars(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def sentiment_by_stars(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """How the reviews with 1 to 5 whole `stars` lean by their hits. Any other rating counts as 0 stars."""
     stars = F.coalesce(F.array_position(F.lit([1.0, 2.0, 3.0, 4.0, 5.0]), to_number("review_score")), F.lit(0))
     pos, neg = F.col("pos"), F.col("neg")
@@ -44,29 +44,25 @@ def tokens_in_context(reviews: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def word_contexts(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+def word_contexts(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
     """The `k` most frequent tokens on either `side` of each lexicon word."""
-    hits = tokens_in_context(reviews).where(F.col("word").isin(*lexicon.words))
+    hits = lexicon.with_polarity(tokens_in_context(reviews)).where(F.col("polarity").isNotNull())
     neighbours = hits.unpivot("word", ["before", "after"], "side", "neighbour").where(F.col("neighbour").isNotNull())
     counts = neighbours.groupBy("word", "side", "neighbour").agg(F.count("*").alias("n"))
     return top_per_group(counts, ["word", "side"], k, F.desc("n"), "neighbour")
 
 
-def substring_vs_token_counts(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def substring_vs_token_counts(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """Per lexicon word, the reviews that hold it anywhere and as a token, and the commonest word around it."""
-
-    def words_within(text: str) -> Column:
-        return F.explode(F.filter(lexicon.to_array(), lambda word: F.col(text).contains(word))).alias("word")
-
     lowered = reviews.select(once(F.lower("review_text")).alias("text"))
-    found = lowered.withColumn("hits", once(lexicon.hits("text"))).select(words_within("text"), "hits")
+    found = lexicon.words_within(lowered, "text").select("word", F.lit(False).alias("is_token"))
+    tokens = lowered.select(F.explode(F.array_distinct(tokenize("text"))).alias("word"), F.lit(True).alias("is_token"))
+    found = found.unionByName(lexicon.with_polarity(tokens).where(F.col("polarity").isNotNull()).drop("polarity"))
     counts = found.groupBy("word").agg(
-        F.count("*").alias("n_substring"), F.count_if(F.array_contains("hits", F.col("word"))).alias("n_token")
+        F.count_if(~F.col("is_token")).alias("n_substring"), F.count_if("is_token").alias("n_token")
     )
     longer = (
-        word_counts(reviews)
-        .withColumnRenamed("word", "token")
-        .select(words_within("token"), "token", "n")
+        lexicon.words_within(word_counts(reviews).withColumnRenamed("word", "token"), "token")
         .where(F.col("token") != F.col("word"))
         .groupBy("word")
         .agg(F.min_by("token", F.struct(-F.col("n"), "token")).alias("top_longer_word"))
@@ -75,7 +71,7 @@ def substring_vs_token_counts(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEX
     return entries.join(counts, "word", "left").fillna(0).join(longer, "word", "left")
 
 
-def word_leverage(books: DataFrame, reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def word_leverage(books: DataFrame, reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """For each lexicon word, how many authors would get another label without it, and which.
 
     Instead of classifying once per word, this works out how far each word moves each title that has it, and
@@ -104,13 +100,10 @@ def word_leverage(books: DataFrame, reviews: DataFrame, lexicon: Lexicon = DEFAU
     return lexicon.to_table(reviews.sparkSession).join(changes, "word", "left").fillna(0)
 
 
-def _title_moves(reviews: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _title_moves(reviews: DataFrame, lexicon: AnyLexicon) -> DataFrame:
     """The `amount` by which each title's score moves without each `word`; under a null word, the score itself."""
-    with_null = F.array_append(lexicon.hits("review_text"), F.lit(None).cast("string"))
-    hits = titled_reviews(reviews).select("title", F.explode(with_null).alias("hit"))
-    counts = hits.groupBy("title", F.lower("hit").alias("word")).count()
-    pos = F.when(F.col("word").isin(*lexicon.positive), F.col("count")).otherwise(0)
-    neg = F.when(F.col("word").isin(*lexicon.negative), F.col("count")).otherwise(0)
+    counts = lexicon.hit_rows(titled_reviews(reviews), "review_text").groupBy("title", "word", "polarity").count()
+    pos, neg = signed_counts().values()
     all_pos, all_neg = (F.sum(own).over(Window.partitionBy("title")) for own in (pos, neg))
     score = exact(sentiment_score(all_pos, all_neg))
     move = exact(sentiment_score(all_pos - pos, all_neg - neg)) - score

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.lists import split_pieces
 from quillgauge.functions.scores import LABELS, percentage
 from quillgauge.functions.text import has_text, squeeze, strip
@@ -62,15 +62,19 @@ def with_match_pct(counts: DataFrame) -> DataFrame:
 
 def match_summary(labelled: DataFrame, profiles: DataFrame) -> DataFrame:
     """Authors, matched authors and their percentage for each label and for all, with the number of profile names."""
-    totals = with_matched(labelled, profiles, "full").agg(
-        F.array(*match_counts([*LABELS, ALL])).alias("rows"), F.count_if("matched").alias("n_profiles")
-    )
+    return summarize_matches(with_matched(labelled, profiles, "full"))
+
+
+def summarize_matches(flagged: DataFrame) -> DataFrame:
+    """`match_summary` from the full join that `with_matched` gives."""
+    rows = F.array(*match_counts([*LABELS, ALL]))
+    totals = flagged.agg(rows.alias("rows"), F.count_if("matched").alias("n_profiles"))
     summary = with_match_pct(totals.select(F.inline("rows"), "n_profiles"))
     return summary.select("label", "n_authors", "n_matched", "match_pct", "n_profiles")
 
 
 def author_reputation(
-    books: DataFrame, reviews: DataFrame, profiles: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON, **options
+    books: DataFrame, reviews: DataFrame, profiles: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON, **options
 ) -> DataFrame:
     """The main report as one plan that reads each table once. `options` are those of `classify_authors`."""
     return match_summary(classify_authors(books, reviews, lexicon, **options), profiles)

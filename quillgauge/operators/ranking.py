@@ -45,10 +45,15 @@ def numbered(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
 
 def mean_ranks(rows: DataFrame, column: str) -> DataFrame:
     """Each distinct value of a non-null column with `<column>_rank`, the mean rank of the rows that have it."""
-    copies = F.col("count")
-    ranged = _with_offsets(rows.groupBy(column).count().repartitionByRange(column), weight=copies)
-    last_rank = F.col("_offset") + F.sum(copies).over(Window.partitionBy("_offset").orderBy(column))
-    return ranged.select(column, (last_rank - (copies - 1) / 2).alias(f"{column}_rank"))
+    counted = running_totals(rows.groupBy(column).count(), column, "count")
+    return counted.select(column, (F.col("total") - (F.col("count") - 1) / 2).alias(f"{column}_rank"))
+
+
+def running_totals(rows: DataFrame, key: str, weight: str) -> DataFrame:
+    """Add the `total` of a positive weight over all rows up to each, in the order of a unique key."""
+    ranged = _with_offsets(rows.repartitionByRange(key), weight=F.col(weight))
+    total = F.col("_offset") + F.sum(weight).over(Window.partitionBy("_offset").orderBy(key))
+    return ranged.select(*rows.columns, total.alias("total"))
 
 
 def _with_offsets(ranged: DataFrame, weight: Column) -> DataFrame:

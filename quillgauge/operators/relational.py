@@ -29,19 +29,24 @@ def require_columns(rows: DataFrame, columns: Iterable[str], source: str = "The
 
 def select_fields(rows: DataFrame, fields: Mapping[str, str | int], source: str = "The input") -> DataFrame:
     """Pick and rename columns. `fields` maps each new name to an exact old name or a position from 0."""
+    return rows.select(*(named(name).alias(alias) for alias, name in resolve_fields(rows, fields, source).items()))
+
+
+def resolve_fields(rows: DataFrame, fields: Mapping[str, str | int], source: str = "The input") -> dict[str, str]:
+    """Turn the positions among the fields into column names, or stop with an error that names all missing ones."""
     known = dict(enumerate(rows.columns)) | {name: name for name in rows.columns}
     if missing := [field for field in fields.values() if field not in known]:
         raise MissingColumnsError(source, missing, rows.columns)
-    return rows.select(*(named(known[field]).alias(alias) for alias, field in fields.items()))
+    return {alias: known[field] for alias, field in fields.items()}
 
 
 def string_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 
 
-def drop_header_rows(rows: DataFrame) -> DataFrame:
-    """Drop rows in which every value is its column's name, as left by gluing CSV files together."""
-    return rows.where(~_all_of(named(name).cast("string").eqNullSafe(name) for name in rows.columns))
+def drop_header_rows(rows: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
+    """Drop rows in which all columns, or the given ones, hold their own names, as left by gluing CSV files together."""
+    return rows.where(~_all_of(named(name).cast("string").eqNullSafe(name) for name in columns or rows.columns))
 
 
 def drop_blank(rows: DataFrame, *columns: str) -> DataFrame:

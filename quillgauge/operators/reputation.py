@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.lists import LIST_RULES
-from quillgauge.functions.scores import CRITICAL_Z, LABELS, exact, label_counts, mean_score
-from quillgauge.operators.authors import author_scores, with_label
+from quillgauge.functions.scores import CRITICAL_Z, LABELS, SCORE_DECIMALS, exact, label_counts, mean_score
+from quillgauge.operators.authors import author_scores, scored_credits, with_label
 from quillgauge.operators.catalogue import author_categories, credits_of
 from quillgauge.operators.matching import (
     ALL,
@@ -17,7 +17,7 @@ from quillgauge.operators.matching import (
 )
 from quillgauge.operators.ranking import mean_ranks
 from quillgauge.operators.relational import skew_join, stack
-from quillgauge.sources.storage import checkpoint
+from quillgauge.sources.storage import checkpoint, materialize
 
 
 def profile_ratings(profiles: DataFrame) -> DataFrame:
@@ -56,6 +56,31 @@ def rating_correlation(labelled: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def scorecards(books: DataFrame, titles: DataFrame, profiles: DataFrame) -> DataFrame:
+    """For each reviewed author with a rated profile: their standing by rating and by score, and their extreme titles.
+
+    A standing is the share of these authors who are below, with half of those who are level. A positive `gap`
+    means better rated than reviewed.
+    """
+    rated = named_profiles(profiles).where(F.col("average_rating").between(1, 5))
+    merit = F.struct("rating_count", "average_rating", F.bitwise_not("author_id"))
+    chosen = rated.groupBy(F.col("author_name").alias("author")).agg(
+        F.max_by("author_id", merit).alias("author_id"), F.max_by("average_rating", merit).alias("rating")
+    )
+    reviewed = scored_credits(credits_of(books), titles).groupBy("author").agg(
+        mean_score(F.sum(exact("score")), F.count("*")).alias("score"),
+        F.min_by("title", F.struct(-F.col("score"), "title")).alias("best_title"),
+        F.min_by("title", F.struct("score", "title")).alias("worst_title"),
+    )
+    ranked = cards = materialize(with_label(reviewed).join(chosen, "author"))
+    for column in ("rating", "score"):
+        standing = F.try_divide(F.col(f"{column}_rank") - 0.5, F.lit(cards.count()))
+        ranked = skew_join(ranked, mean_ranks(cards, column), column).withColumn(f"{column}_standing", standing)
+    gap = F.round(F.col("rating_standing") - F.col("score_standing"), SCORE_DECIMALS).alias("gap")
+    standings = ("rating_standing", "score_standing", gap)
+    return ranked.select("author", "author_id", "label", "score", "rating", *standings, "best_title", "worst_title")
+
+
 def match_rate_significance(labelled: DataFrame, profiles: DataFrame) -> DataFrame:
     """A two-proportion z-test of each label's match `rate` against the `other_rate` of all other authors."""
     n_others = F.col("all_authors") - F.col("n_authors")

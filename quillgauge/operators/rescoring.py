@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import sum_or_zero, utc_year
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.scores import CRITICAL_Z, exact, label_of, mean_score, sentiment_score
 from quillgauge.functions.text import squeeze, strip
 from quillgauge.functions.tokens import NEGATORS
@@ -34,9 +34,11 @@ def pooled_author_labels(books: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def label_confidence(books: DataFrame, titles: DataFrame) -> DataFrame:
-    """Each reviewed author's score with its 95% `margin` of error, and whether the label `is_certain` within it.
+    """Each reviewed author's score, and whether the evidence `is_certain` to bear out its label.
 
     A title's share of positive hits is taken to follow a beta distribution with one imaginary hit of each kind.
+    That gives the author's `expected_score` and its 95% `margin` of error, and a label is certain if that whole
+    interval is on its side of 0. It takes a single title four unanimous hits.
     """
     pos, neg = F.col("pos") + 1.0, F.col("neg") + 1.0
     variance = 4 * pos * neg / ((pos + neg) ** 2 * (pos + neg + 1))
@@ -48,19 +50,20 @@ def label_confidence(books: DataFrame, titles: DataFrame) -> DataFrame:
         .agg(
             mean_score(F.sum(exact("score", "n_credits")), n_books).alias("score"),
             F.sum("total").alias("n_hits"),
+            mean_score(F.sum(exact(sentiment_score(pos, neg), "n_credits")), n_books).alias("expected_score"),
             margin.alias("margin"),
         )
     )
-    return with_label(authors).withColumn("is_certain", F.abs("score") > F.col("margin"))
+    return with_label(authors).withColumn("is_certain", F.signum("score") * F.col("expected_score") > F.col("margin"))
 
 
-def label_history(books: DataFrame, reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def label_history(books: DataFrame, reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """Each author's score and label at the end of every year in which one of their titles was reviewed.
 
     Titles pass on only how far their score moved in a year, so quiet titles need no rows. Both windows
     hold one row per year.
     """
-    dated = with_hits(titled_reviews(reviews).where(F.col("review_time").isNotNull()), lexicon)
+    dated = lexicon.summands(titled_reviews(reviews).where(F.col("review_time").isNotNull()), "review_text")
     yearly = dated.groupBy("title", utc_year("review_time").alias("review_year")).agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
@@ -92,13 +95,12 @@ def rankings_per_category(books: DataFrame, titles: DataFrame, k: int = 10, min_
     return best_and_worst(candidates.select("category", "title", "total", "score"), k, groups=("category",))
 
 
-def negation_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def negation_scores(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """Score titles with each hit that directly follows a negator counted for the opposite polarity."""
-    word = F.col("word")
-    positive, negative = word.isin(*lexicon.positive), word.isin(*lexicon.negative)
-    is_hit = word.isin(*lexicon.positive, *lexicon.negative)
+    positive, negative = F.col("polarity") == "positive", F.col("polarity") == "negative"
+    tokens = lexicon.with_polarity(tokens_in_context(titled_reviews(reviews), "title"))
     # A review's first row is kept even if it is no hit, so that titles without hits stay.
-    rows = tokens_in_context(titled_reviews(reviews), "title").where(is_hit | F.col("before").isNull())
+    rows = tokens.where(positive | negative | F.col("before").isNull())
     negated = F.col("before").isin(*NEGATORS)
     counts = rows.groupBy("title").agg(
         F.count_if(positive).alias("plain_pos"),
@@ -117,7 +119,7 @@ def negation_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> D
     )
 
 
-def helpful_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def helpful_scores(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """Each title's `score` beside its `helpful_score`, in which a review weighs by the votes of other readers.
 
     A review that h of n found helpful weighs (h + 1) / (n + 2). Missing or impossible votes count as none.
@@ -136,7 +138,7 @@ def helpful_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> Da
     )
 
 
-def repeated_review_effect(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def repeated_review_effect(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """For titles that list one reader's text more than once, the score with and without the repeats.
 
     Texts are compared by their SHA-256, so that none is shuffled.

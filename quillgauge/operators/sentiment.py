@@ -1,15 +1,16 @@
 """Sentiment of reviews and titles, from the lexicon words in the text. Stars play no part."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillgauge.functions.basics import once, sum_or_zero
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.basics import sum_or_zero
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.scores import ratio, sentiment_score
-from quillgauge.functions.text import has_text, shorten, squeeze
+from quillgauge.functions.text import has_text, shorten, squeeze, tidy
 from quillgauge.functions.tokens import token_count
 from quillgauge.operators.ranking import top, top_per_group
 from quillgauge.operators.relational import union_all
+from quillgauge.sources.storage import materialize
 
 # The hits that a title needs to be ranked.
 MIN_HITS = 50
@@ -17,14 +18,12 @@ MIN_HITS = 50
 TITLE_WIDTH = 57
 
 
-def with_hits(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
-    """Add each review's positive and negative hits as `pos` and `neg`. This needs no shuffle."""
-    scanned = reviews.withColumn("_hits", once(lexicon.signed_hits("review_text")))
-    pos = F.size(F.array_remove("_hits", "")).cast("bigint")
-    return scanned.withColumns({"pos": pos, "neg": F.size("_hits") - pos}).drop("_hits")
+def with_hits(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
+    """Add each review's positive and negative hits as `pos` and `neg`. A compiled lexicon needs no shuffle."""
+    return lexicon.with_hits(reviews, "review_text")
 
 
-def review_sentiment(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def review_sentiment(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """Tokens, hits and score of every single review."""
     return with_hits(reviews, lexicon).select(
         "row_id", token_count("review_text").alias("n_tokens"), "pos", "neg", sentiment_score().alias("score")
@@ -36,15 +35,15 @@ def titled_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.where(has_text("title") & has_text("review_text")).withColumn("title", squeeze("title"))
 
 
-def title_counts(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def title_counts(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """`n_reviews`, `pos` and `neg` per title, for a table or a stream. Only partial sums are shuffled."""
-    return sum_by_title(with_hits(titled_reviews(reviews), lexicon))
+    return sum_by_title(lexicon.summands(titled_reviews(reviews), "review_text"))
 
 
 def sum_by_title(scored: DataFrame) -> DataFrame:
-    """Pool the `pos` and `neg` of single reviews."""
+    """Pool the `n_texts`, `pos` and `neg` of single reviews."""
     return scored.groupBy("title").agg(
-        F.count("*").alias("n_reviews"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
+        F.sum("n_texts").alias("n_reviews"), F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
 
 
@@ -53,7 +52,7 @@ def with_score(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"total": F.col("pos") + F.col("neg"), "score": sentiment_score()})
 
 
-def title_scores(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def title_scores(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """Score every reviewed title on the pooled hits of its reviews. A title without hits scores 0."""
     return with_score(title_counts(reviews, lexicon))
 
@@ -97,23 +96,44 @@ def top_titles_by_hits(titles: DataFrame, k: int = 10) -> DataFrame:
     return top(counts, k, F.desc("total"), "title").withColumn("ratio", ratio("pos", "neg"))
 
 
-def hit_words(reviews: DataFrame, lexicon: Lexicon, *keep: str) -> DataFrame:
-    """One row per hit: the columns to `keep` and the lexicon `word`."""
-    hits = reviews.select(*keep, F.explode(lexicon.hits("review_text")).alias("word"))
-    return hits.withColumn("word", F.lower("word"))
-
-
-def lexicon_counts(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def lexicon_counts(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """Every lexicon word with its occurrences `n`, which may be 0, and its `place` within its polarity."""
-    rows = union_all([hit_words(reviews, lexicon).groupBy("word").count(), lexicon.to_table(reviews.sparkSession)])
-    counts = rows.groupBy("word").agg(F.max("polarity").alias("polarity"), sum_or_zero("count").alias("n"))
-    ranked = top_per_group(counts, ["polarity"], len(lexicon.words), F.desc("n"), "word")
-    return ranked.select("word", "polarity", "n", "place")
+    return _ranked_words(lexicon.hit_rows(reviews, "review_text").groupBy("word").count(), lexicon)
 
 
-def polarity_totals(reviews: DataFrame, lexicon: Lexicon = DEFAULT_LEXICON) -> DataFrame:
+def polarity_totals(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON) -> DataFrame:
     """One row: all positive and negative hits, the `dominant` kind, and its `ratio` to the other."""
-    totals = with_hits(reviews, lexicon).agg(sum_or_zero("pos").alias("pos"), sum_or_zero("neg").alias("neg"))
+    return _totals(lexicon.summands(reviews, "review_text"))
+
+
+def sentiment_report(reviews: DataFrame, lexicon: AnyLexicon = DEFAULT_LEXICON, k: int = 10) -> DataFrame:
+    """`lexicon_counts`, `polarity_totals` and `top_titles_by_hits` as the sections of one report, from one search."""
+    hits = lexicon.hit_rows(reviews.select(tidy("title").alias("title"), "review_text"), "review_text")
+    counts = materialize(hits.groupBy("title", "word", "polarity").count()).withColumns(signed_counts())
+    words = _ranked_words(counts, lexicon).where(F.col("polarity").isin("positive", "negative"))
+    by_title = counts.where("title IS NOT NULL").groupBy("title").sum("pos", "neg").toDF("title", "pos", "neg")
+    sections = [
+        words.selectExpr("polarity AS section", "place", "word AS name", "n AS total"),
+        _totals(counts).selectExpr("*", "'totals' AS section", "1 AS place", "dominant AS name", "pos + neg AS total"),
+        top_titles_by_hits(with_score(by_title), k).selectExpr("*", "'titles' AS section", "title AS name"),
+    ]
+    return union_all(sections).select("section", "place", "name", "pos", "neg", "total", "ratio")
+
+
+def signed_counts() -> dict[str, Column]:
+    """A word's `count` as `pos` or as `neg`, by its `polarity`."""
+    sides = {"pos": "positive", "neg": "negative"}
+    return {name: F.when(F.col("polarity") == side, F.col("count")).otherwise(0) for name, side in sides.items()}
+
+
+def _ranked_words(counts: DataFrame, lexicon: AnyLexicon) -> DataFrame:
+    rows = union_all([counts.where("word IS NOT NULL"), lexicon.to_table(counts.sparkSession)])
+    totals = rows.groupBy("word").agg(F.max("polarity").alias("polarity"), sum_or_zero("count").alias("n"))
+    return totals.withColumn("place", F.row_number().over(Window.partitionBy("polarity").orderBy(F.desc("n"), "word")))
+
+
+def _totals(hits: DataFrame) -> DataFrame:
+    totals = hits.agg(sum_or_zero("pos").alias("pos"), sum_or_zero("neg").alias("neg"))
     lead = ratio(F.greatest("pos", "neg"), F.least("pos", "neg"))
     return totals.withColumns({"dominant": _dominant(), "ratio": lead})
 

@@ -185,10 +185,11 @@ def author_label_confidence(spark: SparkSession, folder: str) -> DataFrame:
 
 AUTHOR_LABEL_CONFIDENCE_SQL = sql.statement(
     """
-    SELECT author, score, n_hits, 1.96 * sqrt(variance) / n_books AS margin, label, abs(score) > margin AS is_certain
+    SELECT author, score, n_hits, expected / n_books AS expected_score, 1.96 * sqrt(variance) / n_books AS margin,
+           label, sign(score) * expected_score > margin AS is_certain
     FROM labelled_authors JOIN spread USING (author)""",
     spread=f"""
-        SELECT author, {sql.total("total")} AS n_hits,
+        SELECT author, {sql.total("total")} AS n_hits, sum(n * (pos - neg) / (total + 2)) AS expected,
                sum(n ** 2 * 4 * (pos + 1) * (neg + 1) / ((total + 2) ** 2 * (total + 3))) AS variance
         FROM (SELECT author, title, count(*) AS n FROM credits GROUP BY ALL) JOIN scored_titles USING (title)
         GROUP BY author""",

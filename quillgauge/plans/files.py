@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillgauge.jobs import chain, cleaning
+from quillgauge.jobs import chain, cleaning, reports
+from quillgauge.jobs.outcome import Outcome
 from quillgauge.operators import deliveries, relational
 from quillgauge.sources.delivery import cell, padded_fields
+from quillgauge.sources.quoted_csv import read_csv
 from quillgauge.sources.schemas import REQUIRED_COLUMNS, header_name
-from quillgauge.sources.storage import scratch_folder
+from quillgauge.sources.storage import fingerprint, scratch_folder
 from quillgauge.sources.tables import Tables
 
 
@@ -17,9 +19,25 @@ def clean_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def reputation_from_files(spark: SparkSession, folder: str) -> DataFrame:
     """The main report from the delivered files alone, by way of stored stages."""
-    tables = Tables(spark, folder)
+    return _run_chain(Tables(spark, folder), scratch_folder(spark, "chain")).table
+
+
+def chain_record_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every delivered record on the way to the main report: used, or dropped and why."""
     output = scratch_folder(spark, "chain")
-    return chain.run_chain(spark, tables.path("csv_files"), output, tables.lexicon, lambda *_: tables.delivery).table
+    _run_chain(Tables(spark, folder), output)
+    return read_csv(spark, f"{output}/outcomes", "dataset string, outcome string, n_records bigint, n_files bigint")
+
+
+def sentiment_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The sentiment word counts, polarity totals and top titles of the delivered review files."""
+    tables = Tables(spark, folder)
+    return reports.publish_sentiment_report(tables.delivery, scratch_folder(spark, "report"), tables.lexicon).table
+
+
+def file_record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Each file's records as delivered and as left after cleaning."""
+    return deliveries.file_record_counts(Tables(spark, folder).delivery)
 
 
 def record_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +82,8 @@ def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
     columns = REQUIRED_COLUMNS["reviews"]
     as_headed = records.select(*(cell(name).alias(name) for name in map(header_name, columns)))
     return relational.drop_header_rows(as_headed).toDF(*columns)
+
+
+def _run_chain(tables: Tables, output: str) -> Outcome:
+    inputs = fingerprint(tables.spark, tables.path("csv_files"))
+    return chain.run_delivery(tables.spark, tables.delivery.stored, inputs, output, tables.lexicon)

@@ -123,3 +123,9 @@ REPUTATION_BY_LIST_RULE_SQL = sql.statement(
     ),
     **{f"by_{rule}": sql.labelled(f"({sql.credits(rule)})") for rule in LIST_RULES},
 )
+
+
+def author_scorecards(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each author earns their reputation: standing by profile rating against standing by sentiment."""
+    tables = Tables(spark, folder)
+    return reputation.scorecards(tables.books, scored_titles(tables), tables.profiles)

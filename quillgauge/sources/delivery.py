@@ -6,108 +6,135 @@ otherwise; a faulty record never changes that decision and never fails the file.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
-from functools import cache
+from collections.abc import Callable, Iterable, Mapping
+from dataclasses import dataclass, replace
+from functools import cache, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.functions import csv_text
 from quillgauge.functions.basics import once
-from quillgauge.operators.relational import MissingColumnsError
+from quillgauge.operators.relational import MissingColumnsError, union_all
 from quillgauge.sources import large_csv
+from quillgauge.sources.files import SIZE, URI, FileSet, file_identities, with_place
 from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS, header_name
-from quillgauge.sources.storage import Location, checkpoint
+from quillgauge.sources.storage import Location, materialize
 
 # A file up to this size is read in one piece; a larger one is read by many tasks, as `large_csv` describes.
-WHOLE_FILE_BYTES = 64 * 2**20
-# The records of a file up to this size stay with the task that read it.
-_ONE_TASK_BYTES = 4 * 2**20
+# Both ways give the same files and records.
+WHOLE_FILE_BYTES = 4 * 2**20
 
-_MAX_BROADCAST_IDS = 2_000_000
 _FILE_COLUMNS = ("file_id", "dataset", "file_name")
+_COMPRESSED = r"\.(?:gz|bz2|deflate|zst)"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """Both tables have `file_id`, `dataset`, `file_name` and the `header` as an array.
+    """`files` and `rows` both have `file_id`, `dataset`, `file_name`, `encoding` and the `header` as an array.
 
-    `files` has one row per file and adds its `encoding`. `records` has one row per record after a header,
-    and adds `record_no` from 1, the unparsed `record` and its `fields`.
+    `files` has one row per file. `rows` has one per file too, with `record_no` 0, and then one for each record
+    after the header, with the unparsed `record` and its `fields`. So a job that needs both reads the bytes once.
+
+    `unread` lists, with that `reason`, the files that weren't taken for CSV. `identify` gives each `file_id` an
+    `identity`, which the file keeps when it is delivered again.
     """
 
     files: DataFrame
-    records: DataFrame
+    rows: DataFrame
+    unread: DataFrame
+    identify: Callable[[], DataFrame]
 
     @classmethod
     def from_table(cls, csv_files: DataFrame) -> Delivery:
-        """Read a table with one whole file per row in `file_bytes`.
-
-        One task cuts a file into records, which is quick. The records of a big file are then dealt out, so that
-        parsing and cleaning them is shared; those of small files are never shuffled. An optional `file_size` column
-        lets the scan tell the two kinds apart without reading the bytes twice.
-        """
-        size = F.col("file_size") if "file_size" in csv_files.columns else F.octet_length("file_bytes")
-        is_big = size > _ONE_TASK_BYTES
-        small, big = (_records(csv_files.where(size_class)) for size_class in (~is_big, is_big))
-        records = small.unionByName(big.repartition("file_id", "record_no"))
-        return cls(_decoded(csv_files).drop("text"), _parsed(records))
+        """Read a table with one whole file per row in `file_bytes`, and a lasting `file_id`. Nothing is shuffled."""
+        decoded = _decoded(csv_files)
+        numbered = F.posexplode_outer(csv_text.records("text")).alias("record_no", "record")
+        rows = decoded.select("*", numbered).drop("text").fillna({"record_no": 0})
+        identities = csv_files.select("file_id", F.col("file_id").alias("identity"))
+        unread = csv_files.select(*_FILE_COLUMNS, F.lit("").alias("reason")).limit(0)
+        return cls(decoded.drop("text"), _parsed(rows), unread, lambda: identities)
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, path: str, dataset: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
     ) -> Delivery:
-        """Read one CSV file, or all `*.csv` files below a folder. See `describe_files` for ids and datasets."""
-        root = Location(spark, path)
-        options = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"} if root.is_folder() else {}
-        size = F.col("_metadata.file_size")
-        whole = spark.read.options(**options).format("binaryFile").load(path)
-        small = cls.from_table(file_table(whole.where(size <= whole_file_bytes), root, dataset))
-        small = cls(small.files.unionByName(_empty_files(whole, root, dataset)), small.records)
-        if whole.where(size > whole_file_bytes).select("path").isEmpty():
-            return small
-        lines = spark.read.options(**options).text(path, lineSep="\n").where(size > whole_file_bytes)
-        files, records = large_csv.read_lines(
-            lines.select(
-                *describe_files("_metadata.file_path", root, dataset, fingerprint=size),
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("position"),
-                F.col("value").alias("line"),
-            )
+        """Read one CSV file, or those below a folder."""
+        return cls.from_files(FileSet(Location(spark, path)), dataset, whole_file_bytes)
+
+    @classmethod
+    def from_datasets(cls, spark: SparkSession, paths: Mapping[str, str]) -> Delivery:
+        """Read one file or folder for each dataset, whatever the files are called."""
+        return reduce(cls.union, (cls.from_folder(spark, path, dataset) for dataset, path in paths.items()))
+
+    @classmethod
+    def from_files(
+        cls, files: FileSet, dataset: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
+    ) -> Delivery:
+        """Read files that may be compressed.
+
+        A file that is named itself, or whose `dataset` is given, is read whatever it is called. Of a mixed folder,
+        only the `*.csv` files are, in any case, and `describe_files` guesses their datasets.
+        """
+
+        def is_csv(uri: str) -> Column:
+            is_mixed = dataset is None and files.root.is_folder()
+            return F.col(uri).rlike(rf"\.(?i:csv)(?:{_COMPRESSED})?\z") if is_mixed else F.lit(True)
+
+        described, listing = describe_files(URI, files, dataset), files.whole()
+        is_large = (F.col(SIZE) > whole_file_bytes) | F.col(URI).rlike(rf"{_COMPRESSED}\z")
+        content = F.col("content").alias("file_bytes")
+        small = cls.from_table(listing.where(is_csv(URI) & ~is_large).select(*described, content))
+        nothing = {"encoding": F.lit(csv_text.UTF_8), "header": F.array()}
+        other_files = files.empty().select(*describe_files("uri", files, dataset)).withColumns(nothing)
+        rows = small.rows
+        if not listing.where(is_csv(URI) & is_large).select("path").isEmpty():
+            lines = with_place(files.lines().where(is_csv(URI) & is_large))
+            lines = lines.select(*described, "_split", "_position", "value")
+            large_files, records = large_csv.read_lines(lines.toDF(*_FILE_COLUMNS, "split", "position", "line"))
+            other_files, rows = other_files.unionByName(large_files), rows.unionByName(_parsed(records))
+        return cls(
+            small.files.unionByName(other_files),
+            union_all([rows, other_files.withColumn("record_no", F.lit(0))]),
+            listing.where(~is_csv(URI)).select(*described, F.lit("not_csv").alias("reason")),
+            lambda: file_identities(files).select(describe_files("uri", files, dataset)[0], "identity"),
         )
-        return small.union(cls(files, _parsed(records)))
+
+    @property
+    def records(self) -> DataFrame:
+        """One row per record after a header, numbered from 1."""
+        return self.rows.where(is_record())
+
+    def stored(self) -> Delivery:
+        """The same delivery, read and parsed once for all later uses."""
+        rows = materialize(self.rows)
+        return replace(self, files=materialize(rows.where(~is_record()).select(*self.files.columns)), rows=rows)
 
     def union(self, other: Delivery) -> Delivery:
-        return Delivery(self.files.unionByName(other.files), self.records.unionByName(other.records))
+        tables = (getattr(self, name).unionByName(getattr(other, name)) for name in ("files", "rows", "unread"))
+        return Delivery(*tables, lambda: self.identify().union(other.identify()))
 
     def where(self, condition: Column) -> Delivery:
         """The files that meet a condition on the columns which both tables have."""
-        return Delivery(self.files.where(condition), self.records.where(condition))
+        return replace(self, files=self.files.where(condition), rows=self.rows.where(condition))
 
     def of(self, *datasets: str) -> Delivery:
         return self.where(F.col("dataset").isin(*datasets))
 
     def without(self, files: DataFrame) -> Delivery:
-        """The files whose `file_id` isn't in the given table.
-
-        Usually few of them have been seen before. Their ids are then broadcast, which spares the records a
-        shuffle; beyond a checked number it is an ordinary join.
-        """
-        seen = checkpoint(self.files.select("file_id").join(files, "file_id", "left_semi"))
-        if seen.count() <= _MAX_BROADCAST_IDS:
-            seen = F.broadcast(seen)
-        return Delivery(self.files.join(seen, "file_id", "left_anti"), self.records.join(seen, "file_id", "left_anti"))
+        """The files whose `file_id` isn't in the given table. If Spark finds that small, no record is shuffled."""
+        ids = materialize(files.select("file_id"))
+        files, rows = (table.join(ids, "file_id", "left_anti") for table in (self.files, self.rows))
+        return replace(self, files=files, rows=rows)
 
     def accepted(self) -> Delivery:
         """The files whose header has all the columns that their dataset requires."""
         return self.where(F.size(missing_columns()) == 0)
 
-    def refused_files(self) -> DataFrame:
-        """The other files, with the header names that each is `missing`."""
-        return self.files.select(*_FILE_COLUMNS, missing_columns().alias("missing")).where(F.size("missing") > 0)
+    def left_out(self, reason: Column | None = None) -> DataFrame:
+        """The `unread` files and those with a `reason`, which by default is why the analysis can't use them."""
+        faulty = self.files.select(*_FILE_COLUMNS, (why_unusable() if reason is None else reason).alias("reason"))
+        return faulty.where(F.col("reason").isNotNull()).union(self.unread)
 
     def require(self, column: str | int, source: str) -> None:
         """Stop with a clear error unless some file has this header name, or this position from 0."""
@@ -134,33 +161,21 @@ class Delivery:
         return self.kept_records().select("file_id", "record_no", "dataset", *cells)
 
 
-def describe_files(uri: str, root: Location, dataset: str | None, fingerprint: Column) -> list[Column]:
-    """`file_id`, `dataset` and `file_name` from the column with the `uri` of a file below `root`.
+def describe_files(uri: str, files: FileSet, dataset: str | None) -> list[Column]:
+    """`file_id`, `dataset` and `file_name` from the column with the `uri` of one of the files.
 
-    The name is the path below `root`. The id hashes the name and the fingerprint, so a file keeps it when it
-    is delivered again. Unless given, the dataset is the first of reviews, books and profiles in that name, or
-    else in the name of `root` itself.
+    The name is the path below the root, and the id tells the file from all others of a delivery. Unless given, the
+    dataset is the first of reviews, books and profiles in that name, or else in that of the root, in any case.
     """
-    folder = root.uri().rstrip("/") if root.is_folder() else root.uri().rpartition("/")[0]
-    depth = len(re.findall("/+", folder)) + 1
-    escaped = F.regexp_replace(uri, rf"\A(?:[^/]*+/++){{{depth}}}", "")
-    name = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    with_folder = F.concat_ws(" ", name, F.lit(folder.rpartition("/")[2]))
+    with_folder = F.lower(F.concat_ws(" ", files.name(uri), F.lit(files.folder().rpartition("/")[2])))
     guess = F.coalesce(F.regexp_substr(with_folder, F.lit("|".join(DATASETS))), F.lit("other"))
     return [
-        F.xxhash64(name, fingerprint).alias("file_id"),
+        F.xxhash64(uri, F.lit(dataset or "")).alias("file_id"),
         (F.lit(dataset) if dataset else guess).alias("dataset"),
-        name.alias("file_name"),
+        files.name(uri).alias("file_name"),
     ]
 
 
-def file_table(binary_files: DataFrame, root: Location, dataset: str | None = None) -> DataFrame:
-    """Give a batch or stream of Spark's `binaryFile` source the columns of the `csv_files` table."""
-    content = F.col("content")
-    described = describe_files("_metadata.file_path", root, dataset, fingerprint=content)
-    return binary_files.select(*described, F.col("length").alias("file_size"), content.alias("file_bytes"))
-
-
 def position_of(name: Column | str) -> Column:
     """The first position from 0 of an exact header name, or -1."""
     return (F.array_position("header", name) - 1).cast("int")
@@ -190,6 +205,21 @@ def missing_columns() -> Column:
     return F.array_except(required_columns(), "header")
 
 
+def why_unusable() -> Column:
+    """Why the analysis can't use a file; null if it can."""
+    missing = missing_columns()
+    return (
+        F.when(~F.col("dataset").isin(*DATASETS), "unassigned")
+        .when(F.size("header") == 0, "empty")
+        .when(F.size(missing) > 0, F.concat(F.lit("missing_columns: "), F.array_join(missing, ", ")))
+    )
+
+
+def is_record() -> Column:
+    """Whether one of the `rows` is a record, rather than standing for its file."""
+    return F.col("record_no") > 0
+
+
 def fault() -> Column:
     """What is wrong with a record; null if nothing is."""
     surplus = F.size("fields") - F.size("header")
@@ -202,17 +232,7 @@ def fault() -> Column:
 
 def is_kept() -> Column:
     """Short records are kept and padded with nulls. Overlong records and repeated headers are skipped."""
-    return (F.size("fields") <= F.size("header")) & (F.col("fields") != F.col("header"))
-
-
-def _empty_files(binary_files: DataFrame, root: Location, dataset: str | None) -> DataFrame:
-    """The files without a single byte, which Spark lists but never scans."""
-    uris = pa.table({"uri": pa.array(binary_files.inputFiles(), pa.string())})
-    listed, scanned = (
-        files.select(*describe_files("uri", root, dataset, fingerprint=F.lit(b"")))
-        for files in (root.spark.createDataFrame(uris), binary_files.select("_metadata.file_path").toDF("uri"))
-    )
-    return listed.subtract(scanned).withColumns({"header": F.array(), "encoding": F.lit(csv_text.UTF_8)})
+    return is_record() & (F.size("fields") <= F.size("header")) & (F.col("fields") != F.col("header"))
 
 
 def _decoded(csv_files: DataFrame) -> DataFrame:
@@ -222,13 +242,6 @@ def _decoded(csv_files: DataFrame) -> DataFrame:
     return decoded.withColumn("header", once(csv_text.header("text")))
 
 
-def _records(csv_files: DataFrame) -> DataFrame:
-    numbered = F.posexplode(csv_text.records("text")).alias("record_no", "record")
-    return _decoded(csv_files).select(*_FILE_COLUMNS, "header", numbered)
-
-
-def _parsed(records: DataFrame) -> DataFrame:
-    body = records.where(F.col("record_no") > 0).withColumns(
-        {"record_no": F.col("record_no").cast("bigint"), "record": csv_text.without_line_end("record")}
-    )
-    return body.withColumn("fields", once(csv_text.fields("record")))
+def _parsed(rows: DataFrame) -> DataFrame:
+    tidied = {"record_no": F.col("record_no").cast("bigint"), "record": csv_text.without_line_end("record")}
+    return rows.withColumns(tidied).withColumn("fields", once(csv_text.fields("record")))

@@ -6,6 +6,11 @@ field. Every split is followed through under both. One summary row per split the
 file order, which of the two holds and how many records came before.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,39 +23,67 @@ _FILE_COLUMNS = ("file_id", "dataset", "file_name", "encoding")
 
 
 def read_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Assemble lines into a table of files and a table of unparsed records, the header being record 0.
+    """Assemble lines into a table of files and a table of the unparsed records after their headers.
 
-    `lines` has `file_id`, `dataset`, `file_name`, the byte offset of the `split`, a `position` that rises
-    within the split, and the undecoded `line`. The text is shuffled and stored once; after that, only records
-    that span lines are shuffled.
+    `lines` comes straight from a scan, with `file_id`, `dataset`, `file_name`, the byte offset of the `split`, a
+    `position` that rises within the split, and the undecoded `line`. The files are read once, and the text isn't
+    shuffled, but for the records whose lines a task couldn't glue together by itself.
     """
     traced = materialize(_trace_splits(lines))
-    settled = traced.join(materialize(_settle_splits(traced)), ["file_id", "split"])
+    splits = materialize(_settle_splits(traced))
+    settled = traced.join(splits.drop("dataset", "file_name"), ["file_id", "split"])
     numbered = settled.withColumn("record_no", F.col("records_before") + _settled("ended"))
     # Implied by being record 0, but Parquet's statistics can skip most of the stored lines on it.
     starts_split = (F.col("ended_outside") == 0) | (F.col("ended_inside") == 0)
     first_lines = numbered.where(starts_split & (F.col("record_no") == 0))
     header = csv_text.fields(csv_text.without_line_end("record")).alias("header")
-    files = materialize(_join_lines(first_lines).select(*_FILE_COLUMNS, header))
-    return files, skew_join(_join_lines(numbered).drop("encoding"), files.select("file_id", "header"), "file_id")
+    headers = _join_lines(first_lines).select("file_id", header)
+    headed = splits.select(*_FILE_COLUMNS).distinct().join(headers, "file_id", "left")
+    files = materialize(headed.withColumn("header", F.coalesce("header", F.array())))
+    records = _join_lines(numbered.where(F.col("record_no") > 0))
+    return files, skew_join(records, files.select("file_id", "header"), "file_id")
 
 
 def _trace_splits(lines: DataFrame) -> DataFrame:
-    """Follow every split under both starts.
+    """Follow every split under both starts, in the task that reads it. Each batch of lines counts as a split.
 
-    Each line gets, per start, whether a field `was_open` before it and is `open` after it, whether it `ends` a
-    record, and how many records of the split have `ended` before it.
+    Lines between which a field is open under both starts are glued together. Each result gets, per start, whether a
+    field `was_open` before it and is `open` after it, whether it `ends` a record, and how many records of the split
+    have `ended` before it.
     """
-    in_order = Window.partitionBy("file_id", "split").orderBy("position")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    own_states = {f"open_{start}": csv_text.ends_inside_quotes("line", start == "inside") for start in _STARTS}
-    columns = {"is_utf8": csv_text.is_utf8("line")}
+
+    def trace(split: pa.RecordBatch) -> pa.RecordBatch:
+        outside, inside, is_blank = (split[name].to_numpy(zero_copy_only=False) for name in (*_STARTS, "is_blank"))
+        # The same rule as in `_chain`.
+        flips = np.cumsum(outside & ~inside)
+        forcing = np.maximum.accumulate(np.where(outside == inside, np.arange(len(split)), -1))
+        states = [(np.where(forcing < 0, bit, (outside + flips)[forcing]) + flips) % 2 == 1 for bit in (0, 1)]
+        cuts = np.concatenate([[0], np.flatnonzero(~(states[0] & states[1])[:-1]) + 1, [len(split)]])
+        firsts, lasts = cuts[:-1], cuts[1:] - 1
+        glued = pc.binary_join(pa.ListArray.from_arrays(cuts, split["line"]), b"\n")
+        columns = [*split.select(described).take(firsts).columns, pa.repeat(split["position"][0], len(lasts)), glued]
+        for starts_inside, is_open in zip((False, True), states):
+            ends = (~is_blank & ~is_open)[lasts].astype(np.int64)
+            columns += [np.append(starts_inside, is_open)[firsts], is_open[lasts], ends, np.cumsum(ends) - ends]
+        return pa.record_batch(columns, list(types))
+
+    def trace_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            changes = np.flatnonzero(np.diff(batch["file_id"]) | np.diff(batch["split"])) + 1
+            yield from (trace(batch[start:end]) for start, end in zip([0, *changes], [*changes, len(batch)]))
+
+    described = lines.drop("line").columns
+    types = dict(lines.drop("line").dtypes) | {"first_position": "bigint", "line": "binary"}
     for start in _STARTS:
-        ends = (~F.col("line").isin("", "\r") & ~F.col(f"open_{start}")).cast("int")
-        columns[f"was_open_{start}"] = F.lag(f"open_{start}", 1, start == "inside").over(in_order)
-        columns[f"ends_{start}"] = ends
-        columns[f"ended_{start}"] = F.sum(ends).over(so_far) - ends
-    return _chain(lines.withColumns(own_states), in_order).withColumns(columns)
+        types |= {f"was_open_{start}": "boolean", f"open_{start}": "boolean"}
+        types |= {f"ends_{start}": "bigint", f"ended_{start}": "bigint"}
+    own_states = {start: csv_text.ends_inside_quotes("line", start == "inside") for start in _STARTS}
+    line = F.col("line")
+    marked = lines.withColumns(own_states | {"is_blank": line.isin("", "\r"), "line": line.cast("binary")})
+    traced = marked.mapInArrow(trace_all, ", ".join(map(" ".join, types.items())))
+    return traced.withColumns(
+        {"split": F.struct("split", "first_position"), "line": line.cast("string"), "is_utf8": csv_text.is_utf8(line)}
+    ).drop("first_position")
 
 
 def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
@@ -69,7 +102,7 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 def _settle_splits(traced: DataFrame) -> DataFrame:
     """One row per split: whether it `starts_inside` quotes, the `records_before` it, and the file's encoding."""
-    splits = traced.groupBy("file_id", "split").agg(
+    splits = traced.groupBy("file_id", "dataset", "file_name", "split").agg(
         *(F.max_by(f"open_{start}", "position").alias(f"open_{start}") for start in _STARTS),
         *(F.sum(f"ends_{start}").alias(f"ends_{start}") for start in _STARTS),
         F.bool_and("is_utf8").alias("is_utf8"),
@@ -79,6 +112,8 @@ def _settle_splits(traced: DataFrame) -> DataFrame:
     started = _chain(splits, in_order).withColumn("starts_inside", F.lag("open_outside", 1, False).over(in_order))
     return started.select(
         "file_id",
+        "dataset",
+        "file_name",
         "split",
         "starts_inside",
         (F.sum(_settled("ends")).over(in_order) - _settled("ends")).alias("records_before"),

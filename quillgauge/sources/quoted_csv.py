@@ -1,14 +1,18 @@
 """Cleaned CSV: UTF-8, a header, every field quoted and one record per line, so Spark can split the files."""
 
+import csv
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quillgauge.operators.relational import drop_header_rows, select_fields
-from quillgauge.sources.schemas import CLEANED_TYPES, header_name
-from quillgauge.sources.storage import replacing
+from quillgauge.functions.basics import named
+from quillgauge.operators.ranking import running_totals
+from quillgauge.operators.relational import drop_header_rows, resolve_fields
+from quillgauge.sources.files import FileSet, file_identities, numbered_in_files, with_place
+from quillgauge.sources.schemas import CLEANED_TYPES, LONG_TEXTS, header_name
+from quillgauge.sources.storage import Location, materialize, replacing
 
 _DIALECT = {
     "header": True,
@@ -49,25 +53,50 @@ def read_columns(
     gives another name or a position instead. Header lines are ignored wherever they occur, and short
     records have nulls. With `ordered` there is also a `row_id`: the files' own, or else the record's number.
     """
-    rows = drop_header_rows(read_csv(spark, path))
-    wanted = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
-    as_headed = {name: header_name(given) for name, given in wanted.items() if header_name(given) in rows.columns}
-    sources = wanted | as_headed
-    if ordered:
-        sources = {"row_id": "row_id", **sources}
-        rows = rows if "row_id" in rows.columns else _in_file_order(rows)
-    picked = select_fields(rows, sources, path)
-    return picked.select(*(F.col(name).try_cast(CLEANED_TYPES.get(name, "string")) for name in sources))
+    rows = _scan(spark, path, columns, ordered)
+    if "_uri" not in rows.columns:
+        return rows
+    totals = running_totals(rows.groupBy("_uri").count(), "_uri", "count")
+    earlier = materialize(totals.select("_uri", (F.col("total") - F.col("count")).alias("_earlier")))
+    row_id = (F.col("_earlier") + F.col("record_no")).alias("row_id")
+    return rows.join(earlier, "_uri").select(row_id, "*").drop("_uri", "_earlier", "record_no")
 
 
-def _in_file_order(rows: DataFrame) -> DataFrame:
-    """Append `row_id`, which numbers the rows of a file source from 1, file by file in name order.
+def read_identified(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+    """`read_columns` with what tells a row from all others, in whichever delivery it comes.
 
-    The window and the broadcast have one short row per file split, fewer than Spark keeps to plan the scan.
+    That is the files' own `row_id`. Without one, it is the file's `file_name` and `identity` and the `record_no`
+    in it, none of which changes when other files are added; of identical files only one is read.
     """
-    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    located = rows.select("*", split.alias("_split"), F.monotonically_increasing_id().alias("_id"))
-    splits = located.groupBy("_split").agg(F.count("*").alias("size"), F.max("_id").alias("last_id"))
-    shift = F.sum("size").over(Window.orderBy("_split")) - F.col("last_id")
-    shifted = located.join(F.broadcast(splits.select("_split", shift.alias("_shift"))), "_split")
-    return shifted.withColumn("row_id", F.col("_id") + F.col("_shift")).drop("_split", "_id", "_shift")
+    rows = _scan(spark, path, columns, ordered=True)
+    if "_uri" not in rows.columns:
+        return rows
+    files = file_identities(FileSet(Location(spark, path))).groupBy("identity").agg(F.min("uri").alias("_uri"))
+    files = files.withColumn("file_name", F.substring_index("_uri", "/", -1))
+    return rows.join(materialize(files), "_uri").drop("_uri")
+
+
+def _scan(spark: SparkSession, path: str, columns: Iterable[str] | Mapping[str, str | int], ordered: bool) -> DataFrame:
+    """The wanted columns. If `ordered`, they include `row_id` or, failing that, `_uri` and `record_no`."""
+    header = _header(spark, path)
+    rows = read_csv(spark, path, StructType([StructField(name, StringType()) for name in header]))
+    wanted = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
+    wanted |= {name: header_name(given) for name, given in wanted.items() if header_name(given) in header}
+    has_ids = "row_id" in header
+    sources = resolve_fields(rows, {"row_id": "row_id", **wanted} if ordered and has_ids else wanted, path)
+    # One short column more tells a header line from a record whose wanted values merely equal their names.
+    unsuitable = (*sources.values(), *LONG_TEXTS, *map(header_name, LONG_TEXTS))
+    spare = [name for n, name in enumerate(header) if name not in (*unsuitable, f"_c{n}")]
+    rows = drop_header_rows(rows, [*sources.values(), *spare[:1]])
+    picked = [named(source).try_cast(CLEANED_TYPES.get(name, "string")).alias(name) for name, source in sources.items()]
+    if has_ids or not ordered:
+        return rows.select(*picked)
+    return numbered_in_files(with_place(rows).select(*picked, "_uri", "_split", "_position"), "record_no")
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The names in the first line of the files. An empty or repeated name is replaced by its position."""
+    first = spark.read.text(path).where(F.trim("value") != "").first()
+    names = next(csv.reader([first.value])) if first else [""]
+    lowered = [name.lower() for name in names]
+    return [name if name and lowered.index(name.lower()) == n else f"_c{n}" for n, name in enumerate(names)]

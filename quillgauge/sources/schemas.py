@@ -27,6 +27,9 @@ CLEANED_TYPES = {
     "rating_count": "bigint",
 }
 
+# The columns that hold most of the bytes.
+LONG_TEXTS = ("review_text", "description", "about")
+
 # The columns that delivered CSV files head differently.
 HEADER_NAMES = {
     "title": "Title",

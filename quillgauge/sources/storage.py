@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -15,6 +18,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # What Spark leaves in an output folder: part files, its own bookkeeping, their checksums, and the label lists.
 _OUTPUT_ENTRY = re.compile(r"\.?(part-\d|_)|label=")
+_SCOPE: ContextVar[OwnFolder | None] = ContextVar("scratch scope", default=None)
 
 
 @dataclass(frozen=True)
@@ -82,17 +86,29 @@ class OwnFolder(Location):
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder below `spark.checkpoint.dir` that lasts until the application ends."""
-    folder = Location(spark, _shared_root(spark)).new_folder(f"quillgauge-{purpose}")
-    folder.remove_on_exit()
-    return folder.path
+    """A new folder below `spark.checkpoint.dir` that lasts until the application, or a `scratch_scope`, ends."""
+    if scope := _SCOPE.get():
+        return scope.new_folder(purpose).path
+    return _lasting_folder(spark, purpose)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that are made within the block at its end, so that a stream doesn't pile them up."""
+    folder = Location(spark, _shared_root(spark)).new_folder("quillgauge-scope")
+    token = _SCOPE.set(folder)
+    try:
+        yield
+    finally:
+        _SCOPE.reset(token)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them, in their partitions, where they outlive any executor."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(_lasting_folder(spark, "checkpoints"))
     return rows.checkpoint()
 
 
@@ -121,6 +137,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{n_files}-{(digest or 0) % 2**64:016x}"
 
 
+def _lasting_folder(spark: SparkSession, purpose: str) -> str:
+    folder = Location(spark, _shared_root(spark)).new_folder(f"quillgauge-{purpose}")
+    folder.remove_on_exit()
+    return folder.path
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -3,7 +3,8 @@
 A batch writes only its own rows, to a new folder, and then creates an empty marker file. Readers see the
 marked folders alone, so a batch that was stopped midway has no effect and can simply be run again. A table
 is its batches folded together: counts add up, or the newest row of a key wins. Now and then the folded
-table is written out as a snapshot, so that reading stays cheap however many batches there have been.
+table is written out as a snapshot, and the batches of a table that only grows are bundled, as are the bundles in
+turn. So reading stays cheap however many batches there have been.
 
 One job at a time may write to a store.
 """
@@ -18,6 +19,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quillgauge.operators.relational import skew_join
 from quillgauge.sources.storage import Location, OwnFolder
 
 Fold = Callable[[DataFrame], DataFrame]
@@ -55,9 +57,12 @@ class Table:
     def write(self, rows: DataFrame, folder: Location, batch_no: int) -> None:
         rows.withColumn(_BATCH_NO, F.lit(batch_no)).write.parquet((folder / self.name).path)
 
-    def read(self, spark: SparkSession, folders: list[Location]) -> DataFrame:
+    def read(self, spark: SparkSession, folders: list[Location], among: DataFrame | None = None) -> DataFrame:
+        """The table in these folders. With `among`, only the rows that agree with one of its rows are folded."""
         paths = [(folder / self.name).path for folder in folders if (folder / self.name).exists()]
         rows = spark.read.schema(f"{self.schema}, {_BATCH_NO} int").parquet(*paths)
+        if among is not None:
+            rows = skew_join(rows, among, among.columns, "left_semi")
         return (self.fold(rows) if self.fold and len(paths) > 1 else rows).drop(_BATCH_NO)
 
 
@@ -88,24 +93,19 @@ class Store:
         return table.read(self.spark, self.folders(table, n_batches))
 
     def folders(self, table: Table, n_batches: int | None = None) -> list[Location]:
-        """The folders that make up the table: its last snapshot and the batches since."""
-        folders = []
-        for marker in reversed(self._markers()[:n_batches]):
-            snapshot = self._root / "snapshots" / marker.snapshot
-            if marker.snapshot and table.fold and snapshot.exists():
-                return [*folders, snapshot]
-            folders.append(self._root / "batches" / marker.folder)
-        return folders
+        """The folders that make up the table: its last snapshot or its largest bundles, and the batches since."""
+        return self._folders(table, self._markers()[:n_batches])
 
     def apply(self, name: str, write: Callable[..., object], *arguments: object) -> bool:
         """Call `write(batch, *arguments)` and publish all it added at once, unless this batch is complete."""
-        applied = self.applied()
-        if name in applied:
+        earlier = self._markers()
+        if any(marker.batch == name for marker in earlier):
             return False
-        number = len(applied) + 1
-        batch = Batch(self, number, (self._root / "batches").new_folder(f"{number:08d}"))
+        number = len(earlier) + 1
+        folder = (self._root / "batches").new_folder(f"{number:08d}")
+        batch = Batch(self, number, folder, lambda table: self._folders(table, earlier))
         write(batch, *arguments)
-        snapshot = self._write_snapshot(batch) if number % self._snapshot_every == 0 else None
+        snapshot = self._write_snapshot(batch, earlier) if number % self._snapshot_every == 0 else None
         marker = _Marker(batch.folder.name, snapshot.name if snapshot else "", name)
         (self._root / "applied" / "=".join(quote(part, safe="") for part in marker)).touch()
         if snapshot:
@@ -115,11 +115,30 @@ class Store:
     def _markers(self) -> list[_Marker]:
         return [_Marker(*map(unquote, name.split("="))) for name in (self._root / "applied").names()]
 
-    def _write_snapshot(self, batch: Batch) -> OwnFolder:
-        folder = (self._root / "snapshots").new_folder(f"{batch.number:08d}")
+    def _folders(self, table: Table, markers: list[_Marker], n_skipped: int = 0) -> list[Location]:
+        folders, n_left = [], len(markers)
+        while n_left > n_skipped:
+            marker = markers[n_left - 1]
+            snapshot, bundle = (self._root / kind / marker.snapshot for kind in ("snapshots", "bundles"))
+            if marker.snapshot and table.fold and (snapshot / table.name).exists():
+                return [*folders, snapshot]
+            is_bundled = marker.snapshot and (bundle / table.name).exists()
+            folders.append(bundle if is_bundled else self._root / "batches" / marker.folder)
+            n_left -= int(marker.snapshot.split("-")[1]) if is_bundled else 1
+        return folders
+
+    def _write_snapshot(self, batch: Batch, earlier: list[_Marker]) -> OwnFolder:
+        """Write a snapshot and, under the same name, a bundle. The name says how many batches the bundle spans."""
+        span = self._snapshot_every
+        while span > 1 and batch.number % (span * self._snapshot_every) == 0:
+            span *= self._snapshot_every
+        folder = (self._root / "snapshots").new_folder(f"{batch.number:08d}-{span}")
         for table in self._tables:
             if table.fold:
                 table.write(batch.read(table), folder, batch.number)
+            else:
+                parts = [batch.folder, *self._folders(table, earlier, batch.number - span)]
+                table.write(table.read(self.spark, parts), self._root / "bundles" / folder.name, batch.number)
         return folder
 
     def _retire_snapshots_before(self, latest: OwnFolder) -> None:
@@ -136,12 +155,13 @@ class Batch:
     store: Store
     number: int
     folder: OwnFolder
+    earlier_folders: Callable[[Table], list[Location]]
 
     def add(self, table: Table, rows: DataFrame) -> DataFrame:
         """Store this batch's rows for a table, at most one per key, and return the stored copy."""
         table.write(rows, self.folder, self.number)
         return table.read(self.store.spark, [self.folder])
 
-    def read(self, table: Table) -> DataFrame:
-        """The table including what this batch has added so far."""
-        return table.read(self.store.spark, [self.folder, *self.store.folders(table)])
+    def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
+        """The table including what this batch has added so far: all of it, or the keys `among` some rows."""
+        return table.read(self.store.spark, [self.folder, *self.earlier_folders(table)], among)

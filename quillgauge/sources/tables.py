@@ -5,14 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quillgauge.functions.lexicon import Lexicon
+from quillgauge.functions.lexicon import AnyLexicon, Lexicon
 from quillgauge.sources.delivery import Delivery
 from quillgauge.sources.schemas import SCHEMAS
-from quillgauge.sources.storage import Location
-
-# Spark gives a task at least 4 MB of a file, and cannot split a Parquet row group at all.
-_BYTES_PER_TASK = 4 * 2**20
-_WORTH_SPREADING_BYTES = 2**20
 
 
 @dataclass(frozen=True)
@@ -31,11 +26,11 @@ class Tables:
 
     @cached_property
     def reviews(self) -> DataFrame:
-        return self._for_all_cores("reviews", "row_id")
+        return self.read("reviews")
 
     @cached_property
     def books(self) -> DataFrame:
-        return self._for_all_cores("books", "row_id")
+        return self.read("books")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -43,19 +38,8 @@ class Tables:
 
     @cached_property
     def delivery(self) -> Delivery:
-        return Delivery.from_table(self._for_all_cores("csv_files", "file_id"))
+        return Delivery.from_table(self.read("csv_files"))
 
     @cached_property
-    def lexicon(self) -> Lexicon:
+    def lexicon(self) -> AnyLexicon:
         return Lexicon.from_table(self.read("lexicon"))
-
-    def _for_all_cores(self, name: str, unique_key: str) -> DataFrame:
-        """Read a table of texts, dealing it out if it is too small for its scan to occupy the cores.
-
-        A few megabytes of compressed text are seconds of work. Larger tables are never shuffled for this.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        table = self.read(name)
-        if _WORTH_SPREADING_BYTES < Location(self.spark, self.path(name)).size() < cores * _BYTES_PER_TASK:
-            return table.repartition(cores, unique_key)
-        return table

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.scores import sentiment_score
 from quillgauge.operators.catalogue import title_authors
 from quillgauge.operators.ranking import top_per_group
 from quillgauge.operators.relational import skew_join
 from quillgauge.operators.sentiment import MIN_HITS, sum_by_title, titled_reviews, with_hits
 from quillgauge.operators.words import DEFAULT_KEYWORD, with_keyword
-from quillgauge.sources.store import Batch, Store, Table, add_up
+from quillgauge.sources.storage import materialize
+from quillgauge.sources.store import Batch, Store, Table, add_up, upsert
 from quillgauge.streaming.runner import StreamJob, into_store
 
 ALERTS = Table("alerts", "row_id bigint, author string, title string")
@@ -19,6 +20,7 @@ ANNOUNCEMENTS = Table(
     "announcements", "title string, row_id bigint, n_reviews bigint, pos bigint, neg bigint, score double"
 )
 RUNNING_COUNTS = Table("titles", "title string, n_reviews bigint, pos bigint, neg bigint", add_up("title"))
+LAST_ARRIVALS = Table("arrivals", "title string, last struct<loaded_at: timestamp, row_id: bigint>", upsert("title"))
 
 
 def keyword_alert_job(reviews: DataFrame, books: DataFrame, output: str, keyword: str = DEFAULT_KEYWORD) -> StreamJob:
@@ -37,25 +39,31 @@ def keyword_alert_job(reviews: DataFrame, books: DataFrame, output: str, keyword
 
 
 def support_reached_job(
-    reviews: DataFrame, output: str, lexicon: Lexicon = DEFAULT_LEXICON, min_hits: int = MIN_HITS
+    reviews: DataFrame, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON, min_hits: int = MIN_HITS
 ) -> StreamJob:
     """Announce each title once, at the review that gives it enough hits to be ranked.
 
-    Batches must arrive in order of `loaded_at`. Within a batch, reviews are taken by `loaded_at`, then `row_id`.
+    Reviews are taken by `loaded_at`, then `row_id`. A batch is put in that order, so a backlog may be in any if it
+    comes as one batch. If a later batch goes behind a title's last review, the job stops before storing anything:
+    announcements can't be taken back.
     """
-    scored = with_hits(titled_reviews(reviews), lexicon).select(
-        "title", F.struct("loaded_at", "row_id").alias("arrival"), "pos", "neg"
-    )
-
-    def announce(batch: Batch, rows: DataFrame) -> None:
-        rows.persist()
-        try:
-            batch.add(ANNOUNCEMENTS, threshold_crossings(rows, batch.read(RUNNING_COUNTS), min_hits))
-            batch.add(RUNNING_COUNTS, sum_by_title(rows))
-        finally:
-            rows.unpersist()
 
-    return into_store(scored, output, [ANNOUNCEMENTS, RUNNING_COUNTS], announce)
+    def announce(batch: Batch, arrived: DataFrame) -> None:
+        rows = materialize(with_hits(arrived, lexicon).drop("review_text").withColumn("n_texts", F.lit(1)))
+        spans = materialize(rows.groupBy("title").agg(F.min("arrival").alias("first"), F.max("arrival").alias("last")))
+        titles = spans.select("title")
+        behind = spans.drop("last").join(batch.read(LAST_ARRIVALS, titles), "title").where("first < last").first()
+        if behind:
+            raise ValueError(
+                f"Review {behind.first.row_id} of {behind.title!r} came after review {behind.last.row_id}, which was "
+                "loaded later. Run the job into a new folder to take all reviews in order."
+            )
+        batch.add(ANNOUNCEMENTS, threshold_crossings(rows, batch.read(RUNNING_COUNTS, titles), min_hits))
+        batch.add(RUNNING_COUNTS, sum_by_title(rows))
+        batch.add(LAST_ARRIVALS, spans.drop("first"))
+
+    arrivals = titled_reviews(reviews).select("title", F.struct("loaded_at", "row_id").alias("arrival"), "review_text")
+    return into_store(arrivals, output, [ANNOUNCEMENTS, RUNNING_COUNTS, LAST_ARRIVALS], announce)
 
 
 def threshold_crossings(scored: DataFrame, earlier: DataFrame, min_hits: int) -> DataFrame:

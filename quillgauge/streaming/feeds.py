@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from quillgauge.sources.delivery import file_table
+from quillgauge.sources.files import URI
 from quillgauge.sources.schemas import SCHEMAS
 from quillgauge.sources.storage import Location
 
@@ -22,13 +22,10 @@ def table_feed(spark: SparkSession, path: str, table: str, files_per_batch: int
     return _reader(spark, SCHEMAS[table], files_per_batch).parquet(path)
 
 
-def csv_feed(
-    spark: SparkSession, folder: str, dataset: str | None = None, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
-    """Raw CSV files as they appear below a folder, one row per whole file as in the `csv_files` table."""
+def file_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The `uri` of each file that isn't empty, as it appears below a folder. No file is opened."""
     reader = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    files = reader.load(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return file_table(files, Location(spark, folder), dataset)
+    return reader.load(folder, recursiveFileLookup=True).select(URI).toDF("uri")
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.operators.deliveries import bad_records, clean_records
 from quillgauge.operators.relational import union_all
 from quillgauge.operators.sentiment import with_hits
-from quillgauge.sources.delivery import Delivery
+from quillgauge.sources.delivery import Delivery, describe_files
+from quillgauge.sources.files import FileSet
+from quillgauge.sources.storage import Location
 from quillgauge.sources.store import Batch, Store, Table
+from quillgauge.streaming.feeds import FILES_PER_BATCH, file_feed
 from quillgauge.streaming.runner import StreamJob, into_store
 
 RECORDS = Table(
@@ -18,29 +21,51 @@ RECORDS = Table(
 QUARANTINE = Table("quarantine", "file_id bigint, file_name string, record_no bigint, reason string, record string")
 
 
-def review_file_job(files: DataFrame, output: str, lexicon: Lexicon = DEFAULT_LEXICON) -> StreamJob:
-    """Append the cleaned and scored records of each arriving review file to a stored table.
+def review_file_job(files: DataFrame, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON) -> StreamJob:
+    """Append the cleaned and scored records of each review file in a stream of `csv_files` to a stored table.
 
     A file without the title or the text column is refused. Refused files and skipped records go to the
     quarantine table, in the same step as the records of their batch.
     """
 
     def ingest(batch: Batch, arrived: DataFrame) -> None:
-        delivery = Delivery.from_table(arrived)
-        records = clean_records(delivery.accepted(), ("title", "review_score", "review_text"))
-        batch.add(RECORDS, with_hits(records, lexicon).drop("dataset"))
-        batch.add(QUARANTINE, _set_aside(delivery))
+        _ingest(batch, Delivery.from_table(arrived), lexicon)
 
     return into_store(files.where(F.col("dataset") == "reviews"), output, [RECORDS, QUARANTINE], ingest)
 
 
+def review_folder_job(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    lexicon: AnyLexicon = DEFAULT_LEXICON,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> StreamJob:
+    """`review_file_job` for raw files of any size that arrive below a folder.
+
+    Only the listing is streamed, and each batch is read like any delivery. Files that are empty or fit no dataset
+    are quarantined too.
+    """
+    inbox, is_wanted = FileSet(Location(spark, folder)), F.col("dataset").isin("reviews", "other")
+
+    def ingest(batch: Batch, listed: DataFrame) -> None:
+        empty = inbox.empty().select(*describe_files("uri", inbox, None), "uri").where(is_wanted)
+        unreported = empty.join(batch.read(QUARANTINE), "file_id", "left_anti").select("uri")
+        if uris := tuple(row.uri for row in listed.union(unreported.limit(files_per_batch)).collect()):
+            _ingest(batch, Delivery.from_files(FileSet(inbox.root, uris)).where(is_wanted), lexicon)
+
+    return into_store(file_feed(spark, folder, files_per_batch), output, [RECORDS, QUARANTINE], ingest)
+
+
 def quarantined(spark: SparkSession, output: str) -> DataFrame:
     """What `review_file_job` has set aside in this folder. A refused file has no `record_no`."""
     return Store(spark, output).read(QUARANTINE)
 
 
-def _set_aside(delivery: Delivery) -> DataFrame:
-    skipped = bad_records(delivery.accepted()).where(~F.col("kept"))
-    why = F.concat(F.lit("missing_columns: "), F.array_join("missing", ", "))
-    refused = delivery.refused_files().select("file_id", "file_name", why.alias("reason"))
-    return union_all([skipped.select("file_id", "file_name", "record_no", "reason", "record"), refused])
+def _ingest(batch: Batch, delivery: Delivery, lexicon: AnyLexicon) -> None:
+    delivery = delivery.stored()
+    usable = delivery.of("reviews").accepted()
+    records = clean_records(usable, ("title", "review_score", "review_text"))
+    batch.add(RECORDS, with_hits(records, lexicon).drop("dataset"))
+    skipped = bad_records(usable).where(~F.col("kept")).drop("n_fields", "n_expected", "kept")
+    batch.add(QUARANTINE, union_all([skipped, delivery.left_out().drop("dataset")]))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quillgauge.operators.ranking import in_ranges
-from quillgauge.sources.storage import scratch_folder
+from quillgauge.sources.storage import scratch_folder, scratch_scope
 from quillgauge.sources.store import Batch, Store, Table
 
 
@@ -41,7 +41,9 @@ def into_store(
         batch.add(tables[0], rows)
 
     def apply(rows: DataFrame, batch_id: int) -> None:
-        if not store.apply(f"stream-{batch_id}", write or add_rows, rows):
+        with scratch_scope(store.spark):
+            is_new = store.apply(f"stream-{batch_id}", write or add_rows, rows)
+        if not is_new:
             # Stored just before a stop. Spark still has to run the batch to bring its own state up to date.
             rows.write.format("noop").mode("append").save()
 

@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import utc_month
-from quillgauge.functions.lexicon import DEFAULT_LEXICON, Lexicon
+from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
+from quillgauge.functions.scores import exact, mean_score
 from quillgauge.functions.text import contains_keyword
 from quillgauge.jobs.incremental import AUTHORS, CREDITS, WORD_COUNTS
 from quillgauge.jobs.labelling import SUMMARY_SCHEMA
-from quillgauge.operators.authors import author_scores, relabel, with_label
+from quillgauge.operators.authors import with_label
 from quillgauge.operators.catalogue import credit_counts
-from quillgauge.operators.matching import match_summary, profile_names, with_matched
-from quillgauge.operators.relational import skew_join
-from quillgauge.operators.sentiment import title_scores, with_hits
+from quillgauge.operators.matching import ALL, summarize_matches, with_match_pct, with_matched
+from quillgauge.operators.relational import skew_join, union_all
+from quillgauge.operators.sentiment import title_scores
 from quillgauge.operators.words import DEFAULT_KEYWORD, word_counts
+from quillgauge.sources.storage import materialize
 from quillgauge.sources.store import Batch, Store, Table, upsert
 from quillgauge.streaming.runner import StreamJob, into_store
 
@@ -30,7 +32,7 @@ MONTHS = Table(
     upsert("review_month"),
 )
 MATCHED_AUTHORS = Table("authors", f"{AUTHORS.schema}, matched boolean", upsert("author"))
-PROFILE_NAMES = Table("profile_names", "author_name string")
+SCORE_SUMS = Table("sums", "author string, total decimal(36, 18), n_books bigint", upsert("author"))
 SUMMARY = Table("summary", SUMMARY_SCHEMA, upsert("label"))
 
 _MICROSECONDS_PER_HOUR = 3_600_000_000
@@ -46,7 +48,7 @@ def word_count_job(reviews: DataFrame, output: str, rule: str = "ascii") -> Stre
     )
 
 
-def title_score_job(reviews: DataFrame, output: str, lexicon: Lexicon = DEFAULT_LEXICON) -> StreamJob:
+def title_score_job(reviews: DataFrame, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON) -> StreamJob:
     """Keep title scores current. Each batch upserts the titles that it changed."""
     return into_store(title_scores(reviews, lexicon), output, [TITLE_SCORES])
 
@@ -54,19 +56,24 @@ def title_score_job(reviews: DataFrame, output: str, lexicon: Lexicon = DEFAULT_
 def monthly_sentiment_job(
     reviews: DataFrame,
     output: str,
-    lexicon: Lexicon = DEFAULT_LEXICON,
+    lexicon: AnyLexicon = DEFAULT_LEXICON,
     keyword: str = DEFAULT_KEYWORD,
     late_after_hours: int = 720,
 ) -> StreamJob:
     """Keep totals per UTC month of writing current. A late review corrects its own month."""
     delay = F.unix_micros("loaded_at") - F.unix_micros("review_time")
+    marks = {
+        "has_keyword": contains_keyword("review_text", keyword),
+        "is_late": delay > late_after_hours * _MICROSECONDS_PER_HOUR,
+    }
+    is_review = F.col("n_texts") > 0
     months = (
-        with_hits(reviews.where(F.col("review_time").isNotNull()), lexicon)
+        lexicon.summands(reviews.where(F.col("review_time").isNotNull()).withColumns(marks), "review_text")
         .groupBy(utc_month("review_time").alias("review_month"))
         .agg(
-            F.count("*").alias("n_reviews"),
-            F.count_if(contains_keyword("review_text", keyword)).alias("n_keyword"),
-            F.count_if(delay > late_after_hours * _MICROSECONDS_PER_HOUR).alias("n_late"),
+            F.count_if(is_review).alias("n_reviews"),
+            F.count_if(is_review & F.col("has_keyword")).alias("n_keyword"),
+            F.count_if(is_review & F.col("is_late")).alias("n_late"),
             F.sum("pos").alias("pos"),
             F.sum("neg").alias("neg"),
         )
@@ -75,29 +82,29 @@ def monthly_sentiment_job(
 
 
 def author_label_job(
-    reviews: DataFrame, books: DataFrame, profiles: DataFrame, output: str, lexicon: Lexicon = DEFAULT_LEXICON
+    reviews: DataFrame, books: DataFrame, profiles: DataFrame, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON
 ) -> StreamJob:
     """Keep author labels, profile matches and the match summary current, against a fixed catalogue.
 
-    The catalogue and the profiles are read once, when the output folder is new. Each batch then rescores the
-    authors of the titles that it changed.
+    The catalogue and the profiles are read once, when the output folder is new. Each batch then adds how far its
+    titles moved to the sums of their authors, and those authors' changes of label to the summary. Of the stored
+    tables, only the rows that the batch reaches are shuffled.
     """
-    tables = [MATCHED_AUTHORS, SUMMARY, TITLE_SCORES, CREDITS, PROFILE_NAMES]
-
-    def publish(batch: Batch, labelled: DataFrame) -> None:
-        names = batch.read(PROFILE_NAMES)
-        batch.add(MATCHED_AUTHORS, with_matched(labelled, names))
-        batch.add(SUMMARY, match_summary(batch.read(MATCHED_AUTHORS).drop("matched"), names))
+    tables = [MATCHED_AUTHORS, SUMMARY, TITLE_SCORES, CREDITS, SCORE_SUMS]
 
     def load(batch: Batch) -> None:
-        batch.add(PROFILE_NAMES, profile_names(profiles))
-        credits = batch.add(CREDITS, credit_counts(books))
-        publish(batch, with_label(author_scores(credits, batch.read(TITLE_SCORES))))
+        names = batch.add(CREDITS, credit_counts(books)).select("author").distinct()
+        unreviewed = with_label(names.withColumns({"score": F.lit(0.0), "n_books": F.lit(0).cast("bigint")}))
+        flagged = materialize(with_matched(unreviewed, profiles, "full"))
+        batch.add(MATCHED_AUTHORS, flagged.where("label IS NOT NULL"))
+        batch.add(SUMMARY, summarize_matches(flagged))
 
     def update(batch: Batch, changed_titles: DataFrame) -> None:
-        credits = batch.read(CREDITS)
-        reached = skew_join(credits, batch.add(TITLE_SCORES, changed_titles), "title", "left_semi")
-        publish(batch, relabel(reached, credits, batch.read(TITLE_SCORES)))
+        sums = batch.add(SCORE_SUMS, _moved_sums(batch, materialize(changed_titles)))
+        before = materialize(batch.read(MATCHED_AUTHORS, sums.select("author")))
+        rescored = with_label(sums.select("author", mean_score("total", "n_books").alias("score"), "n_books"))
+        after = batch.add(MATCHED_AUTHORS, rescored.join(before.select("author", "matched"), "author"))
+        batch.add(SUMMARY, _moved_summary(batch.read(SUMMARY), before, after))
 
     Store(reviews.sparkSession, output, *tables).apply("catalogue", load)
     return into_store(title_scores(reviews, lexicon), output, tables, update)
@@ -106,3 +113,26 @@ def author_label_job(
 def current_summary(spark: SparkSession, output: str) -> DataFrame:
     """The match summary that `author_label_job` keeps in this folder."""
     return Store(spark, output).read(SUMMARY)
+
+
+def _moved_sums(batch: Batch, titles: DataFrame) -> DataFrame:
+    """Store the new scores of some titles, and return the new sums of their authors."""
+    old = batch.read(TITLE_SCORES, titles.select("title")).select("title", F.col("score").alias("old"))
+    moved = batch.add(TITLE_SCORES, titles).join(old, "title", "left")
+    moves = skew_join(batch.read(CREDITS, titles.select("title")), moved, "title").select(
+        "author",
+        exact(exact("score") - F.coalesce(exact("old"), F.lit(0)), "n_credits").alias("total"),
+        F.when(F.col("old").isNull(), F.col("n_credits")).alias("n_books"),
+    )
+    moves = materialize(moves)
+    by_author = union_all([moves, batch.read(SCORE_SUMS, moves.select("author"))]).groupBy("author")
+    return by_author.agg(F.sum("total").cast("decimal(36, 18)").alias("total"), F.sum("n_books").alias("n_books"))
+
+
+def _moved_summary(summary: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The match summary once some authors count under their labels `after` instead of those `before`."""
+    signed = union_all([before.withColumn("n_authors", F.lit(-1)), after.withColumn("n_authors", F.lit(1))])
+    n_matched = F.when(F.col("matched"), F.col("n_authors")).alias("n_matched")
+    moves = signed.select(F.explode(F.array("label", F.lit(ALL))).alias("label"), "n_authors", n_matched)
+    totals = (F.sum(name).alias(name) for name in ("n_authors", "n_matched", "n_profiles"))
+    return with_match_pct(union_all([summary, moves]).groupBy("label").agg(*totals))

@@ -30,10 +30,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def folders(tmp_path_factory) -> dict[str, str]:
+def data_folder() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the tables in sf0.01 and sf0.1", returncode=4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def folders(tmp_path_factory, data_folder) -> dict[str, str]:
     """Folders of tables: generated data, a small set of awkward rows, and tables without rows."""
     return {
-        "generated": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
+        "generated": str(data_folder / "sf0.01"),
         "awkward": samples.write_tables(tmp_path_factory.mktemp("awkward"), **samples.awkward_tables()),
         "empty": samples.write_tables(tmp_path_factory.mktemp("empty")),
     }

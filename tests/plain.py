@@ -87,13 +87,13 @@ def label(value: float, margin: float = 0) -> str:
     return "good" if value > margin else "bad" if value < -margin else "neutral"
 
 
-def classify(books: list[dict], reviews: list[dict]) -> dict[str, tuple[float, int, str]]:
+def classify(books: list[dict], reviews: list[dict], read_names=names) -> dict[str, tuple[float, int, str]]:
     """Score, number of scored credits and label per author."""
     counts = title_counts(reviews)
     scores = defaultdict(list)
     for book in books:
         title = tidy(book["title"])
-        for name in names(book["authors"]):
+        for name in read_names(book["authors"]):
             scores[name] += [score(*counts[title][1:])] if title in counts else []
     means = {name: float(round(sum(own, Fraction()) / (len(own) or 1), 12)) for name, own in scores.items()}
     return {name: (mean, len(scores[name]), label(mean)) for name, mean in means.items()}

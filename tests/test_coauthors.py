@@ -85,18 +85,23 @@ def test_editions_of_a_huge_anthology_are_not_expanded_into_pairs(spark):
     lists = [names, names[1:] + ["Newcomer"], *([name, f"Friend of {name}"] for name in names)]
     graph = CoauthorGraph.of(frame(spark, "authors string", map(repr, lists)))
     assert graph.links.count() < 3 * len(names)
-    degrees = dict(tuples(graph.sums(graph.homes.selectExpr("author", "1 AS n"))))
+    degrees = dict(tuples(graph.sums(graph.authors.selectExpr("author", "1 AS n"))))
     assert (degrees["Poet 0"], degrees["Poet 1"], degrees["Newcomer"]) == (3000, 3001, 2999)
 
 
 def test_huge_teams_that_share_half_their_members_are_not_expanded_into_pairs(spark):
     names = [f"Poet {n}" for n in range(3000)]
     graph = CoauthorGraph.of(frame(spark, "authors string", [repr(names[:2000]), repr(names[1000:])]))
-    assert (graph.links.count(), graph.residents.count()) == (0, 7000)
-    degrees = dict(tuples(graph.sums(graph.homes.selectExpr("author", "1 AS n"))))
+    assert (graph.links.count(), graph.residents.count()) == (1, 4)
+    degrees = dict(tuples(graph.sums(graph.authors.selectExpr("author", "1 AS n"))))
     assert (degrees["Poet 0"], degrees["Poet 1500"], degrees["Poet 2999"]) == (1999, 2999, 1999)
 
 
+def test_teams_of_hundreds_that_overlap_are_not_expanded_into_pairs(spark):
+    names = [f"Poet {n}" for n in range(700)]
+    assert CoauthorGraph.of(frame(spark, "authors string", [repr(names[:500]), repr(names[250:])])).links.count() == 1
+
+
 def test_components_of_a_long_chain_and_a_large_star(spark):
     links = [(n, n + 1) for n in range(499)] + [(500, n) for n in range(500, 1500)]
     nodes = spark.range(1502).toDF("node")

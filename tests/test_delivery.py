@@ -1,6 +1,7 @@
 """Reading raw CSV files. Their contents, damaged ones included, are made up for the tests."""
 
 import csv
+import gzip
 import io
 import random
 
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 
 from quillgauge.jobs.cleaning import clean_files, quarantine_bad_records
 from quillgauge.operators import deliveries
+from quillgauge.sources import large_csv
 from quillgauge.sources.delivery import Delivery
+from quillgauge.sources.files import with_place
 from tests import plain, samples
 from tests.helpers import assert_same_rows, tuples, written_text
 
@@ -84,12 +87,46 @@ def test_names_and_datasets_come_from_the_paths(spark, tmp_path):
     assert_same_rows(described(f"{folder}/misc/x.csv", "profiles"), [("x.csv", "profiles")])
 
 
-def test_a_file_keeps_its_id_only_while_name_and_content_stay(spark, tmp_path):
-    def file_id(folder: str, content: bytes) -> int:
+def test_a_file_keeps_its_identity_at_any_size_but_only_while_name_and_content_stay(spark, tmp_path, configure):
+    def identity(folder: str, lines: str, whole_file_bytes: int) -> int:
+        content = "\n".join(letter * 1000 for letter in lines).encode()
         path = samples.write_files(tmp_path / folder, {"reviews.csv": content})
-        return Delivery.from_folder(spark, path).files.first().file_id
+        delivery = Delivery.from_folder(spark, path, whole_file_bytes=whole_file_bytes)
+        return delivery.files.join(delivery.identify(), "file_id").first().identity
 
-    assert file_id("monday", b"a\n1\n") == file_id("tuesday", b"a\n1\n") != file_id("friday", b"a\n2\n")
+    original = identity("monday", "habba", 10**6)
+    assert original not in (identity("changed", "habca", 10**6), identity("moved", "hbaab", 10**6))
+    configure({"spark.sql.files.maxPartitionBytes": 2000})
+    assert identity("tuesday", "habba", 0) == original
+
+
+def test_no_file_is_passed_over_in_silence(spark, tmp_path):
+    good = b"Title,review/text\nAlpha,good\n"
+    files = {"REVIEWS.CSV": good, "reviews.csv.gz": gzip.compress(good), "ratings.csv": good, "reviews.txt": good}
+    delivery = Delivery.from_folder(spark, samples.write_files(tmp_path / "raw", files))
+    report = clean_files(delivery, str(tmp_path)).report
+    assert report["reviews"] == {"kept": 2, "skipped": 0}
+    assert report["left_out_for"] == {"ratings.csv": "unassigned", "reviews.txt": "not_csv"}
+
+
+def test_files_without_a_header_or_with_endless_ones_do_not_stop_the_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "MAX_COLUMNS", 20)
+    files = {f"reviews_{n}.csv": ",".join(f"value {n}.{m}" for m in range(10)).encode() + b"\nx" for n in range(250)}
+    files["reviews_wide.csv"] = ",".join(["Title", *map(str, range(30))]).encode()
+    files["reviews_good.csv"] = b"Title,review/text,note\nAlpha,good,x\n"
+    outcome = clean_files(Delivery.from_folder(spark, samples.write_files(tmp_path / "raw", files)), str(tmp_path))
+    assert outcome.report["reviews"] == {"kept": 1, "skipped": 0}
+    reasons = spark.read.parquet(str(tmp_path / "left_out")).groupBy("reason").count()
+    assert_same_rows(reasons, [("no_header", 250), ("too_many_columns", 1)])
+
+
+def test_a_large_file_is_traced_where_it_is_read(spark, tmp_path, capsys):
+    content = b"Title,review/text\n" + b'"Alpha","two\nlines, ""quoted"" here"\n' * 1000
+    lines = with_place(spark.read.text(samples.write_files(tmp_path, {"reviews.csv": content})))
+    traced = large_csv._trace_splits(lines.selectExpr("1 file_id", "_split split", "_position position", "value line"))
+    traced.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert traced.where("was_open_outside OR open_outside").count() <= 2
 
 
 @pytest.fixture
@@ -105,6 +142,8 @@ def test_cleaning_writes_all_columns_quoted_and_a_rerun_replaces_them(delivery,
         "reviews": {"kept": 9, "skipped": 2},
         "books": {"kept": 5, "skipped": 0},
         "profiles": {"kept": 3, "skipped": 0},
+        "n_files_left_out": 1,
+        "left_out_for": {"notes_9.csv": "unassigned"},
     }
     header, *lines = written_text(tmp_path / "clean" / "reviews").splitlines()
     assert sorted(header.split(",")) == ['"Title"', '"review/score"', '"review/text"', '"title_2"']

@@ -1,7 +1,7 @@
 """The queries over delivered files, against Python's csv module."""
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import zip_longest
 
 import pytest
@@ -23,6 +23,58 @@ def test_record_counts(result, tables):
     assert_same_rows(result, [(dataset, len(counts), sum(counts)) for dataset, counts in sizes.items()])
 
 
+@pytest.mark.query("file_record_counts")
+def test_record_counts_per_file(result, tables):
+    files = plain.csv_files(tables)
+    assert_same_rows(result, [(file.file_id, file.file_name, len(file.records), len(file.kept())) for file in files])
+
+
+@pytest.mark.query("chain_record_outcomes")
+def test_every_record_is_accounted_for(result, tables):
+    books = [(book["title"], plain.names(book["authors"])) for book in plain.delivered(tables, "books")]
+    listed, credited = {title for title, _ in books}, {title for title, names in books if names}
+    authors = {name for _, names in books for name in names}
+    reviewed = {review["title"] for review in plain.delivered(tables, "reviews") if review["review_text"]}
+
+    def outcome(record: dict) -> str:
+        title, name, text = record["title"], record["author_name"], record["review_text"]
+        needs = {
+            "reviews": {"no_title": title, "no_text": text, "no_book": title in listed, "no_author": title in credited},
+            "books": {"no_author": plain.names(record["authors"]), "no_title": title, "unreviewed": title in reviewed},
+            "profiles": {"no_name": name, "unmatched": name in authors},
+        }
+        return next((failure for failure, is_met in needs[record["dataset"]].items() if not is_met), "used")
+
+    holders = defaultdict(list)
+    for file in plain.csv_files(tables):
+        cleaned = {record["record_no"]: record for record in file.cleaned()}
+        unusable = "unassigned_file" if file.dataset not in plain.REQUIRED else file.missing and "refused_file"
+        for number, record in enumerate(file.records, 1):
+            skipped = "repeated_header" if record == file.header else number not in cleaned and "too_many_fields"
+            holders[file.dataset, unusable or skipped or outcome(cleaned[number])].append(file.file_id)
+    assert_same_rows(result, [(*key, len(files), len(set(files))) for key, files in holders.items()])
+
+
+@pytest.mark.query("sentiment_report_from_files")
+def test_sentiment_report(result, tables):
+    def ratio(dividend: int, divisor: int) -> float | None:
+        return (200 * dividend + divisor) // (2 * divisor) / 100 if divisor else None
+
+    reviews, expected, totals = plain.delivered(tables, "reviews"), [], {}
+    counts = Counter(token for review in reviews for token in plain.tokens(review["review_text"]))
+    for side in ("positive", "negative"):
+        listed = [row["word"] for row in plain.table(tables, "lexicon") if row["polarity"] == side]
+        words = sorted((-counts[word], word) for word in listed)
+        expected += [(side, place, word, None, None, -n, None) for place, (n, word) in enumerate(words, 1)]
+        totals[side] = -sum(n for n, _ in words)
+    low, high = sorted(totals.values())
+    dominant = max(totals, key=totals.get) if low < high else "tie"
+    expected.append(("totals", 1, dominant, *totals.values(), low + high, ratio(high, low)))
+    titles = sorted((-pos - neg, title, pos, neg) for title, (_, pos, neg) in plain.title_counts(reviews).items())
+    expected += [("titles", n, *row[1:], -row[0], ratio(*row[2:])) for n, row in enumerate(titles[:10], 1) if row[0]]
+    assert_same_rows(result, expected)
+
+
 @pytest.mark.query("csv_file_check")
 def test_file_check(result, tables):
     def check(file: plain.CsvFile) -> tuple:

@@ -12,10 +12,13 @@ import pytest
 
 from quillgauge import DEFAULT_LEXICON, Lexicon
 from quillgauge.jobs import learning
-from quillgauge.models import identities, neighbours, recommender, topics
+from quillgauge.models import categories, identities, neighbours, recommender, topics
 from tests import plain
 from tests.helpers import assert_same_rows, frame, tuples
 
+BOOKS = "row_id bigint, title string, description string, authors string, categories string, published_date string"
+PROFILES = "author_id bigint, author_name string, about string, born string, rating_count bigint"
+
 
 def reviews_with_text(folder: str) -> list[dict]:
     return [review for review in plain.table(folder, "reviews") if plain.tidy(review["review_text"])]
@@ -103,6 +106,12 @@ def test_a_fifth_is_held_out_even_if_one_title_has_a_third_of_the_books(spark, t
     assert 0.17 < report["n_held_out"] / 3000 < 0.23 and report["accuracy"] == 1
 
 
+@pytest.mark.parametrize("title", ["id % 20", "id % 5", "if(id < 100, id, 100 + id % 9)"])
+def test_a_fifth_is_held_out_even_if_all_titles_are_large(spark, title):
+    books = spark.range(3000).selectExpr("id row_id", f"string({title}) title", "'a' description", "'[b]' categories")
+    assert 0.15 <= categories.category_examples(books).where("held_out").count() / 3000 <= 0.25
+
+
 @pytest.mark.query("reader_adjusted_titles")
 def test_adjusted_shares_are_within_a_thousandth_of_the_exact_minimum(result, tables):
     used = [
@@ -151,24 +160,25 @@ def test_topics_divide_the_titles(result, tables, folders):
     counts = plain.title_counts(plain.table(tables, "reviews"))
     shown = [title for topic in result.to_pylist() for title in topic["titles"]]
     assert len(set(shown)) == len(shown) and set(shown) <= set(counts)
-    assert sum(result["n_titles"].to_pylist()) <= len(counts)
+    assert sum(result["n_titles"].to_pylist()) == len(counts)
     assert all(topic["score"] == float(plain.score(topic["pos"], topic["neg"])) for topic in result.to_pylist())
     assert result.num_rows > 5 or tables != folders["generated"]
 
 
 def test_planted_topics_are_found_with_their_sentiment(spark):
     chance = random.Random(0)
-    planted = {"good": ["flour", "oven", "sauce", "garlic"], "bad": ["alibi", "clue", "motive", "poison"]}
+    planted = {"good": ["flour", "oven", "sauce", "garlic"], "bad": ["alibi", "улика", "pi", "poison"]}
     rows = [
         (f"{verdict} book {n}", f"this chapter is {verdict} {' '.join(chance.choices(words, k=12))}")
         for verdict, words in planted.items()
         for n in range(40)
     ]
-    reviews = frame(spark, "title string, review_text string", rows)
+    reviews = frame(spark, "title string, review_text string", [*rows, ("no topic", "this chapter")])
     found = topics.review_topics(reviews, n_topics=2, n_shown=4).collect()
     assert {(frozenset(topic.words), topic.n_titles, topic.score) for topic in found} == {
         (frozenset(planted["good"]), 40, 1.0),
         (frozenset(planted["bad"]), 40, -1.0),
+        (frozenset(), 1, 0.0),
     }
 
 
@@ -221,11 +231,7 @@ def test_spellings_are_joined_and_namesakes_told_apart(spark):
         (15, "Verses", None, "['Ann Lee', 'Bartholomew Quil']", None, None),
         (16, "Memoirs", None, "['Tom Young']", None, "1950"),
     ]
-    profiles = frame(
-        spark, "author_id bigint, author_name string, about string, born string, rating_count bigint", people
-    )
-    texts = "title string, description string, authors string, categories string, published_date string"
-    books = frame(spark, f"row_id bigint, {texts}", works)
+    books, profiles = frame(spark, BOOKS, works), frame(spark, PROFILES, people)
     assert_same_rows(
         identities.link_identities(books, profiles).where("source = 'books'").drop("source"),
         [
@@ -241,3 +247,13 @@ def test_spellings_are_joined_and_namesakes_told_apart(spark):
             (16, "Tom Young", "name:tomyoung", "unlinked"),
         ],
     )
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_any_coauthor_ties_books_together_in_any_order_of_the_lists(spark, step):
+    people = [(1, "Ann Lee", "She studies glaciers."), (2, "Ann Lee", "She bakes sourdough.")]
+    lists = [["Ann Lee", "Bo", "Di", "Cy"], ["Ann Lee", "Ed", "Cy", "Flo"], ["Ann Lee", "Gus"]]
+    works = [(n, f"Book {n}", "" if n else "All about glaciers.", repr(names[::step])) for n, names in enumerate(lists)]
+    linked = identities.link_identities(frame(spark, BOOKS, works), frame(spark, PROFILES, people))
+    found = linked.where("source = 'books' AND name = 'Ann Lee'").select("record_id", "person_id")
+    assert_same_rows(found, [(0, "profile:1"), (1, "profile:1"), (2, "name:annlee")])

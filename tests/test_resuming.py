@@ -52,6 +52,13 @@ def test_word_counts_resume_and_take_in_only_new_rows(spark, tmp_path, stop_at_m
     assert_same_rows(merge(101).table, [("café", 101), ("w0", 51), ("w1", 50)])
 
 
+def test_a_late_row_with_a_small_id_and_other_rows_under_old_ids_are_counted(spark, tmp_path):
+    for rows in ([(5, "old"), (6, "old")], [(5, "old"), (1, "late")], [(5, "other"), (6, None)]):
+        reviews = frame(spark, "row_id bigint, review_text string", rows)
+        merged = incremental.merge_word_counts(reviews, str(tmp_path), n_batches=1)
+    assert_same_rows(merged.table, [("old", 2), ("late", 1), ("other", 1)])
+
+
 def test_book_upserts_resume(spark, tmp_path, stop_at_marker):
     rows = [(1, "Alpha", "['A']", "['X']"), (2, "Beta", "['B']"), (3, " Alpha", "[C]"), (4, "Beta", "[]")]
     books = frame(spark, "row_id bigint, title string, authors string, categories string", rows)
@@ -116,8 +123,8 @@ def test_the_chain_resumes_at_the_stage_that_was_cut_short(spark, tmp_path, stop
     samples.write_files(tmp_path / "out" / "clean" / "books", {"part-99.csv": b'"Title","authors"\n"New","[\'Half\']"'})
 
     outcome = chain.run_chain(spark, source, output)
-    resumed = ["clean-books", "clean-profiles", "classify", "match", "summarize"]
-    left_out = {"n_files_left_out": 1, "left_out_for": {"reviews_misnamed.csv": ["Title"]}}
+    resumed = ["clean-books", "clean-profiles", "classify", "match"]
+    left_out = {"n_files_left_out": 1, "left_out_for": {"reviews_misnamed.csv": "missing_columns: Title"}}
     assert outcome.report == {"stages_run": resumed, **left_out}
     expected = [("good", 1, 1, 100.0, 2), ("bad", 1, 0, 0.0, 2), ("neutral", 0, 0, 0.0, 2), ("all", 2, 1, 50.0, 2)]
     assert_same_rows(outcome.table, expected)

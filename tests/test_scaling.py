@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from quillgauge.operators import authors
 from quillgauge.plans import all_queries
+from quillgauge.sources.quoted_csv import read_columns
+from tests import samples
+from tests.helpers import tuples
 
 
-@pytest.fixture
-def plan_of(spark, folders, capsys):
+@pytest.fixture(params=["sf0.01", "sf0.1"])
+def plan_of(request, spark, data_folder, capsys):
     def explain(name: str) -> str:
-        all_queries()[name](spark, folders["generated"]).explain("formatted")
+        all_queries()[name](spark, str(data_folder / request.param)).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -57,6 +60,26 @@ def test_row_by_row_queries_need_no_shuffle(plan_of, name):
     assert "Exchange" not in plan_of(name)
 
 
+@pytest.mark.parametrize(
+    "name", ["csv_scan_multiline", "csv_scan_malformed", "record_counts", "file_record_counts", "csv_column_types"]
+)
+def test_raw_bytes_are_scanned_once(plan_of, name):
+    assert len(re.findall("ReadSchema: .*file_bytes", plan_of(name))) == 1
+
+
+def test_cleaned_records_come_from_the_stored_parse(plan_of):
+    assert "file_bytes" not in plan_of("clean_csv_files")
+
+
+def test_cleaned_csv_is_pruned_but_a_value_that_equals_its_header_survives(spark, tmp_path, capsys):
+    header = b"description,Id,Title,Price,User,review/text\n"
+    folder = samples.write_files(tmp_path, {"reviews.csv": header + b"d,1,Title,2,u,review/text\n" + header})
+    rows = read_columns(spark, folder, ["title", "review_text"])
+    rows.explain("formatted")
+    assert "ReadSchema: struct<Id:string,Title:string,review/text:string>" in capsys.readouterr().out
+    assert tuples(rows) == [("Title", "review/text")]
+
+
 def test_an_ordered_limit_is_pushed_to_the_scan(plan_of):
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(row_id", plan_of("first_n_rows"))
 

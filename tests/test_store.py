@@ -58,6 +58,23 @@ def test_snapshots_keep_reads_short_and_only_this_runs_are_removed(spark, store,
     assert store.read(SUMS, n_batches=5).first().n == 15
 
 
+def test_a_table_that_only_grows_is_read_from_few_bundles(spark, store, tmp_path):
+    for n in range(1, 12):
+        store.apply(str(n), lambda batch: batch.add(LOG, frame(spark, SCHEMA, [("a", n)])))
+    reader = Store(spark, str(tmp_path))
+    assert len(reader.folders(LOG)) == 3
+    assert_same_rows(reader.read(LOG), [("a", n) for n in range(1, 12)])
+    assert reader.read(LOG, n_batches=7).count() == 7
+
+
+def test_a_scope_removes_only_its_own_scratch_folders(spark):
+    lasting = storage.scratch_folder(spark, "test")
+    with storage.scratch_scope(spark):
+        passing = storage.scratch_folder(spark, "test")
+        assert Path(passing).exists()
+    assert Path(lasting).exists() and not Path(passing).exists()
+
+
 def test_scratch_space_and_checkpoints_lie_in_the_shared_folder(spark):
     shared = spark.conf.get(storage.CHECKPOINT_SETTING)
     assert Path(storage.scratch_folder(spark, "test")).parent == Path(shared)

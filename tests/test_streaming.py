@@ -1,13 +1,16 @@
 """Streams that get their input in several batches and are stopped in between must end like batch jobs."""
 
+from datetime import UTC, datetime
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quillgauge.cli import main
 from quillgauge.plans import all_queries, equivalent_sql, reputation
 from quillgauge.sources.store import Store
 from quillgauge.sources.tables import Tables
 from quillgauge.streaming import alerts, ingest, totals
-from quillgauge.streaming.feeds import csv_feed, table_feed
+from quillgauge.streaming.feeds import table_feed
 from tests import plain, samples
 from tests.helpers import assert_same_rows, run_sql
 
@@ -56,15 +59,17 @@ def test_batches_and_a_restart_do_not_change_the_result(spark, folders, tmp_path
 
 @pytest.mark.usefixtures("stop_after_second_batch")
 def test_arriving_files_are_stored_or_quarantined_exactly_once(spark, tmp_path):
-    # Made-up files: one with an overlong record, one with a misnamed column, one in Latin-1, and no reviews at all.
+    # Made-up files: one with an overlong record, one with a misnamed column, one in Latin-1, and three others.
     files = {
         "reviews_1.csv": b"Title,review/text\nAlpha,good\nBeta,bad,surplus\n",
         "reviews_2.csv": b"title,review/text\nAlpha,bad\n",
         "reviews/3.csv": b"review/score,Title,review/text\n2,Caf\xe9,not  bad\n",
         "books.csv": b"Title,authors\nAlpha,['Ann']\n",
+        "reviews [4].csv": b"",
+        "reviews.txt": b"Title,review/text\nAlpha,bad\n",
     }
-    feed = csv_feed(spark, samples.write_files(tmp_path / "inbox", files), files_per_batch=1)
-    job = ingest.review_file_job(feed, str(tmp_path / "output"))
+    inbox = samples.write_files(tmp_path / "inbox", files)
+    job = ingest.review_folder_job(spark, inbox, str(tmp_path / "output"), files_per_batch=2)
     with pytest.raises(StreamingQueryException):
         job.catch_up()
     stored = job.catch_up().drop("file_id")
@@ -74,6 +79,8 @@ def test_arriving_files_are_stored_or_quarantined_exactly_once(spark, tmp_path):
         [
             ("reviews_1.csv", 2, "too_many_fields", "Beta,bad,surplus"),
             ("reviews_2.csv", None, "missing_columns: Title", None),
+            ("reviews [4].csv", None, "empty", None),
+            ("reviews.txt", None, "not_csv", None),
         ],
     )
 
@@ -90,3 +97,30 @@ def test_a_running_job_picks_up_new_files(spark, tmp_path):
     finally:
         query.stop()
     assert_same_rows(job.result(), [("one", 2), ("two", 1)])
+
+
+def test_a_backlog_is_put_in_order_and_a_review_behind_it_stops_the_announcements(spark, tmp_path):
+    def deliver(day: int) -> None:
+        loaded_at = datetime(2020, 1, day, tzinfo=UTC)
+        review = {"row_id": day, "title": "A", "review_text": "good " * 30, "loaded_at": loaded_at}
+        samples.write_table(tmp_path / "reviews.parquet" / f"{day}.parquet", "reviews", [review])
+
+    samples.write_table(tmp_path / "lexicon.parquet", "lexicon", samples.LEXICON)
+    command = f"stream --name support --tables {tmp_path} --output {tmp_path}/output".split()
+    for day in (4, 2, 3):
+        deliver(day)
+    main(command)
+    deliver(1)
+    with pytest.raises(StreamingQueryException, match="Review 1 of 'A' came after review 4"):
+        main(command)
+    assert_same_rows(Store(spark, f"{tmp_path}/output").read(alerts.ANNOUNCEMENTS), [("A", 3, 2, 60, 0, 1.0)])
+
+
+def test_one_review_rewrites_only_its_own_authors(spark, folders, tmp_path):
+    samples.write_table(tmp_path / "inbox" / "0.parquet", "reviews", [{"title": "Mute", "review_text": "good"}])
+    data, output = Tables(spark, folders["awkward"]), str(tmp_path / "output")
+    feed = table_feed(spark, str(tmp_path / "inbox"), "reviews")
+    totals.author_label_job(feed, data.books, data.profiles, output).catch_up()
+    last_batch = totals.MATCHED_AUTHORS.read(spark, Store(spark, output).folders(totals.MATCHED_AUTHORS)[:1])
+    assert_same_rows(last_batch.select("author", "label"), [("Ed Poe", "good"), ("Mo Mute", "good")])
+    assert totals.current_summary(spark, output).where("label = 'good'").first().n_authors == 2

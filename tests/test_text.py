@@ -101,5 +101,5 @@ def test_faulty_lexicons_are_refused(spark):
         Lexicon(("fine",), ("fine",))
     with pytest.raises(ValueError, match="polarity"):
         Lexicon.from_table(frame(spark, "word string, polarity string", [("fine", None)]))
-    with pytest.raises(ValueError, match="at most"):
-        Lexicon.from_table(spark.range(10 * MAX_WORDS).selectExpr("string(id) AS word", "'positive' AS polarity"))
+    with pytest.raises(ValueError, match="only once"):
+        Lexicon.from_table(spark.range(2 * MAX_WORDS).selectExpr("string(id div 2) AS word", "'positive' AS polarity"))
