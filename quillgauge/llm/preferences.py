@@ -6,12 +6,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillgauge.operators.relational import union_all
+from quillgauge.llm.frames import stored
+from quillgauge.operators.relational import skew_join, union_all
 
 TURNS_PER_ROW = 1024
 
 _SIDES = ("chosen", "rejected")
-_PART = ["conv_id", "part"]
+_ROW = ["conv_id", "part", "piece"]
+# A part is crowded if it has so many input rows for each of its turn numbers.
+_CROWDED = 8
 
 
 @dataclass(frozen=True)
@@ -66,28 +69,30 @@ def format_preferences(
     `n_prompt_turns`. The rest of each is rendered as `chosen` and `rejected`, with the ranges that the loss covers
     in `chosen_mask` and `rejected_mask`. `is_trainable` says that both have such a range.
 
-    A pair has one row, its `part` 0, unless its turn numbers reach `turns_per_row`. Then it continues in further
-    parts, whose texts concatenate in order and whose masks count from their own start. So no conversation is too
-    long for a task, and none is cut off.
+    A pair has one row, with `part` and `piece` 0, unless its turn numbers reach `turns_per_row`. Then it continues
+    in further parts, and a part that is crowded with repeated turn numbers comes in several pieces. The rows' texts
+    concatenate in that order, and their masks count from their own start. So no conversation is too long for a
+    task, and none is cut off.
 
     A null text is empty, and a null role is the template's `missing_role`. Turns without a number end part 0, and
-    rows without an id form one conversation. A repeated row counts once, and different rows with one number are
-    ordered by role and text. Equal conversations are all prompt; if one is missing, the other is all completion.
-    No rows give no rows, and other columns aren't read.
+    rows without an id belong to no pair. A repeated row counts once, and different rows with one number are
+    ordered by role and text within their piece. Equal conversations are all prompt; if one is missing, the other is
+    all completion. No rows give no rows, and other columns aren't read.
     """
     rows = union_all(_turns(own, side, template, turns_per_row) for side, own in zip(_SIDES, (chosen, rejected)))
+    rows = _in_pieces(rows, turns_per_row)
     turn = F.struct("turn", "role", "text")
+    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in _SIDES)
     # The forks go along as extra rows. That takes no join, and so the texts are shuffled once.
-    parts = union_all([rows, _forks(rows)]).groupBy(*_PART)
-    gathered = parts.agg(F.max("fork").alias("fork"), *(_sorted_set(side, turn).alias(side) for side in _SIDES))
+    gathered = union_all([rows, _forks(rows)]).groupBy(*_ROW).agg(F.max("fork").alias("fork"), *sides)
 
     def is_shared(own: Column) -> Column:
-        return F.col("fork").isNull() | (own.turn < F.col("fork"))
+        return F.col("fork").isNull() | (F.struct("part", own.turn.alias("turn")) < F.col("fork"))
 
     completions = (F.filter(side, lambda own: ~is_shared(own)).alias(side) for side in _SIDES)
-    split = gathered.select(*_PART, F.filter("chosen", is_shared).alias("prompt"), *completions)
+    split = gathered.select(*_ROW, F.filter("chosen", is_shared).alias("prompt"), *completions)
     rendered = split.select(
-        *_PART,
+        *_ROW,
         F.size("prompt").alias("n_prompt_turns"),
         *(template.render(F.col(name)).alias(name) for name in ("prompt", *_SIDES)),
         *(template.mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
@@ -96,25 +101,30 @@ def format_preferences(
 
 
 def _turns(conversations: DataFrame, side: str, template: ChatTemplate, turns_per_row: int) -> DataFrame:
-    number = F.col("turn").cast("decimal(21, 1)")
-    return conversations.select(
+    """One side's rows, with each turn's number split into its `part` and its `turn` within that."""
+    return conversations.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.greatest(F.floor(number / turns_per_row).cast("long"), F.lit(0)).alias("part"),
-        F.coalesce(number, F.lit(turns_per_row - 0.5).cast("decimal(21, 1)")).alias("turn"),
+        F.expr(f"coalesce(bigint(turn) div {turns_per_row}, 0) AS part"),
+        F.expr(f"coalesce(bigint(turn) % {turns_per_row}, {turns_per_row}) AS turn"),
         F.lit(side).alias("side"),
         template.defuse(F.coalesce("role", F.lit(template.missing_role))).alias("role"),
         template.defuse(F.coalesce("text", F.lit(""))).alias("text"),
     )
 
 
-def _forks(rows: DataFrame) -> DataFrame:
-    """For each part, the first turn at which its whole pair differs. Only digests of the turns are shuffled."""
-    digest = F.unhex(F.sha2(F.concat(F.sha2("role", 256), F.col("text")), 256))
-    differs = _sorted_set("chosen", digest) != _sorted_set("rejected", digest)
-    turns = rows.groupBy(*_PART, "turn").agg(differs.alias("differs"))
-    parts = turns.groupBy(*_PART).agg(F.min(F.when(F.col("differs"), F.col("turn"))).alias("fork"))
-    return parts.withColumn("fork", F.min("fork").over(Window.partitionBy("conv_id")))
+def _in_pieces(rows: DataFrame, turns_per_row: int) -> DataFrame:
+    """Add the `piece`. In a crowded part, every turn number is salted over pieces of its own."""
+    crowded = rows.groupBy("conv_id", "part").count().where(F.col("count") > _CROWDED * turns_per_row)
+    n_salts = F.ceil(F.col("count") / turns_per_row)
+    piece = F.col("turn") * n_salts + F.pmod(F.xxhash64("role", "text"), n_salts)
+    counted = skew_join(rows, stored(crowded), ["conv_id", "part"], "left")
+    return counted.withColumn("piece", F.coalesce(piece, F.lit(0))).drop("count")
 
 
-def _sorted_set(side: str, value: Column) -> Column:
-    return F.sort_array(F.collect_set(F.when(F.col("side") == side, value)))
+def _forks(rows: DataFrame) -> DataFrame:
+    """For each output row, the first turn that only one side of its pair has. Only digests of turns are shuffled."""
+    digest = F.unhex(F.sha2(F.concat(F.length("role"), F.lit(" "), "role", "text"), 256))
+    turns = rows.groupBy(*_ROW, "turn", digest).agg(*(F.bool_or(F.col("side") == s).alias(s) for s in _SIDES))
+    fork = F.when(F.col("chosen") != F.col("rejected"), F.struct("part", "turn"))
+    firsts = turns.groupBy(*_ROW).agg(F.min(fork).alias("fork"))
+    return firsts.withColumn("fork", F.min("fork").over(Window.partitionBy("conv_id")))
