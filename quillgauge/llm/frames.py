@@ -1,12 +1,14 @@
 """What the operators share on Spark's side: feeding texts to kernels, adding results, and storing steps."""
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import ColumnOrName, as_column, named, once
@@ -18,6 +20,7 @@ from quillgauge.sources.storage import materialize
 CHUNK_BYTES = 2 * 2**20
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = Lock()
 
 
 def utf8(text: ColumnOrName = "text") -> Column:
@@ -57,10 +60,19 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and let Spark free the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, rather than whenever garbage is next collected."""
+    with _SETTINGS_LOCK:
+        was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
+        spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        if was_off:
+            with _SETTINGS_LOCK:
+                spark.conf.set(_FREE_SHUFFLES, "false")
