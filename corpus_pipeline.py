@@ -5,11 +5,15 @@ finds labels and benchmarks. All stages but the last keep whole rows of `documen
 as Parquet to the shared folder in `spark.checkpoint.dir`, so a lost executor costs no finished stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quillgauge import get_session
 from quillgauge.llm import decontamination, jaccard_join, mixing, quality, toxicity
-from quillgauge.llm.frames import stored
+from quillgauge.llm.frames import freeing_shuffles
 from quillgauge.llm.queries import STEPPED_MIX, read_table, training_labels
+from quillgauge.sources.storage import Location, save, scratch_folder, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +53,27 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`, and return the mix."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's `documents`, and return the mix. At most two stages' tables exist at a time."""
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    scratch = Location(spark, scratch_folder(spark, "pipeline"))
+    for name, stage in STAGES:
+        folder = scratch.new_folder(name)
+        with scratch_scope(spark), freeing_shuffles(spark):
+            docs = save(stage(spark, docs, sf_dir), (folder / "rows").path)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate and mix a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the mix, which gets one subfolder per shard")
+    options = parser.parse_args()
+    shards = run(get_session(), options.tables).repartition("shard").sortWithinPartitions("shard", "position", "offset")
+    shards.write.partitionBy("shard").parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
