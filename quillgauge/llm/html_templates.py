@@ -92,13 +92,12 @@ def main_text(tokens: list[Token], template: dict[int, Entry]) -> str:
     """The text in the slots of a page's main element, with the title if that stands just outside."""
     valid = valid_classes(tokens, template)
     template = {key: entry for key, entry in template.items() if entry.vector in valid}
-    blocks = _outside_furniture(tokens)
+    blocks = _outside_furniture(tokens, template)
     main = _main_element(tokens, blocks, template)
     inside = [token for token in blocks if main.first <= token.element.first <= main.last]
-    slots = _slot_texts(tokens, main, set(inside), template)
-    # Where nearly nothing varies, the pages are copies of one article and show no template.
-    if 2 * sum(token.prose for token in inside if token.key in template) > _usual_prose(main, template):
-        slots = inside
+    copied = _copied_classes(inside, template, _usual_prose(main, template))
+    fixed = {key: entry for key, entry in template.items() if entry.vector not in copied}
+    slots = _slot_texts(tokens, main, set(inside), fixed)
     if slots and not any(token.element.tag == "h1" for token in slots):
         titles = [token for token in blocks if token.element.tag == "h1" and token.element.last < main.first]
         slots = [token for token in titles if token.key not in template][-1:] + slots
@@ -156,11 +155,11 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*tallies.values())], _TALLY)
 
 
-def _outside_furniture(tokens: list[Token]) -> list[Token]:
+def _outside_furniture(tokens: list[Token], template: dict[int, Entry]) -> list[Token]:
     """The text blocks that the page doesn't declare to be menus, adverts, comments and the like.
 
-    Some pages wrap everything in a form, or in a class such as "has-sidebar": an element with a title and most of
-    the prose is no furniture. A title in an article's own header belongs to the article.
+    Some pages wrap everything in a form: an element with a title and most of the prose is no furniture. A title in
+    a header is kept if the header is an article's own, or if the title fills a slot.
     """
     titled = set()
     for element in (token.element for token in tokens if token.kind == START and token.element.tag in ("h1", "main")):
@@ -173,7 +172,8 @@ def _outside_furniture(tokens: list[Token]) -> list[Token]:
         if furniture and place > furniture.last:
             furniture = None
         if token.kind == TEXT:
-            if not furniture or (element.tag == "h1" and furniture.parent.tag in ("article", "main")):
+            is_slot = element.path in template and token.key not in template
+            if not furniture or (element.tag == "h1" and (is_slot or furniture.parent.tag in ("article", "main"))):
                 blocks.append(token)
         elif token.kind == START and element.is_furniture and not furniture:
             is_wrapper = element.tag in CONTAINERS and 2 * element.prose > tokens[0].element.prose
@@ -230,16 +230,29 @@ def _main_element(tokens: list[Token], blocks: list[Token], template: dict[int,
     return main
 
 
+def _copied_classes(blocks: list[Token], template: dict[int, Entry], usual_prose: float) -> set[int]:
+    """The classes that are one article on many pages: they hold its title, or most of the text that articles have."""
+    held = Counter()
+    for token in (token for token in blocks if token.key in template):
+        is_title = token.element.tag == "h1" and token.element.parent.parent is not None
+        held[template[token.key].vector] += usual_prose if is_title else token.prose
+    return {vector for vector, prose in held.items() if 2 * prose > usual_prose}
+
+
 def _slot_texts(tokens: list[Token], main: Element, eligible: set[Token], template: dict[int, Entry]) -> list[Token]:
     """The main element's blocks that aren't the template's.
 
     A container that opens with the template's own words, such as "Comments" or "Read next", is a box beside the
-    article, and its slots go with it, unless it is the bulk of the main element.
+    article, and its slots go with it, unless it is the bulk of the main element. A box of hardly anything but links
+    is a menu, and so is such a list outside a declared article.
     """
     texts, opened, skip_to = [], [], 0
+    menu_tags = {"div", "section"} if main.tag == "article" else {"div", "section", "ul", "ol"}
     for place in range(main.first + 1, main.last):
         token = tokens[place]
-        if token.kind == START and token.element.tag in CONTAINERS:
+        if token.kind == START and token.element.tag in menu_tags and 5 * token.element.prose < token.element.length:
+            skip_to = max(skip_to, token.element.last)
+        elif token.kind == START and token.element.tag in CONTAINERS:
             opened.append(token.element)
         elif token in eligible and place > skip_to:
             if token.key not in template:

@@ -19,6 +19,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
+# A name such as "has-sidebar" or "tag-social" doesn't say what its element is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
 
@@ -46,9 +48,9 @@ START, END, TEXT = range(3)
 
 @dataclass(eq=False)
 class Element:
-    """`path` hashes the host and the labels from the root down. `prose` counts the characters below, outside links.
+    """`path` hashes the host and the labels from the root down. The element's tokens are `first` to `last`.
 
-    The element's tokens are those from `first` to `last`.
+    `length` counts the characters below it, and `prose` those outside links.
     """
 
     tag: str
@@ -59,6 +61,7 @@ class Element:
     is_anonymous: bool = False
     n_anonymous_children: int = 0
     last: int = 0
+    length: int = 0
     prose: int = 0
 
 
@@ -107,7 +110,7 @@ class _Reader:
 
     def start_tag(self, tag: str, attributes: str) -> None:
         names = " ".join(map("".join, _NAMES.findall(attributes))) if attributes else ""
-        words = [word.lower() for word in _NAME_WORD.findall(names)] if names else ()
+        words = [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))] if names else ()
         is_furniture = not _FURNITURE_WORDS.isdisjoint(words) or bool(attributes and _HIDDEN.search(attributes))
         if tag in _BLOCKS:
             self._end_block()
@@ -143,6 +146,7 @@ class _Reader:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             prose = max(len(text) - self.linked, 0)
             self.tokens.append(Token(TEXT, key_of(text, self.element.path + 1), self.element, text, prose))
+            self.element.length += len(text)
             self.element.prose += prose
             self.in_link = False
         self.pieces, self.linked, self.muted_by = [], 0, None
@@ -162,5 +166,6 @@ class _Reader:
         self.tokens.append(Token(END, closed.path ^ 1, closed))
         self.open_tags[closed.tag] -= 1
         if self.element:
+            self.element.length += closed.length
             self.element.prose += closed.prose
         return closed.tag

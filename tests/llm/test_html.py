@@ -66,6 +66,8 @@ def test_articles_come_back_exactly(spark):
         ("<form><div class=has-sidebar><h1>T</h1><p>All <button>Go</button>of it</p></div></form>", "T\nAll of it"),
         ("<article><p>a <a href=x>link</a><ul><li>b<li>c</ul><table><tr><td>d<td>e</table>", "a link\nb\nc\nd\ne"),
         ("<div><section><p>one two three four</section><section><p>five</section></div>", "one two three four\nfive"),
+        ("<ul><li><a href=a>Home</a></ul><p>Flat page.<p><a href=c>Source</a>", "Flat page.\nSource"),
+        ("<div class='post tag-social'><h2>T</h2><p>Body</p></div><div class=social>Follow us</div>", "T\nBody"),
         ("<p>kept<p hidden>not<p>too<!-- never closed <p>lost", "kept\ntoo"),
         ("<div>" * 30_000 + "deep", "deep"),
         ("<p>a" + "<" * 100_000 + '<a b="' * 50_000, "a" + "<" * 100_000),
@@ -104,5 +106,12 @@ def test_nulls_copies_and_a_very_long_page(spark):
     assert_same_rows(found.select("page_id", "text"), expected)
 
 
+def test_a_short_article_that_a_third_of_a_host_repeats_is_no_template(spark):
+    copy = LAYOUTS[1].format(title="Brief", body="<ul><li>One<li>Two</ul>", menu="", advert="", comments="")
+    pages = [*site(random.Random(1), LAYOUTS[1], 20), *[(copy, "Brief\nOne\nTwo")] * 10]
+    found = extract_main_text(frame(spark, SCHEMA, [(n, "//a.example", html) for n, (html, _) in enumerate(pages)]))
+    assert_same_rows(found.select("page_id", "text"), [(n, text) for n, (_, text) in enumerate(pages)])
+
+
 def test_no_pages_give_no_rows(spark):
     assert tuples(extract_main_text(frame(spark, SCHEMA, []))) == []
