@@ -242,7 +242,8 @@ def _draws(spark: SparkSession, sources: pa.Table, recipe: Recipe) -> DataFrame:
         return (draw(shard) for batch in batches for shard in batch["id"].to_pylist())
 
     names = ["shard", "position", "source_no", "block", "epoch", "drawn_words"]
-    return spark.range(n_shards).mapInArrow(draw_all, ", ".join(f"{name} long" for name in names))
+    # Unless stored, the draws look as small to Spark as the list of shards, and would be broadcast.
+    return stored(spark.range(n_shards).mapInArrow(draw_all, ", ".join(f"{name} long" for name in names)))
 
 
 def _cut(texts: list[bytes], firsts: pa.ListArray, counts: pa.ListArray) -> pa.ListArray:
