@@ -38,7 +38,7 @@ class Similarity:
 
     threshold: float = 0.75
     width: int = SHINGLE_WORDS
-    cell_load: int = 2**20
+    cell_load: int = 2**19
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or self.width < 1:
