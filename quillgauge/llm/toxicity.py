@@ -7,6 +7,7 @@ weights in any window. So neither padding an insult nor the chance matches in a
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quillgauge.llm.arrays import distinct, lists, offsets_of, records, run_starts, strings
+from quillgauge.llm.arrays import distinct, lists, offsets_of, records, run_starts, scramble, strings, sums_between
 from quillgauge.llm.deobfuscation import CharacterModel, fit_character_model
 from quillgauge.llm.frames import chunks, per_text, stored, with_fields
 from quillgauge.llm.training import Parameters, descend, labelled_sample, sigmoid, within_budget
@@ -52,35 +53,38 @@ def fit_toxicity_model(
     max_cues: int = 2000,
     max_hits: int = 2_000_000,
     steps: int = 300,
-    penalty: float = 0.5,
+    penalty: float = 1.0,
+    dropout: float = 0.25,
 ) -> ToxicityModel:
     """Learn the characters from all documents, and the cues from those whose `label` in `labels` is 1 (toxic) or 0.
 
     The labelled sample has at most `max_examples` whole documents, with at most `max_hits` occurrences of the
-    `max_cues` most promising cues; an L1 `penalty` chooses among those. Null labels teach nothing, and repeated
-    labels are averaged. Without any examples, nothing is toxic.
+    `max_cues` most promising cues. An L1 `penalty` chooses among those, and is milder for the more promising. Each
+    step hides a `dropout` share of the words, so that insults which came in company get a weight of their own.
+
+    Null labels teach nothing, and repeated labels are averaged. Without any examples, nothing is toxic.
     """
     characters = fit_character_model(documents)
     restored = per_text(lambda texts: pa.array(characters.restore(texts), pa.binary()), "binary")
     sample = stored(labelled_sample(documents, labels, label, max_examples).withColumn("text", restored))
-    cues = _promising_cues(sample, max_cues)
+    cues, promise = _promising_cues(sample, max_cues)
 
     def locate(texts: list[bytes]) -> pa.Array:
         found = _Hits.find(texts, cues)
-        return records(stretches=lists(found.stretches, found.offsets), cues=lists(found.cues, found.offsets))
+        return records(places=lists(found.places, found.offsets), cues=lists(found.cues, found.offsets))
 
-    located = with_fields(sample, per_text(locate, "stretches array<long>, cues array<long>"))
+    located = with_fields(sample, per_text(locate, "places array<long>, cues array<long>"))
     examples = within_budget(located.drop("text"), F.size("cues"), max_hits)
-    stretches, found_cues = (examples[name].combine_chunks() for name in ("stretches", "cues"))
-    hits = _Hits(stretches.value_lengths().to_numpy(), stretches.flatten().to_numpy(), found_cues.flatten().to_numpy())
-    truth = examples["label"].to_numpy()
+    places, found_cues = (examples[name].combine_chunks() for name in ("places", "cues"))
+    all_hits = _Hits(places.value_lengths().to_numpy(), places.flatten().to_numpy(), found_cues.flatten().to_numpy())
+    truth, seeds = examples["label"].to_numpy(), count()
 
     def gradients(parameters: Parameters) -> Parameters:
-        weights, bias = parameters
+        (weights, bias), hits = parameters, all_hits.thinned(dropout, next(seeds))
         sums, is_inside = hits.worst_windows(weights)
         errors = sigmoid(bias + sums) - truth
         slopes = np.bincount(hits.cues[is_inside], errors[hits.owners[is_inside]], len(cues))
-        return [slopes + penalty, errors.sum() + 0.1 * (bias - _PRIOR)]
+        return [slopes + penalty / np.sqrt(promise), errors.sum() + 0.1 * (bias - _PRIOR)]
 
     def non_negative(parameters: Parameters) -> Parameters:
         return [np.maximum(parameters[0], 0), parameters[1]]
@@ -126,13 +130,11 @@ def _cues_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Hits:
-    """The occurrences of cues in some texts, in order: which of the `cues` lies in which of its text's `stretches`."""
+    """The occurrences of cues in some texts, in order: which of the `cues` is at which of its text's word `places`."""
 
-    def __init__(self, counts: np.ndarray, stretches: np.ndarray, cues: np.ndarray):
-        self.offsets, self.stretches, self.cues = offsets_of(counts), stretches, cues
+    def __init__(self, counts: np.ndarray, places: np.ndarray, cues: np.ndarray):
+        self.offsets, self.places, self.cues = offsets_of(counts), places, cues
         self.owners = np.repeat(np.arange(len(counts)), counts)
-        self._places = (self.owners << 32) + stretches
-        self._is_new_place = run_starts(self._places)
 
     @classmethod
     def find(cls, texts: list[bytes], wanted: np.ndarray) -> "_Hits":
@@ -143,26 +145,32 @@ class _Hits:
         rows, columns = np.nonzero(numbers[codes[places]] >= 0)
         places = places[rows]
         owners = words.text_of(places)
-        stretches = (places - words.offsets[owners]) // _STRETCH_WORDS
-        return cls(np.bincount(owners, minlength=len(texts)), stretches, numbers[codes[places], columns])
+        counts = np.bincount(owners, minlength=len(texts))
+        return cls(counts, places - words.offsets[owners], numbers[codes[places], columns])
+
+    def thinned(self, share: float, seed: int) -> "_Hits":
+        """The hits that remain without a random share of the words."""
+        kept = scramble(scramble((self.owners << 32) + self.places) + seed) >= share * 2.0**64
+        return _Hits(sums_between(kept, self.offsets), self.places[kept], self.cues[kept])
 
     def worst_windows(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each text's greatest sum of weights in a window, and which hits are in the first such window."""
-        places = self._places[self._is_new_place]
-        sums = np.bincount(np.cumsum(self._is_new_place) - 1, weights[self.cues]).astype(float)
-        sums[:-1] += np.where(np.diff(places) == 1, sums[1:], 0)
+        own_stretches = (self.owners << 32) + self.places // _STRETCH_WORDS
+        starts = np.flatnonzero(run_starts(own_stretches))
+        stretches, sums = own_stretches[starts], np.add.reduceat(weights[self.cues], starts)
+        sums[:-1] += np.where(np.diff(stretches) == 1, sums[1:], 0)
         greatest, first = np.zeros(len(self.offsets) - 1), np.full(len(self.offsets) - 1, 2**62)
-        np.maximum.at(greatest, places >> 32, sums)
-        worst = places[sums == greatest[places >> 32]]
+        np.maximum.at(greatest, stretches >> 32, sums)
+        worst = stretches[sums == greatest[stretches >> 32]]
         np.minimum.at(first, worst >> 32, worst)
-        distances = self._places - first[self.owners]
+        distances = own_stretches - first[self.owners]
         return greatest, (distances == 0) | (distances == 1)
 
 
-def _promising_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
-    """The cues whose documents are most clearly more often toxic than all, by the likelihood ratio."""
+def _promising_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
+    """The cues whose documents are most clearly more often toxic than all, and their log likelihood ratios."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
             words = Words(chunk["text"].to_pylist(), AT_PUNCTUATION)
             codes, cues = _cues_of(words)
@@ -176,10 +184,11 @@ def _promising_cues(sample: DataFrame, max_cues: int) -> np.ndarray:
 
     usual = sample.agg(F.avg("label")).first()[0]
     if usual in (None, 0, 1):
-        return np.empty(0, np.int64)
-    partial = sample.mapInArrow(count, "cue long, n long, n_toxic double")
+        return np.empty(0, np.int64), np.empty(0)
+    partial = sample.mapInArrow(tally, "cue long, n long, n_toxic double")
     totals = partial.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
     rate = F.col("n_toxic") / F.col("n")
     surprise = rate * F.log(rate / usual) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - usual)), F.lit(0))
-    best = totals.where((F.col("n_toxic") >= 2) & (rate > usual)).orderBy((F.col("n") * surprise).desc(), "cue")
-    return best.limit(max_cues).toArrow()["cue"].to_numpy()
+    telling = totals.where((F.col("n_toxic") >= 2) & (rate > usual)).withColumn("promise", F.col("n") * surprise)
+    best = telling.where("promise > 0").orderBy(F.desc("promise"), "cue").limit(max_cues).toArrow()
+    return best["cue"].to_numpy(), best["promise"].to_numpy()
