@@ -11,7 +11,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgauge.llm.arrays import distinct
@@ -26,6 +26,7 @@ KEYED = "doc_id long, n_shingles long, digest binary, keys array<long>, text bin
 # A document fills a cell by its shingles and this much more, which bounds the number of documents in a cell too.
 _DOCUMENT_LOAD = 1024
 _MATRIX_COLUMNS = 4096
+_SALTS = 128
 _TILE = ["cluster", "low_cell", "high_cell"]
 
 
@@ -108,9 +109,12 @@ def _candidates(keyed: DataFrame) -> DataFrame:
 
 
 def _copies(keyed: DataFrame) -> DataFrame:
-    """Links from each candidate `a` to `b`, the first with the same shingle set."""
-    candidates = _candidates(keyed).select("digest", F.col("doc_id").alias("a"))
-    return skew_join(candidates, candidates.groupBy("digest").agg(F.min("a").alias("b")), "digest").select("a", "b")
+    """Links from each candidate `a` to `b`, the first with the same shingle set. A large group is salted."""
+    salt = F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)).alias("salt")
+    candidates = _candidates(keyed).select("digest", salt, F.col("doc_id").alias("a"))
+    firsts = candidates.groupBy("digest", "salt").agg(F.min("a").alias("b"))
+    firsts = firsts.withColumn("b", F.min("b").over(Window.partitionBy("digest")))
+    return skew_join(candidates, firsts, ["digest", "salt"]).select("a", "b")
 
 
 def _distinct_sets(keyed: DataFrame) -> DataFrame:
