@@ -10,6 +10,7 @@ A vector is summed up in one hash that merges like a count, so even the largest
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from dataclasses import dataclass, fields
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from quillgauge.llm.html_tokens import CONTAINERS, START, TEXT, Element, Token,
 from quillgauge.operators.relational import skew_join, unused_name
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
-_TALLY = ["token", "host", "is_markup", "n_pages", "n_occurrences", "prose", "vector"]
+_VECTOR_MODULUS = 2**62
 
 
 class Entry(NamedTuple):
@@ -33,6 +34,19 @@ class Entry(NamedTuple):
     prose: float
 
 
+@dataclass
+class _Tally:
+    """A token's counts over some pages. `vector` sums a hash of each of those pages with the token's count there."""
+
+    token: int
+    host: int
+    is_markup: int
+    n_pages: int = 0
+    n_occurrences: int = 0
+    prose: int = 0
+    vector: int = 0
+
+
 def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
     """A row per `host` hash with its `template`, from the `page_id`, `url` and `html` of all pages.
 
@@ -41,10 +55,10 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     """
     page = F.xxhash64("page_id", "url").alias("page")
     tallies = pages.select(_host().alias("host"), page, utf8("html").alias("html"))
-    partial = tallies.mapInArrow(_tally, ", ".join(f"{name} long" for name in _TALLY))
+    partial = tallies.mapInArrow(_tally, ", ".join(f"{field.name} long" for field in fields(_Tally)))
     tokens = partial.groupBy("host", "token", "is_markup").agg(
         *(F.sum(name).alias(name) for name in ("n_pages", "n_occurrences", "prose")),
-        F.xxhash64(F.sum(F.col("vector").cast("decimal(20, 0)")) % 2**62).alias("vector"),
+        F.xxhash64(F.sum(F.col("vector").cast("decimal(20, 0)")) % _VECTOR_MODULUS).alias("vector"),
     )
     repeated = stored(tokens.where(F.col("n_pages") >= min_pages))
     hosts = repeated.where("token = host").select("host", F.col("n_pages").alias("host_pages"))
@@ -95,7 +109,7 @@ def main_text(tokens: list[Token], template: dict[int, Entry]) -> str:
     blocks = _outside_furniture(tokens, template)
     main = _main_element(tokens, blocks, template)
     inside = [token for token in blocks if main.first <= token.element.first <= main.last]
-    copied = _copied_classes(inside, template, _usual_prose(main, template))
+    copied = _copied_classes(inside, template, template.get(tokens[0].key), _usual_prose(main, template))
     fixed = {key: entry for key, entry in template.items() if entry.vector not in copied}
     slots = _slot_texts(tokens, main, set(inside), fixed)
     if slots and not any(token.element.tag == "h1" for token in slots):
@@ -138,7 +152,6 @@ def _host() -> Column:
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each token's counts over a chunk of pages, and the sum of a hash of every page with its count there."""
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["html"])):
         tallies = {}
         for host, page, html in zip(*chunk.to_pydict().values()):
@@ -146,13 +159,15 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = Counter(token.key for token in tokens)
             marks = {count: key_of(f"{page} {count}") for count in set(counts.values())}
             for token in tokens:
-                tally = tallies.setdefault(token.key, [token.key, host, int(token.kind != TEXT), 0, 0, 0, 0])
+                if not (tally := tallies.get(token.key)):
+                    tally = tallies[token.key] = _Tally(token.key, host, int(token.kind != TEXT))
                 if token.kind == START:
-                    tally[5] += token.element.prose
+                    tally.prose += token.element.prose
                 if count := counts.pop(token.key, 0):
-                    tally[3:5] = tally[3] + 1, tally[4] + count
-                    tally[6] = (tally[6] + marks[count]) % 2**62
-        yield pa.record_batch([pa.array(column, pa.int64()) for column in zip(*tallies.values())], _TALLY)
+                    tally.n_pages += 1
+                    tally.n_occurrences += count
+                    tally.vector = (tally.vector + marks[count]) % _VECTOR_MODULUS
+        yield pa.RecordBatch.from_pylist(list(map(vars, tallies.values())))
 
 
 def _outside_furniture(tokens: list[Token], template: dict[int, Entry]) -> list[Token]:
@@ -189,8 +204,8 @@ def _usual_prose(element: Element, template: dict[int, Entry]) -> float:
 def _main_element(tokens: list[Token], blocks: list[Token], template: dict[int, Entry]) -> Element:
     """Descend from the root while one container has most of the prose that varies and little stands beside it.
 
-    Containers are weighed by the host's mean page, so a short article isn't outweighed by what surrounds it. A
-    declared article wins outright, and the records of a repeating class, such as comments, are never entered.
+    Containers are weighed by the host's mean page, so a short article isn't outweighed by what surrounds it. One
+    that declares the article or holds its title wins outright, unless it is a repeating record such as a comment.
     """
     filled, fixed, children, declared = Counter(), Counter(), defaultdict(list), set()
     for token in blocks:
@@ -230,13 +245,16 @@ def _main_element(tokens: list[Token], blocks: list[Token], template: dict[int,
     return main
 
 
-def _copied_classes(blocks: list[Token], template: dict[int, Entry], usual_prose: float) -> set[int]:
-    """The classes that are one article on many pages: they hold its title, or most of the text that articles have."""
+def _copied_classes(blocks: list[Token], template: dict[int, Entry], root: Entry | None, usual: float) -> set[int]:
+    """The classes that are one article on many pages.
+
+    Such a class holds most of the `usual` prose of an article, or a title that, unlike the site's, isn't on all pages.
+    """
     held = Counter()
     for token in (token for token in blocks if token.key in template):
-        is_title = token.element.tag == "h1" and token.element.parent.parent is not None
-        held[template[token.key].vector] += usual_prose if is_title else token.prose
-    return {vector for vector, prose in held.items() if 2 * prose > usual_prose}
+        vector = template[token.key].vector
+        held[vector] += usual if token.element.tag == "h1" and root and vector != root.vector else token.prose
+    return {vector for vector, prose in held.items() if 2 * prose > usual}
 
 
 def _slot_texts(tokens: list[Token], main: Element, eligible: set[Token], template: dict[int, Entry]) -> list[Token]:

@@ -24,6 +24,7 @@ LAYOUTS = [
     <td class=r><b>Offers</b><br>{advert}</table>""",
     """<div><div>{menu}</div><div><h2>{title}</h2>{body}</div><div><h3>Offers</h3><p>{advert}</p></div></div>
     <div><p>Imprint</p></div>""",
+    "<div class=all><h1>Site</h1><ul>{menu}</ul><h2>{title}</h2>{body}<p>Imprint</div>",
 ]
 
 
