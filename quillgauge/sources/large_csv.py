@@ -18,6 +18,9 @@ from quillgauge.functions import csv_text
 from quillgauge.operators.relational import skew_join
 from quillgauge.sources.storage import materialize
 
+# A record becomes one row, and Spark's rows end at twice this size.
+MAX_RECORD_BYTES = 2**30
+
 _STARTS = ("outside", "inside")
 _FILE_COLUMNS = ("file_id", "dataset", "file_name", "encoding")
 
@@ -33,6 +36,7 @@ def read_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     splits = materialize(_settle_splits(traced))
     settled = traced.join(splits.drop("dataset", "file_name"), ["file_id", "split"])
     numbered = settled.withColumn("record_no", F.col("records_before") + _settled("ended"))
+    _refuse_endless_records(numbered)
     # Implied by being record 0, but Parquet's statistics can skip most of the stored lines on it.
     starts_split = (F.col("ended_outside") == 0) | (F.col("ended_inside") == 0)
     first_lines = numbered.where(starts_split & (F.col("record_no") == 0))
@@ -121,6 +125,14 @@ def _settle_splits(traced: DataFrame) -> DataFrame:
     )
 
 
+def _refuse_endless_records(lines: DataFrame) -> None:
+    """Stop with the place of a quote that is never closed, rather than run out of memory gluing what follows it."""
+    parts = lines.where(_settled("was_open") | _settled("open")).groupBy("file_id", "file_name", "record_no")
+    endless = parts.agg(F.sum(F.octet_length("line")).alias("size")).where(F.col("size") > MAX_RECORD_BYTES).first()
+    if endless:
+        raise ValueError(f"Record {endless.record_no} of {endless.file_name} is too long; is a quote left open?")
+
+
 def _join_lines(lines: DataFrame) -> DataFrame:
     """Glue the lines of each record together and decode it. Empty lines between records drop out."""
     keys = [*_FILE_COLUMNS, "record_no"]

@@ -75,6 +75,13 @@ def test_an_unclosed_quote_spares_the_records_before_it(spark, tmp_path):
     assert ("Alpha", "good") in tuples(records.select("title", "review_text"))
 
 
+def test_a_quote_that_swallows_more_than_a_row_can_hold_is_named(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(large_csv, "MAX_RECORD_BYTES", 1000)
+    folder = samples.write_files(tmp_path, {"reviews.csv": b'Title\nAlpha\n"Beta\n' + b"Gamma\n" * 300})
+    with pytest.raises(ValueError, match="Record 2 of reviews.csv is too long"):
+        Delivery.from_folder(spark, folder, whole_file_bytes=0)
+
+
 def test_names_and_datasets_come_from_the_paths(spark, tmp_path):
     names = ["reviews/jan 1+%.csv", "books_7.csv", "misc/x.csv"]
     folder = samples.write_files(tmp_path / "in box", dict.fromkeys([*names, "notes.txt"], b"a\n1\n"))
