@@ -148,7 +148,7 @@ def classify(
 @command
 def match(spark: SparkSession, lists: str, profiles: str, output: str) -> DataFrame:
     """Write, for each label list, the authors who have a profile, and the match summary."""
-    return labelling.publish_matches(lists, read_dataset(spark, profiles, "profiles"), output)
+    return labelling.publish_match_report(lists, read_dataset(spark, profiles, "profiles"), output)
 
 
 @command

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.jobs.cleaning import report_left_out, store_dataset
-from quillgauge.jobs.labelling import SUMMARY_SCHEMA, publish_labels, publish_matches
+from quillgauge.jobs.labelling import SUMMARY_SCHEMA, publish_labels, publish_match_report
 from quillgauge.jobs.outcome import Outcome, finished, log
 from quillgauge.operators.authors import classify_authors
 from quillgauge.operators.deliveries import header_names, record_outcomes
@@ -64,7 +64,7 @@ def run_delivery(
         "check": check,
         **{f"clean-{dataset}": partial(clean, dataset) for dataset in DATASETS},
         "classify": lambda: publish_labels(classify_authors(cleaned("books"), cleaned("reviews"), lexicon), output),
-        "match": lambda: publish_matches(f"{output}/lists", cleaned("profiles"), output),
+        "match": lambda: publish_match_report(f"{output}/lists", cleaned("profiles"), output),
     }
     ran = run_stages(Location(spark, output) / "progress", inputs + lexicon.digest(), stages)
     summary = read_csv(spark, f"{output}/summary", SUMMARY_SCHEMA)

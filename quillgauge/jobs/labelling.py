@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.operators.authors import class_summary
-from quillgauge.operators.matching import summarize_matches, with_matched
+from quillgauge.operators.matching import match_authors, summarize_matches, with_matched
 from quillgauge.sources.quoted_csv import write_csv
 from quillgauge.sources.storage import materialize, save
 from quillgauge.sources.text_files import read_label_lists, write_label_lists
@@ -20,7 +20,14 @@ def publish_labels(labelled: DataFrame, output: str) -> Outcome:
 
 
 def publish_matches(lists: str, profiles: DataFrame, output: str) -> DataFrame:
-    """Write the listed authors who have a profile to `<output>/matched`, and publish the summary, from one join."""
+    """Write the authors of the three label lists who have a profile to `<output>/matched`, and read them back."""
+    spark = profiles.sparkSession
+    write_label_lists(match_authors(read_label_lists(spark, lists), profiles), f"{output}/matched")
+    return read_label_lists(spark, f"{output}/matched")
+
+
+def publish_match_report(lists: str, profiles: DataFrame, output: str) -> DataFrame:
+    """`publish_matches` and `publish_summary` from one reading of the inputs and one join."""
     flagged = materialize(with_matched(read_label_lists(profiles.sparkSession, lists), profiles, "full"))
     write_label_lists(flagged.where("matched AND label IS NOT NULL"), f"{output}/matched")
     return publish_summary(summarize_matches(flagged), output)
