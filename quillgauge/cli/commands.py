@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from quillgauge import plans
-from quillgauge.cli.inputs import read_arrivals, read_dataset, read_lexicon, read_raw_column, read_table
+from quillgauge.cli.inputs import read_arrivals, read_dataset, read_delivery, read_lexicon, read_raw_column, read_table
 from quillgauge.jobs import chain, cleaning, exports, incremental, labelling, learning, reports
 from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.operators import authors, catalogue, deliveries, matching, sentiment, words
@@ -90,19 +90,19 @@ def clean_table(spark: SparkSession, table: str, dataset: Dataset, output: str)
 @command
 def check_files(spark: SparkSession, files: str, dataset: Dataset | None = None) -> DataFrame:
     """Show each raw file's encoding and missing columns, unusable files first."""
-    return deliveries.check_files(Delivery.from_folder(spark, files, dataset)).orderBy("accepted", "file_name")
+    return deliveries.check_files(read_delivery(spark, files, dataset)).orderBy("accepted", "file_name")
 
 
 @command
 def quarantine(spark: SparkSession, files: str, output: str) -> Outcome:
     """Set aside the records of raw files that have too many fields or repeat the header."""
-    return cleaning.quarantine_bad_records(Delivery.from_folder(spark, files), output)
+    return cleaning.quarantine_bad_records(read_delivery(spark, files), output)
 
 
 @command
 def column_types(spark: SparkSession, files: str, dataset: Dataset | None = None) -> DataFrame:
     """Infer the column types of raw files from all their records."""
-    return deliveries.column_types(Delivery.from_folder(spark, files, dataset)).orderBy("dataset", "column_name")
+    return deliveries.column_types(read_delivery(spark, files, dataset)).orderBy("dataset", "column_name")
 
 
 @command
@@ -309,24 +309,22 @@ def upsert_books(spark: SparkSession, books: str, output: str, batches: int = 3)
 
 
 @command
-def merge_delivery(spark: SparkSession, reviews: str, files: str, output: str, lexicon: str | None = None) -> DataFrame:
+def merge_delivery(spark: SparkSession, reviews: str, files: str, output: str, lexicon: str | None = None) -> Outcome:
     """Merge raw review files into stored title counts, each file once."""
-    old, delivery = read_dataset(spark, reviews, "reviews"), Delivery.from_folder(spark, files)
-    return incremental.merge_delivered_reviews(old, delivery, output, read_lexicon(spark, lexicon))
+    old, delivery = read_dataset(spark, reviews, "reviews"), Delivery.from_folder(spark, files).stored()
+    titles = incremental.merge_delivered_reviews(old, delivery, output, read_lexicon(spark, lexicon))
+    return finished("merge delivery", titles, **cleaning.report_left_out(delivery.left_out()))
 
 
 @command
 def relabel(
     spark: SparkSession, books: str, reviews: str, files: str, output: str, lexicon: str | None = None
-) -> DataFrame:
+) -> Outcome:
     """Update stored author labels with raw review and book files, and show who is new or changed."""
-    return incremental.relabel_after_delivery(
-        read_dataset(spark, books, "books"),
-        read_dataset(spark, reviews, "reviews"),
-        Delivery.from_folder(spark, files),
-        output,
-        read_lexicon(spark, lexicon),
-    )
+    old = read_dataset(spark, books, "books"), read_dataset(spark, reviews, "reviews")
+    delivery = Delivery.from_folder(spark, files).stored()
+    changes = incremental.relabel_after_delivery(*old, delivery, output, read_lexicon(spark, lexicon))
+    return finished("relabel", changes, **cleaning.report_left_out(delivery.left_out()))
 
 
 @command

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon, Lexicon
+from quillgauge.jobs.cleaning import report_left_out
+from quillgauge.jobs.outcome import log
 from quillgauge.operators.ranking import first_n, numbered
 from quillgauge.operators.relational import select_fields
 from quillgauge.sources.delivery import Delivery, cell
@@ -39,11 +41,19 @@ def read_arrivals(spark: SparkSession, path: str, *columns: str) -> DataFrame:
     return read_identified(spark, path, columns)
 
 
+def read_delivery(spark: SparkSession, path: str, dataset: str | None = None) -> Delivery:
+    """The raw files below a path, with a warning about any that aren't taken for CSV."""
+    delivery = Delivery.from_folder(spark, path, dataset)
+    if unread := report_left_out(delivery.unread):
+        log.warning("Some files of %s are not read: %s", path, unread)
+    return delivery
+
+
 def read_raw_column(
     spark: SparkSession, path: str, name: str, source: str | int, limit: int | None = None
 ) -> DataFrame:
     """One column of raw CSV files, by header name or position, from every record but repeated headers."""
-    delivery = Delivery.from_folder(spark, path)
+    delivery = read_delivery(spark, path)
     source = header_name(source)
     delivery.require(source, path)
     values = delivery.data_records().select("file_name", "record_no", cell(source).alias(name))
