@@ -1,9 +1,10 @@
 """From documents with candidate keys to exact Jaccard links, and to the classes that the links form.
 
 The input has the columns of `KEYED`. Two documents are candidates if they share a key, but such pairs are never
-listed. Documents with the same shingle set are first reduced to one. Each then points to the first holder of each
-of its keys, and the components of that graph, the clusters, contain all candidates. A cluster is cut into cells of
-bounded size, and one task counts the exact overlaps within a cell or between two cells, by a matrix product.
+listed. Documents with the same shingle set are first reduced to one. Each then joins the star of the first holder
+of each of its keys, and connected stars form a cluster. A cluster is cut into cells of bounded size, and one task
+counts the exact overlaps within a cell or between two cells, by a matrix product. A document meets only the cells
+that its own stars reach, so a cluster that is a long chain costs no more than its few candidates.
 """
 
 from dataclasses import dataclass
@@ -56,7 +57,7 @@ def classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
 
     Links that cannot change a class aren't looked for. Each cell is first compared with itself and its cluster's
     anchor, the member with the most candidates. That settles all who are connected to the anchor, and so a group
-    of near copies of any size in linear time. Only the others are then compared with the remaining cells.
+    of near copies of any size in linear time. Only the others are then compared with their remaining candidates.
     """
 
     def span(tile: pa.Table) -> pa.Table:
@@ -69,7 +70,7 @@ def classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     def spanning_links(tiles: DataFrame) -> DataFrame:
         return tiles.groupBy(*_TILE).applyInArrow(span, "a long, b long, settled boolean")
 
-    members = _clustered(_distinct_sets(keyed), similarity)
+    members, stars = _clustered(_distinct_sets(keyed), similarity)
     own_cell = F.array(_cell_among(F.col("n_cells")))
     cells = F.when(F.col("doc_id") == F.col("anchor"), _up_to(F.col("n_cells"))).otherwise(own_cell)
     alone = members.withColumn("cell", F.explode(cells)).withColumns(dict.fromkeys(_TILE[1:], F.col("cell")))
@@ -80,7 +81,7 @@ def classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     if not large.isEmpty():
         settled = within_cells.where("settled").select(F.col("a").alias("doc_id"), "settled").distinct()
         marked = large.join(settled, "doc_id", "left").fillna({"settled": False})
-        links = links.union(spanning_links(_tiles(marked, similarity)).select("a", "b"))
+        links = links.union(spanning_links(_tiles(marked, stars, similarity)).select("a", "b"))
 
     components = smallest_reachable(links.where("a != b")).withColumnRenamed("node", "doc_id")
     labelled = keyed.select("doc_id", "n_shingles").join(components, "doc_id", "left")
@@ -98,8 +99,9 @@ def pairs(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         ids = tile["doc_id"].to_numpy()
         return pa.table({"a": ids[left], "b": ids[right], "jaccard": jaccard})
 
-    members = _clustered(_distinct_sets(keyed), similarity).withColumn("settled", F.lit(False))
-    found = _tiles(members, similarity).groupBy(*_TILE).applyInArrow(list_links, "a long, b long, jaccard double")
+    members, stars = _clustered(_distinct_sets(keyed), similarity)
+    tiles = _tiles(members.withColumn("settled", F.lit(False)), stars, similarity)
+    found = tiles.groupBy(*_TILE).applyInArrow(list_links, "a long, b long, jaccard double")
     links = found.union(_copies(keyed).withColumn("jaccard", F.lit(1.0))).where("a != b")
     return links.select(F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("other_id"), "jaccard")
 
@@ -122,8 +124,12 @@ def _distinct_sets(keyed: DataFrame) -> DataFrame:
     return _candidates(keyed).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
 
 
-def _clustered(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that share a key, each with its `load`, its `cluster`, and that cluster's `anchor` and `n_cells`."""
+def _clustered(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+    """The sets that share a key, and the stars that they are in.
+
+    A member has its `load`, its `cluster`, and that cluster's `anchor` and `n_cells`. A star is all `doc_id`s with
+    one `first`, so any two candidates are in a star together.
+    """
     claims = sets.select("doc_id", F.explode("keys").alias("key"))
     holders = claims.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
     stars = stored(skew_join(claims, holders, "key").groupBy("doc_id", "first").agg(F.sum("n").alias("reach")))
@@ -135,24 +141,27 @@ def _clustered(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.max(F.struct("reach", "doc_id"))["doc_id"].alias("anchor"),
         F.ceil(F.sum("load") / similarity.cell_load).alias("n_cells"),
     )
-    return stored(skew_join(members.drop("reach"), shapes, "cluster"))
+    return stored(skew_join(members.drop("reach"), shapes, "cluster")), stars.drop("reach")
 
 
-def _tiles(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Send each member to every pair of cells that has its own cell in it, except to pairs of two `settled` cells."""
+def _tiles(members: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair each member's cell with every cell that one of its stars reaches, unless both cells are `settled`."""
 
     def cells_for(condition: Column) -> Column:
         return F.ceil(F.sum(F.when(condition, F.col("load")).otherwise(0)) / similarity.cell_load)
 
     settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
     shapes = members.groupBy("cluster").agg(cells_for(~settled).alias("n_open"), cells_for(settled).alias("n_settled"))
-    placed = skew_join(members, shapes.where(n_open > 0), "cluster").select(
-        "*",
-        F.when(settled, n_open + _cell_among(n_settled)).otherwise(_cell_among(n_open)).alias("cell"),
-        F.explode(_up_to(F.when(settled, n_open).otherwise(n_open + n_settled))).alias("other"),
-    )
+    cell = F.when(settled, n_open + _cell_among(n_settled)).otherwise(_cell_among(n_open))
+    placed = skew_join(members, shapes.where(n_open > 0), "cluster").withColumn("cell", cell)
+
+    rays = stars.join(placed.select("doc_id", "cell", "settled"), "doc_id")
+    # An open cell is offered to open and settled members alike, and a settled cell to open members alone.
+    offered_to = F.explode(F.array(F.lit(False), ~settled)).alias("settled")
+    reached = rays.select("first", F.col("cell").alias("other"), offered_to).distinct()
+    visits = skew_join(rays, reached, ["first", "settled"]).select("doc_id", "other").distinct()
     tile = (F.least("cell", "other").alias("low_cell"), F.greatest("cell", "other").alias("high_cell"))
-    return placed.select("cluster", *tile, "cell", "anchor", "doc_id", "text")
+    return placed.join(visits, "doc_id").select("cluster", *tile, "cell", "anchor", "doc_id", "text")
 
 
 def _cell_among(n_cells: Column) -> Column:

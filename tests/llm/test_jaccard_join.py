@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from quillgauge.llm import jaccard_join
+from quillgauge.llm import jaccard_join, verification
 from quillgauge.llm.components import smallest_reachable
 from quillgauge.llm.jaccard_join import PartEnum
 from quillgauge.llm.verification import Similarity
@@ -73,6 +73,23 @@ def test_large_groups_and_very_long_texts(spark):
     assert_same_rows(found.groupBy("component_id").count(), [(0, 3000), (3000, 2), (3002, 1)])
 
 
+@pytest.mark.parametrize("step", [10, 15], ids=["neighbours linked", "neighbours nearly linked"])
+def test_a_long_chain_is_compared_only_where_it_has_candidates(spark, monkeypatch, step):
+    texts = [" ".join(f"w{n}" for n in range(step * place, step * place + 100)) for place in range(400)]
+    tiles, n_sent = verification._tiles, []
+
+    def counted(*arguments):
+        rows = tiles(*arguments)
+        n_sent.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(verification, "_tiles", counted)
+    found = jaccard_join.similarity_classes(made_up.documents(spark, texts), Similarity(cell_load=6000))
+    assert_same_rows(found, made_up.classes(texts))
+    # Pairing all cells would send each text to 75 tasks.
+    assert 0 < sum(n_sent) < 10 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_null_and_repeated_ids(spark):
     rows = [(-5, "a b"), (-5, "a b"), (2**62, "A  b"), (None, "a b"), (None, "a b"), (7, None), (8, None)]
     documents = made_up.with_clutter(frame(spark, "doc_id long, text string", rows), "component_id")
