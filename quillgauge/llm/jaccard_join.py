@@ -25,14 +25,16 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quillgauge.functions.basics import named
 from quillgauge.llm import exchange, verification
 from quillgauge.llm.arrays import expand, lists, offsets_of, run_starts, scramble, spread, sums_between
 from quillgauge.llm.frames import stored
 from quillgauge.llm.verification import Similarity
 from quillgauge.llm.words import ShingleSets, shingle_sets
+from quillgauge.operators.relational import unused_name
 
 # Signatures are ordered by 8 * log2 of their count, which is 0 for a unique one. Empty projections aren't counted
 # and come last.
@@ -92,11 +94,16 @@ def similar_pairs(
 def drop_near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), scheme: PartEnum = PartEnum()
 ) -> DataFrame:
-    """Keep one row of each class, with all its columns: the one with the smallest id. Rows without an id all stay."""
+    """Keep one row of each class, with all its columns: the one with the smallest id. Rows without an id all stay.
+
+    Of rows that repeat an id, the one whose text sorts first stays, with null last. Their other columns break ties.
+    """
     later = similarity_classes(documents, similarity, scheme).where("doc_id != component_id").select("doc_id")
-    has_id = F.col("doc_id").isNotNull()
-    firsts = documents.where(has_id).dropDuplicates(["doc_id"]).join(later, "doc_id", "left_anti")
-    return documents.where(~has_id).unionByName(firsts)
+    has_id, place = F.col("doc_id").isNotNull(), unused_name(documents)
+    others = F.to_json(F.struct(*(named(name) for name in documents.columns if name.lower() != "text")))
+    in_order = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), others))
+    single = documents.where(has_id).withColumn(place, in_order).where(F.col(place) == 1).drop(place)
+    return documents.where(~has_id).unionByName(single.join(later, "doc_id", "left_anti"))
 
 
 def keyed_by_signatures(documents: DataFrame, similarity: Similarity, scheme: PartEnum) -> DataFrame:
