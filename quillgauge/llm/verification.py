@@ -12,7 +12,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from quillgauge.llm.arrays import distinct
@@ -28,7 +28,9 @@ KEYED = "doc_id long, n_shingles long, digest binary, keys array<long>, text bin
 _DOCUMENT_LOAD = 1024
 _MATRIX_COLUMNS = 4096
 _SALTS = 128
-_TILE = ["cluster", "low_cell", "high_cell"]
+# Connected documents share a cell with others only if so many groups of their size fit into it.
+_GROUPS_PER_CELL = 8
+_TILE = ["low_cell", "high_cell"]
 
 
 @dataclass(frozen=True)
@@ -55,33 +57,31 @@ class Similarity:
 def classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to, for every row.
 
-    Links that cannot change a class aren't looked for. Each cell is first compared with itself and its cluster's
-    anchor, the member with the most candidates. That settles all who are connected to the anchor, and so a group
-    of near copies of any size in linear time. Only the others are then compared with their remaining candidates.
+    Links that cannot change a class aren't looked for. In a cluster of several cells, each member is first compared
+    with its anchor, which connects a group of near copies of any size in linear time. Only candidates from different
+    groups are left to compare after that.
     """
 
     def span(tile: pa.Table) -> pa.Table:
         left, right, _ = _links_in(tile, similarity)
-        roots = local_components(len(tile), left, right)
         ids = tile["doc_id"].to_numpy()
-        is_settled = np.isin(roots, roots[ids == tile["anchor"][0].as_py()])
-        return pa.table({"a": ids, "b": ids[roots], "settled": is_settled}).filter(is_settled | (ids != ids[roots]))
+        roots = ids[local_components(len(tile), left, right)]
+        return pa.table({"a": ids, "b": roots}).filter(ids != roots)
 
-    def spanning_links(tiles: DataFrame) -> DataFrame:
-        return tiles.groupBy(*_TILE).applyInArrow(span, "a long, b long, settled boolean")
+    def spanning_links(visits: DataFrame) -> DataFrame:
+        return _by_tile(visits).applyInArrow(span, "a long, b long")
 
     members, stars = _clustered(_distinct_sets(keyed), similarity)
-    own_cell = F.array(_cell_among(F.col("n_cells")))
-    cells = F.when(F.col("doc_id") == F.col("anchor"), _up_to(F.col("n_cells"))).otherwise(own_cell)
-    alone = members.withColumn("cell", F.explode(cells)).withColumns(dict.fromkeys(_TILE[1:], F.col("cell")))
-    within_cells = stored(spanning_links(alone))
-    links = within_cells.select("a", "b").union(_copies(keyed))
+    small = members.where("n_cells = 1").withColumns(dict.fromkeys(["cell", "other"], F.col("cluster")))
+    links = spanning_links(small).union(_copies(keyed))
 
     large = members.where("n_cells > 1")
     if not large.isEmpty():
-        settled = within_cells.where("settled").select(F.col("a").alias("doc_id"), "settled").distinct()
-        marked = large.join(settled, "doc_id", "left").fillna({"settled": False})
-        links = links.union(spanning_links(_tiles(marked, stars, similarity)).select("a", "b"))
+        groups = smallest_reachable(spanning_links(_with_texts(_visits_to_anchors(large, stars, similarity), large)))
+        grouped = large.join(groups.toDF("doc_id", "group"), "doc_id", "left")
+        grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
+        visits = _with_texts(_visits_between_groups(grouped, stars, similarity), large)
+        links = links.union(groups).union(spanning_links(visits))
 
     components = smallest_reachable(links.where("a != b")).withColumnRenamed("node", "doc_id")
     labelled = keyed.select("doc_id", "n_shingles").join(components, "doc_id", "left")
@@ -100,8 +100,8 @@ def pairs(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         return pa.table({"a": ids[left], "b": ids[right], "jaccard": jaccard})
 
     members, stars = _clustered(_distinct_sets(keyed), similarity)
-    tiles = _tiles(members.withColumn("settled", F.lit(False)), stars, similarity)
-    found = tiles.groupBy(*_TILE).applyInArrow(list_links, "a long, b long, jaccard double")
+    visits = _visits_between_groups(members.withColumn("group", F.col("doc_id")), stars, similarity)
+    found = _by_tile(_with_texts(visits, members)).applyInArrow(list_links, "a long, b long, jaccard double")
     links = found.union(_copies(keyed).withColumn("jaccard", F.lit(1.0))).where("a != b")
     return links.select(F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("other_id"), "jaccard")
 
@@ -127,8 +127,8 @@ def _distinct_sets(keyed: DataFrame) -> DataFrame:
 def _clustered(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The sets that share a key, and the stars that they are in.
 
-    A member has its `load`, its `cluster`, and that cluster's `anchor` and `n_cells`. A star is all `doc_id`s with
-    one `first`, so any two candidates are in a star together.
+    A member has its `load`, its `reach`, which counts the holders of all its keys, its `cluster`, and that cluster's
+    `n_cells`. A star is all `doc_id`s with one `first`, so any two candidates are in a star together.
     """
     claims = sets.select("doc_id", F.explode("keys").alias("key"))
     holders = claims.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1")
@@ -137,45 +137,67 @@ def _clustered(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
     reaches = stars.groupBy("doc_id").agg(F.sum("reach").alias("reach"))
     loaded = sets.select("doc_id", "text", (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load"))
     members = stored(loaded.join(clusters, "doc_id").join(reaches, "doc_id"))
-    shapes = members.groupBy("cluster").agg(
-        F.max(F.struct("reach", "doc_id"))["doc_id"].alias("anchor"),
-        F.ceil(F.sum("load") / similarity.cell_load).alias("n_cells"),
-    )
-    return stored(skew_join(members.drop("reach"), shapes, "cluster")), stars.drop("reach")
+    shapes = members.groupBy("cluster").agg(_n_cells(similarity))
+    return stored(skew_join(members, shapes, "cluster")), stars.drop("reach")
 
 
-def _tiles(members: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair each member's cell with every cell that one of its stars reaches, unless both cells are `settled`."""
+def _visits_to_anchors(members: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """Seat each member in a `cell` with its anchor: the one with the greatest reach among itself and its candidates."""
+    rays = stars.join(members.groupBy("doc_id", "reach").agg(F.sum("load").alias("load")), "doc_id")
+    leaders = rays.groupBy("first").agg(F.max(F.struct("reach", "doc_id")).alias("leader"))
+    anchor = F.max("leader")["doc_id"].alias("anchor")
+    followers = stored(skew_join(rays, leaders, "first").groupBy("doc_id", "load").agg(anchor))
+    shapes = followers.groupBy("anchor").agg(_n_cells(similarity))
+    leading = shapes.selectExpr("anchor AS doc_id", "anchor", "explode(sequence(0, n_cells - 1)) AS number")
+    following = skew_join(followers, shapes, "anchor").select("doc_id", "anchor", _cell_number("doc_id"))
+    cell = F.xxhash64("anchor", "number")
+    return leading.union(following).select("doc_id", cell.alias("cell"), cell.alias("other"))
 
-    def cells_for(condition: Column) -> Column:
-        return F.ceil(F.sum(F.when(condition, F.col("load")).otherwise(0)) / similarity.cell_load)
 
-    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-    shapes = members.groupBy("cluster").agg(cells_for(~settled).alias("n_open"), cells_for(settled).alias("n_settled"))
-    cell = F.when(settled, n_open + _cell_among(n_settled)).otherwise(_cell_among(n_open))
-    placed = skew_join(members, shapes.where(n_open > 0), "cluster").withColumn("cell", cell)
+def _visits_between_groups(members: DataFrame, stars: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each member's `cell`, with every `other` cell that one of its stars reaches.
 
-    rays = stars.join(placed.select("doc_id", "cell", "settled"), "doc_id")
-    # An open cell is offered to open and settled members alike, and a settled cell to open members alone.
-    offered_to = F.explode(F.array(F.lit(False), ~settled)).alias("settled")
-    reached = rays.select("first", F.col("cell").alias("other"), offered_to).distinct()
-    visits = skew_join(rays, reached, ["first", "settled"]).select("doc_id", "other").distinct()
+    A `group` is known to be connected. A large one is a pool of cells that never meet one another. The small ones of
+    a cluster share a pool, in which each stays in one cell.
+    """
+    is_large = (F.count("*") > 1) & (F.sum("load") * _GROUPS_PER_CELL > similarity.cell_load)
+    owner = F.when(is_large, F.col("group")).otherwise(F.col("cluster"))
+    pool = F.struct(is_large.alias("is_group"), owner.alias("owner")).alias("pool")
+    groups = members.groupBy("cluster", "group").agg(pool, F.sum("load").alias("load"))
+    shaped = skew_join(groups, groups.groupBy("pool").agg(_n_cells(similarity)), "pool")
+    number = F.when(F.col("pool.is_group"), _cell_number("doc_id")).otherwise(_cell_number("group"))
+    seats = skew_join(members.select("doc_id", "group"), shaped, "group")
+    rays = stars.join(stored(seats.select("doc_id", "pool", F.xxhash64("pool", number).alias("cell"))), "doc_id")
+
+    reached = rays.select("first", "pool", "cell").distinct()
+    offers = skew_join(reached.toDF("first", "other_pool", "other"), reached.drop("cell").distinct(), "first")
+    needed = offers.where("pool != other_pool OR NOT pool.is_group")
+    return skew_join(rays, needed, ["first", "pool"]).select("doc_id", "cell", "other")
+
+
+def _with_texts(visits: DataFrame, members: DataFrame) -> DataFrame:
+    # Unless they are stored, Spark overrates the visits, and would rather broadcast the texts.
+    return members.select("doc_id", "text").join(stored(visits.distinct()), "doc_id")
+
+
+def _by_tile(visits: DataFrame) -> GroupedData:
+    """Bring together the texts of any two cells that visit one another."""
     tile = (F.least("cell", "other").alias("low_cell"), F.greatest("cell", "other").alias("high_cell"))
-    return placed.join(visits, "doc_id").select("cluster", *tile, "cell", "anchor", "doc_id", "text")
+    return visits.select(*tile, "cell", "doc_id", "text").groupBy(*_TILE)
 
 
-def _cell_among(n_cells: Column) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), n_cells)
+def _n_cells(similarity: Similarity) -> Column:
+    return F.ceil(F.sum("load") / similarity.cell_load).alias("n_cells")
 
 
-def _up_to(n: Column) -> Column:
-    return F.sequence(F.lit(0).cast("long"), n - 1)
+def _cell_number(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.col("n_cells"))
 
 
 def _links_in(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row numbers and Jaccard index of every link between a tile's two cells, or within its only one."""
     sets = shingle_sets(tile["text"].to_pylist(), similarity.width)
-    in_low, in_high = (tile["cell"].to_numpy() == tile[side][0].as_py() for side in _TILE[1:])
+    in_low, in_high = (tile["cell"].to_numpy() == tile[side][0].as_py() for side in _TILE)
     low, high = np.flatnonzero(in_low), np.flatnonzero(in_high)
     overlap = _overlaps(sets, in_low, in_high)
     union = sets.sizes[low, None] + sets.sizes[high] - overlap

@@ -73,21 +73,45 @@ def test_large_groups_and_very_long_texts(spark):
     assert_same_rows(found.groupBy("component_id").count(), [(0, 3000), (3000, 2), (3002, 1)])
 
 
-@pytest.mark.parametrize("step", [10, 15], ids=["neighbours linked", "neighbours nearly linked"])
-def test_a_long_chain_is_compared_only_where_it_has_candidates(spark, monkeypatch, step):
-    texts = [" ".join(f"w{n}" for n in range(step * place, step * place + 100)) for place in range(400)]
-    tiles, n_sent = verification._tiles, []
-
-    def counted(*arguments):
-        rows = tiles(*arguments)
-        n_sent.append(rows.count())
-        return rows
-
-    monkeypatch.setattr(verification, "_tiles", counted)
-    found = jaccard_join.similarity_classes(made_up.documents(spark, texts), Similarity(cell_load=6000))
+@pytest.fixture
+def texts_sent(monkeypatch) -> list[int]:
+    """How many texts each step of the verification sends to be compared."""
+    by_tile, counts = verification._by_tile, []
+
+    def counted(visits):
+        counts.append(visits.count())
+        return by_tile(visits)
+
+    monkeypatch.setattr(verification, "_by_tile", counted)
+    return counts
+
+
+def chain(n_texts: int, step: int) -> list[str]:
+    """Texts of a hundred words, each of which starts `step` words into the one before."""
+    return [" ".join(f"w{n}" for n in range(step * place, step * place + 100)) for place in range(n_texts)]
+
+
+@pytest.mark.parametrize(("step", "cell_load"), [(10, 30_000), (15, 6000)], ids=["linked", "nearly linked"])
+def test_a_long_chain_is_compared_only_where_it_has_candidates(spark, texts_sent, step, cell_load):
+    texts = chain(400, step)
+    found = jaccard_join.similarity_classes(made_up.documents(spark, texts), Similarity(cell_load=cell_load))
     assert_same_rows(found, made_up.classes(texts))
-    # Pairing all cells would send each text to 75 tasks.
-    assert 0 < sum(n_sent) < 10 * len(texts)
+    assert 0 < sum(texts_sent) < 8 * len(texts)
+
+
+def test_several_large_groups_in_one_cluster_take_linear_work(spark, texts_sent):
+    bridge = chain(21, 10)
+    texts = bridge + [f"{base} extra{n}" for base in bridge[::10] for n in range(200)]
+    found = jaccard_join.similarity_classes(made_up.documents(spark, texts), Similarity(cell_load=12_000))
+    assert_same_rows(found, made_up.classes(texts))
+    assert 0 < sum(texts_sent) < 4 * len(texts)
+
+
+def test_the_row_that_stays_for_a_repeated_id_does_not_depend_on_order(spark):
+    rows = [(1, "b", "x"), (1, None, "x"), (1, "a", "z"), (1, "a", "y")]
+    rows += [(2, text and f"{text} too", source) for _, text, source in reversed(rows)]
+    kept = jaccard_join.drop_near_duplicates(frame(spark, "doc_id long, text string, source string", rows))
+    assert_same_rows(kept, [(1, "a", "y"), (2, "a too", "y")])
 
 
 def test_one_row_of_each_class_stays_with_null_and_repeated_ids(spark):
