@@ -18,16 +18,18 @@ _MARKUP = re.compile(
       |[!?/][^>]*+(?:>|\Z))""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
-_NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"']+))""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 # A name such as "has-sidebar" or "tag-social" doesn't say what its element is.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 # Elements that lay a page out, hold text or blocks, hold text alone, only end a block, or are empty.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _HOLDERS = frozenset("address blockquote caption dd details dl dt figcaption figure li ol pre summary th ul".split())
-_PARAGRAPHS = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = _HEADINGS | {"p"}
 _BREAKS = frozenset("body br head hr html".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 # The elements, and the words in class names, ids and roles, by which pages declare what isn't their article.
@@ -95,36 +97,63 @@ def tokenize(html: str, host: int) -> list[Token]:
     return reader.finish()
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Python refuses very long numbers, and eight digits are already beyond Unicode."""
+    if "&#" in text:
+        text = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", text)
+    return unescape(text)
+
+
+def _declared(tag: str, attributes: str) -> tuple[list[str], bool]:
+    """The words of an element's names, and whether they or its being hidden make it furniture.
+
+    A heading's id is no name: it usually spells out the heading, as in "related-work".
+    """
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = " ".join(value for name, value in values.items() if name in naming)
+    words = [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))] if names else []
+    is_hidden = (
+        "hidden" in values
+        or "hidden" in values.get("class", "").split()
+        or values.get("aria-hidden", "").lower() == "true"
+        or bool(_NOT_DISPLAYED.search(values.get("style", "")))
+    )
+    return words, is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+
+
 class _Reader:
     def __init__(self, host: int):
         self.element = Element("", host, None, 0)
         self.tokens = [Token(START, host, self.element)]
         self.open_tags = Counter()
         self.pieces, self.linked = [], 0
-        self.in_link, self.muted_by = False, None
+        self.in_link, self.muted_by, self.muted_depth = False, None, 0
+        self.button_holder = None
 
     def add_text(self, text: str) -> None:
         if not self.muted_by:
-            self.pieces.append(unescape(text))
+            self.pieces.append(_decoded(text))
             self.linked += self.in_link * len(self.pieces[-1])
 
     def start_tag(self, tag: str, attributes: str) -> None:
-        names = " ".join(map("".join, _NAMES.findall(attributes))) if attributes else ""
-        words = [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))] if names else ()
-        is_furniture = not _FURNITURE_WORDS.isdisjoint(words) or bool(attributes and _HIDDEN.search(attributes))
+        words, is_furniture = _declared(tag, attributes) if attributes else ([], False)
         if tag in _BLOCKS:
             self._end_block()
             while self.element.tag in _PARAGRAPHS or self.element.tag in _ENDED_BY.get(tag, ()):
                 self._close()
-            self._open(tag, words, is_furniture or tag in _FURNITURE_BLOCKS)
+            self._open(tag, words, is_furniture or tag in _FURNITURE_BLOCKS or self.element is self.button_holder)
         elif tag in _BREAKS:
             self._end_block()
-        elif (is_furniture or tag in _FURNITURE_INLINE) and tag not in _VOID and not attributes.endswith("/"):
-            self.muted_by = self.muted_by or tag
+        elif is_furniture or tag in _FURNITURE_INLINE or tag == self.muted_by:
+            if tag not in _VOID and not attributes.endswith("/"):
+                self._mute(tag)
         elif tag == "a":
             self.in_link = True
 
     def end_tag(self, tag: str) -> None:
+        if tag == "button":
+            self.button_holder = None
         if self.open_tags[tag]:
             self._end_block()
             while self._close() != tag:
@@ -132,7 +161,8 @@ class _Reader:
         elif tag in _BLOCKS or tag in _BREAKS:
             self._end_block()
         elif tag == self.muted_by:
-            self.muted_by = None
+            self.muted_depth -= 1
+            self.muted_by = tag if self.muted_depth else None
         elif tag == "a":
             self.in_link = False
 
@@ -142,6 +172,14 @@ class _Reader:
             self._close()
         return self.tokens
 
+    def _mute(self, tag: str) -> None:
+        """Pass over the text of inline furniture, up to its own end tag or the end of the block."""
+        if not self.muted_by:
+            self.muted_by, self.muted_depth = tag, 0
+        self.muted_depth += tag == self.muted_by
+        if tag == "button":
+            self.button_holder = self.element
+
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             prose = max(len(text) - self.linked, 0)

@@ -70,6 +70,12 @@ def test_articles_come_back_exactly(spark):
         ("<ul><li><a href=a>Home</a></ul><p>Flat page.<p><a href=c>Source</a>", "Flat page.\nSource"),
         ("<div class='post tag-social'><h2>T</h2><p>Body</p></div><div class=social>Follow us</div>", "T\nBody"),
         ("<p>kept<p hidden>not<p>too<!-- never closed <p>lost", "kept\ntoo"),
+        (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#{'0' * 5000};", "\ufffd A \ufffd"),
+        ('<p title="display:none">See <a title="the hidden cost" href="/?id=comments">this</a>.', "See this."),
+        ('<p>a<p STYLE="color: red; DISPLAY : none">b<p aria-hidden=true>c<p class="x hidden">d', "a"),
+        ('<h2 id="related-work">Related work</h2><p>Body<h2 class=related>Read next</h2>', "Related work\nBody"),
+        ("<p>Before <span class=ad><span>Buy</span> this now</span> after", "Before after"),
+        ("<article><p>a</p><button><div>Like</div><div>Share</div></button><p>b</article>", "a\nb"),
         ("<div>" * 30_000 + "deep", "deep"),
         ("<p>a" + "<" * 100_000 + '<a b="' * 50_000, "a" + "<" * 100_000),
     ],
@@ -79,6 +85,16 @@ def test_a_page_without_a_template(html, text):
     assert main_text(tokenize(html, host=0), {}) == text
 
 
+def test_any_jumble_of_markup_gives_trimmed_blocks():
+    chance = random.Random(0)
+    tags = "a article button div form h1 header li main nav p section span table td tr ul".split()
+    pieces = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad>", "<{} id='", "<{}/>")]
+    pieces += ["word ", "some more words", "\n", "&#", "&amp", "<", ">", '"'] * 10
+    for _ in range(2000):
+        text = main_text(tokenize("".join(chance.choices(pieces, k=chance.randrange(40))), host=0), {})
+        assert all(block and block == block.strip() for block in text.splitlines())
+
+
 @pytest.mark.parametrize(
     ("page", "valid"),
     [
