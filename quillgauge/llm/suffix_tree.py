@@ -4,31 +4,34 @@ A text's symbols are its words, split at ASCII white space with A-Z lower-cased,
 serves as the context of the first word. A node of the tree is a context, and its parent is that context without
 its oldest symbol. A symbol is predicted by the node of the longest suffix of what came before.
 
-A node must cover a stated share of the corpus, so the nodes are bounded in number and go to every task. What
-follows each node, and the vocabulary at the root, grow with the corpus and stay a table. Words are told apart by
-64-bit hashes.
+The nodes, what follows each of them, and the vocabulary at the root all grow with the corpus and stay tables. A run
+of symbols has one 64-bit hash, whether it is read as a context or as a shorter context and the symbol after it. So
+the counts at one depth tell which contexts of the next are frequent.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.llm import exchange
 from quillgauge.llm.arrays import distinct, expand, run_starts, scramble, sums_between
 from quillgauge.llm.frames import stored, text_chunks, utf8
+from quillgauge.llm.sieve import Sieve
 from quillgauge.llm.words import Words
+from quillgauge.operators.relational import skew_join
 
 _ROOT, _END = 0, 1
-# A chunk reports the contexts that reach this part of the required share. All chunks together thus hide less than
-# this part of a context's required count, and the rest of it must have been reported.
-_REPORTED = 0.25
 _SYMBOLS_PER_BUCKET = 1_000_000
+# Blocks are scored in turns, so that the questions and answers of only one turn take up disk at a time.
+_N_TURNS = 3
+# How often a run of symbols occurred and, if it is a node, how many kinds of symbols followed it.
+_ANSWER = np.dtype([("count", np.int64), ("kinds", np.int64)])
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -36,53 +39,43 @@ _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score do
 class SuffixTree:
     """A fitted model.
 
-    `nodes` is indexed by context and has its `parent`, `depth`, the `total` number of symbols that followed it, and
-    how many `kinds` of them. `counts` has `context`, `symbol`, a `key` for the two, and their `count`.
+    `nodes` has each `context` with its `parent`, `depth`, the `total` number of symbols that followed it, and how
+    many `kinds` of them. `counts` has the `key` and `count` of every symbol, and of every frequent context with a
+    symbol that followed it more than once. `depth` is that of the deepest node.
     """
 
-    nodes: pd.DataFrame
+    nodes: DataFrame
     counts: DataFrame
-
-    @property
-    def n_tokens(self) -> int:
-        return int(self.nodes.total.get(_ROOT, 0))
-
-    @property
-    def vocabulary_size(self) -> int:
-        return int(self.nodes.kinds.get(_ROOT, 0))
+    depth: int
+    n_tokens: int
+    vocabulary_size: int
 
 
 def fit_suffix_tree(
-    documents: DataFrame, max_depth: int = 4, min_share: float = 1e-4, min_count: int = 20, min_divergence: float = 0.05
+    documents: DataFrame, max_depth: int = 4, min_count: int = 20, min_divergence: float = 0.05
 ) -> SuffixTree:
     """Learn from every symbol of every `text`; null is empty, and repeated rows count as often as they occur.
 
-    A context of up to `max_depth` symbols is tested if it precedes `min_share` of all symbols and at least
-    `min_count`. It is retained, along with its suffixes, if the Kullback-Leibler divergence of its next symbols
-    from its parent's exceeds what chance explains by `min_divergence` nats. No rows give a tree without nodes.
+    A context of up to `max_depth` symbols is tested if it occurs `min_count` times, however large the corpus. It is
+    retained, along with its suffixes, if the Kullback-Leibler divergence of its next symbols from its parent's
+    exceeds what chance explains by `min_divergence` nats. One that occurs only once predicts just as its parent
+    does, and is never retained. No rows give a tree without nodes.
     """
     texts = documents.select(utf8().alias("text"))
-    contexts = _frequent_contexts(texts, max_depth, min_share)
-    n_tokens = int(contexts.reported.get(_ROOT, 0))
-    n_buckets = n_tokens // _SYMBOLS_PER_BUCKET + 1
-    packed = texts.mapInArrow(
-        partial(_count_followers, contexts=contexts.index, n_buckets=n_buckets),
-        f"{exchange.ENVELOPE}, nodes binary, symbols binary, counts binary",
-    )
-
-    def add_up(bucket: pa.Table) -> pa.Table:
-        return _add_up_followers(bucket, contexts)
-
-    schema = "context long, parent long, symbol long, key long, count long"
-    counts = stored(packed.groupBy("bucket").applyInArrow(add_up, schema))
-    nodes = contexts[["parent", "depth"]].join(_follower_statistics(counts))
-    is_kept = (nodes.total >= max(min_share * n_tokens, min_count)) & (_divergence(nodes) >= min_divergence)
-    for _ in range(max_depth):
-        is_kept |= nodes.index.isin(nodes.parent[is_kept])
-    nodes = nodes.loc[is_kept | (nodes.depth == 0), ["parent", "depth", "total", "kinds"]]
-    retained = documents.sparkSession.createDataFrame(pa.table({"context": nodes.index.to_numpy(np.int64)}))
-    followers = counts.where("symbol IS NOT NULL").join(F.broadcast(retained), "context", "left_semi")
-    return SuffixTree(nodes, followers.drop("parent"))
+    is_frequent = F.col("goes_on") & (F.col("count") >= max(min_count, 2))
+    n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 0
+    levels = [_followers(texts, 0, None, n_bytes // exchange.BLOCK_BYTES + 1)]
+    for depth in range(1, max_depth + 1):
+        frequent = levels[-1].where(is_frequent)
+        if not (n_places := frequent.agg(F.sum("count")).first()[0]):
+            break
+        levels.append(_followers(texts, depth, Sieve.of(frequent, "key"), n_places // _SYMBOLS_PER_BUCKET + 1))
+    counts = reduce(DataFrame.union, levels)
+    tested = stored(_follower_statistics(counts, counts.where(is_frequent & (F.col("depth") < max_depth))))
+    nodes = stored(_retained(tested, min_divergence, len(levels) - 1))
+    # No node was followed by more symbols, or by more kinds of them, than the root.
+    sizes = nodes.agg(F.max("depth"), F.max("total"), F.max("kinds")).first()
+    return SuffixTree(nodes, counts.select("key", "count"), *(n or 0 for n in sizes))
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree, block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
@@ -98,32 +91,38 @@ def score_texts(documents: DataFrame, tree: SuffixTree, block_bytes: int = excha
     """
     blocks, n_blocks = exchange.in_blocks(documents, block_bytes)
     n_buckets = max(n_blocks, tree.n_tokens // _SYMBOLS_PER_BUCKET)
-    nodes, root_mass = tree.nodes, tree.n_tokens + tree.vocabulary_size + 1
+    depth, root_mass = tree.depth, tree.n_tokens + tree.vocabulary_size + 1
+    nodes, followers = Sieve.of(tree.nodes, "context"), Sieve.of(tree.counts, "key")
 
     def ask(block: pa.Table) -> pa.Table:
-        levels = _Symbols(block["text"].to_pylist()).descend(nodes.index)
-        keys = np.sort(np.concatenate([level.keys for level in levels]))
-        keys = keys[run_starts(keys)]
+        keys = _ascending(_Symbols(block["text"].to_pylist()).descend(depth, nodes, followers)[1])
         return exchange.pack(block["block"][0].as_py(), exchange.bucket_of(keys, n_buckets), keys=keys)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        symbols = _Symbols(block["text"].to_pylist())
-        sums = _log_probabilities(symbols, nodes, root_mass, exchange.answers_in_order(replies, np.int64))
+        symbols, answers = _Symbols(block["text"].to_pylist()), exchange.answers_in_order(replies, _ANSWER)
+        per_symbol = _log_probabilities(*symbols.descend(depth, nodes, followers), answers, root_mass)
+        sums = {name: sums_between(values, symbols.offsets) for name, values in per_symbol.items()}
         return pa.table({"doc_id": block["doc_id"], "n_tokens": np.diff(symbols.offsets), **sums})
 
-    questions = blocks.groupBy("block").applyInArrow(ask, f"{exchange.ENVELOPE}, keys binary")
-    known = tree.counts.select(exchange.bucket_column("key", n_buckets).alias("bucket"), "key", "count")
-    replies = questions.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_look_up, exchange.ANSWERS)
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)
+    runs = tree.counts.select("key", "count", F.lit(0).alias("kinds"))
+    runs = runs.union(tree.nodes.select("context", "total", "kinds"))
+    schema = f"{exchange.ENVELOPE}, keys binary, count binary, kinds binary"
+    known = runs.mapInArrow(partial(_pack_known, n_buckets=n_buckets), schema)
+    scores = []
+    for turn in range(min(_N_TURNS, n_blocks)):
+        own = blocks.where(F.col("block") % _N_TURNS == turn)
+        questions = own.groupBy("block").applyInArrow(ask, f"{exchange.ENVELOPE}, keys binary")
+        replies = questions.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_look_up, exchange.ANSWERS)
+        scores.append(stored(own.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)))
+    return reduce(DataFrame.union, scores)
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The `places` whose context of one length is a node: that node's number, and a key for it and the symbol."""
+    """The `places` whose context of one length may be a node, and for which of them the symbol may have a count."""
 
     places: np.ndarray
-    nodes: np.ndarray
-    keys: np.ndarray
+    is_counted: np.ndarray
 
 
 class _Symbols:
@@ -135,146 +134,166 @@ class _Symbols:
         self.offsets = words.offsets + np.arange(len(texts) + 1)
         self._n_before = expand(words.counts + 1)[1]
 
-    def at_root(self) -> tuple[np.ndarray, np.ndarray]:
-        """All places, with the empty context."""
-        return np.arange(len(self.values)), np.full(len(self.values), _ROOT)
-
-    def lengthen(self, places: np.ndarray, contexts: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-        """The contexts of these places with one older symbol, and which of them lie within their text."""
-        longer = scramble(scramble(contexts) + self.values[(places - depth) % len(self.values)])
-        return longer.view(np.int64), self._n_before[places] >= depth - 1
-
-    def descend(self, tree: pd.Index) -> list[_Level]:
-        """Follow every place's context down from the root for as long as it is a node."""
-        places, contexts = self.at_root()
-        nodes, levels = np.repeat(tree.get_indexer([_ROOT]), len(places)), []
-        while len(places):
-            levels.append(_Level(places, nodes, _follower_keys(contexts, self.values[places])))
-            contexts, fits = self.lengthen(places, contexts, len(levels))
-            nodes = tree.get_indexer(contexts)
-            found = np.flatnonzero(fits & (nodes >= 0))
-            places, contexts, nodes = places[found], contexts[found], nodes[found]
-        return levels
-
-
-def _follower_keys(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return contexts.view(np.uint64) + symbols
-
-
-def _frequent_contexts(texts: DataFrame, max_depth: int, min_share: float) -> pd.DataFrame:
-    """All contexts that reach the share, and some that come close. Each depth can hold only so many of them."""
-
-    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for symbols in map(_Symbols, text_chunks(batches)):
-            places, contexts = symbols.at_root()
-            parents = contexts
-            for depth in range(max_depth + 1):
-                codes, examples = distinct(contexts)
-                counts = np.bincount(codes)
-                is_frequent = counts >= _REPORTED * min_share * len(symbols.values)
-                chosen = examples[is_frequent]
-                found = {"context": contexts[chosen], "parent": parents[chosen], "depth": np.full(len(chosen), depth)}
-                yield pa.record_batch(found | {"count": counts[is_frequent]})
-                longer, fits = symbols.lengthen(places, contexts, depth + 1)
-                grown = np.flatnonzero(fits & is_frequent[codes])
-                places, parents, contexts = places[grown], contexts[grown], longer[grown]
-
-    least_share = (1 - _REPORTED) * min_share
-    reports = texts.mapInArrow(report, "context long, parent long, depth long, count long")
-    sums = reports.groupBy("context", "parent", "depth").agg(F.sum("count").alias("reported"))
-    most = sums.orderBy(F.desc("reported"), "depth", "context").limit(1 + int(max_depth / least_share))
-    contexts = most.toArrow().to_pandas().set_index("context")
-    return contexts[contexts.reported >= least_share * contexts.reported.max()]
-
-
-def _count_followers(batches: Iterator[pa.RecordBatch], contexts: pd.Index, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    def runs(self, longest: int) -> list[np.ndarray]:
+        """For each length from 0 on, the key of the run of symbols that ends at each place."""
+        keys = [np.full(len(self.values), _ROOT, np.uint64)]
+        for _ in range(longest):
+            keys.append(np.roll(scramble(keys[-1]), 1) + self.values)
+        return keys
+
+    def with_context(self, places: np.ndarray, depth: int, runs: list[np.ndarray], sieve: Sieve) -> np.ndarray:
+        """The places whose context of this length lies within their text and passes the sieve."""
+        return places[(self._n_before[places] >= depth - 1) & sieve.passes(runs[depth][places - 1])]
+
+    def descend(self, max_depth: int, nodes: Sieve, followers: Sieve) -> tuple[list[_Level], list[np.ndarray]]:
+        """Follow every place's context down from the root for as long as it may be a node.
+
+        The keys to look up are those of all symbols, and then for each level its contexts' and its followers'.
+        """
+        runs, places = self.runs(max_depth + 1), np.arange(len(self.values))
+        levels, keys = [], [runs[1]]
+        for depth in range(1, max_depth + 1):
+            places = self.with_context(places, depth, runs, nodes)
+            followed = runs[depth + 1][places]
+            levels.append(_Level(places, followers.passes(followed)))
+            keys += [runs[depth][places - 1], followed[levels[-1].is_counted]]
+        return levels, keys
+
+
+def _followers(texts: DataFrame, depth: int, frequent: Sieve | None, n_buckets: int) -> DataFrame:
+    """Exact counts of what follows the root, or every context of this depth that passes the sieve."""
+    packed = texts.mapInArrow(
+        partial(_count_followers, depth=depth, frequent=frequent, n_buckets=n_buckets),
+        f"{exchange.ENVELOPE}, contexts binary, parents binary, symbols binary, counts binary",
+    )
+    schema = "context long, key long, suffix long, goes_on boolean, count long"
+    return stored(packed.groupBy("bucket").applyInArrow(_add_up_followers, schema)).withColumn("depth", F.lit(depth))
+
+
+def _count_followers(
+    batches: Iterator[pa.RecordBatch], depth: int, frequent: Sieve | None, n_buckets: int
+) -> Iterator[pa.RecordBatch]:
     """How often each symbol follows each context in a chunk, packed by bucket."""
     for symbols in map(_Symbols, text_chunks(batches)):
-        levels = symbols.descend(contexts)
-        keys = np.concatenate([level.keys for level in levels])
-        codes, examples = distinct(keys)
-        buckets = exchange.bucket_of(keys[examples], n_buckets)
+        runs, places = symbols.runs(depth + 1), np.arange(len(symbols.values))
+        if depth:
+            places = symbols.with_context(places, depth, runs, frequent)
+        codes, examples = distinct(runs[-1][places])
+        buckets = exchange.bucket_of(runs[-1][places[examples]], n_buckets)
         order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+        places = places[examples[order]]
         yield from exchange.pack(
             0,
             buckets[order],
-            nodes=np.concatenate([level.nodes for level in levels])[examples[order]].astype(np.int32),
-            symbols=symbols.values[np.concatenate([level.places for level in levels])[examples[order]]],
+            contexts=runs[depth][places - 1],
+            parents=runs[max(depth - 1, 0)][places - 1],
+            symbols=symbols.values[places],
             counts=np.bincount(codes)[order].astype(np.int32),
         ).to_batches()
 
 
-def _add_up_followers(bucket: pa.Table, contexts: pd.DataFrame) -> pa.Table:
-    """A bucket's counts as rows.
+def _add_up_followers(bucket: pa.Table) -> pa.Table:
+    """A bucket's counts as rows, with the key of each run's longest `suffix` and whether a text `goes_on` after it.
 
-    Below the root, smoothing leaves nothing of a count of one. So all such symbols of a context share one row,
-    whose symbol is null.
+    Below the root, smoothing leaves nothing of a count of one. Such symbols need no row: their number is what the
+    others leave of the context's total.
     """
-    nodes, symbols = exchange.unpack(bucket, "nodes", np.int32), exchange.unpack(bucket, "symbols", np.uint64)
-    names, parents = contexts.index.to_numpy(), contexts.parent.to_numpy()
-    keys = _follower_keys(names[nodes], symbols)
+    contexts, parents, symbols = (exchange.unpack(bucket, n, np.int64) for n in ("contexts", "parents", "symbols"))
+    keys = scramble(contexts).view(np.int64) + symbols
     codes, examples = distinct(keys)
     counts = np.bincount(codes, exchange.unpack(bucket, "counts", np.int32)).astype(np.int64)
-    is_listed = (counts > 1) | (names[nodes[examples]] == _ROOT)
+    is_listed = (counts > 1) | (contexts[examples] == _ROOT)
     listed = examples[is_listed]
-    single_nodes, n_singles = np.unique(nodes[examples[~is_listed]], return_counts=True)
-    owners, blanks = np.concatenate([nodes[listed], single_nodes]), pa.nulls(len(single_nodes), pa.int64())
+    at_root = contexts[listed] == _ROOT
     return pa.table(
         {
-            "context": names[owners],
-            "parent": parents[owners],
-            "symbol": pa.concat_arrays([pa.array(symbols[listed].view(np.int64)), blanks]),
-            "key": pa.concat_arrays([pa.array(keys[listed].view(np.int64)), blanks]),
-            "count": np.concatenate([counts[is_listed], n_singles]),
+            "context": contexts[listed],
+            "key": keys[listed],
+            "suffix": np.where(at_root, _ROOT, scramble(parents[listed]).view(np.int64) + symbols[listed]),
+            "goes_on": at_root | (symbols[listed] != _END),
+            "count": counts[is_listed],
         }
     )
 
 
-def _follower_statistics(counts: DataFrame) -> pd.DataFrame:
-    """A row per context, with the sums that smoothing and the divergence test need."""
-    count, is_listed = F.col("count"), F.col("symbol").isNotNull()
-    totals = counts.groupBy("context").agg(
-        F.sum(count).alias("total"), F.sum(F.when(is_listed, 1).otherwise(count)).alias("kinds")
-    )
-    above = counts.select(F.col("context").alias("parent"), "symbol", count.alias("parent_count"))
-    compared = counts.where(F.col("context") != _ROOT).join(above, ["parent", "symbol"])
+def _follower_statistics(counts: DataFrame, frequent: DataFrame) -> DataFrame:
+    """A row for the root and each frequent run, with the sums that smoothing and the divergence test need."""
+    count = F.col("count")
+    above = counts.where(count > 1).select(F.col("key").alias("suffix"), count.alias("parent_count"))
+    compared = skew_join(counts.where("depth > 0"), above, "suffix")
     ratios = compared.groupBy("context").agg(
         F.count("*").alias("n_listed"),
         F.sum(count).alias("listed"),
         F.sum("parent_count").alias("listed_in_parent"),
         F.sum(count * F.log(count / F.col("parent_count"))).alias("log_ratios"),
     )
-    return totals.join(ratios, "context", "left").fillna(0).toArrow().to_pandas().set_index("context")
-
-
-def _divergence(nodes: pd.DataFrame) -> pd.Series:
+    contexts = frequent.selectExpr("key AS context", "suffix AS parent", "depth + 1 AS depth", "count AS total")
+    below = contexts.join(ratios, "context", "left").fillna(0).withColumn("kinds", F.expr("n_listed + total - listed"))
+    vocabulary = counts.where("depth = 0").groupBy("context", F.col("suffix").alias("parent"), "depth")
+    root = vocabulary.agg(F.sum(count).alias("total"), F.count("*").alias("kinds"))
+    return below.unionByName(root, allowMissingColumns=True).fillna(0)
+
+
+def _retained(tested: DataFrame, min_divergence: float, max_depth: int) -> DataFrame:
+    """The root, the contexts that pass the divergence test, and their suffixes."""
+    above = tested.select(F.col("context").alias("parent"), F.col("total").alias("parent_total"))
+    passed = skew_join(tested, above, "parent").where((F.col("depth") == 0) | (_divergence() >= min_divergence))
+    found = [stored(passed.select("context", "parent"))]
+    for _ in range(max_depth - 1):
+        parents = found[-1].select(F.col("parent").alias("context")).distinct()
+        found.append(tested.join(parents, "context", "left_semi").select("context", "parent"))
+    kept = tested.join(reduce(DataFrame.union, found), "context", "left_semi")
+    return kept.select("context", "parent", "depth", "total", "kinds")
+
+
+def _divergence() -> Column:
     """Nats per symbol that a context gains over its parent, less one nat for each count it needs (Akaike's penalty).
 
     The symbols that followed it only once are taken as one outcome.
     """
-    parent_total = nodes.total.reindex(nodes.parent).to_numpy()
-    rest, parent_rest = nodes.total - nodes.listed, parent_total - nodes.listed_in_parent
-    log_ratios = nodes.log_ratios + rest * np.log(rest.clip(lower=1) / parent_rest.clip(lower=1))
-    return (log_ratios - nodes.n_listed) / nodes.total + np.log(parent_total / nodes.total)
+    total, parent_total = F.col("total"), F.col("parent_total")
+    rest, parent_rest = total - F.col("listed"), parent_total - F.col("listed_in_parent")
+    log_ratios = F.col("log_ratios") + rest * F.log(F.greatest(rest, F.lit(1)) / F.greatest(parent_rest, F.lit(1)))
+    return (log_ratios - F.col("n_listed")) / total + F.log(parent_total / total)
+
+
+def _ascending(keys: list[np.ndarray]) -> np.ndarray:
+    """The distinct keys of a descent, in the order in which they are asked for."""
+    ordered = np.concatenate(keys)
+    ordered.sort()
+    return ordered[run_starts(ordered)]
+
+
+def _pack_known(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = batch["key"].to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        keys, columns = keys[order], {name: batch[name].to_numpy()[order] for name in _ANSWER.names}
+        yield from exchange.pack(0, exchange.bucket_of(keys, n_buckets), keys=keys, **columns).to_batches()
 
 
 def _look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
-    """The count of every key asked for; 0 for an unknown one."""
-    codes, keys = pd.factorize(np.concatenate([known["key"], exchange.unpack(questions, "keys", np.int64)]))
-    counts = np.zeros(len(keys), np.int64)
-    np.add.at(counts, codes[: len(known)], known["count"].to_numpy())
-    return exchange.reply(questions, counts[codes[len(known) :]])
-
-
-def _log_probabilities(symbols: _Symbols, nodes: pd.DataFrame, root_mass: int, answers: np.ndarray) -> dict:
-    """Sums per text, from the counts of the texts' distinct keys in ascending order."""
-    levels = symbols.descend(nodes.index)
-    codes, _ = pd.factorize(np.concatenate([level.keys for level in levels]), sort=True)
-    at_root, *below = np.split(answers[codes], np.cumsum([len(level.keys) for level in levels[:-1]], dtype=int))
-    base = (at_root + 1) / root_mass
-    probabilities, totals, kinds = base.copy(), nodes.total.to_numpy(), nodes.kinds.to_numpy()
-    for level, counts in zip(levels[1:], below):
-        shared = kinds[level.nodes] * probabilities[level.places]
-        probabilities[level.places] = (np.maximum(counts - 1, 0) + shared) / totals[level.nodes]
-    per_symbol = {"n_known": at_root > 0, "base_score": np.log10(base), "score": np.log10(probabilities)}
-    return {name: sums_between(values, symbols.offsets) for name, values in per_symbol.items()}
+    """The `_ANSWER` for every key asked for; zeros for an unknown one."""
+    held, asked = (exchange.unpack(rows, "keys", np.int64) for rows in (known, questions))
+    codes, keys = pd.factorize(np.concatenate([held, asked]))
+    answers = np.zeros(len(keys), _ANSWER)
+    for name in _ANSWER.names:
+        np.maximum.at(answers[name], codes[: len(held)], exchange.unpack(known, name, np.int64))
+    return exchange.reply(questions, answers.take(codes[len(held) :]))
+
+
+def _log_probabilities(levels: list[_Level], keys: list[np.ndarray], answers: np.ndarray, root_mass: int) -> dict:
+    """Values per symbol, from the answers for the distinct keys of a descent in ascending order."""
+    asked = pd.Index(_ascending(keys))
+    found = (answers.take(asked.get_indexer(own)) for own in keys)
+    at_root = next(found)
+    base = (at_root["count"] + 1) / root_mass
+    probabilities = base.copy()
+    for level in levels:
+        contexts, followers = next(found), next(found)
+        counts, is_node = np.zeros(len(level.places), np.int64), contexts["kinds"] > 0
+        counts[level.is_counted] = followers["count"]
+        places = level.places[is_node]
+        shared = contexts["kinds"][is_node] * probabilities[places]
+        probabilities[places] = (np.maximum(counts[is_node] - 1, 0) + shared) / contexts["count"][is_node]
+    return {"n_known": at_root["count"] > 0, "base_score": np.log10(base), "score": np.log10(probabilities)}

@@ -4,8 +4,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
+from quillgauge.llm.sieve import Sieve
 from quillgauge.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm import made_up
@@ -14,15 +16,14 @@ END = None
 
 
 class PlainTree:
-    def __init__(self, texts, max_depth: int, min_share: float, min_count: int, min_divergence: float):
+    def __init__(self, texts, max_depth: int, min_count: int, min_divergence: float):
         self.after = defaultdict(Counter)
         for symbols in map(self.symbols, texts):
             for at in range(1, len(symbols)):
                 for depth in range(min(max_depth, at) + 1):
                     self.after[symbols[at - depth : at]][symbols[at]] += 1
         self.root = self.after[()]
-        least = max(min_count, min_share * self.root.total())
-        frequent = [context for context, seen in self.after.items() if seen.total() >= least]
+        frequent = [context for context, seen in self.after.items() if seen.total() >= min_count]
         chosen = [context for context in frequent if context and self.divergence(context) >= min_divergence]
         self.nodes = {context[skip:] for context in chosen for skip in range(len(context))}
 
@@ -65,10 +66,10 @@ def test_scores_are_those_of_a_plain_tree_and_beat_word_frequencies_on_held_out_
     training = [*(phrases(chance, chance.randrange(40)) for _ in range(150)), *made_up.ODD_TEXTS] * 2
     held_out = [*(phrases(chance, 30) for _ in range(20)), phrases(chance, 3000)]
     texts = [*held_out, *training, "never seen before"]
-    tree = fit_suffix_tree(made_up.with_clutter(made_up.documents(spark, training), "count"), 4, 0.003, 20, 0.05)
-    plain = PlainTree(training, 4, 0.003, 20, 0.05)
+    tree = fit_suffix_tree(made_up.with_clutter(made_up.documents(spark, training), "count"), 4, 20, 0.05)
+    plain = PlainTree(training, 4, 20, 0.05)
     assert ("salt", "in", "the") in plain.nodes and ("sky", "salt", "in", "the") not in plain.nodes
-    assert (tree.n_tokens, len(tree.nodes)) == (plain.root.total(), len(plain.nodes) + 1)
+    assert (tree.n_tokens, tree.nodes.count()) == (plain.root.total(), len(plain.nodes) + 1)
     outcomes = [*plain.root, "any unknown word"]
     assert sum(plain.probability(("salt", "in", "the"), symbol) for symbol in outcomes) == pytest.approx(1)
 
@@ -78,6 +79,27 @@ def test_scores_are_those_of_a_plain_tree_and_beat_word_frequencies_on_held_out_
     assert all(score > base_score for *_, base_score, score in scores[: len(held_out)])
 
 
+def test_a_context_is_retained_by_its_count_however_large_the_corpus(spark):
+    rare = ["red up in the sky", "salt up in the sea"]
+    training = [*rare * 20, *["too seldom"] * 19, "tick tock " * 150_000]
+    tree, plain = fit_suffix_tree(made_up.documents(spark, training)), PlainTree(training, 4, 20, 0.05)
+    assert ("salt", "up", "in", "the") in plain.nodes and ("too",) not in plain.nodes
+    texts = [*rare, "salt up in the sky", "too seldom"]
+    expected = [(n, *plain.scores(text)) for n, text in enumerate(texts)]
+    assert_same_rows(score_texts(made_up.documents(spark, texts), tree), expected, tolerance=1e-9)
+    assert tree.nodes.count() == len(plain.nodes) + 1
+
+
+def test_sieves_that_let_everything_through_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(Sieve, "of", lambda rows, key: Sieve(~np.zeros(2**21, np.uint64)))
+    chance = random.Random(1)
+    texts = [phrases(chance, chance.randrange(40)) for _ in range(120)]
+    tree, plain = fit_suffix_tree(made_up.documents(spark, texts[:100])), PlainTree(texts[:100], 4, 20, 0.05)
+    expected = [(n, *plain.scores(text)) for n, text in enumerate(texts)]
+    assert_same_rows(score_texts(made_up.documents(spark, texts), tree), expected, tolerance=1e-9)
+    assert tree.nodes.count() == len(plain.nodes) + 1
+
+
 def test_a_tree_of_no_texts_scores_every_row_zero(spark):
     nothing = made_up.documents(spark, [])
     tree = fit_suffix_tree(nothing)
