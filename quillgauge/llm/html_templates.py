@@ -24,6 +24,9 @@ from quillgauge.operators.relational import skew_join, unused_name
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
 _VECTOR_MODULUS = 2**62
+# The classes on this share of a host's pages hold at most ten mean pages of tokens, and go to all its pages in one
+# row. The others can be any number, so each goes only to the pages that have it.
+_WIDESPREAD = 0.1
 
 
 class Entry(NamedTuple):
@@ -47,11 +50,12 @@ class _Tally:
     vector: int = 0
 
 
-def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.1) -> DataFrame:
-    """A row per `host` hash with its `template`, from the `page_id`, `url` and `html` of all pages.
+def deduce_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
+    """The parts of each `host` hash's `template`, from the `page_id`, `url` and `html` of all pages.
 
-    A class is frequent if it is on `min_pages` and on `min_share` of its host's pages. A template therefore has at
-    most the tokens of the host's mean page, divided by `min_share`. A host without a frequent class has no row.
+    A class is frequent if it is on `min_pages` pages, however large its host. A part is for the pages that have its
+    `anchor` token. A host's widespread classes share the part that is anchored at the root, whose key is the host's.
+    Any other class is a part of its own, anchored at one of its tags. A host without a frequent class has no row.
     """
     page = F.xxhash64("page_id", "url").alias("page")
     tallies = pages.select(_host().alias("host"), page, utf8("html").alias("html"))
@@ -62,17 +66,21 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3, min_share: float = 0.
     )
     repeated = stored(tokens.where(F.col("n_pages") >= min_pages))
     hosts = repeated.where("token = host").select("host", F.col("n_pages").alias("host_pages"))
-    frequent = skew_join(repeated, hosts, "host").where(F.col("n_pages") >= min_share * F.col("host_pages"))
+    frequent = skew_join(repeated, hosts, "host")
     entry = F.struct(
         "token",
         "vector",
         (F.col("n_occurrences") > F.col("n_pages")).alias("repeats"),
         (F.col("prose") / F.col("n_pages")).alias("prose"),
     )
-    classes = frequent.groupBy("host", "vector").agg(F.collect_list(entry).alias("entries"), F.max("is_markup"))
+    classes = frequent.groupBy("host", "vector").agg(
+        F.collect_list(entry).alias("entries"),
+        F.min(F.when(F.col("is_markup") > 0, F.col("token"))).alias("tag"),
+        F.max(F.col("n_pages") >= _WIDESPREAD * F.col("host_pages")).alias("is_widespread"),
+    )
     # Text that many pages share without any markup of its own, such as a syndicated article, is still data.
-    with_markup = classes.where(F.col("max(is_markup)") > 0)
-    return stored(with_markup.groupBy("host").agg(F.flatten(F.collect_list("entries")).alias("template")))
+    with_markup = classes.where("tag IS NOT NULL").withColumn("anchor", F.expr("IF(is_widespread, host, tag)"))
+    return stored(with_markup.groupBy("host", "anchor").agg(F.flatten(F.collect_list("entries")).alias("template")))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -87,19 +95,23 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     """
 
     @F.arrow_udf("string")
-    def extract(htmls: pa.Array, hosts: pa.Array, host_templates: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, hosts: pa.Array, host_parts: pa.Array, page_parts: pa.Array) -> pa.Array:
         known, texts = {}, []
-        for html, own_host, entries in zip(htmls, hosts.to_pylist(), host_templates):
+        for html, own_host, shared, own in zip(htmls, hosts.to_pylist(), host_parts, page_parts):
             if own_host not in known:
-                known[own_host] = {entry.pop("token"): Entry(**entry) for entry in entries.as_py() or ()}
-            texts.append(main_text(tokenize(html.as_py().decode(errors="replace"), own_host), known[own_host]))
+                known[own_host] = _entries(shared)
+            tokens = tokenize(html.as_py().decode(errors="replace"), own_host)
+            texts.append(main_text(tokens, known[own_host] | _entries(own)))
         return pa.array(texts, pa.string())
 
-    host, template = (f"{unused_name(pages)}_{name}" for name in ("host", "template"))
+    host, content, by_host, by_page = (f"{unused_name(pages)}_{name}" for name in ("host", "content", "shared", "own"))
     templates = deduce_templates(pages) if templates is None else templates
-    matched = skew_join(pages.withColumn(host, _host()), templates.toDF(host, template), host, "left")
+    widespread = templates.where("anchor = host").select("host", "template")
+    matched = skew_join(pages.withColumn(host, _host()), widespread.toDF(host, by_host), host, "left")
+    anchored = _parts_by_page(pages, templates.where("anchor != host"))
+    matched = skew_join(matched.withColumn(content, _content()), anchored.toDF(content, by_page), content, "left")
     others = (named(name) for name in pages.columns if name.lower() != "text")
-    return matched.select(*others, extract(utf8("html"), host, template).alias("text"))
+    return matched.select(*others, extract(utf8("html"), host, by_host, by_page).alias("text"))
 
 
 def main_text(tokens: list[Token], template: dict[int, Entry]) -> str:
@@ -109,7 +121,8 @@ def main_text(tokens: list[Token], template: dict[int, Entry]) -> str:
     blocks = _outside_furniture(tokens, template)
     main = _main_element(tokens, blocks, template)
     inside = [token for token in blocks if main.first <= token.element.first <= main.last]
-    copied = _copied_classes(inside, template, template.get(tokens[0].key), _usual_prose(main, template))
+    layout = {template[key].vector for key in (tokens[0].key, main.path) if key in template}
+    copied = _copied_classes(inside, template, layout, _usual_prose(main, template))
     fixed = {key: entry for key, entry in template.items() if entry.vector not in copied}
     slots = _slot_texts(tokens, main, set(inside), fixed)
     if slots and not any(token.element.tag == "h1" for token in slots):
@@ -151,6 +164,30 @@ def _host() -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lower(F.regexp_extract(F.trim("url"), _HOST, 1))), 2)
 
 
+def _content() -> Column:
+    return F.xxhash64(_host(), utf8("html"))
+
+
+def _entries(part: pa.ListScalar) -> dict[int, Entry]:
+    return {entry.pop("token"): Entry(**entry) for entry in part.as_py() or ()}
+
+
+def _parts_by_page(pages: DataFrame, parts: DataFrame) -> DataFrame:
+    """The `content` hash of every page with an anchor of these parts, and the `template` that its parts make."""
+
+    @F.arrow_udf("array<long>")
+    def tags(htmls: pa.Array, hosts: pa.Array) -> pa.Array:
+        read = (tokenize(html.as_py().decode(errors="replace"), host) for html, host in zip(htmls, hosts.to_pylist()))
+        keys = [list({token.key for token in tokens if token.kind != TEXT}) for tokens in read]
+        return pa.array(keys, pa.list_(pa.int64()))
+
+    keyed = pages.select(_host().alias("host"), _content().alias("content"), utf8("html").alias("html"))
+    concerned = skew_join(keyed, stored(parts.select("host").distinct()), "host", "left_semi")
+    anchors = concerned.select("content", F.explode_outer(tags("html", "host")).alias("anchor"))
+    found = skew_join(anchors, parts, "anchor")
+    return stored(found.groupBy("content").agg(F.flatten(F.collect_set("template")).alias("template")))
+
+
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in (batch[rows] for batch in batches for rows in chunks(batch["html"])):
         tallies = {}
@@ -245,15 +282,16 @@ def _main_element(tokens: list[Token], blocks: list[Token], template: dict[int,
     return main
 
 
-def _copied_classes(blocks: list[Token], template: dict[int, Entry], root: Entry | None, usual: float) -> set[int]:
+def _copied_classes(blocks: list[Token], template: dict[int, Entry], layout: set[int], usual: float) -> set[int]:
     """The classes that are one article on many pages.
 
-    Such a class holds most of the `usual` prose of an article, or a title that, unlike the site's, isn't on all pages.
+    Such a class holds most of the `usual` prose of an article, or a title that, unlike the site's, isn't on all pages
+    of its `layout`, which are the classes of the root and the main element.
     """
     held = Counter()
     for token in (token for token in blocks if token.key in template):
         vector = template[token.key].vector
-        held[vector] += usual if token.element.tag == "h1" and root and vector != root.vector else token.prose
+        held[vector] += usual if token.element.tag == "h1" and vector not in layout else token.prose
     return {vector for vector, prose in held.items() if 2 * prose > usual}
 
 

@@ -5,7 +5,7 @@ from html import escape
 
 import pytest
 
-from quillgauge.llm.html_templates import Entry, extract_main_text, main_text, valid_classes
+from quillgauge.llm.html_templates import Entry, deduce_templates, extract_main_text, main_text, valid_classes
 from quillgauge.llm.html_tokens import TEXT, tokenize
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm import made_up
@@ -130,5 +130,13 @@ def test_a_short_article_that_a_third_of_a_host_repeats_is_no_template(spark):
     assert_same_rows(found.select("page_id", "text"), [(n, text) for n, (_, text) in enumerate(pages)])
 
 
+def test_minor_layouts_of_a_large_host_get_their_templates(spark):
+    chance = random.Random(2)
+    pages = [*site(chance, LAYOUTS[1], 300), *site(chance, LAYOUTS[4], 30), *site(chance, LAYOUTS[3], 20)]
+    rows = frame(spark, SCHEMA, [(n, "//a.example", html) for n, (html, _) in enumerate(pages)]).repartition(4)
+    found = extract_main_text(rows, deduce_templates(rows))
+    assert_same_rows(found.select("page_id", "text"), [(n, text) for n, (_, text) in enumerate(pages)])
+
+
 def test_no_pages_give_no_rows(spark):
     assert tuples(extract_main_text(frame(spark, SCHEMA, []))) == []
