@@ -63,8 +63,8 @@ _INSIDE, _DOUBLED, _STRETCHED, _LEADING = 256, 512, 1024, 2048
 # No UTF-8 text holds this byte, so it can stand for a deletion.
 _NOTHING = 0xFF
 _SYMBOL_OF = np.array([*_SYMBOLS[:_NOTHING], _N_SYMBOLS])
-# A longer word is decoded in pieces of this many bytes, so that all lattices of a batch advance together.
-_PIECE_BYTES = 64
+# Lattices of up to this many bytes advance together. Longer ones are too few for that to pay, and go one by one.
+_BATCHED_BYTES = 256
 
 
 @dataclass(frozen=True)
@@ -101,7 +101,7 @@ class CharacterModel:
 
     def _viterbi(self, situations: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The best reading of every byte of many lattices. A path survives if it is the cheapest to its state."""
-        offsets, pieces = offsets_of(lengths), np.arange(len(lengths))
+        offsets, pieces = offsets_of(lengths), np.flatnonzero(lengths <= _BATCHED_BYTES)
         states, costs, trail = np.zeros_like(pieces), np.zeros(len(pieces)), []
         while len(pieces):
             at = offsets[pieces] + len(trail)
@@ -121,8 +121,32 @@ class CharacterModel:
         for at, readings, parents, is_done in reversed(trail):
             on_path = np.concatenate([np.flatnonzero(is_done), np.flatnonzero(~is_done)[chosen]])
             decoded[at[on_path]], chosen = readings[on_path], parents[on_path]
+        for piece in np.flatnonzero(lengths > _BATCHED_BYTES):
+            own = slice(offsets[piece], offsets[piece + 1])
+            decoded[own] = self._viterbi_alone(situations[own].tolist())
         return decoded
 
+    def _viterbi_alone(self, situations: list[int]) -> list[int]:
+        """The same search through one lattice, without arrays. A path is its last reading and the path before."""
+        gram_costs, survivors = memoryview(self.costs), {0: (0.0, None)}
+        for situation in situations:
+            reached = {}
+            for state, (cost, path) in survivors.items():
+                for byte, reading_cost in _READINGS[situation]:
+                    after, total = state, cost + reading_cost
+                    if byte != _NOTHING and (gram := state << _BITS | _SYMBOLS[byte]):
+                        after, total = gram % _N_STATES if _SYMBOLS[byte] else 0, total + gram_costs[gram]
+                    if after not in reached or total < reached[after][0]:
+                        reached[after] = total, (byte, path)
+            survivors = reached
+        costs, paths = zip(*survivors.values())
+        _, closing = self._step(np.array(list(survivors)), 0)
+        path, readings = paths[np.argmin(np.array(costs) + closing)], []
+        while path:
+            byte, path = path
+            readings.append(byte)
+        return readings[::-1]
+
     def _step(self, states: np.ndarray, symbols: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
         """The model's next states and costs. A deletion, and a boundary after a boundary, change nothing."""
         grams = (states << _BITS) | (symbols & (_N_SYMBOLS - 1))
@@ -171,9 +195,7 @@ def _doubtful_pieces(words: Words, data: np.ndarray, roles: np.ndarray) -> tuple
     marks[:-1] |= ((is_repeat | is_break) & is_letter[1:]).view(np.uint8) * _LOOK_ALIKE
     marks[words.ends[is_joined]] |= _LOOK_ALIKE
     doubtful = np.flatnonzero(np.bitwise_or.reduceat(marks, starts) == _LETTER | _LOOK_ALIKE)
-    owners, steps = expand(-((starts[doubtful] - ends[doubtful]) // _PIECE_BYTES))
-    starts = starts[doubtful[owners]] + _PIECE_BYTES * steps
-    return starts, np.minimum(starts + _PIECE_BYTES, ends[doubtful[owners]])
+    return starts[doubtful], ends[doubtful]
 
 
 def _spaced_out(words: Words, data: np.ndarray, roles: np.ndarray) -> np.ndarray:

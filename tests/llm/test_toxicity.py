@@ -60,6 +60,24 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(model, written, meant
     assert model.characters.restore([b"i", written.encode(), b"d"]) == [b"i", meant.encode(), b"d"]
 
 
+@pytest.mark.parametrize("separator", " .")
+def test_an_insult_is_restored_wherever_it_stands_in_a_long_run(model, separator):
+    # Made-up rows of spaced-out insults, which put every letter of the last one across many byte positions.
+    rows = [" ".join(["stupid"] * (n % 5) + ["loser"] * (n // 5) + ["idiot"]) for n in range(200)]
+    written = [separator.join(row.replace(" ", "")).encode() for row in rows]
+    for row, restored in zip(rows, model.characters.restore(written)):
+        assert [restored.decode().count(word) for word in INSULTS] == [row.count(word) for word in INSULTS]
+
+
+def test_a_lattice_is_read_the_same_alone_and_in_a_batch(model, monkeypatch):
+    # Made-up jumbles of letters, look-alikes and separators.
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("sstooidü01$!*.-", k=chance.randint(1, 200))).encode() for _ in range(200)]
+    batched = model.characters.restore(texts)
+    monkeypatch.setattr(deobfuscation, "_BATCHED_BYTES", 0)
+    assert model.characters.restore(texts) == batched
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     characters, chance = model.characters, random.Random(0)
 
