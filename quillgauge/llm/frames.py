@@ -8,7 +8,7 @@ from threading import Lock
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import ColumnOrName, as_column, named, once
@@ -19,6 +19,8 @@ from quillgauge.sources.storage import materialize
 # A kernel's working memory is some tens of times the text that it is given at once.
 CHUNK_BYTES = 2 * 2**20
 
+# Beyond so many tasks, each takes more groups, one after the other.
+_MAX_TASKS = 2**18
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTINGS_LOCK = Lock()
 
@@ -30,8 +32,12 @@ def utf8(text: ColumnOrName = "text") -> Column:
 
 def chunks(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch into runs of whole texts with about `CHUNK_BYTES` each."""
-    starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = [*np.flatnonzero(run_starts(starts // CHUNK_BYTES)), len(texts)]
+    return chunks_of_size(pc.binary_length(texts).to_numpy())
+
+
+def chunks_of_size(sizes: np.ndarray) -> Iterator[slice]:
+    """Cut rows of these sizes into runs of about `CHUNK_BYTES` each."""
+    cuts = [*np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // CHUNK_BYTES)), len(sizes)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
@@ -58,6 +64,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(*map(named, others), once(result).alias(unused)).select(*map(named, others), f"{unused}.*")
 
 
+def grouped(rows: DataFrame, n_tasks: int, *keys: str) -> GroupedData:
+    """Group the rows in as many tasks as the work calls for, whatever the session's number of shuffle partitions."""
+    return rows.repartition(min(n_tasks, _MAX_TASKS), *keys).groupBy(*keys)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write the rows to the shared scratch folder, and let Spark free the shuffle files that led to them."""
     with freeing_shuffles(rows.sparkSession):
