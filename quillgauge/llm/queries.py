@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.llm import (
+    alignment,
     decontamination,
     html_templates,
     jaccard_join,
@@ -15,11 +16,14 @@ from quillgauge.llm import (
     minhash,
     mixing,
     quality,
+    sentence_pieces,
     suffix_tree,
     toxicity,
 )
+from quillgauge.llm.vocabularies import ByteLevelVocabulary, tokenizer_file
 
 STEPPED_MIX = mixing.Recipe(mixing.repeating_weights(1, 2, 3))
+BYTE_LEVEL_FILE, PIECE_MODEL_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 
 _CLASSIFIER_FOLDS, _LANGUAGE_MODEL_FOLDS, _HELD_OUT_FOLD = 4, 7, 2
 
@@ -134,5 +138,28 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return _with_decision(toxicity.score_toxicity(documents, model), toxicity.TOXICITY_THRESHOLD)
 
 
+def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's byte-level tokens line up with its sentence pieces, and how usual their links are."""
+    a = ByteLevelVocabulary(tokenizer_file(BYTE_LEVEL_FILE, tokenizers))
+    b = sentence_pieces.PieceModel(tokenizer_file(PIECE_MODEL_FILE, tokenizers))
+    counts = ["n_a", "n_b", "n_groups"]
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"), a, b, [*counts, "groups", "links"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = alignment.with_link_support(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return supported.select("doc_id", *counts, "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """The number of each document's sentence pieces, with digests of their ids and of the text that they decode to."""
+    model = sentence_pieces.PieceModel(tokenizer_file(PIECE_MODEL_FILE, tokenizers))
+    encoded = sentence_pieces.encode_documents(read_table(spark, folder, "documents"), model)
+    return sentence_pieces.decode_documents(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _with_decision(scored: DataFrame, threshold: float) -> DataFrame:
     return scored.select("doc_id", held_out(), "score", (F.col("score") >= threshold).cast("int").alias("predicted"))

@@ -87,3 +87,11 @@ def components(nodes, pairs) -> dict:
 def classes(texts: list[str | None], percent: int = 75) -> list[tuple]:
     smallest = components(range(len(texts)), links(texts, percent))
     return [(n, len(shingles(text)), smallest[n]) for n, text in enumerate(texts)]
+
+
+def awkward_for_tokenizers(seed: int, n: int) -> list[str]:
+    """Texts with runs of spaces, markers, rare scripts and code, in which merges tie, overlap or fall back to bytes."""
+    chance = random.Random(seed)
+    bits = [*"aaeeinst    \n\r\t.,;-=*'\"01▁éßя梦😀\x00\xa0　�\U0010ffff", "the", "ing", "'ll", ");\r", " " * 17]
+    bits += ["<s>", "</s>", "<unk>", "<0x41>", "<|endoftext|>", "-" * 9, "ъ ", "é", "international"]
+    return ["".join(chance.choices(bits, k=chance.choice([1, 2, 3, 8, 40, 300]))) for _ in range(n)]
