@@ -6,15 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quillgauge.llm.frames import stored
+from quillgauge.operators.ranking import numbered
 from quillgauge.operators.relational import skew_join, union_all
 
-TURNS_PER_ROW = 1024
+TURNS_PER_PART = 1024
 
-_SIDES = ("chosen", "rejected")
-_ROW = ["conv_id", "part", "piece"]
-# A part is crowded if it has so many input rows for each of its turn numbers.
-_CROWDED = 8
+_PROMPT, _SIDES = "prompt", ("chosen", "rejected")
 
 
 @dataclass(frozen=True)
@@ -31,26 +28,8 @@ class ChatTemplate:
     trained_role: str = "assistant"
     missing_role: str = "unknown"
 
-    def header(self, turn: Column) -> Column:
-        return F.concat(F.lit(self.start), turn.role, F.lit(self.after_role))
-
-    def render(self, turns: Column) -> Column:
-        ending = F.lit(self.end + self.after_turn)
-        return F.array_join(F.transform(turns, lambda turn: F.concat(self.header(turn), turn.text, ending)), "")
-
-    def mask(self, turns: Column) -> Column:
-        """The code point ranges of the rendered turns that the loss covers, counted from 0."""
-
-        def advance(state: Column, turn: Column) -> Column:
-            start = state.length + F.length(self.header(turn))
-            end = start + F.length(turn.text) + len(self.end)
-            longer = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
-            spans = F.when(turn.role == self.trained_role, longer).otherwise(state.spans)
-            return F.struct((end + len(self.after_turn)).alias("length"), spans.alias("spans"))
-
-        no_spans = F.array().cast("array<struct<start: long, end: long>>")
-        at_start = F.struct(F.lit(0).cast("long").alias("length"), no_spans.alias("spans"))
-        return F.aggregate(turns, at_start, advance).spans
+    def header(self, role: Column) -> Column:
+        return F.concat(F.lit(self.start), role, F.lit(self.after_role))
 
     def defuse(self, text: Column) -> Column:
         """Break the markers inside a text with a zero-width space, so that no text can forge a turn."""
@@ -60,71 +39,82 @@ class ChatTemplate:
         return text
 
 
-def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = TURNS_PER_ROW
-) -> DataFrame:
-    """Pair the conversations of two tables of `conv_id`, `turn`, `role` and `text` by their id.
+def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+    """One whole row for each `conv_id` of two tables of `conv_id`, `turn`, `role` and `text`.
 
-    The turns before the first turn number at which the two differ are rendered once, as `prompt`, and counted in
-    `n_prompt_turns`. The rest of each is rendered as `chosen` and `rejected`, with the ranges that the loss covers
-    in `chosen_mask` and `rejected_mask`. `is_trainable` says that both have such a range.
+    Each side is put in order by its own turn numbers, and the two are compared position by position. The turns before
+    the first difference are rendered once, as `prompt`, and counted in `n_prompt_turns`. The rest of each is rendered
+    as `chosen` and `rejected`, with the code point ranges that the loss covers, counted from 0, in `chosen_mask` and
+    `rejected_mask`. `is_trainable` says that both have such a range.
 
-    A pair has one row, with `part` and `piece` 0, unless its turn numbers reach `turns_per_row`. Then it continues
-    in further parts, and a part that is crowded with repeated turn numbers comes in several pieces. The rows' texts
-    concatenate in that order, and their masks count from their own start. So no conversation is too long for a
-    task, and none is cut off.
+    A null text is empty, and a null role is the template's `missing_role`. Turns without a number come last, and rows
+    without an id belong to no pair. A repeated row counts once, and different rows with one number are ordered by role
+    and text. Equal conversations are all prompt; if one is missing, the other is all completion. No rows give no rows,
+    and other columns aren't read.
 
-    A null text is empty, and a null role is the template's `missing_role`. Turns without a number end part 0, and
-    rows without an id belong to no pair. A repeated row counts once, and different rows with one number are
-    ordered by role and text within their piece. Equal conversations are all prompt; if one is missing, the other is
-    all completion. No rows give no rows, and other columns aren't read.
+    No text is cut, and the turns are shuffled once. For pairs too long to be a row, see `format_preference_parts`.
     """
-    rows = union_all(_turns(own, side, template, turns_per_row) for side, own in zip(_SIDES, (chosen, rejected)))
-    rows = _in_pieces(rows, turns_per_row)
-    turn = F.struct("turn", "role", "text")
-    sides = (F.sort_array(F.collect_set(F.when(F.col("side") == side, turn))).alias(side) for side in _SIDES)
-    # The forks go along as extra rows. That takes no join, and so the texts are shuffled once.
-    gathered = union_all([rows, _forks(rows)]).groupBy(*_ROW).agg(F.max("fork").alias("fork"), *sides)
-
-    def is_shared(own: Column) -> Column:
-        return F.col("fork").isNull() | (F.struct("part", own.turn.alias("turn")) < F.col("fork"))
-
-    completions = (F.filter(side, lambda own: ~is_shared(own)).alias(side) for side in _SIDES)
-    split = gathered.select(*_ROW, F.filter("chosen", is_shared).alias("prompt"), *completions)
-    rendered = split.select(
-        *_ROW,
-        F.size("prompt").alias("n_prompt_turns"),
-        *(template.render(F.col(name)).alias(name) for name in ("prompt", *_SIDES)),
-        *(template.mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
+    turns = _turns(chosen, rejected, template).repartition("conv_id").distinct()
+    placed = turns.withColumn("position", F.row_number().over(Window.partitionBy("conv_id", "side").orderBy(*_order())))
+    n_sides = F.count("*").over(Window.partitionBy("conv_id", "position", "role", "text"))
+    differing = placed.withColumn("fork", F.when(n_sides == 1, F.col("position")))
+    return _rendered(differing.withColumn("fork", F.min("fork").over(Window.partitionBy("conv_id"))), template)
+
+
+def format_preference_parts(
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
+    """`format_preferences` for tables in which one conversation may hold any share of the rows.
+
+    A row is `part` number 0, 1 and so on of a pair's `n_parts`, and covers `turns_per_part` positions. The parts' texts
+    concatenate to those of the whole pair, and their masks count from their own start. A part of several isn't an
+    example by itself, so it never `is_trainable`. All other cases are as for whole pairs.
+    """
+    in_order = numbered(_turns(chosen, rejected, template).distinct(), "conv_id", "side", *_order())
+    starts = in_order.groupBy("conv_id", "side").agg(F.min("place").alias("first_place"))
+    placed = skew_join(in_order, starts, ["conv_id", "side"]).withColumn("position", F.expr("place - first_place"))
+    # Only digests of the turns are shuffled to compare the sides.
+    compared = placed.groupBy("conv_id", "position", "role", F.sha2("text", 256)).count()
+    pairs = compared.groupBy("conv_id").agg(
+        F.min(F.when(F.col("count") == 1, F.col("position"))).alias("fork"),
+        F.expr(f"max(position) div {turns_per_part} + 1").alias("n_parts"),
     )
-    return rendered.withColumn("is_trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
-
-
-def _turns(conversations: DataFrame, side: str, template: ChatTemplate, turns_per_row: int) -> DataFrame:
-    """One side's rows, with each turn's number split into its `part` and its `turn` within that."""
-    return conversations.where(F.col("conv_id").isNotNull()).select(
-        "conv_id",
-        F.expr(f"coalesce(bigint(turn) div {turns_per_row}, 0) AS part"),
-        F.expr(f"coalesce(bigint(turn) % {turns_per_row}, {turns_per_row}) AS turn"),
-        F.lit(side).alias("side"),
-        template.defuse(F.coalesce("role", F.lit(template.missing_role))).alias("role"),
-        template.defuse(F.coalesce("text", F.lit(""))).alias("text"),
+    parted = skew_join(placed, pairs, "conv_id").withColumn("part", F.expr(f"position div {turns_per_part}"))
+    parts = _rendered(parted.repartition("conv_id", "part"), template, "part", "n_parts")
+    return parts.withColumn("is_trainable", F.expr("is_trainable AND n_parts = 1"))
+
+
+def _turns(chosen: DataFrame, rejected: DataFrame, template: ChatTemplate) -> DataFrame:
+    role = template.defuse(F.coalesce("role", F.lit(template.missing_role))).alias("role")
+    text = template.defuse(F.coalesce("text", F.lit(""))).alias("text")
+    return union_all(
+        own.where(F.col("conv_id").isNotNull()).select("conv_id", F.lit(side).alias("side"), "turn", role, text)
+        for side, own in zip(_SIDES, (chosen, rejected))
     )
 
 
-def _in_pieces(rows: DataFrame, turns_per_row: int) -> DataFrame:
-    """Add the `piece`. In a crowded part, every turn number is salted over pieces of its own."""
-    crowded = rows.groupBy("conv_id", "part").count().where(F.col("count") > _CROWDED * turns_per_row)
-    n_salts = F.ceil(F.col("count") / turns_per_row)
-    piece = F.col("turn") * n_salts + F.pmod(F.xxhash64("role", "text"), n_salts)
-    counted = skew_join(rows, stored(crowded), ["conv_id", "part"], "left")
-    return counted.withColumn("piece", F.coalesce(piece, F.lit(0))).drop("count")
+def _order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "text"]
 
 
-def _forks(rows: DataFrame) -> DataFrame:
-    """For each output row, the first turn that only one side of its pair has. Only digests of turns are shuffled."""
-    digest = F.unhex(F.sha2(F.concat(F.length("role"), F.lit(" "), "role", "text"), 256))
-    turns = rows.groupBy(*_ROW, "turn", digest).agg(*(F.bool_or(F.col("side") == s).alias(s) for s in _SIDES))
-    fork = F.when(F.col("chosen") != F.col("rejected"), F.struct("part", "turn"))
-    firsts = turns.groupBy(*_ROW).agg(F.min(fork).alias("fork"))
-    return firsts.withColumn("fork", F.min("fork").over(Window.partitionBy("conv_id")))
+def _rendered(turns: DataFrame, template: ChatTemplate, *more_keys: str) -> DataFrame:
+    """Join turns that have their `position` and their pair's `fork` into the three sections of each row."""
+    keys, header = ["conv_id", *more_keys], template.header(F.col("role"))
+    section = F.when(F.col("position") >= F.col("fork"), F.col("side")).when(F.col("side") == _SIDES[0], _PROMPT)
+    rendering = F.concat(header, "text", F.lit(template.end + template.after_turn))
+    written = turns.withColumns({"section": section, "rendering": rendering}).where(F.col("section").isNotNull())
+    reach = F.sum(F.length("rendering")).over(Window.partitionBy(*keys, "section").orderBy("position"))
+    start, end = reach - F.length("rendering") + F.length(header), reach - len(template.after_turn)
+    span = F.when(F.col("role") == template.trained_role, F.struct(start.alias("start"), end.alias("end")))
+
+    def gathered(name: str, value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("section") == name, value)))
+
+    texts = {name: gathered(name, F.struct("position", "rendering"))["rendering"] for name in (_PROMPT, *_SIDES)}
+    sections = written.withColumn("span", span).groupBy(*keys)
+    rows = sections.agg(
+        F.count_if(F.col("section") == _PROMPT).cast("int").alias("n_prompt_turns"),
+        *(F.array_join(own, "").alias(name) for name, own in texts.items()),
+        *(gathered(side, F.col("span")).alias(f"{side}_mask") for side in _SIDES),
+    )
+    return rows.withColumn("is_trainable", (F.size("chosen_mask") > 0) & (F.size("rejected_mask") > 0))
