@@ -19,7 +19,17 @@ from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import named
 from quillgauge.llm.frames import chunks, stored, utf8
-from quillgauge.llm.html_tokens import CONTAINERS, START, TEXT, Element, Token, key_of, tokenize
+from quillgauge.llm.html_tokens import (
+    CONTAINERS,
+    HEADINGS,
+    START,
+    TEXT,
+    Element,
+    Token,
+    key_of,
+    names_furniture,
+    tokenize,
+)
 from quillgauge.operators.relational import skew_join, unused_name
 
 _HOST = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*://|//)?(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]*)"
@@ -27,14 +37,19 @@ _VECTOR_MODULUS = 2**62
 # The classes on this share of a host's pages hold at most ten mean pages of tokens, and go to all its pages in one
 # row. The others can be any number, so each goes only to the pages that have it.
 _WIDESPREAD = 0.1
+# Elements whose text is quoted, and so the same wherever it appears, and those whose items belong together.
+_QUOTING = frozenset({"blockquote", "pre"})
+_LISTS = frozenset({"dl", "figure", "ol", "table", "ul"})
+_ITEMS = frozenset({"caption", "dd", "dt", "figcaption", "li", "tbody", "td", "th", "tr"})
 
 
 class Entry(NamedTuple):
-    """A token of a template: its class, whether it repeats within a page, and the mean prose below it on a page."""
+    """A token of a template: its class, whether it repeats within a page, the mean prose below it, and its pages."""
 
     vector: int
     repeats: bool
     prose: float
+    n_pages: int = 0
 
 
 @dataclass
@@ -72,6 +87,7 @@ def deduce_templates(pages: DataFrame, min_pages: int = 3) -> DataFrame:
         "vector",
         (F.col("n_occurrences") > F.col("n_pages")).alias("repeats"),
         (F.col("prose") / F.col("n_pages")).alias("prose"),
+        "n_pages",
     )
     classes = frequent.groupBy("host", "vector").agg(
         F.collect_list(entry).alias("entries"),
@@ -91,7 +107,8 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
     Null or empty `html` gives the empty text, and pages of any length and depth are read whole. Pages without a
     `url` share one host. A page whose host has no template is judged by its own markup and prose alone. Repeated
-    pages each get their text, also if a host has nothing else. No rows give no rows.
+    pages each get their text, also if a host has nothing else. Containers that tie for the most prose are all kept.
+    No rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -115,16 +132,18 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
 
 
 def main_text(tokens: list[Token], template: dict[int, Entry]) -> str:
-    """The text in the slots of a page's main element, with the title if that stands just outside."""
+    """The article's text in a page's main element, with the title if that stands just outside."""
     valid = valid_classes(tokens, template)
     template = {key: entry for key, entry in template.items() if entry.vector in valid}
     blocks = _outside_furniture(tokens, template)
     main = _main_element(tokens, blocks, template)
+    if main.parent and any(token.element.is_suspect for token in tokens[main.first : main.last]):
+        blocks = _outside_furniture(tokens, template, trusted=main)
     inside = [token for token in blocks if main.first <= token.element.first <= main.last]
     layout = {template[key].vector for key in (tokens[0].key, main.path) if key in template}
     copied = _copied_classes(inside, template, layout, _usual_prose(main, template))
     fixed = {key: entry for key, entry in template.items() if entry.vector not in copied}
-    slots = _slot_texts(tokens, main, set(inside), fixed)
+    slots = _article_texts(tokens, main, inside, fixed)
     if slots and not any(token.element.tag == "h1" for token in slots):
         titles = [token for token in blocks if token.element.tag == "h1" and token.element.last < main.first]
         slots = [token for token in titles if token.key not in template][-1:] + slots
@@ -207,11 +226,12 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(list(map(vars, tallies.values())))
 
 
-def _outside_furniture(tokens: list[Token], template: dict[int, Entry]) -> list[Token]:
+def _outside_furniture(tokens: list[Token], template: dict[int, Entry], trusted: Element | None = None) -> list[Token]:
     """The text blocks that the page doesn't declare to be menus, adverts, comments and the like.
 
     Some pages wrap everything in a form: an element with a title and most of the prose is no furniture. A title in
-    a header is kept if the header is an article's own, or if the title fills a slot.
+    a header is kept if the header is an article's own, or if the title fills a slot. Within a `trusted` element, a
+    suspect name isn't enough.
     """
     titled = set()
     for element in (token.element for token in tokens if token.kind == START and token.element.tag in ("h1", "main")):
@@ -227,9 +247,10 @@ def _outside_furniture(tokens: list[Token], template: dict[int, Entry]) -> list[
             is_slot = element.path in template and token.key not in template
             if not furniture or (element.tag == "h1" and (is_slot or furniture.parent.tag in ("article", "main"))):
                 blocks.append(token)
-        elif token.kind == START and element.is_furniture and not furniture:
+        elif token.kind == START and (element.is_furniture or element.is_suspect) and not furniture:
             is_wrapper = element.tag in CONTAINERS and 2 * element.prose > tokens[0].element.prose
-            furniture = None if is_wrapper and element in titled else element
+            is_cleared = trusted and not element.is_furniture and trusted.first < place < trusted.last
+            furniture = None if is_cleared or is_wrapper and element in titled else element
     return blocks
 
 
@@ -274,7 +295,7 @@ def _main_element(tokens: list[Token], blocks: list[Token], template: dict[int,
         beside = total - sum(map(weights.get, containers))
         marked = [c for c in containers if c in declared and (c.tag in ("article", "main") or 4 * weights[c] > total)]
         best = max(marked or containers, key=weights.get, default=None)
-        if not best or sum(child.path == best.path for child in containers) > 1 and best.tag == "section":
+        if not best or best.tag == "section" and sum(child.tag == "section" for child in containers) > 1:
             break
         if len(marked) != 1 and (2 * weights[best] <= total or 5 * beside > total):
             break
@@ -295,26 +316,75 @@ def _copied_classes(blocks: list[Token], template: dict[int, Entry], layout: set
     return {vector for vector, prose in held.items() if 2 * prose > usual}
 
 
-def _slot_texts(tokens: list[Token], main: Element, eligible: set[Token], template: dict[int, Entry]) -> list[Token]:
-    """The main element's blocks that aren't the template's.
+def _article_texts(tokens: list[Token], main: Element, blocks: list[Token], template: dict[int, Entry]) -> list[Token]:
+    """Those of the main element's blocks that are its own, and the template's headings that lead any of them.
 
-    A container that opens with the template's own words, such as "Comments" or "Read next", is a box beside the
-    article, and its slots go with it, unless it is the bulk of the main element. A box of hardly anything but links
-    is a menu, and so is such a list outside a declared article.
+    A container that opens with the template's words is a section of the article, like "Methods", unless it is a box
+    beside it. A box of hardly anything but links is a menu, and so is such a list outside a declared article.
     """
-    texts, opened, skip_to = [], [], 0
+    own, eligible = _own_blocks(blocks, main, template), set(blocks)
+    texts, headings, opened, skip_to = [], [], [], 0
     menu_tags = {"div", "section"} if main.tag == "article" else {"div", "section", "ul", "ol"}
     for place in range(main.first + 1, main.last):
         token = tokens[place]
-        if token.kind == START and token.element.tag in menu_tags and 5 * token.element.prose < token.element.length:
-            skip_to = max(skip_to, token.element.last)
-        elif token.kind == START and token.element.tag in CONTAINERS:
-            opened.append(token.element)
+        element = token.element
+        if token.kind == START and element.tag in menu_tags and 5 * element.prose < element.length:
+            skip_to = max(skip_to, element.last)
+        elif token.kind == START and element.tag in CONTAINERS:
+            opened.append(element)
         elif token in eligible and place > skip_to:
-            if token.key not in template:
-                texts.append(token)
-            elif texts:
-                limit = _usual_prose(main, template) / 2
-                skip_to = max((box.last for box in opened if _usual_prose(box, template) < limit), default=0)
-            opened = []
+            # A heading reaches to the end of its container, or to the next heading of its rank.
+            rank = element.tag if element.tag in HEADINGS else "h7"
+            headings = [(heading, end) for heading, end in headings if place < end and heading.element.tag < rank]
+            boxes, opened = [box for box in opened if place < box.last], []
+            if token in own:
+                texts += [*(heading for heading, _ in headings), token]
+                headings = []
+            elif texts and (beside := [box for box in boxes if _is_beside(box, token, tokens, main, template)]):
+                skip_to = beside[0].last
+            elif element.tag in HEADINGS and (texts or main.tag == "article" or boxes and element.tag != "h1"):
+                headings.append((token, (boxes[0] if boxes else element.parent).last))
     return texts
+
+
+def _own_blocks(blocks: list[Token], main: Element, template: dict[int, Entry]) -> set[Token]:
+    """The blocks that fill slots, and those that recur and are still the article's.
+
+    Those are quotations, paragraphs that few pages of the layout share, and the fixed items of a list or table in
+    which others vary.
+    """
+    own = {token for token in blocks if token.key not in template}
+    if len(own) < len(blocks):
+        varying = set(map(_list_around, own)) - {None}
+        few_pages = _WIDESPREAD * template[main.path].n_pages if main.path in template else 0
+        for token in set(blocks) - own:
+            holders = (token.element.tag, token.element.parent and token.element.parent.tag)
+            is_rare = template[token.key].n_pages < few_pages and token.element.tag not in CONTAINERS and main.parent
+            if is_rare or not _QUOTING.isdisjoint(holders) or _list_around(token) in varying:
+                own.add(token)
+    return own
+
+
+def _list_around(block: Token) -> Element | None:
+    """The list, table or figure of which a block is an item."""
+    element = block.element
+    while element.tag in _ITEMS:
+        element = element.parent
+    return element if element.tag in _LISTS else None
+
+
+def _is_beside(box: Element, opening: Token, tokens: list[Token], main: Element, template: dict[int, Entry]) -> bool:
+    """Whether a container that opens with the template's words is no part of the article.
+
+    It is if these words are a label rather than a heading, or name furniture outright; if the rest is mostly links; or
+    if it holds repeating records of several blocks, as comments and teasers are. The bulk of an article never is.
+    """
+    if 2 * _usual_prose(box, template) >= _usual_prose(main, template):
+        return False
+    if opening.element.tag not in HEADINGS or names_furniture(opening.text):
+        return True
+    if 2 * (box.prose - opening.prose) < box.length - len(opening.text):
+        return True
+    parts = (token.element for token in tokens[box.first + 1 : box.last] if token.kind == START)
+    records = (part for part in parts if part.tag in ("article", "div", "li") and part.last > part.first + 4)
+    return any(record.path in template and template[record.path].repeats for record in records)

@@ -28,8 +28,8 @@ _LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 # Elements that lay a page out, hold text or blocks, hold text alone, only end a block, or are empty.
 CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
 _HOLDERS = frozenset("address blockquote caption dd details dl dt figcaption figure li ol pre summary th ul".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARAGRAPHS = _HEADINGS | {"p"}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PARAGRAPHS = HEADINGS | {"p"}
 _BREAKS = frozenset("body br head hr html".split())
 _VOID = frozenset("area base col embed img input link meta source track wbr".split())
 # The elements, and the words in class names, ids and roles, by which pages declare what isn't their article.
@@ -40,6 +40,13 @@ _FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sharing sidebar social sponsor sponsored subscribe widget""".split()
 )
+# The words that may go with those in a name that means nothing else, as in "comment-list" or "share-buttons".
+_LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons container content entry form icons inline
+    inner item items left links list main outer page panel post posts reader right section signup site slot stories
+    text thread tools top unit user wrap wrapper""".split()
+)
+_CODE = ("pre", "code")
 _BLOCKS = CONTAINERS | _HOLDERS | _PARAGRAPHS | _FURNITURE_BLOCKS
 # The open elements that a start tag ends, besides a paragraph or heading.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -52,7 +59,8 @@ START, END, TEXT = range(3)
 class Element:
     """`path` hashes the host and the labels from the root down. The element's tokens are `first` to `last`.
 
-    `length` counts the characters below it, and `prose` those outside links.
+    `length` counts the characters below it, and `prose` those outside links. It `is_furniture` by its tag or by a
+    whole name, and `is_suspect` if only a part of a name says so, as in "social-impact".
     """
 
     tag: str
@@ -60,6 +68,7 @@ class Element:
     parent: "Element | None"
     first: int
     is_furniture: bool = False
+    is_suspect: bool = False
     is_anonymous: bool = False
     n_anonymous_children: int = 0
     last: int = 0
@@ -104,22 +113,28 @@ def _decoded(text: str) -> str:
     return unescape(text)
 
 
-def _declared(tag: str, attributes: str) -> tuple[list[str], bool]:
-    """The words of an element's names, and whether they or its being hidden make it furniture.
+def names_furniture(name: str) -> bool:
+    """Whether a name or a heading says that its element isn't part of an article, and says nothing else."""
+    words = {word.lower() for word in _NAME_WORD.findall(name)} - _LAYOUT_WORDS
+    return bool(words) and words <= _FURNITURE_WORDS
+
+
+def _declared(tag: str, attributes: str, is_in_code: bool) -> tuple[list[str], bool]:
+    """The words of an element's names, and whether a whole name or its being hidden make it furniture.
 
-    A heading's id is no name: it usually spells out the heading, as in "related-work".
+    A heading's id is no name: it usually spells out the heading. Names within code say how to colour it.
     """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
-    names = " ".join(value for name, value in values.items() if name in naming)
-    words = [word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", names))] if names else []
+    naming = () if is_in_code else ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = _QUALIFIER.sub("", " ".join(value for name, value in values.items() if name in naming))
+    words = [word.lower() for word in _NAME_WORD.findall(names)]
     is_hidden = (
         "hidden" in values
         or "hidden" in values.get("class", "").split()
         or values.get("aria-hidden", "").lower() == "true"
         or bool(_NOT_DISPLAYED.search(values.get("style", "")))
     )
-    return words, is_hidden or not _FURNITURE_WORDS.isdisjoint(words)
+    return words, is_hidden or not _FURNITURE_WORDS.isdisjoint(words) and any(map(names_furniture, names.split()))
 
 
 class _Reader:
@@ -129,7 +144,7 @@ class _Reader:
         self.open_tags = Counter()
         self.pieces, self.linked = [], 0
         self.in_link, self.muted_by, self.muted_depth = False, None, 0
-        self.button_holder = None
+        self.button_holder, self.in_code = None, False
 
     def add_text(self, text: str) -> None:
         if not self.muted_by:
@@ -137,7 +152,8 @@ class _Reader:
             self.linked += self.in_link * len(self.pieces[-1])
 
     def start_tag(self, tag: str, attributes: str) -> None:
-        words, is_furniture = _declared(tag, attributes) if attributes else ([], False)
+        is_in_code = self.in_code or tag in _CODE or self.open_tags["pre"] > 0
+        words, is_furniture = _declared(tag, attributes, is_in_code) if attributes else ([], False)
         if tag in _BLOCKS:
             self._end_block()
             while self.element.tag in _PARAGRAPHS or self.element.tag in _ENDED_BY.get(tag, ()):
@@ -150,6 +166,8 @@ class _Reader:
                 self._mute(tag)
         elif tag == "a":
             self.in_link = True
+        elif tag == "code":
+            self.in_code = True
 
     def end_tag(self, tag: str) -> None:
         if tag == "button":
@@ -165,6 +183,8 @@ class _Reader:
             self.muted_by = tag if self.muted_depth else None
         elif tag == "a":
             self.in_link = False
+        elif tag == "code":
+            self.in_code = False
 
     def finish(self) -> list[Token]:
         self._end_block()
@@ -187,14 +207,16 @@ class _Reader:
             self.element.length += len(text)
             self.element.prose += prose
             self.in_link = False
-        self.pieces, self.linked, self.muted_by = [], 0, None
+        self.pieces, self.linked, self.muted_by, self.in_code = [], 0, None, False
 
     def _open(self, tag: str, words: list[str], is_furniture: bool) -> None:
         """An element's label is its first names, as later ones tend to vary by page. Bare boxes go by their order."""
         parent, is_anonymous = self.element, tag in ("div", "td") and not words
         parent.n_anonymous_children += is_anonymous
         path = key_of(f"{tag} {parent.n_anonymous_children if is_anonymous else words[:2]}", parent.path)
-        self.element = Element(tag, path, parent, len(self.tokens), is_furniture, is_anonymous)
+        is_box = tag != "section" and tag not in _PARAGRAPHS and not self.open_tags["article"]
+        is_suspect = is_box and not _FURNITURE_WORDS.isdisjoint(words)
+        self.element = Element(tag, path, parent, len(self.tokens), is_furniture, is_suspect, is_anonymous)
         self.tokens.append(Token(START, path, self.element))
         self.open_tags[tag] += 1
 

@@ -1,6 +1,7 @@
 """Template deduction on made-up sites whose articles are known."""
 
 import random
+from collections import Counter, defaultdict
 from html import escape
 
 import pytest
@@ -76,6 +77,11 @@ def test_articles_come_back_exactly(spark):
         ('<h2 id="related-work">Related work</h2><p>Body<h2 class=related>Read next</h2>', "Related work\nBody"),
         ("<p>Before <span class=ad><span>Buy</span> this now</span> after", "Before after"),
         ("<article><p>a</p><button><div>Like</div><div>Share</div></button><p>b</article>", "a\nb"),
+        ("<div class=a><p>one two</div><div class=b><p>six ten</div>", "one two\nsix ten"),
+        ("<article><p>a<section id=social-impact><p>b</section><div class=share-buttons>c</div></article>", "a\nb"),
+        ("<div class=x><h1>T</h1><p>a<div class=menu-plan>b</div></div><div class=cookie-law>c</div>", "T\na\nb"),
+        ("<pre>x <span class=hljs-comment>#y</span> <span class=comment>#z</span></pre>", "x #y #z"),
+        ("<p><code><i class='token comment'>//x</i></code> y <span class=comment>z</span>", "//x y"),
         ("<div>" * 30_000 + "deep", "deep"),
         ("<p>a" + "<" * 100_000 + '<a b="' * 50_000, "a" + "<" * 100_000),
     ],
@@ -138,5 +144,43 @@ def test_minor_layouts_of_a_large_host_get_their_templates(spark):
     assert_same_rows(found.select("page_id", "text"), [(n, text) for n, (_, text) in enumerate(pages)])
 
 
+@pytest.mark.parametrize("wrapper", ["article", "main", "div"])
+def test_recurring_headings_quotations_and_table_heads_are_part_of_the_article(spark, wrapper):
+    chance, pages = random.Random(3), []
+    for n in range(200):
+        title, lead, methods, results, impact, code, value, advert, *said = (made_up.prose(chance, 20) for _ in range(10))
+        shared = ["To be is to be quoted.", "Background", "A paragraph from an agency."] * (n < 3)
+        quoted = "<blockquote>{}</blockquote><h4>{}</h4><p class=wire>{}</p>".format(*shared) if shared else ""
+        comments = "".join(f"<div class=k><b>{n}</b><p>{own}</p></div>" for own in said[: n % 3])
+        html = f"""<nav>Home</nav><{wrapper} class=w><h1>{title}</h1><p>{lead}</p>{quoted}
+        <section><h2>Methods</h2><h3>Data</h3><p>{methods}</p></section><div class=x><b>Paid for</b><p>{advert}</div>
+        <section><h2>Results</h2><p>{results}</p><table><tr><th>Mean<td>{value}</table></section>
+        <section id="social-impact"><p>{impact}</p></section><h2>Code</h2>
+        <pre><code>run() <span class="hljs-comment"># {code}</span></code></pre><h2>Follow us</h2><p>Thanks!</p>
+        <section class=t><h2>What readers say</h2>{comments}</section></{wrapper}><footer>Imprint</footer>"""
+        sections = ["Methods", "Data", methods, "Results", results, "Mean", value, impact, "Code", f"run() # {code}"]
+        pages.append((html, "\n".join([title, lead, *shared, *sections])))
+    found = extract_main_text(frame(spark, SCHEMA, [(n, "//a.example", html) for n, (html, _) in enumerate(pages)]))
+    assert_same_rows(found.select("page_id", "text"), [(n, text) for n, (_, text) in enumerate(pages)])
+
+
+def test_the_classes_are_those_of_plain_occurrence_vectors(spark):
+    chance = random.Random(4)
+    htmls = [html for layout, n in zip(LAYOUTS, (60, 5, 3, 2)) for html, _ in site(chance, layout, n)]
+    pages = frame(spark, SCHEMA, [(n, "//a.example", html) for n, html in enumerate(htmls)]).repartition(4)
+    parts, found, expected = deduce_templates(pages).collect(), defaultdict(set), defaultdict(set)
+    for entry in (entry for part in parts for entry in part.template):
+        found[entry.vector].add((entry.token, entry.n_pages, entry.repeats))
+
+    read = [tokenize(html, parts[0].host) for html in htmls]
+    counts = [Counter(token.key for token in tokens) for tokens in read]
+    markup = {token.key for tokens in read for token in tokens if token.kind != TEXT}
+    for key in set().union(*counts):
+        vector = tuple(own[key] for own in counts)
+        expected[vector].add((key, len(vector) - vector.count(0), max(vector) > 1))
+    frequent = [own for own in expected.values() if any(key in markup and n_pages >= 3 for key, n_pages, _ in own)]
+    assert len(frequent) > 10 and sorted(map(sorted, found.values())) == sorted(map(sorted, frequent))
+
+
 def test_no_pages_give_no_rows(spark):
     assert tuples(extract_main_text(frame(spark, SCHEMA, []))) == []
