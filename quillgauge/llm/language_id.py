@@ -11,12 +11,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import literal_array, uniform
 from quillgauge.llm.arrays import expand, offsets_of, records, strings, sums_between
-from quillgauge.llm.frames import per_text, utf8, with_fields
+from quillgauge.llm.frames import per_text, stored, utf8, with_fields
 from quillgauge.llm.training import Parameters, descend
 from quillgauge.llm.words import SPACE, joined
 
@@ -24,7 +24,6 @@ UNDETERMINED = "und"
 
 _LETTER = r"\p{L}"
 _IS_LETTER_BYTE = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
-_EXCERPT_BYTES = 1024
 # Few enough windows at a time that all their responses stay in the processor's cache.
 _BATCH = 64
 
@@ -67,20 +66,21 @@ def fit_language_network(
     window: int = 64,
     steps: int = 1500,
     seed: int = 0,
+    max_bytes: int = 64 * 2**20,
 ) -> LanguageNetwork:
     """Train on `text` and `lang`, with `n_filters` filters of each width, for `steps` batches of random windows.
 
-    The sample is at most `max_examples` rows, shared evenly among the languages, and a kilobyte from a random place
-    in each. Rows without a language or a letter teach nothing, and repeated rows count once. Without any examples,
-    the network knows no language.
+    The sample is at most `max_examples` whole rows with at most `max_bytes` together, shared evenly among the
+    languages, and a window may lie anywhere in its text. Rows without a language or a letter teach nothing, and
+    repeated rows count once. Without any examples, the network knows no language. No other column is read.
     """
-    examples = _excerpts(documents, max_examples)
+    examples = _sample(documents, max_examples, max_bytes)
     languages, labels = np.unique(np.array(examples["lang"].to_pylist(), object), return_inverse=True)
     random = np.random.default_rng(seed)
     shapes = [*((width, 256, n_filters) for width in widths), (len(widths) * n_filters, len(languages))]
     parameters = [random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes]
     parameters.append(np.zeros(len(languages), np.float32))
-    buffer, origins = joined(examples["excerpt"].to_pylist())
+    buffer, origins = joined(examples["text"].to_pylist())
     data = np.frombuffer(buffer.lower(), np.uint8)
 
     def batch_gradients(current: Parameters) -> Parameters:
@@ -99,7 +99,8 @@ def identify_languages(documents: DataFrame, network: LanguageNetwork) -> DataFr
     """Every row with `lang_pred`, the likeliest language of its whole `text`, and `score`, that one's probability.
 
     They replace any columns of the same names. A tie goes to the language that sorts first. A null text, one without
-    a letter, and any text if the network knows no language, are `und` with score 0. Repeated rows get equal results.
+    a letter, and any text if the network knows no language, are `und` with score 0. Repeated rows get equal results,
+    and no rows give no rows.
     """
 
     def identify(texts: list[bytes]) -> pa.Array:
@@ -114,16 +115,18 @@ def identify_languages(documents: DataFrame, network: LanguageNetwork) -> DataFr
     return with_fields(documents, per_text(identify, "lang_pred string, score double"))
 
 
-def _excerpts(documents: DataFrame, max_examples: int) -> pa.Table:
+def _sample(documents: DataFrame, max_examples: int, max_bytes: int) -> pa.Table:
     labelled = documents.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), "text")
     counts = dict(labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").take(max_examples))
     rates = [max_examples / len(counts) / count for count in counts.values()]
     rate = F.map_from_arrays(literal_array(counts), literal_array(rates, "double"))[F.col("lang")]
-    start = F.pmod(F.hash("text"), F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))) + 1
     drawn = labelled.withColumn("draw", uniform("text", "lang") / rate).where("draw <= 1")
-    excerpt = utf8().substr(start, F.lit(_EXCERPT_BYTES)).alias("excerpt")
-    excerpts = drawn.where(F.col("text").rlike(_LETTER)).select("draw", "lang", excerpt).distinct()
-    return excerpts.orderBy(*excerpts.columns).limit(max_examples).toArrow()
+    sample = stored(drawn.where(F.col("text").rlike(_LETTER)).select("draw", "lang", utf8().alias("text")).distinct())
+    # Only the sizes of the drawn rows are put in order, not their texts.
+    sizes, in_order = sample.select("draw", F.octet_length("text").alias("size")), Window.orderBy("draw")
+    fits = (F.count("*").over(in_order) <= max_examples) & (F.sum("size").over(in_order) <= max_bytes)
+    fitting = sizes.where(F.col("size") <= max_bytes).withColumn("fits", fits).where("fits")
+    return sample.join(F.broadcast(fitting), "draw", "left_semi").toArrow().sort_by("draw")
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:

@@ -51,6 +51,32 @@ def test_one_language_or_none(spark, network):
     assert tuples(identify_languages(made_up.documents(spark, []), network)) == []
 
 
+def test_the_sample_is_whole_texts_within_its_bounds(spark):
+    chance = random.Random(3)
+    rows = [(made_up.prose(chance, 1000, language), language) for language in ["aa", "bb"] * 10]
+    for max_examples, max_bytes, sizes in [(20, 10**6, [20]), (6, 10**6, range(1, 7)), (20, 30_000, range(2, 6))]:
+        texts = language_id._sample(frame(spark, SCHEMA, rows), max_examples, max_bytes)["text"].to_pylist()
+        assert len(texts) in sizes and sum(map(len, texts)) <= max_bytes
+        assert {text.decode() for text in texts} <= {text for text, _ in rows}
+
+
+def test_a_prediction_is_the_mean_of_its_windows_weighted_by_their_letters(network):
+    def plainly(text: bytes) -> np.ndarray:
+        padded, stride, votes = b" " + text.lower(), network.window - 4, np.zeros(len(network.languages))
+        for start in range(0, len(padded), stride):
+            window, peaks = padded[start : start + network.window].ljust(network.window), []
+            for taps in network.filters:
+                spans = (window[at : at + len(taps)] for at in range(len(window) - len(taps) + 1))
+                peaks += [*np.max([sum(tap[byte] for tap, byte in zip(taps, span)) for span in spans], axis=0)]
+            odds = np.exp(np.maximum(peaks, 0).astype(float) @ network.weights + network.bias)
+            votes += odds / odds.sum() * sum(byte > 127 or chr(byte).isalpha() for byte in window[: stride + 1])
+        return votes / (votes.sum() or 1)
+
+    mixed = " ".join(text for text, _ in examples(4, 12)).title().encode()
+    texts = [mixed[:n] for n in (0, 1, 58, 59, 60, 61, 64, 119, 120, 900)] + [b"12 + 3"]
+    assert network.predict(texts) == pytest.approx(np.array(list(map(plainly, texts))), abs=1e-5)
+
+
 def test_gradients_are_the_slopes_of_the_loss():
     random_numbers = np.random.default_rng(0)
     parameters = [random_numbers.normal(size=shape) for shape in [(2, 256, 3), (3, 256, 3), (6, 4), 4]]
