@@ -29,6 +29,8 @@ _STEM_BYTES = (4, 5, 6, 7, 8)
 _STRETCH_WORDS = 100
 # Log odds that a text is toxic before anything is learned.
 _PRIOR = -3.0
+# Fitting starts with so many of the most promising cues. Any other joins them as soon as it would earn its penalty.
+_STARTING_CUES = 2000
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,6 @@ def fit_toxicity_model(
     labels: DataFrame,
     label: str = "toxic",
     max_examples: int = 12_000,
-    max_cues: int = 2000,
     max_hits: int = 2_000_000,
     steps: int = 300,
     penalty: float = 1.0,
@@ -58,39 +59,30 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn the characters from all documents, and the cues from those whose `label` in `labels` is 1 (toxic) or 0.
 
-    The labelled sample has at most `max_examples` whole documents, with at most `max_hits` occurrences of the
-    `max_cues` most promising cues. An L1 `penalty` chooses among those, and is milder for the more promising. Each
+    The labelled sample has at most `max_examples` whole documents, with at most `max_hits` occurrences of cues. An L1
+    `penalty` chooses among all cues that are commoner in toxic documents, and is milder for the more promising. Each
     step hides a `dropout` share of the words, so that insults which came in company get a weight of their own.
 
+    Most cues never get a weight, so only a working set is fitted. Spark then sums the remaining errors for every other
+    cue, and those that outweigh their penalty join the set, until there are none.
+
     Null labels teach nothing, and repeated labels are averaged. Without any examples, nothing is toxic.
     """
     characters = fit_character_model(documents)
     restored = per_text(lambda texts: pa.array(characters.restore(texts), pa.binary()), "binary")
     sample = stored(labelled_sample(documents, labels, label, max_examples).withColumn("text", restored))
-    cues, promise = _promising_cues(sample, max_cues)
-
-    def locate(texts: list[bytes]) -> pa.Array:
-        found = _Hits.find(texts, cues)
-        return records(places=lists(found.places, found.offsets), cues=lists(found.cues, found.offsets))
-
-    located = with_fields(sample, per_text(locate, "places array<long>, cues array<long>"))
-    examples = within_budget(located.drop("text"), F.size("cues"), max_hits)
-    places, found_cues = (examples[name].combine_chunks() for name in ("places", "cues"))
-    all_hits = _Hits(places.value_lengths().to_numpy(), places.flatten().to_numpy(), found_cues.flatten().to_numpy())
-    truth, seeds = examples["label"].to_numpy(), count()
-
-    def gradients(parameters: Parameters) -> Parameters:
-        (weights, bias), hits = parameters, all_hits.thinned(dropout, next(seeds))
-        sums, is_inside = hits.worst_windows(weights)
-        errors = sigmoid(bias + sums) - truth
-        slopes = np.bincount(hits.cues[is_inside], errors[hits.owners[is_inside]], len(cues))
-        return [slopes + penalty / np.sqrt(promise), errors.sum() + 0.1 * (bias - _PRIOR)]
-
-    def non_negative(parameters: Parameters) -> Parameters:
-        return [np.maximum(parameters[0], 0), parameters[1]]
-
-    weights, (bias,) = descend(gradients, [np.zeros(len(cues)), np.array([_PRIOR])], steps, 0.3, non_negative)
-    return ToxicityModel(characters, cues[weights > 0], weights[weights > 0], bias)
+    candidates = stored(_promising_cues(sample).select("cue", (penalty / F.sqrt("promise")).alias("cost")))
+    working = candidates.orderBy("cost", "cue").limit(_STARTING_CUES).toArrow()
+    while True:
+        cues = working["cue"].to_numpy()
+        weights, bias, shortfalls = _fit(sample, cues, working["cost"].to_numpy(), max_hits, steps, dropout)
+        judged = sample.join(F.broadcast(sample.sparkSession.createDataFrame(shortfalls)), "doc_id")
+        pulls = _cue_sums(judged, "shortfall")
+        wanted = candidates.join(pulls, "cue").where("total > cost").select("cue", "cost").toArrow().sort_by("cue")
+        joining = wanted.filter(~np.isin(wanted["cue"].to_numpy(), cues))
+        if not len(joining):
+            return ToxicityModel(characters, cues[weights > 0], weights[weights > 0], bias)
+        working = pa.concat_tables([working, joining.cast(working.schema)])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -116,6 +108,36 @@ def _score(model: ToxicityModel) -> Column:
     return per_text(lambda texts: pa.array(model.scores(model.characters.restore(texts))), "double")
 
 
+def _fit(
+    sample: DataFrame, cues: np.ndarray, costs: np.ndarray, max_hits: int, steps: int, dropout: float
+) -> tuple[np.ndarray, float, pa.Table]:
+    """The weights of these cues, the bias, and by how much each example's score then falls short of its label."""
+
+    def locate(texts: list[bytes]) -> pa.Array:
+        found = _Hits.find(texts, cues)
+        return records(places=lists(found.places, found.offsets), cues=lists(found.cues, found.offsets))
+
+    located = with_fields(sample, per_text(locate, "places array<long>, cues array<long>"))
+    examples = within_budget(located.drop("text"), F.size("cues"), max_hits)
+    places, found_cues = (examples[name].combine_chunks() for name in ("places", "cues"))
+    all_hits = _Hits(places.value_lengths().to_numpy(), places.flatten().to_numpy(), found_cues.flatten().to_numpy())
+    truth, seeds = examples["label"].to_numpy(), count()
+
+    def gradients(parameters: Parameters) -> Parameters:
+        (weights, bias), hits = parameters, all_hits.thinned(dropout, next(seeds))
+        sums, is_inside = hits.worst_windows(weights)
+        errors = sigmoid(bias + sums) - truth
+        slopes = np.bincount(hits.cues[is_inside], errors[hits.owners[is_inside]], len(cues))
+        return [slopes + costs, errors.sum() + 0.1 * (bias - _PRIOR)]
+
+    def non_negative(parameters: Parameters) -> Parameters:
+        return [np.maximum(parameters[0], 0), parameters[1]]
+
+    weights, (bias,) = descend(gradients, [np.zeros(len(cues)), np.array([_PRIOR])], steps, 0.3, non_negative)
+    shortfalls = truth - sigmoid(bias + all_hits.worst_windows(weights)[0])
+    return weights, bias, pa.table({"doc_id": examples["doc_id"], "shortfall": shortfalls})
+
+
 def _cues_of(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The number of each word among the distinct words, and a row of cue hashes for each of those; 0 is no cue."""
     hashes = words.hashes()
@@ -167,8 +189,20 @@ class _Hits:
         return greatest, (distances == 0) | (distances == 1)
 
 
-def _promising_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cues whose documents are most clearly more often toxic than all, and their log likelihood ratios."""
+def _promising_cues(sample: DataFrame) -> DataFrame:
+    """The cues that recur in toxic documents and are commoner there, with their log likelihood ratio as `promise`."""
+
+    def surprise(share: Column, expected: Column) -> Column:
+        return F.coalesce(share * F.log(F.try_divide(share, expected)), F.lit(0))
+
+    rate, usual = F.col("total") / F.col("n"), F.lit(sample.agg(F.avg("label")).first()[0])
+    telling = _cue_sums(sample, "label").where((F.col("total") >= 2) & (rate > usual))
+    promise = F.col("n") * (surprise(rate, usual) + surprise(1 - rate, 1 - usual))
+    return telling.withColumn("promise", promise).where("promise > 0")
+
+
+def _cue_sums(sample: DataFrame, value: str) -> DataFrame:
+    """For each `cue`, the number `n` of documents that have it, and the `total` of one of their columns."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (batch[rows] for batch in batches for rows in chunks(batch["text"])):
@@ -179,16 +213,8 @@ def _promising_cues(sample: DataFrame, max_cues: int) -> tuple[np.ndarray, np.nd
             pairs = np.sort(((numbers.reshape(cues.shape)[codes] << 32) | owners[:, None])[cues[codes] != 0])
             numbers, owners = np.divmod(pairs[run_starts(pairs)], 2**32)
             n = np.bincount(numbers, minlength=len(names))
-            n_toxic = np.bincount(numbers, chunk["label"].to_numpy()[owners], len(names)).astype(float)
-            yield pa.record_batch({"cue": names, "n": n, "n_toxic": n_toxic}).filter(n > 0)
-
-    usual = sample.agg(F.avg("label")).first()[0]
-    if usual in (None, 0, 1):
-        return np.empty(0, np.int64), np.empty(0)
-    partial = sample.mapInArrow(tally, "cue long, n long, n_toxic double")
-    totals = partial.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-    rate = F.col("n_toxic") / F.col("n")
-    surprise = rate * F.log(rate / usual) + F.coalesce((1 - rate) * F.log((1 - rate) / (1 - usual)), F.lit(0))
-    telling = totals.where((F.col("n_toxic") >= 2) & (rate > usual)).withColumn("promise", F.col("n") * surprise)
-    best = telling.where("promise > 0").orderBy(F.desc("promise"), "cue").limit(max_cues).toArrow()
-    return best["cue"].to_numpy(), best["promise"].to_numpy()
+            total = np.bincount(numbers, chunk[value].to_numpy()[owners], len(names)).astype(float)
+            yield pa.record_batch({"cue": names, "n": n, "total": total}).filter(n > 0)
+
+    partial = sample.mapInArrow(tally, "cue long, n long, total double")
+    return partial.groupBy("cue").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from quillgauge.llm import deobfuscation, toxicity
+from quillgauge.llm.words import Words
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm import made_up
 
@@ -109,6 +110,34 @@ def test_padding_hides_no_insult_and_length_alone_is_none(spark, model):
     assert clean < 0.3 <= padded and unbroken < 0.3
 
 
+def test_every_one_of_a_thousand_labelled_insults_is_learned(spark):
+    chance = random.Random(3)
+    insults = ["".join(chance.sample("bcdfghjqvwxyz", 9)) for _ in range(1000)]
+    # Every harmless word is common enough to occur in clean documents, or nothing could tell it from an insult.
+    harmless = made_up.words(chance, 500)
+    texts = [" ".join([*chance.choices(harmless, k=12), insult]) for insult in [*insults * 3, *[""] * 9000]]
+    labels = frame(spark, LABELS, [(n, int(n < 3000)) for n in range(len(texts))])
+    model = toxicity.fit_toxicity_model(made_up.documents(spark, texts), labels)
+    unseen = [" ".join([insult, *chance.choices(harmless, k=12)]) for insult in [*insults, *[""] * 1000]]
+    scores = scores_of(spark, model, unseen)
+    assert min(scores[:1000]) >= 0.3 > max(scores[1000:])
+
+
+def test_a_score_is_that_of_the_worst_two_neighbouring_hundreds_of_words(model):
+    def cue(word: str, n_bytes: int = 0) -> int:
+        return toxicity._cues_of(Words([word.encode()]))[1][0, n_bytes and n_bytes - 3]
+
+    def plainly(words: list[str]) -> float:
+        weights = [0.5 * (word == "ka") + 0.25 * word.startswith("kalo") + word.startswith("mineta") for word in words]
+        worst = max((sum(weights[start : start + 200]) for start in range(0, len(words), 100)), default=0)
+        return 1 / (1 + np.exp(4 - worst))
+
+    cues, chance = np.array([cue("ka"), cue("kalo", 4), cue("mineta", 6)]), random.Random(4)
+    texts = [made_up.words(chance, n) for n in (0, 1, 99, 100, 101, 200, 201, 950, 5000) for _ in range(5)]
+    weighted = toxicity.ToxicityModel(model.characters, cues, np.array([0.5, 0.25, 1]), -4)
+    assert weighted.scores([", ".join(words).encode() for words in texts]) == pytest.approx(list(map(plainly, texts)))
+
+
 def test_odd_and_repeated_rows(spark, model):
     scores = scores_of(spark, model, made_up.ODD_TEXTS * 2)
     assert scores[:10] == scores[10:] and scores[0] == scores[1] == min(scores) and max(scores) < 0.3
