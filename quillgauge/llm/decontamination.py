@@ -2,22 +2,24 @@
 
 Words are runs of ASCII letters, digits and all characters beyond ASCII, with A-Z lower-cased. A window is so many
 consecutive words of an item; a shorter item with any words is one window. The windows' hashes are broadcast, every
-position of every document is looked up in them, and each match is verified word by word. No document is shuffled.
+position of every document is looked up in them, and each match is verified word by word.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import named, once
 from quillgauge.llm.arrays import lists, offsets_of, records, scramble, spread, sums_between
 from quillgauge.llm.frames import chunks, stored, utf8, with_fields
 from quillgauge.llm.words import AT_PUNCTUATION, Words, window_hashes
-from quillgauge.operators.relational import unused_name
+from quillgauge.operators.relational import union_all, unused_name
 
 WINDOW_WORDS = 10
 # The benchmark text whose windows are broadcast at a time. Their index is about twenty times as large.
@@ -37,7 +39,8 @@ def find_contamination(
     window, as sorted strings; and `spans`, the runs of hit words as code point ranges from 0. These replace any
     columns of the same names.
 
-    A benchmark of more than `part_bytes` of text is divided, and takes one scan per part.
+    A benchmark of more than `part_bytes` of text is divided, and takes one scan per part. Only what the earlier
+    parts found is stored, no text, and it is joined to the documents once, for the last scan.
 
     A null text has no words. An item without an id hits words but isn't listed. Repeated items count once, and
     repeated documents each get their row. An empty benchmark hits nothing. Texts of any length are scanned whole.
@@ -77,21 +80,34 @@ def _scan(documents: DataFrame, benchmark: DataFrame, width: int, part_bytes: in
     items = benchmark.select(F.col("item_id").cast("string"), utf8().alias("text")).distinct()
     item_bytes = F.octet_length("text").cast("long") + F.coalesce(F.octet_length("item_id"), F.lit(0))
     n_parts = (items.agg(F.sum(item_bytes)).first()[0] or 0) // part_bytes + 1
-    column = unused_name(documents)
-    nothing = F.struct(F.array().cast("array<string>").alias("item_ids"), F.array().cast(_SPANS).alias("word_spans"))
-    scanned = documents.withColumn(column, nothing)
-    for part in range(n_parts):
+    column, key = (f"{unused_name(documents)}_{name}" for name in ("findings", "key"))
+    no_ids, no_spans = F.array().cast("array<string>"), F.array().cast(_SPANS)
+    digest = F.unhex(F.sha2(utf8(), 256)).alias(key)
+
+    def broadcast(part: int) -> Broadcast:
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part)
-        search = _searcher(documents, _index_windows(own.toArrow(), width))
-        earlier = F.col(column)
-        findings = once(search(utf8(), earlier.item_ids, earlier.word_spans)).alias(column)
-        scanned = (stored(scanned) if part else scanned).select(*map(named, documents.columns), findings)
+        return documents.sparkSession.sparkContext.broadcast(vars(_index_windows(own.toArrow(), width)))
+
+    def stored_hits(part: int) -> DataFrame:
+        windows = broadcast(part)
+        found = documents.select(digest, once(_searcher(windows)(utf8(), no_ids, no_spans)).alias("own"))
+        hits = stored(found.where("own.n_hit > 0").select(key, "own.item_ids", "own.word_spans").distinct())
+        windows.destroy()
+        return hits
+
+    rows, earlier = documents, [no_ids, no_spans]
+    if n_parts > 1:
+        gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in ("item_ids", "word_spans")))
+        hits = stored(union_all(map(stored_hits, range(1, n_parts))).groupBy(key).agg(gathered.alias(column)))
+        rows = documents.select("*", digest).join(hits, key, "left")
+        earlier = [F.coalesce(F.col(column).item_ids, no_ids), F.coalesce(F.col(column).word_spans, no_spans)]
+    findings = once(_searcher(broadcast(0))(utf8(), *earlier)).alias(column)
+    scanned = rows.select(*map(named, documents.columns), findings)
     return scanned.withColumn(column, F.col(column).dropFields("word_spans")), column
 
 
-def _searcher(documents: DataFrame, windows: "_Windows"):
-    """A function of a text and what earlier parts of the benchmark found in it, which adds this part's findings."""
-    shared = documents.sparkSession.sparkContext.broadcast(vars(windows))
+def _searcher(shared: Broadcast) -> Callable[..., Column]:
+    """A function of a text and what other parts of the benchmark found in it, which adds one part's findings."""
 
     @F.arrow_udf(f"{_FINDINGS}, word_spans {_SPANS}")
     def search(texts: pa.Array, item_ids: pa.Array, word_spans: pa.Array) -> pa.Array:

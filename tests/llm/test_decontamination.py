@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from quillgauge.llm import decontamination, queries
+from quillgauge.llm.frames import stored
 from quillgauge.llm.words import AT_PUNCTUATION, Words
 from tests.helpers import assert_same_rows, frame, tuples
 from tests.llm import made_up
@@ -54,6 +55,19 @@ def test_findings_are_those_of_a_plain_search(spark, part_bytes):
     )
 
 
+def test_five_parts_find_what_one_finds_in_a_very_long_text_and_store_no_text(spark, monkeypatch):
+    chance, kept = random.Random(1), []
+    items = [(n, made_up.prose(chance, 12, "bb")) for n in range(20)]
+    long = " ".join(f"{made_up.prose(chance, 25_000)} {item}" for _, item in items)
+    documents, benchmark = made_up.documents(spark, [long, long, items[0][1], None]), frame(spark, ITEMS, items)
+    monkeypatch.setattr(decontamination, "stored", lambda rows: kept.append(stored(rows)) or kept[-1])
+    part_bytes = sum(len(f"{n}{item}".encode()) for n, item in items) // 5 + 1
+    found = decontamination.find_contamination(documents, benchmark, part_bytes=part_bytes).drop("text").toArrow()
+    assert_same_rows(found, decontamination.find_contamination(documents, benchmark).drop("text"))
+    assert sorted(found["n_hit"].to_pylist()) == [0, 12, 240, 240]
+    assert len(kept) == 5 and sum(rows.toArrow().nbytes for rows in kept) < 5000
+
+
 def test_a_matching_hash_alone_is_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words.starts), np.uint64))
     windows = decontamination._index_windows(pa.table({"item_id": ["1", "2"], "text": [b"a b", b"c d"]}), 10)
