@@ -31,8 +31,8 @@ Weights = Mapping[Source, float] | Callable[[list[Source]], Mapping[Source, floa
 
 # Every task holds a number for each source, as the weights do.
 MAX_SOURCES = 1_000_000
-# NumPy samples exactly from populations below this size. Above, the normal law is as good, and sums stay exact.
-_EXACT_POPULATION = 10**9
+# NumPy's hypergeometric sampler takes only populations below this size.
+_NUMPY_POPULATION = 10**9
 _FEISTEL_ROUNDS = 4
 _ROW = ["source_no", "lane", "place"]
 _TEXT_KEY = ["id_hash", "text_hash"]
@@ -132,17 +132,20 @@ def permuted(numbers: np.ndarray, sizes: np.ndarray, keys: np.ndarray) -> np.nda
 
 
 def _hypergeometric(quotas: np.ndarray, room: int, random: np.random.Generator) -> np.ndarray:
-    """How many of each source's blocks are among `room` that are drawn from all without replacement."""
+    """How many of each source's blocks are among `room` that are drawn from all without replacement.
+
+    Of a huge population, every block is first taken by the toss of a coin. That is a uniform sample of about the right
+    size, and what it has too much or too little, about the square root of its size, is drawn in the same way.
+    """
     population = int(quotas.sum())
-    if population < _EXACT_POPULATION:
+    if population < _NUMPY_POPULATION:
         return random.multivariate_hypergeometric(quotas, room)
-    drawn = np.zeros_like(quotas)
-    for source in np.flatnonzero(quotas):
-        own, others = int(quotas[source]), population - int(quotas[source])
-        variance = room * own * others * (population - room) / (population**2 * max(population - 1, 1))
-        guess = round(random.normal(room * own / population, variance**0.5))
-        drawn[source] = min(max(guess, room - others, 0), own, room)
-        population, room = others, room - int(drawn[source])
+    drawn = random.binomial(quotas, room / population)
+    surplus = int(drawn.sum()) - room
+    if surplus > 0:
+        drawn -= _hypergeometric(drawn, surplus, random)
+    elif surplus < 0:
+        drawn += _hypergeometric(quotas - drawn, -surplus, random)
     return drawn
 
 
