@@ -21,6 +21,25 @@ def test_a_signature_is_the_minimum_over_the_signatures_of_the_single_shingles()
         assert np.array_equal(signature, MinHash().signatures(singles).min(axis=0))
 
 
+def test_a_signature_follows_its_definition_in_plain_integers():
+    def split_mix(x: int) -> int:
+        x = (x + 0x9E3779B97F4A7C15) % 2**64
+        x = (x ^ x >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+        x = (x ^ x >> 27) * 0x94D049BB133111EB % 2**64
+        return x ^ x >> 31
+
+    def shingle_hash(shingle: tuple[str, ...]) -> int:
+        words = (split_mix(split_mix(int.from_bytes(word.encode(), "little")) + len(word)) for word in shingle)
+        return split_mix(sum(word * (split_mix(place) | 1) for place, word in enumerate(words))) >> 32
+
+    chance, numbers = random.Random(1), [split_mix(split_mix(n) + 7) for n in range(32)]
+    texts = [made_up.prose(chance, n) for n in (0, 1, 4, 5, 6, 30, 1500)]
+    found = MinHash(n_hashes=16, seed=7).signatures(shingle_sets([text.encode() for text in texts]))
+    for text, signature in zip(texts, found.tolist()):
+        shingles, functions = list(map(shingle_hash, made_up.shingles(text))), zip(numbers[:16], numbers[16:])
+        assert signature == [min(((a * x + b) % 2**64 >> 32 for x in shingles), default=2**32 - 1) for a, b in functions]
+
+
 def test_likeness_estimates_the_jaccard_index(spark):
     words = made_up.words(random.Random(0), 2000)
     pairs = [(" ".join(words[:1000]), " ".join(words[shift : shift + 1000])) for shift in range(0, 1001, 50)]

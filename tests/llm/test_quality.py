@@ -76,3 +76,27 @@ def test_without_labels_every_text_with_words_passes(spark):
     field = quality.fit_line_field(nothing, frame(spark, LABELS, []))
     assert tuples(quality.drop_low_quality(made_up.documents(spark, ["a | b", " "]), field)) == [(0, "a | b")]
     assert tuples(quality.score_quality(nothing, field)) == []
+
+
+def test_line_features_are_those_of_plain_counting():
+    def describe(line: bytes, lines: list[bytes]) -> list[float]:
+        words = line.lower().split()
+        shares = [sum(byte in kind for byte in line) / len(line) for kind in quality._BYTE_KINDS]
+        return [
+            *np.sqrt([*shares, sum(left == right for left, right in pairwise(words)) / len(words)]),
+            1 - len(set(words)) / len(words),
+            np.mean([len(word) <= 3 for word in words]),
+            np.mean([len(word) == 1 for word in words]),
+            *np.log([len(line) / len(words), len(words)]),
+            sum(sorted(other.lower().split()) == sorted(words) for other in lines) > 1,
+            line[:1].isupper(),
+            line.endswith((b".", b"!", b"?")),
+        ]
+
+    chance, bits = random.Random(0), [*"aaB7.!#é    \t\r\n\n", "longer", "a a", "\nSame line.\n"]
+    texts = ["".join(chance.choices(bits, k=chance.choice([0, 1, 3, 80]))).encode() for _ in range(100)]
+    filled = [[line.strip() for line in text.split(b"\n") if line.strip()] for text in texts]
+    features, lengths, n_lines = quality.line_features(texts)
+    assert n_lines.tolist() == list(map(len, filled))
+    assert lengths.tolist() == [len(line) for lines in filled for line in lines]
+    assert features == pytest.approx(np.array([describe(line, lines) for lines in filled for line in lines]))
