@@ -152,12 +152,11 @@ def token_alignment(spark: SparkSession, folder: str, tokenizers: str | None = N
 def piece_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """The number of each document's sentence pieces, with digests of their ids and of the text that they decode to."""
     model = sentence_pieces.PieceModel(tokenizer_file(PIECE_MODEL_FILE, tokenizers))
-    encoded = sentence_pieces.encode_documents(read_table(spark, folder, "documents"), model)
-    return sentence_pieces.decode_documents(encoded, model).select(
+    return sentence_pieces.with_round_trip(read_table(spark, folder, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

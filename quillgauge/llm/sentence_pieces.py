@@ -5,7 +5,7 @@ Nothing is shuffled. A task cuts its texts into words, between any two character
 """
 
 import struct
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from enum import IntEnum
 from io import BytesIO
 from itertools import groupby, pairwise
@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import ColumnOrName, as_column
-from quillgauge.llm.arrays import offsets_of
+from quillgauge.llm.arrays import offsets_of, records
 from quillgauge.llm.backtracking import Backtracker
-from quillgauge.llm.frames import chunks_of_size, per_text, with_fields
+from quillgauge.llm.frames import chunks_of_size, utf8, with_fields
 from quillgauge.llm.vocabularies import Tokens, Vocabulary, as_text
 
 # Field numbers of the model file, a protocol buffer: those of the model, of a piece, of the trainer's settings and
@@ -137,7 +137,7 @@ class PieceModel(Vocabulary):
 
 def encoded(model: PieceModel, text: ColumnOrName = "text") -> Column:
     """The ids of a whole text, without begin or end ids."""
-    return per_text(lambda texts: model.encode(texts).as_lists(), "array<int>", text)
+    return _by_chunk(lambda texts: model.encode(texts.to_pylist()).as_lists(), "array<int>", utf8(text))
 
 
 def decoded(model: PieceModel, ids: ColumnOrName = "ids") -> Column:
@@ -146,12 +146,7 @@ def decoded(model: PieceModel, ids: ColumnOrName = "ids") -> Column:
     def decode(rows: pa.ListArray) -> pa.Array:
         return pc.if_else(rows.is_valid(), pa.array(model.decode(Tokens.from_lists(rows)), pa.string()), None)
 
-    @F.arrow_udf("string")
-    def by_chunk(rows: pa.Array) -> pa.Array:
-        sizes = rows.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([decode(rows[chunk]) for chunk in chunks_of_size(sizes)])
-
-    return by_chunk(as_column(ids))
+    return _by_chunk(decode, "string", as_column(ids), pc.list_value_length)
 
 
 def encode_documents(documents: DataFrame, model: PieceModel, begin: bool = False, end: bool = False) -> DataFrame:
@@ -178,6 +173,30 @@ def decode_documents(rows: DataFrame, model: PieceModel) -> DataFrame:
     return _with_column(rows, "text", decoded(model))
 
 
+def with_round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
+    """Every row with its `ids` and the text `decoded` from them, in place of any columns of these names.
+
+    All cases are as in `encode_documents` and `decode_documents`, but a task needs one Python worker instead of two.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        tokens = model.encode(texts.to_pylist())
+        return records(ids=tokens.as_lists(), decoded=pa.array(model.decode(tokens), pa.string()))
+
+    return with_fields(documents, _by_chunk(there_and_back, "ids array<int>, decoded string", utf8()))
+
+
+def _by_chunk(kernel: Callable, returns: str, values: Column, sizes: Callable = pc.binary_length) -> Column:
+    """A column that a kernel computes chunk by chunk. Each result leaves at once, since ids outweigh their text."""
+
+    @F.arrow_udf(returns)
+    def by_chunk(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (kernel(batch[rows]) for rows in chunks_of_size(sizes(batch).fill_null(0).to_numpy()))
+
+    return by_chunk(values)
+
+
 def _with_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return with_fields(rows, F.struct(value.alias(name)))
 

@@ -103,4 +103,4 @@ def test_the_query_gives_the_librarys_digests_without_a_shuffle(spark, data_fold
     assert sorted(tuples(found)) == sorted(expected)
     found.explain()
     plan = capsys.readouterr().out
-    assert "Exchange" not in plan and plan.count("by_chunk(") == 2
+    assert "Exchange" not in plan and plan.count("by_chunk(") == 1
