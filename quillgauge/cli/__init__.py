@@ -7,12 +7,14 @@ import sys
 from collections.abc import Callable, Sequence
 from typing import Any, Literal, get_args, get_origin
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame
 
 from quillgauge.cli.commands import COMMANDS, OPTION_HELP
 from quillgauge.jobs.outcome import Outcome
 from quillgauge.session import get_session
+from quillgauge.sources.files import failed_file
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -24,6 +26,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     except (ValueError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 2
+    except (Py4JJavaError, PySparkException) as error:
+        if not (file := failed_file(error)):
+            raise
+        print(f"error: {file} is damaged, or has another header than the files beside it", file=sys.stderr)
+        return 2
     return 0
 
 
@@ -70,4 +77,5 @@ def _print(result: Outcome | DataFrame, n_rows: int) -> None:
     if outcome.report:
         print(json.dumps(outcome.report, indent=2, ensure_ascii=False))
     if n_rows:
-        outcome.table.show(n_rows, truncate=80)
+        # Paths often differ only at their ends.
+        outcome.table.show(n_rows, truncate="path" not in outcome.table.columns and 80)

@@ -1,17 +1,25 @@
 """The commands. Each opens its inputs and hands them to a job or an operator."""
 
 from collections.abc import Callable
-from functools import reduce
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quillgauge import plans
-from quillgauge.cli.inputs import read_arrivals, read_dataset, read_delivery, read_lexicon, read_raw_column, read_table
-from quillgauge.jobs import chain, cleaning, exports, incremental, labelling, learning, reports
-from quillgauge.jobs.outcome import Outcome, finished
+from quillgauge.cli.inputs import (
+    read_arrivals,
+    read_dataset,
+    read_delivery,
+    read_lexicon,
+    read_parquet,
+    read_raw_column,
+    read_table,
+)
+from quillgauge.jobs import chain, cleaning, counting, exports, incremental, labelling, learning, reports, syncing
+from quillgauge.jobs.outcome import Outcome
 from quillgauge.operators import authors, catalogue, deliveries, matching, sentiment, words
 from quillgauge.sources.delivery import Delivery
+from quillgauge.sources.files import FileSet
 from quillgauge.sources.schemas import DATASETS
 from quillgauge.sources.storage import save
 from quillgauge.sources.tables import Tables
@@ -36,7 +44,8 @@ OPTION_HELP = {
     "raw_reviews": "reviews as a raw CSV file, or a folder of them, under any names",
     "raw_books": "books as a raw CSV file, or a folder of them, under any names",
     "raw_profiles": "author profiles as a raw CSV file, or a folder of them, under any names",
-    "per_file": "report each file on its own, with the records that cleaning keeps",
+    "per_file": "report each file under its path as given, with the records that cleaning keeps",
+    "reread": "also read the files whose size and time haven't changed",
     "texts": "text file, or folder of them, with one review per line",
     "lists": "folder with the three label lists that classify writes",
     "book_list": "comma-separated list of book authors",
@@ -77,14 +86,14 @@ def clean_files(
     spark: SparkSession, files: str, output: str, dataset: Dataset | None = None, keep_order: bool = False
 ) -> Outcome:
     """Turn raw CSV files into one clean, fully quoted CSV per dataset."""
-    delivery = Delivery.from_folder(spark, files, dataset)
+    delivery = Delivery.read_once(FileSet.at(spark, files), dataset)
     return cleaning.clean_files(delivery, output, [dataset] if dataset else DATASETS, keep_order)
 
 
 @command
 def clean_table(spark: SparkSession, table: str, dataset: Dataset, output: str) -> DataFrame:
     """Clean a Parquet table and store it as quoted CSV."""
-    return cleaning.store_cleaned(spark.read.parquet(table), dataset, output)
+    return cleaning.store_cleaned(read_parquet(spark, table), dataset, output)
 
 
 @command
@@ -112,12 +121,20 @@ def count_records(
     dataset: Dataset | None = None,
     per_file: bool = False,
     no_header: bool = False,
+    output: str | None = None,
 ) -> Outcome:
-    """Count the records, not the lines, of CSV files per dataset or per file."""
-    delivery = reduce(Delivery.union, (Delivery.from_folder(spark, path, dataset) for path in dict.fromkeys(folders)))
-    count = deliveries.file_record_counts if per_file else deliveries.record_counts
-    counts = count(delivery, has_header=not no_header).orderBy("file_name" if per_file else "dataset")
-    return finished("count records", counts, **cleaning.report_left_out(delivery.unread))
+    """Count the records, not the lines, of CSV files per dataset or per file, and optionally store the counts."""
+    count = counting.count_by_file if per_file else counting.count_by_dataset
+    counted = count(FileSet.of(spark, *folders), dataset, has_header=not no_header)
+    counts = save(counted.table, f"{output}/counts") if output else counted.table
+    return Outcome(counts.orderBy("path" if per_file else "dataset"), counted.report)
+
+
+@command
+def sync_files(spark: SparkSession, folders: list[str], output: str, reread: bool = False) -> Outcome:
+    """Store the records that CSV files have gained since the last run, and report on every file."""
+    synced = syncing.sync_files(FileSet.of(spark, *folders), output, reread)
+    return Outcome(synced.table.orderBy("path"), synced.report)
 
 
 @command
@@ -310,10 +327,9 @@ def upsert_books(spark: SparkSession, books: str, output: str, batches: int = 3)
 
 @command
 def merge_delivery(spark: SparkSession, reviews: str, files: str, output: str, lexicon: str | None = None) -> Outcome:
-    """Merge raw review files into stored title counts, each file once."""
-    old, delivery = read_dataset(spark, reviews, "reviews"), Delivery.from_folder(spark, files).stored()
-    titles = incremental.merge_delivered_reviews(old, delivery, output, read_lexicon(spark, lexicon))
-    return finished("merge delivery", titles, **cleaning.report_left_out(delivery.left_out()))
+    """Merge raw review files into stored title counts, each record once."""
+    old, delivery = read_dataset(spark, reviews, "reviews"), Delivery.read_once(FileSet.at(spark, files))
+    return incremental.merge_delivered_reviews(old, delivery, output, read_lexicon(spark, lexicon))
 
 
 @command
@@ -322,9 +338,8 @@ def relabel(
 ) -> Outcome:
     """Update stored author labels with raw review and book files, and show who is new or changed."""
     old = read_dataset(spark, books, "books"), read_dataset(spark, reviews, "reviews")
-    delivery = Delivery.from_folder(spark, files).stored()
-    changes = incremental.relabel_after_delivery(*old, delivery, output, read_lexicon(spark, lexicon))
-    return finished("relabel", changes, **cleaning.report_left_out(delivery.left_out()))
+    delivery = Delivery.read_once(FileSet.at(spark, files))
+    return incremental.relabel_after_delivery(*old, delivery, output, read_lexicon(spark, lexicon))
 
 
 @command

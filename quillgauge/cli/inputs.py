@@ -11,8 +11,10 @@ from quillgauge.jobs.outcome import log
 from quillgauge.operators.ranking import first_n, numbered
 from quillgauge.operators.relational import select_fields
 from quillgauge.sources.delivery import Delivery, cell
-from quillgauge.sources.quoted_csv import read_columns, read_identified
+from quillgauge.sources.files import FileSet
+from quillgauge.sources.quoted_csv import read_columns, read_header
 from quillgauge.sources.schemas import REQUIRED_COLUMNS, header_name
+from quillgauge.sources.storage import Location, literal_reader
 
 
 def read_table(
@@ -21,7 +23,7 @@ def read_table(
     """Columns of a Parquet table, if the path ends in `.parquet`, or else of cleaned CSV; all rows or the first few."""
     ordered = ordered or limit is not None
     if _is_parquet(path):
-        rows = select_fields(spark.read.parquet(path), {"row_id": "row_id", **columns} if ordered else columns, path)
+        rows = select_fields(read_parquet(spark, path), {"row_id": "row_id", **columns} if ordered else columns, path)
     else:
         rows = read_columns(spark, path, columns, ordered)
     return first_n(rows, limit)
@@ -34,15 +36,23 @@ def read_dataset(
     return read_table(spark, path, {name: name for name in (*REQUIRED_COLUMNS[dataset], *more)}, limit, ordered)
 
 
-def read_arrivals(spark: SparkSession, path: str, *columns: str) -> DataFrame:
-    """Columns of Parquet or cleaned CSV, with what lets a stored table recognise each row when it is offered again."""
-    if _is_parquet(path):
-        return read_table(spark, path, {name: name for name in columns}, ordered=True)
-    return read_identified(spark, path, columns)
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """A folder as one table, with its partitions, or a single file of any name."""
+    table = Location(spark, path)
+    if table.exists() and table.is_folder():
+        return literal_reader(spark).parquet(table.absolute())
+    return FileSet.at(spark, path).read("parquet")
+
+
+def read_arrivals(spark: SparkSession, path: str, *columns: str) -> DataFrame | FileSet:
+    """What a stored table can recognise when it is offered again: rows with their `row_id`, or else their files."""
+    if not _is_parquet(path) and "row_id" not in read_header(files := FileSet.at(spark, path)):
+        return files
+    return read_table(spark, path, {name: name for name in columns}, ordered=True)
 
 
 def read_delivery(spark: SparkSession, path: str, dataset: str | None = None) -> Delivery:
-    """The raw files below a path, with a warning about any that aren't taken for CSV."""
+    """The raw files below a path, with a warning about any that aren't read."""
     delivery = Delivery.from_folder(spark, path, dataset)
     if unread := report_left_out(delivery.unread):
         log.warning("Some files of %s are not read: %s", path, unread)

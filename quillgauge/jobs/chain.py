@@ -12,9 +12,10 @@ from quillgauge.jobs.outcome import Outcome, finished, log
 from quillgauge.operators.authors import classify_authors
 from quillgauge.operators.deliveries import header_names, record_outcomes
 from quillgauge.sources.delivery import Delivery
+from quillgauge.sources.files import FileSet
 from quillgauge.sources.quoted_csv import read_columns, read_csv, write_csv
 from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS
-from quillgauge.sources.storage import Location, fingerprint, save
+from quillgauge.sources.storage import Location, literal_reader, save
 
 
 def run_chain(
@@ -26,16 +27,16 @@ def run_chain(
     """
 
     def read() -> Delivery:
-        raw = Delivery.from_folder(spark, source) if isinstance(source, str) else Delivery.from_datasets(spark, source)
-        delivery = raw.stored()
+        delivery = Delivery.from_datasets(files)
         found = {row.dataset for row in delivery.of(*DATASETS).accepted().files.select("dataset").distinct().collect()}
         if lacking := [dataset for dataset in DATASETS if dataset not in found]:
             left_out = report_left_out(delivery.left_out())
             raise ValueError(f"There is no usable file of {' or '.join(lacking)}. {left_out or ''}")
         return delivery
 
-    paths = [source] if isinstance(source, str) else [source[dataset] for dataset in sorted(source)]
-    return run_delivery(spark, read, "".join(fingerprint(spark, path) for path in paths), output, lexicon)
+    paths = [(None, source)] if isinstance(source, str) else sorted(source.items())
+    files = {dataset: FileSet.at(spark, path) for dataset, path in paths}
+    return run_delivery(spark, read, "".join(own.fingerprint() for own in files.values()), output, lexicon)
 
 
 def run_delivery(
@@ -55,7 +56,7 @@ def run_delivery(
         write_csv(record_outcomes(delivery()), f"{output}/outcomes")
 
     def clean(dataset: str) -> None:
-        store_dataset(delivery().accepted(), dataset, headers()[dataset], f"{output}/clean/{dataset}")
+        store_dataset(delivery().accepted(), dataset, headers()[dataset], f"{output}/clean")
 
     def cleaned(dataset: str) -> DataFrame:
         return read_columns(spark, f"{output}/clean/{dataset}", REQUIRED_COLUMNS[dataset])
@@ -68,7 +69,8 @@ def run_delivery(
     }
     ran = run_stages(Location(spark, output) / "progress", inputs + lexicon.digest(), stages)
     summary = read_csv(spark, f"{output}/summary", SUMMARY_SCHEMA)
-    return finished("run chain", summary, stages_run=ran, **report_left_out(spark.read.parquet(f"{output}/left_out")))
+    left_out = literal_reader(spark).parquet(f"{output}/left_out")
+    return finished("run chain", summary, stages_run=ran, **report_left_out(left_out))
 
 
 def run_stages(progress: Location, inputs: str, stages: dict[str, Callable[[], object]]) -> list[str]:

@@ -12,7 +12,10 @@ from quillgauge.operators.cleaning import RULES, clean
 from quillgauge.sources.delivery import Delivery, is_kept
 from quillgauge.sources.quoted_csv import write_csv
 from quillgauge.sources.schemas import DATASETS
-from quillgauge.sources.storage import save
+from quillgauge.sources.storage import Location, replacing, save
+
+# A file that is written under its own header is cut into part files of so many records.
+RECORDS_PER_PIECE = 100_000
 
 
 def store_cleaned(rows: DataFrame, dataset: str, output: str) -> DataFrame:
@@ -26,16 +29,18 @@ def clean_files(
     """Clean raw files into one folder `<output>/<dataset>` each, and report the kept and skipped records.
 
     The files are read and parsed once. Those that fit no dataset are listed in `<output>/left_out` and reported.
+    No column is lost: see `store_dataset`.
+
     `keep_order` sorts the records by file name and number, for later jobs that take the first or the last rows.
     """
     delivery = delivery.stored()
     headers = deliveries.header_names(delivery)
-    reason = deliveries.why_not_cleaned(headers)
+    reason = F.when(~F.col("dataset").isin(*DATASETS), "unassigned")
     left_out = report_left_out(save(delivery.left_out(reason), f"{output}/left_out"))
     fitting = delivery.where(reason.isNull())
     if keep_order:
         fitting = replace(fitting, rows=fitting.rows.orderBy("file_name", "record_no"))
-    counts = {name: store_dataset(fitting, name, headers[name], f"{output}/{name}") for name in datasets}
+    counts = {name: store_dataset(fitting, name, headers[name], output) for name in datasets}
     return finished("clean files", deliveries.clean_records(delivery), **counts, **left_out)
 
 
@@ -45,13 +50,33 @@ def report_left_out(left_out: DataFrame) -> dict:
     return {"n_files_left_out": left_out.count(), "left_out_for": examples} if examples else {}
 
 
-def store_dataset(delivery: Delivery, dataset: str, headers: list[str], path: str) -> dict[str, int]:
-    """Write one dataset's cleaned records under the given header names; return how many were kept and skipped."""
+def store_dataset(delivery: Delivery, dataset: str, headers: list[str], output: str) -> dict[str, int]:
+    """Write one dataset's cleaned records to `<output>/<dataset>`; return how many were kept and skipped.
 
-    def write(records: DataFrame) -> None:
-        write_csv(deliveries.clean_dataset(replace(delivery, rows=records), dataset, headers), path)
+    That folder has the given header names, and the records of all files with a core column. A file that has none, or
+    that repeats a name or has further ones, is written whole to `<output>/own_header/<dataset>/file_id=<id>`, and
+    `<output>/own_header/<dataset>_files` names the ids.
+    """
 
-    return count_while(delivery.of(dataset).records, write, kept=F.count_if(is_kept()), skipped=F.count_if(~is_kept()))
+    def write(records: DataFrame) -> None:
+        write_csv(deliveries.clean_dataset(replace(delivery, rows=records), dataset, headers), f"{output}/{dataset}")
+
+    own = delivery.of(dataset)
+    counts = count_while(own.records, write, kept=F.count_if(is_kept()), skipped=F.count_if(~is_kept()))
+    unusual, path = own.where(deliveries.needs_own_header(headers)), f"{output}/own_header/{dataset}"
+    if (n_unusual := unusual.files.count()) or Location(unusual.files.sparkSession, path).exists():
+        write_csv(unusual.files.select("file_id", "file_name"), f"{path}_files")
+        _write_by_file(deliveries.clean_lines(unusual, dataset), path)
+    return counts | ({"files_under_own_header": n_unusual} if n_unusual else {})
+
+
+def _write_by_file(lines: DataFrame, path: str) -> None:
+    """Write each file's lines in order, in pieces that each start with the header and go to a task of their own."""
+    pieces = lines.withColumn("piece", F.format_string("%08d", F.expr(f"record_no div {RECORDS_PER_PIECE}")))
+    headers = lines.where("record_no = 0").join(pieces.select("file_id", "piece").distinct(), "file_id")
+    headed = pieces.where("record_no > 0").unionByName(headers).repartition("file_id", "piece")
+    in_order = headed.sortWithinPartitions("file_id", "piece", "record_no").drop("record_no")
+    replacing(in_order, path).partitionBy("file_id", "piece").option("maxRecordsPerFile", 0).text(path)
 
 
 def quarantine_bad_records(delivery: Delivery, output: str) -> Outcome:

@@ -9,7 +9,7 @@ from quillgauge.operators.cleaning import clean_reviews
 from quillgauge.operators.matching import common_authors_ignoring_case
 from quillgauge.operators.ranking import first_n, numbered, preview
 from quillgauge.operators.relational import stack
-from quillgauge.sources.storage import checkpoint
+from quillgauge.sources.storage import checkpoint, literal_reader
 from quillgauge.sources.text_files import read_name_list, write_lines, write_name_list
 
 
@@ -18,7 +18,7 @@ def export_review_text(reviews: DataFrame, output: str, limit: int | None = None
     path = f"{output}/texts"
     texts = clean_reviews(first_n(reviews.where(has_text("review_text")), limit).select("review_text"))
     counts = count_while(texts, lambda rows: write_lines(rows, "review_text", path), n_lines=F.count("*"))
-    return finished("export texts", reviews.sparkSession.read.text(path).toDF("line"), path=path, **counts)
+    return finished("export texts", literal_reader(reviews.sparkSession).text(path).toDF("line"), path=path, **counts)
 
 
 def export_name_list(names: DataFrame, output: str) -> Outcome:

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.functions.scores import sentiment_score
+from quillgauge.jobs import arrivals
+from quillgauge.jobs.arrivals import MERGED_VERSIONS
+from quillgauge.jobs.cleaning import report_left_out
 from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.operators.authors import author_scores, label_changes, relabel, with_label
 from quillgauge.operators.catalogue import credit_counts, latest_per_title
 from quillgauge.operators.deliveries import usable_records
 from quillgauge.operators.estimates import merge_word_sketches, vocabulary_growth, yearly_word_sketches
-from quillgauge.operators.ranking import in_ranges, running_totals
 from quillgauge.operators.relational import skew_join, union_all
 from quillgauge.operators.sentiment import title_counts, with_score
 from quillgauge.operators.words import merge_counts, most_frequent, word_counts
 from quillgauge.sources.delivery import Delivery
-from quillgauge.sources.storage import materialize
+from quillgauge.sources.files import FileSet
 from quillgauge.sources.store import Batch, Store, Table, add_up, upsert
 
 WORD_COUNTS = Table("words", "word string, n bigint", merge_counts)
@@ -31,28 +33,31 @@ TITLE_COUNTS = Table(
 CREDITS = Table("credits", "title string, author string, n_credits bigint", add_up("title", "author"))
 AUTHORS = Table("authors", "author string, score double, n_books bigint, label string", upsert("author"))
 YEAR_SKETCHES = Table("years", "review_year int, n_tokens bigint, sketch binary", merge_word_sketches)
-MERGED_FILES = Table("files", "identity bigint, file_name string")
-MERGED_ROWS = Table("rows", "row_key struct<high: bigint, low: bigint>")
 
 _INITIAL_LOAD = "initial"
 
+# Rows with a `row_id`, which are known by it and their content, or cleaned CSV files without one, which may grow.
+Arrivals = DataFrame | FileSet
 
-def merge_word_counts(reviews: DataFrame, output: str, n_batches: int = 3, rule: str = "unicode") -> Outcome:
+
+def merge_word_counts(reviews: Arrivals, output: str, n_batches: int = 3, rule: str = "unicode") -> Outcome:
     """Count, batch by batch, the reviews that aren't yet merged into a stored table; report the top ten words.
 
-    See `_merge_new_rows` for when a row is the same as an earlier one.
+    A file that grew adds only its new reviews. One that changed in another way adds nothing, and is reported.
     """
-    words = _merge_new_rows(reviews, ["review_text"], output, WORD_COUNTS, n_batches, partial(word_counts, rule=rule))
-    top_ten = {row.word: row.n for row in sorted(most_frequent(words).collect())}
-    return finished("merge word counts", words, top=top_ten)
+    merged = _merge(reviews, ["review_text"], output, WORD_COUNTS, n_batches, partial(word_counts, rule=rule))
+    top_ten = {row.word: row.n for row in sorted(most_frequent(merged.table).collect())}
+    return finished("merge word counts", merged.table, top=top_ten, **merged.report)
 
 
-def upsert_books(books: DataFrame, output: str, n_batches: int = 3) -> DataFrame:
+def upsert_books(books: Arrivals, output: str, n_batches: int = 3) -> Outcome:
     """Apply, batch by batch, the new catalogue rows to a stored table of each title's usable row of greatest `row_id`.
 
-    See `_merge_new_rows` for when a row is new, and for the ids of rows that come without.
+    The rows of files are numbered as they arrive. A file that grew applies only its new rows. One that changed in
+    another way applies none, and is reported.
     """
-    return _merge_new_rows(books, ["title", "authors", "categories"], output, LATEST_BOOKS, n_batches, latest_per_title)
+    merged = _merge(books, ["title", "authors", "categories"], output, LATEST_BOOKS, n_batches, latest_per_title)
+    return finished("upsert books", merged.table, **merged.report)
 
 
 def track_vocabulary(spark: SparkSession, batches: Mapping[str, DataFrame], output: str) -> DataFrame:
@@ -65,27 +70,28 @@ def track_vocabulary(spark: SparkSession, batches: Mapping[str, DataFrame], outp
 
 def merge_delivered_reviews(
     reviews: DataFrame, delivery: Delivery, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON
-) -> DataFrame:
+) -> Outcome:
     """Merge delivered review files into stored title counts, and say of each title what deliveries did to it.
 
-    `reviews` is read on the first run only, to fill the table.
+    `reviews` is read on the first run only, to fill the table. A file that grew adds only its new records.
     """
-    store = Store(reviews.sparkSession, output, TITLE_COUNTS, MERGED_FILES)
+    store = Store(reviews.sparkSession, output, TITLE_COUNTS, MERGED_VERSIONS)
     store.apply(_INITIAL_LOAD, lambda batch: batch.add(TITLE_COUNTS, title_counts(reviews, lexicon)))
-    _apply_new_files(store, delivery.of("reviews"), lambda batch, files: _add_reviews(batch, files, lexicon))
+    left_out = _deliver(store, delivery, ["reviews"], partial(_add_reviews, lexicon=lexicon))
     delivered = F.col("n_delivered")
     change = F.when(delivered == F.col("n_reviews"), "inserted").when(delivered > 0, "updated").otherwise("unchanged")
-    return store.read(TITLE_COUNTS).withColumns({"score": sentiment_score(), "change": change}).drop("n_delivered")
+    titles = store.read(TITLE_COUNTS).withColumns({"score": sentiment_score(), "change": change}).drop("n_delivered")
+    return finished("merge delivery", titles, **left_out)
 
 
 def author_store(spark: SparkSession, path: str) -> Store:
     """The tables that `relabel_after_delivery` keeps; `authors` has the current labels."""
-    return Store(spark, path, TITLE_COUNTS, CREDITS, AUTHORS, MERGED_FILES)
+    return Store(spark, path, TITLE_COUNTS, CREDITS, AUTHORS, MERGED_VERSIONS)
 
 
 def relabel_after_delivery(
     books: DataFrame, reviews: DataFrame, delivery: Delivery, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON
-) -> DataFrame:
+) -> Outcome:
     """Update stored author labels with delivered reviews and books; return whom the last delivery added or relabelled.
 
     `books` and `reviews` are read on the first run only. A delivery rescores just the authors it reaches.
@@ -105,9 +111,9 @@ def relabel_after_delivery(
 
     store = author_store(reviews.sparkSession, output)
     store.apply(_INITIAL_LOAD, load)
-    _apply_new_files(store, delivery.of("reviews", "books"), deliver)
-    old = store.read(AUTHORS, n_batches=max(len(store.applied()) - 1, 1))
-    return label_changes(old, store.read(AUTHORS))
+    left_out = _deliver(store, delivery, ["reviews", "books"], deliver)
+    n_before_last = max((n for n, name in enumerate(store.applied()) if name.startswith("delivery")), default=1)
+    return finished("relabel", label_changes(store.read(AUTHORS, n_before_last), store.read(AUTHORS)), **left_out)
 
 
 def _add_reviews(batch: Batch, files: Delivery, lexicon: AnyLexicon) -> DataFrame:
@@ -115,55 +121,29 @@ def _add_reviews(batch: Batch, files: Delivery, lexicon: AnyLexicon) -> DataFram
     return batch.add(TITLE_COUNTS, counts.withColumn("n_delivered", F.col("n_reviews")))
 
 
-def _merge_new_rows(
-    rows: DataFrame,
+def _deliver(store: Store, delivery: Delivery, datasets: list[str], write: Callable[[Batch, Delivery], object]) -> dict:
+    """Apply what is new in the files of some datasets, and report the files that were left out."""
+    changed = arrivals.apply_delivery(store, delivery.of(*datasets), write)
+    return report_left_out(union_all([changed, delivery.left_out()]))
+
+
+def _merge(
+    offered: Arrivals,
     content: list[str],
     output: str,
     table: Table,
     n_batches: int,
     summarize: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Add the summaries of the rows that aren't recorded as merged, and record them in the same batches.
-
-    A row is known by its `content` and `row_id`. Rows without an id need a `file_name`, that file's `identity` and a
-    `record_no` instead. They are numbered on from the rows merged so far, so a later delivery has greater ids.
-    """
-    store = Store(rows.sparkSession, output, table, MERGED_ROWS)
+) -> Outcome:
+    """Add the summaries of the new rows to a stored table, and report the files that were left out."""
 
     def add(batch: Batch, part: DataFrame) -> None:
         batch.add(table, summarize(part))
-        batch.add(MERGED_ROWS, part.select("row_key"))
-
-    origin = ["row_id"] if "row_id" in rows.columns else ["file_name", "identity", "record_no"]
-    halves = (F.xxhash64(F.lit(half), *origin, *content).alias(half) for half in ("high", "low"))
-    keyed, merged = rows.select(*origin, *content, F.struct(*halves).alias("row_key")), store.read(MERGED_ROWS)
-    # Once stored, the keys seen before have a known size. If they are few, no text is shuffled.
-    new = keyed.join(materialize(keyed.select("row_key").join(merged, "row_key", "left_semi")), "row_key", "left_anti")
-    if "row_id" not in origin:
-        new = _numbered_on(new, merged.count())
-    for part in in_ranges(new, F.col("row_id"), n_batches).values():
-        store.apply(f"rows-{len(store.applied())}", add, part)
-    return store.read(table)
-
-
-def _numbered_on(rows: DataFrame, last_id: int) -> DataFrame:
-    """Add a `row_id` after `last_id`, file by file. Of each file, the rows must be all from some record on."""
-    filed = rows.withColumn("file", F.struct("file_name", "identity"))
-    files = filed.groupBy("file").agg(F.count("*").alias("n"), F.max("record_no").alias("last"))
-    shift = last_id + F.col("total") - F.col("last")
-    shifts = materialize(running_totals(files, "file", "n").select("file", shift.alias("shift")))
-    return filed.join(shifts, "file").withColumn("row_id", F.col("record_no") + F.col("shift"))
-
-
-def _apply_new_files(store: Store, delivery: Delivery, write: Callable[[Batch, Delivery], object]) -> None:
-    """Apply one file for each identity that isn't recorded as merged, and record those in the same batch."""
-
-    def write_and_record(batch: Batch) -> None:
-        batch.add(MERGED_FILES, new.select("identity", "file_name"))
-        write(batch, delivery.without(offered.join(new, "file_id", "left_anti")))
-
-    offered = materialize(delivery.files.select("file_id", "file_name").join(delivery.identify(), "file_id"))
-    firsts = offered.groupBy("identity").agg(F.min(F.struct("file_name", "file_id")).alias("file"))
-    new = materialize(firsts.join(store.read(MERGED_FILES), "identity", "left_anti").select("identity", "file.*"))
-    if not new.isEmpty():
-        store.apply(f"delivery-{len(store.applied())}", write_and_record)
+
+    spark = offered.spark if isinstance(offered, FileSet) else offered.sparkSession
+    store = Store(spark, output, table, arrivals.MERGED_ROWS, MERGED_VERSIONS, arrivals.ID_RANGES)
+    if isinstance(offered, FileSet):
+        left_out = report_left_out(arrivals.apply_new_records(store, offered, content, n_batches, add))
+        return Outcome(store.read(table), left_out)
+    arrivals.apply_new_rows(store, offered, content, n_batches, add)
+    return Outcome(store.read(table))

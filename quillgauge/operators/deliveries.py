@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quillgauge.functions.basics import literal_array
 from quillgauge.functions.lists import list_names
-from quillgauge.functions.text import has_text, to_number, to_whole_number
+from quillgauge.functions.text import has_text, tidy, to_number, to_whole_number
 from quillgauge.operators.cleaning import RULES, clean
 from quillgauge.operators.relational import skew_join
 from quillgauge.sources.delivery import (
@@ -17,6 +17,7 @@ from quillgauge.sources.delivery import (
     is_kept,
     is_record,
     missing_columns,
+    padded_fields,
     position_of,
     required_columns,
 )
@@ -25,7 +26,7 @@ from quillgauge.sources.storage import materialize
 
 # The columns of the three datasets that cleaning rules or analyses refer to.
 CORE_COLUMNS = ("title", "review_score", "review_text", "authors", "categories", "author_name", "about")
-# The cleaned datasets have room for so many columns together. A file with further ones is set aside.
+# The datasets' shared headers have room for so many names. A file with further ones is also written under its own.
 MAX_COLUMNS = 2_000
 
 
@@ -42,15 +43,19 @@ def usable_records(delivery: Delivery, dataset: str) -> DataFrame:
 def header_names(delivery: Delivery) -> dict[str, list[str]]:
     """For each known dataset, the names in its files' headers in their usual order, and the required ones.
 
-    If there isn't room for all, the names of usable files and then the commonest ones come first.
+    If there isn't room for all, the core names, those of usable files and then the commonest ones come first. A file
+    that couldn't fit by itself adds only its core names, rather than widen every other file's records.
     """
-    headed = delivery.of(*DATASETS).files.where(_has_header())
+    headed = delivery.of(*DATASETS).files.where(has_core_column())
     is_usable = (F.size(missing_columns()) == 0).alias("is_usable")
-    positions = headed.select("dataset", is_usable, F.posexplode("header").alias("position", "name"))
+    is_core = F.array_contains(_core_names(), F.col("name"))
+    positions = headed.select("dataset", "header", is_usable, F.posexplode("header").alias("position", "name"))
+    positions = positions.where(is_core | (F.size("header") <= MAX_COLUMNS))
     counted = positions.groupBy("dataset", "name").agg(
         F.avg("position").alias("position"), F.count_if("is_usable").alias("n_usable"), F.count("*").alias("n")
     )
-    found = counted.orderBy(F.desc("n_usable"), F.desc("n"), "position", "dataset", "name").take(MAX_COLUMNS)
+    order = [is_core.desc(), F.desc("n_usable"), F.desc("n"), "position", "dataset", "name"]
+    found = counted.orderBy(*order).take(MAX_COLUMNS)
     names: dict[str, list[str]] = {dataset: [] for dataset in REQUIRED_COLUMNS}
     for row in sorted(found, key=lambda row: (row.position, row.name)):
         names[row.dataset].append(row.name)
@@ -60,23 +65,48 @@ def header_names(delivery: Delivery) -> dict[str, list[str]]:
     }
 
 
-def why_not_cleaned(headers: dict[str, list[str]]) -> Column:
-    """Why a file's records have no place in the cleaned datasets with these `header_names`; null if they have."""
-    own_headers = F.coalesce(*(F.when(F.col("dataset") == name, literal_array(own)) for name, own in headers.items()))
-    return (
-        F.when(~F.col("dataset").isin(*headers), "unassigned")
-        .when((F.size("header") > 0) & ~_has_header(), "no_header")
-        .when(F.size(F.array_except("header", own_headers)) > 0, "too_many_columns")
-    )
+def has_core_column() -> Column:
+    """Whether a file's first record names any of the core columns."""
+    return F.arrays_overlap("header", _core_names())
+
+
+def needs_own_header(headers: list[str]) -> Column:
+    """Whether a file has a column for which `clean_dataset` has no place under these header names."""
+    n_placed = F.when(has_core_column(), F.size(F.array_intersect("header", literal_array(headers)))).otherwise(0)
+    return n_placed < F.size("header")
 
 
 def clean_dataset(delivery: Delivery, dataset: str, headers: list[str]) -> DataFrame:
-    """The kept records of one dataset, cleaned, with one column for each of the header names."""
+    """The kept records of one dataset's files with a core column, cleaned, with a column for each header name."""
     columns = _distinct_in_any_case(headers)
-    cells = delivery.of(dataset).kept_records().select(*(cell(name).alias(columns[name]) for name in headers))
+    records = delivery.of(dataset).kept_records().where(has_core_column())
+    cells = records.select(*(cell(name).alias(columns[name]) for name in headers))
     return clean(cells, {header_name(column): rule for column, rule in RULES[dataset].items()})
 
 
+def clean_lines(delivery: Delivery, dataset: str) -> DataFrame:
+    """Each file of a dataset as cleaned, fully quoted CSV of any width: `file_id`, `record_no` and `line`.
+
+    The header is line 0.
+    """
+
+    def cleaned(value: Column, position: Column) -> Column:
+        result = tidy(value)
+        for column in rules:
+            result = F.when(position == position_of(header_name(column)), F.col(column)).otherwise(result)
+        return result
+
+    def in_quotes(value: Column) -> Column:
+        return F.concat_ws("", F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+
+    rules, rows = RULES[dataset], delivery.of(dataset).rows.where(~is_record() | is_kept())
+    rows = rows.withColumns({column: cell(header_name(column)) for column in rules})
+    rows = rows.withColumns({column: rule(column).cast("string") for column, rule in rules.items()})
+    names = F.transform("header", lambda name: F.regexp_replace(name, r"[\r\n]+", " "))
+    values = F.when(is_record(), F.transform(padded_fields(), cleaned)).otherwise(names)
+    return rows.select("file_id", "record_no", F.array_join(F.transform(values, in_quotes), ",").alias("line"))
+
+
 def check_files(delivery: Delivery) -> DataFrame:
     """Per file: its encoding, where its required columns stand, which are missing, and whether it is usable."""
     return delivery.files.select(
@@ -190,9 +220,8 @@ def _is_counted(has_header: bool) -> Column:
     return is_record() if has_header else F.size("header") > 0
 
 
-def _has_header() -> Column:
-    """Whether a file's first record names any of the core columns."""
-    return F.arrays_overlap("header", literal_array(map(header_name, CORE_COLUMNS)))
+def _core_names() -> Column:
+    return literal_array(map(header_name, CORE_COLUMNS))
 
 
 def _distinct_in_any_case(headers: list[str]) -> dict[str, str]:

@@ -6,9 +6,10 @@ from quillgauge.jobs import chain, cleaning, reports
 from quillgauge.jobs.outcome import Outcome
 from quillgauge.operators import deliveries, relational
 from quillgauge.sources.delivery import cell, padded_fields
+from quillgauge.sources.files import FileSet
 from quillgauge.sources.quoted_csv import read_csv
 from quillgauge.sources.schemas import REQUIRED_COLUMNS, header_name
-from quillgauge.sources.storage import fingerprint, scratch_folder
+from quillgauge.sources.storage import scratch_folder
 from quillgauge.sources.tables import Tables
 
 
@@ -85,5 +86,5 @@ def drop_header_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _run_chain(tables: Tables, output: str) -> Outcome:
-    inputs = fingerprint(tables.spark, tables.path("csv_files"))
+    inputs = FileSet.at(tables.spark, tables.path("csv_files")).fingerprint()
     return chain.run_delivery(tables.spark, tables.delivery.stored, inputs, output, tables.lexicon)

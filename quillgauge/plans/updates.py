@@ -18,7 +18,7 @@ MERGE_WORD_COUNTS_SQL = sql.word_counts("unicode")
 
 def latest_book_per_title(spark: SparkSession, folder: str) -> DataFrame:
     """The stored catalogue after all rows have been upserted: the last usable row of each title."""
-    return incremental.upsert_books(Tables(spark, folder).books, scratch_folder(spark, "books"))
+    return incremental.upsert_books(Tables(spark, folder).books, scratch_folder(spark, "books")).table
 
 
 LATEST_BOOK_PER_TITLE_SQL = sql.statement("SELECT * FROM latest_books")
@@ -27,10 +27,11 @@ LATEST_BOOK_PER_TITLE_SQL = sql.statement("SELECT * FROM latest_books")
 def merge_delivered_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The stored title counts after the delivered review files have been merged into them."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "titles")
-    return incremental.merge_delivered_reviews(tables.reviews, tables.delivery, output, tables.lexicon)
+    return incremental.merge_delivered_reviews(tables.reviews, tables.delivery, output, tables.lexicon).table
 
 
 def relabel_after_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The authors whom the delivered review and book files add or relabel."""
     tables, output = Tables(spark, folder), scratch_folder(spark, "authors")
-    return incremental.relabel_after_delivery(tables.books, tables.reviews, tables.delivery, output, tables.lexicon)
+    outcome = incremental.relabel_after_delivery(tables.books, tables.reviews, tables.delivery, output, tables.lexicon)
+    return outcome.table

@@ -6,7 +6,8 @@ otherwise; a faulty record never changes that decision and never fails the file.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import cache, reduce
 
@@ -14,19 +15,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.functions import csv_text
-from quillgauge.functions.basics import once
+from quillgauge.functions.basics import ColumnOrName, as_column, once
 from quillgauge.operators.relational import MissingColumnsError, union_all
 from quillgauge.sources import large_csv
-from quillgauge.sources.files import SIZE, URI, FileSet, file_identities, with_place
+from quillgauge.sources.files import COMPRESSED, LOCATION, SIZE, FileSet, is_compressed, with_place
 from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS, header_name
-from quillgauge.sources.storage import Location, materialize
+from quillgauge.sources.storage import materialize
 
 # A file up to this size is read in one piece; a larger one is read by many tasks, as `large_csv` describes.
 # Both ways give the same files and records.
 WHOLE_FILE_BYTES = 4 * 2**20
 
 _FILE_COLUMNS = ("file_id", "dataset", "file_name")
-_COMPRESSED = r"\.(?:gz|bz2|deflate|zst)"
+_CSV_NAME = re.compile(rf"\.(?i:csv)(?:{COMPRESSED})?\Z")
 
 
 @dataclass(frozen=True)
@@ -36,14 +37,16 @@ class Delivery:
     `files` has one row per file. `rows` has one per file too, with `record_no` 0, and then one for each record
     after the header, with the unparsed `record` and its `fields`. So a job that needs both reads the bytes once.
 
-    `unread` lists, with that `reason`, the files that weren't taken for CSV. `identify` gives each `file_id` an
-    `identity`, which the file keeps when it is delivered again.
+    A file also says whether it `ends_line`. `unread` lists, with the `reason`, the files that weren't taken for CSV
+    or couldn't be read. `origins` gives the `file_id` of each file, read or not, its lasting `location`, its `path` as
+    given, its `size`, its time `modified`, and the `kin` that it shares with its copies.
     """
 
     files: DataFrame
     rows: DataFrame
     unread: DataFrame
-    identify: Callable[[], DataFrame]
+    origins: DataFrame
+    is_stored: bool = False
 
     @classmethod
     def from_table(cls, csv_files: DataFrame) -> Delivery:
@@ -51,21 +54,27 @@ class Delivery:
         decoded = _decoded(csv_files)
         numbered = F.posexplode_outer(csv_text.records("text")).alias("record_no", "record")
         rows = decoded.select("*", numbered).drop("text").fillna({"record_no": 0})
-        identities = csv_files.select("file_id", F.col("file_id").alias("identity"))
+        lasting = ["string(file_id) AS location", "string(file_id) AS kin", "file_name AS path"]
+        origins = csv_files.selectExpr(*_FILE_COLUMNS, *lasting, "0L AS size", "0L AS modified")
         unread = csv_files.select(*_FILE_COLUMNS, F.lit("").alias("reason")).limit(0)
-        return cls(decoded.drop("text"), _parsed(rows), unread, lambda: identities)
+        return cls(decoded.drop("text"), _parsed(rows), unread, origins)
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, path: str, dataset: str | None = None, whole_file_bytes: int = WHOLE_FILE_BYTES
     ) -> Delivery:
-        """Read one CSV file, or those below a folder."""
-        return cls.from_files(FileSet(Location(spark, path)), dataset, whole_file_bytes)
+        """Read one CSV file, or those below a folder. The path is taken literally, and must exist."""
+        return cls.from_files(FileSet.at(spark, path), dataset, whole_file_bytes)
 
     @classmethod
-    def from_datasets(cls, spark: SparkSession, paths: Mapping[str, str]) -> Delivery:
-        """Read one file or folder for each dataset, whatever the files are called."""
-        return reduce(cls.union, (cls.from_folder(spark, path, dataset) for dataset, path in paths.items()))
+    def from_datasets(cls, files: Mapping[str | None, FileSet]) -> Delivery:
+        """`read_once` for the files of each dataset, whatever they are called."""
+        return reduce(cls.union, (cls.read_once(own, dataset) for dataset, own in files.items()))
+
+    @classmethod
+    def read_once(cls, files: FileSet, dataset: str | None = None) -> Delivery:
+        """`from_files` and `stored` at once, so that every file which fails to be read ends up among the `unread`."""
+        return files.despite_faults(lambda readable: cls.from_files(readable, dataset).stored())
 
     @classmethod
     def from_files(
@@ -74,30 +83,37 @@ class Delivery:
         """Read files that may be compressed.
 
         A file that is named itself, or whose `dataset` is given, is read whatever it is called. Of a mixed folder,
-        only the `*.csv` files are, in any case, and `describe_files` guesses their datasets.
+        only the `*.csv` files are, in any case, and `describe_files` guesses their datasets. Small files are opened
+        only when the tables are used; if one fails then, Spark stops and names it.
         """
+        mixed = (file for file in files.readable if dataset is None and file.is_in_folder)
+        files = files.set_aside({file.location for file in mixed if not _CSV_NAME.search(file.name)}, "not_csv")
+        return files.despite_faults(lambda readable: cls._from_readable(readable, dataset, whole_file_bytes))
 
-        def is_csv(uri: str) -> Column:
-            is_mixed = dataset is None and files.root.is_folder()
-            return F.col(uri).rlike(rf"\.(?i:csv)(?:{_COMPRESSED})?\z") if is_mixed else F.lit(True)
-
-        described, listing = describe_files(URI, files, dataset), files.whole()
-        is_large = (F.col(SIZE) > whole_file_bytes) | F.col(URI).rlike(rf"{_COMPRESSED}\z")
+    @classmethod
+    def _from_readable(cls, files: FileSet, dataset: str | None, whole_file_bytes: int) -> Delivery:
+        bases = {file.base for file in files.files}
+        name = F.substr(LOCATION, F.lit(len(bases.pop()) + 1 if len(bases) == 1 else 1))
+        described, listed = describe_files(F.col(LOCATION), name, dataset), list_origins(files, dataset)
+        is_large = (F.col(SIZE) > whole_file_bytes) | F.col(LOCATION).rlike(rf"{COMPRESSED}\z")
         content = F.col("content").alias("file_bytes")
-        small = cls.from_table(listing.where(is_csv(URI) & ~is_large).select(*described, content))
-        nothing = {"encoding": F.lit(csv_text.UTF_8), "header": F.array()}
-        other_files = files.empty().select(*describe_files("uri", files, dataset)).withColumns(nothing)
-        rows = small.rows
-        if not listing.where(is_csv(URI) & is_large).select("path").isEmpty():
-            lines = with_place(files.lines().where(is_csv(URI) & is_large))
-            lines = lines.select(*described, "_split", "_position", "value")
-            large_files, records = large_csv.read_lines(lines.toDF(*_FILE_COLUMNS, "split", "position", "line"))
-            other_files, rows = other_files.unionByName(large_files), rows.unionByName(_parsed(records))
+        small = cls.from_table(files.scan("binaryFile").where(~is_large).select(*described, content))
+
+        # Spark scans no file without a byte, and a compressed file may hold no line.
+        is_unscanned = ~F.col("size").between(1, whole_file_bytes) | F.col("location").rlike(rf"{COMPRESSED}\z")
+        nothing = {"encoding": F.lit(csv_text.UTF_8), "ends_line": F.lit(True), "header": F.array()}
+        others = listed.where(F.col("problem").isNull() & is_unscanned).select(*_FILE_COLUMNS).withColumns(nothing)
+        rows = [small.rows]
+        if any(file.size > whole_file_bytes or is_compressed(file.name) for file in files.readable):
+            lines = with_place(files.lines().where(is_large)).select(*described, SIZE, "_split", "_position", "value")
+            large, records = large_csv.read_lines(lines.toDF(*_FILE_COLUMNS, "size", "split", "position", "line"))
+            others = others.join(large, "file_id", "left_anti").unionByName(large)
+            rows.append(_parsed(records))
         return cls(
-            small.files.unionByName(other_files),
-            union_all([rows, other_files.withColumn("record_no", F.lit(0))]),
-            listing.where(~is_csv(URI)).select(*described, F.lit("not_csv").alias("reason")),
-            lambda: file_identities(files).select(describe_files("uri", files, dataset)[0], "identity"),
+            small.files.unionByName(others),
+            union_all([*rows, others.withColumn("record_no", F.lit(0))]),
+            listed.where("problem IS NOT NULL").select(*_FILE_COLUMNS, F.col("problem").alias("reason")),
+            listed.select(*small.origins.columns),
         )
 
     @property
@@ -105,14 +121,22 @@ class Delivery:
         """One row per record after a header, numbered from 1."""
         return self.rows.where(is_record())
 
+    def hashed_records(self) -> DataFrame:
+        """The `file_id`, `record_no` and `hash` of every record."""
+        return self.records.select("file_id", "record_no", record_hash().alias("hash"))
+
     def stored(self) -> Delivery:
         """The same delivery, read and parsed once for all later uses."""
+        if self.is_stored:
+            return self
         rows = materialize(self.rows)
-        return replace(self, files=materialize(rows.where(~is_record()).select(*self.files.columns)), rows=rows)
+        files = materialize(rows.where(~is_record()).select(*self.files.columns))
+        return replace(self, files=files, rows=rows, is_stored=True)
 
     def union(self, other: Delivery) -> Delivery:
-        tables = (getattr(self, name).unionByName(getattr(other, name)) for name in ("files", "rows", "unread"))
-        return Delivery(*tables, lambda: self.identify().union(other.identify()))
+        names = ("files", "rows", "unread", "origins")
+        tables = (getattr(self, name).unionByName(getattr(other, name)) for name in names)
+        return Delivery(*tables, self.is_stored and other.is_stored)
 
     def where(self, condition: Column) -> Delivery:
         """The files that meet a condition on the columns which both tables have."""
@@ -121,12 +145,6 @@ class Delivery:
     def of(self, *datasets: str) -> Delivery:
         return self.where(F.col("dataset").isin(*datasets))
 
-    def without(self, files: DataFrame) -> Delivery:
-        """The files whose `file_id` isn't in the given table. If Spark finds that small, no record is shuffled."""
-        ids = materialize(files.select("file_id"))
-        files, rows = (table.join(ids, "file_id", "left_anti") for table in (self.files, self.rows))
-        return replace(self, files=files, rows=rows)
-
     def accepted(self) -> Delivery:
         """The files whose header has all the columns that their dataset requires."""
         return self.where(F.size(missing_columns()) == 0)
@@ -161,21 +179,42 @@ class Delivery:
         return self.kept_records().select("file_id", "record_no", "dataset", *cells)
 
 
-def describe_files(uri: str, files: FileSet, dataset: str | None) -> list[Column]:
-    """`file_id`, `dataset` and `file_name` from the column with the `uri` of one of the files.
+def list_origins(files: FileSet, dataset: str | None) -> DataFrame:
+    """The listing with the columns of `describe_files`. A file's `kin` is its own name, in whichever folder."""
+    described = describe_files(F.col("location"), F.col("name"), dataset)
+    return files.table().select("*", *described, F.substring_index("name", "/", -1).alias("kin"))
+
 
-    The name is the path below the root, and the id tells the file from all others of a delivery. Unless given, the
-    dataset is the first of reviews, books and profiles in that name, or else in that of the root, in any case.
+def describe_files(location: Column, name: Column, dataset: str | None) -> list[Column]:
+    """`file_id`, `dataset` and `file_name` from a file's location and its name below the path that was listed.
+
+    The id tells the file from all others of a delivery. Unless given, the dataset is the first of reviews, books and
+    profiles in that name, or else in that of the folder above, in any case.
     """
-    with_folder = F.lower(F.concat_ws(" ", files.name(uri), F.lit(files.folder().rpartition("/")[2])))
-    guess = F.coalesce(F.regexp_substr(with_folder, F.lit("|".join(DATASETS))), F.lit("other"))
+    folder = F.substring_index(F.left(location, F.length(location) - F.length(name) - 1), "/", -1)
+    found = F.regexp_substr(F.lower(F.concat_ws(" ", name, folder)), F.lit("|".join(DATASETS)))
     return [
-        F.xxhash64(uri, F.lit(dataset or "")).alias("file_id"),
-        (F.lit(dataset) if dataset else guess).alias("dataset"),
-        files.name(uri).alias("file_name"),
+        F.xxhash64(location, F.lit(dataset or "")).alias("file_id"),
+        (F.lit(dataset) if dataset else F.coalesce(found, F.lit("other"))).alias("dataset"),
+        name.alias("file_name"),
     ]
 
 
+def raw_bytes(text: ColumnOrName) -> Column:
+    """The bytes that a part of a file was decoded from."""
+    is_utf8 = F.col("encoding") == csv_text.UTF_8
+    return F.when(is_utf8, as_column(text).cast("binary")).otherwise(F.encode(text, "ISO-8859-1"))
+
+
+def record_hash() -> Column:
+    """A hash of a record's bytes, and for the first record of the header too.
+
+    It stays the same if later bytes turn the file into Latin-1, where a byte-order mark becomes part of a name.
+    """
+    names = F.regexp_replace(F.array_join("header", ","), r'\A\xEF\xBB\xBF|"', "")
+    return F.xxhash64(raw_bytes("record"), F.when(F.col("record_no") == 1, raw_bytes(names)))
+
+
 def position_of(name: Column | str) -> Column:
     """The first position from 0 of an exact header name, or -1."""
     return (F.array_position("header", name) - 1).cast("int")
@@ -239,7 +278,8 @@ def _decoded(csv_files: DataFrame) -> DataFrame:
     """Each file with its `encoding`, its `text` and its `header`, which is empty if it has no record."""
     encoded = csv_files.withColumn("encoding", csv_text.encoding_name(csv_text.is_utf8("file_bytes")))
     decoded = encoded.select(*_FILE_COLUMNS, "encoding", csv_text.decode_file("file_bytes", "encoding").alias("text"))
-    return decoded.withColumn("header", once(csv_text.header("text")))
+    ended = decoded.withColumn("ends_line", F.col("text").endswith("\n"))
+    return ended.withColumn("header", once(csv_text.header("text")))
 
 
 def _parsed(rows: DataFrame) -> DataFrame:

@@ -1,82 +1,235 @@
-"""The files below a path: listing them, numbering their lines, and telling whether two are the same."""
+"""Reading exactly the files of a literal listing with Spark's own readers, on any Hadoop file system.
+
+Spark refuses to scan a file whose name starts with `_` or `.`, even if it is named. Such a file is mounted under a
+plain name in a Hadoop view file system that exists only in the reader's options. So nothing is copied or renamed, and
+the file is split over tasks like any other.
+"""
 
 from __future__ import annotations
 
+import hashlib
 import re
-from dataclasses import dataclass
-from urllib.parse import unquote
-
-from pyspark.sql import Column, DataFrame, Window
+import uuid
+from collections.abc import Callable, Collection, Iterator
+from dataclasses import dataclass, replace
+from functools import reduce
+from itertools import batched
+from urllib.parse import quote, unquote
+
+import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quillgauge.sources.listing import LOCAL, MISSING, UNREADABLE, File, list_files
+from quillgauge.sources.storage import Location, literal_reader, materialize
 
-from quillgauge.sources.storage import Location, materialize
+LOCATION, SIZE = "_metadata.file_path", "_metadata.file_size"
+COMPRESSED = r"\.(?:gz|bz2|deflate|zst)"
 
-URI, SIZE = "_metadata.file_path", "_metadata.file_size"
+_LISTING_TYPES = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.string()]
+_HIDDEN = re.compile(r"(?:\A|/)[_.]|\._COPYING_\Z")
+_VIEW, _MOUNTS_PER_VIEW = "viewfs://quillgauge-", 2000
+# Hadoop's local checksums can't be named for a file with a colon, and go stale when a file grows.
+_WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+_NOT_FOUND = re.compile(r"\[PATH_NOT_FOUND\]|FileNotFoundException")
+_FAILED_READ = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while reading file (\S+)\.\s")
 
 
 @dataclass(frozen=True)
 class FileSet:
-    """One file, all files below a folder, or those of them that have the `chosen` URIs."""
-
-    root: Location
-    chosen: tuple[str, ...] = ()
-
-    def whole(self) -> DataFrame:
-        """A row per file that isn't empty. No bytes are read unless `content` is selected."""
-        return self._load("binaryFile")
-
-    def lines(self) -> DataFrame:
-        """The undecoded lines of all files, of compressed ones too."""
-        return self._load("text", lineSep="\n")
-
-    def empty(self) -> DataFrame:
-        """The `uri` of each file without a single byte. Spark lists those but never scans them."""
-        spark, scan = self.root.spark, self.whole()
-        # The listing goes from Spark's own file index to a table without passing through Python.
-        uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toList()
-        listed = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-        # Scans leave out an empty authority, as in file:/data.
-        uri = F.regexp_replace("value", r"\A([^/]*)///", "$1/").alias("uri")
-        return DataFrame(listed.toDF(), spark).select(uri).subtract(scan.select(URI))
-
-    def name(self, uri: str) -> Column:
-        """The path below the root of the file with the URI in this column."""
-        depth = len(re.findall("/+", self.folder())) + 1
-        escaped = F.regexp_replace(uri, rf"\A(?:[^/]*+/++){{{depth}}}", "")
-        return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-
-    def folder(self) -> str:
-        uri = self.root.uri()
-        return uri.rstrip("/") if self.root.is_folder() else uri.rpartition("/")[0]
-
-    def _load(self, kind: str, **options: str) -> DataFrame:
-        literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in self.chosen]
-        reader = self.root.spark.read.format(kind).options(recursiveFileLookup=True, **options)
-        return reader.load(literal_paths or self.root.path)
+    """Listed `files`. If they are all that Spark finds in one `folder`, Spark is given that instead of each file."""
+
+    spark: SparkSession
+    files: tuple[File, ...]
+    folder: str | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, *paths: str) -> FileSet:
+        """The files at or below the paths, each once, under the first path that leads to it."""
+        found: dict[str, File] = {}
+        for file in (file for path in paths for file in list_files(Location(spark, path))):
+            first = found.setdefault(file.location, file)
+            if not file.is_in_folder:
+                found[file.location] = first._replace(is_in_folder=False)
+        files = tuple(sorted(found.values()))
+        is_plain = all(file.is_in_folder and not file.problem and not is_hidden(file.name) for file in files)
+        return cls(spark, files, files[0].base if files and is_plain and len(paths) == 1 else None)
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str) -> FileSet:
+        """The files of one path, which must exist."""
+        files = cls.of(spark, path)
+        if any(file.problem == MISSING for file in files.files):
+            raise ValueError(f"Path does not exist: {path}")
+        return files
+
+    @property
+    def readable(self) -> list[File]:
+        return [file for file in self.files if not file.problem]
+
+    def where(self, is_wanted: Callable[[File], object]) -> FileSet:
+        return self._with(tuple(filter(is_wanted, self.files)))
+
+    def set_aside(self, locations: Collection[str], problem: str) -> FileSet:
+        """The same files, of which these are no longer read."""
+        marked = (file._replace(problem=problem) if file.location in locations else file for file in self.files)
+        return self._with(tuple(marked))
+
+    def unseen(self, seen: DataFrame) -> FileSet:
+        """The files whose `location`, `size` and time `modified` aren't a row of a table, or that have a problem."""
+        rest = self.table().join(seen, ["location", "size", "modified"], "left_anti")
+        locations = set(rest.select("location").toArrow()["location"].to_pylist())
+        return self.where(lambda file: file.location in locations or file.problem)
+
+    def in_batches(self, max_bytes: int) -> Iterator[FileSet]:
+        """Runs of files with at most so many bytes together. A larger file is a run of its own."""
+        run, n_bytes = [], 0
+        for file in self.files:
+            if run and n_bytes + file.size > max_bytes:
+                yield self._with(tuple(run))
+                run, n_bytes = [], 0
+            run.append(file)
+            n_bytes += file.size
+        if run:
+            yield self._with(tuple(run))
+
+    def fingerprint(self) -> str:
+        """A short text that changes when any file is added, removed or changed. No file is read."""
+        digest = hashlib.blake2b(digest_size=8)
+        for file in self.files:
+            digest.update(repr((file.location, file.size, file.modified, file.problem)).encode())
+        return f"{len(self.files)}-{digest.hexdigest()}"
+
+    def table(self) -> DataFrame:
+        """The listing, with a column for each field of a `File`."""
+        columns = [pa.array([file[n] for file in self.files], kind) for n, kind in enumerate(_LISTING_TYPES)]
+        return self.spark.createDataFrame(pa.table(columns, list(File._fields)))
+
+    def read(self, kind: str, schema: StructType | str | None = None, **options) -> DataFrame:
+        """The rows of all files in one of Spark's formats. It stops if any file can't be read."""
+        self.require_all()
+        return reduce(DataFrame.unionByName, (rows for rows, _ in self._loads(kind, schema, options)))
+
+    def scan(self, kind: str, schema: StructType | str | None = None, **options) -> DataFrame:
+        """The rows of the readable files, with a `_metadata` column for `LOCATION`, `SIZE` and `with_place`.
+
+        Spark doesn't open the files that a filter on that column rules out.
+        """
+
+        def described(rows: DataFrame, location: Column) -> DataFrame:
+            details = (F.col(f"_metadata.{name}").alias(name) for name in ("file_size", "file_block_start"))
+            return rows.select("*", F.struct(location.alias("file_path"), *details).alias("_metadata"))
+
+        return reduce(DataFrame.union, (described(*load) for load in self._loads(kind, schema, options)))
+
+    def lines(self, **options) -> DataFrame:
+        """`scan` for the undecoded lines, of compressed files too."""
+        return self.scan("text", lineSep="\n", **options)
+
+    def require_all(self) -> FileSet:
+        if faulty := next((file for file in self.files if file.problem), None):
+            raise ValueError(f"{faulty.path} is {faulty.problem.replace('_', ' ')}")
+        return self
+
+    def despite_faults[T](self, work: Callable[[FileSet], T]) -> T:
+        """Call `work`, and call it again with the faulty files set aside whenever Spark gives up on one.
+
+        Unlike ignoring corrupt files, this keeps Spark's retries, and never passes off a part of a file as the whole.
+        """
+        files = self
+        while True:
+            try:
+                return work(files)
+            except (Py4JJavaError, PySparkException) as error:
+                if (fewer := files._without_causes(error)) is files:
+                    raise
+                files = fewer
+
+    def _without_causes(self, error: Exception) -> FileSet:
+        """Set aside the file that an error is about, and all others that have gone or can't be opened either."""
+        culprit = failed_file(error)
+        if not culprit and not _NOT_FOUND.search(str(error)):
+            return self
+        locations = {file.location for file in self.readable}
+        folders = {location.rpartition("/")[0] for location in locations}
+        present = {f"{folder}/{name}" for folder in folders for name in Location(self.spark, f"{folder}/").names()}
+        files = self.set_aside(locations - present, MISSING)
+        if culprit not in locations & present:
+            return files
+        return files.set_aside({culprit, *(() if is_compressed(culprit) else files._unopenable())}, UNREADABLE)
+
+    def _unopenable(self) -> list[str]:
+        """The files that must have a line but give none. One pass finds them all, instead of one failed run each."""
+        longer_than_mark = self.where(lambda file: file.size > 3 and not (file.problem or is_compressed(file.name)))
+        opened = longer_than_mark.lines(ignoreCorruptFiles=True, ignoreMissingFiles=True).select(LOCATION).distinct()
+        return longer_than_mark.table().select("location").subtract(opened).toArrow()["location"].to_pylist()
+
+    def _with(self, files: tuple[File, ...]) -> FileSet:
+        return self if files == self.files else replace(self, files=files, folder=None)
+
+    def _loads(self, kind: str, schema: StructType | str | None, options: dict) -> Iterator[tuple[DataFrame, Column]]:
+        """Scans that together cover the readable files, each with the expression for its files' locations."""
+        settings = {"recursiveFileLookup": True, "ignoreCorruptFiles": False, "ignoreMissingFiles": False} | options
+        plain, hidden = [], []
+        for file in (file for file in self.readable if file.size):
+            (hidden if is_hidden(file.location.rpartition("/")[2]) else plain).append(file.location)
+        if any(file.location.startswith(LOCAL) for file in self.files):
+            settings |= _WITHOUT_CHECKSUMS
+
+        def load(paths: list[str], more: dict) -> DataFrame:
+            return literal_reader(self.spark).load(paths, kind, schema, **settings, **more)
+
+        if plain or not hidden:
+            yield load([self.folder] if self.folder else plain, {}), unescaped(F.col(LOCATION))
+        for locations in batched(hidden, _MOUNTS_PER_VIEW):
+            view = f"{_VIEW}{uuid.uuid4().hex}"
+            link = f"fs.viewfs.mounttable.{view.partition('//')[2]}.link./"
+            mounts = {link + _alias(location): quote(location, safe="/:@") for location in locations}
+            spelled = F.substring_index(F.substring_index(LOCATION, "/", -1), ".", 1)
+            yield load([f"{view}/{_alias(own)}" for own in locations], mounts), F.unhex(spelled).cast("string")
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark may pass over a file of this name below a folder."""
+    return bool(_HIDDEN.search(name))
+
+
+def is_compressed(name: str) -> bool:
+    return bool(re.search(rf"{COMPRESSED}\Z", name))
+
+
+def unescaped(uri: Column) -> Column:
+    """The location that one of Spark's file paths stands for."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def failed_file(error: Exception) -> str | None:
+    """The location of the file that Spark couldn't read, if that is what the error is about."""
+    if not (found := _FAILED_READ.search(str(error))):
+        return None
+    if found[1].startswith(_VIEW):
+        return bytes.fromhex(found[1].rpartition("/")[2].partition(".")[0]).decode()
+    return unquote(found[1]).replace(":///", ":/", 1)
 
 
 def with_place(rows: DataFrame) -> DataFrame:
-    """Add to the rows of a file source their file's `_uri`, their `_split`, and a `_position` that rises within it."""
+    """Add to the rows of a scan their `_file`, their `_split`, and a `_position` that rises within it."""
     split = F.col("_metadata.file_block_start")
-    return rows.withColumns({"_uri": F.col(URI), "_split": split, "_position": F.monotonically_increasing_id()})
+    return rows.withColumns({"_file": F.col(LOCATION), "_split": split, "_position": F.monotonically_increasing_id()})
 
 
 def numbered_in_files(placed: DataFrame, column: str) -> DataFrame:
     """Number the rows of each file from 1, given `with_place`. Only a row per split is ever put in order."""
-    splits = placed.groupBy("_uri", "_split").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
-    shift = F.sum("size").over(Window.partitionBy("_uri").orderBy("_split")) - F.col("last")
+    splits = placed.groupBy("_file", "_split").agg(F.count("*").alias("size"), F.max("_position").alias("last"))
+    shift = F.sum("size").over(Window.partitionBy("_file").orderBy("_split")) - F.col("last")
     # Once stored, the shifts have a known size, and Spark broadcasts them if that is small.
-    shifted = placed.join(materialize(splits.select("_uri", "_split", shift.alias("_shift"))), ["_uri", "_split"])
+    shifted = placed.join(materialize(splits.select("_file", "_split", shift.alias("_shift"))), ["_file", "_split"])
     return shifted.withColumn(column, F.col("_position") + F.col("_shift")).drop("_split", "_position", "_shift")
 
 
-def file_identities(files: FileSet) -> DataFrame:
-    """The `uri` of every file that isn't empty, with an `identity` that hashes its own name and its content.
-
-    The content enters as its numbered lines. So the identity is the same in any folder, at any size and under any
-    division into splits, and changes when a line is changed or moved.
-    """
-    own_name = F.substring_index(URI, "/", -1)
-    hashed = with_place(files.lines()).withColumn("value", F.xxhash64(own_name, SIZE, "value"))
-    lines = numbered_in_files(materialize(hashed), "line_no")
-    return lines.groupBy(F.col("_uri").alias("uri")).agg(F.bit_xor(F.xxhash64("line_no", "value")).alias("identity"))
+def _alias(location: str) -> str:
+    """A plain name that spells the location, with the suffix by which Spark knows a compressed file."""
+    return location.encode().hex() + (f".{location.rpartition('.')[2]}" if is_compressed(location) else "")

@@ -28,9 +28,9 @@ _FILE_COLUMNS = ("file_id", "dataset", "file_name", "encoding")
 def read_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Assemble lines into a table of files and a table of the unparsed records after their headers.
 
-    `lines` comes straight from a scan, with `file_id`, `dataset`, `file_name`, the byte offset of the `split`, a
-    `position` that rises within the split, and the undecoded `line`. The files are read once, and the text isn't
-    shuffled, but for the records whose lines a task couldn't glue together by itself.
+    `lines` comes straight from a scan, with `file_id`, `dataset`, `file_name`, the file's `size`, the byte offset of
+    the `split`, a `position` that rises within the split, and the undecoded `line`. The files are read once, and the
+    text isn't shuffled, but for the records whose lines a task couldn't glue together by itself.
     """
     traced = materialize(_trace_splits(lines))
     splits = materialize(_settle_splits(traced))
@@ -42,7 +42,7 @@ def read_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     first_lines = numbered.where(starts_split & (F.col("record_no") == 0))
     header = csv_text.fields(csv_text.without_line_end("record")).alias("header")
     headers = _join_lines(first_lines).select("file_id", header)
-    headed = splits.select(*_FILE_COLUMNS).distinct().join(headers, "file_id", "left")
+    headed = splits.select(*_FILE_COLUMNS, "ends_line").distinct().join(headers, "file_id", "left")
     files = materialize(headed.withColumn("header", F.coalesce("header", F.array())))
     records = _join_lines(numbered.where(F.col("record_no") > 0))
     return files, skew_join(records, files.select("file_id", "header"), "file_id")
@@ -106,7 +106,8 @@ def _chain(steps: DataFrame, order: WindowSpec) -> DataFrame:
 
 def _settle_splits(traced: DataFrame) -> DataFrame:
     """One row per split: whether it `starts_inside` quotes, the `records_before` it, and the file's encoding."""
-    splits = traced.groupBy("file_id", "dataset", "file_name", "split").agg(
+    splits = traced.groupBy("file_id", "dataset", "file_name", "size", "split").agg(
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
         *(F.max_by(f"open_{start}", "position").alias(f"open_{start}") for start in _STARTS),
         *(F.sum(f"ends_{start}").alias(f"ends_{start}") for start in _STARTS),
         F.bool_and("is_utf8").alias("is_utf8"),
@@ -122,6 +123,8 @@ def _settle_splits(traced: DataFrame) -> DataFrame:
         "starts_inside",
         (F.sum(_settled("ends")).over(in_order) - _settled("ends")).alias("records_before"),
         csv_text.encoding_name(F.bool_and("is_utf8").over(file)).alias("encoding"),
+        # With a line end each, the lines make up the whole file but for any byte-order mark.
+        (F.col("size") - F.sum("n_bytes").over(file)).isin(0, 3).alias("ends_line"),
     )
 
 

@@ -10,9 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from quillgauge.functions.basics import named
 from quillgauge.operators.ranking import running_totals
 from quillgauge.operators.relational import drop_header_rows, resolve_fields
-from quillgauge.sources.files import FileSet, file_identities, numbered_in_files, with_place
+from quillgauge.sources.files import FileSet, numbered_in_files, with_place
 from quillgauge.sources.schemas import CLEANED_TYPES, LONG_TEXTS, header_name
-from quillgauge.sources.storage import Location, materialize, replacing
+from quillgauge.sources.storage import literal_reader, materialize, replacing
 
 _DIALECT = {
     "header": True,
@@ -24,12 +24,14 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Spark's parser needs room for all fields of a record, also of one that has more than its header.
+_SURPLUS_FIELDS = 20_480
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows in place of any earlier output, and return them as read back. Empty text becomes null."""
     replacing(rows, path).options(**_DIALECT, quoteAll=True).csv(path)
-    return read_csv(rows.sparkSession, path, rows.schema)
+    return literal_reader(rows.sparkSession).options(**_DIALECT).csv(path, rows.schema)
 
 
 def read_csv(
@@ -41,7 +43,7 @@ def read_csv(
     `multiline` allows line breaks inside quotes, but gives each file to a single task. `Delivery` reads such
     files in parallel, and also copes with mixed headers and encodings.
     """
-    return spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False).csv(path, schema=schema)
+    return FileSet.at(spark, path).read("csv", schema, **_DIALECT, multiLine=multiline, enforceSchema=False)
 
 
 def read_columns(
@@ -53,37 +55,42 @@ def read_columns(
     gives another name or a position instead. Header lines are ignored wherever they occur, and short
     records have nulls. With `ordered` there is also a `row_id`: the files' own, or else the record's number.
     """
-    rows = _scan(spark, path, columns, ordered)
-    if "_uri" not in rows.columns:
+    rows = _scan(FileSet.at(spark, path).require_all(), path, columns, ordered).drop("_hash")
+    if "_file" not in rows.columns:
         return rows
-    totals = running_totals(rows.groupBy("_uri").count(), "_uri", "count")
-    earlier = materialize(totals.select("_uri", (F.col("total") - F.col("count")).alias("_earlier")))
+    totals = running_totals(rows.groupBy("_file").count(), "_file", "count")
+    earlier = materialize(totals.select("_file", (F.col("total") - F.col("count")).alias("_earlier")))
     row_id = (F.col("_earlier") + F.col("record_no")).alias("row_id")
-    return rows.join(earlier, "_uri").select(row_id, "*").drop("_uri", "_earlier", "record_no")
+    return rows.join(earlier, "_file").select(row_id, "*").drop("_file", "_earlier", "record_no")
 
 
-def read_identified(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
-    """`read_columns` with what tells a row from all others, in whichever delivery it comes.
+def read_records(files: FileSet, columns: list[str]) -> DataFrame:
+    """Columns of files without a `row_id`, with the `file_id`, the `record_no`, and a `hash` of the whole record."""
+    if not read_header(files):
+        schema = ["file_id long, record_no long, hash long", *(f"{name} string" for name in columns)]
+        return files.spark.createDataFrame([], ", ".join(schema))
+    rows = _scan(files, files.readable[0].path, columns, ordered=True)
+    return rows.select(F.xxhash64("_file").alias("file_id"), "record_no", F.col("_hash").alias("hash"), *columns)
 
-    That is the files' own `row_id`. Without one, it is the file's `file_name` and `identity` and the `record_no`
-    in it, none of which changes when other files are added; of identical files only one is read.
-    """
-    rows = _scan(spark, path, columns, ordered=True)
-    if "_uri" not in rows.columns:
-        return rows
-    files = file_identities(FileSet(Location(spark, path))).groupBy("identity").agg(F.min("uri").alias("_uri"))
-    files = files.withColumn("file_name", F.substring_index("_uri", "/", -1))
-    return rows.join(materialize(files), "_uri").drop("_uri")
+
+def read_header(files: FileSet) -> list[str]:
+    """The names in the first line of the files. An empty or repeated name is replaced by its position."""
+    first = files.scan("text").select("value").where(F.trim("value") != "").first()
+    names = next(csv.reader([first.value])) if first else []
+    firsts = {name.lower(): n for n, name in reversed(list(enumerate(names)))}
+    return [name if name and firsts[name.lower()] == n else f"_c{n}" for n, name in enumerate(names)]
 
 
-def _scan(spark: SparkSession, path: str, columns: Iterable[str] | Mapping[str, str | int], ordered: bool) -> DataFrame:
-    """The wanted columns. If `ordered`, they include `row_id` or, failing that, `_uri` and `record_no`."""
-    header = _header(spark, path)
-    rows = read_csv(spark, path, StructType([StructField(name, StringType()) for name in header]))
+def _scan(files: FileSet, path: str, columns: Iterable[str] | Mapping[str, str | int], ordered: bool) -> DataFrame:
+    """The wanted columns. If `ordered`, they include `row_id` or, failing that, `_file`, `record_no` and `_hash`."""
+    header = read_header(files) or ["_c0"]
+    schema = StructType([StructField(name, StringType()) for name in header])
+    rows = files.scan("csv", schema, **_DIALECT, enforceSchema=False, maxColumns=len(header) + _SURPLUS_FIELDS)
     wanted = dict(columns) if isinstance(columns, Mapping) else {name: name for name in columns}
     wanted |= {name: header_name(given) for name, given in wanted.items() if header_name(given) in header}
     has_ids = "row_id" in header
-    sources = resolve_fields(rows, {"row_id": "row_id", **wanted} if ordered and has_ids else wanted, path)
+    wanted = {"row_id": "row_id", **wanted} if ordered and has_ids else wanted
+    sources = resolve_fields(rows.drop("_metadata"), wanted, path)
     # One short column more tells a header line from a record whose wanted values merely equal their names.
     unsuitable = (*sources.values(), *LONG_TEXTS, *map(header_name, LONG_TEXTS))
     spare = [name for n, name in enumerate(header) if name not in (*unsuitable, f"_c{n}")]
@@ -91,12 +98,5 @@ def _scan(spark: SparkSession, path: str, columns: Iterable[str] | Mapping[str,
     picked = [named(source).try_cast(CLEANED_TYPES.get(name, "string")).alias(name) for name, source in sources.items()]
     if has_ids or not ordered:
         return rows.select(*picked)
-    return numbered_in_files(with_place(rows).select(*picked, "_uri", "_split", "_position"), "record_no")
-
-
-def _header(spark: SparkSession, path: str) -> list[str]:
-    """The names in the first line of the files. An empty or repeated name is replaced by its position."""
-    first = spark.read.text(path).where(F.trim("value") != "").first()
-    names = next(csv.reader([first.value])) if first else [""]
-    lowered = [name.lower() for name in names]
-    return [name if name and lowered.index(name.lower()) == n else f"_c{n}" for n, name in enumerate(names)]
+    whole = F.xxhash64(*(F.coalesce(named(name), F.lit("")) for name in header)).alias("_hash")
+    return numbered_in_files(with_place(rows).select(*picked, whole, "_file", "_split", "_position"), "record_no")

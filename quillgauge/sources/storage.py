@@ -10,20 +10,27 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# What Spark leaves in an output folder: part files, its own bookkeeping, their checksums, and the label lists.
-_OUTPUT_ENTRY = re.compile(r"\.?(part-\d|_)|label=")
+# What Spark leaves in an output folder: part files, its own bookkeeping, their checksums, and the partitions.
+_OUTPUT_ENTRY = re.compile(r"\.?(part-\d|_(SUCCESS|temporary|started_|committed_))|\.spark-staging-|label=|file_id=")
+_STATUS = re.compile(r"\{path=.*/(.*); isDirectory=(\w+)(?:; length=(\d+))?.*; modification_time=(-?\d+)", re.DOTALL)
 _SCOPE: ContextVar[OwnFolder | None] = ContextVar("scratch scope", default=None)
 
 
+class Status(NamedTuple):
+    is_folder: bool
+    size: int
+    modified: int
+
+
 @dataclass(frozen=True)
 class Location:
-    """A file or folder as Spark sees it, whether on local disk, HDFS or an object store."""
+    """A file or folder on local disk, HDFS or an object store. Its path is never taken for a pattern."""
 
     spark: SparkSession
     path: str
@@ -41,19 +48,24 @@ class Location:
         """The bytes in this file, or in all files below this folder."""
         return self._call("getContentSummary").getLength()
 
-    def uri(self) -> str:
-        """The absolute, escaped form in which Spark's file sources name this path."""
-        return self._call("makeQualified").toUri().toString()
+    def absolute(self) -> str:
+        """The path with its file system and from the root, as in `file:/data/a 100%.csv`."""
+        return self._call("makeQualified").toString()
+
+    def status(self) -> Status:
+        status = self._call("getFileStatus")
+        return Status(status.isDirectory(), status.getLen(), status.getModificationTime())
+
+    def statuses(self) -> dict[str, Status]:
+        """What this folder holds, by name."""
+        # Joined inside the JVM, since fetching entries one by one takes minutes for a large folder.
+        listing = self.spark._jvm.scala.Predef.genericWrapArray(self._call("listStatus")).mkString("\0")
+        entries = (_STATUS.search(entry).groups() for entry in listing.split("\0") if entry)
+        return {name: Status(kind == "true", int(size or 0), int(modified)) for name, kind, size, modified in entries}
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
-        if not self.exists():
-            return []
-        # Joined inside the JVM, since fetching entries one by one takes minutes for a large output folder.
-        java = self.spark._jvm
-        paths = java.org.apache.hadoop.fs.FileUtil.stat2Paths(self._call("listStatus"))
-        listing = java.scala.Predef.genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.split("\n") if path)
+        return sorted(self.statuses()) if self.exists() else []
 
     def touch(self) -> None:
         """Create an empty file. That is atomic on every file system, so it can mark work as complete."""
@@ -66,7 +78,9 @@ class Location:
         return folder
 
     def _call(self, method: str, *arguments):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Hadoop would take all before the colon in `reviews 10:30.csv` for a scheme.
+        literal = f"./{self.path}" if re.match(r"[^/]*:(?!/)", self.path) else self.path
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(literal)
         file_system = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return getattr(file_system, method)(path, *arguments)
 
@@ -112,6 +126,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def literal_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader for which `reviews[1]` is that path, and not a pattern that matches `reviews1`."""
+    return spark.read.option("__globPaths__", False)
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that takes the place of an earlier output at `path`, and refuses a path that holds anything else."""
     if foreign := [name for name in Location(rows.sparkSession, path).names() if not _OUTPUT_ENTRY.match(name)]:
@@ -122,7 +141,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as Parquet in place of any earlier output, and return the stored copy."""
     replacing(rows, path).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return literal_reader(rows.sparkSession).schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -130,13 +149,6 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A short text that changes when any file below the path is added, removed or changed. No file is read."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    n_files, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{n_files}-{(digest or 0) % 2**64:016x}"
-
-
 def _lasting_folder(spark: SparkSession, purpose: str) -> str:
     folder = Location(spark, _shared_root(spark)).new_folder(f"quillgauge-{purpose}")
     folder.remove_on_exit()

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quillgauge.operators.relational import skew_join
-from quillgauge.sources.storage import Location, OwnFolder
+from quillgauge.sources.storage import Location, OwnFolder, literal_reader
 
 Fold = Callable[[DataFrame], DataFrame]
 
@@ -60,7 +60,7 @@ class Table:
     def read(self, spark: SparkSession, folders: list[Location], among: DataFrame | None = None) -> DataFrame:
         """The table in these folders. With `among`, only the rows that agree with one of its rows are folded."""
         paths = [(folder / self.name).path for folder in folders if (folder / self.name).exists()]
-        rows = spark.read.schema(f"{self.schema}, {_BATCH_NO} int").parquet(*paths)
+        rows = literal_reader(spark).schema(f"{self.schema}, {_BATCH_NO} int").parquet(*paths)
         if among is not None:
             rows = skew_join(rows, among, among.columns, "left_semi")
         return (self.fold(rows) if self.fold and len(paths) > 1 else rows).drop(_BATCH_NO)
@@ -112,6 +112,10 @@ class Store:
             self._retire_snapshots_before(snapshot)
         return True
 
+    def append(self, kind: str, write: Callable[..., object], *arguments: object) -> None:
+        """`apply` under the next free name, for a job that tells from the stored tables what is left to do."""
+        self.apply(f"{kind}-{len(self._markers())}", write, *arguments)
+
     def _markers(self) -> list[_Marker]:
         return [_Marker(*map(unquote, name.split("="))) for name in (self._root / "applied").names()]
 

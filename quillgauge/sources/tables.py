@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quillgauge.functions.lexicon import AnyLexicon, Lexicon
 from quillgauge.sources.delivery import Delivery
 from quillgauge.sources.schemas import SCHEMAS
+from quillgauge.sources.storage import literal_reader
 
 
 @dataclass(frozen=True)
@@ -22,7 +23,7 @@ class Tables:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is stored."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        return literal_reader(self.spark).schema(SCHEMAS[name]).parquet(self.path(name))
 
     @cached_property
     def reviews(self) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quillgauge.functions.scores import LABELS
 from quillgauge.functions.text import strip
 from quillgauge.operators.relational import drop_blank, stack
+from quillgauge.sources.files import FileSet
 from quillgauge.sources.storage import Location, replacing
 
 NAME_SEPARATOR = ", "
@@ -21,7 +22,7 @@ def write_lines(rows: DataFrame, column: str, path: str) -> None:
 
 def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
     """One row per line that isn't blank, without white space at its ends."""
-    return drop_blank(spark.read.text(path).toDF(column), column)
+    return drop_blank(FileSet.at(spark, path).read("text").toDF(column), column)
 
 
 def write_label_lists(authors: DataFrame, path: str) -> None:
@@ -52,5 +53,5 @@ def read_name_list(spark: SparkSession, path: str) -> DataFrame:
 
     The format is lossy: `Ana Qel, Jr.` comes back as `Ana Qel` and `Jr.`
     """
-    pieces = spark.read.text(path, lineSep=",").select(strip("value", _SPACE_AND_CONTROLS).alias("entry"))
-    return pieces.where(F.col("entry") != "").distinct()
+    pieces = FileSet.at(spark, path).read("text", lineSep=",")
+    return pieces.select(strip("value", _SPACE_AND_CONTROLS).alias("entry")).where(F.col("entry") != "").distinct()

@@ -1,9 +1,12 @@
 """Where streams come from: folders of Parquet or raw CSV files, read with a declared schema."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quillgauge.sources.files import URI
+from quillgauge.sources.files import LOCATION, SIZE, unescaped
 from quillgauge.sources.schemas import SCHEMAS
 from quillgauge.sources.storage import Location
 
@@ -15,17 +18,24 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 def table_feed(spark: SparkSession, path: str, table: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """The rows of an input table, such as `reviews`, as its Parquet files appear in a folder."""
+    pattern = _as_pattern(path)
     if not Location(spark, path).is_folder():
         # A stream must be given a folder or a pattern; this pattern matches the one file.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder or '.'}/{{{name}}}"
-    return _reader(spark, SCHEMAS[table], files_per_batch).parquet(path)
+        folder, _, name = pattern.rpartition("/")
+        pattern = f"{folder or '.'}/{{{name}}}"
+    return _reader(spark, SCHEMAS[table], files_per_batch).parquet(pattern)
 
 
 def file_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The `uri` of each file that isn't empty, as it appears below a folder. No file is opened."""
+    """The `location` and `size` of each file that isn't empty, as it appears below a folder. No file is opened."""
     reader = _reader(spark, _BINARY_FILE_SCHEMA, files_per_batch).format("binaryFile")
-    return reader.load(folder, recursiveFileLookup=True).select(URI).toDF("uri")
+    files = reader.load(_as_pattern(folder), recursiveFileLookup=True)
+    return files.select(unescaped(F.col(LOCATION)), SIZE).toDF("location", "size")
+
+
+def _as_pattern(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
 
 
 def _reader(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

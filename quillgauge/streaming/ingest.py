@@ -1,5 +1,8 @@
 """Cleaning and scoring raw review files as they arrive."""
 
+import time
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,9 +10,10 @@ from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.operators.deliveries import bad_records, clean_records
 from quillgauge.operators.relational import union_all
 from quillgauge.operators.sentiment import with_hits
-from quillgauge.sources.delivery import Delivery, describe_files
-from quillgauge.sources.files import FileSet
-from quillgauge.sources.storage import Location
+from quillgauge.sources.delivery import Delivery, list_origins
+from quillgauge.sources.files import FileSet, is_hidden
+from quillgauge.sources.listing import File
+from quillgauge.sources.storage import Location, materialize
 from quillgauge.sources.store import Batch, Store, Table
 from quillgauge.streaming.feeds import FILES_PER_BATCH, file_feed
 from quillgauge.streaming.runner import StreamJob, into_store
@@ -40,21 +44,40 @@ def review_folder_job(
     output: str,
     lexicon: AnyLexicon = DEFAULT_LEXICON,
     files_per_batch: int = FILES_PER_BATCH,
+    sweep_seconds: float = 3600,
 ) -> StreamJob:
-    """`review_file_job` for raw files of any size that arrive below a folder.
+    """`review_file_job` for finished raw files of any size that arrive below a folder.
+
+    Only the listing is streamed, and each batch reads just its own files, like any delivery. Those that fit no
+    dataset or can't be read are quarantined too.
 
-    Only the listing is streamed, and each batch is read like any delivery. Files that are empty or fit no dataset
-    are quarantined too.
+    A stream never announces a file that is empty, or whose name starts with `_` or `.`, as that of an unfinished upload
+    does. The folder is swept for those when the job has caught up, and otherwise at most every `sweep_seconds`. They
+    are quarantined as `empty` or `hidden_name`, and a hidden one is read once it has been given a plain name.
     """
-    inbox, is_wanted = FileSet(Location(spark, folder)), F.col("dataset").isin("reviews", "other")
+    base, is_wanted = f"{Location(spark, folder).absolute().rstrip('/')}/", F.col("dataset").isin("reviews", "other")
+    store, next_sweep = Store(spark, output, RECORDS, QUARANTINE), time.monotonic()
+
+    def unannounced(reported: DataFrame) -> DataFrame:
+        quiet = FileSet.at(spark, folder).where(lambda file: not file.size or is_hidden(file.name))
+        reason = F.coalesce("problem", F.when(F.col("size") == 0, "empty").otherwise("hidden_name")).alias("reason")
+        listed = list_origins(quiet, None).where(is_wanted).select("file_id", "file_name", reason)
+        return listed.join(reported, "file_id", "left_anti")
 
     def ingest(batch: Batch, listed: DataFrame) -> None:
-        empty = inbox.empty().select(*describe_files("uri", inbox, None), "uri").where(is_wanted)
-        unreported = empty.join(batch.read(QUARANTINE), "file_id", "left_anti").select("uri")
-        if uris := tuple(row.uri for row in listed.union(unreported.limit(files_per_batch)).collect()):
-            _ingest(batch, Delivery.from_files(FileSet(inbox.root, uris)).where(is_wanted), lexicon)
+        nonlocal next_sweep
+        arrived = (File(own, own, own.removeprefix(base), size, is_in_folder=True) for own, size in listed.collect())
+        swept = []
+        if time.monotonic() >= next_sweep:
+            swept, next_sweep = [unannounced(batch.read(QUARANTINE))], time.monotonic() + sweep_seconds
+        _ingest(batch, Delivery.read_once(FileSet(spark, tuple(arrived))).where(is_wanted), lexicon, *swept)
+
+    def sweep() -> None:
+        if not (rest := materialize(unannounced(store.read(QUARANTINE)))).isEmpty():
+            store.append("sweep", Batch.add, QUARANTINE, rest)
 
-    return into_store(file_feed(spark, folder, files_per_batch), output, [RECORDS, QUARANTINE], ingest)
+    job = into_store(file_feed(spark, folder, files_per_batch), output, [RECORDS, QUARANTINE], ingest)
+    return replace(job, wind_up=sweep)
 
 
 def quarantined(spark: SparkSession, output: str) -> DataFrame:
@@ -62,10 +85,10 @@ def quarantined(spark: SparkSession, output: str) -> DataFrame:
     return Store(spark, output).read(QUARANTINE)
 
 
-def _ingest(batch: Batch, delivery: Delivery, lexicon: AnyLexicon) -> None:
+def _ingest(batch: Batch, delivery: Delivery, lexicon: AnyLexicon, *more_refused: DataFrame) -> None:
     delivery = delivery.stored()
     usable = delivery.of("reviews").accepted()
     records = clean_records(usable, ("title", "review_score", "review_text"))
     batch.add(RECORDS, with_hits(records, lexicon).drop("dataset"))
     skipped = bad_records(usable).where(~F.col("kept")).drop("n_fields", "n_expected", "kept")
-    batch.add(QUARANTINE, union_all([skipped, delivery.left_out().drop("dataset")]))
+    batch.add(QUARANTINE, union_all([skipped, delivery.left_out().drop("dataset"), *more_refused]))

@@ -13,10 +13,14 @@ from quillgauge.sources.store import Batch, Store, Table
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start. Each start resumes from the progress saved in the job's output folder."""
+    """A stream that is ready to start. Each start resumes from the progress saved in the job's output folder.
+
+    `wind_up` does what is left to do once the stream has caught up.
+    """
 
     writer: DataStreamWriter
     result: Callable[[], DataFrame]
+    wind_up: Callable[[], object] = lambda: None
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Keep looking for new input at this interval."""
@@ -25,6 +29,7 @@ class StreamJob:
     def catch_up(self) -> DataFrame:
         """Process what has arrived so far, stop, and return the stored result."""
         self.writer.trigger(availableNow=True).start().awaitTermination()
+        self.wind_up()
         return self.result()
 
 

@@ -7,6 +7,7 @@ import pytest
 
 from quillgauge import get_session
 from quillgauge.plans import all_queries
+from quillgauge.sources.storage import Location
 from tests import samples
 
 
@@ -64,6 +65,24 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def stop_at_marker(monkeypatch):
+    """Make the job fail once, at the worst moment: its n-th step is written but not yet marked as done."""
+
+    def arm(n: int) -> None:
+        touch, calls = Location.touch, []
+
+        def touch_or_stop(location: Location) -> None:
+            calls.append(location)
+            if len(calls) == n:
+                raise InterruptedError
+            touch(location)
+
+        monkeypatch.setattr(Location, "touch", touch_or_stop)
+
+    return arm
+
+
 @pytest.fixture(scope="session")
 def pending_results(request, spark, folders):
     """Start the queries of all selected tests side by side. On small tables, one alone leaves the cores idle."""

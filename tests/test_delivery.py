@@ -8,11 +8,14 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from quillgauge.jobs import cleaning
 from quillgauge.jobs.cleaning import clean_files, quarantine_bad_records
 from quillgauge.operators import deliveries
 from quillgauge.sources import large_csv
 from quillgauge.sources.delivery import Delivery
 from quillgauge.sources.files import with_place
+from quillgauge.sources.quoted_csv import read_csv
+from quillgauge.sources.versions import prefix_digests
 from tests import plain, samples
 from tests.helpers import assert_same_rows, tuples, written_text
 
@@ -94,12 +97,12 @@ def test_names_and_datasets_come_from_the_paths(spark, tmp_path):
     assert_same_rows(described(f"{folder}/misc/x.csv", "profiles"), [("x.csv", "profiles")])
 
 
-def test_a_file_keeps_its_identity_at_any_size_but_only_while_name_and_content_stay(spark, tmp_path, configure):
+def test_a_file_keeps_its_digest_at_any_size_but_only_while_its_content_stays(spark, tmp_path, configure):
     def identity(folder: str, lines: str, whole_file_bytes: int) -> int:
         content = "\n".join(letter * 1000 for letter in lines).encode()
         path = samples.write_files(tmp_path / folder, {"reviews.csv": content})
         delivery = Delivery.from_folder(spark, path, whole_file_bytes=whole_file_bytes)
-        return delivery.files.join(delivery.identify(), "file_id").first().identity
+        return max(prefix_digests(delivery.hashed_records()).collect()).digest
 
     original = identity("monday", "habba", 10**6)
     assert original not in (identity("changed", "habca", 10**6), identity("moved", "hbaab", 10**6))
@@ -116,15 +119,43 @@ def test_no_file_is_passed_over_in_silence(spark, tmp_path):
     assert report["left_out_for"] == {"ratings.csv": "unassigned", "reviews.txt": "not_csv"}
 
 
-def test_files_without_a_header_or_with_endless_ones_do_not_stop_the_others(spark, tmp_path, monkeypatch):
+def test_files_without_a_header_or_with_endless_ones_do_not_widen_the_others(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(deliveries, "MAX_COLUMNS", 20)
     files = {f"reviews_{n}.csv": ",".join(f"value {n}.{m}" for m in range(10)).encode() + b"\nx" for n in range(250)}
     files["reviews_wide.csv"] = ",".join(["Title", *map(str, range(30))]).encode()
     files["reviews_good.csv"] = b"Title,review/text,note\nAlpha,good,x\n"
     outcome = clean_files(Delivery.from_folder(spark, samples.write_files(tmp_path / "raw", files)), str(tmp_path))
-    assert outcome.report["reviews"] == {"kept": 1, "skipped": 0}
-    reasons = spark.read.parquet(str(tmp_path / "left_out")).groupBy("reason").count()
-    assert_same_rows(reasons, [("no_header", 250), ("too_many_columns", 1)])
+    assert outcome.report["reviews"] == {"kept": 251, "skipped": 0, "files_under_own_header": 251}
+    assert {*written_text(tmp_path / "reviews").splitlines()} == {'"Title","review/text","note"', '"Alpha","good","x"'}
+
+
+def test_files_that_do_not_fit_the_shared_header_are_written_whole_under_their_own(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cleaning, "RECORDS_PER_PIECE", 2)
+    wide, output = ["Title", *map(str, range(2000)), "review/text"], tmp_path / "out"
+    files = {
+        "reviews_wide.csv": f'{",".join(wide)}\nWide,{"x," * 2000}"a  ""b"""\n'.encode(),
+        "reviews_other.csv": b'title,text\n A ,"two\nlines, ""q"""\nB\ntitle,text\nC,c,surplus\nD,d\n',
+        "books_twice.csv": b"Title,authors,Title\nA,[Bo],B\n",
+        "reviews_good.csv": b"Title,review/text,note\nAlpha,good,x\n",
+    }
+    outcome = clean_files(Delivery.from_folder(spark, samples.write_files(tmp_path / "raw", files)), str(output))
+    assert outcome.report["reviews"] == {"kept": 5, "skipped": 2, "files_under_own_header": 2}
+    assert "n_files_left_out" not in outcome.report
+    shared = read_csv(spark, str(output / "reviews")).select("Title", "review/text", "note")
+    assert_same_rows(shared, [("Alpha", "good", "x"), ("Wide", "a 'b'", None)])
+
+    def written(name: str) -> tuple[list[str], list[tuple]]:
+        folder = output / "own_header" / name.partition("_")[0]
+        ids = {own: file_id for file_id, own in tuples(read_csv(spark, f"{folder}_files"))}
+        rows = read_csv(spark, f"{folder}/file_id={ids[name]}")
+        return rows.columns, sorted(map(tuple, rows.collect()))
+
+    assert written("reviews_wide.csv") == (wide, [("Wide", *"x" * 2000, "a 'b'")])
+    assert written("reviews_other.csv") == (["title", "text"], [("A", 'two lines, "q"'), ("B", None), ("D", "d")])
+    (twice,) = (output / "own_header" / "books").glob("*/*/part-*")
+    assert twice.read_text() == '"Title","authors","Title"\n"A","[\'Bo\']","B"\n'
+    clean_files(Delivery.from_folder(spark, str(tmp_path / "raw" / "reviews_good.csv")), str(output), ["reviews"])
+    assert not list((output / "own_header" / "reviews").glob("file_id=*"))
 
 
 def test_a_large_file_is_traced_where_it_is_read(spark, tmp_path, capsys):
@@ -147,7 +178,7 @@ def test_cleaning_writes_all_columns_quoted_and_a_rerun_replaces_them(delivery,
         report = clean_files(delivery, str(tmp_path / "clean")).report
     assert report == {
         "reviews": {"kept": 9, "skipped": 2},
-        "books": {"kept": 5, "skipped": 0},
+        "books": {"kept": 5, "skipped": 0, "files_under_own_header": 1},
         "profiles": {"kept": 3, "skipped": 0},
         "n_files_left_out": 1,
         "left_out_for": {"notes_9.csv": "unassigned"},

@@ -5,7 +5,6 @@ import pytest
 from quillgauge import Lexicon
 from quillgauge.jobs import chain, incremental
 from quillgauge.sources.delivery import Delivery
-from quillgauge.sources.storage import Location
 from tests import samples
 from tests.helpers import assert_same_rows, frame
 
@@ -17,24 +16,6 @@ FILES = {
 }
 
 
-@pytest.fixture
-def stop_at_marker(monkeypatch):
-    """Make the job fail once, at the worst moment: its n-th step is written but not yet marked as done."""
-
-    def arm(n: int) -> None:
-        touch, calls = Location.touch, []
-
-        def touch_or_stop(location: Location) -> None:
-            calls.append(location)
-            if len(calls) == n:
-                raise InterruptedError
-            touch(location)
-
-        monkeypatch.setattr(Location, "touch", touch_or_stop)
-
-    return arm
-
-
 @pytest.fixture
 def reviews(spark):
     return frame(spark, "title string, review_text string", [("Alpha", "good"), ("Beta", "good")])
@@ -65,7 +46,7 @@ def test_book_upserts_resume(spark, tmp_path, stop_at_marker):
     stop_at_marker(2)
     with pytest.raises(InterruptedError):
         incremental.upsert_books(books, str(tmp_path))
-    latest = incremental.upsert_books(books, str(tmp_path))
+    latest = incremental.upsert_books(books, str(tmp_path)).table
     assert_same_rows(latest, [("Alpha", 3, "[C]", None), ("Beta", 2, "['B']", None)])
 
 
@@ -73,7 +54,7 @@ def test_book_batches_may_come_in_any_order_and_twice(spark, tmp_path):
     schema = "row_id bigint, title string, authors string, categories string"
     late, early = [(9, "Alpha", "['Late']", None)], [(1, "Alpha", "['Early']", "['X']"), (2, "Beta", "['B']", None)]
     for rows in (late, early, early):
-        latest = incremental.upsert_books(frame(spark, schema, rows), str(tmp_path), n_batches=1)
+        latest = incremental.upsert_books(frame(spark, schema, rows), str(tmp_path), n_batches=1).table
     assert_same_rows(latest, [("Alpha", 9, "['Late']", None), ("Beta", 2, "['B']", None)])
 
 
@@ -87,7 +68,7 @@ def test_yearly_sketches_merge_across_runs(spark, tmp_path):
 def test_a_file_that_is_offered_again_is_merged_once(spark, reviews, tmp_path, stop_at_marker):
     def merge(folder: str, files: dict[str, bytes], old=reviews):
         delivery = Delivery.from_folder(spark, samples.write_files(tmp_path / folder, files))
-        return incremental.merge_delivered_reviews(old, delivery, str(tmp_path / "store"))
+        return incremental.merge_delivered_reviews(old, delivery, str(tmp_path / "store")).table
 
     stop_at_marker(2)
     with pytest.raises(InterruptedError):
@@ -106,7 +87,7 @@ def test_relabelling_twice_changes_nothing_more(spark, reviews, tmp_path):
     output = str(tmp_path / "store")
     for _ in range(2):
         assert_same_rows(
-            incremental.relabel_after_delivery(books, reviews, delivery, output),
+            incremental.relabel_after_delivery(books, reviews, delivery, output).table,
             [("Ann", "good", "bad", 1.0, -0.333333333333), ("Kit", None, "good", None, 1.0)],
         )
         assert_same_rows(

@@ -59,16 +59,17 @@ def test_batches_and_a_restart_do_not_change_the_result(spark, folders, tmp_path
 
 @pytest.mark.usefixtures("stop_after_second_batch")
 def test_arriving_files_are_stored_or_quarantined_exactly_once(spark, tmp_path):
-    # Made-up files: one with an overlong record, one with a misnamed column, one in Latin-1, and three others.
+    # Made-up files: one with an overlong record, one with a misnamed column, one in Latin-1, and four others.
     files = {
         "reviews_1.csv": b"Title,review/text\nAlpha,good\nBeta,bad,surplus\n",
         "reviews_2.csv": b"title,review/text\nAlpha,bad\n",
         "reviews/3.csv": b"review/score,Title,review/text\n2,Caf\xe9,not  bad\n",
         "books.csv": b"Title,authors\nAlpha,['Ann']\n",
         "reviews [4].csv": b"",
+        "_reviews.csv": b"Title,review/text\nAlpha,bad\n",
         "reviews.txt": b"Title,review/text\nAlpha,bad\n",
     }
-    inbox = samples.write_files(tmp_path / "inbox", files)
+    inbox = samples.write_files(tmp_path / "inbox [1]", files)
     job = ingest.review_folder_job(spark, inbox, str(tmp_path / "output"), files_per_batch=2)
     with pytest.raises(StreamingQueryException):
         job.catch_up()
@@ -80,6 +81,7 @@ def test_arriving_files_are_stored_or_quarantined_exactly_once(spark, tmp_path):
             ("reviews_1.csv", 2, "too_many_fields", "Beta,bad,surplus"),
             ("reviews_2.csv", None, "missing_columns: Title", None),
             ("reviews [4].csv", None, "empty", None),
+            ("_reviews.csv", None, "hidden_name", None),
             ("reviews.txt", None, "not_csv", None),
         ],
     )
