@@ -50,5 +50,23 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
     assert_same_rows(taken, [("a", 1500), ("b", 3000), (None, 4500)])
 
 
+def test_every_stage_reads_very_long_texts_to_their_ends(spark, tmp_path):
+    chance = random.Random(1)
+
+    def clean(n_lines: int) -> str:
+        return "\n".join(f"{made_up.prose(chance, 30).capitalize()}." for _ in range(n_lines))
+
+    item, kept = made_up.prose(chance, 15), clean(12_000)
+    examples = [clean(3) for _ in range(40)]
+    examples += [*(f"{clean(3)} Stupid idiot." for _ in range(20)), *(clean(3).replace(" ", " | ") for _ in range(20))]
+    junk = f"{clean(3000)}\n{clean(9000).replace(' ', ' | ')}"
+    long = [kept, f"{clean(12_000)} Stupid idiot.", junk, f"{clean(500)}\n{kept}", f"{clean(12_000)} {item}."]
+    documents = [(n, text, None, "a", None) for n, text in enumerate([*examples, *long])]
+    labels = [(n, int(n < 60), int(40 <= n < 60)) for n in range(80)]
+    folder = write_tables(spark, tmp_path, documents=documents, labels=labels, benchmark=[(1, item)])
+    mixed = corpus_pipeline.run(spark, folder)
+    assert_same_rows(mixed.groupBy("doc_id").sum("n_words"), [*((n, 90) for n in range(40)), (80, 360_000)])
+
+
 def test_empty_tables_give_an_empty_mix(spark, tmp_path):
     assert tuples(corpus_pipeline.run(spark, write_tables(spark, tmp_path))) == []
