@@ -17,29 +17,51 @@ from quillgauge.sources.storage import Location, save, scratch_folder, scratch_s
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are toxic once their disguises are undone."""
+    """Drop the documents that are toxic once their disguises are undone.
+
+    Null and empty texts stay, and a long one is as toxic as its worst passage. A score that ties with the threshold
+    goes. Repeated rows share their fate, no rows give no rows, and all columns pass through, null or not.
+    """
     model = toxicity.fit_toxicity_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents in which too much of the text is in bad lines, and those without words."""
+    """Drop the documents in which too much of the text is in bad lines, and those without words.
+
+    So null and empty texts go, and every line of a long one counts. A score that ties with the threshold stays.
+    Repeated rows share their fate, no rows give no rows, and all columns pass through, null or not.
+    """
     field = quality.fit_line_field(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return quality.drop_low_quality(docs, field)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    Texts of any length are compared whole, and a similarity that ties with the threshold links. Rows without words or
+    without an id are nobody's copies. Of rows that repeat an id, the one whose text sorts first stays. No rows give no
+    rows, and all columns pass through, whatever they are called.
+    """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote a benchmark item."""
+    """Drop the documents that quote a benchmark item.
+
+    Null and empty texts stay, and a long one is scanned whole; one hit is enough, so nothing ties. Repeated rows share
+    their fate, no rows give no rows, an empty benchmark drops nothing, and all columns pass through, null or not.
+    """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into blocks and deal them into shuffled shards, with each source at its weight."""
+    """Cut the documents into blocks and deal them into shuffled shards, with each source at its weight.
+
+    Null and empty texts are never drawn, and a long one spans many blocks. A null source is the last source, and
+    repeated rows and rows without an id are documents like any other. The seed settles all ties. No rows give no rows,
+    and only `doc_id`, `source` and `text` are read, whatever the other columns are called.
+    """
     return mixing.mix_sources(docs, STEPPED_MIX)
 
 
