@@ -34,4 +34,8 @@ def _n_below(ascending: list[int], key: Column) -> Column:
     """How many of the values are smaller than the key, by binary search."""
     values = literal_array(ascending, "bigint")
     steps = literal_array((2**power for power in reversed(range(len(ascending).bit_length()))), "int")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(values, n + step - 1) < key, n + step).otherwise(n))
+
+    def advance(n: Column, step: Column) -> Column:
+        return F.when(F.get(values, n + step - 1) < key, n + step).otherwise(n)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -62,7 +62,10 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
 
 
 def format_preference_parts(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = TURNS_PER_PART
+    chosen: DataFrame,
+    rejected: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_part: int = TURNS_PER_PART,
 ) -> DataFrame:
     """`format_preferences` for tables in which one conversation may hold any share of the rows.
 

@@ -101,7 +101,8 @@ def test_support_is_the_same_with_and_without_a_broadcast(
     spark, byte_level, pieces, align_plainly, max_broadcast_pairs, is_shuffled, capsys
 ):
     ids = [None, None, 7, 7, *range(len(TEXTS) - 4)]
-    aligned = align_tokens(frame(spark, "doc_id long, text string", zip(ids, TEXTS[::-1])), byte_level, pieces, ["links"])
+    documents = frame(spark, "doc_id long, text string", zip(ids, TEXTS[::-1]))
+    aligned = align_tokens(documents, byte_level, pieces, ["links"])
     found = with_link_support(made_up.with_clutter(aligned, "n", "count", "N_BEST"), max_broadcast_pairs)
     expected = [(own, *sums) for own, sums in zip(ids, support(list(map(align_plainly, TEXTS[::-1]))))]
     assert Counter(tuples(found.select("doc_id", "n_links", "n_best", "count_sum"))) == Counter(expected)
@@ -131,4 +132,5 @@ def test_the_query_equals_the_plain_alignment(spark, data_folder, align_plainly)
         *((name, "bigint") for name in "doc_id n_a n_b n_groups n_links n_best count_sum".split()),
         ("groups_sha256", "string"),
     ]
-    assert sorted(tuples(found)) == sorted((n, x["n_a"], x["n_b"], x["n_groups"], *sums, sha) for n, x, sums, sha in rows)
+    expected = [(n, own["n_a"], own["n_b"], own["n_groups"], *sums, digest) for n, own, sums, digest in rows]
+    assert sorted(tuples(found)) == sorted(expected)

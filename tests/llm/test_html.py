@@ -148,7 +148,8 @@ def test_minor_layouts_of_a_large_host_get_their_templates(spark):
 def test_recurring_headings_quotations_and_table_heads_are_part_of_the_article(spark, wrapper):
     chance, pages = random.Random(3), []
     for n in range(200):
-        title, lead, methods, results, impact, code, value, advert, *said = (made_up.prose(chance, 20) for _ in range(10))
+        texts = [made_up.prose(chance, 20) for _ in range(10)]
+        title, lead, methods, results, impact, code, value, advert, *said = texts
         shared = ["To be is to be quoted.", "Background", "A paragraph from an agency."] * (n < 3)
         quoted = "<blockquote>{}</blockquote><h4>{}</h4><p class=wire>{}</p>".format(*shared) if shared else ""
         comments = "".join(f"<div class=k><b>{n}</b><p>{own}</p></div>" for own in said[: n % 3])

@@ -37,7 +37,8 @@ def test_a_signature_follows_its_definition_in_plain_integers():
     found = MinHash(n_hashes=16, seed=7).signatures(shingle_sets([text.encode() for text in texts]))
     for text, signature in zip(texts, found.tolist()):
         shingles, functions = list(map(shingle_hash, made_up.shingles(text))), zip(numbers[:16], numbers[16:])
-        assert signature == [min(((a * x + b) % 2**64 >> 32 for x in shingles), default=2**32 - 1) for a, b in functions]
+        permuted = ([(a * x + b) % 2**64 >> 32 for x in shingles] for a, b in functions)
+        assert signature == [min(values, default=2**32 - 1) for values in permuted]
 
 
 def test_likeness_estimates_the_jaccard_index(spark):

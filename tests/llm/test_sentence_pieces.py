@@ -99,7 +99,8 @@ def test_the_query_gives_the_librarys_digests_without_a_shuffle(spark, data_fold
     encoded = zip(table["doc_id"], piece_library.encode([text or "" for text in table["text"]]))
     expected = [(n, len(ids), digest(",".join(map(str, ids))), digest(piece_library.decode(ids))) for n, ids in encoded]
     found = queries.piece_round_trip(spark, str(data_folder / "sf0.01"))
-    assert found.schema.simpleString() == "struct<doc_id:bigint,n_tokens:bigint,ids_sha256:string,decoded_sha256:string>"
+    columns = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+    assert ", ".join(map(" ".join, found.dtypes)) == columns
     assert sorted(tuples(found)) == sorted(expected)
     found.explain()
     plan = capsys.readouterr().out
