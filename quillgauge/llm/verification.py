@@ -83,9 +83,29 @@ def classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
         visits = _with_texts(_visits_between_groups(grouped, stars, similarity), large)
         links = links.union(groups).union(spanning_links(visits))
 
-    components = smallest_reachable(links.where("a != b")).withColumnRenamed("node", "doc_id")
-    labelled = keyed.select("doc_id", "n_shingles").join(components, "doc_id", "left")
-    return labelled.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    return _with_components(keyed.select("doc_id", "n_shingles"), links)
+
+
+def counted_classes(keyed: DataFrame, similarity: Similarity) -> DataFrame:
+    """`classes` with every row's `n_links`. Two cells pass on one row per member: its sum, and one link of a forest."""
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        left, right, _ = _links_in(tile, similarity)
+        ids, n_rows = tile["doc_id"].to_numpy(), tile["n_rows"].to_numpy()
+        n_links = np.bincount(np.append(left, right), n_rows[np.append(right, left)], len(tile)).astype(np.int64)
+        roots = ids[local_components(len(tile), left, right)]
+        return pa.table({"a": ids, "b": roots, "digest": tile["digest"], "n_links": n_links}).filter(n_links > 0)
+
+    members, stars = _clustered(_distinct_sets(keyed), similarity, "digest", "n_rows")
+    visits = _visits_between_groups(members.withColumn("group", F.col("doc_id")), stars, similarity)
+    tiles = _by_tile(_with_texts(visits, members, "digest", "n_rows"))
+    found = stored(tiles.applyInArrow(count_links, "a long, b long, digest binary, n_links long"))
+    with_copies = found.select("digest", "n_links").union(_candidates(keyed).select("digest", F.lit(1)))
+    totals = with_copies.groupBy("digest").agg((F.sum("n_links") - 1).alias("n_links"))
+    counted = skew_join(keyed.select("doc_id", "n_shingles", "digest"), totals, "digest", "left")
+    n_links = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("n_links")), F.lit(0)).alias("n_links")
+    labelled = _with_components(counted, found.select("a", "b").union(_copies(keyed)))
+    return labelled.select("doc_id", "n_shingles", "component_id", n_links)
 
 
 def pairs(keyed: DataFrame, similarity: Similarity) -> DataFrame:
@@ -106,6 +126,12 @@ def pairs(keyed: DataFrame, similarity: Similarity) -> DataFrame:
     return links.select(F.greatest("a", "b").alias("doc_id"), F.least("a", "b").alias("other_id"), "jaccard")
 
 
+def _with_components(rows: DataFrame, links: DataFrame) -> DataFrame:
+    components = smallest_reachable(links.where("a != b")).withColumnRenamed("node", "doc_id")
+    labelled = rows.join(components, "doc_id", "left")
+    return labelled.select(*rows.columns, F.coalesce("component", "doc_id").alias("component_id"))
+
+
 def _candidates(keyed: DataFrame) -> DataFrame:
     return keyed.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
 
@@ -121,10 +147,10 @@ def _copies(keyed: DataFrame) -> DataFrame:
 
 def _distinct_sets(keyed: DataFrame) -> DataFrame:
     shared = (F.any_value(name).alias(name) for name in ("n_shingles", "keys", "text"))
-    return _candidates(keyed).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *shared)
+    return _candidates(keyed).groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.expr("count(*) n_rows"), *shared)
 
 
-def _clustered(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
+def _clustered(sets: DataFrame, similarity: Similarity, *carried: str) -> tuple[DataFrame, DataFrame]:
     """The sets that share a key, and the stars that they are in.
 
     A member has its `load`, its `reach`, which counts the holders of all its keys, its `cluster`, and that cluster's
@@ -135,7 +161,7 @@ def _clustered(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
     stars = stored(skew_join(claims, holders, "key").groupBy("doc_id", "first").agg(F.sum("n").alias("reach")))
     clusters = smallest_reachable(stars.toDF("a", "b", "reach")).toDF("doc_id", "cluster")
     reaches = stars.groupBy("doc_id").agg(F.sum("reach").alias("reach"))
-    loaded = sets.select("doc_id", "text", (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load"))
+    loaded = sets.select("doc_id", "text", *carried, (F.col("n_shingles") + _DOCUMENT_LOAD).alias("load"))
     members = stored(loaded.join(clusters, "doc_id").join(reaches, "doc_id"))
     shapes = members.groupBy("cluster").agg(_n_cells(similarity))
     return stored(skew_join(members, shapes, "cluster")), stars.drop("reach")
@@ -175,15 +201,15 @@ def _visits_between_groups(members: DataFrame, stars: DataFrame, similarity: Sim
     return skew_join(rays, needed, ["first", "pool"]).select("doc_id", "cell", "other")
 
 
-def _with_texts(visits: DataFrame, members: DataFrame) -> DataFrame:
+def _with_texts(visits: DataFrame, members: DataFrame, *carried: str) -> DataFrame:
     # Unless they are stored, Spark overrates the visits, and would rather broadcast the texts.
-    return members.select("doc_id", "text").join(stored(visits.distinct()), "doc_id")
+    return members.select("doc_id", "text", *carried).join(stored(visits.distinct()), "doc_id")
 
 
 def _by_tile(visits: DataFrame) -> GroupedData:
     """Bring together the texts of any two cells that visit one another."""
     tile = (F.least("cell", "other").alias("low_cell"), F.greatest("cell", "other").alias("high_cell"))
-    return visits.select(*tile, "cell", "doc_id", "text").groupBy(*_TILE)
+    return visits.select(*tile, "*").drop("other").groupBy(*_TILE)
 
 
 def _n_cells(similarity: Similarity) -> Column:
