@@ -62,6 +62,26 @@ def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return codes, examples
 
 
+def rough_order(hashes: np.ndarray) -> np.ndarray:
+    """The indexes of unsigned hashes in the order of their upper halves. Equal ones are nearly always neighbours.
+
+    The lower bits carry each index through a plain sort, which is several times faster than `argsort`.
+    """
+    low_bits = np.uint64(2 ** len(hashes).bit_length() - 1)
+    tagged = hashes & ~low_bits
+    tagged |= np.arange(len(hashes), dtype=np.uint32)
+    tagged.sort()
+    tagged &= low_bits
+    return tagged.view(np.int64)
+
+
+def distinct_ascending(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each distinct hash in `rough_order`: an index that has it, and how many do. Rarely, one is listed twice."""
+    order = rough_order(hashes)
+    starts = np.flatnonzero(run_starts(hashes.take(order)))
+    return order[starts], np.diff(starts, append=len(hashes))
+
+
 def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -1,23 +1,98 @@
 """Questions about keys that only the whole corpus can answer, such as how often an n-gram occurs.
 
 A row per token would cost far more than the text itself, and would send a frequent key's rows to one task. So
-documents are dealt into blocks. A block asks about each of its keys once, and all its keys for one bucket travel
+documents are dealt into blocks. A block asks about each of its keys once, and all its keys for one receiver travel
 in one row, as packed arrays. A bucket answers in the order in which it was asked, and Spark groups the answers
-with the texts of their block again. Blocks and buckets grow in number with the corpus, not in size.
+with the texts of their block again. Blocks and buckets grow in number with the corpus, not in size, and so do tasks.
+
+If every block wrote to every bucket, rows would grow with the square of the corpus until each held one key. So a
+sender has a bounded number of receivers. Where there are more buckets, the keys pass through relays, each of which
+hears from that many senders, merges their equal keys, and passes them on by the next digit of their bucket's number.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from quillgauge.llm.arrays import offsets_of, run_starts
-from quillgauge.llm.frames import utf8
+from quillgauge.llm.arrays import distinct, offsets_of, run_starts, scramble
+from quillgauge.llm.frames import grouped, utf8
 
 BLOCK_BYTES = 4 * 2**20
+MAX_RECEIVERS = 2048
+
+ENVELOPE = "sender long, receiver long, size long, buckets binary"
+ANSWERS = "sender long, receiver long, size long, answers binary"
+
+_GROUPS_PER_TASK = 6
+_ADDRESSING = ("sender", "receiver", "size")
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way from blocks to buckets, both numbered below `n_nodes`. The relays of each hop are numbered likewise.
+
+    A packed array named `counts` is summed where keys are merged. All other arrays together are the key.
+    """
 
-ENVELOPE = "block long, bucket long, size long"
-ANSWERS = "block long, bucket long, answers binary"
+    n_nodes: int
+    max_receivers: int = MAX_RECEIVERS
+
+    @property
+    def n_hops(self) -> int:
+        return next(hops for hops in count(1) if self.max_receivers**hops >= self.n_nodes)
+
+    @property
+    def n_receivers(self) -> int:
+        hops = self.n_hops
+        return next(base for base in count(int(self.n_nodes ** (1 / hops))) if base**hops >= self.n_nodes)
+
+    def pack(self, sender: int, buckets: np.ndarray, hop: int = 1, **columns: np.ndarray) -> pa.Table:
+        """One row per receiver: the `ENVELOPE`, and the receiver's share of each array. `buckets` must be sorted."""
+        base = self.n_receivers
+        span = base ** (self.n_hops - hop)
+        # With each hop, one more digit of the bucket's number displaces a digit of the block's.
+        receivers = buckets if span == 1 else buckets // span * span + sender % (span * base) // base
+        starts = np.flatnonzero(run_starts(receivers))
+        sizes = np.diff(starts, append=len(receivers))
+        onward = pa.nulls(len(sizes), pa.binary()) if span == 1 else _as_binary(buckets.astype(np.uint32), sizes)
+        envelope = {"sender": np.full(len(starts), sender), "receiver": receivers[starts], "size": sizes}
+        arrays = {name: _as_binary(values, sizes) for name, values in columns.items()}
+        return pa.table(envelope | {"buckets": onward} | arrays)
+
+    def deliver(self, packed: DataFrame) -> GroupedData:
+        """Packed rows that need no answer, grouped by bucket."""
+        return self.by(self._hops(packed)[-1], "receiver")
+
+    def ask(self, questions: DataFrame, answer: Callable[[GroupedData], DataFrame]) -> GroupedData:
+        """The `ANSWERS` that `answer` gives to the questions of each bucket, grouped by the block that asked."""
+        *relayed, arrived = self._hops(questions)
+        replies = answer(self.by(arrived, "receiver"))
+        for heard in reversed(relayed):
+            # Both sides come from one table. New names for its columns let Spark tell them apart.
+            own = heard.select(*(F.col(name).alias(name) for name in heard.columns))
+            replies = self.by(own, "receiver").cogroup(self.by(replies, "sender")).applyInArrow(_pass_back, ANSWERS)
+        return self.by(replies, "sender")
+
+    def by(self, rows: DataFrame, node: str) -> GroupedData:
+        """Group the rows by a block, relay or bucket, with a few of those to a task."""
+        at_once = min(self.n_nodes, rows.sparkSession.sparkContext.defaultParallelism)
+        return grouped(rows, max(self.n_nodes // _GROUPS_PER_TASK, at_once), node)
+
+    def _hops(self, packed: DataFrame) -> list[DataFrame]:
+        """The rows that travel on each hop."""
+
+        def relay(hop: int) -> Callable[[pa.Table], pa.Table]:
+            return lambda heard: self.pack(heard["receiver"][0].as_py(), hop=hop, **_merged(heard)[0])
+
+        hops = [packed]
+        for hop in range(2, self.n_hops + 1):
+            hops.append(self.by(hops[-1], "receiver").applyInArrow(relay(hop), packed.schema))
+        return hops
 
 
 def in_blocks(documents: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
@@ -36,33 +111,43 @@ def bucket_of(keys: np.ndarray, n_buckets: int) -> np.ndarray:
     return (((keys >> 33) * np.uint64(n_buckets)) >> 31).view(np.int64)
 
 
-def pack(block: int, buckets: np.ndarray, **columns: np.ndarray) -> pa.Table:
-    """One row per bucket: the `ENVELOPE`, and the bucket's share of each array. `buckets` must be sorted."""
-    starts = np.flatnonzero(run_starts(buckets))
-    sizes = np.diff(starts, append=len(buckets))
-    envelope = {"block": np.full(len(starts), block), "bucket": buckets[starts], "size": sizes}
-    return pa.table(envelope | {name: _as_binary(values, sizes) for name, values in columns.items()})
-
-
-def unpack(rows: pa.Table, column: str, dtype: type) -> np.ndarray:
-    """The packed arrays of all rows, end to end."""
+def unpack(rows: pa.Table, column: str) -> np.ndarray:
+    """The packed arrays of all rows, end to end, as unsigned integers of the width in which they came."""
     packed = rows[column].cast(pa.large_binary()).combine_chunks()
     if not len(packed):
-        return np.empty(0, dtype)
+        return np.empty(0, np.uint64)
     _, offsets, data = packed.buffers()
     start, end = np.frombuffer(offsets, np.int64, len(packed) + 1, 8 * packed.offset)[[0, -1]]
-    return np.frombuffer(data[start:end], dtype)
+    width = (end - start) // rows["size"].to_numpy().sum()
+    return np.frombuffer(data[start:end], f"u{width}" if width <= 8 else f"V{width}")
 
 
 def reply(questions: pa.Table, answers: np.ndarray) -> pa.Table:
-    """Address one answer per unpacked key to the block that asked, as `ANSWERS`."""
-    packed = _as_binary(answers, questions["size"].to_numpy())
-    return pa.table({"block": questions["block"], "bucket": questions["bucket"], "answers": packed})
+    """Address one answer per unpacked key to the sender that asked, as `ANSWERS`."""
+    return questions.select(_ADDRESSING).append_column("answers", _as_binary(answers, questions["size"].to_numpy()))
+
+
+def answers_in_order(replies: pa.Table) -> np.ndarray:
+    """A sender's answers in the order of the keys that it packed."""
+    return unpack(replies.sort_by("receiver"), "answers")
+
+
+def _merged(heard: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """A relay's distinct keys, in an order that doesn't depend on that of the rows, and where each heard key went."""
+    arrays = {name: unpack(heard, name) for name in heard.column_names if name not in _ADDRESSING}
+    counts, hashes = arrays.pop("counts", None), np.zeros(len(arrays["buckets"]), np.uint64)
+    for values in arrays.values():
+        hashes = scramble(hashes) + values
+    codes, examples = distinct(hashes)
+    order = np.lexsort((hashes[examples], arrays["buckets"][examples]))
+    merged = {name: values[examples[order]] for name, values in arrays.items()}
+    if counts is not None:
+        merged["counts"] = np.bincount(codes, counts).astype(np.uint64)[order]
+    return merged | {"buckets": merged["buckets"].astype(np.int64)}, np.argsort(order)[codes]
 
 
-def answers_in_order(replies: pa.Table, dtype: type) -> np.ndarray:
-    """A block's answers in the order of the keys that it gave to `pack`."""
-    return unpack(replies.sort_by("bucket"), "answers", dtype)
+def _pass_back(heard: pa.Table, replies: pa.Table) -> pa.Table:
+    return reply(heard, answers_in_order(replies)[_merged(heard)[1]])
 
 
 def _as_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:

@@ -1,7 +1,7 @@
 """What the operators share on Spark's side: feeding texts to kernels, adding results, and storing steps."""
 
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import pairwise
 from threading import Lock
 
@@ -21,7 +21,6 @@ CHUNK_BYTES = 2 * 2**20
 
 # Beyond so many tasks, each takes more groups, one after the other.
 _MAX_TASKS = 2**18
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SETTINGS_LOCK = Lock()
 
 
@@ -35,9 +34,9 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     return chunks_of_size(pc.binary_length(texts).to_numpy())
 
 
-def chunks_of_size(sizes: np.ndarray) -> Iterator[slice]:
-    """Cut rows of these sizes into runs of about `CHUNK_BYTES` each."""
-    cuts = [*np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // CHUNK_BYTES)), len(sizes)]
+def chunks_of_size(sizes: np.ndarray | list[int], target: int = CHUNK_BYTES) -> Iterator[slice]:
+    """Cut rows of these sizes into runs of about the `target` size each."""
+    cuts = [*np.flatnonzero(run_starts(offsets_of(sizes)[:-1] // target)), len(sizes)]
     return (slice(start, end) for start, end in pairwise(cuts))
 
 
@@ -75,15 +74,29 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop a query's shuffle files when it ends, rather than whenever garbage is next collected."""
+    return _setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def joining_by_hash(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let Spark join without sorting wherever it has measured that all partitions of one side are small."""
+    return _setting(spark, "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold", "64MB")
+
+
+def feeding_by_chunk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark hand Python a few chunks at a time, rather than hold a batch of 64 MB on either side."""
+    return _setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", f"{4 * CHUNK_BYTES}b")
+
+
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     with _SETTINGS_LOCK:
-        was_off = spark.conf.get(_FREE_SHUFFLES) == "false"
-        spark.conf.set(_FREE_SHUFFLES, "true")
+        earlier = spark.conf.get(name)
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if was_off:
+        if earlier != value:
             with _SETTINGS_LOCK:
-                spark.conf.set(_FREE_SHUFFLES, "false")
+                spark.conf.set(name, earlier)

@@ -55,6 +55,7 @@ class PartEnum:
     slack: float = 1.25
     spare_groups: int = 16
     block_bytes: int = exchange.BLOCK_BYTES
+    max_receivers: int = exchange.MAX_RECEIVERS
 
     def __post_init__(self):
         if not 0 <= self.skipped < self.parts or self.slack < 1 or self.spare_groups < 0:
@@ -80,13 +81,23 @@ def similarity_classes(
     return verification.classes(keyed_by_signatures(documents, similarity, scheme), similarity)
 
 
+def linked_classes(
+    documents: DataFrame, similarity: Similarity = Similarity(), scheme: PartEnum = PartEnum()
+) -> DataFrame:
+    """`similarity_classes` with `n_links`, the number of other rows that each row is linked with, copies included.
+
+    Links are counted in the tasks that find them, so no table grows with the square of a group of near copies.
+    """
+    return verification.counted_classes(keyed_by_signatures(documents, similarity, scheme), similarity)
+
+
 def similar_pairs(
     documents: DataFrame, similarity: Similarity = Similarity(), scheme: PartEnum = PartEnum()
 ) -> DataFrame:
     """Every link between different shingle sets, as `doc_id`, a smaller `other_id` and `jaccard`.
 
     The first document with a set stands for it, and each later one has a single link to it, with 1.0. Near copies
-    have quadratically many links; `similarity_classes` does without most of them.
+    have quadratically many links; `linked_classes` only counts them, and `similarity_classes` does without most.
     """
     return verification.pairs(keyed_by_signatures(documents, similarity, scheme), similarity)
 
@@ -98,17 +109,23 @@ def drop_near_duplicates(
 
     Of rows that repeat an id, the one whose text sorts first stays, with null last. Their other columns break ties.
     """
-    later = similarity_classes(documents, similarity, scheme).where("doc_id != component_id").select("doc_id")
-    has_id, place = F.col("doc_id").isNotNull(), unused_name(documents)
-    others = F.to_json(F.struct(*(named(name) for name in documents.columns if name.lower() != "text")))
-    in_order = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), others))
-    single = documents.where(has_id).withColumn(place, in_order).where(F.col(place) == 1).drop(place)
-    return documents.where(~has_id).unionByName(single.join(later, "doc_id", "left_anti"))
+    classes = similarity_classes(documents, similarity, scheme).where("doc_id IS NOT NULL")
+    ids = classes.groupBy("doc_id").agg(F.count("*").alias("n_rows"), F.expr("doc_id = min(component_id) AS is_first"))
+    # Once stored, these ids have a known size. If they are few, no text is shuffled but that of a repeated id.
+    doubtful = stored(ids.where("n_rows > 1 OR NOT is_first"))
+    kept, repeated = documents.join(doubtful, "doc_id", "left_anti"), doubtful.where("is_first")
+    if not repeated.isEmpty():
+        others = F.to_json(F.struct(*(named(name) for name in documents.columns if name.lower() != "text")))
+        in_order = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"), others))
+        rivals, place = documents.join(repeated, "doc_id", "left_semi"), unused_name(documents)
+        kept = kept.union(rivals.withColumn(place, in_order).where(F.col(place) == 1).drop(place))
+    return kept.select(*map(named, documents.columns))
 
 
 def keyed_by_signatures(documents: DataFrame, similarity: Similarity, scheme: PartEnum) -> DataFrame:
     """Every row with the signatures that it keeps and that some other set has too, as `verification.KEYED`."""
     blocks, n_blocks = exchange.in_blocks(documents, scheme.block_bytes)
+    route = exchange.Route(n_blocks, scheme.max_receivers)
 
     def signatures_of(block: pa.Table) -> _Signatures:
         return _Signatures(shingle_sets(block["text"].to_pylist(), similarity.width), similarity, scheme, n_blocks)
@@ -116,23 +133,23 @@ def keyed_by_signatures(documents: DataFrame, similarity: Similarity, scheme: Pa
     def ask(block: pa.Table) -> pa.Table:
         keys, counts = signatures_of(block).counted()
         sent = {"keys": keys.astype(np.uint32), "counts": np.minimum(counts, 255).astype(np.uint8)}
-        return exchange.pack(block["block"][0].as_py(), keys >> 32, **sent)
+        return route.pack(block["block"][0].as_py(), keys >> 32, **sent)
 
     def choose(block: pa.Table, replies: pa.Table) -> pa.Table:
         signatures = signatures_of(block)
-        keys = signatures.rarest(exchange.answers_in_order(replies, np.uint8))
+        keys = signatures.rarest(exchange.answers_in_order(replies))
         text = pc.if_else(pc.greater(keys.value_lengths(), 0), block["text"], None)
         sets = {"n_shingles": signatures.sets.sizes, "digest": signatures.sets.digests()}
         return pa.table({"doc_id": block["doc_id"], **sets, "keys": keys, "text": text})
 
-    questions = blocks.groupBy("block").applyInArrow(ask, f"{exchange.ENVELOPE}, keys binary, counts binary")
-    replies = questions.groupBy("bucket").applyInArrow(_commonness, exchange.ANSWERS)
-    return stored(blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(choose, verification.KEYED))
+    questions = route.by(blocks, "block").applyInArrow(ask, f"{exchange.ENVELOPE}, keys binary, counts binary")
+    replies = route.ask(questions, lambda buckets: buckets.applyInArrow(_commonness, exchange.ANSWERS))
+    return stored(route.by(blocks, "block").cogroup(replies).applyInArrow(choose, verification.KEYED))
 
 
 def _commonness(questions: pa.Table) -> pa.Table:
-    codes, _ = pd.factorize(exchange.unpack(questions, "keys", np.uint32))
-    totals = np.bincount(codes, exchange.unpack(questions, "counts", np.uint8))
+    codes, _ = pd.factorize(exchange.unpack(questions, "keys"))
+    totals = np.bincount(codes, exchange.unpack(questions, "counts"))
     return exchange.reply(questions, np.minimum(8 * np.log2(totals), _EMPTY - 1).astype(np.uint8)[codes])
 
 

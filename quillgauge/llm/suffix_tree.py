@@ -9,29 +9,44 @@ of symbols has one 64-bit hash, whether it is read as a context or as a shorter
 the counts at one depth tell which contexts of the next are frequent.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quillgauge.llm import exchange
-from quillgauge.llm.arrays import distinct, expand, run_starts, scramble, sums_between
-from quillgauge.llm.frames import stored, text_chunks, utf8
+from quillgauge.llm.arrays import distinct, distinct_ascending, rough_order, run_starts, scramble, sums_between
+from quillgauge.llm.frames import (
+    CHUNK_BYTES,
+    chunks_of_size,
+    feeding_by_chunk,
+    freeing_shuffles,
+    joining_by_hash,
+    stored,
+    text_chunks,
+    utf8,
+)
 from quillgauge.llm.sieve import Sieve
 from quillgauge.llm.words import Words
 from quillgauge.operators.relational import skew_join
+from quillgauge.sources.storage import save, scratch_folder, scratch_scope
 
 _ROOT, _END = 0, 1
-_SYMBOLS_PER_BUCKET = 1_000_000
+_SYMBOLS_PER_BUCKET = 500_000
+# So much text is followed through at a time, which keeps its arrays in the processor's cache.
+_SLAB_BYTES = 2**17
+# So many of Spark's batches of counts are packed together, which fills their rows like a block's.
+_BATCHES_PER_PACK = 32
 # Blocks are scored in turns, so that the questions and answers of only one turn take up disk at a time.
-_N_TURNS = 3
-# How often a run of symbols occurred and, if it is a node, how many kinds of symbols followed it.
-_ANSWER = np.dtype([("count", np.int64), ("kinds", np.int64)])
+_N_TURNS = 2
+# What a count is sent with. Near the root, these are the root itself and needn't travel.
+_CONTEXT_ARRAYS = ("contexts", "parents")
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -40,8 +55,8 @@ class SuffixTree:
     """A fitted model.
 
     `nodes` has each `context` with its `parent`, `depth`, the `total` number of symbols that followed it, and how
-    many `kinds` of them. `counts` has the `key` and `count` of every symbol, and of every frequent context with a
-    symbol that followed it more than once. `depth` is that of the deepest node.
+    many `kinds` of them. `counts` has the `key`, `count` and `depth` of every symbol, and of every node with a symbol
+    that followed it more than once. The tree's `depth` is that of the deepest node.
     """
 
     nodes: DataFrame
@@ -52,7 +67,11 @@ class SuffixTree:
 
 
 def fit_suffix_tree(
-    documents: DataFrame, max_depth: int = 4, min_count: int = 20, min_divergence: float = 0.05
+    documents: DataFrame,
+    max_depth: int = 4,
+    min_count: int = 20,
+    min_divergence: float = 0.05,
+    max_receivers: int = exchange.MAX_RECEIVERS,
 ) -> SuffixTree:
     """Learn from every symbol of every `text`; null is empty, and repeated rows count as often as they occur.
 
@@ -64,21 +83,33 @@ def fit_suffix_tree(
     texts = documents.select(utf8().alias("text"))
     is_frequent = F.col("goes_on") & (F.col("count") >= max(min_count, 2))
     n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + 1)).first()[0] or 0
-    levels = [_followers(texts, 0, None, n_bytes // exchange.BLOCK_BYTES + 1)]
-    for depth in range(1, max_depth + 1):
-        frequent = levels[-1].where(is_frequent)
-        if not (n_places := frequent.agg(F.sum("count")).first()[0]):
-            break
-        levels.append(_followers(texts, depth, Sieve.of(frequent, "key"), n_places // _SYMBOLS_PER_BUCKET + 1))
-    counts = reduce(DataFrame.union, levels)
-    tested = stored(_follower_statistics(counts, counts.where(is_frequent & (F.col("depth") < max_depth))))
-    nodes = stored(_retained(tested, min_divergence, len(levels) - 1))
+    spark = documents.sparkSession
+    model = scratch_folder(spark, "tree")
+    # The counts of the contexts that fail the test are most of all counts, and go at the end of this block.
+    with scratch_scope(spark), freeing_shuffles(spark), joining_by_hash(spark), feeding_by_chunk(spark):
+        levels = [_followers(texts, 0, None, exchange.Route(n_bytes // exchange.BLOCK_BYTES + 1, max_receivers))]
+        for depth in range(1, max_depth + 1):
+            frequent = levels[-1].where(is_frequent)
+            if not (n_places := frequent.agg(F.sum("count")).first()[0]):
+                break
+            route = exchange.Route(n_places // _SYMBOLS_PER_BUCKET + 1, max_receivers)
+            levels.append(_followers(texts, depth, Sieve.of(frequent, "key"), route))
+        counts = reduce(DataFrame.union, levels)
+        tested = stored(_follower_statistics(counts, counts.where(F.col("depth") < max_depth), is_frequent))
+        nodes = save(_retained(tested, min_divergence, len(levels) - 1), f"{model}/nodes")
+        of_nodes = skew_join(counts.where("depth > 0"), nodes.select("context"), "context", "left_semi")
+        counts = save(levels[0].unionByName(of_nodes).select("key", "count", "depth"), f"{model}/counts")
     # No node was followed by more symbols, or by more kinds of them, than the root.
     sizes = nodes.agg(F.max("depth"), F.max("total"), F.max("kinds")).first()
-    return SuffixTree(nodes, counts.select("key", "count"), *(n or 0 for n in sizes))
+    return SuffixTree(nodes, counts, *(n or 0 for n in sizes))
 
 
-def score_texts(documents: DataFrame, tree: SuffixTree, block_bytes: int = exchange.BLOCK_BYTES) -> DataFrame:
+def score_texts(
+    documents: DataFrame,
+    tree: SuffixTree,
+    block_bytes: int = CHUNK_BYTES,
+    max_receivers: int = exchange.MAX_RECEIVERS,
+) -> DataFrame:
     """Score every whole text. Each row gives a row, whether or not its `doc_id` is null or repeated.
 
     `n_tokens` counts the words and the end mark, and `n_known` those seen in training. `score` is the log10
@@ -90,30 +121,35 @@ def score_texts(documents: DataFrame, tree: SuffixTree, block_bytes: int = excha
     and columns other than `doc_id` and `text` aren't read.
     """
     blocks, n_blocks = exchange.in_blocks(documents, block_bytes)
-    n_buckets = max(n_blocks, tree.n_tokens // _SYMBOLS_PER_BUCKET)
+    n_turns = min(_N_TURNS, n_blocks)
+    route = exchange.Route(max(-(-n_blocks // n_turns), tree.counts.count() // _SYMBOLS_PER_BUCKET), max_receivers)
     depth, root_mass = tree.depth, tree.n_tokens + tree.vocabulary_size + 1
-    nodes, followers = Sieve.of(tree.nodes, "context"), Sieve.of(tree.counts, "key")
+    # How often a run of symbols occurred and, if it is a node, how many kinds of symbols followed it.
+    answer = np.dtype([(name, np.min_scalar_type(tree.n_tokens)) for name in ("count", "kinds")])
+    nodes, followers = Sieve.of(tree.nodes, "context"), Sieve.of(tree.counts.where("depth > 0"), "key")
 
     def ask(block: pa.Table) -> pa.Table:
-        keys = _ascending(_Symbols(block["text"].to_pylist()).descend(depth, nodes, followers)[1])
-        return exchange.pack(block["block"][0].as_py(), exchange.bucket_of(keys, n_buckets), keys=keys)
+        keys = np.concatenate([own.descend(depth, nodes, followers)[1] for own in _slabs(block["text"].to_pylist())])
+        keys = keys.take(rough_order(keys))
+        keys = keys[run_starts(keys)]
+        return route.pack(block["block"][0].as_py(), exchange.bucket_of(keys, route.n_nodes), keys=keys)
+
+    def look_up(questions: GroupedData) -> DataFrame:
+        return questions.cogroup(route.by(known, "receiver")).applyInArrow(_look_up_as(answer), exchange.ANSWERS)
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        symbols, answers = _Symbols(block["text"].to_pylist()), exchange.answers_in_order(replies, _ANSWER)
-        per_symbol = _log_probabilities(*symbols.descend(depth, nodes, followers), answers, root_mass)
-        sums = {name: sums_between(values, symbols.offsets) for name, values in per_symbol.items()}
-        return pa.table({"doc_id": block["doc_id"], "n_tokens": np.diff(symbols.offsets), **sums})
-
-    runs = tree.counts.select("key", "count", F.lit(0).alias("kinds"))
-    runs = runs.union(tree.nodes.select("context", "total", "kinds"))
-    schema = f"{exchange.ENVELOPE}, keys binary, count binary, kinds binary"
-    known = runs.mapInArrow(partial(_pack_known, n_buckets=n_buckets), schema)
-    scores = []
-    for turn in range(min(_N_TURNS, n_blocks)):
-        own = blocks.where(F.col("block") % _N_TURNS == turn)
-        questions = own.groupBy("block").applyInArrow(ask, f"{exchange.ENVELOPE}, keys binary")
-        replies = questions.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(_look_up, exchange.ANSWERS)
-        scores.append(stored(own.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, _SCORES)))
+        slabs = list(_slabs(block["text"].to_pylist()))
+        levels, keys = zip(*(own.descend(depth, nodes, followers) for own in slabs))
+        found = (own.view(answer) for own in _answers_for(keys, exchange.answers_in_order(replies)))
+        sums = pa.concat_tables(map(partial(_log_probabilities, root_mass=root_mass), slabs, levels, found))
+        return sums.add_column(0, "doc_id", block["doc_id"])
+
+    known, scores = stored(_known_by_bucket(tree, route, answer)), []
+    for turn in range(n_turns):
+        own = blocks.where(F.col("block") % n_turns == turn).withColumn("block", F.expr(f"block div {n_turns}"))
+        questions = route.by(own, "block").applyInArrow(ask, f"{exchange.ENVELOPE}, keys binary")
+        answered = route.by(own, "block").cogroup(route.ask(questions, look_up))
+        scores.append(stored(answered.applyInArrow(score, _SCORES)))
     return reduce(DataFrame.union, scores)
 
 
@@ -132,63 +168,77 @@ class _Symbols:
         words = Words(texts)
         self.values = np.insert(words.hashes(), words.offsets[1:], _END)
         self.offsets = words.offsets + np.arange(len(texts) + 1)
-        self._n_before = expand(words.counts + 1)[1]
 
-    def runs(self, longest: int) -> list[np.ndarray]:
-        """For each length from 0 on, the key of the run of symbols that ends at each place."""
-        keys = [np.full(len(self.values), _ROOT, np.uint64)]
-        for _ in range(longest):
-            keys.append(np.roll(scramble(keys[-1]), 1) + self.values)
+    def runs(self, ends: np.ndarray, length: int) -> np.ndarray:
+        """The key of the run of so many symbols that ends at each of these places."""
+        keys = np.full(1 if length else len(ends), _ROOT, np.uint64)
+        for back in reversed(range(length)):
+            keys = scramble(keys) + self.values.take(ends - back, mode="wrap")
         return keys
 
-    def with_context(self, places: np.ndarray, depth: int, runs: list[np.ndarray], sieve: Sieve) -> np.ndarray:
-        """The places whose context of this length lies within their text and passes the sieve."""
-        return places[(self._n_before[places] >= depth - 1) & sieve.passes(runs[depth][places - 1])]
-
-    def descend(self, max_depth: int, nodes: Sieve, followers: Sieve) -> tuple[list[_Level], list[np.ndarray]]:
+    def with_context(self, contexts: np.ndarray, places: np.ndarray, depth: int, sieve: Sieve) -> np.ndarray:
+        """Which of the contexts of this length, one for each place, pass the sieve and lie within their text."""
+        kept = np.flatnonzero(sieve.passes(contexts))
+        # The end of the text before may be a context's oldest symbol, but no later one.
+        for back in range(1, depth):
+            kept = kept[self.values.take(places[kept] - back, mode="wrap") != _END]
+        return kept
+
+    def followers(self, depth: int, frequent: Sieve | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The context, its parent and the symbol at every place whose context of this length may be frequent."""
+        parents = contexts = np.full(len(self.values), _ROOT, np.uint64)
+        for _ in range(depth):
+            parents, contexts = contexts, np.roll(scramble(contexts) + self.values, 1)
+        kept = self.with_context(contexts, np.arange(len(contexts)), depth, frequent) if depth else slice(None)
+        return contexts[kept], parents[kept], self.values[kept]
+
+    def descend(self, max_depth: int, nodes: Sieve, followers: Sieve) -> tuple[list[_Level], np.ndarray]:
         """Follow every place's context down from the root for as long as it may be a node.
 
-        The keys to look up are those of all symbols, and then for each level its contexts' and its followers'.
+        The keys to look up are, for each level, its contexts' and its followers'. The contexts of the first level are
+        single symbols, so the keys of all symbols stand in for them.
         """
-        runs, places = self.runs(max_depth + 1), np.arange(len(self.values))
-        levels, keys = [], [runs[1]]
+        places, symbols = np.arange(len(self.values)), scramble(np.array([_ROOT])) + self.values
+        levels, keys = [], [symbols]
         for depth in range(1, max_depth + 1):
-            places = self.with_context(places, depth, runs, nodes)
-            followed = runs[depth + 1][places]
+            contexts = self.runs(places - 1, depth) if levels else np.roll(symbols, 1)
+            kept = self.with_context(contexts, places, depth, nodes)
+            places, contexts = places[kept], contexts[kept]
+            followed = scramble(contexts) + self.values[places]
+            keys += [contexts] if levels else []
             levels.append(_Level(places, followers.passes(followed)))
-            keys += [runs[depth][places - 1], followed[levels[-1].is_counted]]
-        return levels, keys
+            keys.append(followed[levels[-1].is_counted])
+        return levels, np.concatenate(keys)
 
 
-def _followers(texts: DataFrame, depth: int, frequent: Sieve | None, n_buckets: int) -> DataFrame:
+def _slabs(texts: list[bytes]) -> Iterator[_Symbols]:
+    return (_Symbols(texts[rows]) for rows in chunks_of_size(list(map(len, texts)), _SLAB_BYTES))
+
+
+def _followers(texts: DataFrame, depth: int, frequent: Sieve | None, route: exchange.Route) -> DataFrame:
     """Exact counts of what follows the root, or every context of this depth that passes the sieve."""
-    packed = texts.mapInArrow(
-        partial(_count_followers, depth=depth, frequent=frequent, n_buckets=n_buckets),
-        f"{exchange.ENVELOPE}, contexts binary, parents binary, symbols binary, counts binary",
-    )
+    arrays = (f"{name} binary" for name in (*_CONTEXT_ARRAYS[:depth], "symbols", "counts"))
+    count = partial(_count_followers, depth=depth, frequent=frequent, route=route)
+    buckets = route.deliver(texts.mapInArrow(count, ", ".join([exchange.ENVELOPE, *arrays])))
     schema = "context long, key long, suffix long, goes_on boolean, count long"
-    return stored(packed.groupBy("bucket").applyInArrow(_add_up_followers, schema)).withColumn("depth", F.lit(depth))
+    return stored(buckets.applyInArrow(_add_up_followers, schema)).withColumn("depth", F.lit(depth))
 
 
 def _count_followers(
-    batches: Iterator[pa.RecordBatch], depth: int, frequent: Sieve | None, n_buckets: int
+    batches: Iterator[pa.RecordBatch], depth: int, frequent: Sieve | None, route: exchange.Route
 ) -> Iterator[pa.RecordBatch]:
     """How often each symbol follows each context in a chunk, packed by bucket."""
-    for symbols in map(_Symbols, text_chunks(batches)):
-        runs, places = symbols.runs(depth + 1), np.arange(len(symbols.values))
-        if depth:
-            places = symbols.with_context(places, depth, runs, frequent)
-        codes, examples = distinct(runs[-1][places])
-        buckets = exchange.bucket_of(runs[-1][places[examples]], n_buckets)
-        order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-        places = places[examples[order]]
-        yield from exchange.pack(
-            0,
-            buckets[order],
-            contexts=runs[depth][places - 1],
-            parents=runs[max(depth - 1, 0)][places - 1],
-            symbols=symbols.values[places],
-            counts=np.bincount(codes)[order].astype(np.int32),
+    for texts in text_chunks(batches):
+        found = (own.followers(depth, frequent) for own in _slabs(texts))
+        contexts, parents, symbols = map(np.concatenate, zip(*found))
+        keys = scramble(contexts) + symbols
+        examples, counts = distinct_ascending(keys)
+        yield from route.pack(
+            int(keys.sum()) % route.n_nodes,
+            exchange.bucket_of(keys[examples], route.n_nodes),
+            **{name: own[examples] for name, own in zip(_CONTEXT_ARRAYS[:depth], (contexts, parents))},
+            symbols=symbols[examples],
+            counts=counts.astype(np.uint32),
         ).to_batches()
 
 
@@ -198,10 +248,14 @@ def _add_up_followers(bucket: pa.Table) -> pa.Table:
     Below the root, smoothing leaves nothing of a count of one. Such symbols need no row: their number is what the
     others leave of the context's total.
     """
-    contexts, parents, symbols = (exchange.unpack(bucket, n, np.int64) for n in ("contexts", "parents", "symbols"))
+    symbols = exchange.unpack(bucket, "symbols").view(np.int64)
+    contexts, parents = (
+        exchange.unpack(bucket, name).view(np.int64) if name in bucket.column_names else np.full(len(symbols), _ROOT)
+        for name in _CONTEXT_ARRAYS
+    )
     keys = scramble(contexts).view(np.int64) + symbols
     codes, examples = distinct(keys)
-    counts = np.bincount(codes, exchange.unpack(bucket, "counts", np.int32)).astype(np.int64)
+    counts = np.bincount(codes, exchange.unpack(bucket, "counts")).astype(np.int64)
     is_listed = (counts > 1) | (contexts[examples] == _ROOT)
     listed = examples[is_listed]
     at_root = contexts[listed] == _ROOT
@@ -216,10 +270,10 @@ def _add_up_followers(bucket: pa.Table) -> pa.Table:
     )
 
 
-def _follower_statistics(counts: DataFrame, frequent: DataFrame) -> DataFrame:
-    """A row for the root and each frequent run, with the sums that smoothing and the divergence test need."""
-    count = F.col("count")
-    above = counts.where(count > 1).select(F.col("key").alias("suffix"), count.alias("parent_count"))
+def _follower_statistics(counts: DataFrame, shorter: DataFrame, is_frequent: Column) -> DataFrame:
+    """A row for the root and each frequent `shorter` run, with the sums that smoothing and the divergence test need."""
+    count, frequent = F.col("count"), shorter.where(is_frequent)
+    above = shorter.where(count > 1).select(F.col("key").alias("suffix"), count.alias("parent_count"))
     compared = skew_join(counts.where("depth > 0"), above, "suffix")
     ratios = compared.groupBy("context").agg(
         F.count("*").alias("n_listed"),
@@ -257,43 +311,64 @@ def _divergence() -> Column:
     return (log_ratios - F.col("n_listed")) / total + F.log(parent_total / total)
 
 
-def _ascending(keys: list[np.ndarray]) -> np.ndarray:
-    """The distinct keys of a descent, in the order in which they are asked for."""
-    ordered = np.concatenate(keys)
-    ordered.sort()
-    return ordered[run_starts(ordered)]
+def _known_by_bucket(tree: SuffixTree, route: exchange.Route, answer: np.dtype) -> DataFrame:
+    """One row per bucket, with the `keys` of all its runs and their `count` and `kinds`."""
+    names = ("keys", *answer.names)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in batched(batches, _BATCHES_PER_PACK):
+            runs = pa.Table.from_batches(some)
+            keys = runs["key"].to_numpy().view(np.uint64)
+            order = np.argsort(keys)
+            arrays = {name: runs[name].to_numpy().astype(answer[name])[order] for name in answer.names}
+            buckets = exchange.bucket_of(keys[order], route.n_nodes)
+            yield from route.pack(int(keys.sum()) % route.n_nodes, buckets, keys=keys[order], **arrays).to_batches()
+
+    def join(bucket: pa.Table) -> pa.Table:
+        arrays = {name: [exchange.unpack(bucket, name).tobytes()] for name in names}
+        return pa.table({"receiver": bucket["receiver"][:1], "size": [bucket["size"].to_numpy().sum()], **arrays})
+
+    runs = tree.counts.selectExpr("key", "count", "0 AS kinds").union(tree.nodes.select("context", "total", "kinds"))
+    packed = ", ".join(f"{name} binary" for name in names)
+    buckets = route.deliver(runs.mapInArrow(pack, f"{exchange.ENVELOPE}, {packed}"))
+    return buckets.applyInArrow(join, f"receiver long, size long, {packed}")
+
+
+def _look_up_as(answer: np.dtype) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function that answers for every key asked for, with zeros for an unknown one."""
 
+    def look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
+        held, asked = (exchange.unpack(rows, "keys") for rows in (known, questions))
+        codes, keys = pd.factorize(np.concatenate([held, asked]))
+        answers = np.zeros(len(keys), answer)
+        for name in answer.names:
+            np.maximum.at(answers[name], codes[: len(held)], exchange.unpack(known, name).astype(answer[name]))
+        return exchange.reply(questions, answers.take(codes[len(held) :]))
 
-def _pack_known(batches: Iterator[pa.RecordBatch], n_buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = batch["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, columns = keys[order], {name: batch[name].to_numpy()[order] for name in _ANSWER.names}
-        yield from exchange.pack(0, exchange.bucket_of(keys, n_buckets), keys=keys, **columns).to_batches()
+    return look_up
 
 
-def _look_up(questions: pa.Table, known: pa.Table) -> pa.Table:
-    """The `_ANSWER` for every key asked for; zeros for an unknown one."""
-    held, asked = (exchange.unpack(rows, "keys", np.int64) for rows in (known, questions))
-    codes, keys = pd.factorize(np.concatenate([held, asked]))
-    answers = np.zeros(len(keys), _ANSWER)
-    for name in _ANSWER.names:
-        np.maximum.at(answers[name], codes[: len(held)], exchange.unpack(known, name, np.int64))
-    return exchange.reply(questions, answers.take(codes[len(held) :]))
+def _answers_for(keys: Sequence[np.ndarray], answers: np.ndarray) -> list[np.ndarray]:
+    """The answer for every key of every slab, given those for the distinct keys in the order of asking."""
+    together = np.concatenate(keys)
+    order, found = rough_order(together), np.empty(len(together), answers.dtype)
+    found[order] = answers.take(np.cumsum(run_starts(together.take(order))) - 1)
+    return np.split(found, np.cumsum([len(own) for own in keys])[:-1])
 
 
-def _log_probabilities(levels: list[_Level], keys: list[np.ndarray], answers: np.ndarray, root_mass: int) -> dict:
-    """Values per symbol, from the answers for the distinct keys of a descent in ascending order."""
-    asked = pd.Index(_ascending(keys))
-    found = (answers.take(asked.get_indexer(own)) for own in keys)
-    at_root = next(found)
-    base = (at_root["count"] + 1) / root_mass
+def _log_probabilities(symbols: _Symbols, levels: list[_Level], answers: np.ndarray, root_mass: int) -> pa.Table:
+    """The sums for each text, from the answer for each key of a descent."""
+    sizes = [size for level in levels for size in (len(level.places), level.is_counted.sum())]
+    at_root, *found = np.split(answers, np.cumsum([len(symbols.values), *sizes[1:]]))
+    found = [at_root[levels[0].places - 1], *found] if levels else []
+    base = (at_root["count"] + 1.0) / root_mass
     probabilities = base.copy()
-    for level in levels:
-        contexts, followers = next(found), next(found)
+    for level, (contexts, followers) in zip(levels, batched(found, 2)):
         counts, is_node = np.zeros(len(level.places), np.int64), contexts["kinds"] > 0
         counts[level.is_counted] = followers["count"]
         places = level.places[is_node]
         shared = contexts["kinds"][is_node] * probabilities[places]
         probabilities[places] = (np.maximum(counts[is_node] - 1, 0) + shared) / contexts["count"][is_node]
-    return {"n_known": at_root["count"] > 0, "base_score": np.log10(base), "score": np.log10(probabilities)}
+    per_symbol = {"n_known": at_root["count"] > 0, "base_score": np.log10(base), "score": np.log10(probabilities)}
+    sums = {name: sums_between(values, symbols.offsets) for name, values in per_symbol.items()}
+    return pa.table({"n_tokens": np.diff(symbols.offsets), **sums})

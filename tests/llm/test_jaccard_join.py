@@ -1,6 +1,7 @@
 """The Jaccard join against comparing all pairs. All texts are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,14 +47,22 @@ def test_a_shared_passage_makes_no_candidates():
     assert not any(kept_keys([f"{made_up.prose(chance, 120)} {passage}" for _ in range(500)], Similarity(), PartEnum()))
 
 
-@pytest.mark.parametrize("cell_load", [2**20, 3000], ids=["one cell", "many cells"])
-def test_classes_are_those_of_all_pairs(spark, cell_load):
+@pytest.mark.parametrize(("cell_load", "max_receivers"), [(2**20, 3), (3000, 99)], ids=["relays", "many cells"])
+def test_classes_are_those_of_all_pairs(spark, cell_load, max_receivers):
     texts = made_up.near_copies(seed=1)
     documents = made_up.with_clutter(made_up.documents(spark, texts), "block", "keys", "component_id")
-    found = jaccard_join.similarity_classes(documents, Similarity(cell_load=cell_load), PartEnum(block_bytes=20_000))
+    scheme = PartEnum(block_bytes=20_000, max_receivers=max_receivers)
+    found = jaccard_join.similarity_classes(documents, Similarity(cell_load=cell_load), scheme)
     assert_same_rows(found, made_up.classes(texts))
 
 
+def test_link_counts_are_those_of_all_pairs(spark):
+    texts = made_up.near_copies(seed=3)
+    n_links = Counter(n for pair in made_up.links(texts) for n in pair)
+    found = jaccard_join.linked_classes(made_up.documents(spark, texts), Similarity(cell_load=5000))
+    assert_same_rows(found, [(*row, n_links[row[0]]) for row in made_up.classes(texts)])
+
+
 def test_pairs_are_all_links_between_first_copies(spark):
     texts = made_up.near_copies(seed=2)
     sets = list(map(made_up.shingles, texts))
@@ -122,6 +131,13 @@ def test_one_row_of_each_class_stays_with_null_and_repeated_ids(spark):
     assert_same_rows(kept.select("doc_id"), [(-5,), (None,), (None,), (7,), (8,)])
 
 
+def test_distinct_ids_are_dropped_without_shuffling_a_text(spark, capsys):
+    kept = jaccard_join.drop_near_duplicates(spark.range(9).selectExpr("string(id % 3) AS text", "id AS doc_id"))
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+    assert_same_rows(kept, [("0", 0), ("1", 1), ("2", 2)])
+
+
 def test_no_documents_give_no_classes(spark):
     assert tuples(jaccard_join.similarity_classes(made_up.documents(spark, []))) == []
 

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from quillgauge.llm import suffix_tree
 from quillgauge.llm.sieve import Sieve
 from quillgauge.llm.suffix_tree import fit_suffix_tree, score_texts
 from tests.helpers import assert_same_rows, frame, tuples
@@ -100,6 +101,17 @@ def test_sieves_that_let_everything_through_change_no_result(spark, monkeypatch)
     assert tree.nodes.count() == len(plain.nodes) + 1
 
 
+def test_relays_change_no_score_and_only_the_followers_of_nodes_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_SYMBOLS_PER_BUCKET", 1200)
+    chance = random.Random(2)
+    texts = [phrases(chance, chance.randrange(40)) for _ in range(100)]
+    documents, plain = made_up.documents(spark, texts), PlainTree(texts, 2, 20, 0.05)
+    tree = fit_suffix_tree(documents, max_depth=2, max_receivers=2)
+    expected = [(n, *plain.scores(text)) for n, text in enumerate(texts)]
+    assert_same_rows(score_texts(documents, tree, block_bytes=7000, max_receivers=2), expected, tolerance=1e-9)
+    assert tree.counts.count() == len(plain.root) + sum(n > 1 for own in plain.nodes for n in plain.after[own].values())
+
+
 def test_a_tree_of_no_texts_scores_every_row_zero(spark):
     nothing = made_up.documents(spark, [])
     tree = fit_suffix_tree(nothing)
