@@ -14,7 +14,7 @@ from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.operators.relational import skew_join
 from quillgauge.sources.delivery import Delivery, raw_bytes, record_hash
 from quillgauge.sources.files import FileSet
-from quillgauge.sources.storage import materialize, save, scratch_scope
+from quillgauge.sources.storage import Location, materialize, save, scratch_scope
 from quillgauge.sources.store import Batch, Store, Table, upsert
 from quillgauge.sources.versions import CHANGED, digest_of
 
@@ -43,8 +43,8 @@ def sync_files(files: FileSet, output: str, reread: bool = False, batch_bytes: i
     A file whose size and time are as stored isn't opened, unless `reread`. Records outlive a file that is removed. A
     stopped run leaves whole batches, and the next one goes on from there.
     """
-    store = Store(files.spark, output, RECORDS, FILES)
-    before = store.read(FILES)
+    store, inside_store = Store(files.spark, output, RECORDS, FILES), f"{Location(files.spark, output).absolute()}/"
+    files, before = files.where(lambda file: not file.location.startswith(inside_store)), store.read(FILES)
     pending = (files if reread else files.unseen(before)).where(lambda file: not file.problem)
     for some in pending.in_batches(batch_bytes):
         with scratch_scope(files.spark):
@@ -111,7 +111,7 @@ def _summaries(delivery: Delivery, offered: DataFrame) -> DataFrame:
 def _examined(delivery: Delivery, offered: DataFrame) -> DataFrame:
     """Each offered file with its `old` state, its present one, and any `problem`."""
     files = offered
-    for more in (delivery.files, delivery.unread, _summaries(delivery, offered)):
+    for more in (delivery.files.dropDuplicates(["file_id"]), delivery.unread, _summaries(delivery, offered)):
         files = files.join(more.drop("dataset", "file_name"), "file_id", "left")
     files = files.fillna(0, ["n_records", "whole_digest", "old_digest"])
 

@@ -19,6 +19,7 @@ from quillgauge.functions.basics import ColumnOrName, as_column, once
 from quillgauge.operators.relational import MissingColumnsError, union_all
 from quillgauge.sources import large_csv
 from quillgauge.sources.files import COMPRESSED, LOCATION, SIZE, FileSet, is_compressed, with_place
+from quillgauge.sources.listing import BEING_COPIED
 from quillgauge.sources.schemas import DATASETS, REQUIRED_COLUMNS, header_name
 from quillgauge.sources.storage import materialize
 
@@ -73,8 +74,11 @@ class Delivery:
 
     @classmethod
     def read_once(cls, files: FileSet, dataset: str | None = None) -> Delivery:
-        """`from_files` and `stored` at once, so that every file which fails to be read ends up among the `unread`."""
-        return files.despite_faults(lambda readable: cls.from_files(readable, dataset).stored())
+        """`from_files` and `stored` at once, so that every listed file ends up either read or among the `unread`."""
+        read = files.despite_faults(lambda readable: cls.from_files(readable, dataset).stored())
+        # A file that becomes large between its listing and its reading may be left to a reader that was never set up.
+        passed_over = read.origins.join(union_all([read.files, read.unread]), "file_id", "left_anti")
+        return replace(read, unread=read.unread.union(passed_over.select(*_FILE_COLUMNS, F.lit(BEING_COPIED))))
 
     @classmethod
     def from_files(

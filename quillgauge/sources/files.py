@@ -55,7 +55,7 @@ class FileSet:
             if not file.is_in_folder:
                 found[file.location] = first._replace(is_in_folder=False)
         files = tuple(sorted(found.values()))
-        is_plain = all(file.is_in_folder and not file.problem and not is_hidden(file.name) for file in files)
+        is_plain = all(file.is_in_folder and file.size and not (file.problem or is_hidden(file.name)) for file in files)
         return cls(spark, files, files[0].base if files and is_plain and len(paths) == 1 else None)
 
     @classmethod

@@ -8,7 +8,7 @@ import pytest
 from quillgauge.jobs import incremental
 from quillgauge.jobs.syncing import sync_files, synced_headers, synced_records
 from quillgauge.sources import versions
-from quillgauge.sources.delivery import Delivery
+from quillgauge.sources.delivery import WHOLE_FILE_BYTES, Delivery
 from quillgauge.sources.files import FileSet
 from tests import plain, samples
 from tests.helpers import assert_same_rows, frame, tuples
@@ -84,6 +84,14 @@ def test_a_stopped_sync_goes_on_and_opens_only_what_has_changed(spark, tmp_path,
     assert (sync({})["a"], sync({}, reread=True)["a"]) == (("unchanged", 0, 2), ("changed", 0, 2))
 
 
+def test_files_that_grow_between_listing_and_reading_lose_and_repeat_nothing(spark, tmp_path, deliver):
+    listed, store = deliver({"empty": b"", "small": b"h\n1\n"}), str(tmp_path / "in" / "store")
+    deliver({"empty": b"h\n1\n", "small": b"h\n1\n" + b"2" * WHOLE_FILE_BYTES + b"\n"})
+    assert sync_files(listed, store).report["files"] == {"being_copied": 1, "new": 1}
+    assert_same_rows(sync_files(deliver({}), store).table.drop("path"), [("grown", 1, 1), ("new", 2, 2)])
+    assert synced_records(spark, store).count() == 3
+
+
 def test_word_counts_take_only_what_files_have_gained(deliver, tmp_path, stop_at_marker, monkeypatch):
     monkeypatch.setattr(versions, "_BLOCK_RECORDS", 2)
 
