@@ -1,12 +1,12 @@
 """Publishing author labels, matched authors and the match summary."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from quillgauge.jobs.outcome import Outcome, finished
+from quillgauge.operators import matching
 from quillgauge.operators.authors import class_summary
-from quillgauge.operators.matching import match_authors, summarize_matches, with_matched
 from quillgauge.sources.quoted_csv import write_csv
-from quillgauge.sources.storage import materialize, save
+from quillgauge.sources.storage import save
 from quillgauge.sources.text_files import read_label_lists, write_label_lists
 
 SUMMARY_SCHEMA = "label string, n_authors bigint, n_matched bigint, match_pct double, n_profiles bigint"
@@ -22,15 +22,23 @@ def publish_labels(labelled: DataFrame, output: str) -> Outcome:
 def publish_matches(lists: str, profiles: DataFrame, output: str) -> DataFrame:
     """Write the authors of the three label lists who have a profile to `<output>/matched`, and read them back."""
     spark = profiles.sparkSession
-    write_label_lists(match_authors(read_label_lists(spark, lists), profiles), f"{output}/matched")
+    write_label_lists(matching.match_authors(read_label_lists(spark, lists), profiles), f"{output}/matched")
     return read_label_lists(spark, f"{output}/matched")
 
 
 def publish_match_report(lists: str, profiles: DataFrame, output: str) -> DataFrame:
-    """`publish_matches` and `publish_summary` from one reading of the inputs and one join."""
-    flagged = materialize(with_matched(read_label_lists(profiles.sparkSession, lists), profiles, "full"))
-    write_label_lists(flagged.where("matched AND label IS NOT NULL"), f"{output}/matched")
-    return publish_summary(summarize_matches(flagged), output)
+    """Write the matched lists and the summary from one reading of the inputs, one shuffle and no stored step.
+
+    A name counts once in a list however often it stands there, and once among all authors however many lists hold it.
+
+    The tasks that write the lists also count what passes them. They are the job's last stage, whose counts Spark
+    takes once per partition however often a task is retried.
+    """
+    spark, counts = profiles.sparkSession, Observation()
+    names = matching.name_memberships(read_label_lists(spark, lists), profiles)
+    write_label_lists(matching.matched_members(names.observe(counts, *matching.match_totals())), f"{output}/matched")
+    totals = spark.sql("SELECT " + ", ".join(f"{n}L AS {name}" for name, n in counts.get.items()))
+    return publish_summary(matching.summary_of_totals(totals), output)
 
 
 def publish_summary(summary: DataFrame, output: str) -> DataFrame:

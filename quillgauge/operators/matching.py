@@ -67,10 +67,39 @@ def match_summary(labelled: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def summarize_matches(flagged: DataFrame) -> DataFrame:
     """`match_summary` from the full join that `with_matched` gives."""
-    rows = F.array(*match_counts([*LABELS, ALL]))
-    totals = flagged.agg(rows.alias("rows"), F.count_if("matched").alias("n_profiles"))
-    summary = with_match_pct(totals.select(F.inline("rows"), "n_profiles"))
-    return summary.select("label", "n_authors", "n_matched", "match_pct", "n_profiles")
+    memberships = flagged.withColumns({label: F.col("label") == label for label in LABELS})
+    return summary_of_totals(memberships.agg(*match_totals()))
+
+
+def name_memberships(labelled: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every `author` or profile name once, with a flag for each label and `matched`, which says that it has a profile.
+
+    Both sides go through one aggregation, which needs no sort and merges a name's repeats before the only shuffle.
+    """
+    profiled = named_profiles(profiles).select("author_name", F.lit("matched"))
+    flags = (F.expr(f"bool_or(label = '{own}') AS {own}") for own in (*LABELS, "matched"))
+    return labelled.select("author", "label").union(profiled).groupBy("author").agg(*flags)
+
+
+def matched_members(memberships: DataFrame) -> DataFrame:
+    """The `author` and each `label` of the `name_memberships` that are matched."""
+    labels = ", ".join(f"IF({label} AND matched, '{label}', NULL)" for label in LABELS)
+    return memberships.selectExpr("author", f"stack({len(LABELS)}, {labels}) AS label").where("label IS NOT NULL")
+
+
+def match_totals() -> list[Column]:
+    """The few counts behind `match_summary`, as aggregates over `name_memberships`."""
+    tests = {label: label for label in LABELS} | {ALL: f"({' OR '.join(LABELS)})"}
+    counted = {f"{label}_authors": test for label, test in tests.items()}
+    counted |= {f"{label}_matched": f"{test} AND matched" for label, test in tests.items()} | {"n_profiles": "matched"}
+    return [F.expr(f"count_if({test}) AS {name}") for name, test in counted.items()]
+
+
+def summary_of_totals(totals: DataFrame) -> DataFrame:
+    """`match_summary` from the one row of `match_totals`."""
+    rows = ", ".join(f"'{label}', {label}_authors, {label}_matched" for label in (*LABELS, ALL))
+    summary = totals.selectExpr(f"stack({len(LABELS) + 1}, {rows}) AS (label, n_authors, n_matched)", "n_profiles")
+    return with_match_pct(summary).select("label", "n_authors", "n_matched", "match_pct", "n_profiles")
 
 
 def author_reputation(
