@@ -10,10 +10,10 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import batched
+from itertools import accumulate, batched
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quillgauge.sources.listing import LOCAL, MISSING, UNREADABLE, File, list_files
-from quillgauge.sources.storage import Location, literal_reader, materialize
+from quillgauge.sources.storage import Location, input_files, literal_reader, materialize
 
 LOCATION, SIZE = "_metadata.file_path", "_metadata.file_size"
 COMPRESSED = r"\.(?:gz|bz2|deflate|zst)"
 
 _LISTING_TYPES = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_(), pa.string()]
 _HIDDEN = re.compile(r"(?:\A|/)[_.]|\._COPYING_\Z")
+# Spark does find a file like `_a=b.csv`, since it takes the name for a partition's.
+_SEEMINGLY_HIDDEN = re.compile(r"/_[^/=]*=[^/]*\Z")
 _VIEW, _MOUNTS_PER_VIEW = "viewfs://quillgauge-", 2000
 # Hadoop's local checksums can't be named for a file with a colon, and go stale when a file grows.
 _WITHOUT_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
@@ -40,23 +42,29 @@ _FAILED_READ = re.compile(r"\[FAILED_READ_FILE\S*\] Encountered error while read
 
 @dataclass(frozen=True)
 class FileSet:
-    """Listed `files`. If they are all that Spark finds in one `folder`, Spark is given that instead of each file."""
+    """Listed `files`, and the `folders` in which Spark finds no others.
+
+    Spark looks up every path that it is given, so it is given the topmost of those folders. Only the files beside one
+    that is left out are named singly, and one odd file among millions costs no more than its own folder.
+    """
 
     spark: SparkSession
     files: tuple[File, ...]
-    folder: str | None = None
+    folders: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, spark: SparkSession, *paths: str) -> FileSet:
         """The files at or below the paths, each once, under the first path that leads to it."""
         found: dict[str, File] = {}
-        for file in (file for path in paths for file in list_files(Location(spark, path))):
+        for file in list_files([Location(spark, path) for path in paths]):
             first = found.setdefault(file.location, file)
             if not file.is_in_folder:
                 found[file.location] = first._replace(is_in_folder=False)
         files = tuple(sorted(found.values()))
-        is_plain = all(file.is_in_folder and file.size and not (file.problem or is_hidden(file.name)) for file in files)
-        return cls(spark, files, files[0].base if files and is_plain and len(paths) == 1 else None)
+        homes = {(file.base, _folder_of(file.location)) for file in files if file.is_in_folder}
+        listed = {folder for base, home in homes for folder in _folders_above(home) if folder.startswith(base)}
+        odd = (file.location for file in files if file.problem or _SEEMINGLY_HIDDEN.search(file.location))
+        return cls(spark, files, frozenset(listed - _folders_holding(odd)))
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> FileSet:
@@ -168,7 +176,25 @@ class FileSet:
         return longer_than_mark.table().select("location").subtract(opened).toArrow()["location"].to_pylist()
 
     def _with(self, files: tuple[File, ...]) -> FileSet:
-        return self if files == self.files else replace(self, files=files, folder=None)
+        if files == self.files:
+            return self
+        left_out = (file.location for file in set(self.files) - set(files))
+        return replace(self, files=files, folders=self.folders - _folders_holding(left_out))
+
+    def _load_as_listed(self, locations: list[str], load: Callable[[list[str]], DataFrame]) -> DataFrame:
+        """Load files by way of their folders, but for those in which a file has come or gone since the listing."""
+        rows = load(sorted(set(map(self._path_to, locations))))
+        if not self.folders:
+            return rows
+        found = set(map(_location_of, input_files(rows)))
+        come, gone = found - {file.location for file in self.files}, set(locations) - found
+        intact = self.folders - _folders_holding(come | gone)
+        return rows if intact == self.folders else replace(self, folders=intact)._load_as_listed(locations, load)
+
+    def _path_to(self, location: str) -> str:
+        """The topmost of the `folders` in which Spark finds this file, or else the file itself."""
+        whole = (folder for folder in _folders_above(location) if folder in self.folders)
+        return next((folder for folder in whole if not is_hidden(location.removeprefix(folder))), location)
 
     def _loads(self, kind: str, schema: StructType | str | None, options: dict) -> Iterator[tuple[DataFrame, Column]]:
         """Scans that together cover the readable files, each with the expression for its files' locations."""
@@ -179,17 +205,17 @@ class FileSet:
         if any(file.location.startswith(LOCAL) for file in self.files):
             settings |= _WITHOUT_CHECKSUMS
 
-        def load(paths: list[str], more: dict) -> DataFrame:
+        def load(paths: list[str], **more: str) -> DataFrame:
             return literal_reader(self.spark).load(paths, kind, schema, **settings, **more)
 
         if plain or not hidden:
-            yield load([self.folder] if self.folder else plain, {}), unescaped(F.col(LOCATION))
+            yield self._load_as_listed(plain, load), unescaped(F.col(LOCATION))
         for locations in batched(hidden, _MOUNTS_PER_VIEW):
             view = f"{_VIEW}{uuid.uuid4().hex}"
             link = f"fs.viewfs.mounttable.{view.partition('//')[2]}.link./"
             mounts = {link + _alias(location): quote(location, safe="/:@") for location in locations}
             spelled = F.substring_index(F.substring_index(LOCATION, "/", -1), ".", 1)
-            yield load([f"{view}/{_alias(own)}" for own in locations], mounts), F.unhex(spelled).cast("string")
+            yield load([f"{view}/{_alias(own)}" for own in locations], **mounts), F.unhex(spelled).cast("string")
 
 
 def is_hidden(name: str) -> bool:
@@ -212,7 +238,7 @@ def failed_file(error: Exception) -> str | None:
         return None
     if found[1].startswith(_VIEW):
         return bytes.fromhex(found[1].rpartition("/")[2].partition(".")[0]).decode()
-    return unquote(found[1]).replace(":///", ":/", 1)
+    return _location_of(found[1])
 
 
 def with_place(rows: DataFrame) -> DataFrame:
@@ -230,6 +256,23 @@ def numbered_in_files(placed: DataFrame, column: str) -> DataFrame:
     return shifted.withColumn(column, F.col("_position") + F.col("_shift")).drop("_split", "_position", "_shift")
 
 
+def _location_of(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def _folder_of(location: str) -> str:
+    return location[: location.rfind("/") + 1]
+
+
+def _folders_above(location: str) -> Iterator[str]:
+    """Every start of a location that ends with a slash, shortest first."""
+    return accumulate(f"{name}/" for name in location.split("/")[:-1])
+
+
+def _folders_holding(locations: Iterable[str]) -> set[str]:
+    return {folder for home in set(map(_folder_of, locations)) for folder in _folders_above(home)}
+
+
 def _alias(location: str) -> str:
     """A plain name that spells the location, with the suffix by which Spark knows a compressed file."""
     return location.encode().hex() + (f".{location.rpartition('.')[2]}" if is_compressed(location) else "")

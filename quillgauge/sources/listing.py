@@ -1,12 +1,13 @@
 """A literal listing of a path: every file that is there, whatever it is called, and whatever can't be listed.
 
 Spark's own listing takes a path for a pattern, and hides names that start with `_` or `.` without a word. This one
-asks the file system, one folder at a time. It leaves out nothing but the bookkeeping that tools put beside data.
+asks the file system, for many folders at a time. It leaves out nothing but the bookkeeping that tools put beside data.
 """
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -15,6 +16,8 @@ from quillgauge.sources.storage import Location
 
 MISSING, UNREADABLE, BEING_COPIED = "missing", "unreadable", "being_copied"
 LOCAL = "file:"
+# An object store takes tens of milliseconds to answer, and answers many requests side by side.
+REQUESTS_AT_ONCE = 16
 
 # Markers, checksums and unfinished outputs of Spark and Hadoop, and the folder settings of macOS.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|\.spark-staging-.*|\..+\.crc|\.DS_Store", re.DOTALL)
@@ -41,47 +44,62 @@ class File(NamedTuple):
         return self.location.removesuffix(self.name)
 
 
-def list_files(root: Location) -> Iterator[File]:
-    """The file at a path, or all files below it."""
+class _Found(NamedTuple):
+    """What one request has told: files, and folders that are still to be listed."""
+
+    files: list[File]
+    folders: list[File]
+
+
+def list_files(roots: Sequence[Location]) -> list[File]:
+    """The file at each path, or all files below it, in the order of the paths. A tree is walked level by level."""
+    files: list[list[File]] = [[] for _ in roots]
+    with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+        owners, level = range(len(roots)), list(pool.map(_look_at, roots))
+        while level:
+            pending = []
+            for owner, found in zip(owners, level):
+                files[owner] += found.files
+                pending += [(owner, folder) for folder in found.folders]
+            owners = [owner for owner, _ in pending]
+            level = list(pool.map(_look_into, (roots[owner] for owner in owners), (folder for _, folder in pending)))
+    return [file for own in files for file in own]
+
+
+def _look_at(root: Location) -> _Found:
     location = root.absolute()
     itself = File(location, root.path, location.rpartition("/")[2])
     try:
         status = root.status() if root.exists() else None
     except Py4JJavaError:
-        yield itself._replace(problem=UNREADABLE)
-        return
+        return _Found([itself._replace(problem=UNREADABLE)], [])
     if status is None:
-        yield itself._replace(problem=MISSING)
-    elif status.is_folder:
-        yield from _below(root, itself)
-    else:
-        yield itself._replace(size=status.size, modified=status.modified, problem=_access_problem(location))
-
-
-def _below(root: Location, top: File) -> Iterator[File]:
-    base, pending = f"{top.location.rstrip('/')}/", [top]
-
-    def found(location: str, **details) -> File:
-        name = location.removeprefix(base)
-        return File(location, (root / name).path, name, is_in_folder=True, **details)
-
-    while pending:
-        folder = pending.pop()
-        try:
-            statuses = Location(root.spark, folder.location).statuses()
-        except Py4JJavaError:
-            yield folder._replace(problem=UNREADABLE)
+        return _Found([itself._replace(problem=MISSING)], [])
+    if status.is_folder:
+        return _Found([], [itself])
+    return _Found([itself._replace(size=status.size, modified=status.modified, problem=_access_problem(location))], [])
+
+
+def _look_into(root: Location, folder: File) -> _Found:
+    prefix, above = f"{folder.location.rstrip('/')}/", f"{folder.name}/" if folder.is_in_folder else ""
+
+    def entry(name: str, **details) -> File:
+        return File(prefix + name, (root / (above + name)).path, above + name, is_in_folder=True, **details)
+
+    try:
+        statuses = Location(root.spark, folder.location).statuses()
+        found = _Found([entry(name, problem=UNREADABLE) for name in _broken_links(folder.location)], [])
+    except (Py4JJavaError, OSError):
+        return _Found([folder._replace(problem=UNREADABLE)], [])
+    for name, status in statuses.items():
+        if _BOOKKEEPING.fullmatch(name):
             continue
-        prefix = f"{folder.location.rstrip('/')}/"
-        for name, status in statuses.items():
-            if _BOOKKEEPING.fullmatch(name):
-                continue
-            if status.is_folder:
-                pending.append(found(prefix + name))
-            else:
-                problem = BEING_COPIED if name.endswith(_COPYING_SUFFIX) else _access_problem(prefix + name)
-                yield found(prefix + name, size=status.size, modified=status.modified, problem=problem)
-        yield from (found(prefix + name, problem=UNREADABLE) for name in _broken_links(folder.location))
+        if status.is_folder:
+            found.folders.append(entry(name))
+        else:
+            problem = BEING_COPIED if name.endswith(_COPYING_SUFFIX) else _access_problem(prefix + name)
+            found.files.append(entry(name, size=status.size, modified=status.modified, problem=problem))
+    return found
 
 
 def _access_problem(location: str) -> str | None:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
 
+from py4j.java_collections import JavaArray
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,9 +59,7 @@ class Location:
 
     def statuses(self) -> dict[str, Status]:
         """What this folder holds, by name."""
-        # Joined inside the JVM, since fetching entries one by one takes minutes for a large folder.
-        listing = self.spark._jvm.scala.Predef.genericWrapArray(self._call("listStatus")).mkString("\0")
-        entries = (_STATUS.search(entry).groups() for entry in listing.split("\0") if entry)
+        entries = (_STATUS.search(entry).groups() for entry in _as_strings(self.spark, self._call("listStatus")))
         return {name: Status(kind == "true", int(size or 0), int(modified)) for name, kind, size, modified in entries}
 
     def names(self) -> list[str]:
@@ -131,6 +130,11 @@ def literal_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("__globPaths__", False)
 
 
+def input_files(rows: DataFrame) -> list[str]:
+    """`DataFrame.inputFiles`, for scans of very many files."""
+    return _as_strings(rows.sparkSession, rows._jdf.inputFiles())
+
+
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     """A writer that takes the place of an earlier output at `path`, and refuses a path that holds anything else."""
     if foreign := [name for name in Location(rows.sparkSession, path).names() if not _OUTPUT_ENTRY.match(name)]:
@@ -149,6 +153,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
+def _as_strings(spark: SparkSession, array: JavaArray) -> list[str]:
+    """The elements as text. They are joined inside the JVM, since fetching very many one by one takes minutes."""
+    return list(filter(None, spark._jvm.scala.Predef.genericWrapArray(array).mkString("\0").split("\0")))
+
+
 def _lasting_folder(spark: SparkSession, purpose: str) -> str:
     folder = Location(spark, _shared_root(spark)).new_folder(f"quillgauge-{purpose}")
     folder.remove_on_exit()

@@ -4,8 +4,10 @@ import gzip
 import os
 import random
 from pathlib import Path
+from threading import Barrier
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from quillgauge.jobs.counting import count_by_dataset, count_by_file
 from quillgauge.sources import files as file_sets
@@ -51,6 +53,38 @@ def test_each_file_of_a_folder_is_read_once_as_itself(spark, inbox, monkeypatch,
     assert_same_rows(records.select("file_name", "fields"), [(name, [str(n)]) for n, name in enumerate(NAMES)])
 
 
+@pytest.mark.parametrize(
+    ("given", "left_out", "expected"),
+    [
+        ([""], "", ["", "2/_d/"]),
+        (["1/x", "", "2/c"], "", ["", "2/_d/"]),
+        ([""], "1/b", ["1/a", "1/x/", "2/", "2/_d/"]),
+        (["1/a", "2"], "2/_d/e", ["1/a", "2/c"]),
+    ],
+)
+def test_spark_is_given_whole_folders_wherever_it_can_be(spark, tmp_path, monkeypatch, given, left_out, expected):
+    names, loaded, load = ["1/a", "1/b", "1/x/a", "2/c", "2/_d/e", "2/_metadata.csv", ".f"], [], DataFrameReader.load
+    root = samples.write_files(tmp_path / "in", {name: name.encode() for name in names} | {"2/empty": b""})
+    monkeypatch.setattr(DataFrameReader, "load", lambda *own, **options: loaded.append(own[1]) or load(*own, **options))
+    files = FileSet.of(spark, *(f"{root}/{path}" for path in given))
+    lines = files.where(lambda file: file.location != f"file:{root}/{left_out}").read("text")
+    assert_same_rows(lines, [(name,) for name in names if name.startswith(tuple(given)) and name != left_out])
+    assert loaded[0] == [f"file:{root}/{path}" for path in expected]
+
+
+def test_folders_are_listed_side_by_side(spark, tmp_path, monkeypatch):
+    names, meeting, statuses = [f"{n}/r.csv" for n in range(4)], Barrier(4, timeout=30), Location.statuses
+
+    def list_once_all_are_asked_for(folder: Location):
+        if folder.path[-2] == "/":
+            meeting.wait()
+        return statuses(folder)
+
+    monkeypatch.setattr(Location, "statuses", list_once_all_are_asked_for)
+    root = samples.write_files(tmp_path / "in", dict.fromkeys(names, b"h\n"))
+    assert [file.name for file in FileSet.of(spark, root).files] == names
+
+
 def test_each_named_file_is_read_as_itself(spark, inbox):
     for n, name in enumerate(NAMES):
         assert text_files.read_lines(spark, f"{inbox}/{name}").collect() == [("name",), (str(n),)]
