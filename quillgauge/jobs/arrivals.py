@@ -25,16 +25,17 @@ WriteRows = Callable[[Batch, DataFrame], object]
 def apply_new_rows(store: Store, rows: DataFrame, content: list[str], n_batches: int, write: WriteRows) -> None:
     """Write, batch by batch, the rows whose `row_id` and `content` aren't recorded together, and record them."""
 
-    def write_and_record(batch: Batch, part: DataFrame) -> None:
+    def write_and_record(batch: Batch, part: DataFrame, last_id: int) -> None:
         write(batch, part)
         batch.add(MERGED_ROWS, part.select("row_key"))
+        _record_last_id(batch, last_id)
 
     halves = (F.xxhash64(F.lit(half), "row_id", *content).alias(half) for half in ("high", "low"))
     keyed, merged = rows.select("row_id", *content, F.struct(*halves).alias("row_key")), store.read(MERGED_ROWS)
     # Once stored, the keys seen before have a known size. If they are few, no text is shuffled.
     new = keyed.join(materialize(keyed.select("row_key").join(merged, "row_key", "left_semi")), "row_key", "left_anti")
-    for part in in_ranges(new, F.col("row_id"), n_batches).values():
-        store.append("rows", write_and_record, part)
+    for last_id, part in in_ranges(new, F.col("row_id"), n_batches).items():
+        store.append("rows", write_and_record, part, last_id)
 
 
 def apply_new_records(store: Store, files: FileSet, content: list[str], n_batches: int, write: WriteRows) -> DataFrame:
@@ -51,7 +52,7 @@ def apply_new_records(store: Store, files: FileSet, content: list[str], n_batche
         marks = reached.join(digests, ["file_id", "record_no"]).join(compared.drop("digest"), "file_id")
         marks = marks.withColumns({"is_whole": F.expr("record_no = n_records"), "n_records": F.col("record_no")})
         batch.add(MERGED_VERSIONS, marks.select(*versions.columns))
-        batch.add(ID_RANGES, store.spark.range(last_id, last_id + 1, numPartitions=1).toDF("last_id"))
+        _record_last_id(batch, last_id)
 
     versions = store.read(MERGED_VERSIONS)
     files = files.unseen(versions.where("is_whole"))
@@ -89,6 +90,11 @@ def apply_delivery(store: Store, delivery: Delivery, write: Callable[[Batch, Del
     return compared.where("is_changed").select("file_name", F.lit(CHANGED).alias("reason"))
 
 
+def _record_last_id(batch: Batch, last_id: int) -> None:
+    """Note how far ids have got, so that the records of later files are numbered above these rows."""
+    batch.add(ID_RANGES, batch.store.spark.sql("SELECT CAST(:id AS bigint) AS last_id", {"id": last_id}))
+
+
 def _grown(compared: DataFrame) -> DataFrame:
     return compared.where("NOT is_changed AND n_records > n_known")
 

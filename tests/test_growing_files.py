@@ -92,6 +92,16 @@ def test_files_that_grow_between_listing_and_reading_lose_and_repeat_nothing(spa
     assert synced_records(spark, store).count() == 3
 
 
+def test_after_the_listing_a_new_file_waits_and_a_vanished_one_is_reported(spark, deliver, tmp_path):
+    listed = deliver({"day/a.csv": b"h\n1\n", "_notes.csv": b"h\n", "other/gone.csv": b"h\n3\n"})
+    (tmp_path / "in/other/gone.csv").unlink()
+    deliver({"day/late.csv": b"h\n2\n"})
+    delivery = Delivery.read_once(listed, "reviews")
+    assert_same_rows(delivery.records.select("file_name", "fields"), [("day/a.csv", ["1"])])
+    assert_same_rows(delivery.files.select("file_name"), [("day/a.csv",), ("_notes.csv",)])
+    assert_same_rows(delivery.unread.select("file_name", "reason"), [("other/gone.csv", "missing")])
+
+
 def test_word_counts_take_only_what_files_have_gained(deliver, tmp_path, stop_at_marker, monkeypatch):
     monkeypatch.setattr(versions, "_BLOCK_RECORDS", 2)
 
@@ -119,6 +129,13 @@ def test_an_old_book_file_that_grows_does_not_bring_back_replaced_rows(deliver,
     assert_same_rows(latest.table, [("A", 3, "[New]", None), ("B", 4, "[Later]", None)])
 
 
+def test_a_book_file_replaces_rows_that_were_loaded_with_ids_of_their_own(spark, deliver, tmp_path):
+    schema, store = "title string, row_id bigint, authors string, categories string", str(tmp_path / "store")
+    incremental.upsert_books(frame(spark, schema, [("A", 500, "[Old]", None), ("B", 900, "[Old]", None)]), store, 1)
+    latest = incremental.upsert_books(deliver({"1.csv": BOOKS + b"A,[New],\n"}), store, n_batches=1)
+    assert_same_rows(latest.table, [("A", 901, "[New]", None), ("B", 900, "[Old]", None)])
+
+
 def test_a_raw_delivery_that_grows_adds_only_its_new_reviews(spark, deliver, tmp_path):
     reviews, header = frame(spark, "title string, review_text string", []), b"Title,review/text\n"
     for a, b in [(b'A,"good\n"\n', b"B,good\n"), (b'A,"good\n"\nA,bad \xe9\n', b"B,bad\n")]:
