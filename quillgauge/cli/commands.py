@@ -45,6 +45,7 @@ OPTION_HELP = {
     "raw_books": "books as a raw CSV file, or a folder of them, under any names",
     "raw_profiles": "author profiles as a raw CSV file, or a folder of them, under any names",
     "per_file": "report each file under its path as given, with the records that cleaning keeps",
+    "growing": "the files are still being written: leave a last record without its line end for a later run",
     "reread": "also read the files whose size and time haven't changed",
     "texts": "text file, or folder of them, with one review per line",
     "lists": "folder with the three label lists that classify writes",
@@ -314,15 +315,19 @@ def common_authors(
 
 
 @command
-def merge_word_counts(spark: SparkSession, reviews: str, output: str, batches: int = 3) -> Outcome:
+def merge_word_counts(
+    spark: SparkSession, reviews: str, output: str, batches: int = 3, growing: bool = False
+) -> Outcome:
     """Add the words of the reviews that are new since the last run to a stored count table."""
-    return incremental.merge_word_counts(read_arrivals(spark, reviews, "review_text"), output, batches)
+    offered = read_arrivals(spark, reviews, "review_text")
+    return incremental.merge_word_counts(offered, output, batches, growing=growing)
 
 
 @command
-def upsert_books(spark: SparkSession, books: str, output: str, batches: int = 3) -> DataFrame:
+def upsert_books(spark: SparkSession, books: str, output: str, batches: int = 3, growing: bool = False) -> Outcome:
     """Apply the catalogue rows that are new since the last run to a stored table with one row per title."""
-    return incremental.upsert_books(read_arrivals(spark, books, "title", "authors", "categories"), output, batches)
+    offered = read_arrivals(spark, books, "title", "authors", "categories")
+    return incremental.upsert_books(offered, output, batches, growing)
 
 
 @command

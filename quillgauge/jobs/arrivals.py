@@ -38,12 +38,16 @@ def apply_new_rows(store: Store, rows: DataFrame, content: list[str], n_batches:
         store.append("rows", write_and_record, part, last_id)
 
 
-def apply_new_records(store: Store, files: FileSet, content: list[str], n_batches: int, write: WriteRows) -> DataFrame:
+def apply_new_records(
+    store: Store, files: FileSet, content: list[str], n_batches: int, write: WriteRows, growing: bool = False
+) -> DataFrame:
     """Write, batch by batch, the records that cleaned CSV files have gained; return the files that were left out.
 
     New records get a `row_id` above all earlier ones, in the order of their files' own names. Records that were taken
     before are never offered to `write` again, so an old file that grows can't bring back what later files replaced.
     A file whose size and time are as recorded isn't opened.
+
+    If the files are `growing` while they are read, a last record that may be half written waits for a later run.
     """
 
     def write_and_record(batch: Batch, part: DataFrame, last_id: int) -> None:
@@ -62,6 +66,8 @@ def apply_new_records(store: Store, files: FileSet, content: list[str], n_batche
         return unread
     records = read_records(files, content)
     digests = prefix_digests(records)
+    if growing:
+        listed, digests = _holding_back_last_records(listed, digests, files.unfinished(), versions)
     compared = compare_with_versions(listed.where("problem IS NULL"), digests, versions)
     new = _numbered_on(records, compared, store.read(ID_RANGES).agg(F.max("last_id")).first()[0] or 0)
     for last_id, part in in_ranges(new, F.col("row_id"), n_batches).items():
@@ -90,6 +96,21 @@ def apply_delivery(store: Store, delivery: Delivery, write: Callable[[Batch, Del
     return compared.where("is_changed").select("file_name", F.lit(CHANGED).alias("reason"))
 
 
+def _holding_back_last_records(
+    listed: DataFrame, digests: DataFrame, unfinished: FileSet, versions: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The listing and the digests as if the unfinished files lacked their last record, unless that is merged already.
+
+    Such a file is recorded without a size, so that the next run opens it again even if it hasn't grown.
+    """
+    file_id = F.xxhash64("location").alias("file_id")
+    waiting = unfinished.table().select(file_id, F.lit(True).alias("waits"))
+    lasts = digests.groupBy("file_id").agg(F.max_by("digest", "record_no").alias("digest"))
+    held = lasts.join(waiting, "file_id", "left_semi").subtract(versions.select(file_id, "digest"))
+    sized = listed.join(waiting, "file_id", "left").withColumn("size", F.expr("IF(waits, NULL, size)")).drop("waits")
+    return sized, digests.join(materialize(held), ["file_id", "digest"], "left_anti")
+
+
 def _record_last_id(batch: Batch, last_id: int) -> None:
     """Note how far ids have got, so that the records of later files are numbered above these rows."""
     batch.add(ID_RANGES, batch.store.spark.sql("SELECT CAST(:id AS bigint) AS last_id", {"id": last_id}))

@@ -40,23 +40,28 @@ _INITIAL_LOAD = "initial"
 Arrivals = DataFrame | FileSet
 
 
-def merge_word_counts(reviews: Arrivals, output: str, n_batches: int = 3, rule: str = "unicode") -> Outcome:
+def merge_word_counts(
+    reviews: Arrivals, output: str, n_batches: int = 3, rule: str = "unicode", growing: bool = False
+) -> Outcome:
     """Count, batch by batch, the reviews that aren't yet merged into a stored table; report the top ten words.
 
-    A file that grew adds only its new reviews. One that changed in another way adds nothing, and is reported.
+    A file that grew adds only its new reviews. One that changed in another way adds nothing, and is reported. If
+    files are still `growing`, a last review that lacks its line end waits for a later run.
     """
-    merged = _merge(reviews, ["review_text"], output, WORD_COUNTS, n_batches, partial(word_counts, rule=rule))
+    merged = _merge(reviews, ["review_text"], output, WORD_COUNTS, n_batches, partial(word_counts, rule=rule), growing)
     top_ten = {row.word: row.n for row in sorted(most_frequent(merged.table).collect())}
     return finished("merge word counts", merged.table, top=top_ten, **merged.report)
 
 
-def upsert_books(books: Arrivals, output: str, n_batches: int = 3) -> Outcome:
+def upsert_books(books: Arrivals, output: str, n_batches: int = 3, growing: bool = False) -> Outcome:
     """Apply, batch by batch, the new catalogue rows to a stored table of each title's usable row of greatest `row_id`.
 
     The rows of files are numbered as they arrive. A file that grew applies only its new rows. One that changed in
-    another way applies none, and is reported.
+    another way applies none, and is reported. If files are still `growing`, a last row that lacks its line end waits
+    for a later run.
     """
-    merged = _merge(books, ["title", "authors", "categories"], output, LATEST_BOOKS, n_batches, latest_per_title)
+    content = ["title", "authors", "categories"]
+    merged = _merge(books, content, output, LATEST_BOOKS, n_batches, latest_per_title, growing)
     return finished("upsert books", merged.table, **merged.report)
 
 
@@ -134,6 +139,7 @@ def _merge(
     table: Table,
     n_batches: int,
     summarize: Callable[[DataFrame], DataFrame],
+    growing: bool,
 ) -> Outcome:
     """Add the summaries of the new rows to a stored table, and report the files that were left out."""
 
@@ -143,7 +149,9 @@ def _merge(
     spark = offered.spark if isinstance(offered, FileSet) else offered.sparkSession
     store = Store(spark, output, table, arrivals.MERGED_ROWS, MERGED_VERSIONS, arrivals.ID_RANGES)
     if isinstance(offered, FileSet):
-        left_out = report_left_out(arrivals.apply_new_records(store, offered, content, n_batches, add))
+        left_out = report_left_out(arrivals.apply_new_records(store, offered, content, n_batches, add, growing))
         return Outcome(store.read(table), left_out)
+    if growing:
+        raise ValueError("Only CSV files without a row_id can be merged while they grow")
     arrivals.apply_new_rows(store, offered, content, n_batches, add)
     return Outcome(store.read(table))

@@ -11,9 +11,10 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
-from itertools import accumulate, batched
+from itertools import accumulate, batched, compress
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
@@ -23,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from quillgauge.sources.listing import LOCAL, MISSING, UNREADABLE, File, list_files
-from quillgauge.sources.storage import Location, input_files, literal_reader, materialize
+from quillgauge.sources.listing import MISSING, REQUESTS_AT_ONCE, UNREADABLE, File, list_files
+from quillgauge.sources.storage import LOCAL, Location, input_files, literal_reader, materialize
 
 LOCATION, SIZE = "_metadata.file_path", "_metadata.file_size"
 COMPRESSED = r"\.(?:gz|bz2|deflate|zst)"
@@ -63,8 +64,9 @@ class FileSet:
         files = tuple(sorted(found.values()))
         homes = {(file.base, _folder_of(file.location)) for file in files if file.is_in_folder}
         listed = {folder for base, home in homes for folder in _folders_above(home) if folder.startswith(base)}
-        odd = (file.location for file in files if file.problem or _SEEMINGLY_HIDDEN.search(file.location))
-        return cls(spark, files, frozenset(listed - _folders_holding(odd)))
+        # An empty file is never scanned, but in a folder Spark would read it as soon as it had grown.
+        odd = (file for file in files if file.problem or not file.size or _SEEMINGLY_HIDDEN.search(file.location))
+        return cls(spark, files, frozenset(listed - _folders_holding(file.location for file in odd)))
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> FileSet:
@@ -92,6 +94,20 @@ class FileSet:
         locations = set(rest.select("location").toArrow()["location"].to_pylist())
         return self.where(lambda file: file.location in locations or file.problem)
 
+    def unfinished(self) -> FileSet:
+        """The files that may end within a line: they lack the last line end, or no longer have their listed size."""
+
+        def is_unfinished(file: File) -> bool:
+            try:
+                return Location(self.spark, file.location).bytes_at(file.size - 1, 2) != b"\n"
+            except (Py4JJavaError, OSError):
+                return True
+
+        # A compressed file that is cut short fails when it is read.
+        plain = [file for file in self.readable if file.size and not is_compressed(file.name)]
+        with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+            return self._with(tuple(compress(plain, pool.map(is_unfinished, plain))))
+
     def in_batches(self, max_bytes: int) -> Iterator[FileSet]:
         """Runs of files with at most so many bytes together. A larger file is a run of its own."""
         run, n_bytes = [], 0

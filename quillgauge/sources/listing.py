@@ -12,10 +12,9 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 
-from quillgauge.sources.storage import Location
+from quillgauge.sources.storage import LOCAL, Location
 
 MISSING, UNREADABLE, BEING_COPIED = "missing", "unreadable", "being_copied"
-LOCAL = "file:"
 # An object store takes tens of milliseconds to answer, and answers many requests side by side.
 REQUESTS_AT_ONCE = 16
 

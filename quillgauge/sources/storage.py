@@ -6,16 +6,18 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from pathlib import Path
 from typing import NamedTuple
 
 from py4j.java_collections import JavaArray
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+LOCAL = "file:"
 
 # What Spark leaves in an output folder: part files, its own bookkeeping, their checksums, and the partitions.
 _OUTPUT_ENTRY = re.compile(r"\.?(part-\d|_(SUCCESS|temporary|started_|committed_))|\.spark-staging-|label=|file_id=")
@@ -28,6 +30,10 @@ class Status(NamedTuple):
     size: int
     modified: int
 
+    @classmethod
+    def of(cls, status: JavaObject) -> Status:
+        return cls(status.isDirectory(), status.getLen(), status.getModificationTime())
+
 
 @dataclass(frozen=True)
 class Location:
@@ -54,18 +60,33 @@ class Location:
         return self._call("makeQualified").toString()
 
     def status(self) -> Status:
-        status = self._call("getFileStatus")
-        return Status(status.isDirectory(), status.getLen(), status.getModificationTime())
+        return Status.of(self._call("getFileStatus"))
 
     def statuses(self) -> dict[str, Status]:
         """What this folder holds, by name."""
-        entries = (_STATUS.search(entry).groups() for entry in _as_strings(self.spark, self._call("listStatus")))
+        listing = self._call("listStatus")
+        printed = [_STATUS.search(entry) for entry in _as_strings(self.spark, listing)]
+        if not all(printed):
+            # Some file systems, such as federated ones, don't print their entries in full and must be asked for each.
+            return {status.getPath().getName(): Status.of(status) for status in listing}
+        entries = (entry.groups() for entry in printed)
         return {name: Status(kind == "true", int(size or 0), int(modified)) for name, kind, size, modified in entries}
 
     def names(self) -> list[str]:
         """The sorted names in this folder; none if it doesn't exist."""
         return sorted(self.statuses()) if self.exists() else []
 
+    def bytes_at(self, offset: int, n_bytes: int) -> bytes:
+        """A few bytes of this file; fewer at its end."""
+        if (location := self.absolute()).startswith(LOCAL):
+            # Hadoop would verify local checksums, which go stale when a file grows.
+            with open(location.removeprefix(LOCAL), "rb") as file:
+                file.seek(offset)
+                return file.read(n_bytes)
+        with closing(self._call("open")) as stream:
+            stream.seek(offset)
+            return bytes(stream.readNBytes(n_bytes))
+
     def touch(self) -> None:
         """Create an empty file. That is atomic on every file system, so it can mark work as complete."""
         self._call("create", False).close()

@@ -64,7 +64,7 @@ def test_each_file_of_a_folder_is_read_once_as_itself(spark, inbox, monkeypatch,
 )
 def test_spark_is_given_whole_folders_wherever_it_can_be(spark, tmp_path, monkeypatch, given, left_out, expected):
     names, loaded, load = ["1/a", "1/b", "1/x/a", "2/c", "2/_d/e", "2/_metadata.csv", ".f"], [], DataFrameReader.load
-    root = samples.write_files(tmp_path / "in", {name: name.encode() for name in names} | {"2/empty": b""})
+    root = samples.write_files(tmp_path / "in", {name: name.encode() for name in names})
     monkeypatch.setattr(DataFrameReader, "load", lambda *own, **options: loaded.append(own[1]) or load(*own, **options))
     files = FileSet.of(spark, *(f"{root}/{path}" for path in given))
     lines = files.where(lambda file: file.location != f"file:{root}/{left_out}").read("text")
@@ -85,6 +85,20 @@ def test_folders_are_listed_side_by_side(spark, tmp_path, monkeypatch):
     assert [file.name for file in FileSet.of(spark, root).files] == names
 
 
+def test_a_file_is_unfinished_without_its_last_line_end_or_if_it_grew_since_the_listing(spark, tmp_path):
+    contents = {"done": b"a\n", "cut 10:30": b"a\nb", "grows": b"a\n", "empty": b"", "a.gz": gzip.compress(b"a")}
+    files = FileSet.of(spark, samples.write_files(tmp_path / "in", contents))
+    (tmp_path / "in/grows").write_bytes(b"a\nb\n")
+    assert [file.name for file in files.unfinished().files] == ["cut 10:30", "grows"]
+
+
+def test_a_federated_file_system_is_listed_and_read_too(spark, tmp_path):
+    root = samples.write_files(tmp_path / "in", {"r.csv": b"ab\n"})
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.ends.link./in", f"file://{root}")
+    assert Location(spark, "viewfs://ends/in/r.csv").bytes_at(1, 5) == b"b\n"
+    assert_same_rows(FileSet.of(spark, "viewfs://ends/in").read("text"), [("ab",)])
+
+
 def test_each_named_file_is_read_as_itself(spark, inbox):
     for n, name in enumerate(NAMES):
         assert text_files.read_lines(spark, f"{inbox}/{name}").collect() == [("name",), (str(n),)]

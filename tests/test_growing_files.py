@@ -122,6 +122,20 @@ def test_word_counts_take_only_what_files_have_gained(deliver, tmp_path, stop_at
     assert merged.report == {"top": expected | {"more": 2}, **left_out}
 
 
+def test_word_counts_of_growing_files_cut_at_any_byte_equal_one_count_of_the_final_files(deliver, tmp_path):
+    def merge(contents: dict[str, bytes], growing: bool) -> dict:
+        files = deliver({name: b"review/text\n" + own for name, own in contents.items()})
+        return incremental.merge_word_counts(files, str(tmp_path / "store"), 1, growing=growing).report
+
+    whole = '"old"\r\n"café old"\n"end"'.encode()
+    cut = {f"{n}.csv": whole[:n] for n in range(len(whole) + 1)}
+    n_lines = [own.count(b"\n") for own in cut.values()]
+    assert merge(cut, growing=True) == {"top": {"old": sum(n_lines), "café": n_lines.count(2)}}
+    finished = merge({name: whole for name, own in cut.items() if own != whole}, growing=False)
+    assert finished == {"top": {"old": 2 * len(cut), "café": len(cut), "end": len(cut)}}
+    assert merge({"0.csv": whole}, growing=True) == finished
+
+
 def test_an_old_book_file_that_grows_does_not_bring_back_replaced_rows(deliver, tmp_path):
     old = BOOKS + b"A,[Old],\nB,[Old],\n"
     for files in ({"1.csv": old}, {"2.csv": BOOKS + b"A,[New],\n"}, {"1.csv": old + b"B,[Later],\n"}, {}):
