@@ -45,7 +45,7 @@ OPTION_HELP = {
     "raw_books": "books as a raw CSV file, or a folder of them, under any names",
     "raw_profiles": "author profiles as a raw CSV file, or a folder of them, under any names",
     "per_file": "report each file under its path as given, with the records that cleaning keeps",
-    "growing": "the files are still being written: leave a last record without its line end for a later run",
+    "growing": "the files are still being written: leave a last record that may be half written for a later run",
     "reread": "also read the files whose size and time haven't changed",
     "texts": "text file, or folder of them, with one review per line",
     "lists": "folder with the three label lists that classify writes",
@@ -331,20 +331,28 @@ def upsert_books(spark: SparkSession, books: str, output: str, batches: int = 3,
 
 
 @command
-def merge_delivery(spark: SparkSession, reviews: str, files: str, output: str, lexicon: str | None = None) -> Outcome:
+def merge_delivery(
+    spark: SparkSession, reviews: str, files: str, output: str, lexicon: str | None = None, growing: bool = False
+) -> Outcome:
     """Merge raw review files into stored title counts, each record once."""
     old, delivery = read_dataset(spark, reviews, "reviews"), Delivery.read_once(FileSet.at(spark, files))
-    return incremental.merge_delivered_reviews(old, delivery, output, read_lexicon(spark, lexicon))
+    return incremental.merge_delivered_reviews(old, delivery, output, read_lexicon(spark, lexicon), growing)
 
 
 @command
 def relabel(
-    spark: SparkSession, books: str, reviews: str, files: str, output: str, lexicon: str | None = None
+    spark: SparkSession,
+    books: str,
+    reviews: str,
+    files: str,
+    output: str,
+    lexicon: str | None = None,
+    growing: bool = False,
 ) -> Outcome:
     """Update stored author labels with raw review and book files, and show who is new or changed."""
     old = read_dataset(spark, books, "books"), read_dataset(spark, reviews, "reviews")
     delivery = Delivery.read_once(FileSet.at(spark, files))
-    return incremental.relabel_after_delivery(*old, delivery, output, read_lexicon(spark, lexicon))
+    return incremental.relabel_after_delivery(*old, delivery, output, read_lexicon(spark, lexicon), growing)
 
 
 @command

@@ -10,6 +10,7 @@ from quillgauge.operators.ranking import in_ranges, running_totals
 from quillgauge.operators.relational import skew_join
 from quillgauge.sources.delivery import Delivery, is_record
 from quillgauge.sources.files import FileSet
+from quillgauge.sources.listing import BEING_COPIED
 from quillgauge.sources.quoted_csv import read_records
 from quillgauge.sources.storage import materialize
 from quillgauge.sources.store import Batch, Store, Table
@@ -20,6 +21,9 @@ MERGED_VERSIONS = Table("versions", VERSION)
 ID_RANGES = Table("ids", "last_id bigint")
 
 WriteRows = Callable[[Batch, DataFrame], object]
+WriteFiles = Callable[[Batch, Delivery], object]
+
+_IS_NEW = "record_no > n_known AND record_no <= n_records"
 
 
 def apply_new_rows(store: Store, rows: DataFrame, content: list[str], n_batches: int, write: WriteRows) -> None:
@@ -67,7 +71,8 @@ def apply_new_records(
     records = read_records(files, content)
     digests = prefix_digests(records)
     if growing:
-        listed, digests = _holding_back_last_records(listed, digests, files.unfinished(), versions)
+        unfinished = files.unfinished().table().select(F.xxhash64("location").alias("file_id"))
+        listed, digests = _holding_back_last_records(listed, digests, unfinished, versions)
     compared = compare_with_versions(listed.where("problem IS NULL"), digests, versions)
     new = _numbered_on(records, compared, store.read(ID_RANGES).agg(F.max("last_id")).first()[0] or 0)
     for last_id, part in in_ranges(new, F.col("row_id"), n_batches).items():
@@ -76,37 +81,49 @@ def apply_new_records(
     return unread.union(compared.where("is_changed").select("name", F.lit(CHANGED)))
 
 
-def apply_delivery(store: Store, delivery: Delivery, write: Callable[[Batch, Delivery], object]) -> DataFrame:
-    """Write, in one batch, the records that raw files have gained; return those that changed other than by growing."""
+def apply_delivery(store: Store, delivery: Delivery, write: WriteFiles, growing: bool = False) -> DataFrame:
+    """Write, in one batch, the records that raw files have gained; return the files that were left out, and why.
+
+    Nothing is taken from a file that changed other than by growing. If the files are `growing` while they are read, a
+    last record that may be half written waits for a later run. A file that may end within a character waits as a
+    whole, since its encoding can't be told yet.
+    """
 
     def write_and_record(batch: Batch) -> None:
         marked = skew_join(delivery.rows, grown, "file_id")
-        rows = marked.where(~is_record() | (F.col("record_no") > F.col("n_known"))).drop("n_known")
+        rows = marked.where(~is_record() | F.expr(_IS_NEW)).drop("n_known", "n_records")
         write(batch, replace(delivery, files=delivery.files.join(grown, "file_id", "left_semi"), rows=rows))
         batch.add(MERGED_VERSIONS, unrecorded_versions(compared, versions))
 
     delivery, versions = delivery.stored(), store.read(MERGED_VERSIONS)
     origins = delivery.origins.drop("file_name").join(delivery.files.select("file_id", "file_name"), "file_id")
-    compared = compare_with_versions(origins, prefix_digests(delivery.hashed_records()), versions)
-    grown = materialize(_grown(compared).select("file_id", "n_known"))
+    digests, undecided = prefix_digests(delivery.hashed_records()), origins.limit(0)
+    if growing:
+        unfinished = materialize(delivery.unfinished())
+        cut = unfinished.where("is_cut_utf8")
+        undecided, origins = (origins.join(cut, "file_id", how) for how in ("left_semi", "left_anti"))
+        origins, digests = _holding_back_last_records(origins, digests, unfinished, versions)
+    compared = compare_with_versions(origins, digests, versions)
+    grown = materialize(_grown(compared).select("file_id", "n_known", "n_records"))
     if grown.isEmpty():
         _record_copies(store, compared)
     else:
         store.append("delivery", write_and_record)
-    return compared.where("is_changed").select("file_name", F.lit(CHANGED).alias("reason"))
+    changed = compared.where("is_changed").select("file_name", F.lit(CHANGED).alias("reason"))
+    return changed.union(undecided.select("file_name", F.lit(BEING_COPIED)))
 
 
 def _holding_back_last_records(
-    listed: DataFrame, digests: DataFrame, unfinished: FileSet, versions: DataFrame
+    listed: DataFrame, digests: DataFrame, unfinished: DataFrame, versions: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The listing and the digests as if the unfinished files lacked their last record, unless that is merged already.
 
     Such a file is recorded without a size, so that the next run opens it again even if it hasn't grown.
     """
-    file_id = F.xxhash64("location").alias("file_id")
-    waiting = unfinished.table().select(file_id, F.lit(True).alias("waits"))
+    waiting = unfinished.select("file_id", F.lit(True).alias("waits"))
+    merged = versions.join(listed.select("location", "file_id"), "location").select("file_id", "digest")
     lasts = digests.groupBy("file_id").agg(F.max_by("digest", "record_no").alias("digest"))
-    held = lasts.join(waiting, "file_id", "left_semi").subtract(versions.select(file_id, "digest"))
+    held = lasts.join(waiting, "file_id", "left_semi").subtract(merged)
     sized = listed.join(waiting, "file_id", "left").withColumn("size", F.expr("IF(waits, NULL, size)")).drop("waits")
     return sized, digests.join(materialize(held), ["file_id", "digest"], "left_anti")
 
@@ -126,7 +143,7 @@ def _numbered_on(records: DataFrame, compared: DataFrame, last_id: int) -> DataF
     grown = _grown(compared).select("file_id", "n_known", "n_records", order, F.expr("n_records - n_known AS n_new"))
     shift = (last_id + F.col("total") - F.col("n_records")).alias("shift")
     ranges = materialize(running_totals(grown, "order", "n_new").select("file_id", "n_known", "n_records", shift))
-    new = skew_join(records, ranges, "file_id").where("record_no > n_known AND record_no <= n_records")
+    new = skew_join(records, ranges, "file_id").where(_IS_NEW)
     return materialize(new.select(*records.drop("hash").columns, F.expr("record_no + shift AS row_id")))
 
 

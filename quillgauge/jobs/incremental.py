@@ -74,15 +74,16 @@ def track_vocabulary(spark: SparkSession, batches: Mapping[str, DataFrame], outp
 
 
 def merge_delivered_reviews(
-    reviews: DataFrame, delivery: Delivery, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON
+    reviews: DataFrame, delivery: Delivery, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON, growing: bool = False
 ) -> Outcome:
     """Merge delivered review files into stored title counts, and say of each title what deliveries did to it.
 
-    `reviews` is read on the first run only, to fill the table. A file that grew adds only its new records.
+    `reviews` is read on the first run only, to fill the table. A file that grew adds only its new records. If files
+    are still `growing`, a last record that lacks its line end or a closing quote waits for a later run.
     """
     store = Store(reviews.sparkSession, output, TITLE_COUNTS, MERGED_VERSIONS)
     store.apply(_INITIAL_LOAD, lambda batch: batch.add(TITLE_COUNTS, title_counts(reviews, lexicon)))
-    left_out = _deliver(store, delivery, ["reviews"], partial(_add_reviews, lexicon=lexicon))
+    left_out = _deliver(store, delivery, ["reviews"], partial(_add_reviews, lexicon=lexicon), growing)
     delivered = F.col("n_delivered")
     change = F.when(delivered == F.col("n_reviews"), "inserted").when(delivered > 0, "updated").otherwise("unchanged")
     titles = store.read(TITLE_COUNTS).withColumns({"score": sentiment_score(), "change": change}).drop("n_delivered")
@@ -95,11 +96,17 @@ def author_store(spark: SparkSession, path: str) -> Store:
 
 
 def relabel_after_delivery(
-    books: DataFrame, reviews: DataFrame, delivery: Delivery, output: str, lexicon: AnyLexicon = DEFAULT_LEXICON
+    books: DataFrame,
+    reviews: DataFrame,
+    delivery: Delivery,
+    output: str,
+    lexicon: AnyLexicon = DEFAULT_LEXICON,
+    growing: bool = False,
 ) -> Outcome:
     """Update stored author labels with delivered reviews and books; return whom the last delivery added or relabelled.
 
-    `books` and `reviews` are read on the first run only. A delivery rescores just the authors it reaches.
+    `books` and `reviews` are read on the first run only. A delivery rescores just the authors it reaches. If files
+    are still `growing`, a last record that lacks its line end or a closing quote waits for a later run.
     """
 
     def load(batch: Batch) -> None:
@@ -116,7 +123,7 @@ def relabel_after_delivery(
 
     store = author_store(reviews.sparkSession, output)
     store.apply(_INITIAL_LOAD, load)
-    left_out = _deliver(store, delivery, ["reviews", "books"], deliver)
+    left_out = _deliver(store, delivery, ["reviews", "books"], deliver, growing)
     n_before_last = max((n for n, name in enumerate(store.applied()) if name.startswith("delivery")), default=1)
     return finished("relabel", label_changes(store.read(AUTHORS, n_before_last), store.read(AUTHORS)), **left_out)
 
@@ -126,10 +133,10 @@ def _add_reviews(batch: Batch, files: Delivery, lexicon: AnyLexicon) -> DataFram
     return batch.add(TITLE_COUNTS, counts.withColumn("n_delivered", F.col("n_reviews")))
 
 
-def _deliver(store: Store, delivery: Delivery, datasets: list[str], write: Callable[[Batch, Delivery], object]) -> dict:
+def _deliver(store: Store, delivery: Delivery, datasets: list[str], write: arrivals.WriteFiles, growing: bool) -> dict:
     """Apply what is new in the files of some datasets, and report the files that were left out."""
-    changed = arrivals.apply_delivery(store, delivery.of(*datasets), write)
-    return report_left_out(union_all([changed, delivery.left_out()]))
+    refused = arrivals.apply_delivery(store, delivery.of(*datasets), write, growing)
+    return report_left_out(union_all([refused, delivery.left_out()]))
 
 
 def _merge(

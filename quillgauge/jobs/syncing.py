@@ -12,7 +12,7 @@ from quillgauge.functions import csv_text
 from quillgauge.jobs.cleaning import report_left_out
 from quillgauge.jobs.outcome import Outcome, finished
 from quillgauge.operators.relational import skew_join
-from quillgauge.sources.delivery import Delivery, raw_bytes, record_hash
+from quillgauge.sources.delivery import Delivery, is_half_written, raw_bytes, record_hash
 from quillgauge.sources.files import FileSet
 from quillgauge.sources.storage import Location, materialize, save, scratch_scope
 from quillgauge.sources.store import Batch, Store, Table, upsert
@@ -116,7 +116,7 @@ def _examined(delivery: Delivery, offered: DataFrame) -> DataFrame:
     files = files.fillna(0, ["n_records", "whole_digest", "old_digest"])
 
     last, stump = F.col("last"), F.col("old.unfinished.bytes")
-    is_open = last.isNotNull() & (~F.col("ends_line") | csv_text.ends_inside_quotes(last.record, False))
+    is_open = last.isNotNull() & is_half_written(last.record)
     continues = stump.isNull() | F.col("next.bytes").substr(F.lit(1), F.length(stump)).eqNullSafe(stump)
     has_grown = (F.col("old_digest") == F.coalesce("old.digest", F.lit(0))) & continues
     files = files.withColumn("is_cut_utf8", is_open & F.col("first_not_utf8").eqNullSafe(F.col("n_records")))

@@ -129,6 +129,19 @@ class Delivery:
         """The `file_id`, `record_no` and `hash` of every record."""
         return self.records.select("file_id", "record_no", record_hash().alias("hash"))
 
+    def unfinished(self) -> DataFrame:
+        """The `file_id` of each file whose last record may be half written: it lacks its line end or a closing quote.
+
+        `is_cut_utf8` says that no other record keeps the file from being UTF-8, so that it may end within a character.
+        """
+        not_utf8 = F.when(~csv_text.is_utf8(raw_bytes("record")), F.col("record_no"))
+        ends = self.records.groupBy("file_id").agg(F.max("record_no"), F.min(not_utf8).eqNullSafe(F.max("record_no")))
+        # Once stored, the ends have a known size. If the files are few, no record is shuffled.
+        ends = materialize(ends.toDF("file_id", "record_no", "is_cut_utf8"))
+        lasts = self.records.select("file_id", "record_no", "record").join(ends, ["file_id", "record_no"])
+        lasts = lasts.join(self.files.select("file_id", "ends_line"), "file_id")
+        return lasts.where(is_half_written("record")).select("file_id", "is_cut_utf8")
+
     def stored(self) -> Delivery:
         """The same delivery, read and parsed once for all later uses."""
         if self.is_stored:
@@ -219,6 +232,11 @@ def record_hash() -> Column:
     return F.xxhash64(raw_bytes("record"), F.when(F.col("record_no") == 1, raw_bytes(names)))
 
 
+def is_half_written(last_record: ColumnOrName) -> Column:
+    """Whether a file's last record may still go on."""
+    return ~F.col("ends_line") | csv_text.ends_inside_quotes(last_record, False)
+
+
 def position_of(name: Column | str) -> Column:
     """The first position from 0 of an exact header name, or -1."""
     return (F.array_position("header", name) - 1).cast("int")

@@ -157,3 +157,36 @@ def test_a_raw_delivery_that_grows_adds_only_its_new_reviews(spark, deliver, tmp
         merged = incremental.merge_delivered_reviews(reviews, delivery, str(tmp_path / "store"))
     assert_same_rows(merged.table.select("title", "pos", "neg"), [("A", 1, 1), ("B", 1, 0)])
     assert merged.report["left_out_for"] == {"b": "changed"}
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 20], ids=["whole files", "files that become large"])
+def test_a_growing_raw_delivery_cut_at_any_byte_equals_one_merge_of_the_final_files(
+    spark, deliver, tmp_path, whole_file_bytes
+):
+    def merge(contents: dict[str, bytes]):
+        reviews = frame(spark, "title string, review_text string", [])
+        delivery = Delivery.from_files(deliver(contents), "reviews", whole_file_bytes)
+        return incremental.merge_delivered_reviews(reviews, delivery, str(tmp_path / "store"), growing=True)
+
+    text = 'Title,review/text\r\nÉa,"good\n""bad"""\r\nñu,good\n'
+    contents = {encoding: text.encode(encoding) for encoding in ("utf-8-sig", "latin-1")}
+    cuts = {f"{kind} {n}": (own, n) for kind, own in contents.items() for n in range(len(own) + 1)}
+    first = merge({name: content[:n] for name, (content, n) in cuts.items()})
+    per_review = first.table.selectExpr("title", "pos / n_reviews", "neg / n_reviews")
+    assert_same_rows(per_review, [("Éa", 1, 1), ("ñu", 1, 0)])
+    last, n = merge({name: content for name, (content, _) in cuts.items()}), len(cuts)
+    assert_same_rows(last.table.select("title", "n_reviews", "pos", "neg"), [("Éa", n, n, n), ("ñu", n, n, 0)])
+    assert "left_out_for" not in last.report
+
+
+def test_relabelling_waits_for_half_a_name_and_reports_a_file_cut_within_a_character(spark, deliver, tmp_path):
+    def relabel(contents: dict[str, bytes], growing: bool):
+        books = frame(spark, "title string, authors string", [])
+        reviews = frame(spark, "title string, review_text string", [("A", "good"), ("B", "bad")])
+        delivery = Delivery.from_files(deliver({name: BOOKS + own for name, own in contents.items()}), "books")
+        return incremental.relabel_after_delivery(books, reviews, delivery, str(tmp_path / "store"), growing=growing)
+
+    relabel({"taken as it is": b"A,[Ana],"}, growing=False)
+    changes = relabel({"half": b"B,[Bo],\nB,[Cy", "cut": "A,[Zoé],\nA,[Zoé".encode()[:-1]}, growing=True)
+    assert_same_rows(changes.table.select("author"), [("Bo",)])
+    assert changes.report["left_out_for"] == {"cut": "being_copied"}
