@@ -1,9 +1,11 @@
 """Encoding and decoding with a SentencePiece model of the BPE kind, with the ids and texts of that library.
 
 Nothing is shuffled. A task cuts its texts into words, between any two characters that no piece has side by side, and
-`backtracking` encodes each distinct word once. Characters that the model lacks fall back to their UTF-8 bytes.
+`backtracking` encodes each distinct word once. User-defined pieces are taken whole, and never merged. Characters that
+the model lacks fall back to their UTF-8 bytes, or else each run of them becomes one unknown piece.
 """
 
+import re
 import struct
 from collections.abc import Callable, Iterator
 from enum import IntEnum
@@ -16,9 +18,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from quillgauge.functions.basics import ColumnOrName, as_column
-from quillgauge.llm.arrays import offsets_of, records
+from quillgauge.llm.arrays import offsets_of, records, run_starts
 from quillgauge.llm.backtracking import Backtracker
 from quillgauge.llm.frames import chunks_of_size, utf8, with_fields
 from quillgauge.llm.vocabularies import Tokens, Vocabulary, as_text
@@ -46,14 +49,23 @@ class _Kind(IntEnum):
     BYTE = 6
 
 
+# The kinds of pieces that stand for their own spelling.
+_TEXT_KINDS = (_Kind.NORMAL.value, _Kind.USER_DEFINED.value)
+
+
 class PieceModel(Vocabulary):
-    """A BPE model with byte fallback that leaves its text as it is. Any other is refused, not encoded wrongly."""
+    """A model of the BPE kind. One with a setting that isn't supported is refused, not encoded wrongly.
+
+    If the model rewrites characters or squeezes spaces, its own normaliser does that before a text is encoded here.
+    """
 
     def __init__(self, path: str | Path):
-        fields = list(_fields(Path(path).read_bytes()))
+        content = Path(path).read_bytes()
+        fields = list(_fields(content))
         pieces = [dict(_fields(value)) for number, value in fields if number == _PIECES]
         trainer, normalizer, denormalizer = (
-            dict(_fields(dict(fields).get(number, b""))) for number in (_TRAINER, _NORMALIZER, _DENORMALIZER)
+            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
+            for wanted in (_TRAINER, _NORMALIZER, _DENORMALIZER)
         )
         self._kinds = np.array([piece.get(_KIND, _Kind.NORMAL) for piece in pieces], np.int8)
         if obstacles := _obstacles(self._kinds, trainer, normalizer, denormalizer):
@@ -63,6 +75,10 @@ class PieceModel(Vocabulary):
         unknown = trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode())
         spellings = [_surface(piece[_SPELLING], kind, unknown) for piece, kind in zip(pieces, self._kinds.tolist())]
         super().__init__(spellings, b" " if normalizer.get(_ADDS_SPACE, True) else b"")
+        self._squeezes_spaces = normalizer.get(_SQUEEZES_SPACES, True)
+        rewrites = self._squeezes_spaces or normalizer.get(_CHARACTER_MAP)
+        self._normalizer = SentencePieceProcessor(model_proto=content) if rewrites else None
+        (self._unknown_id,) = self._ids_of(_Kind.UNKNOWN)
         self._byte_ids = {spellings[own][0]: own for own in self._ids_of(_Kind.BYTE)}
         ids = {spellings[own].decode(): own for own in self._ids_of(_Kind.NORMAL)}
         self._alphabet = frozenset(piece for piece in ids if len(piece) == 1)
@@ -70,9 +86,17 @@ class PieceModel(Vocabulary):
             raise ValueError(f"{path} isn't supported: a piece has a character that is no piece itself")
         ranks = {piece: -struct.unpack("<f", pieces[own].get(_SCORE, bytes(4)))[0] for piece, own in ids.items()}
         self._backtracker = Backtracker(ids, ranks)
-        self._is_border = _borders([spellings[own] for own in ids.values()])
+        self._user_ids = {spellings[own].decode(): own for own in self._ids_of(_Kind.USER_DEFINED)}
+        longest_first = sorted(self._user_ids, key=len, reverse=True)
+        self._user_pieces = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
+        self._is_border = _borders([piece.encode() for piece in ids | self._user_ids])
         self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], _ID_LISTS)
 
+    def encode(self, texts: list[bytes]) -> Tokens:
+        if self._normalizer is None:
+            return super().encode(texts)
+        return self._encode([self._normalizer.normalize(text) for text in texts])
+
     def decode(self, tokens: Tokens) -> list[str | None]:
         """The text of each list of ids; None for a list with an id that the model doesn't have."""
         is_valid = (tokens.ids >= 0) & (tokens.ids < len(self))
@@ -88,7 +112,8 @@ class PieceModel(Vocabulary):
         words, firsts = self._words([text.replace(_SPACE_MARK, b" ") for text in texts])
         coded = words.dictionary_encode()
         by_word = Tokens.from_lists(self._look_up(coded.dictionary).take(coded.indices))
-        return Tokens(by_word.ids, by_word.offsets[firsts])
+        tokens = Tokens(by_word.ids, by_word.offsets[firsts])
+        return tokens if self._byte_ids else _without_repeats(tokens, self._unknown_id)
 
     def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
         """The words of all texts, and the number of each text's first word."""
@@ -109,9 +134,8 @@ class PieceModel(Vocabulary):
         places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._known_words) + np.arange(len(new))
-        encode, is_known = self._backtracker.encode, self._alphabet.issuperset
-        spelled = map(as_text, new.to_numpy(zero_copy_only=False))
-        ids = pa.array([encode(word) if is_known(word) else self._with_fallback(word) for word in spelled], _ID_LISTS)
+        encode = self._with_user_pieces if self._user_ids else self._with_fallback
+        ids = pa.array([encode(as_text(word)) for word in new.to_numpy(zero_copy_only=False)], _ID_LISTS)
         self._known_words = pa.concat_arrays([self._known_words, new])
         self._known_ids = pa.concat_arrays([self._known_ids, ids])
         return self._known_ids.take(places)
@@ -121,14 +145,34 @@ class PieceModel(Vocabulary):
         is_control = kinds == _Kind.CONTROL.value
         cuts = np.cumsum(self.lengths[ids])[is_control].tolist() if is_control.any() else []
         text = "".join(as_text(data[start:end]) for start, end in zip([0, *cuts], [*cuts, len(data)]))
-        opens_with_piece = text and kinds[is_control.argmin()] == _Kind.NORMAL.value
+        if self._squeezes_spaces:
+            return text[self._n_opening_spaces(ids[~is_control]) :]
+        opens_with_piece = text and kinds[is_control.argmin()] in _TEXT_KINDS
         return text.removeprefix(self.prefix.decode()) if opens_with_piece else text
 
+    def _n_opening_spaces(self, ids: np.ndarray) -> int:
+        """Where spaces are squeezed, each piece loses its first space for as long as the text is empty."""
+        for place, own in enumerate(ids):
+            spelling = self.spellings[own].as_py() if self._kinds[own] in _TEXT_KINDS else b""
+            if spelling != b" ":
+                return place + spelling.startswith(b" ")
+        return len(ids)
+
+    def _with_user_pieces(self, word: str) -> list[int]:
+        """Of user-defined pieces that overlap, the leftmost wins, and then the longest."""
+        ids = []
+        for place, part in enumerate(self._user_pieces.split(word)):
+            ids += [self._user_ids[part]] if place % 2 else self._with_fallback(part)
+        return ids
+
     def _with_fallback(self, word: str) -> list[int]:
+        if self._alphabet.issuperset(word):
+            return self._backtracker.encode(word)
         ids = []
         for is_known, characters in groupby(word, self._alphabet.__contains__):
             run = "".join(characters)
-            ids += self._backtracker.encode(run) if is_known else map(self._byte_ids.get, run.encode())
+            fallback = (self._byte_ids.get(byte, self._unknown_id) for byte in run.encode())
+            ids += self._backtracker.encode(run) if is_known else fallback
         return ids
 
     def _ids_of(self, kind: _Kind) -> list[int]:
@@ -166,9 +210,10 @@ def encode_documents(documents: DataFrame, model: PieceModel, begin: bool = Fals
 def decode_documents(rows: DataFrame, model: PieceModel) -> DataFrame:
     """Every row with the `text` of its `ids`, however many, in place of any column of that name.
 
-    This gives back what was encoded, except that U+2581 has become a space. Begin and end ids give nothing, and byte
-    ids that form no character give U+FFFD each. No ids give the empty text. A null array, or one with a null or with
-    an id that the model lacks, gives null. Repeated rows get equal texts, and no rows give no rows.
+    This gives back what was encoded, as the model normalised it and with U+2581 as a space. Begin and end ids give
+    nothing, the unknown id gives the model's mark for it, and byte ids that form no character give U+FFFD each. No ids
+    give the empty text. A null array, or one with a null or with an id that the model lacks, gives null. Repeated rows
+    get equal texts, and no rows give no rows.
     """
     return _with_column(rows, "text", decoded(model))
 
@@ -204,15 +249,22 @@ def _with_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def _obstacles(kinds: np.ndarray, trainer: dict, normalizer: dict, denormalizer: dict) -> list[str]:
     checks = {
         "isn't of the BPE kind": trainer.get(_MODEL_TYPE) != _BPE,
-        "has no byte fallback": not trainer.get(_BYTE_FALLBACK),
-        "has user-defined or unused pieces": np.isin(kinds, [_Kind.USER_DEFINED, _Kind.UNUSED]).any(),
-        "rewrites characters": normalizer.get(_CHARACTER_MAP) or denormalizer.get(_CHARACTER_MAP),
-        "squeezes spaces": normalizer.get(_SQUEEZES_SPACES, True),
+        "hasn't exactly one unknown piece": np.sum(kinds == _Kind.UNKNOWN) != 1,
+        "has the wrong number of byte pieces": np.sum(kinds == _Kind.BYTE) != 256 * trainer.get(_BYTE_FALLBACK, 0),
+        "has unused pieces": np.any(kinds == _Kind.UNUSED),
+        "rewrites decoded text": denormalizer.get(_CHARACTER_MAP),
         "doesn't mark the starts of words": trainer.get(_SPACE_AS_SUFFIX) or not normalizer.get(_MARKS_SPACES, True),
     }
     return [obstacle for obstacle, is_there in checks.items() if is_there]
 
 
+def _without_repeats(tokens: Tokens, repeated_id: int) -> Tokens:
+    """Keep only the first of every run of this id within a text."""
+    is_kept = run_starts(tokens.ids) | (tokens.ids != repeated_id)
+    is_kept[tokens.offsets[:-1][tokens.counts > 0]] = True
+    return Tokens(tokens.ids[is_kept], offsets_of(is_kept)[tokens.offsets])
+
+
 def _borders(pieces: list[bytes]) -> np.ndarray:
     """For every two bytes, whether the second starts a character and never follows the first within a piece."""
     is_border = np.tile(np.arange(256) >> 6 != 0b10, 256)

@@ -2,11 +2,13 @@
 
 import hashlib
 import random
+import re
 from itertools import pairwise, product
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from quillgauge.llm import backtracking, queries, sentence_pieces
 from quillgauge.llm.backtracking import Backtracker
@@ -15,6 +17,9 @@ from quillgauge.llm.vocabularies import Tokens, tokenizer_file
 from tests.helpers import frame, tuples
 from tests.llm import made_up
 
+# User-defined pieces that overlap, hold one another, span a space, or have a character that the model lacks.
+MARKERS = ["<|turn|>", "<|turn|>>", "|><", "▁[CUT]", "q▁q", "\U0001d11e\U0001d11e"]
+
 
 def merged(text: str, ranks: dict[str, float]) -> list[str]:
     symbols = list(text)
@@ -24,6 +29,49 @@ def merged(text: str, ranks: dict[str, float]) -> list[str]:
     return symbols
 
 
+def field(number: int, value: int | bytes) -> bytes:
+    """A field of a protocol buffer. Settings that are appended to a model file override the earlier ones."""
+
+    def integer(n: int) -> bytes:
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + integer(n >> 7)
+
+    if isinstance(value, int):
+        return integer(number << 3) + integer(value)
+    return integer(number << 3 | 2) + integer(len(value)) + value
+
+
+def altered_model(*changes: str) -> bytes:
+    """The public model with other settings, as other models have them."""
+    content = tokenizer_file(queries.PIECE_MODEL_FILE).read_bytes()
+    if "no bytes" in changes:
+        is_byte = re.compile(rb"\n\x06<0x[0-9A-F]{2}>").match
+        content = b"".join(field(n, value) for n, value in sentence_pieces._fields(content) if not is_byte(value))
+    # The rules come with settings for spaces, which are put back as the model had them.
+    folding = SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    appended = {
+        "no bytes": field(2, field(35, 0)),
+        "folding": folding + field(3, field(3, 1) + field(4, 0) + field(5, 1)),
+        "squeezing": field(3, field(4, 1)),
+        "no prefix": field(3, field(3, 0)),
+        "markers": b"".join(field(1, field(1, marker.encode()) + field(3, 4)) for marker in MARKERS),
+        "unigram": field(2, field(3, 1)),
+        "suffix": field(2, field(24, 1)),
+        "unused": field(1, field(1, b"qqqq") + field(3, 5)),
+    }
+    return content + b"".join(appended[change] for change in changes)
+
+
+@pytest.fixture
+def load(tmp_path):
+    """Read a model's bytes here and in the library."""
+
+    def both(content: bytes) -> tuple[PieceModel, SentencePieceProcessor]:
+        (tmp_path / "altered.model").write_bytes(content)
+        return PieceModel(tmp_path / "altered.model"), SentencePieceProcessor(model_proto=content)
+
+    return both
+
+
 @pytest.mark.parametrize("seed", range(30))
 def test_backtracking_equals_merging_for_any_pieces_with_tied_and_unordered_ranks(seed):
     chance = random.Random(seed)
@@ -80,15 +128,41 @@ def test_ids_that_the_model_lacks_decode_to_null(spark, pieces):
 
 
 @pytest.mark.parametrize(
-    ("old", "new", "message"),
-    [(b"v0\x18\x02", b"v0\x18\x01", "BPE kind"), (b"\x18\x01\x20\x00", b"\x18\x01\x20\x01", "squeezes spaces")],
+    "changes",
+    [
+        ["markers"],
+        ["squeezing"],
+        ["folding"],
+        ["no bytes", "no prefix"],
+        ["squeezing", "no prefix"],
+        ["no bytes", "folding", "squeezing", "markers"],
+    ],
+    ids=", ".join,
 )
-def test_a_model_that_would_be_encoded_wrongly_is_refused(tmp_path, old, new, message):
-    before, found, after = tokenizer_file(queries.PIECE_MODEL_FILE).read_bytes().rpartition(old)
-    assert found
-    (tmp_path / "altered.model").write_bytes(before + new + after)
-    with pytest.raises(ValueError, match=message):
-        PieceModel(tmp_path / "altered.model")
+def test_models_with_other_settings_encode_and_decode_as_in_the_library(load, changes):
+    (model, library), chance = load(altered_model(*changes)), random.Random(0)
+    parts = [*MARKERS, " [CUT]", "q q", "<|", "turn", "  ", "The", "e\u0301", *"> ▁\t\nﬁＡ\U0001d11e"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(9))) for _ in range(2000)]
+    texts = [*map(str.encode, texts + made_up.awkward_for_tokenizers(3, 300)), b"a\xff\xffb", b"\xe2\x96 x"]
+    assert model.encode(texts).as_lists().to_pylist() == list(map(library.encode, texts))
+
+    some = [0, 1, 2, *map(library.piece_to_id, ["▁", "▁", "▁▁", "▁the", "s", "<0x20>", "<0xC3>", *MARKERS[2:5]])]
+    rows = [chance.choices(some, k=chance.randrange(7)) for _ in range(2000)]
+    assert model.decode(Tokens.from_lists(pa.array(rows))) == list(map(library.decode, rows))
+
+
+def test_a_model_that_normalises_travels_with_the_tasks(spark, load):
+    model, library = load(altered_model("no bytes", "folding", "squeezing", "markers"))
+    texts = [*made_up.ODD_TEXTS, "<|turn|>  Ｈello [CUT] ", "\U0001d11f" * 50_000]
+    found = sentence_pieces.with_round_trip(made_up.documents(spark, texts), model).select("doc_id", "ids", "decoded")
+    encoded = library.encode([text or "" for text in texts])
+    assert sorted(tuples(found)) == [(n, ids, library.decode(ids)) for n, ids in enumerate(encoded)]
+
+
+@pytest.mark.parametrize(("change", "message"), [("unigram", "BPE kind"), ("suffix", "starts"), ("unused", "unused")])
+def test_a_model_that_would_be_encoded_wrongly_is_refused(load, change, message):
+    with pytest.raises(ValueError, match=f"isn't supported: .*{message}"):
+        load(altered_model(change))
 
 
 def test_the_query_gives_the_librarys_digests_without_a_shuffle(spark, data_folder, piece_library, capsys):
