@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quillgauge.operators.ranking import in_ranges, running_totals
 from quillgauge.operators.relational import skew_join
 from quillgauge.sources.delivery import Delivery, is_record
-from quillgauge.sources.files import FileSet
+from quillgauge.sources.files import LOCATION, FileSet
 from quillgauge.sources.listing import BEING_COPIED
 from quillgauge.sources.quoted_csv import read_records
 from quillgauge.sources.storage import materialize
@@ -51,7 +51,8 @@ def apply_new_records(
     before are never offered to `write` again, so an old file that grows can't bring back what later files replaced.
     A file whose size and time are as recorded isn't opened.
 
-    If the files are `growing` while they are read, a last record that may be half written waits for a later run.
+    If the files are `growing` while they are read, a last record that may be half written waits for a later run. So
+    does a file that ends within its header, which is reported as being copied.
     """
 
     def write_and_record(batch: Batch, part: DataFrame, last_id: int) -> None:
@@ -64,6 +65,9 @@ def apply_new_records(
 
     versions = store.read(MERGED_VERSIONS)
     files = files.unseen(versions.where("is_whole"))
+    if growing:
+        unfinished = files.unfinished()
+        files = files.set_aside(_with_only_one_line(unfinished), BEING_COPIED)
     listed = files.table().withColumns({"file_id": F.xxhash64("location"), "kin": F.substring_index("name", "/", -1)})
     unread = listed.where("problem IS NOT NULL").select("name", "problem").toDF("file_name", "reason")
     if not files.readable:
@@ -71,8 +75,8 @@ def apply_new_records(
     records = read_records(files, content)
     digests = prefix_digests(records)
     if growing:
-        unfinished = files.unfinished().table().select(F.xxhash64("location").alias("file_id"))
-        listed, digests = _holding_back_last_records(listed, digests, unfinished, versions)
+        waiting = unfinished.table().select(F.xxhash64("location").alias("file_id"))
+        listed, digests = _holding_back_last_records(listed, digests, waiting, versions)
     compared = compare_with_versions(listed.where("problem IS NULL"), digests, versions)
     new = _numbered_on(records, compared, store.read(ID_RANGES).agg(F.max("last_id")).first()[0] or 0)
     for last_id, part in in_ranges(new, F.col("row_id"), n_batches).items():
@@ -113,6 +117,12 @@ def apply_delivery(store: Store, delivery: Delivery, write: WriteFiles, growing:
     return changed.union(undecided.select("file_name", F.lit(BEING_COPIED)))
 
 
+def _with_only_one_line(files: FileSet) -> set[str]:
+    """The locations of the files that haven't got beyond their header."""
+    n_lines = files.scan("text").groupBy(F.col(LOCATION).alias("location")).count()
+    return set(n_lines.where("count = 1").toArrow()["location"].to_pylist())
+
+
 def _holding_back_last_records(
     listed: DataFrame, digests: DataFrame, unfinished: DataFrame, versions: DataFrame
 ) -> tuple[DataFrame, DataFrame]:

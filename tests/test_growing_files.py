@@ -190,3 +190,15 @@ def test_relabelling_waits_for_half_a_name_and_reports_a_file_cut_within_a_chara
     changes = relabel({"half": b"B,[Bo],\nB,[Cy", "cut": "A,[Zoé],\nA,[Zoé".encode()[:-1]}, growing=True)
     assert_same_rows(changes.table.select("author"), [("Bo",)])
     assert changes.report["left_out_for"] == {"cut": "being_copied"}
+
+
+def test_a_growing_file_with_half_a_header_waits_without_holding_up_the_others(deliver, tmp_path):
+    def upsert(contents: dict[str, bytes]):
+        return incremental.upsert_books(deliver(contents), str(tmp_path / "store"), n_batches=1, growing=True)
+
+    first = upsert({"1.csv": BOOKS[:9], "2.csv": BOOKS + b"A,[Old],\n", "_3 [x].csv": BOOKS[:-3]})
+    assert_same_rows(first.table, [("A", 1, "[Old]", None)])
+    assert first.report["left_out_for"] == {"1.csv": "being_copied", "_3 [x].csv": "being_copied"}
+    last = upsert({"1.csv": BOOKS + b"A,[New],\n", "_3 [x].csv": BOOKS})
+    assert_same_rows(last.table, [("A", 2, "[New]", None)])
+    assert "left_out_for" not in last.report
