@@ -72,6 +72,40 @@ def test_spark_is_given_whole_folders_wherever_it_can_be(spark, tmp_path, monkey
     assert loaded[0] == [f"file:{root}/{path}" for path in expected]
 
 
+@pytest.fixture
+def bracketed(spark, tmp_path) -> FileSet:
+    """60 files whose names look like patterns. Each lies beside an empty one, so Spark is given them singly."""
+    contents = {f"{n}/a[1].csv": str(n).encode() for n in range(60)} | {f"{n}/a1.csv": b"" for n in range(60)}
+    return FileSet.of(spark, samples.write_files(tmp_path / "in", contents))
+
+
+def test_many_names_that_look_like_patterns_are_each_looked_up_once(bracketed):
+    lines = bracketed.read("text")
+    assert lines._jdf.queryExecution().analyzed().relation().location().rootPaths().size() == 60
+    assert_same_rows(lines, [(str(n),) for n in range(60)])
+
+
+def test_paths_are_looked_up_by_a_few_tasks_and_the_session_is_left_as_it_was(spark, bracketed):
+    context, tracker, settings = spark.sparkContext, spark.sparkContext.statusTracker(), spark.conf.getAll
+    context.setLocalProperty("spark.jobGroup.id", "looking up")
+    try:
+        bracketed.read("text")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty(60_000)
+    (job,) = map(tracker.getJobInfo, tracker.getJobIdsForGroup("looking up"))
+    assert [tracker.getStageInfo(stage).numTasks for stage in job.stageIds] == [2 * context.defaultParallelism]
+    assert spark.conf.getAll == settings
+
+
+def test_many_files_of_any_name_that_are_named_singly_are_each_read_once(spark, inbox, monkeypatch):
+    monkeypatch.setattr(file_sets, "_LITERAL_PATHS", 1)
+    monkeypatch.setattr(file_sets, "_INLINE_FILES", 1)
+    delivery = Delivery.read_once(FileSet.of(spark, *(f"{inbox}/{name}" for name in NAMES)))
+    placed = delivery.records.join(delivery.origins, "file_id").select("path", "fields")
+    assert_same_rows(placed, [(f"{inbox}/{name}", [str(n)]) for n, name in enumerate(NAMES)])
+
+
 def test_folders_are_listed_side_by_side(spark, tmp_path, monkeypatch):
     names, meeting, statuses = [f"{n}/r.csv" for n in range(4)], Barrier(4, timeout=30), Location.statuses
 
