@@ -14,7 +14,7 @@ from quillgauge.functions.scores import exact, label_counts, label_of, mean_scor
 from quillgauge.operators.catalogue import distinct_authors
 from quillgauge.operators.graphs import connected_components
 from quillgauge.operators.linear import solve
-from quillgauge.operators.relational import skew_join, union_all
+from quillgauge.operators.relational import shuffle_join, skew_join, union_all
 from quillgauge.sources.storage import checkpoint, materialize, save, scratch_folder
 
 DAMPING = 0.85
@@ -46,6 +46,13 @@ def _key_of_teams() -> Column:
     return F.concat_ws(" ", *(F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in (0, 1)))
 
 
+def _with_short_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The rows, stored, with a number in place of each distinct key. Numbers are cheaper to shuffle in every pass."""
+    rows = materialize(rows)
+    numbers = materialize(rows.select(key).distinct().withColumn("number", F.monotonically_increasing_id()))
+    return materialize(shuffle_join(rows, numbers, key).withColumn(key, F.col("number")).select(*rows.columns))
+
+
 def _home_teams(members: DataFrame) -> DataFrame:
     """Each `cohort` with its largest `team` and with all its large ones."""
     largest = members.groupBy("cohort").agg(F.max(F.struct("size", "team")).alias("top")).select("cohort", "top.*")
@@ -61,6 +68,8 @@ class CoauthorGraph:
     million names that share no other book is a single row. A cohort's neighbours are those of its *home*, and whoever
     else it has worked with. The home is its largest team together with all its large ones, and takes one sum for all
     cohorts with that home. Only the rest is kept as links, at most `LARGE_TEAM` of them per cohort and team.
+
+    All these tables grow with the catalogue and are joined in pass after pass, so none of them is broadcast.
     """
 
     authors: DataFrame
@@ -72,31 +81,31 @@ class CoauthorGraph:
     def of(cls, books: DataFrame, wanted: DataFrame | None = None) -> CoauthorGraph:
         """The whole graph, or just the part that the sums of the `wanted` authors need."""
         credited = materialize(team_members(books))
-        authors = materialize(cohorts(credited).drop("n_teams"))
-        members = skew_join(credited, authors, "author").select("team", "cohort").distinct()
-        members = materialize(skew_join(members, members.groupBy("team").agg(F.count("*").alias("size")), "team"))
-        needed = authors if wanted is None else authors.join(wanted, "author")
-        chosen = _home_teams(skew_join(members, needed.select("cohort").distinct(), "cohort"))
-        homes = materialize(chosen.groupBy("cohort").agg(_key_of_teams().alias("home")))
-        home_teams = skew_join(chosen, homes, "cohort").select("home", "team").distinct()
+        authors = _with_short_keys(cohorts(credited).drop("n_teams"), "cohort")
+        members = shuffle_join(credited, authors, "author").select("team", "cohort").distinct()
+        members = materialize(shuffle_join(members, members.groupBy("team").agg(F.count("*").alias("size")), "team"))
+        needed = authors if wanted is None else shuffle_join(authors, wanted, "author")
+        chosen = _home_teams(shuffle_join(members, needed.select("cohort").distinct(), "cohort"))
+        homes = _with_short_keys(chosen.groupBy("cohort").agg(_key_of_teams().alias("home")), "home")
+        home_teams = shuffle_join(chosen, homes, "cohort").select("home", "team").distinct()
         teammates = members.select("team", F.col("cohort").alias("neighbour"))
-        residents = materialize(skew_join(teammates, home_teams, "team").select("home", "neighbour").distinct())
+        residents = materialize(shuffle_join(teammates, home_teams, "team").select("home", "neighbour").distinct())
 
-        visits = skew_join(members.join(chosen, ["cohort", "team"], "left_anti"), homes, "cohort")
-        links = skew_join(visits, teammates, "team").join(residents, ["home", "neighbour"], "left_anti")
+        visits = shuffle_join(shuffle_join(members, chosen, ["cohort", "team"], "left_anti"), homes, "cohort")
+        links = shuffle_join(shuffle_join(visits, teammates, "team"), residents, ["home", "neighbour"], "left_anti")
         return cls(authors, homes, residents, materialize(links.select("cohort", "neighbour").distinct()))
 
     def terms(self, values: DataFrame) -> DataFrame:
         """Rows that add up, per `cohort`, to the sums of the other columns over itself and its neighbours."""
         theirs = values.withColumnRenamed("cohort", "neighbour")
-        by_home = _added_up(skew_join(self.residents, theirs, "neighbour").drop("neighbour"), "home")
-        parts = (skew_join(self.homes, by_home, "home"), skew_join(self.links, theirs, "neighbour"))
+        by_home = _added_up(shuffle_join(self.residents, theirs, "neighbour").drop("neighbour"), "home")
+        parts = (shuffle_join(self.homes, by_home, "home"), shuffle_join(self.links, theirs, "neighbour"))
         return union_all(part.select(*values.columns) for part in parts)
 
     def sums(self, values: DataFrame) -> DataFrame:
         """Per `author`, the sums of their co-authors' other columns."""
-        by_cohort = _added_up(values.join(self.authors, "author").drop("author"), "cohort")
-        around = skew_join(self.authors, _added_up(self.terms(by_cohort), "cohort"), "cohort").drop("cohort")
+        by_cohort = _added_up(shuffle_join(values, self.authors, "author").drop("author"), "cohort")
+        around = shuffle_join(self.authors, _added_up(self.terms(by_cohort), "cohort"), "cohort").drop("cohort")
         own = values.withColumns({name: -F.col(name) for name in values.columns if name != "author"})
         return _added_up(around.unionByName(own), "author")
 
@@ -130,7 +139,7 @@ def coauthor_rank(books: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     graph = CoauthorGraph.of(books)
     sizes = graph.authors.groupBy("cohort").agg(F.count("*").alias("size"))
     degrees = graph.terms(sizes).groupBy("cohort").agg((F.sum("size") - 1).alias("n_coauthors"))
-    nodes = materialize(sizes.join(degrees, "cohort"))
+    nodes = materialize(shuffle_join(sizes, degrees, "cohort"))
     size, n_coauthors = F.col("size"), F.col("n_coauthors")
 
     def off_diagonal(vector: DataFrame) -> DataFrame:
@@ -143,10 +152,12 @@ def coauthor_rank(books: DataFrame, tolerance: float = 5e-4) -> DataFrame:
         off_diagonal,
         is_close=F.max(F.abs("residual")) <= tolerance * base,
     )
-    ranked = skew_join(graph.authors, nodes.join(shares.toDF("cohort", "solution"), "cohort"), "cohort").select(
+    solved = shuffle_join(nodes, shares.toDF("cohort", "solution"), "cohort")
+    ranked = shuffle_join(graph.authors, solved, "cohort").select(
         "author", n_coauthors, (F.col("solution") / size * n_coauthors).alias("centrality")
     )
-    return distinct_authors(books).join(ranked, "author", "left").fillna({"n_coauthors": 0, "centrality": base})
+    everyone = shuffle_join(distinct_authors(books), ranked, "author", "left")
+    return everyone.fillna({"n_coauthors": 0, "centrality": base})
 
 
 def spread_scores(books: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -163,8 +174,8 @@ def spread_scores(books: DataFrame, labelled: DataFrame) -> DataFrame:
     previous = layer = authors.where(F.col("n_books") > 0).select("author", "score")
     for hops in count(1):
         offers = graph.sums(layer.select("author", exact("score").alias("total"), F.lit(1).alias("n")))
-        offered = offers.where(F.col("n") > 0).join(unreviewed, "author", "left_semi")
-        reached = offered.join(previous.union(layer), "author", "left_anti")
+        offered = shuffle_join(offers.where(F.col("n") > 0), unreviewed, "author", "left_semi")
+        reached = shuffle_join(offered, previous.union(layer), "author", "left_anti")
         scored = reached.select("author", mean_score("total", "n").alias("score"))
         previous, layer = layer, save(scored, f"{layers}/hops={hops}")
         if layer.isEmpty():

@@ -6,8 +6,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from quillgauge.operators.coauthors import CoauthorGraph
+from quillgauge.operators import linear
+from quillgauge.operators.coauthors import CoauthorGraph, coauthor_rank
 from quillgauge.operators.graphs import connected_components
+from quillgauge.sources.storage import checkpoint
 from tests import plain
 from tests.helpers import assert_same_rows, frame, tuples
 
@@ -56,6 +58,19 @@ def test_centrality_is_within_a_thousandth_of_the_exact_solution(result, tables)
     assert_same_rows(result, expected, tolerance=1e-3)
 
 
+def test_no_step_of_the_ranking_passes_a_table_through_the_driver(spark, monkeypatch, capsys):
+    def checkpoint_and_explain(rows):
+        stored = checkpoint(rows)
+        rows.explain()
+        return stored
+
+    monkeypatch.setattr(linear, "checkpoint", checkpoint_and_explain)
+    ranked = coauthor_rank(frame(spark, "authors string", ["['Ann', 'Bo']", "['Bo', 'Cy']", "['Di']"]))
+    steps = capsys.readouterr().out
+    assert "Join" in steps and "Broadcast" not in steps
+    assert_same_rows(ranked, [("Ann", 1, 57 / 74), ("Bo", 2, 54 / 37), ("Cy", 1, 57 / 74), ("Di", 0, 0.15)], 5e-4)
+
+
 @pytest.mark.query("coauthor_score_spread")
 def test_scores_spread_from_the_nearest_reviewed_coauthors(result, tables):
     graph = graph_of(tables)
