@@ -1,16 +1,18 @@
 """Title scores without each reader's habit of praising or blaming."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quillgauge.functions.lexicon import DEFAULT_LEXICON, AnyLexicon
 from quillgauge.operators.linear import solve
-from quillgauge.operators.relational import skew_join
+from quillgauge.operators.relational import shuffle_join
 from quillgauge.operators.sentiment import titled_reviews, with_hits
 from quillgauge.sources.storage import materialize
 
 # Adjusted shares nearer to 0 than this are found to the same absolute precision as one of this size.
 _SMALLEST_SHARE = 1e-6
+# A title with more readers than about this, or a reader with more titles, has them in several lists.
+_LIST_LENGTH = 1000
 
 
 def adjusted_title_shares(
@@ -34,18 +36,18 @@ def adjusted_title_shares(
         .agg(F.count("*").alias("n"), F.sum(F.col("pos") / hits).alias("shares"))
     )
     mean = F.lit(pairs.agg(F.sum("shares") / F.sum("n")).first()[0]).cast("double")
-    both_ways = F.array(
-        F.struct(F.col("title").alias("node"), F.col("reader").alias("partner")),
-        F.struct(F.col("reader").alias("node"), F.col("title").alias("partner")),
-    )
-    entries = pairs.select(F.inline(both_ways), "n", "shares").where(F.col("node").isNotNull())
-    nodes = materialize(entries.groupBy("node").agg(F.sum("n").alias("n"), F.sum("shares").alias("shares")))
+    ends = pairs.select(F.explode(F.array("title", "reader")).alias("name"), "n", "shares").where("name IS NOT NULL")
+    totals = ends.groupBy("name").agg(F.sum("n").alias("n"), F.sum("shares").alias("shares"))
+    # The solver shuffles the unknowns in every step, so there they go by numbers. Those of titles are odd.
+    number = F.monotonically_increasing_id() * 2 + F.col("name").startswith("t").cast("long")
+    nodes = materialize(totals.withColumn("node", number))
+    lists = materialize(_partner_lists(pairs, nodes))
 
     def off_diagonal(vector: DataFrame) -> DataFrame:
-        terms = skew_join(entries.where(F.col("partner").isNotNull()), vector, "node")
-        return terms.select(F.col("partner").alias("node"), (F.col("n") * F.col("value")).alias("value"))
+        terms = shuffle_join(lists, vector, "node").select(F.inline(F.arrays_zip("partners", "counts")), "value")
+        return terms.select(F.col("partners").alias("node"), (F.col("counts") * F.col("value")).alias("value"))
 
-    is_title = F.col("node").startswith("t")
+    is_title = F.col("node") % 2 == 1
     smallest = F.greatest(F.min(F.when(is_title, F.abs(mean + F.col("solution")))), F.lit(_SMALLEST_SHARE))
     diagonal, target = F.col("n") + penalty, F.col("shares") - mean * F.col("n")
     effects = solve(
@@ -57,9 +59,26 @@ def adjusted_title_shares(
         nodes.where(is_title)
         .join(effects, "node")
         .select(
-            F.substr("node", F.lit(2)).alias("title"),
+            F.substr("name", F.lit(2)).alias("title"),
             F.col("n").alias("n_reviews"),
             (F.col("shares") / F.col("n")).alias("mean_share"),
             (mean + F.col("solution")).alias("adjusted_share"),
         )
     )
+
+
+def _partner_lists(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each `node` with the numbers of its `partners`, a title's readers or a reader's titles, and their `counts`."""
+    for side in ("title", "reader"):
+        end = F.struct("node", F.ceil(F.col("n") / _LIST_LENGTH).alias("n_lists")).alias(f"{side}_end")
+        pairs = shuffle_join(pairs, nodes.select(F.col("name").alias(side), end), side)
+
+    def entry(own: Column, other: Column) -> Column:
+        list_no = F.pmod(F.xxhash64(other.node), own.n_lists)
+        return F.struct(own.node.alias("node"), list_no.alias("list_no"), other.node.alias("partner"))
+
+    title, reader = F.col("title_end"), F.col("reader_end")
+    entries = pairs.select(F.inline(F.array(entry(title, reader), entry(reader, title))), "n")
+    listed = F.sort_array(F.collect_list(F.struct("partner", "n"))).alias("listed")
+    lists = entries.groupBy("node", "list_no").agg(listed)
+    return lists.selectExpr("node", "listed.partner AS partners", "listed.n AS counts")
